@@ -1,0 +1,323 @@
+"""Checked requests as typed job descriptions. What the protocol allows but no job can do is refused here."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
+
+from coppice.errors import require
+from coppice.functions.draws import DEFAULT_SEED
+from coppice.models.mllib import mllib_settings
+from coppice.models.params import BoostingParams
+from coppice.models.results import FILTER_MODES, RunOptions
+from coppice.models.scoring import APPROXIMATE, EXACT
+from coppice.models.tasks import BINARY, CLUSTERING, MULTICLASS, OBJECTIVES, Task
+from coppice.models.tuning import TRIALS_AT_ONCE, Budget, Domain
+from coppice.operators.entities import labels_in_code_order
+from coppice.operators.oversampling import MAX_CLASSES
+from coppice.operators.splitting import Ratios
+from coppice.operators.treatments import Treatment
+from coppice.plans.reading import DeclaredColumn, Read
+from coppice.protocol.training_rules import ALGORITHM_CATEGORIES, BOOSTED_ALGORITHMS, DEFAULT_RATIOS, QUOTA_STRATEGIES
+from coppice.protocol.triage import Request
+
+ENTITY, LABEL = "entity", "label"
+
+# Other names under which requests ask for boosted trees.
+ALGORITHM_ALIASES = {"xgboost": "boosted_trees", "xgboost_reg": "boosted_trees_reg"}
+# The optional parts of a training report, and whether each is included unless the request says otherwise.
+REPORT_PARTS = {"roc_curve": False, "threshold_analysis": False, "feature_importance": True, "correlation_matrix": False}
+# Columns that jobs add beside the features, which features therefore can't be named like.
+RESERVED_NAMES = frozenset(
+    """entity label load_order event_time source_rows split_name fold_no copy_no part feature_vector margin
+    probabilities pred_code pred_label pred_probability pred_value task_type threshold filter_mode filter_labels
+    explain_mode explanation execution_id tenant_id model_ref""".split()
+)
+
+
+def _setting(section: Mapping | None, name: str, default):
+    """A member of the same JSON type as its default, which stands in if it is absent or null."""
+    value = (section or {}).get(name)
+    require(value is None or type(value) is type(default), f"{name}: has the wrong type")
+    return default if value is None else value
+
+
+def _features(declared: Sequence[Mapping]) -> tuple[DeclaredColumn, ...]:
+    features = tuple(DeclaredColumn.from_request(feature) for feature in declared)
+    is_free = not any(feature.result.lower() in RESERVED_NAMES for feature in features)
+    require(is_free, "features[].result_column: uses a reserved name")
+    return features
+
+
+def positive_code_of(labels: Sequence[str], positive_label: object, default: int = 1) -> int:
+    """The code of a binary model's positive class."""
+    if positive_label is None:
+        return default
+    require(str(positive_label) in labels, "positive_label_value: must name one of the two classes")
+    return labels.index(str(positive_label))
+
+
+@dataclass(frozen=True)
+class Sampling:
+    """``quotas`` and ``targets`` are by raw label text; undersampling without quotas evens classes to the smallest."""
+
+    percent: int | None = None
+    limit: int | None = None
+    undersample: bool = False
+    quotas: Mapping[str, int] | None = None
+    oversample_method: str | None = None
+    targets: Mapping[str, int] | None = None
+
+    @classmethod
+    def from_request(cls, section: Mapping, query_is_limited: bool) -> Sampling:
+        balance = section.get("class_balance") or {}
+        # A caller who limits the query has applied the sample's size there already.
+        sizes = () if query_is_limited else (section.get("sample_ratio"), section.get("sample_limit"))
+        if balance.get("strategy") in QUOTA_STRATEGIES:
+            return cls(*sizes, undersample=True, quotas=balance.get("class_amounts"))
+        method = (balance.get("oversample_config") or {}).get("method")
+        return cls(*sizes, oversample_method=method, targets=balance.get("class_amounts"))
+
+
+@dataclass(frozen=True)
+class Splitting:
+    ratios: Ratios = Ratios()
+    by_time: bool = False
+    stratify: bool = False
+    seed: int = DEFAULT_SEED
+    folds: int | None = None
+
+    @classmethod
+    def from_request(cls, section: Mapping) -> Splitting:
+        folding = _setting(section, "cross_validation", {})
+        return cls(
+            Ratios(*(default if section.get(name) is None else section[name] for name, default in DEFAULT_RATIOS.items())),
+            section.get("strategy") == "TIME_ORDERED",
+            _setting(section, "stratify", False),
+            _setting(section, "random_seed", DEFAULT_SEED) % 2**32,
+            _setting(folding, "folds", 5) if _setting(folding, "enabled", False) else None,
+        )
+
+
+@dataclass(frozen=True)
+class Tuning:
+    """A parameter search. Without ``domains`` it is one that isn't offered, and the given parameters are used."""
+
+    sampler: str
+    domains: tuple[Domain, ...]
+    budget: Budget
+    scheduler: str
+
+    @classmethod
+    def from_request(cls, auto: Mapping, is_boosted: bool) -> Tuning:
+        sampler, budget = auto["sampler"]["type"], auto["budget"]
+        space = auto["search_space"] if is_boosted and sampler in ("GRID", "RANDOM") else {}
+        return cls(
+            sampler,
+            tuple(Domain(name, d["min"], d["max"], d.get("step"), d.get("scale") == "LOG") for name, d in sorted(space.items())),
+            Budget(budget["max_trials"], budget.get("patience"), budget.get("parallelism") or TRIALS_AT_ONCE),
+            _setting(_setting(auto, "scheduler", {}), "type", "NONE"),
+        )
+
+
+@dataclass(frozen=True)
+class Evaluation:
+    primary_metric: str | None
+    metrics: frozenset[str]
+    parts: frozenset[str]
+
+    @classmethod
+    def from_request(cls, section: Mapping) -> Evaluation:
+        primary = _setting(section, "primary_metric", "")
+        names = [primary or "loss", *_setting(section, "additional_metrics", []), *_setting(section, "realtime_metrics", [])]
+        require(all(isinstance(name, str) and name.strip() for name in names), "evaluation: metric names must be text")
+        switches = _setting(section, "artifacts", {})
+        parts = frozenset(name for name, default in REPORT_PARTS.items() if _setting(switches, name, default))
+        return cls(primary.strip().lower() or None, frozenset(name.strip().lower() for name in names) | {"loss"}, parts)
+
+
+def _classes(kind: str, target: Mapping, declared_count: int) -> tuple[str, ...]:
+    """The class labels in code order; without a mapping the labels are the codes themselves."""
+    if kind not in (BINARY, MULTICLASS):
+        return ()
+    labels = labels_in_code_order(target.get("label_mapping") or {})
+    count = 2 if kind == BINARY else declared_count or len(labels)
+    require(2 <= count <= MAX_CLASSES and len(labels) in (0, count), "target.label_mapping: doesn't fit the class count")
+    return labels or tuple(str(code) for code in range(count))
+
+
+def _boosting_params(settings: dict, limits: Mapping, task: Task, splitting: Splitting) -> BoostingParams:
+    objective = OBJECTIVES[task.kind]
+    require((settings.pop("objective", None) or objective) == objective, "algorithm.hyper_params.objective: unsupported")
+    params = BoostingParams(seed=splitting.seed).updated(settings)
+    params = params.updated({"early_stopping_rounds": limits.get("early_stopping_patience")})
+    require(not params.early_stopping_rounds or splitting.ratios.validation, "early stopping needs a validation split")
+    return params
+
+
+def _training_read(request: Request, columns: Mapping[str, DeclaredColumn], has_quotas: bool) -> tuple[Read, bool]:
+    """The read, and whether the query limits it. Per-class branches become one scan, to which quotas apply later."""
+    whole = Read.of_tables(request.body)
+    branches = whole.branches(request.body["data_query"]["query"]["sql"], list(columns.values()), request.parameters)
+    if not has_quotas:
+        require(len(branches) == 1, "query.sql: UNION ALL needs class amounts")
+        return branches[0], branches[0].limit is not None
+    tests = {tuple((test.column, test.operator) for test in branch.filters) for branch in branches}
+    require(tests == {((columns[LABEL].source, "="),)}, "query.sql: each branch must select exactly one class")
+    require(all(branch.limit for branch in branches), "query.sql: each branch must have its class's limit")
+    return whole, True
+
+
+@dataclass(frozen=True)
+class TrainingSpec:
+    """``sources`` maps the features' result names, and ``entity`` and ``label`` where declared, to source columns."""
+
+    identity: Mapping[str, str]
+    read: Read
+    sources: Mapping[str, str]
+    feature_ids: Mapping[str, str]
+    treatments: Mapping[str, Treatment]
+    task: Task
+    class_labels: tuple[str, ...]
+    positive_code: int
+    algorithm: str
+    params: BoostingParams | Mapping[str, object]
+    max_rounds: int
+    sampling: Sampling
+    splitting: Splitting
+    tuning: Tuning | None
+    evaluation: Evaluation
+    storage: tuple[str, str]
+    time_limit_seconds: int | None
+
+    @property
+    def features(self) -> tuple[str, ...]:
+        return tuple(self.feature_ids)
+
+    @property
+    def is_boosted(self) -> bool:
+        return self.algorithm in BOOSTED_ALGORITHMS
+
+    @classmethod
+    def from_request(cls, request: Request) -> TrainingSpec:
+        body, asked = request.body, request.body["algorithm"]
+        algorithm = ALGORITHM_ALIASES.get(asked["algorithm_key"].lower(), asked["algorithm_key"].lower())
+        require(ALGORITHM_CATEGORIES.get(algorithm) == asked["category"], "algorithm.algorithm_key: unsupported")
+        require(body["data_query"]["mode"] == "DIRECT_QUERY", "data_query.mode: pivot the series into a table first")
+        settings, limits = dict(asked["hyper_params"]), body.get("resource_limits") or {}
+        settings.pop("eval_metric", None)
+        target = {} if algorithm == "kmeans" else body["target"]
+        kind, is_boosted = target.get("task_type", CLUSTERING), algorithm in BOOSTED_ALGORITHMS
+        labels = _classes(kind, target, _setting({"num_class": settings.pop("num_class", None)}, "num_class", 0))
+        task, splitting = Task(kind, len(labels)), Splitting.from_request(body.get("data_split") or {})
+        require(is_boosted or not splitting.folds, "data_split.cross_validation: is offered for boosted trees")
+        if not is_boosted:
+            mllib_settings(algorithm, settings)
+
+        features = _features(body["features"])
+        roles = {ENTITY: body["data_query"].get("entity_key"), LABEL: target}
+        columns = {feature.result: feature for feature in features}
+        columns |= {role: DeclaredColumn.from_request(column) for role, column in roles.items() if column}
+        sampled = body.get("data_sampling") or {}
+        read, is_limited = _training_read(request, columns, bool(Sampling.from_request(sampled, False).quotas))
+        defaults, auto = body.get("feature_engineering") or {}, (body.get("tuning") or {}).get("auto_config")
+        return cls(
+            identity={name: body[name] for name in ("model_id", "version_id", "tenant_id")},
+            read=read,
+            sources={name: column.source for name, column in columns.items()},
+            feature_ids={feature["result_column"]: feature["feature_id"] for feature in body["features"]},
+            treatments={
+                feature["result_column"]: Treatment.resolve(defaults, _setting(feature, "treatment", {}))
+                for feature in body["features"]
+            },
+            task=task,
+            class_labels=labels,
+            positive_code=positive_code_of(labels, target.get("positive_label_value")) if kind == BINARY else 1,
+            algorithm=algorithm,
+            params=_boosting_params(settings, limits, task, splitting) if is_boosted else settings,
+            max_rounds=_setting(limits, "max_epochs", 1000),
+            sampling=Sampling.from_request(sampled, is_limited),
+            splitting=splitting,
+            tuning=Tuning.from_request(auto, is_boosted) if auto else None,
+            evaluation=Evaluation.from_request(body.get("evaluation") or {}),
+            storage=(body["storage_context"]["bucket"], body["storage_context"]["prefix"]),
+            time_limit_seconds=limits.get("max_training_time_seconds"),
+        )
+
+
+def _explain_mode(options: object) -> str | None:
+    match options:
+        case {"enabled": True} if str(options.get("method") or "TREE_SHAP").upper() == "TREE_SHAP":
+            approximate = options.get("approximate", False)
+            return APPROXIMATE if approximate is True else EXACT if approximate is False else None
+    return None
+
+
+def _run_options(body: Mapping) -> RunOptions:
+    """Extensions are optional, so malformed ones are ignored. A malformed label filter would change rows, and fails."""
+    extensions = body["extensions"] if isinstance(body.get("extensions"), dict) else {}
+    threshold = extensions.get("decision_threshold")
+    is_usable = type(threshold) in (int, float) and 0 <= threshold <= 1
+    options = RunOptions(float(threshold) if is_usable else None, explain_mode=_explain_mode(extensions.get("explanation")))
+    if (label_filter := body["output"].get("result_filter")) is None:
+        return options
+    mode, labels = _setting(label_filter, "mode", "").upper(), _setting(label_filter, "labels", [])
+    require(mode in FILTER_MODES and all(isinstance(label, str) for label in labels), "output.result_filter: malformed")
+    return replace(options, filter_mode=mode, filter_labels=tuple(labels))
+
+
+@dataclass(frozen=True)
+class ModelChoice:
+    """The model that a scoring request asks for, and what the request believes about it."""
+
+    model_id: str
+    version_id: str
+    storage: tuple[str, str] | None
+    task_type: str
+    class_labels: tuple[str, ...]
+    positive_label: str | None
+
+
+@dataclass(frozen=True)
+class ScoringSpec:
+    """``features`` are sorted, since only the model's order counts."""
+
+    model: ModelChoice
+    read: Read
+    entity: DeclaredColumn
+    features: tuple[DeclaredColumn, ...]
+    table: str
+    options: RunOptions = RunOptions()
+    tenant_id: str = ""
+    time_limit_seconds: int | None = None
+
+    @property
+    def sources(self) -> dict[str, str]:
+        return {ENTITY: self.entity.source} | {feature.result: feature.source for feature in self.features}
+
+    @classmethod
+    def from_request(cls, request: Request) -> ScoringSpec:
+        body, model, scope = request.body, request.body["model"], request.body["input"]
+        require(scope.get("timeseries_pivot") is None, "input.timeseries_pivot: pivot the series into a table first")
+        entity, features = DeclaredColumn.from_request(scope["entity_key"]), _features(scope["features"])
+        read, *others = Read.of_tables(scope).branches(scope["query"]["sql"], [entity, *features], request.parameters)
+        require(not others, "query.sql: a scoring query is a single SELECT")
+        storage = _setting(model["storage"], "bucket", ""), _setting(model["storage"], "prefix", "")
+        positive = model.get("positive_label_value")
+        return cls(
+            ModelChoice(
+                model["model_id"],
+                model["version_id"],
+                storage if all(storage) else None,
+                model["task_type"],
+                labels_in_code_order(model.get("label_mapping") or {}),
+                None if positive is None else str(positive),
+            ),
+            read,
+            entity,
+            tuple(sorted(features)),
+            body["output"]["table_name"],
+            _run_options(body),
+            body["tenant_id"],
+            (body.get("execution") or {}).get("max_execution_time_seconds"),
+        )

@@ -187,7 +187,7 @@ def result_verdicts(runs: DataFrame, predictions: DataFrame, source: DataFrame,
         total("stored").alias("stored_rows"),
         total(F.expr("greatest(due - stored, 0)")).alias("missing_rows"),
         total(F.expr("greatest(stored - due, 0)")).alias("surplus_rows"),
-        total("wrong").alias("wrong_rows"),
+        total(F.when(F.col("due") > 0, F.col("wrong"))).alias("wrong_rows"),
         F.max(F.greatest("error", F.array_max(misses))).alias("largest_error"),
     )
     return verdicts.withColumn("passed", F.expr("missing_rows + surplus_rows + wrong_rows = 0"))

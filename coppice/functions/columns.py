@@ -8,9 +8,12 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from coppice.errors import require
+
 
 def quoted(name: str) -> str:
-    """A column name as an SQL identifier, whatever characters it holds."""
+    """A column name as an SQL identifier."""
+    require("${" not in name, "a column name contains '${', which Spark would replace by a setting's value")
     return "`" + name.replace("`", "``") + "`"
 
 

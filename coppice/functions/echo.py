@@ -16,7 +16,7 @@ _BARE_TYPES = (T.IntegralType, T.FloatType, T.DoubleType, T.BooleanType)
 
 
 def _sql_text(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def _safe_sql(value: str, data_type: T.DataType) -> str:

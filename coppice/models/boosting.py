@@ -146,7 +146,7 @@ class _Progress:
         for request, by_node in zip(step.requests, histograms):
             self._growing[request.tree.output].split(by_node)
         if self._growing and all(tree.is_done for tree in self._growing):
-            trees = (*ensemble.trees, *(tree.tree for tree in self._growing))
+            trees = (*ensemble.trees, *(tree.finished() for tree in self._growing))
             self.result = Boosted(Ensemble(ensemble.base_margins, trees), history)
             self._growing = self._next_trees()
 
@@ -154,9 +154,8 @@ class _Progress:
 class _ClusterBlocks:
     """Blocks cached across the executors, each pass being one Spark job."""
 
-    rounds_per_store = ROUNDS_PER_CHECKPOINT
-
     def __init__(self, data: TrainingSet):
+        self.rounds_per_store = ROUNDS_PER_CHECKPOINT
         self._blocks, self._partitions = data.blocks.persist(), data.partitions
 
     def sum(self, work: Pass) -> np.ndarray:

@@ -35,6 +35,11 @@ class GrowingTree:
     def tree(self) -> Tree:
         return Tree(self._output, np.array(self._nodes, NODE))
 
+    def finished(self) -> Tree:
+        """The tree with node numbers that don't depend on the order in which it grew."""
+        nodes = self.tree.nodes
+        return Tree.breadth_first(self._output, nodes, nodes["left_node"], nodes["left_node"] + 1)
+
     @property
     def is_done(self) -> bool:
         return not self._pending

@@ -32,6 +32,21 @@ class Tree:
     output: int
     nodes: np.ndarray
 
+    @classmethod
+    def breadth_first(cls, output: int, nodes: np.ndarray, left: np.ndarray, right: np.ndarray) -> Tree:
+        """The tree rooted at the first of ``nodes``, whose children are at ``left`` and ``right``, renumbered by level."""
+        order, first_children = [0], []
+        is_inner, children = (nodes["feature_index"] >= 0).tolist(), list(zip(left.tolist(), right.tolist()))
+        while len(first_children) < len(order) <= len(nodes):
+            position = order[len(first_children)]
+            first_children.append(len(order) if is_inner[position] else -1)
+            order.extend(children[position] if is_inner[position] else ())
+        if sorted(order) != list(range(len(nodes))):
+            raise ValueError("the nodes don't form a tree")
+        ordered = nodes[order]
+        ordered["left_node"] = first_children
+        return cls(output, ordered)
+
     @property
     def splits(self) -> list[tuple[int, int, float, bool, int]]:
         """Node number, feature, threshold, default direction and left child of each inner node, parents first."""
@@ -108,24 +123,13 @@ class Ensemble:
     def from_table(cls, table: pa.Table, base_margins: list[float]) -> Ensemble:
         """Read a node table whose nodes may be numbered in any way, as long as each root is 0."""
         table = table.sort_by([("class_no", "ascending"), ("tree_no", "ascending"), ("node_no", "ascending")])
-        columns = {name: table[name].to_numpy() for name in (*NODE.names, "tree_no", "node_no", "class_no", "right_node")}
-        roots = np.flatnonzero(columns["node_no"] == 0)
-        spans = sorted(zip(roots, [*roots[1:], len(table)]), key=lambda span: columns["tree_no"][span[0]])
-        trees = (_renumbered({name: values[start:end] for name, values in columns.items()}) for start, end in spans)
-        return cls(tuple(base_margins), tuple(trees))
-
-
-def _renumbered(columns: dict[str, np.ndarray]) -> Tree:
-    children = np.searchsorted(columns["node_no"], np.stack([columns["left_node"], columns["right_node"]], axis=1))
-    order, left_nodes = [0], []
-    while len(left_nodes) < len(order) <= len(children):
-        row = order[len(left_nodes)]
-        is_inner = columns["feature_index"][row] >= 0
-        left_nodes.append(len(order) if is_inner else -1)
-        order.extend(children[row] if is_inner else ())
-    if len(left_nodes) != len(children):
-        raise ValueError("the nodes don't form a tree")
-    nodes = np.empty(len(order), NODE)
-    for name in NODE.names:
-        nodes[name] = left_nodes if name == "left_node" else columns[name][order]
-    return Tree(int(columns["class_no"][0]), nodes)
+        nodes = np.empty(len(table), NODE)
+        for name in NODE.names:
+            nodes[name] = table[name].to_numpy()
+        numbers, right_nodes = table["node_no"].to_numpy(), table["right_node"].to_numpy()
+        roots, trees = np.flatnonzero(numbers == 0).tolist(), {}
+        for start, end in zip(roots, [*roots[1:], len(table)]):
+            children = numbers[start:end].searchsorted([nodes["left_node"][start:end], right_nodes[start:end]])
+            output = table["class_no"][start].as_py()
+            trees[table["tree_no"][start].as_py(), output] = Tree.breadth_first(output, nodes[start:end], *children)
+        return cls(tuple(base_margins), tuple(trees[key] for key in sorted(trees)))

@@ -30,8 +30,7 @@ LOAD_ORDER, EVENT_TIME = "load_order", "event_time"
 
 _UNSUPPORTED = "query.sql: has an unsupported shape"
 _COLUMN = r"(?:(?P<alias>\w+)\.)?(?P<column>\w+)"
-_TABLE = r"(?:\w+\.)?(\w+)(?: (?:AS )?(\w+))??"
-_FROM = re.compile(rf"{_TABLE}(?P<joins>(?: (?:INNER |LEFT )?JOIN {_TABLE} ON [\w.]+ ?= ?[\w.]+(?: AND [\w.]+ ?= ?[\w.]+)*)*)", re.I)
+_TABLE = r"(?:(?P<database>\w+)\.)?(?P<name>\w+)(?: (?:AS )?(?P<alias>\w+))?"
 
 
 @dataclass(frozen=True)
@@ -40,6 +39,11 @@ class SourceTable:
     database: str
     name: str
 
+    def is_named_by(self, text: str) -> bool:
+        """Whether ``[database.]name [[AS] alias]`` means this table."""
+        parts = re.fullmatch(_TABLE, text, re.IGNORECASE)
+        return bool(parts) and all(part in (None, getattr(self, field)) for field, part in parts.groupdict().items())
+
 
 @dataclass(frozen=True, order=True)
 class DeclaredColumn:
@@ -122,15 +126,27 @@ class Read:
     def _branch(self, select: str, columns: Sequence[DeclaredColumn], parameters: Parameters) -> Read:
         wrapped = re.fullmatch(r"(?i)(?:SELECT \* FROM )?\( ?(.+?) ?\)(?: (?:AS )?\w+)?", select)
         clauses, primary = _clauses(wrapped[1] if wrapped else select), self.tables[0]
-        source = _FROM.fullmatch(clauses["FROM"])
-        require(source and re.fullmatch("[0-9]+", clauses.get("LIMIT", "1")), _UNSUPPORTED)
-        joins = len(re.findall(r"(?i) JOIN ", source["joins"]))
-        is_declared = source[1] == primary.name and source[2] in (None, primary.alias) and joins in (0, len(self.relations))
-        require(is_declared, "query.sql: its tables differ from the declared ones")
+        require(re.fullmatch("[0-9]+", clauses.get("LIMIT", "1")), _UNSUPPORTED)
+        require(self._is_described_by(clauses["FROM"]), "query.sql: its tables or joins differ from the declared ones")
         check_projection(clauses["SELECT"], columns, primary.alias)
         filters = conjunction_filters(clauses["WHERE"], parameters, primary.alias) if "WHERE" in clauses else ()
         return replace(self, filters=filters, limit=int(clauses["LIMIT"]) if "LIMIT" in clauses else None)
 
+    def _is_described_by(self, from_clause: str) -> bool:
+        """Whether the clause names the primary table, alone or joined exactly as the relations say."""
+        primary, *joins = re.split(r"(?i) (INNER |LEFT |)JOIN ", from_clause)
+        by_alias = {table.alias: table for table in self.tables}
+
+        def agrees(kind: str, join: str, relation: Relation) -> bool:
+            table, *conditions = re.split(r"(?i) (?:ON|AND) ", join)
+            written = {frozenset(condition.replace(" ", "").split("=")) for condition in conditions}
+            declared = {frozenset((f"{relation.left}.{a}", f"{relation.right}.{b}")) for a, b in relation.on}
+            is_same_kind = (kind.strip().upper() or "INNER") == relation.join_type
+            return is_same_kind and by_alias[relation.right].is_named_by(table) and written == declared
+
+        is_complete = len(joins) in (0, 2 * len(self.relations))
+        return is_complete and self.tables[0].is_named_by(primary) and all(map(agrees, joins[::2], joins[1::2], self.relations))
+
     def joined(self, catalog: Catalog, wanted: Sequence[str]) -> DataFrame:
         """The unfiltered join of the tables, of which only the ``wanted``, filtered and joining columns are read."""
         needed = {*wanted, *(test.column for test in self.filters)}

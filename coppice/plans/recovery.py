@@ -86,5 +86,5 @@ def resume_scoring_runs(service: Service, runs: DataFrame, source: DataFrame, ta
     written = table.read().groupBy(F.col("execution_id").alias("op_id")).agg(F.count("*").alias("result_rows"))
     counted = with_input_counts(waiting.select("op_id", "op_type", *INPUT_KEY), source).join(written, "op_id", "left")
     counted = counted.fillna(0, ["result_rows"]).withColumnRenamed("input_rows", "total_rows")
-    end_runs(service, scoring_endings(counted.withColumn("digest", F.lit(None).cast("string"))))
+    end_runs(service, scoring_endings(counted.withColumns(dict.fromkeys(["digest", "result_id"], F.lit(None)))))
     return appended

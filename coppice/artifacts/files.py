@@ -18,9 +18,18 @@ EXPORT_FORMATS = ("onnx", "ubj")
 FILES_PER_PAGE = 10_000
 
 
-def folder_store(folder: Location) -> DataFrame:
-    """The files below ``folder`` as a store, with paths relative to it. Nothing outside it can be reached."""
-    files = folder.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder.path)
+def folder_store(folder: Location, with_empty_files: bool = True) -> DataFrame:
+    """The files below ``folder`` as a store, with paths relative to it. Nothing outside it can be reached.
+
+    As everywhere in Spark, names that start with ``_`` or ``.`` are hidden.
+    """
+    spark = folder.spark
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder.path).select("path", "content")
+    if with_empty_files:
+        # A scan gives no row for an empty file, so these are taken from the listing that the scan was planned with.
+        urls = spark.createDataFrame(pa.table({"url": pa.array(files.inputFiles(), pa.string())}))
+        paths = urls.selectExpr("url_decode(replace(replace(url, ':///', ':/'), '+', '%2B')) AS path")
+        files = files.union(paths.join(files.select("path"), "path", "left_anti").withColumn("content", F.lit(b"")))
     return files.select(F.substr("path", F.lit(len(folder.uri.rstrip("/")) + 2)).alias("file_path"), "content")
 
 

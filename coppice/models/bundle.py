@@ -41,7 +41,7 @@ def publish_model(model: Model, folder: Location, job_id: str = "") -> dict:
             model.learner.save((draft / _MLLIB).path)
         if model.preprocessor:
             model.preprocessor.save(draft / _PREPROCESSOR)
-        digests = sorted(file_digests(folder_store(draft)).collect())
+        digests = sorted(file_digests(folder_store(draft, with_empty_files=False)).collect())
         files = [{"path": path, "size": size, "hash": digest} for path, size, digest in digests]
         total_size = sum(file["size"] for file in files)
         (draft / MANIFEST).create_json({**identity, "job_id": job_id, "total_size_bytes": total_size, "files": files})

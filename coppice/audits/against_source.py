@@ -14,6 +14,8 @@ from coppice.audits.stored_rows import (
     PROBABILITY_TOLERANCE,
     VALUE_TOLERANCE,
     is_task,
+    model_names_digest,
+    names_digest,
     stored_rows,
     with_stored_probabilities,
 )
@@ -89,10 +91,10 @@ def echo_faults(runs: DataFrame, predictions: DataFrame, source: DataFrame, regi
         rows = model_inputs(runs, source, models).withColumnRenamed("execution_id", "op_id")
         return rows.select(*_ENTITY, F.transform(values, finite).alias("values"), F.lit(True).alias("in_source"))
 
-    names = echo.each(lambda entry: entry["feature_name"].string)
-    fault = F.when(echo.items.isNull(), "unreadable").when(names != F.col("feature_names"), "misnamed")
-    stored = with_document(stored_rows(predictions, runs, "feature_names"), "pred_extra")
-    stored = stored.select(*_ENTITY, fault.alias("fault"), echo.each(echoed).alias("values"), F.lit(1).alias("rows"))
+    parsed = {"names": names_digest(echo), "values": echo.each(echoed)}
+    stored = stored_rows(predictions, runs.withColumn("due_names", model_names_digest()), "due_names", from_extra=parsed)
+    fault = F.expr("CASE WHEN names IS NULL THEN 'unreadable' WHEN names != due_names THEN 'misnamed' END")
+    stored = stored.select(*_ENTITY, fault.alias("fault"), "values", F.lit(1).alias("rows"))
     rows, in_source = total("rows").alias("rows"), holds(F.bool_or("in_source")).alias("in_source")
     by_values = _stacked(stored, registry.in_passes(runs, source_values)).groupBy(*_ENTITY, "fault", "values")
     by_entity = by_values.agg(rows, in_source).groupBy(*_ENTITY, "fault")

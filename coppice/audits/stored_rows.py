@@ -13,21 +13,38 @@ from coppice.models.runs import INPUT_KEY
 from coppice.models.scoring import EXPLAIN_MODES
 from coppice.models.tasks import BINARY, MULTICLASS, REGRESSION
 from coppice.operators.ordered import Running, range_slices, running
-from coppice.operators.skew import salted_join
+from coppice.operators.skew import salted_join, spread
 from coppice.session import checkpoint
 
 PROBABILITY_TOLERANCE = 1e-5
 VALUE_TOLERANCE = 1e-4
+_EXPLAINED_CLASS = ("explained_class_index", "explained_class_label")
 
 
 def is_task(kind: str) -> Column:
     return F.col("task_type") == kind
 
 
-def stored_rows(predictions: DataFrame, runs: DataFrame, *run_columns: str) -> DataFrame:
-    """The stored rows of ``runs``, under their ``op_id`` and with some of their run's columns."""
-    stored = predictions.withColumnRenamed("execution_id", "op_id")
-    return salted_join(stored, runs.select("op_id", *run_columns), ["op_id"], "inner", spread_by="entity_id")
+def stored_rows(
+    predictions: DataFrame, runs: DataFrame, *run_columns: str, from_extra: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """The stored rows of ``runs``, under their ``op_id`` and with some of their run's columns.
+
+    ``from_extra`` adds columns read from the parsed ``pred_extra``, whose long text is thus never shuffled.
+    """
+    stored = parsed = predictions.withColumnRenamed("execution_id", "op_id")
+    if from_extra:
+        parsed = with_document(spread(stored), "pred_extra").withColumns(from_extra)
+    return salted_join(parsed, runs.select("op_id", *run_columns), ["op_id"], "inner", "entity_id", keys_from=stored)
+
+
+def names_digest(entries: Json) -> Column:
+    """A short stand-in for the list of ``feature_name`` values in a JSON array, equal to ``model_names_digest``."""
+    return F.md5(F.to_json(entries.each(lambda entry: entry["feature_name"].string)))
+
+
+def model_names_digest() -> Column:
+    return F.md5(F.to_json("feature_names"))
 
 
 def with_stored_probabilities(stored: DataFrame) -> DataFrame:
@@ -87,33 +104,41 @@ def label_consistency(predictions: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+def _explanation_columns() -> dict[str, Column]:
+    found = Json()["explanation"]
+    entries, index, label = (found[name] for name in ("feature_contributions", *_EXPLAINED_CLASS))
+    return {
+        "has_explanation": found.is_object,
+        "exactness": F.when(found["method"].string == "TREE_SHAP", found["exactness"].string),
+        "explained_names": names_digest(entries),
+        "margin": found["base_value"].number + _array_sum(entries.each(lambda entry: entry["shap_value"].number)),
+        "names_no_class": index.absent & label.absent,
+        "explained_code": index.integer,
+        "explained_label": label.string,
+    }
+
+
 def explanation_faults(predictions: DataFrame, runs: DataFrame) -> DataFrame:
     """Per explaining local run: explanations that are absent, malformed, for the wrong class, or don't add up."""
-    explaining = runs.where(F.col("explain_mode").isin(*EXPLAIN_MODES))
-    rows = stored_rows(predictions, explaining, "explain_mode", "task_type", "labels", "positive_code", "feature_names")
-    found = Json()["explanation"]
-    entries, index, label = found["feature_contributions"], found["explained_class_index"], found["explained_class_label"]
-    margin = found["base_value"].number + _array_sum(entries.each(lambda entry: entry["shap_value"].number))
-    is_well_formed = (
-        (found["method"].string == "TREE_SHAP")
-        & (found["exactness"].string == F.col("explain_mode"))
-        & (entries.each(lambda entry: entry["feature_name"].string) == F.col("feature_names"))
-        & F.col("margin").isNotNull()
-    )
-    code = F.when(is_task(BINARY), F.col("positive_code")).otherwise(F.array_position("labels", F.col("pred_label")) - 1)
-    names_class = (index.integer == code) & (label.string == F.get("labels", code))
+    explaining = runs.where(F.col("explain_mode").isin(*EXPLAIN_MODES)).withColumn("model_names", model_names_digest())
+    run_columns = ["explain_mode", "task_type", "labels", "positive_code", "model_names"]
+    rows = stored_rows(predictions, explaining, *run_columns, from_extra=_explanation_columns())
+
+    margin, predicted_code = F.col("margin"), F.array_position("labels", F.col("pred_label")) - 1
+    code = F.when(is_task(BINARY), F.col("positive_code")).otherwise(predicted_code)
+    names_class = (F.col("explained_code") == code) & (F.col("explained_label") == F.get("labels", code))
     adds_up = (
-        F.when(is_task(BINARY), F.abs(1 / (1 + F.exp(-F.col("margin"))) - F.col("pred_probability")) <= PROBABILITY_TOLERANCE)
-        .when(is_task(REGRESSION), F.abs(F.col("margin") - F.col("pred_value")) <= VALUE_TOLERANCE)
+        F.when(is_task(BINARY), F.abs(1 / (1 + F.exp(-margin)) - F.col("pred_probability")) <= PROBABILITY_TOLERANCE)
+        .when(is_task(REGRESSION), F.abs(margin - F.col("pred_value")) <= VALUE_TOLERANCE)
         .otherwise(True)
     )
     faults = {
-        "absent_rows": ~found.is_object,
-        "malformed_rows": ~holds(is_well_formed),
-        "wrong_class_rows": ~holds(F.when(is_task(REGRESSION), index.absent & label.absent).otherwise(names_class)),
+        "absent_rows": ~F.col("has_explanation"),
+        "malformed_rows": margin.isNull() | ~holds(F.expr("exactness = explain_mode AND explained_names = model_names")),
+        "wrong_class_rows": ~holds(F.when(is_task(REGRESSION), F.col("names_no_class")).otherwise(names_class)),
         "unbalanced_rows": ~holds(adds_up),
     }
-    return _count_first_faults(with_document(rows, "pred_extra").withColumn("margin", margin), "op_id", faults)
+    return _count_first_faults(rows, "op_id", faults)
 
 
 def threshold_monotony(predictions: DataFrame, runs: DataFrame) -> DataFrame:

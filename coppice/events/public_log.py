@@ -64,8 +64,7 @@ def public_error_code(code: Column, public_phase: Column) -> Column:
 
 def along_runs(events: DataFrame, values: dict[str, Running]) -> DataFrame:
     """Accumulate ``values`` over each run's distinct events, in ``event_id`` order."""
-    distinct = events.dropDuplicates(["op_id", "event_id"])
-    return running(range_slices(distinct, ["op_id", "event_id"]), ["op_id"], ["event_id"], values)
+    return running(range_slices(events.distinct(), ["op_id", "event_id"]), ["op_id"], ["event_id"], values)
 
 
 def with_public_phases(live: DataFrame) -> DataFrame:

@@ -3,8 +3,8 @@
 The expressions are assembled as SQL text, since models have hundreds of features.
 """
 
-import json
 from collections.abc import Iterable
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,8 +12,6 @@ from pyspark.sql import types as T
 
 from coppice.functions.columns import quoted
 
-_BARE_TYPES = (T.IntegralType, T.FloatType, T.DoubleType, T.BooleanType)
-
 
 def _sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -24,11 +22,11 @@ def _safe_sql(value: str, data_type: T.DataType) -> str:
         case T.FloatType() | T.DoubleType():
             return f"IF(abs({value}) < double('inf'), double({value}), NULL)"
         case T.DecimalType() | T.DateType():
-            return f"string({value})"
+            return f"try_cast({value} AS string)"
         case T.TimestampNTZType() | T.TimestampType():
-            zone = "xxx" if isinstance(data_type, T.TimestampType) else ""
-            pattern = _sql_text(f"yyyy-MM-dd'T'HH:mm:ss.SSSSSS{zone}")
-            return f"replace(date_format({value}, {pattern}), '.000000', '')"
+            # A cast leaves out trailing zeros of the fraction and, unlike formatting, involves no time zone rules.
+            text = f"replace(string({value}), ' ', 'T')"
+            return f"IF(contains({text}, '.'), rpad({text}, instr({text}, '.') + 6, '0'), {text})"
         case T.ArrayType():
             return f"transform({value}, item -> {_safe_sql('item', data_type.elementType)})"
         case T.MapType():
@@ -47,16 +45,18 @@ def json_safe(field: T.StructField) -> Column:
     return F.expr(_safe_sql(quoted(field.name), field.dataType))
 
 
-def _entry_sql(field: T.StructField) -> str:
-    value = _safe_sql(quoted(field.name), field.dataType)
-    if isinstance(field.dataType, _BARE_TYPES):
-        opening = _sql_text(f'{{"feature_name":{json.dumps(field.name, ensure_ascii=False)},"value":')
-        return f"{opening}, coalesce(string({value}), 'null'), '}}'"
-    entry = f"named_struct('feature_name', {_sql_text(field.name)}, 'value', {value})"
-    return f"to_json({entry}, map('ignoreNullFields', 'false'))"
+def _entries_json(fields: Iterable[T.StructField]) -> Column:
+    entries = (
+        f"struct({_sql_text(field.name)} AS feature_name, {_safe_sql(quoted(field.name), field.dataType)} AS value)"
+        for field in fields
+    )
+    return F.to_json(F.expr(f"array({', '.join(entries)})"), {"ignoreNullFields": "false"})
 
 
 def echo_json(fields: Iterable[T.StructField]) -> Column:
     """A JSON array with one ``{feature_name, value}`` object per column; null values are written, not left out."""
-    entries = ", ',', ".join(_entry_sql(field) for field in fields)
-    return F.expr(f"concat('[', {entries}, ']')")
+    # A Spark array has one element type, so neighbouring columns of a type are written together and then spliced.
+    arrays = [_entries_json(alike) for _, alike in groupby(fields, key=lambda field: field.dataType)]
+    if len(arrays) == 1:
+        return arrays[0]
+    return F.concat(F.lit("["), F.concat_ws(",", *(F.btrim(array, F.lit("[]")) for array in arrays)), F.lit("]"))

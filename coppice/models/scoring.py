@@ -64,7 +64,16 @@ def _explain(ensemble: Ensemble, task: Task, positive_code: int, columns: np.nda
     return {"class_code": codes, "base_value": base_values, "shap_values": from_columns(values)}
 
 
+def for_each_model(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
+    """Every row once per model, with that model's ``model_ref`` and feature vector, so one scan serves them all."""
+    require_columns(rows, (name for model in models for name in model.input_names))
+    pairs = F.array(*(F.struct(F.lit(model.ref), feature_vector(model.input_names)) for model in models))
+    return rows.select("*", F.inline(pairs.cast(f"array<struct<model_ref:string,{FEATURES}:array<float>>>")))
+
+
 def _with_model_features(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
+    if FEATURES in rows.columns:
+        return rows
     if len(models) == 1:
         return with_features(rows, models[0].input_names, models[0].preprocessor)
     require(not any(model.preprocessor for model in models), "model: a model with a preprocessor is scored alone")

@@ -8,7 +8,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from coppice.functions.columns import holds, latest
@@ -16,12 +16,15 @@ from coppice.operators.skew import salted_join, task_count
 from coppice.session import checkpoint
 
 SLICE = "slice_no"
+# Up to this many cuts become literals in the plan; more are joined to the rows.
+MAX_LITERAL_CUTS = 64
+
+Bounds = Callable[[Column, Column], Sequence[Column]]
 
 
 def range_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add slice numbers that rise with ``order``. The bounds are sampled, so the result is checkpointed."""
-    sliced = rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
-    return checkpoint(sliced)
+    return checkpoint(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
 
 
 def draw_slices(rows: DataFrame, draw: str) -> DataFrame:
@@ -38,64 +41,51 @@ class Running:
     value: Column
     include_current: bool = True
 
-    def over(self, values: Column, frame) -> Column:
-        if self.kind == "last":
-            return F.last(values, ignorenulls=True).over(frame)
-        return self.of_slice(values, None).over(frame)
+    def of_slice(self, values: str, position: Column) -> Column:
+        return latest(F.col(values), position) if self.kind == "last" else F.call_function(self.kind, values)
 
-    def of_slice(self, values: Column, order: Column | None) -> Column:
-        if self.kind == "last":
-            return latest(values, order)
-        return F.sum(values) if self.kind == "sum" else F.min(values)
+    def so_far(self, values: str, window: WindowSpec, include_current: bool) -> Column:
+        aggregate = F.last(values, ignorenulls=True) if self.kind == "last" else F.call_function(self.kind, values)
+        return aggregate.over(window.rowsBetween(Window.unboundedPreceding, 0 if include_current else -1))
 
 
 def running(sliced: DataFrame, by: Sequence[str], order: Sequence[str], values: Mapping[str, Running]) -> DataFrame:
     """Add or replace one column per entry of ``values``, accumulated per ``by`` in rising ``order``."""
     rows = sliced.withColumns({name: spec.value for name, spec in values.items()})
     position = F.struct(*order) if len(order) > 1 else F.col(order[0])
-    summaries = rows.groupBy(*by, SLICE).agg(
-        *(spec.of_slice(F.col(name), position).alias(name) for name, spec in values.items())
-    )
-    earlier_slices = Window.partitionBy(*by).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    carried = summaries.withColumns({name: spec.over(F.col(name), earlier_slices) for name, spec in values.items()})
+    totals = rows.groupBy(*by, SLICE).agg(*(spec.of_slice(name, position).alias(name) for name, spec in values.items()))
+    by_slice = Window.partitionBy(*by).orderBy(SLICE)
+    carried = totals.withColumns({name: spec.so_far(name, by_slice, False) for name, spec in values.items()})
     carried = carried.dropna(how="all", subset=list(values)).withColumn("_is_row", F.lit(False))
 
     # What earlier slices accumulated enters each slice as one leading row.
     both = rows.withColumn("_is_row", F.lit(True)).unionByName(carried, allowMissingColumns=True)
     in_slice = Window.partitionBy(*by, SLICE).orderBy("_is_row", *order)
-    accumulated = {
-        name: spec.over(F.col(name), in_slice.rowsBetween(Window.unboundedPreceding, 0 if spec.include_current else -1))
-        for name, spec in values.items()
-    }
+    accumulated = {name: spec.so_far(name, in_slice, spec.include_current) for name, spec in values.items()}
     return both.withColumns(accumulated).where("_is_row").drop("_is_row")
 
 
-Bounds = Callable[[Column, Column], Sequence[Column]]
-
-
-def _cuts(sliced: DataFrame, bounds: Bounds) -> DataFrame:
-    """Per group, the positions of the rows that follow each bound. Only slices that hold such a row are sorted."""
-    whole_group = Window.partitionBy("_group")
-    sizes = sliced.groupBy("_group", SLICE).agg(F.count("*").alias("rows"))
-    sizes = sizes.withColumns(
-        {"before": F.sum("rows").over(whole_group.orderBy(SLICE)) - F.col("rows"), "size": F.sum("rows").over(whole_group)}
-    )
-    offsets = F.array(*(bound - F.col("before") + 1 for bound in bounds(F.col("size"), F.col("_group.value"))))
-    wanted = sizes.select("_group", SLICE, F.filter(offsets, lambda at: at.between(1, F.col("rows"))).alias("ranks"))
+def _find_cuts(sliced: DataFrame, bounds: Bounds) -> DataFrame:
+    """Per group and bound, the position of the row that follows it. Only slices that hold such a row are sorted."""
+    group, size = Window.partitionBy("_group"), F.col("count")
+    before, group_size = F.sum(size).over(group.orderBy(SLICE)) - size, F.sum(size).over(group)
+    slices = sliced.groupBy("_group", SLICE).count().withColumns({"before": before, "group_size": group_size})
+    ranks = F.array(*(bound - F.col("before") + 1 for bound in bounds(F.col("group_size"), F.col("_group.value"))))
+    wanted = slices.select("_group", SLICE, F.filter(ranks, lambda rank: rank.between(1, size)).alias("ranks"))
     candidates = sliced.join(wanted.where(F.array_size("ranks") > 0), ["_group", SLICE])
-    ranked = candidates.withColumn("rank", F.row_number().over(Window.partitionBy("_group", SLICE).orderBy("_position")))
-    found = ranked.withColumn("wanted", F.explode("ranks")).where(F.col("rank") == F.col("wanted"))
-    return found.select("_group", "_position")
+    in_slice = Window.partitionBy("_group", SLICE).orderBy("_position")
+    ranked = candidates.withColumn("rank", F.row_number().over(in_slice)).withColumn("wanted", F.explode("ranks"))
+    return ranked.where("rank = wanted").select("_group", "_position")
 
 
-def _literal_cuts(cuts: DataFrame) -> list[Column]:
-    """The few cuts of a single group as literals. They travel as text, which no time zone changes."""
-    fields = cuts.schema["_position"].dataType.fields
-    texts = cuts.select(*(F.col("_position")[field.name].cast("string") for field in fields)).collect()
-    return [
-        F.struct(*(F.lit(text).cast(field.dataType).alias(field.name) for text, field in zip(row, fields)))
-        for row in texts
-    ]
+def _reached_literal_cuts(cuts: DataFrame, found: Sequence[Sequence[str | None]]) -> list[Column]:
+    """Per cut, whether a row is in its group and at or after it."""
+    fields = cuts.select("_group.*", "_position.*").schema
+    reached = []
+    for texts in found:
+        group, *position = (F.lit(text).cast(field.dataType).alias(field.name) for text, field in zip(texts, fields))
+        reached.append(F.col("_group.value").eqNullSafe(group) & (F.col("_position") >= F.struct(*position)))
+    return reached
 
 
 def cut_into_parts(
@@ -106,7 +96,7 @@ def cut_into_parts(
     group: Column | None = None,
     starts_with_draw: bool = False,
 ) -> DataFrame:
-    """Add ``part``, which numbers consecutive stretches of exact sizes from 0, without shuffling ``rows``.
+    """Add ``part``, which numbers consecutive stretches of exact sizes from 0, without sorting ``rows``.
 
     ``order`` must tell the rows of a group apart. ``bounds(size, group)`` gives the number of rows that lie before
     each cut. The rows at the cuts are looked up, and every row is then compared with them. ``rows`` is read more
@@ -118,13 +108,17 @@ def cut_into_parts(
     marked = rows.withColumns({"_position": position, "_group": wrapped_group})
     narrow = marked.select("_group", "_position")
     sliced = draw_slices(narrow, "_position.by_0") if starts_with_draw else range_slices(narrow, narrow.columns)
-    cuts = _cuts(sliced, bounds)
-    if group is None:
-        passed = sum(((F.col("_position") >= cut).cast("int") for cut in _literal_cuts(cuts)), F.lit(0))
+    cuts = _find_cuts(sliced, bounds)
+
+    # Cuts travel as text, which no time zone changes.
+    found = cuts.select("_group.*", "_position.*")
+    found = found.select(*(F.col(name).cast("string") for name in found.columns)).head(MAX_LITERAL_CUTS + 1)
+    if len(found) <= MAX_LITERAL_CUTS:
+        reached = _reached_literal_cuts(cuts, found)
     else:
         per_group = checkpoint(cuts.groupBy("_group").agg(F.collect_list("_position").alias("_cuts")))
         marked = salted_join(marked, per_group, ["_group"], "left", spread_by="_position")
-        cut_count = len(bounds(F.lit(0), group))
-        reached = (holds(F.col("_position") >= F.get("_cuts", index)).cast("int") for index in range(cut_count))
-        passed = sum(reached, F.lit(0))
+        cut_numbers = range(len(bounds(F.lit(0), F.col("_group.value"))))
+        reached = [holds(F.col("_position") >= F.get("_cuts", number)) for number in cut_numbers]
+    passed = sum((is_reached.cast("int") for is_reached in reached), F.lit(0))
     return marked.withColumn(part, passed).drop("_position", "_group", "_cuts")

@@ -23,7 +23,7 @@ def class_quota_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_ratio(spark: SparkSession, data_dir: str, percent: int = 25, limit: int = 1_000_000) -> DataFrame:
     """A reproducible sample of ``percent`` of the source's distinct rows, cut at random to ``limit`` rows."""
     rows = source_rows(spark, data_dir).select("row_id", "entity_id", "account_id", "stat_month")
-    return sample_at_most(sample_percent(rows, "row_id", percent).dropDuplicates(["row_id"]), "row_id", limit)
+    return sample_at_most(sample_percent(rows, "row_id", percent).distinct(), "row_id", limit)
 
 
 def _write_sets(split: DataFrame, output_dir: str | None) -> DataFrame:

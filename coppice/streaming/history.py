@@ -43,7 +43,7 @@ class RunHistory:
 
     def receive(self, events: DataFrame, batch: int, also_replay: DataFrame | None = None) -> Changes:
         """Record a micro-batch. ``also_replay`` names further runs, by ``op_id``, to go through from their start."""
-        unseen = events.dropDuplicates(["op_id", "event_id"])
+        unseen = events.distinct()
         earlier = [name for name in self._journal.batches() if int(name) < batch]
         if not earlier:
             return Changes(live_events(self._journal.append(unseen, batch).withColumn(IS_CARRIED, F.lit(False))), None)

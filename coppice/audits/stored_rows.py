@@ -67,7 +67,8 @@ def _count_first_faults(rows: DataFrame, key: str, faults: Mapping[str, Column])
 
 def row_shapes(predictions: DataFrame, versions: DataFrame) -> DataFrame:
     """Per run: rows of unknown models, and rows with the wrong nulls, an unknown label or impossible numbers."""
-    rows = with_stored_probabilities(predictions.join(model_headers(versions), ["model_id", "version_id"], "left"))
+    headers = model_headers(versions).select("model_id", "version_id", "model_ref", "task_type", "labels")
+    rows = with_stored_probabilities(salted_join(predictions, headers, ["model_id", "version_id"], "left", "entity_id"))
     filled = {
         "pred_label": ~is_task(REGRESSION),
         "pred_probability": is_task(BINARY),

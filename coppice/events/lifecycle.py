@@ -16,7 +16,8 @@ from coppice.operators.skew import salted_join
 
 TRAINING, SCORING = "training", "batch_inference"
 TERMINAL_TYPES = COMPLETED, FAILED, CANCELLED = ("COMPLETED", "FAILED", "CANCELLED")
-HEADER = ("event_id", "op_id", "op_type", "ts_ms", "event_type", "phase")
+EVENT_KEY = ("event_id", "op_id")
+HEADER = (*EVENT_KEY, "op_type", "ts_ms", "event_type", "phase")
 
 _COUNTERS = ("processed_rows", "result_rows", "total_rows", "current_round", "total_rounds")
 _PERCENTAGES = {"row_percent": "percent", "round_percent": "progress_percent"}

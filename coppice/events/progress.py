@@ -4,7 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coppice.events.lifecycle import is_type
@@ -74,6 +74,37 @@ def _possible_outcomes(sums: np.ndarray, interval: int) -> list[tuple[int, int]]
     return list(zip(sums[firsts].tolist(), sums[last[firsts]].tolist()))
 
 
+def _sliced_sums(live: DataFrame, interval: int) -> DataFrame:
+    """Per run and slice, the ``steps`` of its running sum at which a report could fall."""
+    counters = ["batch_rows", "total_rows", "reported_rows"]
+    values = {
+        "processed_rows": Running("sum", F.col("batch_rows")),
+        "total_rows": Running("last", F.col("total_rows")),
+        "reported_rows": Running("last", F.col("reported_rows")),
+    }
+    summed = along_runs(live.select("op_id", "event_id", *counters).dropna(how="all", subset=counters), values)
+    candidates = summed.where(F.col("batch_rows").isNotNull() & (F.col("processed_rows") >= interval))
+    return candidates.groupBy("op_id", SLICE).agg(
+        F.sort_array(F.collect_list(F.struct("event_id", "processed_rows", "total_rows"))).alias("steps"),
+        F.coalesce(F.max("reported_rows"), F.lit(0)).alias("resumed_at"),
+    )
+
+
+def _reported_before_each_slice(slices: DataFrame, interval: int) -> DataFrame:
+    """Follow each run's slices through their ``outcomes``, to find the sum last ``reported`` before each."""
+
+    def after_slice(so_far: Column, outcomes: Column) -> Column:
+        reported = F.element_at(so_far, -1)
+        taken = F.get(F.filter(outcomes, lambda outcome: outcome["first"] - reported >= interval), 0)
+        return F.array_append(so_far, F.coalesce(taken["last"], reported))
+
+    chains = slices.groupBy("op_id").agg(
+        F.sort_array(F.collect_list(F.struct(SLICE, "outcomes"))).alias("chain"), F.max("resumed_at").alias("start")
+    )
+    reported = F.aggregate("chain.outcomes", F.array("start").cast("array<bigint>"), after_slice).alias("reported")
+    return chains.select("op_id", F.inline(F.arrays_zip(F.col("chain")[SLICE].alias(SLICE), reported)))
+
+
 def progress_reports(live: DataFrame, interval: int = REPORT_INTERVAL_ROWS) -> DataFrame:
     """A report at each BATCH event by which a run's sum has grown by ``interval`` since its last report.
 
@@ -94,24 +125,10 @@ def progress_reports(live: DataFrame, interval: int = REPORT_INTERVAL_ROWS) -> D
         found = [list(_report_positions(sums.values.to_numpy(), before, interval)) for sums, before in starts]
         return pa.array(found, pa.list_(pa.int64()))
 
-    def after_slice(reported: Column, outcomes: Column) -> Column:
-        taken = F.get(F.filter(outcomes, lambda outcome: outcome["first"] - interval >= reported), 0)
-        return F.coalesce(taken["last"], reported)
-
-    counters = ["batch_rows", "total_rows", "reported_rows"]
-    values = {name: Running("last", F.col(name)) for name in counters[1:]}
-    values["processed_rows"] = Running("sum", F.col("batch_rows"))
-    summed = along_runs(live.select("op_id", "event_id", *counters).dropna(how="all", subset=counters), values)
-    candidates = summed.where(F.col("batch_rows").isNotNull() & (F.col("processed_rows") >= interval))
-    slices = candidates.groupBy("op_id", SLICE).agg(
-        F.sort_array(F.collect_list(F.struct("event_id", "processed_rows", "total_rows"))).alias("steps"),
-        F.coalesce(F.max("reported_rows"), F.lit(0)).alias("resumed_at"),
-    )
-    slices = checkpoint(slices.withColumn("outcomes", outcomes_of("steps.processed_rows")))
-    earlier = Window.partitionBy("op_id").orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    chains = slices.select("op_id", SLICE, "resumed_at", F.collect_list("outcomes").over(earlier).alias("chain"))
-    entered = chains.select("op_id", SLICE, F.aggregate("chain", "resumed_at", after_slice).alias("reported"))
-    located = slices.join(entered, ["op_id", SLICE]).withColumn("at", positions_in("steps.processed_rows", "reported"))
-    reports = located.select("op_id", F.inline(F.transform("at", lambda position: F.col("steps")[position])))
-    reports = reports.withColumn("total_rows", F.coalesce("total_rows", F.lit(0)))
+    sums = "steps.processed_rows"
+    slices = checkpoint(_sliced_sums(live, interval).withColumn("outcomes", outcomes_of(sums)))
+    entered = slices.join(_reported_before_each_slice(slices, interval), ["op_id", SLICE])
+    located = entered.withColumn("positions", positions_in(sums, "reported"))
+    reports = located.select("op_id", F.inline(F.transform("positions", lambda position: F.col("steps")[position])))
+    reports = reports.fillna(0, ["total_rows"])
     return reports.withColumn("row_percent", open_percent(F.col("processed_rows"), F.col("total_rows")))

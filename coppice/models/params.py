@@ -32,6 +32,9 @@ ALIASES = {
     "random_state": "seed",
 }
 
+# Customary settings that only steer how other boosting libraries use a machine, and so have nothing to change here.
+EXECUTION_HINTS = ("device", "n_jobs", "nthread", "tree_method", "verbosity")
+
 
 @dataclass(frozen=True)
 class BoostingParams:
@@ -69,6 +72,7 @@ class BoostingParams:
 
     def updated(self, values: Mapping[str, object]) -> BoostingParams:
         """These parameters with some replaced. Unknown names are refused rather than ignored."""
-        values = {ALIASES.get(name, name): value for name, value in values.items() if value is not None}
+        given = (name for name, value in values.items() if value is not None and name not in EXECUTION_HINTS)
+        values = {ALIASES.get(name, name): values[name] for name in given}
         require(values.keys() <= {field.name for field in fields(self)}, "algorithm.hyper_params: unknown parameter")
         return replace(self, **values)

@@ -7,6 +7,7 @@ A run's options are columns, so one pass serves one run (with literals) or many
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,12 +54,12 @@ def passes_label_filter(label: Column) -> Column:
     return F.when(mode == INCLUDE, is_listed).when(mode == EXCLUDE, ~is_listed).otherwise(True)
 
 
-def due_rows(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
+def due_rows(rows: DataFrame, models: Sequence[Model], counter: Accumulator | None = None) -> DataFrame:
     """Score ``rows``, add ``pred_label``, ``pred_probability`` and ``pred_value``, and apply the label filter."""
     task_type = per_model(models, lambda model: F.lit(model.task.kind), "string")
     probability, threshold = F.when(task_type == BINARY, positive_probability(models)), usable_threshold(task_type)
     code = F.coalesce(thresholded_code(probability, threshold, positive_code(models)), "pred_code")
-    labelled = predict(rows, models).withColumns(
+    labelled = predict(rows, models, counter).withColumns(
         {
             "task_type": task_type,
             "threshold": threshold,

@@ -7,7 +7,8 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Accumulator
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.errors import require
@@ -81,12 +82,19 @@ def _with_model_features(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
     return rows.withColumn(FEATURES, per_model(models, lambda model: feature_vector(model.input_names), "array<float>"))
 
 
-def _apply(rows: DataFrame, models: Sequence[Model], kernel: Kernel, option: Column, name: str, data_type: str):
-    """Add the struct that ``kernel`` gives for each group of a batch's rows that share a model and an option."""
+def _tree_function(
+    spark: SparkSession,
+    models: Sequence[Model],
+    kernel: Kernel,
+    option: Column,
+    data_type: str,
+    counter: Accumulator | None = None,
+) -> Column:
+    """The struct that ``kernel`` gives for each group of a batch's rows that share a model and an option."""
     nodes = sum(len(tree.nodes) for model in models for tree in model.learner.trees)
     require(nodes <= NODES_PER_PASS, "model: has too many nodes to broadcast", "MODEL_LOAD_FAILED")
-    ship_package(rows.sparkSession)
-    shared = rows.sparkSession.sparkContext.broadcast(
+    ship_package(spark)
+    shared = spark.sparkContext.broadcast(
         [(model.learner, model.task, model.positive_code, len(model.feature_names)) for model in models]
     )
 
@@ -97,24 +105,27 @@ def _apply(rows: DataFrame, models: Sequence[Model], kernel: Kernel, option: Col
             *model, width = shared.value[model_no]
             fields = kernel(*model, to_columns(vectors.filter(groups == group), width), chosen_option)
             pieces.append(pa.StructArray.from_arrays(list(fields.values()), list(fields)))
+        if counter is not None:
+            counter.add(len(groups))
         return pa.concat_arrays(pieces).take(np.argsort(np.argsort(groups, kind="stable")))
 
     numbers = {model.ref: number for number, model in enumerate(models)}
     group = option * len(models) + per_model(models, lambda model: F.lit(numbers[model.ref]), "int")
     # Marked so that a later filter on the result isn't pushed below it, which would evaluate the trees twice.
-    function = F.arrow_udf(evaluate, data_type).asNondeterministic()
-    return _with_model_features(rows, models).withColumn(name, function(group, FEATURES)).drop(FEATURES)
+    return F.arrow_udf(evaluate, data_type).asNondeterministic()(group, FEATURES)
 
 
-def predict(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
+def predict(rows: DataFrame, models: Sequence[Model], counter: Accumulator | None = None) -> DataFrame:
     """Add ``margin``, ``probabilities`` in code order, and ``pred_code``, the most probable class, lowest on ties.
 
-    A regression model's value is its margin; it has no probabilities and a null code.
+    A regression model's value is its margin; it has no probabilities and a null code. Tasks add the rows that they
+    score with trees to ``counter``; as a task may run twice, that is fit only for showing progress.
     """
+    rows = _with_model_features(rows, models)
     if len(models) == 1 and not models[0].is_boosted:
-        return predict_with_mllib(_with_model_features(rows, models), models[0]).drop(FEATURES)
-    predicted = _apply(rows, models, _predict, F.lit(0), "_prediction", PREDICTION)
-    return predicted.select("*", "_prediction.*").drop("_prediction")
+        return predict_with_mllib(rows, models[0]).drop(FEATURES)
+    prediction = _tree_function(rows.sparkSession, models, _predict, F.lit(0), PREDICTION, counter)
+    return rows.withColumn("_prediction", prediction).select("*", "_prediction.*").drop("_prediction", FEATURES)
 
 
 def explain(rows: DataFrame, models: Sequence[Model], mode: Column) -> DataFrame:
@@ -124,8 +135,8 @@ def explain(rows: DataFrame, models: Sequence[Model], mode: Column) -> DataFrame
     class of a binary model, the predicted class of a multiclass model, and null for regression.
     """
     option = F.coalesce(F.array_position(F.lit(list(EXPLAIN_MODES)), mode.cast("string")), F.lit(0))
-    explained = _apply(rows, models, _explain, option, "explanation", EXPLANATION)
-    return explained.withColumn("explanation", F.when(option > 0, F.col("explanation")))
+    explanation = F.when(option > 0, _tree_function(rows.sparkSession, models, _explain, option, EXPLANATION))
+    return _with_model_features(rows, models).withColumn("explanation", explanation).drop(FEATURES)
 
 
 def positive_code(models: Sequence[Model]) -> Column:

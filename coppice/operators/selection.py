@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from coppice.errors import require
 from coppice.functions.columns import all_of, named, quoted
 from coppice.operators.ordered import SLICE, Running, range_slices, running
-from coppice.operators.skew import repeat_rows
+from coppice.operators.skew import estimated_bytes, repeat_rows
 
 COMPARISONS = {
     "=": operator.eq,
@@ -24,8 +24,9 @@ COMPARISONS = {
     ">=": operator.ge,
 }
 
-# Spark merges the top rows of all partitions in one task, which suits only small limits.
+# Spark merges the top rows of all partitions in one task, which suits only small limits on inputs of moderate size.
 TOP_ROWS_LIMIT = 10_000
+TOP_ROWS_INPUT_BYTES = 16 << 30
 
 Value = str | int | float
 
@@ -89,7 +90,7 @@ def project(rows: DataFrame, sources: Mapping[str, str]) -> DataFrame:
 def first_rows(rows: DataFrame, limit: int, order: str) -> DataFrame:
     """The ``limit`` rows that come first by ``order``, in which only copies may tie. Copies each count."""
     require(limit >= 1, "limit: must be at least 1")
-    if limit <= TOP_ROWS_LIMIT:
+    if limit <= TOP_ROWS_LIMIT and estimated_bytes(rows) <= TOP_ROWS_INPUT_BYTES:
         return rows.orderBy(order).limit(limit)
     copies = rows.groupBy(order).agg(F.first(F.struct("*")).alias("_row"), F.count("*").alias("_copies"))
     before = Running("sum", F.col("_copies"), include_current=False)

@@ -36,6 +36,24 @@ class _Cancelled(Exception):
     pass
 
 
+@contextmanager
+def periodically(action: Callable[[], None]) -> Iterator[None]:
+    """Call ``action`` every few seconds, from another thread, while the ``with`` block waits for Spark."""
+    finished = threading.Event()
+
+    def repeat() -> None:
+        while not finished.wait(WATCH_INTERVAL_SECONDS):
+            action()
+
+    thread = threading.Thread(target=repeat, daemon=True)
+    thread.start()
+    try:
+        yield
+    finally:
+        finished.set()
+        thread.join()
+
+
 def unexpected_failure(error: Exception, code: str) -> JobError:
     """What may be published of any other error. Only the process log gets its message, which may quote data."""
     _log.error("a run failed with %s", code, exc_info=error)
@@ -87,12 +105,15 @@ class Run:
         if reason := self._reason_to_stop():
             raise reason
 
-    def execute(self, work: Callable[["Run"], dict]) -> Ending:
-        """Do ``work`` and end the run with its result, or with what stopped it. A run that has ended isn't repeated."""
+    def earlier_ending(self) -> Ending | None:
+        """How this run has ended already, if it has. Another request under the same run id is refused."""
         if ended := self._ending() or self._shared_ending():
             is_same = ended.payload.get("request_digest", self.request.digest) == self.request.digest
             require(is_same, "the run id was already used by a different request")
-            return ended
+        return ended
+
+    def execute(self, work: Callable[["Run"], dict]) -> Ending:
+        """Do ``work`` and end the run with its result, or with what stopped it."""
         try:
             if self.request.refusal:
                 raise self.request.refusal
@@ -143,17 +164,15 @@ class Run:
     @contextmanager
     def _watched(self) -> Iterator[None]:
         """Interrupt this thread's Spark jobs when the run is to stop, as a single job may take hours."""
-        context, finished = self.folder.spark.sparkContext, threading.Event()
+        context = self.folder.spark.sparkContext
 
-        def watch() -> None:
-            while not finished.wait(WATCH_INTERVAL_SECONDS):
-                if self._reason_to_stop():
-                    context.cancelJobsWithTag(self._batch)
+        def interrupt_if_due() -> None:
+            if self._reason_to_stop():
+                context.cancelJobsWithTag(self._batch)
 
         context.addJobTag(self._batch)
-        threading.Thread(target=watch, daemon=True).start()
         try:
-            yield
+            with periodically(interrupt_if_due):
+                yield
         finally:
-            finished.set()
             context.removeJobTag(self._batch)

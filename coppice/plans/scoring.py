@@ -13,7 +13,7 @@ from coppice.models.model import Model
 from coppice.models.results import due_rows, result_rows
 from coppice.models.tasks import BINARY
 from coppice.operators.skew import spread
-from coppice.plans.run import Run
+from coppice.plans.run import Run, periodically
 from coppice.plans.service import Service
 from coppice.plans.specs import ENTITY, ScoringSpec, positive_code_of
 
@@ -38,6 +38,24 @@ def chosen_model(service: Service, spec: ScoringSpec) -> Model:
     return replace(model, class_labels=labels, positive_code=positive)
 
 
+class _Progress:
+    """PROGRESS events from the rows that finished tasks have scored. The percentage reaches 100 only in the ending."""
+
+    def __init__(self, run: Run, total: int, interval: int):
+        self._run, self._total, self._interval, self._reported = run, total, interval, 0
+        self.scored_rows = run.folder.spark.sparkContext.accumulator(0)
+
+    def report(self, processed: int, written: int = 0) -> None:
+        self._reported = processed
+        percent = min(round(100 * processed / self._total, 1), HIGHEST_OPEN_PERCENT)
+        self._run.report("PROGRESS", processed_rows=processed, result_rows=written, total_rows=self._total, percent=percent)
+
+    def report_if_due(self) -> None:
+        processed = min(self.scored_rows.value, self._total)
+        if processed - self._reported >= self._interval:
+            self.report(processed)
+
+
 def score(run: Run) -> dict:
     """Do a scoring request's work. Its rows appear in the table all at once, so a failure leaves none behind."""
     spec, request = ScoringSpec.from_request(run.request), run.request
@@ -56,15 +74,17 @@ def score(run: Run) -> dict:
     run.report("STARTED", total_rows=total)
 
     run.enter("PREDICT")
-    run.report("PROGRESS", processed_rows=0, result_rows=0, total_rows=total, percent=0.0)
+    progress = _Progress(run, total, spec.progress_interval_rows)
     of_run = {**options.columns(), "execution_id": F.lit(request.op_id), "tenant_id": F.lit(spec.tenant_id)}
-    due = due_rows(spread(rows).withColumns(of_run), [model])
+    due = due_rows(spread(rows).withColumns(of_run), [model], progress.scored_rows)
     results = result_rows(due, [model], entity_text(F.col(ENTITY)), bool(options.explain_mode) and model.is_boosted)
     result_id = sha256(f"{request.op_id}|{request.digest}|{spec.table}".encode()).hexdigest()
-    written = table.append(results, result_id, before_commit=lambda: run.enter("WRITE_RESULT")).count()
+    progress.report(0)
+    with periodically(progress.report_if_due):
+        written = table.append(results, result_id, before_commit=lambda: run.enter("WRITE_RESULT")).count()
+    progress.report(total, written)
 
     counts = {"processed_rows": total, "result_rows": written, "total_rows": total}
-    run.report("PROGRESS", **counts, percent=HIGHEST_OPEN_PERCENT)
     receipt = {"result_id": result_id, "op_id": request.op_id, "digest": request.digest, "target": spec.table}
     run.service.receipts.append_record({**receipt, "result_rows": written}, result_id)
     return {**counts, "percent": 100.0, "result_id": result_id}

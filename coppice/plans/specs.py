@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from coppice.errors import require
+from coppice.events.progress import REPORT_INTERVAL_ROWS
 from coppice.functions.draws import DEFAULT_SEED
 from coppice.models.mllib import mllib_settings
 from coppice.models.params import BoostingParams
@@ -290,6 +291,7 @@ class ScoringSpec:
     options: RunOptions = RunOptions()
     tenant_id: str = ""
     time_limit_seconds: int | None = None
+    progress_interval_rows: int = REPORT_INTERVAL_ROWS
 
     @property
     def sources(self) -> dict[str, str]:
@@ -320,4 +322,5 @@ class ScoringSpec:
             _run_options(body),
             body["tenant_id"],
             (body.get("execution") or {}).get("max_execution_time_seconds"),
+            _setting(body.get("execution"), "progress_report_interval_rows", REPORT_INTERVAL_ROWS),
         )

@@ -22,8 +22,6 @@ from coppice.sources.location import Location
 
 def _sampled(entities: DataFrame, spec: TrainingSpec) -> DataFrame:
     asked, seed = spec.sampling, spec.splitting.seed
-    if asked.percent:
-        entities = sampling.sample_percent(entities, ENTITY, asked.percent, seed)
     if asked.limit:
         entities = sampling.sample_at_most(entities, ENTITY, asked.limit, seed)
     if not asked.undersample:
@@ -44,6 +42,9 @@ def load_entities(run: Run, spec: TrainingSpec, scratch: Location) -> DataFrame:
         rows = first_per_entity(rows, ENTITY, LOAD_ORDER)
     else:
         rows = rows.withColumns({ENTITY: F.monotonically_increasing_id(), SOURCE_ROWS: F.lit(1)})
+    if spec.sampling.percent:
+        # This tests only the entity key, so Spark applies it before the shuffle.
+        rows = sampling.sample_percent(rows, ENTITY, spec.sampling.percent, spec.splitting.seed)
     stored = (scratch / "entities").save(rows.drop(LOAD_ORDER))
     if not stored.where(F.col(SOURCE_ROWS) > 1).isEmpty():
         run.warn(REPEATED_ENTITIES_WARNING)

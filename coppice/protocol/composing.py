@@ -12,12 +12,12 @@ _PRIMARY_ALIAS = "t0"
 _PARAMETER_TYPES = {str: "String", int: "Int64", float: "Float64"}
 
 
-def _reference(column: str) -> str:
+def _with_alias(column: str) -> str:
     return column if "." in column else f"{_PRIMARY_ALIAS}.{column}"
 
 
 def _column(column: str) -> dict:
-    alias, name = _reference(column).split(".")
+    alias, name = _with_alias(column).split(".")
     return {"origin": {"table_alias": alias, "column_name": name, "column_type": "Auto"}, "result_column": name}
 
 
@@ -78,10 +78,10 @@ class Source:
 
         def term(test: Filter) -> str:
             values = ", ".join(map(bind, test.values))
-            return f"{_reference(test.column)} {test.operator} {f'({values})' if test.operator == 'IN' else values}"
+            return f"{_with_alias(test.column)} {test.operator} {f'({values})' if test.operator == 'IN' else values}"
 
         clauses = {
-            "SELECT": ", ".join(_reference(column) for column in (self.entity, *columns)),
+            "SELECT": ", ".join(_with_alias(column) for column in (self.entity, *columns)),
             "FROM": f"{self.database}.{self.tables[0]} {_PRIMARY_ALIAS}",
             "WHERE": " AND ".join(map(term, filters)),
             "LIMIT": limit,

@@ -28,7 +28,7 @@ def quota_shortfalls(requests: DataFrame, entities: DataFrame, targets: Sequence
     sizes = labels.groupBy("target", "class_label").count()
     filled = salted_join(quotas, sizes, ["target", "class_label"], "left", spread_by="entry_id")
     actual = F.least("expected_rows", F.coalesce("count", F.lit(0)))
-    drifted = misses_quota(F.col("expected_rows"), actual)
+    drifted = misses_quota(F.col("expected_rows").cast("decimal(20,0)"), actual)
     return filled.select("entry_id", "class_label", "expected_rows", actual.alias("actual_rows"), drifted.alias("drifted"))
 
 
@@ -58,5 +58,6 @@ def model_fit_verdicts(requests: DataFrame, versions: DataFrame, source_columns:
         .otherwise("OK")
     )
     ordered = F.transform("feature_names", lambda name: F.get("origins", F.array_position("results", name) - 1))
-    judged = asked.join(model_headers(versions), ["model_id", "version_id"], "left").withColumn("verdict", verdict)
-    return judged.select("entry_id", "verdict", F.when(F.col("verdict") == "OK", ordered).alias("source_columns")).distinct()
+    matched = salted_join(asked.distinct(), model_headers(versions), ["model_id", "version_id"], "left", "entry_id")
+    judged = matched.withColumn("verdict", verdict)
+    return judged.select("entry_id", "verdict", F.when(F.col("verdict") == "OK", ordered).alias("source_columns"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coppice.audits import against_source, run_records, stored_rows
+from coppice.audits import against_source, models, run_records, stored_rows
 from coppice.models.registry import Registry
 from coppice.models.runs import local_runs
 from coppice.queries.tables import RESULT_TABLE, source_rows
@@ -45,6 +45,18 @@ def audit_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_rows.explanation_faults(_results(spark, data_dir), _local_runs(spark, data_dir))
 
 
+def audit_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per explaining run, how many readable explanations have the contributions that explaining them again gives."""
+    registry = Registry.in_folder(spark, data_dir)
+    return models.contribution_errors(_local_runs(spark, data_dir), _results(spark, data_dir), registry)
+
+
+def audit_published_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each published model's objective, classes and feature names fit its task and its trees."""
+    registry = Registry.in_folder(spark, data_dir)
+    return models.model_problems(registry.versions, registry.nodes)
+
+
 def audit_row_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run, how many stored rows have their task's columns, a known label and valid numbers."""
     return stored_rows.row_shapes(_results(spark, data_dir), read_table(spark, data_dir, "model_versions"))

@@ -18,20 +18,17 @@ from coppice.session import output_folder
 from coppice.sources import schemas
 from coppice.sources.catalog import read_table, stream_table
 from coppice.streaming import run_events
-from coppice.streaming.runner import FollowedTable, catch_up
+from coppice.streaming.runner import FollowedTable
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "run_events")
 
 
-def _event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, data_dir, "run_events", schemas.RUN_EVENTS)
-
-
 def _follow(spark: SparkSession, data_dir: str, output_dir: str | None, follow: Callable[..., FollowedTable]) -> DataFrame:
     root = output_folder(spark, output_dir)
-    return follow(_event_stream(spark, data_dir), folder=root / "table", state=root / "state").caught_up()
+    events = stream_table(spark, data_dir, "run_events", schemas.RUN_EVENTS)
+    return follow(events, folder=root / "table", state=root / "state").caught_up()
 
 
 def event_publish_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -41,9 +38,7 @@ def event_publish_stream(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def event_fields_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every LOG, METRICS, STARTED and PROGRESS event once, with typed fields and the protocol's defaults."""
-    root = output_folder(spark, output_dir)
-    catch_up(run_events.append_reported_fields(_event_stream(spark, data_dir), root / "table", root / "state"))
-    return spark.read.parquet((root / "table").path)
+    return _follow(spark, data_dir, output_dir, run_events.follow_reported_fields)
 
 
 def run_snapshot_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -19,7 +19,16 @@ from coppice.plans.training import scored_entities
 from coppice.protocol.composing import Source, Target, scoring_request, training_request
 from coppice.queries.preparation import WITH_ACCOUNTS_AND_PRICES
 from coppice.queries.scoring import run_scoring_request
-from coppice.queries.tables import CHURN_LABELS, MEASURES, RESULT_TABLE, SOURCE, TIER_LABELS, local_service, source_rows
+from coppice.queries.tables import (
+    CHURN_LABELS,
+    COORDINATES,
+    MEASURES,
+    RESULT_TABLE,
+    SOURCE,
+    TIER_LABELS,
+    local_service,
+    source_rows,
+)
 from coppice.sources.schemas import FEATURES
 
 CHURN = Target("churn", BINARY, CHURN_LABELS, positive_label="leave")
@@ -90,6 +99,22 @@ def train_balanced_job(spark: SparkSession, data_dir: str, output_dir: str | Non
     return _with_probability_of(0, _train(local_service(spark, data_dir, output_dir), request))
 
 
+def train_oversampled_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Train a fraud model on a train split that SMOTE has balanced. Only real entities are evaluated and returned."""
+    request = training_request(
+        "train-oversampled",
+        ("fraud", "v3"),
+        _source(Filter("fraud", "IN", (0, 1))),
+        COORDINATES,
+        Target("fraud", BINARY),
+        _shallow_trees(10),
+        data_sampling={"class_balance": {"strategy": "OVERSAMPLE_SMOTE", "oversample_config": {"method": "SMOTE"}}},
+        data_split={"stratify": True},
+        evaluation={"primary_metric": "recall"},
+    )
+    return _with_probability_of(1, _train(local_service(spark, data_dir, output_dir), request))
+
+
 def train_joined_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train a churn model on treated features of three joined tables, with a split that keeps the class shares."""
     categorical = ["tariff", "t1.segment"]

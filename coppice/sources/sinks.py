@@ -44,6 +44,10 @@ class AppendTable:
     def batches(self, prefix: str = "") -> list[str]:
         return [name.removeprefix(f"{BATCH}=") for name in self.location.names(f"{BATCH}={prefix}*")]
 
+    def batches_before(self, batch: int | None) -> list[int]:
+        """The numbers of a stream's batches before the given one, or of all, in rising order."""
+        return sorted(number for number in map(int, self.batches()) if batch is None or number < batch)
+
     def append(self, rows: DataFrame, batch: int | str, before_commit: Callable[[], None] = lambda: None) -> DataFrame:
         """Add ``rows`` unless ``batch`` is there already, and return the rows that the table holds for it.
 
@@ -90,7 +94,7 @@ class UpsertTable:
 
     def _current_batches(self, before: int | None) -> list[int]:
         """The newest snapshot and the batches of changes after it."""
-        numbers = sorted(number for number in map(int, self._changes.batches()) if before is None or number < before)
+        numbers = self._changes.batches_before(before)
         snapshots_before = max(len(numbers) - 1, 0) // self._snapshot_every
         return numbers[snapshots_before * self._snapshot_every :]
 

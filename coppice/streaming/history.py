@@ -12,11 +12,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coppice.events.lifecycle import HEADER, condense, live_events
+from coppice.events.lifecycle import EVENT_KEY, HEADER, condense, live_events
 from coppice.operators.skew import salted_join
 from coppice.session import checkpoint
 from coppice.sources.location import Location
 from coppice.sources.sinks import AppendTable, UpsertTable
+from coppice.streaming.runner import unseen_rows
 
 IS_CARRIED = "is_carried"
 
@@ -43,22 +44,18 @@ class RunHistory:
 
     def receive(self, events: DataFrame, batch: int, also_replay: DataFrame | None = None) -> Changes:
         """Record a micro-batch. ``also_replay`` names further runs, by ``op_id``, to go through from their start."""
-        unseen = events.distinct()
-        earlier = [name for name in self._journal.batches() if int(name) < batch]
+        fresh = self._journal.append(unseen_rows(events, self._journal, batch, EVENT_KEY), batch)
+        earlier = self._journal.batches_before(batch)
         if not earlier:
-            return Changes(live_events(self._journal.append(unseen, batch).withColumn(IS_CARRIED, F.lit(False))), None)
-
-        unseen, journal = checkpoint(unseen), self._journal.read(earlier)
-        lowest_id = F.lit(unseen.agg(F.min("event_id")).first()[0])
-        recent = journal.where(F.col("event_id") >= lowest_id)
-        fresh = self._journal.append(unseen.join(recent, ["op_id", "event_id"], "left_anti"), batch)
+            return Changes(live_events(fresh.withColumn(IS_CARRIED, F.lit(False))), None)
 
         arrivals = fresh.groupBy("op_id").agg(F.min("event_id").alias("arrived_id"))
         carried = checkpoint(self._carried.read(batch, within=arrivals.select("op_id")).join(arrivals, "op_id"))
         replayed = carried.where(F.col("arrived_id") < F.col("event_id")).select("op_id")
         replayed = checkpoint(replayed if also_replay is None else replayed.union(also_replay).distinct())
         if not replayed.isEmpty():
-            fresh = fresh.unionByName(salted_join(journal, replayed, ["op_id"], "left_semi", spread_by="event_id"))
+            recorded = salted_join(self._journal.read(earlier), replayed, ["op_id"], "left_semi", spread_by="event_id")
+            fresh = fresh.unionByName(recorded)
         resumed = carried.join(replayed, "op_id", "left_anti").drop("arrived_id").withColumn(IS_CARRIED, F.lit(True))
         both = fresh.withColumn(IS_CARRIED, F.lit(False)).unionByName(resumed, allowMissingColumns=True)
         return Changes(live_events(checkpoint(both)), replayed)

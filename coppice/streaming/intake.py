@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from coppice.protocol.admission import RUN_KEY, first_entries, refusal_events, with_envelope_refusal
 from coppice.operators.skew import salted_join
+from coppice.protocol.admission import RUN_KEY, first_entries, refusal_events, with_envelope_refusal
 from coppice.session import checkpoint
 from coppice.sources import schemas
 from coppice.sources.location import Location
 from coppice.sources.sinks import AppendTable, UpsertTable
-from coppice.streaming.runner import for_each_batch
+from coppice.streaming.runner import for_each_batch, unseen_rows
 
-_ENTRY = "entry_id bigint, op_type string, op_id string"
+_CHECKED_ENTRY = "entry_id bigint, op_type string, op_id string, code string, field string"
 
 
 class Intake:
@@ -24,28 +24,33 @@ class Intake:
 
     def __init__(self, folder: Location):
         self._state = folder / "state"
+        self._seen = AppendTable(self._state / "seen", _CHECKED_ENTRY)
         self.admitted = UpsertTable(folder / "admitted", schemas.TASK_REQUESTS, RUN_KEY)
-        self.well_formed = AppendTable(folder / "well_formed", _ENTRY)
-        self.quarantine = AppendTable(folder / "quarantine", f"{_ENTRY}, code string, field string")
+        self.quarantine = AppendTable(folder / "quarantine", _CHECKED_ENTRY)
         self.events = AppendTable(folder / "events", schemas.RUN_EVENTS)
 
     def consume(self, entries: DataFrame) -> DataStreamWriter:
-        """The stream that fills the tables. Entry ids are remembered for good, as a redelivery may come at any time."""
-        return for_each_batch(entries.dropDuplicates(["entry_id"]), self._state, self._step)
+        """The stream that fills the tables. An entry that is delivered again changes none of them."""
+        return for_each_batch(entries, self._state, self._step)
 
     def _step(self, entries: DataFrame, batch: int) -> None:
-        checked = checkpoint(with_envelope_refusal(entries))
-        refused, passed = checked.where(F.col("code").isNotNull()), checked.where(F.col("code").isNull())
+        checked = checkpoint(with_envelope_refusal(unseen_rows(entries, self._seen, batch, ["entry_id"])))
+        self._seen.append(checked, batch)
+
+        refused = checked.where(F.col("code").isNotNull())
         self.quarantine.append(refused, batch)
         self.events.append(refusal_events(refused), batch)
-        self.well_formed.append(passed, batch)
+
+        passed = checked.where(F.col("code").isNull())
         rivals = self.admitted.read(batch, within=passed.select(*RUN_KEY).distinct())
         self.admitted.upsert(first_entries(passed.select(*rivals.columns).union(rivals)), batch)
 
     def outcomes(self) -> DataFrame:
         """Per entry so far: ADMITTED, DUPLICATE or its error code, and the id of the entry admitted for its run."""
-        winners = self.admitted.read().select(*RUN_KEY, F.col("entry_id").alias("admitted_entry_id"))
-        passed = salted_join(self.well_formed.read(), winners, RUN_KEY, "inner", spread_by="entry_id")
-        outcome = F.when(F.col("entry_id") == F.col("admitted_entry_id"), "ADMITTED").otherwise("DUPLICATE")
-        refused = self.quarantine.read().select("entry_id", *RUN_KEY, "code", F.lit(None))
-        return passed.select("entry_id", *RUN_KEY, outcome.alias("outcome"), "admitted_entry_id").union(refused)
+        winners = self.admitted.read().select(*RUN_KEY, F.col("entry_id").alias("winner"))
+        return salted_join(self._seen.read(), winners, RUN_KEY, "left", spread_by="entry_id").selectExpr(
+            "entry_id",
+            *RUN_KEY,
+            "coalesce(code, IF(entry_id = winner, 'ADMITTED', 'DUPLICATE')) AS outcome",
+            "IF(code IS NULL, winner, NULL) AS admitted_entry_id",
+        )

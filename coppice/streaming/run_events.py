@@ -6,16 +6,15 @@ into batches, or on restarts. Every function takes the stream, the folder of its
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from coppice.events import control, progress, public_log
-from coppice.events.lifecycle import PROGRESS_FIELDS, ending, progress_fields, run_status, typed_events
+from coppice.events.lifecycle import EVENT_KEY, PROGRESS_FIELDS, ending, progress_fields, run_status, typed_events
 from coppice.operators.skew import salted_join
 from coppice.session import checkpoint
 from coppice.sources.location import Location
-from coppice.sources.sinks import UpsertTable
+from coppice.sources.sinks import AppendTable, UpsertTable
 from coppice.streaming.history import IS_CARRIED, RunHistory
-from coppice.streaming.runner import FollowedTable, TableReader, append_files, for_each_batch
+from coppice.streaming.runner import FollowedTable, TableReader, for_each_batch, unseen_rows
 
 PUBLIC_LOG = "event_id bigint, op_id string, seq_no bigint, ts_ms bigint, public_type string, envelope string"
 RUN_STATUS = (
@@ -28,14 +27,20 @@ CANCELLATIONS = "op_id string, outcome string, stop_event_id bigint, phase strin
 TIMEOUTS = "op_id string, due_ms bigint, ended_ms bigint, error_code string"
 
 
-def append_reported_fields(events: DataFrame, table: Location, state: Location) -> DataStreamWriter:
-    """Append each reporting event once, with typed fields. Its id is remembered for good, as a repeat may be late."""
-    return append_files(public_log.reported_fields(events).dropDuplicates(["op_id", "event_id"]), table, state)
+def follow_reported_fields(events: DataFrame, folder: Location, state: Location) -> FollowedTable:
+    """Each reporting event once, with typed fields, however late a repeat of it arrives."""
+    typed = public_log.reported_fields(events)
+    table = AppendTable(folder, typed.schema)
+
+    def step(arrived: DataFrame, batch: int) -> None:
+        table.append(unseen_rows(arrived, table, batch, EVENT_KEY), batch)
+
+    return FollowedTable(table, for_each_batch(typed, state, step))
 
 
 def follow_public_log(events: DataFrame, folder: Location, state: Location) -> FollowedTable:
     """Each run's public events, numbered from 1 and with their envelopes. Nothing follows a run's ending."""
-    table, typed = UpsertTable(folder, PUBLIC_LOG, ["op_id", "event_id"]), public_log.publishable_events(events)
+    table, typed = UpsertTable(folder, PUBLIC_LOG, EVENT_KEY), public_log.publishable_events(events)
     history = RunHistory(state, typed, public_log.CARRIED, [public_log.COUNTED])
 
     def step(arrived: DataFrame, batch: int) -> None:
@@ -76,7 +81,7 @@ def follow_progress(
     events: DataFrame, folder: Location, state: Location, interval: int = progress.REPORT_INTERVAL_ROWS
 ) -> FollowedTable:
     """A report whenever a run's workers have processed ``interval`` rows since its last one."""
-    table = UpsertTable(folder, PROGRESS_REPORTS, ["op_id", "event_id"])
+    table = UpsertTable(folder, PROGRESS_REPORTS, EVENT_KEY)
     typed = typed_events(events, progress.counter_fields)
     history = RunHistory(state, typed, ["total_rows", "reported_rows"], ["batch_rows"])
 

@@ -1,13 +1,15 @@
-"""Start streams."""
+"""What all streams share: saved progress, removal of repeats, and running until they have caught up."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from coppice.session import checkpoint
 from coppice.sources.location import Location
-from coppice.sources.sinks import UpsertTable
+from coppice.sources.sinks import AppendTable, UpsertTable
 
 TableReader = Callable[[], DataFrame]
 
@@ -17,9 +19,18 @@ def for_each_batch(rows: DataFrame, state: Location, step: Callable[[DataFrame,
     return rows.writeStream.foreachBatch(step).option("checkpointLocation", (state / "progress").path)
 
 
-def append_files(rows: DataFrame, table: Location, state: Location) -> DataStreamWriter:
-    """A writer to Spark's file sink, whose log makes each row appear exactly once across restarts."""
-    return rows.writeStream.format("parquet").options(path=table.path, checkpointLocation=(state / "progress").path)
+def unseen_rows(arrived: DataFrame, table: AppendTable, batch: int, key: Sequence[str]) -> DataFrame:
+    """The distinct rows of a micro-batch whose key is in no earlier batch of ``table``, however long ago that was.
+
+    Unlike the stream operator ``dropDuplicates`` this merges copies before the shuffle and keeps no ever-growing state
+    on the executors. The first key column should rise over time, which lets the scan skip the table's older files.
+    """
+    earlier = table.batches_before(batch)
+    if not earlier:
+        return arrived.distinct()
+    distinct = checkpoint(arrived.distinct())
+    recent = table.read(earlier).where(F.col(key[0]) >= F.lit(distinct.agg(F.min(key[0])).first()[0]))
+    return distinct.join(recent, list(key), "left_anti")
 
 
 def catch_up(writer: DataStreamWriter) -> None:
@@ -31,7 +42,7 @@ def catch_up(writer: DataStreamWriter) -> None:
 class FollowedTable:
     """A table and the unstarted stream that keeps it current."""
 
-    table: UpsertTable
+    table: AppendTable | UpsertTable
     writer: DataStreamWriter
 
     def caught_up(self) -> DataFrame:

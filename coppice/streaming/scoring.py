@@ -8,14 +8,17 @@ from coppice.models.model import Model
 from coppice.models.results import RunOptions, due_rows
 from coppice.operators.selection import require_columns
 from coppice.sources.location import Location
-from coppice.streaming.runner import append_files
 
 
 def append_scores(
     rows: DataFrame, row_key: str, entity: str, model: Model, options: RunOptions, table: Location, state: Location
 ) -> DataStreamWriter:
-    """Append each row's prediction exactly once. The stream's schema is checked against the model before it starts."""
+    """Append each row's prediction; the file sink's log makes it appear exactly once across restarts.
+
+    The stream's schema is checked against the model before it starts.
+    """
     require_columns(rows, [row_key, entity, *model.input_names])
     due = due_rows(rows.withColumns(options.columns()), [model])
     predictions = ["pred_label", "pred_probability", "probabilities", "pred_value"]
-    return append_files(due.select(named(row_key), entity_text(named(entity)).alias("entity_id"), *predictions), table, state)
+    scores = due.select(named(row_key), entity_text(named(entity)).alias("entity_id"), *predictions)
+    return scores.writeStream.format("parquet").options(path=table.path, checkpointLocation=(state / "progress").path)

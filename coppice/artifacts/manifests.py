@@ -104,4 +104,6 @@ def publishable_properties(bundles: DataFrame) -> DataFrame:
     members = parsed.select("bundle_id", F.inline(F.filter(entries, is_last_of_its_name)))
     name, value = F.lower("key"), Json("value").string
     is_safe = value.isNotNull() & (name != RUNTIME_PATH_PROPERTY) & ~name.rlike("|".join(SECRET_WORDS))
-    return members.where(is_safe).select("bundle_id", F.col("key").alias("property_name"), value.alias("property_value"))
+    return members.where(is_safe).select(
+        "bundle_id", F.col("key").alias("property_name"), value.alias("property_value")
+    )

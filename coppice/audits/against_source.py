@@ -51,7 +51,9 @@ def count_reconciliation(runs: DataFrame, events: DataFrame, predictions: DataFr
         F.count("*").alias("stored_rows"), F.count_distinct("entity_id").alias("stored_entities")
     )
     measured = with_input_counts(runs.select("op_id", *INPUT_KEY), source).join(reported, "op_id")
-    agrees = F.expr("reported_processed = input_rows AND reported_total = input_rows AND reported_written = stored_rows")
+    agrees = F.expr(
+        "reported_processed = input_rows AND reported_total = input_rows AND reported_written = stored_rows"
+    )
     is_ok = F.when(is_type(COMPLETED), holds(agrees)).when(is_type(FAILED), F.col("stored_rows") == 0).otherwise(True)
     return (
         measured.join(stored, "op_id", "left")
@@ -73,8 +75,12 @@ def entity_differences(runs: DataFrame, predictions: DataFrame, source: DataFram
     read = run_inputs(runs, source).select(*_ENTITY, F.lit(True).alias("is_input"))
     written = stored_rows(predictions, runs).select(*_ENTITY, F.lit(False))
     counted = read.union(written).groupBy(*_ENTITY)
-    counted = counted.agg(F.count_if("is_input").alias("input_rows"), F.count_if(~F.col("is_input")).alias("stored_rows"))
-    kind = F.expr("CASE WHEN input_rows = 0 THEN 'unexpected' WHEN stored_rows < input_rows THEN 'missing' ELSE 'duplicate' END")
+    counted = counted.agg(
+        F.count_if("is_input").alias("input_rows"), F.count_if(~F.col("is_input")).alias("stored_rows")
+    )
+    kind = F.expr(
+        "CASE WHEN input_rows = 0 THEN 'unexpected' WHEN stored_rows < input_rows THEN 'missing' ELSE 'duplicate' END"
+    )
     return counted.where("input_rows != stored_rows").select(*_ENTITY, kind.alias("kind"), "input_rows", "stored_rows")
 
 
@@ -92,10 +98,13 @@ def echo_faults(runs: DataFrame, predictions: DataFrame, source: DataFrame, regi
         return rows.select(*_ENTITY, F.transform(values, finite).alias("values"), F.lit(True).alias("in_source"))
 
     parsed = {"names": names_digest(echo), "values": echo.each(echoed)}
-    stored = stored_rows(predictions, runs.withColumn("due_names", model_names_digest()), "due_names", from_extra=parsed)
+    stored = stored_rows(
+        predictions, runs.withColumn("due_names", model_names_digest()), "due_names", from_extra=parsed
+    )
     fault = F.expr("CASE WHEN names IS NULL THEN 'unreadable' WHEN names != due_names THEN 'misnamed' END")
     stored = stored.select(*_ENTITY, fault.alias("fault"), "values", F.lit(1).alias("rows"))
-    rows, in_source = total("rows").alias("rows"), holds(F.bool_or("in_source")).alias("in_source")
+    rows = total("rows").alias("rows")
+    in_source = holds(F.bool_or("in_source")).alias("in_source")
     by_values = _stacked(stored, registry.in_passes(runs, source_values)).groupBy(*_ENTITY, "fault", "values")
     by_entity = by_values.agg(rows, in_source).groupBy(*_ENTITY, "fault")
     by_entity = by_entity.agg(rows, in_source, total(F.when(F.col("in_source"), F.col("rows"))).alias("agreeing"))
@@ -106,7 +115,11 @@ def echo_faults(runs: DataFrame, predictions: DataFrame, source: DataFrame, regi
         "differing_rows": "IF(in_source, rows - agreeing, 0)",
         "good_rows": "agreeing",
     }
-    return by_entity.where("rows > 0").groupBy("op_id").agg(*(total(F.expr(sql)).alias(name) for name, sql in counts.items()))
+    return (
+        by_entity.where("rows > 0")
+        .groupBy("op_id")
+        .agg(*(total(F.expr(sql)).alias(name) for name, sql in counts.items()))
+    )
 
 
 def _numbers(probabilities: str) -> Column:
@@ -168,7 +181,8 @@ def result_verdicts(runs: DataFrame, predictions: DataFrame, source: DataFrame,
     stored = with_stored_probabilities(stored_rows(predictions, runs, "task_type", "labels"))
     stored = _with_nearest_error(_distinct_predictions(stored, "stored_probabilities", "stored_rows"), due)
 
-    is_due, is_wrong = F.col("due_rows").isNotNull(), F.col("stored_rows").isNotNull() & F.col("error").isNull()
+    is_due = F.col("due_rows").isNotNull()
+    is_wrong = F.col("stored_rows").isNotNull() & F.col("error").isNull()
 
     def extremes(condition: Column) -> Column:
         return F.array(*(pick(F.when(condition, F.col("numbers"))) for pick in (F.min, F.max)))
@@ -182,7 +196,9 @@ def result_verdicts(runs: DataFrame, predictions: DataFrame, source: DataFrame,
         extremes(is_wrong).alias("wrong_ends"),
         extremes(is_due).alias("due_ends"),
     )
-    misses = F.transform("wrong_ends", lambda end: F.array_min(F.transform("due_ends", lambda due: _distance(end, due))))
+    misses = F.transform(
+        "wrong_ends", lambda end: F.array_min(F.transform("due_ends", lambda due: _distance(end, due)))
+    )
     verdicts = _stacked(entities, runs.select("op_id")).groupBy("op_id")
     verdicts = verdicts.agg(
         total("due").alias("due_rows"),

@@ -57,7 +57,8 @@ def contribution_errors(runs: DataFrame, predictions: DataFrame, registry: Regis
     An echo writes infinities as null, which trees treat as missing. A row with a null in its echo that doesn't agree
     therefore counts as undecided rather than as differing.
     """
-    echo, entries = Json()["inference_feature_values"], Json()["explanation.feature_contributions"]
+    echo = Json()["inference_feature_values"]
+    entries = Json()["explanation.feature_contributions"]
     stored_numbers = entries.each(lambda entry: entry["shap_value"].number)
     parsed = {
         FEATURES: echo.each(lambda entry: entry["value"].number.cast("float")),

@@ -64,7 +64,9 @@ def log_evidence(runs: DataFrame) -> DataFrame:
         F.regexp_extract_all(log, F.lit(_INPUT_BYTES)).cast("array<bigint>").alias("input_bytes"),
     )
     lacks_evidence = any_of(F.array_size(name) == 0 for name in list(LOG_MARKERS)[:3])
-    return found.withColumn("evidence_missing", holds(F.col("job_status") != "PENDING") & lacks_evidence).drop("job_status")
+    return found.withColumn(
+        "evidence_missing", holds(F.col("job_status") != "PENDING") & lacks_evidence
+    ).drop("job_status")
 
 
 def secret_leaks(runs: DataFrame, events: DataFrame, markers: Sequence[str] = SECRET_MARKERS) -> DataFrame:
@@ -74,7 +76,9 @@ def secret_leaks(runs: DataFrame, events: DataFrame, markers: Sequence[str] = SE
         numbers = (F.when(F.col(text).contains(marker), number) for number, marker in enumerate(markers, start=1))
         return F.explode(F.array_compact(F.array(*numbers))).alias("marker_no")
 
-    found = events.select("op_id", "event_id", hits("payload")).union(runs.select("op_id", F.lit(None), hits("driver_log")))
+    found = events.select("op_id", "event_id", hits("payload")).union(
+        runs.select("op_id", F.lit(None), hits("driver_log"))
+    )
     return found.groupBy("op_id", "marker_no").agg(
         F.bool_or(F.col("event_id").isNull()).alias("in_log"), F.count_distinct("event_id").alias("event_hits")
     )
@@ -91,7 +95,9 @@ def judge_runs(runs: DataFrame, events: DataFrame) -> DataFrame:
         "secret_in_log": F.col("log_leaks"),
         "secret_in_events": F.col("events_leak"),
     }
-    judged = _with_endings(logged, events).join(leaking.distinct(), "op_id", "left").withColumn("reasons", flagged(reasons))
+    judged = (
+        _with_endings(logged, events).join(leaking.distinct(), "op_id", "left").withColumn("reasons", flagged(reasons))
+    )
     counts = {"trained_rows": "sample_rows.total", "processed_rows": "processed_rows", "written_rows": "result_rows"}
     passed = F.array_size("reasons") == 0
     return with_document(judged, "payload").select(

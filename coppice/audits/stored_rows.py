@@ -50,7 +50,9 @@ def model_names_digest() -> Column:
 def with_stored_probabilities(stored: DataFrame) -> DataFrame:
     """Add ``stored_probabilities``, null unless ``pred_probabilities`` is a JSON array of one number per label."""
     numbers = Json().each(lambda item: item.number)
-    is_readable = (F.array_size(numbers) == F.array_size("labels")) & F.forall(numbers, lambda number: number.isNotNull())
+    is_readable = (
+        F.array_size(numbers) == F.array_size("labels")
+    ) & F.forall(numbers, lambda number: number.isNotNull())
     return with_document(stored, "pred_probabilities").withColumn("stored_probabilities", F.when(is_readable, numbers))
 
 
@@ -90,7 +92,7 @@ def row_shapes(predictions: DataFrame, versions: DataFrame) -> DataFrame:
 
 
 def label_consistency(predictions: DataFrame, runs: DataFrame) -> DataFrame:
-    """Per classifying local run: rows whose label doesn't follow from their probabilities or breaks the label filter."""
+    """Per classifying local run: rows whose label doesn't follow from their probabilities or breaks its filter."""
     options = ["task_type", "labels", "positive_code", "threshold", "filter_mode", "filter_labels"]
     rows = with_stored_probabilities(stored_rows(predictions, runs.where(~is_task(REGRESSION)), *options))
     threshold = F.coalesce(usable_threshold(F.col("task_type")), F.lit(0.5))
@@ -125,7 +127,8 @@ def explanation_faults(predictions: DataFrame, runs: DataFrame) -> DataFrame:
     run_columns = ["explain_mode", "task_type", "labels", "positive_code", "model_names"]
     rows = stored_rows(predictions, explaining, *run_columns, from_extra=_explanation_columns())
 
-    margin, predicted_code = F.col("margin"), F.array_position("labels", F.col("pred_label")) - 1
+    margin = F.col("margin")
+    predicted_code = F.array_position("labels", F.col("pred_label")) - 1
     code = F.when(is_task(BINARY), F.col("positive_code")).otherwise(predicted_code)
     names_class = (F.col("explained_code") == code) & (F.col("explained_label") == F.get("labels", code))
     adds_up = (
@@ -135,7 +138,9 @@ def explanation_faults(predictions: DataFrame, runs: DataFrame) -> DataFrame:
     )
     faults = {
         "absent_rows": ~F.col("has_explanation"),
-        "malformed_rows": margin.isNull() | ~holds(F.expr("exactness = explain_mode AND explained_names = model_names")),
+        "malformed_rows": margin.isNull() | ~holds(
+            F.expr("exactness = explain_mode AND explained_names = model_names")
+        ),
         "wrong_class_rows": ~holds(F.when(is_task(REGRESSION), F.col("names_no_class")).otherwise(names_class)),
         "unbalanced_rows": ~holds(adds_up),
     }
@@ -146,9 +151,13 @@ def threshold_monotony(predictions: DataFrame, runs: DataFrame) -> DataFrame:
     """Compare unfiltered binary runs over the same input and model: a higher threshold can't give more positives."""
     group = ["model_ref", *INPUT_KEY]
     comparable = runs.where(
-        F.col("filter_mode").isNull() & F.col("stat_month").isNotNull() & usable_threshold(F.col("task_type")).isNotNull()
+        F.col("filter_mode").isNull()
+        & F.col("stat_month").isNotNull()
+        & usable_threshold(F.col("task_type")).isNotNull()
     ).select("op_id", *group, "threshold", F.get("labels", "positive_code").alias("pred_label"))
-    labelled = predictions.groupBy(F.col("execution_id").alias("op_id"), "pred_label").agg(F.count("*").alias("positive_rows"))
+    labelled = predictions.groupBy(
+        F.col("execution_id").alias("op_id"), "pred_label"
+    ).agg(F.count("*").alias("positive_rows"))
     counted = checkpoint(comparable.join(labelled, ["op_id", "pred_label"], "left").fillna(0, ["positive_rows"]))
 
     levels = counted.groupBy(*group, "threshold").agg(F.min("positive_rows").alias("fewest"))

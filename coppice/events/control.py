@@ -20,7 +20,9 @@ def timed_out_runs(runs: DataFrame, end_times: DataFrame, clock_ms: int | None)
     """The runs that ended at or after their deadline, or haven't ended although the clock has reached it."""
     late = runs.withColumn("due_ms", due_ms()).join(end_times.select("op_id", "ended_ms"), "op_id", "left")
     code = by_kind(lambda names: names.timeout_code).alias("error_code")
-    return late.where(F.coalesce("ended_ms", F.lit(clock_ms)) >= F.col("due_ms")).select("op_id", "due_ms", "ended_ms", code)
+    return late.where(
+        F.coalesce("ended_ms", F.lit(clock_ms)) >= F.col("due_ms")
+    ).select("op_id", "due_ms", "ended_ms", code)
 
 
 def stop_at_cancel_marker(live: DataFrame) -> DataFrame:
@@ -31,7 +33,9 @@ def stop_at_cancel_marker(live: DataFrame) -> DataFrame:
     """
     stops = F.col("stop_event_id").isNull() & (F.col("ts_ms") >= F.col("cancel_ms"))
     stopped = {"event_type": F.lit(CANCELLED), "phase": F.lit(None), "stop_event_id": F.col("event_id")}
-    return live_events(live.withColumns({name: F.when(stops, new).otherwise(F.col(name)) for name, new in stopped.items()}))
+    return live_events(
+        live.withColumns({name: F.when(stops, new).otherwise(F.col(name)) for name, new in stopped.items()})
+    )
 
 
 def cancel_outcomes(markers: DataFrame, condensed: DataFrame) -> DataFrame:
@@ -42,7 +46,7 @@ def cancel_outcomes(markers: DataFrame, condensed: DataFrame) -> DataFrame:
 
 
 def recovery_actions(runs: DataFrame, condensed: DataFrame, now_ms: int | None) -> DataFrame:
-    """The runs without an ending, each with its last progress and an ``action``: CANCEL, TIMEOUT, FAIL, SUBMIT, WATCH."""
+    """The unfinished runs with their last progress and an ``action``: CANCEL, TIMEOUT, FAIL, SUBMIT, WATCH."""
     now, status = F.lit(now_ms), F.col("job_status")
     action = (
         F.when(F.col("cancel_ms") <= now, "CANCEL")

@@ -20,7 +20,10 @@ from coppice.functions.json_values import Json, with_document
 from coppice.operators.splitting import SPLIT_NAMES
 
 # The code and phase of a training failure whose origin is known, and otherwise the code that its phase implies.
-FAILURE_BY_ORIGIN = {"export": ("MODEL_EXPORT_FAILED", "EVALUATING"), "ingestion": ("DATA_QUERY_FAILED", "LOADING_DATA")}
+FAILURE_BY_ORIGIN = {
+    "export": ("MODEL_EXPORT_FAILED", "EVALUATING"),
+    "ingestion": ("DATA_QUERY_FAILED", "LOADING_DATA"),
+}
 FAILURE_BY_PHASE = {
     "LOADING_DATA": "DATA_QUERY_FAILED",
     "DATA_SPLITTING": "DATA_QUERY_FAILED",
@@ -32,7 +35,9 @@ UNREACHABLE_KINDS = ("connection", "timeout")
 
 def _failures(events: DataFrame, phase: Column) -> DataFrame:
     """The FAILED endings with their parsed payloads and ``last_phase``, the last ``phase`` of their live events."""
-    phases = live_events(typed_events(events)).groupBy("op_id").agg(latest(phase, F.col("event_id")).alias("last_phase"))
+    phases = (
+        live_events(typed_events(events)).groupBy("op_id").agg(latest(phase, F.col("event_id")).alias("last_phase"))
+    )
     return with_document(endings(events).where(is_type(FAILED)).join(phases, "op_id"), "payload")
 
 

@@ -75,7 +75,9 @@ def _base_margins(task: Task, labels: Sequence[LabelSummary]) -> tuple[float, ..
     if not task.classifies:
         margins = [np.average([summary.mean for summary in labels], weights=[summary.rows for summary in labels])]
     else:
-        sizes = np.bincount([int(summary.lowest) for summary in labels], [summary.rows for summary in labels], task.classes)
+        sizes = np.bincount(
+            [int(summary.lowest) for summary in labels], [summary.rows for summary in labels], task.classes
+        )
         margins = np.log(np.maximum(sizes, 0.5) / sizes.sum())
         margins = np.diff(margins) if task.kind == BINARY else margins
     return tuple(np.float32(margins).tolist())
@@ -85,7 +87,11 @@ class _Progress:
     """One model's way through its boosting rounds."""
 
     def __init__(self, model_no: int, fit: Fit, task: Task, bins: Bins, labels: Sequence[LabelSummary]):
-        self.model_no, self._fit, self._params, self._task, self._bins = model_no, fit, fit.params, task, bins
+        self.model_no = model_no
+        self._fit = fit
+        self._params = fit.params
+        self._task = task
+        self._bins = bins
         labels = [summary for summary in labels if summary.part in fit.train_parts]
         self.result = fit.start or Boosted(Ensemble(_base_margins(task, labels)))
         self.stored_rounds = 0
@@ -110,7 +116,8 @@ class _Progress:
     def _next_trees(self) -> list[GrowingTree]:
         if self.rounds >= self._params.n_estimators or self._has_stalled():
             return []
-        random, width = np.random.default_rng([self._params.seed, self.rounds, 1]), len(self._bins.edges)
+        random = np.random.default_rng([self._params.seed, self.rounds, 1])
+        width = len(self._bins.edges)
         sampled = max(1, int(width * self._params.colsample_bytree))
         return [
             GrowingTree(output, self._bins, self._params, np.sort(random.choice(width, sampled, replace=False)))
@@ -222,7 +229,9 @@ def _one_model_per_task(loop: _Loop, data: TrainingSet, fits: Sequence[Fit], on_
         return pa.table({"fit_no": blocks["fit_no"][:1], "result": [pickle.dumps(result)]})
 
     copies = data.blocks.withColumn("fit_no", F.explode(F.sequence(F.lit(0), F.lit(len(fits) - 1))))
-    fitted = copies.repartition(len(fits), "fit_no").groupBy("fit_no").applyInArrow(fit_one, "fit_no int, result binary")
+    fitted = (
+        copies.repartition(len(fits), "fit_no").groupBy("fit_no").applyInArrow(fit_one, "fit_no int, result binary")
+    )
     results = [pickle.loads(result) for _, result in sorted(fitted.collect())]
     for model_no, result in enumerate(results):
         for rounds in range(1, len(result.history) + 1):

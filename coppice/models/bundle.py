@@ -13,7 +13,10 @@ from coppice.operators.treatments import Preprocessor
 from coppice.sources.location import Location
 
 MANIFEST = "manifest.json"
-_HEADER, _TREES, _MLLIB, _PREPROCESSOR = "model.json", "trees.parquet", "mllib", "preprocessor"
+_HEADER = "model.json"
+_TREES = "trees.parquet"
+_MLLIB = "mllib"
+_PREPROCESSOR = "preprocessor"
 
 
 def publish_model(model: Model, folder: Location, job_id: str = "") -> dict:

@@ -112,7 +112,8 @@ class Pass:
             start_of_node[nodes] = np.arange(len(nodes)) * first_slots[-1]
             starts = start_of_node.take(tree.leaves(columns))
             rows = np.flatnonzero(sampled & (starts >= 0))
-            starts, values = starts[rows], gradients[tree.output, rows] + 1j * curvatures[tree.output, rows]
+            starts = starts[rows]
+            values = gradients[tree.output, rows] + 1j * curvatures[tree.output, rows]
             for feature in features.tolist():
                 np.add.at(histogram.ravel()[first_slots[feature] :], block.bins[feature].take(rows) + starts, values)
 

@@ -70,13 +70,17 @@ def model_headers(versions: DataFrame) -> DataFrame:
     classes = f"CASE task_type WHEN '{BINARY}' THEN 2 WHEN '{MULTICLASS}' THEN size(base_margins) ELSE 0 END"
     digits = f"transform(array_repeat(0, {classes}), (zero, code) -> string(code))"
     labelled = versions.withColumn("labels", F.expr(f"IF(size(class_labels) > 0, class_labels, {digits})"))
-    return labelled.withColumn("positive_code", F.expr("IF(positive_label <=> get(labels, 0) AND size(labels) = 2, 0, 1)"))
+    return labelled.withColumn(
+        "positive_code", F.expr("IF(positive_label <=> get(labels, 0) AND size(labels) = 2, 0, 1)")
+    )
 
 
 def _model(header: Row, nodes) -> Model:
     task = Task(header.task_type, len(header.labels))
     ensemble = Ensemble.from_table(nodes, header.base_margins)
-    require(header.objective == OBJECTIVES.get(task.kind), "model: objective doesn't fit its task", "MODEL_SCHEMA_MISMATCH")
+    require(
+        header.objective == OBJECTIVES.get(task.kind), "model: objective doesn't fit its task", "MODEL_SCHEMA_MISMATCH"
+    )
     model = Model(
         task,
         tuple(header.feature_names),
@@ -93,7 +97,9 @@ def _model(header: Row, nodes) -> Model:
 
 def check_trees(model: Model) -> None:
     """Refuse boosted trees that don't fit the classes and features published with them."""
-    ensemble, names, code = model.learner, model.feature_names, "MODEL_SCHEMA_MISMATCH"
+    ensemble = model.learner
+    names = model.feature_names
+    code = "MODEL_SCHEMA_MISMATCH"
     has_outputs = len(ensemble.base_margins) == model.task.outputs
     require(has_outputs and (model.task.kind != BINARY or model.task.classes == 2), "model: wrong class count", code)
     require(all(tree.output < model.task.outputs for tree in ensemble.trees), "model: a tree has no class", code)
@@ -115,4 +121,6 @@ def gain_importance(versions: DataFrame, nodes: DataFrame) -> DataFrame:
         F.coalesce("split_count", F.lit(0)).alias("split_count"),
         F.coalesce(F.try_divide("gain", F.sum("gain").over(model)), F.lit(0.0)).alias("importance"),
     )
-    return shares.withColumn("importance_rank", F.row_number().over(model.orderBy(F.desc("importance"), "feature_index")))
+    return shares.withColumn(
+        "importance_rank", F.row_number().over(model.orderBy(F.desc("importance"), "feature_index"))
+    )

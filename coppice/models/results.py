@@ -14,7 +14,15 @@ from pyspark.sql import functions as F
 from coppice.functions.columns import holds
 from coppice.functions.echo import echo_json
 from coppice.models.model import Model
-from coppice.models.scoring import APPROXIMATE, explain, label_of, per_model, positive_code, positive_probability, predict
+from coppice.models.scoring import (
+    APPROXIMATE,
+    explain,
+    label_of,
+    per_model,
+    positive_code,
+    positive_probability,
+    predict,
+)
 from coppice.models.tasks import BINARY, MULTICLASS, REGRESSION
 
 FILTER_MODES = INCLUDE, EXCLUDE = ("INCLUDE", "EXCLUDE")
@@ -50,14 +58,16 @@ def thresholded_code(probability: Column, threshold: Column, positive: Column) -
 
 def passes_label_filter(label: Column) -> Column:
     """Whether a run's label filter keeps ``label``. A null label is in no list, and a null list is empty."""
-    is_listed, mode = holds(F.array_contains("filter_labels", label)), F.col("filter_mode")
+    is_listed = holds(F.array_contains("filter_labels", label))
+    mode = F.col("filter_mode")
     return F.when(mode == INCLUDE, is_listed).when(mode == EXCLUDE, ~is_listed).otherwise(True)
 
 
 def due_rows(rows: DataFrame, models: Sequence[Model], counter: Accumulator | None = None) -> DataFrame:
     """Score ``rows``, add ``pred_label``, ``pred_probability`` and ``pred_value``, and apply the label filter."""
     task_type = per_model(models, lambda model: F.lit(model.task.kind), "string")
-    probability, threshold = F.when(task_type == BINARY, positive_probability(models)), usable_threshold(task_type)
+    probability = F.when(task_type == BINARY, positive_probability(models))
+    threshold = usable_threshold(task_type)
     code = F.coalesce(thresholded_code(probability, threshold, positive_code(models)), "pred_code")
     labelled = predict(rows, models, counter).withColumns(
         {
@@ -80,7 +90,9 @@ def _explanation(models: Sequence[Model]) -> Column:
         F.col("explain_mode").alias("exactness"),
         (F.col("explain_mode") == APPROXIMATE).alias("approximate"),
         found["base_value"].alias("base_value"),
-        F.arrays_zip(names.alias("feature_name"), found["shap_values"].alias("shap_value")).alias("feature_contributions"),
+        F.arrays_zip(
+            names.alias("feature_name"), found["shap_values"].alias("shap_value")
+        ).alias("feature_contributions"),
         found["class_code"].alias("explained_class_index"),
         label_of(found["class_code"], models).alias("explained_class_label"),
     )

@@ -43,13 +43,17 @@ def per_model(models: Sequence[Model], value: Callable[[Model], Column], data_ty
 def _predict(ensemble: Ensemble, task: Task, positive_code: int, columns: np.ndarray, option: int) -> dict:
     margins = ensemble.margins(columns)
     probabilities = task.probabilities(margins)
-    codes = pa.array(probabilities.argmax(axis=0), pa.int32()) if task.classifies else pa.nulls(margins.size, pa.int32())
+    codes = (
+        pa.array(probabilities.argmax(axis=0), pa.int32()) if task.classifies else pa.nulls(margins.size, pa.int32())
+    )
     return {"margin": margins.max(axis=0), "probabilities": from_columns(probabilities), "pred_code": codes}
 
 
 def _explain(ensemble: Ensemble, task: Task, positive_code: int, columns: np.ndarray, option: int) -> dict:
     rows = columns.shape[1]
-    codes, base_values, values = pa.nulls(rows, pa.int32()), np.zeros(rows), np.zeros(columns.shape)
+    codes = pa.nulls(rows, pa.int32())
+    base_values = np.zeros(rows)
+    values = np.zeros(columns.shape)
     if not option:
         return {"class_code": codes, "base_value": base_values, "shap_values": from_columns(values[:0])}
     outputs = np.zeros(rows, np.int32)

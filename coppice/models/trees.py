@@ -34,9 +34,10 @@ class Tree:
 
     @classmethod
     def breadth_first(cls, output: int, nodes: np.ndarray, left: np.ndarray, right: np.ndarray) -> Tree:
-        """The tree rooted at the first of ``nodes``, whose children are at ``left`` and ``right``, renumbered by level."""
+        """The tree rooted at ``nodes[0]``, with children at ``left`` and ``right``, renumbered level by level."""
         order, first_children = [0], []
-        is_inner, children = (nodes["feature_index"] >= 0).tolist(), list(zip(left.tolist(), right.tolist()))
+        is_inner = (nodes["feature_index"] >= 0).tolist()
+        children = list(zip(left.tolist(), right.tolist()))
         while len(first_children) < len(order) <= len(nodes):
             position = order[len(first_children)]
             first_children.append(len(order) if is_inner[position] else -1)
@@ -66,7 +67,8 @@ class Tree:
 
     def _leaves_by_level(self, columns: np.ndarray) -> np.ndarray:
         feature, threshold, default_left, left = (self.nodes[name] for name in NODE.names[:4])
-        at, moving = np.zeros(columns.shape[1], np.intp), np.arange(columns.shape[1])
+        at = np.zeros(columns.shape[1], np.intp)
+        moving = np.arange(columns.shape[1])
         while len(moving := moving[feature[at[moving]] >= 0]):
             node = at[moving]
             values = columns[feature[node], moving]
@@ -126,7 +128,8 @@ class Ensemble:
         nodes = np.empty(len(table), NODE)
         for name in NODE.names:
             nodes[name] = table[name].to_numpy()
-        numbers, right_nodes = table["node_no"].to_numpy(), table["right_node"].to_numpy()
+        numbers = table["node_no"].to_numpy()
+        right_nodes = table["right_node"].to_numpy()
         roots, trees = np.flatnonzero(numbers == 0).tolist(), {}
         for start, end in zip(roots, [*roots[1:], len(table)]):
             children = numbers[start:end].searchsorted([nodes["left_node"][start:end], right_nodes[start:end]])

@@ -32,7 +32,9 @@ def _batch_moments(columns: np.ndarray) -> _Moments:
     known = is_known.astype(np.float64)
     origin = np.where(is_known.any(axis=1), columns[np.arange(len(columns)), is_known.argmax(axis=1)], 0)[:, None]
     shifted = np.where(is_known, columns - origin, 0)
-    rows, sums, raw_squares = known @ known.T, shifted @ known.T, np.square(shifted) @ known.T
+    rows = known @ known.T
+    sums = shifted @ known.T
+    raw_squares = np.square(shifted) @ known.T
     offset = sums / np.maximum(rows, 1)
     moments = _Moments(rows, origin + offset, raw_squares - offset * sums, shifted @ shifted.T - offset * sums.T)
     for i, j in np.argwhere(moments.squares < _CANCELLATION * raw_squares):
@@ -48,7 +50,9 @@ def _merge(a: _Moments, b: _Moments) -> _Moments:
     step, share = b.mean - a.mean, b.rows / np.maximum(rows, 1)
     mean = np.where(a.rows > 0, a.mean + step * share, b.mean)
     weight = a.rows * share
-    return _Moments(rows, mean, a.squares + b.squares + step**2 * weight, a.products + b.products + step * step.T * weight)
+    return _Moments(
+        rows, mean, a.squares + b.squares + step**2 * weight, a.products + b.products + step * step.T * weight
+    )
 
 
 def _partition_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -44,7 +44,9 @@ def _binary_sums(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     alarms = F.expr("count_if(predicted_positive AND NOT is_positive) AS false_alarms")
     ties = _ties(scored, by, "score", hits, alarms)
     ranked = running(ties, by, ["falling"], {"at_or_above": Running("sum", F.col("positives"))})
-    positives, negatives, score = F.col("positives"), F.col("negatives"), -F.col("falling")
+    positives = F.col("positives")
+    negatives = F.col("negatives")
+    score = -F.col("falling")
     pairs_won = F.sum(negatives * (F.col("at_or_above") - positives / 2))
     return ranked.groupBy(*by).agg(
         total("hits").alias("tp"),
@@ -73,7 +75,9 @@ def binary_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def multiclass_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per group: accuracy, log loss, and the plain means over classes of F1 and of one-against-rest AUC."""
-    one_against_rest = scored.select(*by, "label_code", "pred_code", F.posexplode("probabilities").alias("code", "score"))
+    one_against_rest = scored.select(
+        *by, "label_code", "pred_code", F.posexplode("probabilities").alias("code", "score")
+    )
     one_against_rest = one_against_rest.withColumns(
         {"is_positive": F.expr("label_code = code"), "predicted_positive": F.expr("pred_code = code")}
     )

@@ -39,7 +39,9 @@ class _Cells:
 
     @classmethod
     def around(cls, points: np.ndarray, depth: int) -> _Cells:
-        axes, cuts, members = np.zeros(2**depth, int), np.zeros(2**depth), {1: points}
+        axes = np.zeros(2**depth, int)
+        cuts = np.zeros(2**depth)
+        members = {1: points}
         for node in range(1, 2**depth):
             inside = members.pop(node)
             if len(inside):
@@ -48,7 +50,8 @@ class _Cells:
                 above_lowest = np.searchsorted(values, values[0], "right")
                 cuts[node] = values[min(max(len(values) // 2, above_lowest), len(values) - 1)]
             is_upper = inside[:, axes[node]] >= cuts[node]
-            members[2 * node], members[2 * node + 1] = inside[~is_upper], inside[is_upper]
+            members[2 * node] = inside[~is_upper]
+            members[2 * node + 1] = inside[is_upper]
         return cls(depth, axes, cuts)
 
     def locate(self, points: np.ndarray) -> np.ndarray:
@@ -59,14 +62,17 @@ class _Cells:
 
     def others_in_reach(self, points: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The pairs of a point's index and a cell, not its own, within its squared distance ``reach``."""
-        index, node, gaps = np.arange(len(points)), np.ones(len(points), np.int64), np.zeros(points.shape)
+        index = np.arange(len(points))
+        node = np.ones(len(points), np.int64)
+        gaps = np.zeros(points.shape)
         for _ in range(self.depth):
             beyond = points[index, self.axes[node]] - self.cuts[node]
             far_gaps = gaps.copy()
             far_gaps[np.arange(len(index)), self.axes[node]] = beyond**2
             crosses = far_gaps.sum(axis=1) <= reach[index] * (1 + 1e-12)
             near = 2 * node + (beyond >= 0)
-            index, node = np.append(index, index[crosses]), np.append(near, near[crosses] ^ 1)
+            index = np.append(index, index[crosses])
+            node = np.append(near, near[crosses] ^ 1)
             gaps = np.vstack([gaps, far_gaps[crosses]])
         return index[len(points) :], node[len(points) :]
 
@@ -85,7 +91,8 @@ def _closest(queries: np.ndarray, reach: np.ndarray, points: np.ndarray, k: int)
     """Squared distances and indexes of each query's k closest points within one task's cell, padded with infinity."""
     leaves = _Cells.around(points, _depth_for(len(points), _LEAF_POINTS))
     members = _by_cell(np.arange(len(points)), leaves.locate(points))
-    distances, indexes = np.full((len(queries), k), np.inf), np.zeros((len(queries), k), np.int64)
+    distances = np.full((len(queries), k), np.inf)
+    indexes = np.zeros((len(queries), k), np.int64)
 
     def visit(visitors: np.ndarray, visited: np.ndarray) -> None:
         for leaf, asking in _by_cell(visitors, visited).items():
@@ -95,7 +102,8 @@ def _closest(queries: np.ndarray, reach: np.ndarray, points: np.ndarray, k: int)
             found = np.hstack([distances[asking], found])
             which = np.hstack([indexes[asking], np.tile(inside, (len(asking), 1))])
             best = np.lexsort((which, found))[:, :k]
-            distances[asking], indexes[asking] = np.take_along_axis(found, best, 1), np.take_along_axis(which, best, 1)
+            distances[asking] = np.take_along_axis(found, best, 1)
+            indexes[asking] = np.take_along_axis(which, best, 1)
 
     for start in range(0, len(queries), _QUERIES_AT_ONCE):
         some = np.arange(start, min(start + _QUERIES_AT_ONCE, len(queries)))
@@ -158,10 +166,14 @@ def nearest_neighbours(queries: DataFrame, points: DataFrame, k: int, width: int
             yield batch.take(index).append_column("cell", pa.array(cell))
 
     points = points.withColumn("cell", cell_of("vector"))
-    found = _search_cells(places.withColumns({"reach": F.lit(math.inf), "cell": cell_of("vector")}), points, k + 1, width)
+    found = _search_cells(
+        places.withColumns({"reach": F.lit(math.inf), "cell": cell_of("vector")}), points, k + 1, width
+    )
     if cells.depth:
         found = checkpoint(found)
-        visitors = found.select("vector", "reach").mapInArrow(forward, "vector array<double>, reach double, cell bigint")
+        visitors = found.select("vector", "reach").mapInArrow(
+            forward, "vector array<double>, reach double, cell bigint"
+        )
         found = found.unionByName(_search_cells(visitors, points, k + 1, width).where(F.array_size("neighbours") > 0))
     closest = F.slice(F.sort_array(F.flatten(F.collect_list("neighbours"))), 1, k + 1)
     answers = found.groupBy("vector").agg(closest.alias("neighbours"))

@@ -68,7 +68,8 @@ def running(sliced: DataFrame, by: Sequence[str], order: Sequence[str], values:
 def _find_cuts(sliced: DataFrame, bounds: Bounds) -> DataFrame:
     """Per group and bound, the position of the row that follows it. Only slices that hold such a row are sorted."""
     group, size = Window.partitionBy("_group"), F.col("count")
-    before, group_size = F.sum(size).over(group.orderBy(SLICE)) - size, F.sum(size).over(group)
+    before = F.sum(size).over(group.orderBy(SLICE)) - size
+    group_size = F.sum(size).over(group)
     slices = sliced.groupBy("_group", SLICE).count().withColumns({"before": before, "group_size": group_size})
     ranks = F.array(*(bound - F.col("before") + 1 for bound in bounds(F.col("group_size"), F.col("_group.value"))))
     wanted = slices.select("_group", SLICE, F.filter(ranks, lambda rank: rank.between(1, size)).alias("ranks"))

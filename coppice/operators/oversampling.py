@@ -59,7 +59,9 @@ def oversample_at_random(
     if not lacking:
         return originals
     share = translate(named(label), lacking), translate(named(label), sizes)
-    return originals.unionByName(_apportion(rows.where(named(label).isin(*lacking)), key, [label], F.lit(1), share, seed))
+    return originals.unionByName(
+        _apportion(rows.where(named(label).isin(*lacking)), key, [label], F.lit(1), share, seed)
+    )
 
 
 def _weighted_bases(points: DataFrame, minority: DataFrame, method: str, width: int) -> DataFrame:
@@ -97,5 +99,7 @@ def synthesize(
         "copy_no",
         F.col("other.id").alias("neighbour_id"),
         "gap",
-        F.zip_with("vector", "other.vector", lambda base, other: base + F.col("gap") * (other - base)).alias("features"),
+        F.zip_with(
+            "vector", "other.vector", lambda base, other: base + F.col("gap") * (other - base)
+        ).alias("features"),
     )

@@ -14,7 +14,9 @@ from coppice.functions.columns import named
 _RIDGE = 1e-4
 
 
-def pivot_series(entities: DataFrame, series: DataFrame, key: str, value: str, cells: Mapping[str, Column]) -> DataFrame:
+def pivot_series(
+    entities: DataFrame, series: DataFrame, key: str, value: str, cells: Mapping[str, Column]
+) -> DataFrame:
     """One row per distinct key of ``entities``, with the sum of ``value`` under each cell's condition, 0 if empty."""
     sums = series.groupBy(key).agg(*(F.sum(F.when(test, named(value))).alias(name) for name, test in cells.items()))
     wide = entities.select(key).distinct().join(sums, key, "left")

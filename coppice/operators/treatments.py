@@ -84,7 +84,9 @@ class FittedFeature:
             return value
         if self.low is None:
             return F.lit(None).cast("double")
-        return F.when(value.isNotNull() & ~F.isnan(value), F.greatest(F.least(value, F.lit(self.high)), F.lit(self.low)))
+        return F.when(
+            value.isNotNull() & ~F.isnan(value), F.greatest(F.least(value, F.lit(self.high)), F.lit(self.low))
+        )
 
     def numeric(self) -> Column:
         value, treatment = self.clipped(), self.treatment
@@ -115,7 +117,9 @@ class Preprocessor:
         require_columns(rows, (feature.name for feature in self.features))
         for feature in (feature for feature in self.features if feature.treatment.one_hot):
             known = self.categories.where(F.col("feature") == feature.name)
-            known = known.select(F.col("category").alias("_category"), F.col("category_index").alias(feature.index_column))
+            known = known.select(
+                F.col("category").alias("_category"), F.col("category_index").alias(feature.index_column)
+            )
             keyed = rows.withColumn("_category", named(feature.name).cast("string"))
             spread_by = F.hash(*(named(other.name) for other in self.features))
             rows = salted_join(keyed, known, ["_category"], "left", spread_by).drop("_category")
@@ -136,7 +140,9 @@ class Preprocessor:
 
     def with_vector(self, rows: DataFrame, name: str) -> DataFrame:
         """Add all treated values as one array of floats, leaving the raw columns as they are."""
-        pieces = (feature.one_hot() if feature.treatment.one_hot else F.array(feature.numeric()) for feature in self.features)
+        pieces = (
+            feature.one_hot() if feature.treatment.one_hot else F.array(feature.numeric()) for feature in self.features
+        )
         vector = F.concat(*(piece.cast("array<float>") for piece in pieces))
         return self._with_category_indexes(rows).select(*map(named, rows.columns), vector.alias(name))
 
@@ -174,7 +180,9 @@ def _fit_categories(rows: DataFrame, features: list[FittedFeature]) -> DataFrame
         for feature in features
     )
     found = rows.select(F.inline(F.array(*pairs))).dropna().distinct()
-    numbered = running(range_slices(found, found.columns), ["feature"], ["category"], {"rank": Running("sum", F.lit(1))})
+    numbered = running(
+        range_slices(found, found.columns), ["feature"], ["category"], {"rank": Running("sum", F.lit(1))}
+    )
     categories = numbered.withColumn("category_index", (F.col("rank") - 1).cast("int")).drop("rank", SLICE)
     return output_folder(rows.sparkSession).save(categories)
 

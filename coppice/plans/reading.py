@@ -61,7 +61,10 @@ def _clauses(select: str) -> dict[str, str]:
     """The text after each of SELECT, FROM, WHERE and LIMIT, which must come in that order."""
     _, *pieces = re.split(r"(?i)(?:^| )(SELECT|FROM|WHERE|LIMIT) ", select)
     keywords = [keyword.upper() for keyword in pieces[::2]]
-    require(select.upper().startswith("SELECT ") and re.fullmatch("SELECT FROM( WHERE)?( LIMIT)?", " ".join(keywords)), _UNSUPPORTED)
+    require(
+        select.upper().startswith("SELECT ") and re.fullmatch("SELECT FROM( WHERE)?( LIMIT)?", " ".join(keywords)),
+        _UNSUPPORTED,
+    )
     return dict(zip(keywords, pieces[1::2]))
 
 
@@ -70,7 +73,9 @@ def conjunction_filters(where: str, parameters: Parameters, default_alias: str |
     filters = []
     for term in re.split(r"(?i)\s+AND\s+", where.strip()):
         values = tuple(parameters[placeholder] for placeholder in re.findall(PLACEHOLDER, term))
-        shape = re.fullmatch(rf"[( ]*{_COLUMN}\b ?(?P<test>[^?(]+?)[( ]*(?:\?(?: ?, ?\?)*)?[ )]*", re.sub(PLACEHOLDER, "?", term))
+        shape = re.fullmatch(
+            rf"[( ]*{_COLUMN}\b ?(?P<test>[^?(]+?)[( ]*(?:\?(?: ?, ?\?)*)?[ )]*", re.sub(PLACEHOLDER, "?", term)
+        )
         test = shape["test"].upper() if shape else None
         is_known = {"IS NOT NULL": not values, "IN": values}.get(test, test in COMPARISONS and len(values) == 1)
         require(is_known, _UNSUPPORTED)
@@ -81,7 +86,9 @@ def conjunction_filters(where: str, parameters: Parameters, default_alias: str |
 
 def check_projection(select_list: str, declared: Sequence[DeclaredColumn], default_alias: str) -> None:
     """Refuse a select list that doesn't give exactly the declared columns their declared names, in any order."""
-    items = [re.fullmatch(rf"(?i){_COLUMN}(?: (?:AS )?(?P<result>\w+))?", item.strip()) for item in select_list.split(",")]
+    items = [
+        re.fullmatch(rf"(?i){_COLUMN}(?: (?:AS )?(?P<result>\w+))?", item.strip()) for item in select_list.split(",")
+    ]
     require(all(items), _UNSUPPORTED)
     selected = [
         DeclaredColumn(item["result"] or item["column"], qualified(item["alias"] or default_alias, item["column"]))
@@ -125,7 +132,8 @@ class Read:
 
     def _branch(self, select: str, columns: Sequence[DeclaredColumn], parameters: Parameters) -> Read:
         wrapped = re.fullmatch(r"(?i)(?:SELECT \* FROM )?\( ?(.+?) ?\)(?: (?:AS )?\w+)?", select)
-        clauses, primary = _clauses(wrapped[1] if wrapped else select), self.tables[0]
+        clauses = _clauses(wrapped[1] if wrapped else select)
+        primary = self.tables[0]
         require(re.fullmatch("[0-9]+", clauses.get("LIMIT", "1")), _UNSUPPORTED)
         require(self._is_described_by(clauses["FROM"]), "query.sql: its tables or joins differ from the declared ones")
         check_projection(clauses["SELECT"], columns, primary.alias)
@@ -145,7 +153,11 @@ class Read:
             return is_same_kind and by_alias[relation.right].is_named_by(table) and written == declared
 
         is_complete = len(joins) in (0, 2 * len(self.relations))
-        return is_complete and self.tables[0].is_named_by(primary) and all(map(agrees, joins[::2], joins[1::2], self.relations))
+        return (
+            is_complete
+            and self.tables[0].is_named_by(primary)
+            and all(map(agrees, joins[::2], joins[1::2], self.relations))
+        )
 
     def joined(self, catalog: Catalog, wanted: Sequence[str]) -> DataFrame:
         """The unfiltered join of the tables, of which only the ``wanted``, filtered and joining columns are read."""
@@ -155,7 +167,9 @@ class Read:
         tables = {}
         for table in self.tables:
             rows = catalog.table(table.database, table.name)
-            tables[table.alias] = project(rows, {name: name for name in rows.columns if qualified(table.alias, name) in needed})
+            tables[table.alias] = project(
+                rows, {name: name for name in rows.columns if qualified(table.alias, name) in needed}
+            )
         return join_tree(tables, self.tables[0].alias, self.relations)
 
     def rows(self, catalog: Catalog, sources: Mapping[str, str], with_time: bool = False) -> DataFrame:

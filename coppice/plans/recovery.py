@@ -54,7 +54,9 @@ def recover_runs(service: Service, runs: DataFrame, events: DataFrame) -> DataFr
 
     action = F.col("action")
     goes_on = action.isin("SUBMIT", "WATCH")
-    code = F.when(action == "TIMEOUT", "EXECUTION_TIMEOUT").when(action == "FAIL", translate(F.col("job_status"), _CODE_BY_STATUS))
+    code = F.when(action == "TIMEOUT", "EXECUTION_TIMEOUT").when(
+        action == "FAIL", translate(F.col("job_status"), _CODE_BY_STATUS)
+    )
     terminal = event_rows(
         _not_ended_here(service, actions.where(~goes_on)),
         F.when(action == "CANCEL", CANCELLED).otherwise(FAILED),
@@ -79,7 +81,9 @@ def resume_scoring_runs(service: Service, runs: DataFrame, source: DataFrame, ta
     stored = table.read().select("execution_id", "entity_id").distinct()
 
     def remaining(models: Sequence[Model]) -> DataFrame:
-        rows = salted_join(model_inputs(waiting, source, models), stored, stored.columns, "left_anti", spread_by="row_id")
+        rows = salted_join(
+            model_inputs(waiting, source, models), stored, stored.columns, "left_anti", spread_by="row_id"
+        )
         return result_rows(due_rows(rows, models), models, F.col("entity_id"), explained=True)
 
     appended = table.append(service.registry.in_passes(waiting, remaining), uuid.uuid4().hex)

@@ -69,7 +69,8 @@ class Ending:
 
     def result(self) -> dict:
         """The payload of a completed run; any other ending is raised as an error."""
-        code, message = self.payload.get("error_code", CANCELLED), self.payload.get("sanitized_message", "cancelled")
+        code = self.payload.get("error_code", CANCELLED)
+        message = self.payload.get("sanitized_message", "cancelled")
         require(self.event_type == COMPLETED, message, code)
         return self.payload
 
@@ -78,7 +79,9 @@ class Run:
     """The ending is written under a fixed name that can be taken only once, so no restart adds a second."""
 
     def __init__(self, service: Service, request: Request, received_ms: int | None = None):
-        self.service, self.request, self.folder = service, request, service.run_folder(request.op_id)
+        self.service = service
+        self.request = request
+        self.folder = service.run_folder(request.op_id)
         self._batch = folder_name(request.op_id)
         self._names = TRAINING_NAMES if request.op_type == TRAINING else SCORING_NAMES
         self._received = time.time() if received_ms is None else received_ms / 1000
@@ -151,7 +154,9 @@ class Run:
     def _reason_to_stop(self) -> Exception | None:
         if self.service.cancel_markers.folder(self._batch).exists():
             return _Cancelled()
-        return JobError(self._names.timeout_code, "the time limit was reached") if time.time() >= self._deadline else None
+        return (
+            JobError(self._names.timeout_code, "the time limit was reached") if time.time() >= self._deadline else None
+        )
 
     def _failure(self, error: Exception) -> tuple[str, dict]:
         if isinstance(error, _Cancelled):
@@ -159,7 +164,10 @@ class Run:
         code_of_phase = _FAILURE_CODES.get(self._phase, self._names.other_failure)
         if not isinstance(error, JobError):
             error = unexpected_failure(error, code_of_phase)
-        return FAILED, {"error_code": self._names.codes.get(error.code, code_of_phase), "sanitized_message": error.message}
+        return FAILED, {
+            "error_code": self._names.codes.get(error.code, code_of_phase),
+            "sanitized_message": error.message,
+        }
 
     @contextmanager
     def _watched(self) -> Iterator[None]:

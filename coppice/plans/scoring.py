@@ -32,8 +32,14 @@ def chosen_model(service: Service, spec: ScoringSpec) -> Model:
     require(model.task.kind == asked.task_type, "model.task_type: isn't the model's", code)
     labels = asked.class_labels or model.class_labels
     require(len(labels) == model.task.classes, "model.label_mapping: has another number of classes", code)
-    require(labels == model.class_labels or set(labels) != set(model.class_labels), "model.label_mapping: swaps codes", code)
-    require({feature.result for feature in spec.features} == set(model.input_names), "input.features: aren't the model's", code)
+    require(
+        labels == model.class_labels or set(labels) != set(model.class_labels), "model.label_mapping: swaps codes", code
+    )
+    require(
+        {feature.result for feature in spec.features} == set(model.input_names),
+        "input.features: aren't the model's",
+        code,
+    )
     positive = positive_code_of(labels, asked.positive_label, model.positive_code) if model.task.kind == BINARY else 1
     return replace(model, class_labels=labels, positive_code=positive)
 
@@ -42,13 +48,18 @@ class _Progress:
     """PROGRESS events from the rows that finished tasks have scored. The percentage reaches 100 only in the ending."""
 
     def __init__(self, run: Run, total: int, interval: int):
-        self._run, self._total, self._interval, self._reported = run, total, interval, 0
+        self._run = run
+        self._total = total
+        self._interval = interval
+        self._reported = 0
         self.scored_rows = run.folder.spark.sparkContext.accumulator(0)
 
     def report(self, processed: int, written: int = 0) -> None:
         self._reported = processed
         percent = min(round(100 * processed / self._total, 1), HIGHEST_OPEN_PERCENT)
-        self._run.report("PROGRESS", processed_rows=processed, result_rows=written, total_rows=self._total, percent=percent)
+        self._run.report(
+            "PROGRESS", processed_rows=processed, result_rows=written, total_rows=self._total, percent=percent
+        )
 
     def report_if_due(self) -> None:
         processed = min(self.scored_rows.value, self._total)

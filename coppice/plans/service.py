@@ -48,7 +48,9 @@ class Service:
 
     def cancel(self, op_id: str) -> None:
         """Set a run's cancel marker. The run stops at its next check, whether it has started or not."""
-        self.cancel_markers.append_record({"op_id": op_id, "cancel_ms": time.time_ns() // 1_000_000}, folder_name(op_id))
+        self.cancel_markers.append_record(
+            {"op_id": op_id, "cancel_ms": time.time_ns() // 1_000_000}, folder_name(op_id)
+        )
 
     def results(self, table: str) -> AppendTable:
         require(re.fullmatch(r"[A-Za-z]\w*", table), "output.table_name: must be an identifier")

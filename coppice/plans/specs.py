@@ -27,7 +27,12 @@ ENTITY, LABEL = "entity", "label"
 # Other names under which requests ask for boosted trees.
 ALGORITHM_ALIASES = {"xgboost": "boosted_trees", "xgboost_reg": "boosted_trees_reg"}
 # The optional parts of a training report, and whether each is included unless the request says otherwise.
-REPORT_PARTS = {"roc_curve": False, "threshold_analysis": False, "feature_importance": True, "correlation_matrix": False}
+REPORT_PARTS = {
+    "roc_curve": False,
+    "threshold_analysis": False,
+    "feature_importance": True,
+    "correlation_matrix": False,
+}
 # Columns that jobs add beside the features, which features therefore can't be named like.
 RESERVED_NAMES = frozenset(
     """entity label load_order event_time source_rows split_name fold_no copy_no part feature_vector margin
@@ -92,7 +97,9 @@ class Splitting:
     def from_request(cls, section: Mapping) -> Splitting:
         folding = _setting(section, "cross_validation", {})
         return cls(
-            Ratios(*(default if section.get(name) is None else section[name] for name, default in DEFAULT_RATIOS.items())),
+            Ratios(
+                *(default if section.get(name) is None else section[name] for name, default in DEFAULT_RATIOS.items())
+            ),
             section.get("strategy") == "TIME_ORDERED",
             _setting(section, "stratify", False),
             _setting(section, "random_seed", DEFAULT_SEED) % 2**32,
@@ -115,7 +122,10 @@ class Tuning:
         space = auto["search_space"] if is_boosted and sampler in ("GRID", "RANDOM") else {}
         return cls(
             sampler,
-            tuple(Domain(name, d["min"], d["max"], d.get("step"), d.get("scale") == "LOG") for name, d in sorted(space.items())),
+            tuple(
+                Domain(name, d["min"], d["max"], d.get("step"), d.get("scale") == "LOG")
+                for name, d in sorted(space.items())
+            ),
             Budget(budget["max_trials"], budget.get("patience"), budget.get("parallelism") or TRIALS_AT_ONCE),
             _setting(_setting(auto, "scheduler", {}), "type", "NONE"),
         )
@@ -130,7 +140,11 @@ class Evaluation:
     @classmethod
     def from_request(cls, section: Mapping) -> Evaluation:
         primary = _setting(section, "primary_metric", "")
-        names = [primary or "loss", *_setting(section, "additional_metrics", []), *_setting(section, "realtime_metrics", [])]
+        names = [
+            primary or "loss",
+            *_setting(section, "additional_metrics", []),
+            *_setting(section, "realtime_metrics", []),
+        ]
         require(all(isinstance(name, str) and name.strip() for name in names), "evaluation: metric names must be text")
         switches = _setting(section, "artifacts", {})
         parts = frozenset(name for name, default in REPORT_PARTS.items() if _setting(switches, name, default))
@@ -143,13 +157,17 @@ def _classes(kind: str, target: Mapping, declared_count: int) -> tuple[str, ...]
         return ()
     labels = labels_in_code_order(target.get("label_mapping") or {})
     count = 2 if kind == BINARY else declared_count or len(labels)
-    require(2 <= count <= MAX_CLASSES and len(labels) in (0, count), "target.label_mapping: doesn't fit the class count")
+    require(
+        2 <= count <= MAX_CLASSES and len(labels) in (0, count), "target.label_mapping: doesn't fit the class count"
+    )
     return labels or tuple(str(code) for code in range(count))
 
 
 def _boosting_params(settings: dict, limits: Mapping, task: Task, splitting: Splitting) -> BoostingParams:
     objective = OBJECTIVES[task.kind]
-    require((settings.pop("objective", None) or objective) == objective, "algorithm.hyper_params.objective: unsupported")
+    require(
+        (settings.pop("objective", None) or objective) == objective, "algorithm.hyper_params.objective: unsupported"
+    )
     params = BoostingParams(seed=splitting.seed).updated(settings)
     params = params.updated({"early_stopping_rounds": limits.get("early_stopping_patience")})
     require(not params.early_stopping_rounds or splitting.ratios.validation, "early stopping needs a validation split")
@@ -205,12 +223,15 @@ class TrainingSpec:
         algorithm = ALGORITHM_ALIASES.get(asked["algorithm_key"].lower(), asked["algorithm_key"].lower())
         require(ALGORITHM_CATEGORIES.get(algorithm) == asked["category"], "algorithm.algorithm_key: unsupported")
         require(body["data_query"]["mode"] == "DIRECT_QUERY", "data_query.mode: pivot the series into a table first")
-        settings, limits = dict(asked["hyper_params"]), body.get("resource_limits") or {}
+        settings = dict(asked["hyper_params"])
+        limits = body.get("resource_limits") or {}
         settings.pop("eval_metric", None)
         target = {} if algorithm == "kmeans" else body["target"]
-        kind, is_boosted = target.get("task_type", CLUSTERING), algorithm in BOOSTED_ALGORITHMS
+        kind = target.get("task_type", CLUSTERING)
+        is_boosted = algorithm in BOOSTED_ALGORITHMS
         labels = _classes(kind, target, _setting({"num_class": settings.pop("num_class", None)}, "num_class", 0))
-        task, splitting = Task(kind, len(labels)), Splitting.from_request(body.get("data_split") or {})
+        task = Task(kind, len(labels))
+        splitting = Splitting.from_request(body.get("data_split") or {})
         require(is_boosted or not splitting.folds, "data_split.cross_validation: is offered for boosted trees")
         if not is_boosted:
             mllib_settings(algorithm, settings)
@@ -221,7 +242,8 @@ class TrainingSpec:
         columns |= {role: DeclaredColumn.from_request(column) for role, column in roles.items() if column}
         sampled = body.get("data_sampling") or {}
         read, is_limited = _training_read(request, columns, bool(Sampling.from_request(sampled, False).quotas))
-        defaults, auto = body.get("feature_engineering") or {}, (body.get("tuning") or {}).get("auto_config")
+        defaults = body.get("feature_engineering") or {}
+        auto = (body.get("tuning") or {}).get("auto_config")
         return cls(
             identity={name: body[name] for name in ("model_id", "version_id", "tenant_id")},
             read=read,
@@ -259,10 +281,13 @@ def _run_options(body: Mapping) -> RunOptions:
     extensions = body["extensions"] if isinstance(body.get("extensions"), dict) else {}
     threshold = extensions.get("decision_threshold")
     is_usable = type(threshold) in (int, float) and 0 <= threshold <= 1
-    options = RunOptions(float(threshold) if is_usable else None, explain_mode=_explain_mode(extensions.get("explanation")))
+    options = RunOptions(
+        float(threshold) if is_usable else None, explain_mode=_explain_mode(extensions.get("explanation"))
+    )
     if (label_filter := body["output"].get("result_filter")) is None:
         return options
-    mode, labels = _setting(label_filter, "mode", "").upper(), _setting(label_filter, "labels", [])
+    mode = _setting(label_filter, "mode", "").upper()
+    labels = _setting(label_filter, "labels", [])
     require(mode in FILTER_MODES and all(isinstance(label, str) for label in labels), "output.result_filter: malformed")
     return replace(options, filter_mode=mode, filter_labels=tuple(labels))
 
@@ -299,9 +324,12 @@ class ScoringSpec:
 
     @classmethod
     def from_request(cls, request: Request) -> ScoringSpec:
-        body, model, scope = request.body, request.body["model"], request.body["input"]
+        body = request.body
+        model = request.body["model"]
+        scope = request.body["input"]
         require(scope.get("timeseries_pivot") is None, "input.timeseries_pivot: pivot the series into a table first")
-        entity, features = DeclaredColumn.from_request(scope["entity_key"]), _features(scope["features"])
+        entity = DeclaredColumn.from_request(scope["entity_key"])
+        features = _features(scope["features"])
         read, *others = Read.of_tables(scope).branches(scope["query"]["sql"], [entity, *features], request.parameters)
         require(not others, "query.sql: a scoring query is a single SELECT")
         storage = _setting(model["storage"], "bucket", ""), _setting(model["storage"], "prefix", "")

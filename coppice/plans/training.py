@@ -78,7 +78,9 @@ def _fit_best_trial(run: Run, spec: TrainingSpec, examples: DataFrame, width: in
     if tuning.scheduler != "NONE":
         run.warn("tuning: no trial is cut short by a scheduler; each runs to its end")
     data = build_training_set(examples, ENTITY, spec.task, width, spec.params.max_bin)
-    points = grid_points(tuning.domains) if tuning.sampler == "GRID" else random_points(tuning.domains, spec.params.seed)
+    points = (
+        grid_points(tuning.domains) if tuning.sampler == "GRID" else random_points(tuning.domains, spec.params.seed)
+    )
     found = search(partial(_boost, run, spec, data), spec.params, points, tuning.budget)
     for metrics in found.model.history:
         _report_round(run, spec, metrics, len(found.model.history))
@@ -119,7 +121,9 @@ def _fit(run: Run, spec: TrainingSpec, split: DataFrame) -> tuple[Model, dict]:
         learner = best.ensemble
     else:
         learner = _fit_once(run, spec, examples, names).ensemble
-    model = Model(spec.task, spec.features, learner, spec.class_labels, spec.positive_code, preprocessor, **spec.identity)
+    model = Model(
+        spec.task, spec.features, learner, spec.class_labels, spec.positive_code, preprocessor, **spec.identity
+    )
     return model, findings
 
 

@@ -82,10 +82,16 @@ def fit_treatments(split: DataFrame, spec: TrainingSpec) -> Preprocessor | None:
     treatments = dict(spec.treatments)
     for name, treatment in treatments.items():
         is_numeric = isinstance(split.schema[name].dataType, T.NumericType | T.BooleanType)
-        require(is_numeric or treatment.one_hot, "features: one that isn't numeric needs ONE_HOT", "FEATURE_ENGINEERING_FAILED")
+        require(
+            is_numeric or treatment.one_hot,
+            "features: one that isn't numeric needs ONE_HOT",
+            "FEATURE_ENGINEERING_FAILED",
+        )
         if not spec.is_boosted and not treatment.one_hot:
             # Only boosted trees handle missing values, and a penalty on weights needs features of one scale.
-            treatments[name] = replace(treatment, fill=True, scale=treatment.scale or spec.algorithm == "logistic_regression")
+            treatments[name] = replace(
+                treatment, fill=True, scale=treatment.scale or spec.algorithm == "logistic_regression"
+            )
     if set(treatments.values()) == {Treatment()}:
         return None
     return fit_preprocessor(split.where(F.col(SPLIT) == TRAIN), treatments)
@@ -105,5 +111,7 @@ def oversampled_examples(train: DataFrame, spec: TrainingSpec, width: int) -> Da
     added = [train.select(ENTITY, LABEL, FEATURES).limit(0)]
     for code, amount in oversampling.shortfalls(oversampling.class_sizes(train, LABEL), targets).items():
         synthetic = oversampling.synthesize(points, code, amount, asked.oversample_method, width, seed)
-        added.append(synthetic.select(F.xxhash64("base_id", "copy_no"), F.lit(code), F.col("features").cast("array<float>")))
+        added.append(
+            synthetic.select(F.xxhash64("base_id", "copy_no"), F.lit(code), F.col("features").cast("array<float>"))
+        )
     return reduce(DataFrame.union, added)

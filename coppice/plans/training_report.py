@@ -37,9 +37,13 @@ def _as_lists(rows: Sequence[Row], *columns: str) -> dict[str, list]:
 def evaluate(scored: DataFrame, model: Model, parts: frozenset[str] = frozenset()) -> tuple[dict[str, float], dict]:
     """The metrics of predictions that have a ``label``, and details such as the confusion matrix and the curves."""
     if model.task.kind == CLUSTERING:
-        return {}, {"cluster_sizes": _as_lists(sorted(scored.groupBy("pred_code").count().collect()), "pred_code", "count")}
+        return {}, {
+            "cluster_sizes": _as_lists(sorted(scored.groupBy("pred_code").count().collect()), "pred_code", "count")
+        }
     if not model.task.classifies:
-        return _named_metrics(evaluation.regression_metrics(scored.withColumnRenamed("margin", "prediction")).first()), {}
+        return _named_metrics(
+            evaluation.regression_metrics(scored.withColumnRenamed("margin", "prediction")).first()
+        ), {}
 
     scored = scored.withColumnRenamed(LABEL, "label_code")
     details = {"confusion_matrix": None, "roc_curve": None, "threshold_analysis": None}
@@ -56,14 +60,18 @@ def evaluate(scored: DataFrame, model: Model, parts: frozenset[str] = frozenset(
         points = sorted(evaluation.compact_curve(evaluation.roc_points(scored)).collect())
         details["roc_curve"] = _as_lists(points, "fpr", "tpr", "threshold")
     if "threshold_analysis" in parts:
-        details["threshold_analysis"] = [row.asDict() for row in evaluation.threshold_sweep(scored).drop("step_no").collect()]
+        details["threshold_analysis"] = [
+            row.asDict() for row in evaluation.threshold_sweep(scored).drop("step_no").collect()
+        ]
     return _named_metrics(metrics), details
 
 
 def model_features(spec: TrainingSpec, model: Model) -> list[dict]:
     """What the model sees, in model order, each entry traced to the request's feature and its treatment."""
     if model.preprocessor:
-        origins = [(feature.name, feature.treatment) for feature in model.preprocessor.features for _ in feature.output_names]
+        origins = [
+            (feature.name, feature.treatment) for feature in model.preprocessor.features for _ in feature.output_names
+        ]
     else:
         origins = [(name, Treatment()) for name in model.input_names]
     return [
@@ -86,7 +94,8 @@ def _importances(model: Model) -> list[float] | None:
 
 def feature_analysis(entities: DataFrame, spec: TrainingSpec, model: Model) -> dict:
     """The features ranked by importance, and the matrix of their correlations, as far as the request asks for them."""
-    features, analysis = model_features(spec, model), {"importance_ranking": [], "correlation_matrix": None}
+    features = model_features(spec, model)
+    analysis = {"importance_ranking": [], "correlation_matrix": None}
     if "feature_importance" in spec.evaluation.parts and (scores := _importances(model)):
         ranked = sorted(zip(scores, features), key=lambda pair: -pair[0])
         analysis["importance_ranking"] = [

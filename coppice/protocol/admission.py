@@ -58,7 +58,9 @@ def refusal_events(refused: DataFrame) -> DataFrame:
     return event_rows(named, F.lit(FAILED), F.lit("ADMISSION"), payload, event_id=F.col("entry_id"))
 
 
-def first_entries(entries: DataFrame, key: Sequence[str] = tuple(RUN_KEY), order: Column | str = "entry_id") -> DataFrame:
+def first_entries(
+    entries: DataFrame, key: Sequence[str] = tuple(RUN_KEY), order: Column | str = "entry_id"
+) -> DataFrame:
     """The whole first entry of each run."""
     return entries.groupBy(*key).agg(F.min_by(F.struct(*entries.columns), order).alias("first")).select("first.*")
 

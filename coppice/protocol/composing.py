@@ -138,7 +138,11 @@ def training_request(
         "tenant_id": tenant_id,
         "model_id": version[0],
         "version_id": version[1],
-        "algorithm": {"category": category, "algorithm_key": algorithm or default_algorithm, "hyper_params": hyper_params},
+        "algorithm": {
+            "category": category,
+            "algorithm_key": algorithm or default_algorithm,
+            "hyper_params": hyper_params,
+        },
         **source.scope(),
         "features": _features(features, treatments),
         "data_query": {

@@ -16,7 +16,7 @@ from coppice.session import checkpoint
 
 
 def quota_shortfalls(requests: DataFrame, entities: DataFrame, targets: Sequence[str]) -> DataFrame:
-    """Per training request and class quota on one of the columns ``targets``: how many of ``entities`` could fill it."""
+    """Per training request and class quota on one of the columns ``targets``: how many entities could fill it."""
     request = Json()
     target = request["target.origin.column_name"].string
     amounts = requests.where(has_quotas(request) & target.isin(*targets)).select(
@@ -24,12 +24,16 @@ def quota_shortfalls(requests: DataFrame, entities: DataFrame, targets: Sequence
     )
     quotas = amounts.withColumn("expected_rows", Json("amount").integer).drop("amount")
     quotas = checkpoint(quotas.where(F.col("expected_rows") >= 1).distinct())
-    labels = entities.select(*(F.col(name).cast("string") for name in targets)).unpivot([], targets, "target", "class_label")
+    labels = entities.select(
+        *(F.col(name).cast("string") for name in targets)
+    ).unpivot([], targets, "target", "class_label")
     sizes = labels.groupBy("target", "class_label").count()
     filled = salted_join(quotas, sizes, ["target", "class_label"], "left", spread_by="entry_id")
     actual = F.least("expected_rows", F.coalesce("count", F.lit(0)))
     drifted = misses_quota(F.col("expected_rows").cast("decimal(20,0)"), actual)
-    return filled.select("entry_id", "class_label", "expected_rows", actual.alias("actual_rows"), drifted.alias("drifted"))
+    return filled.select(
+        "entry_id", "class_label", "expected_rows", actual.alias("actual_rows"), drifted.alias("drifted")
+    )
 
 
 def model_fit_verdicts(requests: DataFrame, versions: DataFrame, source_columns: Sequence[str]) -> DataFrame:

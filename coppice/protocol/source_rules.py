@@ -54,7 +54,9 @@ def table_aliases(scope: Json) -> Column:
 
 def topology_rules(scope: Json) -> list[Rule]:
     """The ``tables`` under ``scope`` must form one join tree, grown by its ``relations`` from a single primary."""
-    tables, relations, aliases = scope["tables"], scope["relations"], table_aliases(scope)
+    tables = scope["tables"]
+    relations = scope["relations"]
+    aliases = table_aliases(scope)
 
     def of_relations(read) -> Column:
         return F.coalesce(relations.each(read), F.array())
@@ -66,7 +68,9 @@ def topology_rules(scope: Json) -> list[Rule]:
         has_columns = relation["on"].is_list_of(lambda pair: pair.has_texts("left_column", "right_column"))
         return relation["join_type"].is_one_of(JOIN_TYPES) & has_columns
 
-    primaries = F.array_compact(tables.each(lambda table: F.when(table["role"].string == PRIMARY, table["table_alias"].string)))
+    primaries = F.array_compact(
+        tables.each(lambda table: F.when(table["role"].string == PRIMARY, table["table_alias"].string))
+    )
     reached = F.concat(primaries, of_relations(lambda relation: relation["right_alias"].string))
     starts_connected = F.transform(
         of_relations(lambda relation: relation["left_alias"].string),
@@ -97,7 +101,9 @@ def feature_rules(scope: Json) -> list[Rule]:
     features, aliases = scope["features"], table_aliases(scope)
 
     def is_feature(feature: Json) -> Column:
-        is_described = feature.has_texts("feature_id", "display_name") & feature["feature_role"].is_one_of(FEATURE_ROLES)
+        is_described = feature.has_texts(
+            "feature_id", "display_name"
+        ) & feature["feature_role"].is_one_of(FEATURE_ROLES)
         return is_column(feature, aliases) & is_described
 
     ids = features.each(lambda feature: feature["feature_id"].string)

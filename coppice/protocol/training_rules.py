@@ -75,14 +75,24 @@ def target_rules(request: Json) -> list[Rule]:
 
 
 def _balance_rules(balance: Json, classifies: Column) -> list[Rule]:
-    strategy, amounts, config = balance["strategy"], balance["class_amounts"], balance["oversample_config"]
-    has_amounts = (F.array_size(F.map_keys(amounts.members)) > 0) & amounts.all_members(lambda _, amount: amount.integer >= 1)
+    strategy = balance["strategy"]
+    amounts = balance["class_amounts"]
+    config = balance["oversample_config"]
+    has_amounts = (
+        F.array_size(F.map_keys(amounts.members)) > 0
+    ) & amounts.all_members(lambda _, amount: amount.integer >= 1)
     has_method = config["method"].is_one_of(OVERSAMPLE_METHODS)
     return [
         Rule("balance", balance.field, classifies),
         Rule("balance", strategy.field, strategy.is_one_of(BALANCE_STRATEGIES)),
-        Rule("amounts", amounts.field, F.when(amounts.absent, strategy.string != "CUSTOM_AMOUNT").otherwise(has_amounts)),
-        Rule("oversample", config.field, F.when(strategy.string == "OVERSAMPLE_SMOTE", has_method).otherwise(config.absent)),
+        Rule(
+            "amounts", amounts.field, F.when(amounts.absent, strategy.string != "CUSTOM_AMOUNT").otherwise(has_amounts)
+        ),
+        Rule(
+            "oversample",
+            config.field,
+            F.when(strategy.string == "OVERSAMPLE_SMOTE", has_method).otherwise(config.absent),
+        ),
     ]
 
 
@@ -91,7 +101,9 @@ def sampling_rules(request: Json) -> list[Rule]:
     percent, balance = sampling["sample_ratio"], sampling["class_balance"]
     strategy, stratify = split["strategy"], split["stratify"]
     classifies = request["algorithm.category"].string == "CLASSIFICATION"
-    ratios = [F.when(split[name].absent, default).otherwise(split[name].number) for name, default in DEFAULT_RATIOS.items()]
+    ratios = [
+        F.when(split[name].absent, default).otherwise(split[name].number) for name, default in DEFAULT_RATIOS.items()
+    ]
     is_random = strategy.absent | (strategy.string == "RANDOM")
     return [
         Rule("sample", percent.field, percent.absent | percent.integer.between(1, 99)),
@@ -99,17 +111,24 @@ def sampling_rules(request: Json) -> list[Rule]:
         *only_if(~balance.absent, _balance_rules(balance, classifies)),
         Rule("ratios", split.field, all_of(ratio.between(0, 1) for ratio in ratios) & (F.abs(sum(ratios) - 1) <= 1e-6)),
         Rule("split", strategy.field, is_random | (strategy.string == "TIME_ORDERED")),
-        Rule("split", stratify.field, stratify.absent | ~stratify.boolean | (stratify.boolean & is_random & classifies)),
+        Rule(
+            "split", stratify.field, stratify.absent | ~stratify.boolean | (stratify.boolean & is_random & classifies)
+        ),
     ]
 
 
 def tuning_rules(request: Json) -> list[Rule]:
     mode, auto = request["tuning.mode"], request["tuning.auto_config"]
-    sampler, budget, space, scheduler = auto["sampler.type"], auto["budget"], auto["search_space"], auto["scheduler.type"]
+    sampler = auto["sampler.type"]
+    budget = auto["budget"]
+    space = auto["search_space"]
+    scheduler = auto["scheduler.type"]
 
     def is_listed(name: Column, domain: Json) -> Column:
         kind = translate(name, {name: entry[0] for name, entry in SEARCH_CATALOGUE.items()})
-        limits = translate(name, {name: [float(limit) for limit in entry[1:]] for name, entry in SEARCH_CATALOGUE.items()})
+        limits = translate(
+            name, {name: [float(limit) for limit in entry[1:]] for name, entry in SEARCH_CATALOGUE.items()}
+        )
         low, high = domain["min"].number, domain["max"].number
         is_whole_if_due = (kind != "INT") | ((low % 1 == 0) & (high % 1 == 0))
         return (domain["type"].string == kind) & low.between(limits[0], high) & (high <= limits[1]) & is_whole_if_due
@@ -130,7 +149,9 @@ def tuning_rules(request: Json) -> list[Rule]:
         *only_if(request["algorithm.algorithm_key"].is_one_of(BOOSTED_ALGORITHMS), boosted),
     ]
     return [
-        Rule("mode", mode.field, F.when(mode.string == "MANUAL", auto.absent).when(mode.string == "AUTO", auto.is_object)),
+        Rule(
+            "mode", mode.field, F.when(mode.string == "MANUAL", auto.absent).when(mode.string == "AUTO", auto.is_object)
+        ),
         *only_if(mode.string == "AUTO", automatic),
     ]
 
@@ -151,7 +172,9 @@ def branch_parts(request: Json, group: int = 1) -> Column:
 
 def quota_rules(request: Json) -> list[Rule]:
     """The query must have one limited branch per class quota, each with that class and that amount."""
-    amounts, query, names = class_amounts(request), request["data_query.query"], branch_parts(request)
+    amounts = class_amounts(request)
+    query = request["data_query.query"]
+    names = branch_parts(request)
     params = query["params"].members
     classes = F.transform(names, lambda name: Json(F.try_element_at(params, name)).string)
     all_bound = F.forall(classes, lambda label: label.isNotNull())

@@ -31,14 +31,18 @@ def _optional_objects(request: Json, *fields: str) -> list[Rule]:
 
 
 def _login_rules(source: Json) -> list[Rule]:
-    has_text_logins = source.all_members(lambda name, value: ~name.isin(*_LOGIN_FIELDS) | value.absent | value.string.isNotNull())
+    has_text_logins = source.all_members(
+        lambda name, value: ~name.isin(*_LOGIN_FIELDS) | value.absent | value.string.isNotNull()
+    )
     properties = source["properties"]
     return [Rule("datasource", source.field, has_text_logins & (properties.absent | properties.is_object))]
 
 
 def _data_query_rules(request: Json) -> list[Rule]:
     section, query = request["data_query"], request["data_query.query"]
-    mode, entity, pivot = section["mode"], section["entity_key"], section["timeseries_pivot"]
+    mode = section["mode"]
+    entity = section["entity_key"]
+    pivot = section["timeseries_pivot"]
     is_direct = mode.string == "DIRECT_QUERY"
     needs_no_entity = entity.absent & is_direct & ~holds(F.array_size(request["relations"].items) > 0)
     pivoted = [rule for name in _PIVOT_QUERIES for rule in sources.query_rules(section[name])]
@@ -56,7 +60,9 @@ def _search_detail_rules(auto: Json) -> list[Rule]:
 
     def is_domain(name: Column, domain: Json) -> Column:
         has_scale = domain["scale"].absent | domain["scale"].is_one_of(["LINEAR", "LOG"])
-        is_range = domain["type"].is_one_of(["INT", "FLOAT"]) & (domain["min"].number <= domain["max"].number) & has_scale
+        is_range = (
+            domain["type"].is_one_of(["INT", "FLOAT"]) & (domain["min"].number <= domain["max"].number) & has_scale
+        )
         return is_range | (domain["type"].is_one_of(["ENUM", "BOOL"]) & (F.array_size(domain["choices"].items) > 0))
 
     dimension, least = scheduler["resource_param"], scheduler["min_resource"].number
@@ -73,7 +79,9 @@ def _training_rules(request: Json) -> list[Rule]:
     return [
         *envelope_rules(TRAINING_IDENTITY),
         *training.algorithm_rules(request),
-        *_optional_objects(request, "data_sampling", "data_split", "resource_limits", "feature_engineering", "evaluation"),
+        *_optional_objects(
+            request, "data_sampling", "data_split", "resource_limits", "feature_engineering", "evaluation"
+        ),
         *sources.training_source_rules(request),
         *_login_rules(request["datasource"]),
         *sources.topology_rules(request),
@@ -93,7 +101,10 @@ def _scoring_rules(request: Json) -> list[Rule]:
     prefix = model["storage.prefix"]
     return [
         *envelope_rules(SCORING_IDENTITY),
-        *(Rule("model", model[name].field, model[name].is_text) for name in ("model_id", "version_id", "algorithm_key")),
+        *(
+            Rule("model", model[name].field, model[name].is_text)
+            for name in ("model_id", "version_id", "algorithm_key")
+        ),
         Rule("model", "model.task_type", training.fits_category(model["task_type"], model["algorithm_category"])),
         Rule("model", "model.label_mapping", training.is_label_mapping(model["label_mapping"])),
         Rule("model", "model.storage", model["storage"].is_object & (prefix.absent | sources.is_safe_folder(prefix))),
@@ -126,7 +137,7 @@ def _checked(entries: DataFrame, parameters: Column, field: Column) -> DataFrame
 
 
 def triage(entries: DataFrame) -> DataFrame:
-    """Add each entry's ``digest`` and decoded ``parameters``, and the ``code`` and first ``field`` it is refused for."""
+    """Add each entry's ``digest`` and decoded ``parameters``, and the ``code`` and ``field`` of its refusal."""
     by_kind = (F.when(is_training(), first).otherwise(second) for first, second in zip(_checks(True), _checks(False)))
     return _checked(entries, *by_kind)
 
@@ -172,6 +183,8 @@ def bind_parameters(spark: SparkSession, sql: str, texts: Mapping[str, str], str
     """Decode the placeholders of ``sql`` from ``texts``, refusing missing, unused and ill-typed values."""
     query = Json(F.parse_json(F.lit(json.dumps({"sql": sql, "params": dict(texts)}))))
     decoded = spark.sql("VALUES (0)").select(decoded_parameters(query, F.lit(strict)).alias("parameters"))
-    parameters, are_valid = decoded.select("parameters", sources.parameter_rule(query, F.col("parameters")).passes).first()
+    parameters, are_valid = decoded.select(
+        "parameters", sources.parameter_rule(query, F.col("parameters")).passes
+    ).first()
     require(are_valid, "query.params: a value is missing, unused or not of its declared type")
     return parameter_values(parameters)

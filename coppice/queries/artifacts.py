@@ -24,7 +24,8 @@ def build_manifest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, store_dir: str | None = None
 ) -> DataFrame:
     """The files of every staged export. Whole exports get one of the ``manifests``, the others a row in ``failed``."""
-    folder, store = output_folder(spark, output_dir), _store(spark, data_dir, store_dir)
+    folder = output_folder(spark, output_dir)
+    store = _store(spark, data_dir, store_dir)
     staged = files.export_files(store)
     (folder / "manifests").save(files.export_manifests(staged))
     (folder / "failed").save(files.failed_exports(staged, store))

@@ -7,14 +7,16 @@ parts AS (
     SELECT bundle_id, storage_prefix, unnest(artifacts) AS part, unnest(range(len(artifacts)))::INT AS artifact_no
     FROM bundles),
 choices AS (
-    SELECT *, unnest(part.alternatives) AS choice, unnest(range(len(part.alternatives)))::INT AS alternative_no FROM parts),
+    SELECT *, unnest(part.alternatives) AS choice, unnest(range(len(part.alternatives)))::INT AS alternative_no
+    FROM parts),
 files AS (SELECT *, unnest(choice.files) AS file, unnest(range(len(choice.files)))::INT AS file_no FROM choices)"""
 
 FILE_VERDICTS = f"""
 WITH {_NESTING}
 SELECT bundle_id, artifact_no, alternative_no, file_no, file.path AS path, octet_length(content) AS actual_size,
     CASE WHEN content IS NULL THEN 'NOT_FOUND'
-        WHEN file.size = actual_size AND file.hash[:7] = 'sha256:' AND lower(file.hash[8:]) = sha256(content) THEN 'FOUND'
+        WHEN file.size = actual_size AND file.hash[:7] = 'sha256:' AND lower(file.hash[8:]) = sha256(content)
+            THEN 'FOUND'
         ELSE 'CORRUPTED' END AS status
 FROM files LEFT JOIN stored_files ON file_path = storage_prefix || file.path"""
 
@@ -39,14 +41,17 @@ found AS (
         QUALIFY count(*) OVER (PARTITION BY bundle_id, artifact_no, choice.format) > 1
         OR (choice.format IN ('onnx', 'ubj', 'pickle', 'checkpoint')) IS NOT TRUE
     UNION SELECT bundle_id, 'path' FROM files QUALIFY count(*) OVER (PARTITION BY bundle_id, file.path) > 1
-        OR (regexp_matches(file.path, '[:\\]') OR list_has_any(string_split(file.path, '/'), ['', '.', '..'])) IS NOT FALSE
+        OR (regexp_matches(file.path, '[:\\]')
+            OR list_has_any(string_split(file.path, '/'), ['', '.', '..'])) IS NOT FALSE
     UNION SELECT bundle_id, 'size' FROM files WHERE (file.size >= 0) IS NOT TRUE
-    UNION SELECT bundle_id, 'hash' FROM files WHERE regexp_full_match(file.hash, 'sha256:[0-9a-fA-F]{{64}}') IS NOT TRUE)
+    UNION SELECT bundle_id, 'hash' FROM files
+        WHERE regexp_full_match(file.hash, 'sha256:[0-9a-fA-F]{{64}}') IS NOT TRUE)
 SELECT bundle_id, coalesce(listed, []) AS problems, CASE
     WHEN listed IS NOT NULL THEN 'INVALID_PAYLOAD'
     WHEN [a.name FOR a IN artifacts IF a.required OR a.name = 'model_weights'] != ['model_weights']
         THEN 'MODEL_FORMAT_UNSUPPORTED' ELSE 'OK' END AS verdict
-FROM bundles LEFT JOIN (SELECT bundle_id, list(problem ORDER BY problem) AS listed FROM found GROUP BY ALL) USING (bundle_id)"""
+FROM bundles LEFT JOIN (SELECT bundle_id, list(problem ORDER BY problem) AS listed FROM found GROUP BY ALL)
+    USING (bundle_id)"""
 
 
 def _choice(purpose: str, preferred: str) -> str:

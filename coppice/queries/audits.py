@@ -36,7 +36,8 @@ def audit_results_job(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def audit_feature_echo(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run, how many stored rows echo the features of their own entity's source row, and why the others don't."""
-    runs, registry = _local_runs(spark, data_dir), Registry.in_folder(spark, data_dir)
+    runs = _local_runs(spark, data_dir)
+    registry = Registry.in_folder(spark, data_dir)
     return against_source.echo_faults(runs, _results(spark, data_dir), source_rows(spark, data_dir), registry)
 
 
@@ -69,7 +70,8 @@ def audit_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ended run, whether the row counts that it reported are those of its input and its stored rows."""
-    runs, events = _local_runs(spark, data_dir), read_table(spark, data_dir, "run_events")
+    runs = _local_runs(spark, data_dir)
+    events = read_table(spark, data_dir, "run_events")
     return against_source.count_reconciliation(runs, events, _results(spark, data_dir), source_rows(spark, data_dir))
 
 
@@ -104,7 +106,8 @@ def acceptance_report_job(spark: SparkSession, data_dir: str, output_dir: str |
 
     ``failing_runs`` gets the reasons, and ``summary`` the overall totals, job status counts and phases seen as JSON.
     """
-    folder, events = output_folder(spark, output_dir), read_table(spark, data_dir, "run_events")
+    folder = output_folder(spark, output_dir)
+    events = read_table(spark, data_dir, "run_events")
     judged = checkpoint(run_records.judge_runs(read_table(spark, data_dir, "runs"), events))
     (folder / "failing_runs").save(judged.where(~F.col("passed")).select("op_id", "tenant_id", "op_type", "reasons"))
     run_records.acceptance_summary(judged, events).write.json((folder / "summary").path)

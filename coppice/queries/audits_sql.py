@@ -29,7 +29,8 @@ entities AS (
         UNION ALL SELECT op_id, entity_id, 0, 0, 1 FROM judged WHERE is_wrong
         UNION ALL SELECT op_id, NULL, 0, 0, 0 FROM local_runs)
     GROUP BY op_id, entity_id)
-SELECT op_id, sum(d)::BIGINT AS due_rows, sum(s)::BIGINT AS stored_rows, sum(greatest(d - s, 0))::BIGINT AS missing_rows,
+SELECT op_id, sum(d)::BIGINT AS due_rows, sum(s)::BIGINT AS stored_rows,
+    sum(greatest(d - s, 0))::BIGINT AS missing_rows,
     sum(greatest(s - d, 0))::BIGINT AS surplus_rows, sum(w)::BIGINT AS wrong_rows,
     missing_rows + surplus_rows + wrong_rows = 0 AS passed
 FROM entities JOIN runs USING (op_id) WHERE job_status = 'SUCCEEDED' GROUP BY op_id"""
@@ -126,7 +127,8 @@ FROM (
 ENTITY_DIFFERENCES = f"""
 WITH {MODELS}, {LOCAL_RUNS}
 SELECT op_id, entity_id,
-    CASE WHEN input_rows = 0 THEN 'unexpected' WHEN stored_rows < input_rows THEN 'missing' ELSE 'duplicate' END AS kind,
+    CASE WHEN input_rows = 0 THEN 'unexpected' WHEN stored_rows < input_rows
+        THEN 'missing' ELSE 'duplicate' END AS kind,
     input_rows, stored_rows
 FROM (
     SELECT op_id, entity_id, coalesce(i.n, 0) AS input_rows, coalesce(s.n, 0) AS stored_rows
@@ -138,8 +140,10 @@ THRESHOLD_MONOTONY = f"""
 WITH {MODELS}, {LOCAL_RUNS},
 counted AS (
     SELECT op_id, model_ref, account_id, stat_month, threshold,
-        (SELECT count(*) FROM stored s WHERE s.op_id = r.op_id AND pred_label = labels[positive_code + 1]) AS positive_rows
-    FROM local_runs r WHERE job_status = 'SUCCEEDED' AND is_binary AND filter_mode IS NULL AND threshold BETWEEN 0 AND 1)
+        (SELECT count(*) FROM stored s WHERE s.op_id = r.op_id
+            AND pred_label = labels[positive_code + 1]) AS positive_rows
+    FROM local_runs r WHERE job_status = 'SUCCEEDED' AND is_binary AND filter_mode IS NULL AND threshold BETWEEN 0
+        AND 1)
 SELECT a.op_id, a.threshold, a.positive_rows,
     min(b.positive_rows) FILTER (b.threshold < a.threshold) AS lower_positive_rows,
     (a.positive_rows > lower_positive_rows) IS NOT TRUE AS monotone
@@ -163,7 +167,8 @@ _MARKER_LINES = ", ".join(
 
 LOG_EVIDENCE = rf"""
 SELECT op_id, {_MARKER_LINES}, regexp_extract_all(log, '\binput_bytes=(\d{{1,18}})\b', 1)::BIGINT[] AS input_bytes,
-    (job_status != 'PENDING') IS TRUE AND len(module_lines) * len(input_lines) * len(cluster_lines) = 0 AS evidence_missing
+    (job_status != 'PENDING') IS TRUE
+        AND len(module_lines) * len(input_lines) * len(cluster_lines) = 0 AS evidence_missing
 FROM (SELECT *, coalesce(driver_log, '') AS log, string_split(log, chr(10)) AS lines FROM runs)"""
 
 SECRET_LEAKS = f"""
@@ -187,5 +192,6 @@ judged AS (
     FROM runs LEFT JOIN endings USING (op_id))
 SELECT tenant_id, op_type, count(*) AS run_count, count(*) FILTER (passes) AS passed_runs,
     count(*) - count(job_status) AS unsubmitted_runs, {_reported("sample_rows.total")} AS trained_rows,
-    {_reported("processed_rows")} AS processed_rows, {_reported("result_rows")} AS written_rows, bool_and(passes) AS passed
+    {_reported("processed_rows")} AS processed_rows, {_reported("result_rows")} AS written_rows,
+    bool_and(passes) AS passed
 FROM judged GROUP BY ALL"""

@@ -17,7 +17,8 @@ _CONFUSION = """
 _CLASS_SCORES = """
     tp / nullif(tp + fp, 0) AS precision_score, tp / nullif(tp + fn, 0) AS recall_score,
     2 * tp / nullif(2 * tp + fp + fn, 0) AS f1_score"""
-_RANK_SUM_AUC = "(sum(mid_rank) FILTER (is_positive) - (tp + fn) * (tp + fn + 1) / 2) / nullif((tp + fn) * (fp + tn), 0)"
+_RANK_SUM_AUC = """
+    (sum(mid_rank) FILTER (is_positive) - (tp + fn) * (tp + fn + 1) / 2) / nullif((tp + fn) * (fp + tn), 0)"""
 _LOG_LOSS = "avg(-ln(greatest(probabilities[label_code + 1], 1e-15)))"
 
 
@@ -78,5 +79,6 @@ SELECT *, tp / nullif(max(tp) OVER (), 0) AS tpr, fp / nullif(max(fp) OVER (), 0
 THRESHOLD_SWEEP = f"""
 WITH RECURSIVE {_labelled("model_ref = 'loyal-v2'", "churn")}
 SELECT step_no, step_no / 20 AS threshold, {_CONFUSION}, {_CLASS_SCORES}
-FROM (SELECT *, score >= step_no / 20 AS says_positive FROM (SELECT *, unnest(range(1, 20))::INT AS step_no FROM labelled))
+FROM (SELECT *, score >= step_no / 20 AS says_positive
+    FROM (SELECT *, unnest(range(1, 20))::INT AS step_no FROM labelled))
 GROUP BY step_no"""

@@ -25,7 +25,9 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "run_events")
 
 
-def _follow(spark: SparkSession, data_dir: str, output_dir: str | None, follow: Callable[..., FollowedTable]) -> DataFrame:
+def _follow(
+    spark: SparkSession, data_dir: str, output_dir: str | None, follow: Callable[..., FollowedTable]
+) -> DataFrame:
     root = output_folder(spark, output_dir)
     events = stream_table(spark, data_dir, "run_events", schemas.RUN_EVENTS)
     return follow(events, folder=root / "table", state=root / "state").caught_up()

@@ -51,7 +51,13 @@ def fit_apply_treatments(
 ) -> DataFrame:
     """One month's rows, treated by a saved preprocessor that was fitted on the earlier months alone."""
     defaults = {"default_missing_value_strategy": "MEAN", "default_scaling_method": "STANDARD"}
-    overrides = {"f9": {}, "f10": {}, "f12": {"scaling_method": "NONE"}, "f13": {}, "tariff": {"encoding_method": "ONE_HOT"}}
+    overrides = {
+        "f9": {},
+        "f10": {},
+        "f12": {"scaling_method": "NONE"},
+        "f13": {},
+        "tariff": {"encoding_method": "ONE_HOT"},
+    }
     treatments = {name: Treatment.resolve(defaults, own) for name, own in overrides.items()}
     rows = source_rows(spark, data_dir).select("row_id", "stat_month", *treatments)
     preprocessor = _saved_preprocessor(rows.where(F.col("stat_month") < month), treatments, output_dir)

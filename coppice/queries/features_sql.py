@@ -12,7 +12,8 @@ def _filled(name: str, table: str = "feature_rows") -> str:
 
 
 def _scaled(name: str, table: str = "feature_rows", missing: str = "NULL") -> str:
-    mean, deviation = _statistic("avg", name, table), _statistic("stddev_pop", name, table)
+    mean = _statistic("avg", name, table)
+    deviation = _statistic("stddev_pop", name, table)
     return f"if(isfinite({name}), coalesce(({name} - {mean}) / nullif({deviation}, 0), 0), {missing}) AS {name}"
 
 

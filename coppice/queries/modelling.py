@@ -33,6 +33,7 @@ _ROUND_METRICS = (
     "round_no int, train_rows bigint, validation_rows bigint, progress_percent double, train_loss double, "
     "validation_loss double, validation_auc double"
 )
+_TRIAL_OUTCOME = "train_rows bigint, validation_rows bigint, validation_loss double, is_best boolean"
 
 
 def _churn_model(boosted: Boosted, version_id: str) -> Model:
@@ -51,7 +52,8 @@ def boosting_early_stop(spark: SparkSession, data_dir: str, output_dir: str | No
 
     Each one's metrics are appended to ``round_metrics`` as it ends, and ``model`` is saved as of the best.
     """
-    folder, data = output_folder(spark, output_dir), _churn_training_set(spark, data_dir)
+    folder = output_folder(spark, output_dir)
+    data = _churn_training_set(spark, data_dir)
     params = BoostingParams(100, max_depth=4, learning_rate=0.5, early_stopping_rounds=3).limited_to(30)
     table = AppendTable(folder / "round_metrics", _ROUND_METRICS, "json")
 
@@ -75,7 +77,8 @@ def boosting_early_stop(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def boosting_resume(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stop boosting after four of eight trees, and let a new run finish from the checkpoint in ``checkpoints``."""
-    folder, rows = output_folder(spark, output_dir) / "checkpoints", churn_entities(spark, data_dir)
+    folder = output_folder(spark, output_dir) / "checkpoints"
+    rows = churn_entities(spark, data_dir)
     examples = with_features(rows, MEASURES).withColumn(PART, F.lit(0))
 
     def run_until(trees: int) -> Model:
@@ -91,14 +94,18 @@ def boosting_resume(spark: SparkSession, data_dir: str, output_dir: str | None =
     return rows.selectExpr("entity_id", "label AS label_code", "checkpoint_probability", "probability")
 
 
-def _tune(spark: SparkSession, data_dir: str, points: Iterable[Point], budget: Budget, output_dir: str | None) -> DataFrame:
+def _tune(
+    spark: SparkSession, data_dir: str, points: Iterable[Point], budget: Budget, output_dir: str | None
+) -> DataFrame:
     """Search with six trees per trial; write ``trials`` and the best trial's ``model``."""
-    folder, data = output_folder(spark, output_dir), _churn_training_set(spark, data_dir)
+    folder = output_folder(spark, output_dir)
+    data = _churn_training_set(spark, data_dir)
     found = search(partial(boost, data), BoostingParams(n_estimators=6), points, budget)
     publish_model(_churn_model(found.model, "tuned"), folder / "model")
-    parameters = ", ".join(f"{name} {'int' if type(value) is int else 'double'}" for name, value in found.best.point.items())
-    schema = f"trial_no int, {parameters}, train_rows bigint, validation_rows bigint, validation_loss double, is_best boolean"
-    table = AppendTable(folder / "trials", schema, "json")
+    parameters = ", ".join(
+        f"{name} {'int' if type(value) is int else 'double'}" for name, value in found.best.point.items()
+    )
+    table = AppendTable(folder / "trials", f"trial_no int, {parameters}, {_TRIAL_OUTCOME}", "json")
     for trial in found.trials:
         sizes = data.rows_in([0]), data.rows_in([1])
         values = (trial.trial_no, *trial.point.values(), *sizes, trial.validation_loss, trial is found.best)
@@ -126,7 +133,8 @@ def tune_random(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 def cross_validate(spark: SparkSession, data_dir: str, output_dir: str | None = None, folds: int = 5) -> DataFrame:
     """Every entity's probability of leaving by a model that never saw its fold; ``folds.json`` gets their metrics."""
-    folder, folded = output_folder(spark, output_dir), assign_folds(churn_entities(spark, data_dir), "entity_id", folds)
+    folder = output_folder(spark, output_dir)
+    folded = assign_folds(churn_entities(spark, data_dir), "entity_id", folds)
     params = BoostingParams(5, max_depth=3, learning_rate=0.3)
     fitted = fit_folds(with_features(folded, MEASURES), "entity_id", _CHURN, len(MEASURES), folds, params)
     models = [_churn_model(boosted, f"fold-{fold}") for fold, boosted in enumerate(fitted)]
@@ -143,7 +151,9 @@ def cross_validate(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def _fit_mllib(
-    train: DataFrame, task: Task, features: Sequence[str], treatment: Treatment | None, algorithm: str, settings: Mapping
+    train: DataFrame, task: Task, features: Sequence[
+        str
+    ], treatment: Treatment | None, algorithm: str, settings: Mapping
 ) -> Model:
     preprocessor = treatment and fit_preprocessor(train, dict.fromkeys(features, treatment))
     examples = with_features(train, features, preprocessor)
@@ -154,7 +164,8 @@ def _fit_mllib(
 
 def _forest(rows: DataFrame, task: Task, algorithm: str, output_dir: str | None) -> DataFrame:
     """Fit 20 trees on the train split with means for missing values; write ``model`` and ``test_metrics.json``."""
-    folder, split = output_folder(rows.sparkSession, output_dir), split_at_random(rows, "entity_id")
+    folder = output_folder(rows.sparkSession, output_dir)
+    split = split_at_random(rows, "entity_id")
     settings = {"n_estimators": 20, "max_depth": 6, "max_features": "0.5"}
     model = _fit_mllib(split.where(F.col(SPLIT) == TRAIN), task, MEASURES, Treatment(fill=True), algorithm, settings)
     publish_model(model, folder / "model")
@@ -184,7 +195,9 @@ def train_logistic(spark: SparkSession, data_dir: str, output_dir: str | None =
     model = _fit_mllib(rows, _CHURN, features, standardised, "logistic_regression", {"reg_lambda": 0.01})
     publish_model(model, output_folder(spark, output_dir) / "model")
     (fitted,) = model.learner.stages
-    terms = F.map_from_arrays(F.lit(["intercept", *features]), F.lit([fitted.intercept, *fitted.coefficients.toArray().tolist()]))
+    terms = F.map_from_arrays(
+        F.lit(["intercept", *features]), F.lit([fitted.intercept, *fitted.coefficients.toArray().tolist()])
+    )
     return spark.range(1).select(F.explode(terms).alias("term", "coefficient"))
 
 

@@ -35,7 +35,9 @@ TARGET_MONTH = "202506"
 _log = logging.getLogger(__name__)
 
 
-def _extract(spark: SparkSession, data_dir: str, sql: str, params: dict[str, str], declared: dict[str, str]) -> DataFrame:
+def _extract(
+    spark: SparkSession, data_dir: str, sql: str, params: dict[str, str], declared: dict[str, str]
+) -> DataFrame:
     """The source rows that a request's query selects. Its select list must give the ``declared`` result names."""
     columns = [DeclaredColumn(*names) for names in declared.items()]
     whole = Read.of_tables(Source([SOURCE], "entity_id").scope())
@@ -51,7 +53,9 @@ def prepare_training_set(
     Good rows are written to ``training_set``. Entities with a null or unknown label go to ``quarantine`` without
     that label, or fail the job if it is ``strict``. Both are returned, told apart by ``problem``.
     """
-    declared = {"entity_id": "t0__entity_id"} | {f"t0__{name}": f"t0__{name}" for name in ("f1", "f2", "f10", "f11", "tier")}
+    declared = {"entity_id": "t0__entity_id"} | {
+        f"t0__{name}": f"t0__{name}" for name in ("f1", "f2", "f10", "f11", "tier")
+    }
     sql = """
         SELECT entity_id, f1 AS t0__f1, f2 AS t0__f2, f10 AS t0__f10, f11 AS t0__f11, tier AS t0__tier
         FROM feature_rows WHERE stat_month >= {month:String} AND tariff != {tariff:String} AND f9 < {cap:Float64}

@@ -124,7 +124,8 @@ SELECT entry_id, {_first_failing(_TOPOLOGY_CHECKS)} AS problem FROM trees"""
 
 
 def _is_column(doc: str) -> str:
-    return f"""{_text("result_column", doc)} AND {_text("origin.column_name", doc)} AND {_text("origin.column_type", doc)}
+    return f"""{_text("result_column", doc)} AND {_text("origin.column_name", doc)}
+        AND {_text("origin.column_type", doc)}
     AND list_contains(aliases, {string("origin.table_alias", doc)})"""
 
 
@@ -147,10 +148,12 @@ _TARGET_CHECKS = {
 FEATURE_PROBLEMS = f"""
 WITH {_REQUESTS}
 SELECT entry_id,
-    coalesce({_first_failing(_FEATURE_CHECKS)}, if(category = 'CLUSTERING', NULL, {_first_failing(_TARGET_CHECKS)})) AS problem
+    coalesce({_first_failing(_FEATURE_CHECKS)},
+    if(category = 'CLUSTERING', NULL, {_first_failing(_TARGET_CHECKS)})) AS problem
 FROM (
     SELECT *, json_extract(doc, '$.target') AS target, {string("algorithm.category")} AS category,
-        {_names("target.label_mapping")} AS labels, [{string("table_alias", "t")} FOR t IN {_items("tables")}] AS aliases,
+        {_names("target.label_mapping")} AS labels, [{string("table_alias", "t")} FOR t
+            IN {_items("tables")}] AS aliases,
         [{string("feature_id", "f")} FOR f IN {_items("features")}] AS ids,
         [{string("result_column", "f")} FOR f IN {_items("features")}] AS results
     FROM training)"""
@@ -167,7 +170,8 @@ _SAMPLING_CHECKS = {
     "amounts": f"""if({_absent(f"{_BALANCE}.class_amounts")}, balancing IS DISTINCT FROM 'CUSTOM_AMOUNT',
         len(amounts) > 0 AND {_each("amounts", integer("", "item") + " >= 1")})""",
     "oversample": f"""if(balancing = 'OVERSAMPLE_SMOTE',
-        {string(f"{_BALANCE}.oversample_config.method")} IN ('SMOTE', 'RANDOM_OVERSAMPLE', 'ADASYN', 'BORDERLINE_SMOTE'),
+        {string(f"{_BALANCE}.oversample_config.method")}
+            IN ('SMOTE', 'RANDOM_OVERSAMPLE', 'ADASYN', 'BORDERLINE_SMOTE'),
         {_absent(f"{_BALANCE}.oversample_config")})""",
     "ratios": f"{_each('ratios', 'item BETWEEN 0 AND 1')} AND abs(list_sum(ratios) - 1) <= 1e-6",
     "split": f"""splitting IN ('RANDOM', 'TIME_ORDERED') AND ({_absent("data_split.stratify")} OR stratify = 'false'
@@ -225,19 +229,23 @@ quotas AS (
 
 
 def _branches(group: int) -> str:
-    return rf"regexp_extract_all(coalesce({string('data_query.query.sql')}, ''), '{_PLACEHOLDER}\s+(?i:LIMIT)\s+(\d+)', {group})"
+    branch = rf"{_PLACEHOLDER}\s+(?i:LIMIT)\s+(\d+)"
+    return f"regexp_extract_all(coalesce({string('data_query.query.sql')}, ''), '{branch}', {group})"
 
 
 _QUOTA_CHECKS = {
     "branches": "len(names) = len(labels)",
     "parameters": "list_unique(names) = len(names) AND list_count(classes) = len(names) AND list_has_all(names, given)",
     "classes": "list_sort(classes) = list_sort(labels)",
-    "limits": _each("list_zip(classes, limits)", "amounts[list_position(labels, item[1])] = try_cast(item[2] AS BIGINT)"),
+    "limits": _each(
+        "list_zip(classes, limits)", "amounts[list_position(labels, item[1])] = try_cast(item[2] AS BIGINT)"
+    ),
 }
 
 QUOTA_PROBLEMS = f"""
 WITH {_QUOTAS}
-SELECT entry_id, len(labels)::INT AS class_count, len(names)::INT AS branch_count, {_first_failing(_QUOTA_CHECKS)} AS problem
+SELECT entry_id, len(labels)::INT AS class_count, len(names)::INT AS branch_count,
+    {_first_failing(_QUOTA_CHECKS)} AS problem
 FROM (
     SELECT *, [texts[list_position(given, name)] FOR name IN names] AS classes
     FROM (
@@ -261,7 +269,8 @@ FROM wanted LEFT JOIN sizes USING (target, class_label) WHERE target IN ('churn'
 DECODED_PARAMETERS = rf"""
 WITH RECURSIVE {_REQUESTS},
 placeholders AS (
-    SELECT DISTINCT entry_id, is_loose, doc, unnest(regexp_extract_all({string("sql")}, '{_PLACEHOLDER}', 1)) AS param_name,
+    SELECT DISTINCT entry_id, is_loose, doc,
+        unnest(regexp_extract_all({string("sql")}, '{_PLACEHOLDER}', 1)) AS param_name,
         unnest(regexp_extract_all({string("sql")}, '{_PLACEHOLDER}', 2)) AS param_type
     FROM (
         SELECT entry_id, op_type = 'training' AS is_loose,
@@ -295,7 +304,8 @@ FROM decoded"""
 _MODEL_CHECKS = {
     "NO_MODEL": "model_ref IS NOT NULL",
     "TASK": f"{string('model.task_type')} = task_type",
-    "CLASSES": f"is_regression OR len({_names('model.label_mapping')}) = 0 OR {_are_codes('model.label_mapping', 'len(labels)')}",
+    "CLASSES": f"""is_regression OR len({_names("model.label_mapping")}) = 0
+        OR {_are_codes("model.label_mapping", "len(labels)")}""",
     "FEATURES": "list_sort(results) = list_sort(feature_names)",
     "COLUMNS": _each(f"origins || [{string('input.entity_key.origin.column_name')}]", "list_contains(known, item)"),
 }

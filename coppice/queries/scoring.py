@@ -33,9 +33,17 @@ def run_scoring_request(service: Service, request: dict) -> DataFrame:
 def _score(service: Service, execution_id: str, model_ref: str, *filters: Filter, **options) -> DataFrame:
     """Score the filtered source with a registered model, on behalf of the model's tenant."""
     model = service.registry.versions.where(F.col("model_ref") == model_ref).first()
-    version, source = (model.model_id, model.version_id), Source([SOURCE], "entity_id", filters)
+    version = (model.model_id, model.version_id)
+    source = Source([SOURCE], "entity_id", filters)
     request = scoring_request(
-        execution_id, version, model.task_type, source, model.feature_names, RESULT_TABLE, tenant_id=model.tenant_id, **options
+        execution_id,
+        version,
+        model.task_type,
+        source,
+        model.feature_names,
+        RESULT_TABLE,
+        tenant_id=model.tenant_id,
+        **options,
     )
     return run_scoring_request(service, request)
 
@@ -76,7 +84,8 @@ def score_explained_job(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def score_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score source files for churn as they are loaded. With the same ``output_dir`` it goes on where it stopped."""
-    folder, model = output_folder(spark, output_dir), Registry.in_folder(spark, data_dir).load("churn", "v3")
+    folder = output_folder(spark, output_dir)
+    model = Registry.in_folder(spark, data_dir).load("churn", "v3")
     rows = stream_table(spark, data_dir, SOURCE, schemas.FEATURE_ROWS)
     scores = folder / "scores"
     catch_up(append_scores(rows, "row_id", "entity_id", model, RunOptions(threshold=0.5), scores, folder / "state"))
@@ -112,7 +121,9 @@ def _contributions(spark: SparkSession, data_dir: str, version: tuple[str, str],
     """One row per source row and model feature."""
     model = Registry.in_folder(spark, data_dir).load(*version)
     explained = explain(spread(source_rows(spark, data_dir).select("row_id", *model.input_names)), [model], F.lit(mode))
-    per_row = explained.select("row_id", "explanation.*").withColumn("class_label", label_of(F.col("class_code"), [model]))
+    per_row = explained.select("row_id", "explanation.*").withColumn(
+        "class_label", label_of(F.col("class_code"), [model])
+    )
     return per_row.select("*", F.posexplode("shap_values").alias("position", "shap_value")).select(
         "row_id",
         F.lit(list(model.feature_names))[F.col("position")].alias("feature_name"),

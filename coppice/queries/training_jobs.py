@@ -60,15 +60,20 @@ def _churn_request(job_id: str, source: Source, features: Sequence[str], rounds:
 
 def train_binary_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train a churn model on all features since February. Per entity: its split, label and probability of leaving."""
-    request = _churn_request("train-binary", _source(Filter("stat_month", ">=", ("202502",)), HAS_CHURN_LABEL), FEATURES, 20)
+    request = _churn_request(
+        "train-binary", _source(Filter("stat_month", ">=", ("202502",)), HAS_CHURN_LABEL), FEATURES, 20
+    )
     return _with_probability_of(1, _train(local_service(spark, data_dir, output_dir), request))
 
 
 def train_multiclass_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train a tier model on the measures. Per entity: its split, label, class probabilities and predicted tier."""
-    source, target = _source(Filter("tier", "IN", TIER_LABELS)), Target("tier", MULTICLASS, TIER_LABELS)
+    source = _source(Filter("tier", "IN", TIER_LABELS))
+    target = Target("tier", MULTICLASS, TIER_LABELS)
     report = {"primary_metric": "accuracy"}
-    request = training_request("train-multiclass", ("tier", "v3"), source, MEASURES, target, _shallow_trees(10), evaluation=report)
+    request = training_request(
+        "train-multiclass", ("tier", "v3"), source, MEASURES, target, _shallow_trees(10), evaluation=report
+    )
     label = F.lit(list(TIER_LABELS))[F.col("pred_code")].alias("pred_label")
     scored = _train(local_service(spark, data_dir, output_dir), request)
     return scored.select("entity_id", SPLIT, F.col("label").alias("label_code"), "probabilities", label)
@@ -83,18 +88,26 @@ def train_regression_job(spark: SparkSession, data_dir: str, output_dir: str | N
     )
     sections = {"data_split": {"strategy": "TIME_ORDERED"}, "evaluation": {"primary_metric": "rmse"}}
     target = Target("next_spend", REGRESSION)
-    request = training_request("train-regression", ("spend", "v3"), source, FEATURES, target, _shallow_trees(20), **sections)
+    request = training_request(
+        "train-regression", ("spend", "v3"), source, FEATURES, target, _shallow_trees(20), **sections
+    )
     scored = _train(local_service(spark, data_dir, output_dir), request)
     return scored.selectExpr("entity_id", SPLIT, "label AS next_spend", "margin AS prediction")
 
 
 def train_balanced_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train on all fraud cases and four times as many honest entities. The probability is that of being honest."""
-    firsts = first_per_entity(source_rows(spark, data_dir).select("entity_id", "row_id", "fraud"), "entity_id", "row_id")
+    firsts = first_per_entity(
+        source_rows(spark, data_dir).select("entity_id", "row_id", "fraud"), "entity_id", "row_id"
+    )
     cases = firsts.where(F.col("fraud") == 1).count()
-    target, sections = Target("fraud", BINARY, positive_label=0), {"evaluation": _BINARY_REPORT}
+    target = Target("fraud", BINARY, positive_label=0)
+    sections = {"evaluation": _BINARY_REPORT}
     request = training_request(
-        "train-balanced", ("fraud", "v2"), _source(), MEASURES, target, _shallow_trees(10), quotas={0: 4 * cases, 1: cases}, **sections
+        "train-balanced", ("fraud", "v2"), _source(), MEASURES, target, _shallow_trees(10), quotas={
+            0: 4 * cases,
+            1: cases,
+        }, **sections
     )
     return _with_probability_of(0, _train(local_service(spark, data_dir, output_dir), request))
 
@@ -135,8 +148,13 @@ def train_publish_score_job(
 ) -> DataFrame:
     """Train and publish a churn model on earlier months, then score ``month`` from the published files alone."""
     service = local_service(spark, data_dir, output_dir)
-    _train(service, _churn_request("train-past", _source(Filter("stat_month", "<", (month,)), HAS_CHURN_LABEL), MEASURES, 10))
+    _train(
+        service,
+        _churn_request("train-past", _source(Filter("stat_month", "<", (month,)), HAS_CHURN_LABEL), MEASURES, 10),
+    )
     newest = _source(Filter("stat_month", "=", (month,)))
-    request = scoring_request("train-then-score", ("churn", "v4"), BINARY, newest, MEASURES, RESULT_TABLE, decision_threshold=0.5)
+    request = scoring_request(
+        "train-then-score", ("churn", "v4"), BINARY, newest, MEASURES, RESULT_TABLE, decision_threshold=0.5
+    )
     results = run_scoring_request(service, request)
     return results.select("entity_id", "pred_label", "pred_probability", "execution_id", "model_id", "version_id")

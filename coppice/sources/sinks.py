@@ -27,7 +27,11 @@ def conform(rows: DataFrame, schema: StructType | str) -> DataFrame:
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """No rows, in a form that the optimizer knows to be empty."""
-    return spark.range(1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in _struct(schema))).limit(0)
+    return (
+        spark.range(1)
+        .select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in _struct(schema)))
+        .limit(0)
+    )
 
 
 class AppendTable:

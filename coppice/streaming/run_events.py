@@ -40,7 +40,8 @@ def follow_reported_fields(events: DataFrame, folder: Location, state: Location)
 
 def follow_public_log(events: DataFrame, folder: Location, state: Location) -> FollowedTable:
     """Each run's public events, numbered from 1 and with their envelopes. Nothing follows a run's ending."""
-    table, typed = UpsertTable(folder, PUBLIC_LOG, EVENT_KEY), public_log.publishable_events(events)
+    table = UpsertTable(folder, PUBLIC_LOG, EVENT_KEY)
+    typed = public_log.publishable_events(events)
     history = RunHistory(state, typed, public_log.CARRIED, [public_log.COUNTED])
 
     def step(arrived: DataFrame, batch: int) -> None:
@@ -54,7 +55,8 @@ def follow_public_log(events: DataFrame, folder: Location, state: Location) -> F
 
 def follow_run_status(events: DataFrame, folder: Location, state: Location) -> FollowedTable:
     """One row per run with its state and the newest known value of every progress field."""
-    table, typed = UpsertTable(folder, RUN_STATUS, ["op_id"]), typed_events(events, progress_fields)
+    table = UpsertTable(folder, RUN_STATUS, ["op_id"])
+    typed = typed_events(events, progress_fields)
     history = RunHistory(state, typed, PROGRESS_FIELDS)
 
     def step(arrived: DataFrame, batch: int) -> None:
@@ -97,7 +99,8 @@ def follow_progress(
 
 def follow_cancellations(events: DataFrame, read_runs: TableReader, folder: Location, state: Location) -> FollowedTable:
     """Where each cancel marker takes effect. Runs are read anew per batch, and a new marker replays its run."""
-    table, unknown = UpsertTable(folder, CANCELLATIONS, ["op_id"]), F.lit(None).cast("bigint")
+    table = UpsertTable(folder, CANCELLATIONS, ["op_id"])
+    unknown = F.lit(None).cast("bigint")
     typed = typed_events(events).withColumn("stop_event_id", unknown)
     history = RunHistory(state, typed, ["stop_event_id"])
     known_markers = UpsertTable(state / "markers", "op_id string, cancel_ms bigint", ["op_id"])
@@ -116,7 +119,7 @@ def follow_cancellations(events: DataFrame, read_runs: TableReader, folder: Loca
 
 
 def follow_timeouts(events: DataFrame, read_runs: TableReader, folder: Location, state: Location) -> FollowedTable:
-    """The runs that missed their deadline by the events' own clock. A timely ending that arrives late clears its run."""
+    """The runs that missed their deadline by the events' own clock. A timely ending clears a run, however late."""
     table = UpsertTable(folder, TIMEOUTS, ["op_id"])
     times = events.groupBy("op_id").agg(ending("ts_ms")["ts_ms"].alias("ended_ms"), F.max("ts_ms").alias("latest_ms"))
     known_times = UpsertTable(state / "times", times.schema, ["op_id"])

@@ -29,7 +29,8 @@ def training_set(spark, values, labels, task, order=None, bins=256):
 
 
 def same_trees(first, second):
-    return first.ensemble.base_margins == second.ensemble.base_margins and first.ensemble.to_table() == second.ensemble.to_table()
+    one, other = first.ensemble, second.ensemble
+    return one.base_margins == other.base_margins and one.to_table() == other.to_table()
 
 
 @pytest.fixture(scope="module")
@@ -37,7 +38,8 @@ def values():
     """Features with missing values, infinities, a mirrored column, a constant one and an empty one."""
     random = np.random.default_rng(5)
     columns = random.integers(0, 40, (600, 6)).astype(np.float32)
-    columns[random.random(600) < 0.2, 0], columns[:9, 1] = np.nan, [np.inf, -np.inf, np.inf] * 3
+    columns[random.random(600) < 0.2, 0] = np.nan
+    columns[:9, 1] = [np.inf, -np.inf, np.inf] * 3
     columns[:, 3], columns[:, 4], columns[:, 5] = -columns[:, 2], 7, np.nan
     return columns
 
@@ -105,7 +107,9 @@ def test_narrow_passes_stored_margins_and_company_change_nothing(data, fitted, m
 
 def test_a_small_set_fitted_in_one_task_gives_the_same_trees(data, fitted):
     reported = []
-    (alone,) = boost(data, [Fit(PARAMS)], lambda _, progress: reported.append(len(progress.history)), small_set_values=10**6)
+    (alone,) = boost(
+        data, [Fit(PARAMS)], lambda _, progress: reported.append(len(progress.history)), small_set_values=10**6
+    )
     assert same_trees(alone, fitted) and reported == [1, 2, 3]
 
 
@@ -141,13 +145,18 @@ def test_constant_features_predict_the_class_share(spark):
 def test_large_trees_are_walked_like_small_ones_and_survive_their_table(spark):
     values = np.random.default_rng(7).permutation(np.arange(250, dtype=np.float32))[:, None]
     params = BoostingParams(1, max_depth=30, learning_rate=1, reg_lambda=0)
-    (result,) = boost(training_set(spark, values, values[:, 0], Task(REGRESSION)), [Fit(params)], small_set_values=10**6)
-    restored, train = Ensemble.from_table(result.ensemble.to_table(), result.ensemble.base_margins), values[np.arange(250) % 5 != 0]
+    (result,) = boost(
+        training_set(spark, values, values[:, 0], Task(REGRESSION)), [Fit(params)], small_set_values=10**6
+    )
+    restored = Ensemble.from_table(result.ensemble.to_table(), result.ensemble.base_margins)
+    train = values[np.arange(250) % 5 != 0]
     assert len(restored.trees[0].nodes) > 256
     assert restored.margins(train.T)[0] == pytest.approx(train[:, 0], abs=1e-4)
 
 
-@pytest.mark.parametrize("given", [{"max_depth": 0}, {"max_depth": 2.5}, {"subsample": 1.5}, {"eta": True}, {"leaves": 4}])
+@pytest.mark.parametrize(
+    "given", [{"max_depth": 0}, {"max_depth": 2.5}, {"subsample": 1.5}, {"eta": True}, {"leaves": 4}]
+)
 def test_impossible_or_unknown_parameters_are_refused(given):
     with pytest.raises(JobError):
         BoostingParams().updated(given)
@@ -170,7 +179,9 @@ def test_a_search_ends_by_its_patience_whatever_its_parallelism(parallelism):
     losses = {1: 0.5, 2: 0.4, 3: 0.4, 4: 0.6, 5: 0.1}
 
     def fit_all(fits):
-        return [Boosted(Ensemble((0.0,)), (RoundMetrics(1, {}, {"loss": losses[fit.params.max_depth]}),)) for fit in fits]
+        return [
+            Boosted(Ensemble((0.0,)), (RoundMetrics(1, {}, {"loss": losses[fit.params.max_depth]}),)) for fit in fits
+        ]
 
     found = search(fit_all, BoostingParams(), grid_points([Domain("max_depth", 1, 5, 1)]), Budget(9, 2, parallelism))
     assert (len(found.trials), found.best.trial_no) == (4, 2)

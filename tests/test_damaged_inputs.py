@@ -49,12 +49,16 @@ def damage_bundle(row, source):
     container, key = source.choice([(row, "artifacts"), *places(row["artifacts"])])
     value = container[key]
     choices = {str: ODD_TEXTS, int: [None, -1], bool: [None, not value]}
-    container[key] = source.choice([None, [], value * 2] if isinstance(value, list) else choices.get(type(value), [None]))
+    container[key] = source.choice(
+        [None, [], value * 2] if isinstance(value, list) else choices.get(type(value), [None])
+    )
     return row | {"storage_properties": damage_json(row["storage_properties"], source)}
 
 
 def damage_result(row, source):
-    column = source.choice(["entity_id", "pred_label", "pred_probability", "pred_value", "pred_probabilities", "pred_extra"])
+    column = source.choice(
+        ["entity_id", "pred_label", "pred_probability", "pred_value", "pred_probabilities", "pred_extra"]
+    )
     if column in ("pred_probabilities", "pred_extra"):
         return row | {column: source.choice([damage_json(row[column], source)] * 3 + ["[1,0,0,0]", '[1,0,0,"0"]'])}
     if column in ("pred_probability", "pred_value"):
@@ -84,7 +88,9 @@ def damaged_dir(data_dir, tmp_path_factory):
         "run_events": [damage_event(row) for row in read_rows(data_dir, "run_events")],
     }
     for name, rows in tables.items():
-        pq.write_table(pa.Table.from_pylist(rows, pq.read_schema(f"{data_dir}/{name}.parquet")), folder / f"{name}.parquet")
+        pq.write_table(
+            pa.Table.from_pylist(rows, pq.read_schema(f"{data_dir}/{name}.parquet")), folder / f"{name}.parquet"
+        )
     for name in ("runs", "feature_rows", "model_versions", "model_nodes", "stored_files"):
         (folder / f"{name}.parquet").symlink_to(f"{data_dir}/{name}.parquet")
     return str(folder)

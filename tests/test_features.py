@@ -23,7 +23,9 @@ def source(data_dir):
 def test_clipping_uses_values_near_the_outer_percentiles(spark, data_dir, source):
     clipped = clip_outliers(spark, data_dir).toArrow().to_pandas().sort_values("row_id")
     for name in MEASURES:
-        values, low, high = source[name].to_numpy(float), clipped[name].min(), clipped[name].max()
+        values = source[name].to_numpy(float)
+        low = clipped[name].min()
+        high = clipped[name].max()
         known = np.sort(values[np.isfinite(values)])
         np.testing.assert_array_equal(clipped[name], np.clip(values, low, high))
         for bound, share in ((low, 0.01), (high, 0.99)) if len(known) else ():
@@ -34,7 +36,12 @@ def test_a_saved_preprocessor_treats_odd_values_it_never_saw(spark, folder):
     schema = "x double, same float, empty double, kind string"
     past = spark.createDataFrame([(1.0, 0.1, None, "b"), (3.0, 0.1, math.nan, ""), (math.inf, 0.1, None, None)], schema)
     standardised = Treatment(fill=True, scale=True)
-    treatments = {"x": standardised, "same": standardised, "empty": Treatment(fill=True), "kind": Treatment(one_hot=True)}
+    treatments = {
+        "x": standardised,
+        "same": standardised,
+        "empty": Treatment(fill=True),
+        "kind": Treatment(one_hot=True),
+    }
     fit_preprocessor(past, treatments).save(folder)
     loaded = Preprocessor.load(folder)
     new = spark.createDataFrame([(5.0, 9.0, 4.0, "b"), (-math.inf, None, math.nan, "B")], schema)

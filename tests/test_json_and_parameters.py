@@ -75,11 +75,23 @@ def test_missing_and_unused_parameters_are_refused(spark, texts):
 
 def test_echo_is_strict_json_at_any_depth(spark):
     schema = "money decimal(38,10), day date, at timestamp_ntz, `it's \"a.b\"` double, nested map<string,array<float>>"
-    values = (Decimal("0.0000000001"), date(2025, 1, 2), datetime(2025, 1, 2, 3, 4, 5), math.inf, {"a": [0.5, math.nan]})
+    values = (
+        Decimal("0.0000000001"),
+        date(2025, 1, 2),
+        datetime(2025, 1, 2, 3, 4, 5),
+        math.inf,
+        {"a": [0.5, math.nan]},
+    )
     rows = spark.createDataFrame([values, (None,) * 5], schema)
     filled, empty = (json.loads(text) for (text,) in rows.select(echo_json(rows.schema)).collect())
     assert [entry["feature_name"] for entry in filled] == rows.columns
-    assert [entry["value"] for entry in filled] == ["0.0000000001", "2025-01-02", "2025-01-02T03:04:05", None, {"a": [0.5, None]}]
+    assert [entry["value"] for entry in filled] == [
+        "0.0000000001",
+        "2025-01-02",
+        "2025-01-02T03:04:05",
+        None,
+        {"a": [0.5, None]},
+    ]
     assert [entry["value"] for entry in empty] == [None] * 5
 
 
@@ -96,7 +108,13 @@ def test_source_values_survive_the_echo(spark, data_dir):
     assert len(echoed) == len(source)
     for row in echoed:
         balance, joined, observed, f12, tariff = (by_id[row["row_id"]][name] for name in names)
-        texts = [None if balance is None else f"{balance:f}", joined and joined.isoformat(), observed and observed.isoformat()]
+        texts = [
+            None if balance is None else f"{balance:f}",
+            joined and joined.isoformat(),
+            observed and observed.isoformat(),
+        ]
         values = [*texts, f12 if f12 is not None and math.isfinite(f12) else None]
         assert [row["balance_text"], row["joined_text"], row["observed_text"], row["f12_value"]] == values
-        assert json.loads(row["echo_json"]) == [{"feature_name": n, "value": v} for n, v in zip(names, [*values, tariff])]
+        assert json.loads(row["echo_json"]) == [
+            {"feature_name": n, "value": v} for n, v in zip(names, [*values, tariff])
+        ]

@@ -60,7 +60,9 @@ def test_repeat_rows_numbers_the_copies_across_chunks(spark):
 
 def test_a_large_limit_counts_copies_and_can_cut_between_them(spark):
     values = [number // 3 for number in range(3 * selection.TOP_ROWS_LIMIT)]
-    rows = spark.createDataFrame([(value, str(value)) for value in random.Random(1).sample(values, len(values))], "a int, b string")
+    rows = spark.createDataFrame(
+        [(value, str(value)) for value in random.Random(1).sample(values, len(values))], "a int, b string"
+    )
     limit = selection.TOP_ROWS_LIMIT + 1
     assert sorted(map(tuple, selection.first_rows(rows, limit, "a").collect())) == [(v, str(v)) for v in values[:limit]]
 

@@ -73,11 +73,13 @@ def test_smote_uses_all_bases_alike_and_writes_a_balanced_set(spark, data_dir, f
 
 
 def test_borderline_smote_starts_only_from_the_border(spark, data_dir, fraud):
-    counts, strangers = rows_per_base(records(sampling.oversample_borderline(spark, data_dir)), fraud), majority_neighbours(fraud, 10)
+    counts = rows_per_base(records(sampling.oversample_borderline(spark, data_dir)), fraud)
+    strangers = majority_neighbours(fraud, 10)
     assert np.array_equal(counts > 0, (strangers >= 5) & (strangers <= 9))
     assert np.ptp(counts[counts > 0]) <= 1
 
 
 def test_adasyn_follows_the_weights(spark, data_dir, fraud):
-    counts, weights = rows_per_base(records(sampling.oversample_adasyn(spark, data_dir)), fraud), majority_neighbours(fraud, 5)
+    counts = rows_per_base(records(sampling.oversample_adasyn(spark, data_dir)), fraud)
+    weights = majority_neighbours(fraud, 5)
     assert np.abs(counts - counts.sum() * weights / weights.sum()).max() < 1

@@ -64,7 +64,9 @@ def test_other_query_shapes_are_refused_rather_than_partly_honoured(sql):
 
 def test_null_and_nan_fail_every_comparison(spark):
     rows = spark.createDataFrame([(None,), (math.nan,), (math.inf,), (1.0,)], "x float")
-    kept = {test: [x for (x,) in apply_filters(rows, [Filter("x", test, (1,))]).collect()] for test in ("!=", ">", "<=")}
+    kept = {
+        test: [x for (x,) in apply_filters(rows, [Filter("x", test, (1,))]).collect()] for test in ("!=", ">", "<=")
+    }
     assert kept == {"!=": [math.inf], ">": [math.inf], "<=": [1.0]}
 
 
@@ -106,7 +108,12 @@ def test_an_entity_keeps_its_whole_first_row_across_partitions(spark):
 def test_numeric_labels_are_codes_and_others_are_flagged(spark):
     rows = spark.createDataFrame([(Decimal(text),) for text in ("1.0", "0.5", "2")] + [(None,)], "y decimal(3,1)")
     encoded = encode_labels(rows, "y", {"no": 0, "yes": 1}).collect()
-    assert list(map(tuple, encoded)) == [(1, None), (None, "UNKNOWN_LABEL"), (None, "UNKNOWN_LABEL"), (None, "NULL_LABEL")]
+    assert list(map(tuple, encoded)) == [
+        (1, None),
+        (None, "UNKNOWN_LABEL"),
+        (None, "UNKNOWN_LABEL"),
+        (None, "NULL_LABEL"),
+    ]
 
 
 @pytest.mark.parametrize("mapping", [{"a": 0, "b": 2}, {"a": 0, "b": 0}, {"a": False, "b": True}])

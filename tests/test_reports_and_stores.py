@@ -32,7 +32,8 @@ def test_recovery_ends_each_run_once_with_its_last_progress(spark, data_dir, tmp
     for _ in range(2):
         actions = {row.op_id: row for row in events.recover_runs_job(spark, data_dir, str(tmp_path)).collect()}
     service = local_service(spark, data_dir, str(tmp_path))
-    written, continuing = service.events.read().collect(), follow_ups(service).read().collect()
+    written = service.events.read().collect()
+    continuing = follow_ups(service).read().collect()
     assert sorted(row.op_id for row in written + continuing) == sorted(actions)
     assert {row.action for row in continuing} <= {"SUBMIT", "WATCH"}
     for event in written:

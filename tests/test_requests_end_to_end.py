@@ -54,11 +54,15 @@ def submit(service, request, **arguments):
 
 
 def training(name, source=ALL_ROWS, features=("a", "b"), target=ANSWER, settings=None, **more):
-    return training_request(name, (name, "v1"), source, features, target, {"n_estimators": 3} if settings is None else settings, **more)
+    return training_request(
+        name, (name, "v1"), source, features, target, {"n_estimators": 3} if settings is None else settings, **more
+    )
 
 
 def scoring(name, *filters, version=PUBLISHED, task=BINARY, features=("a", "b"), table=None, limit=None, **more):
-    return scoring_request(name, version, task, Source(["members"], "id", filters, limit=limit), features, table or name, **more)
+    return scoring_request(
+        name, version, task, Source(["members"], "id", filters, limit=limit), features, table or name, **more
+    )
 
 
 def events_of(service, op_id):
@@ -89,7 +93,8 @@ def events_of(service, op_id):
     ids=lambda value: value.get("job_id") or value["execution_id"] if isinstance(value, dict) else "",
 )
 def test_a_failing_request_has_one_ending_that_shows_no_value(service, asked, code):
-    ending, op_id = submit(service, asked), asked.get("job_id") or asked["execution_id"]
+    ending = submit(service, asked)
+    op_id = asked.get("job_id") or asked["execution_id"]
     assert (ending.event_type, ending.payload["error_code"]) == ("FAILED", code)
     assert submit(service, asked) == ending
     events = events_of(service, op_id)
@@ -123,7 +128,11 @@ def test_a_deadline_interrupts_a_running_spark_job(spark, service, monkeypatch):
 
 def test_a_resent_request_adds_no_rows_and_feature_order_changes_nothing(service):
     january = Filter("month", "=", ("202601",))
-    for asked in (scoring("plain", january), scoring("plain", january), scoring("turned", january, features=["b", "a"])):
+    for asked in (
+        scoring("plain", january),
+        scoring("plain", january),
+        scoring("turned", january, features=["b", "a"]),
+    ):
         assert submit(service, asked).result()["result_rows"] == 150
     plain, turned = (service.results(name).read().drop("execution_id", "inferred_at") for name in ("plain", "turned"))
     assert_same_rows(records(plain), records(turned))
@@ -137,7 +146,9 @@ def test_an_output_filtered_to_nothing_is_a_success(service):
 
 
 def test_malformed_extensions_are_ignored(service):
-    asked = scoring("odd_options", limit=5, decision_threshold=True, explanation={"enabled": True, "approximate": "yes"})
+    asked = scoring(
+        "odd_options", limit=5, decision_threshold=True, explanation={"enabled": True, "approximate": "yes"}
+    )
     submit(service, asked).result()
     extras = [json.loads(row.pred_extra) for row in service.results("odd_options").read().collect()]
     assert [list(extra) for extra in extras] == [["inference_feature_values"]] * 5
@@ -150,9 +161,15 @@ def test_a_changed_or_missing_model_file_fails_scoring(service):
     content = bytearray((model_folder / "trees.parquet").read_bytes())
     content[40] ^= 1
     (model_folder / "trees.parquet").write_bytes(content)
-    assert submit(service, scoring("changed", version=("fragile", "v1"))).payload["error_code"] == "MODEL_ARTIFACT_CORRUPTED"
+    assert (
+        submit(service, scoring("changed", version=("fragile", "v1"))).payload["error_code"]
+        == "MODEL_ARTIFACT_CORRUPTED"
+    )
     (model_folder / "trees.parquet").unlink()
-    assert submit(service, scoring("missing", version=("fragile", "v1"))).payload["error_code"] == "MODEL_ARTIFACT_NOT_FOUND"
+    assert (
+        submit(service, scoring("missing", version=("fragile", "v1"))).payload["error_code"]
+        == "MODEL_ARTIFACT_NOT_FOUND"
+    )
 
 
 @pytest.mark.parametrize(
@@ -165,23 +182,39 @@ def test_a_changed_or_missing_model_file_fails_scoring(service):
     ],
 )
 def test_a_published_model_with_treatments_scores_as_it_did_in_training(spark, service, algorithm, target, settings):
-    features, treatments = ["a", "b", "kind"], {"kind": {"encoding_method": "ONE_HOT"}, "a": {"outlier_strategy": "CLIP"}}
-    submit(service, training(algorithm, ALL_ROWS, features, target, settings, algorithm=algorithm, treatments=treatments)).result()
+    features = ["a", "b", "kind"]
+    treatments = {"kind": {"encoding_method": "ONE_HOT"}, "a": {"outlier_strategy": "CLIP"}}
+    submit(
+        service, training(algorithm, ALL_ROWS, features, target, settings, algorithm=algorithm, treatments=treatments)
+    ).result()
     task = target.task_type if target else CLUSTERING
-    submit(service, scoring(f"by_{algorithm}", version=(algorithm, "v1"), task=task, features=features, explanation={"enabled": True})).result()
+    submit(
+        service,
+        scoring(
+            f"by_{algorithm}", version=(algorithm, "v1"), task=task, features=features, explanation={"enabled": True}
+        ),
+    ).result()
     trained = spark.read.parquet((service.run_folder(algorithm) / "scored").path)
     trained = trained.selectExpr("string(entity) AS id", "coalesce(get(probabilities, 1), margin, pred_code) AS result")
     stored = service.results(f"by_{algorithm}").read()
-    scored = stored.selectExpr("entity_id AS id", "coalesce(pred_probability, pred_value, double(pred_label)) AS result")
+    scored = stored.selectExpr(
+        "entity_id AS id", "coalesce(pred_probability, pred_value, double(pred_label)) AS result"
+    )
     assert_same_rows(records(scored), records(trained))
     assert ("explanation" in stored.first().pred_extra) == (algorithm == "boosted_trees")
 
 
 @pytest.mark.parametrize("method", ["RANDOM_OVERSAMPLE", "SMOTE", None])
 def test_balancing_evens_the_classes_that_the_model_starts_from(service, method):
-    balance = {"strategy": "OVERSAMPLE_SMOTE", "oversample_config": {"method": method}} if method else {"strategy": "UNDERSAMPLE"}
+    balance = (
+        {"strategy": "OVERSAMPLE_SMOTE", "oversample_config": {"method": method}}
+        if method
+        else {"strategy": "UNDERSAMPLE"}
+    )
     name = f"balanced-{method}"
-    report = submit(service, training(name, data_sampling={"class_balance": balance}, data_split={"stratify": True})).result()
+    report = submit(
+        service, training(name, data_sampling={"class_balance": balance}, data_split={"stratify": True})
+    ).result()
     assert (service.model_folder("models", f"{name}/v1/") / "model.json").read_json()["base_margins"] == [0]
     assert (report["sample_rows"]["total"] == 300) == bool(method)
 
@@ -207,7 +240,9 @@ def test_a_request_can_search_cross_validate_and_correlate(service):
     )
     report = submit(service, asked).result()
     result = report["training_result"]
-    assert [trial["point"] for trial in result["tuning_result"]["trials"]] == [{"max_depth": depth} for depth in (1, 2, 3)]
+    assert [
+        trial["point"] for trial in result["tuning_result"]["trials"]
+    ] == [{"max_depth": depth} for depth in (1, 2, 3)]
     assert [fold["auc"] > 0.8 for fold in result["cross_validation"]] == [True] * 3
     assert math.isclose(result["feature_analysis"]["correlation_matrix"]["matrix"][1][1], 1)
     assert report["result_summary"]["primary_metric"] is None
@@ -230,14 +265,21 @@ def test_a_queue_gives_each_run_the_ending_and_rows_that_it_gets_alone(spark, se
         scoring("refused", table="shared") | {"task_id": ""},
     ]
     buckets = {"models": service.model_folder("models", "").path}
-    queued, alone = (replace(service, workspace=Location(spark, str(tmp_path / name)), buckets=buckets) for name in "qa")
-    entries = [(number, SCORING, asked["execution_id"], 0, json.dumps(asked)) for number, asked in enumerate(requests * 2, 1)]
+    queued, alone = (
+        replace(service, workspace=Location(spark, str(tmp_path / name)), buckets=buckets) for name in "qa"
+    )
+    entries = [
+        (number, SCORING, asked["execution_id"], 0, json.dumps(asked)) for number, asked in enumerate(requests * 2, 1)
+    ]
     queue = spark.createDataFrame([(0, SCORING, "january", 0, "{"), *entries], schemas.TASK_REQUESTS)
     queued.cancel("withdrawn")
     alone.cancel("withdrawn")
     expected = {asked["execution_id"]: submit(alone, asked) for asked in requests}
     for _ in range(2):
-        outcomes = {row.op_id: (row.terminal_count, row.end_type, row.error_code, row.result_rows) for row in execute_queue(queued, queue).collect()}
+        outcomes = {
+            row.op_id: (row.terminal_count, row.end_type, row.error_code, row.result_rows)
+            for row in execute_queue(queued, queue).collect()
+        }
         assert outcomes == {
             op_id: (1, ending.event_type, ending.payload.get("error_code"), ending.payload.get("result_rows"))
             for op_id, ending in expected.items()

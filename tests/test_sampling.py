@@ -34,7 +34,11 @@ def test_a_split_depends_on_the_seed_but_not_on_row_order(spark):
 
 @pytest.mark.parametrize(
     ("ratios", "sizes"),
-    [((0.75, 0, 0.25), {"train": 7, "test": 3}), ((0.75, 0.25, 0), {"train": 7, "validation": 3}), ((1, 0, 0), {"train": 10})],
+    [
+        ((0.75, 0, 0.25), {"train": 7, "test": 3}),
+        ((0.75, 0.25, 0), {"train": 7, "validation": 3}),
+        ((1, 0, 0), {"train": 10}),
+    ],
 )
 def test_a_set_with_ratio_zero_stays_empty(spark, ratios, sizes):
     assert Counter(row.split_name for row in split_at_random(spark.range(10), "id", Ratios(*ratios)).collect()) == sizes
@@ -48,7 +52,9 @@ def test_impossible_ratios_are_refused(ratios):
 
 def test_a_time_split_cuts_through_ties_and_puts_null_times_first(spark, as_on_a_cluster):
     time = F.expr("IF(id < 20, timestamp_ntz'2025-03-30 02:30:00', NULL)")
-    split = dict(split_by_time(spark.range(100).withColumn("at", time), "id", "at").select("id", "split_name").collect())
+    split = dict(
+        split_by_time(spark.range(100).withColumn("at", time), "id", "at").select("id", "split_name").collect()
+    )
     assert [split[key] for key in [*range(20, 100), *range(20)]] == ["train"] * 70 + ["validation"] * 15 + ["test"] * 15
 
 
@@ -79,7 +85,9 @@ def test_stratified_split_is_exact_in_every_class(spark, data_dir, entities, as_
 
 
 def test_quotas_keep_the_smaller_of_quota_and_size(spark, data_dir, entities):
-    rows, sizes, n = records(sampling.class_quota_sample(spark, data_dir)), Counter(r["tier"] for r in entities.values()), len(entities)
+    rows = records(sampling.class_quota_sample(spark, data_dir))
+    sizes = Counter(r["tier"] for r in entities.values())
+    n = len(entities)
     quotas = {"basic": n // 10, "plus": n // 8, "élite": n // 5}
     assert Counter(row["tier"] for row in rows) == {tier: min(quota, sizes[tier]) for tier, quota in quotas.items()}
     assert all(entities[row["entity_id"]] == row for row in rows)

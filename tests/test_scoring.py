@@ -22,7 +22,9 @@ def header(data_dir, model_ref):
 
 
 def expected_results(data_dir, model_ref, label, condition):
-    echo = ", ".join(f"if(isfinite({name}), {name}::DOUBLE, NULL)" for name in header(data_dir, model_ref)["feature_names"])
+    echo = ", ".join(
+        f"if(isfinite({name}), {name}::DOUBLE, NULL)" for name in header(data_dir, model_ref)["feature_names"]
+    )
     sql = f"""WITH RECURSIVE {scored(f"model_ref = '{model_ref}'")}
         SELECT coalesce(entity_id::VARCHAR, '') AS entity_id, [{echo}] AS echo, {label} AS pred_label,
             CASE WHEN is_binary THEN [score] WHEN is_regression THEN [margin] ELSE probabilities END AS numbers
@@ -52,10 +54,14 @@ def test_scoring_jobs_store_the_due_rows(spark, data_dir, job, model_ref, label,
         echo = extra.pop("inference_feature_values")
         assert extra == options and [entry["feature_name"] for entry in echo] == model["feature_names"]
         assert row["inferred_at"] and all(row[name] == model[name] for name in ("model_id", "version_id", "tenant_id"))
-        (number,) = (row[name] for name in ("pred_probability", "pred_probabilities", "pred_value") if row[name] is not None)
+        (number,) = (
+            row[name] for name in ("pred_probability", "pred_probabilities", "pred_value") if row[name] is not None
+        )
         numbers = json.loads(number) if isinstance(number, str) else [number]
         values = [entry["value"] for entry in echo]
-        found.append({"entity_id": row["entity_id"], "echo": values, "pred_label": row["pred_label"], "numbers": numbers})
+        found.append(
+            {"entity_id": row["entity_id"], "echo": values, "pred_label": row["pred_label"], "numbers": numbers}
+        )
     assert_same_rows(found, expected_results(data_dir, model_ref, label, condition))
 
 
@@ -81,9 +87,13 @@ def shapley_values(data_dir, model_ref, class_no, rows):
         return left_share * worth(row, left) + (1 - left_share) * worth(row, right)
 
     for row in rows:
-        total = model["base_margins"][class_no] + sum(worth(row, node) for node in nodes.values() if node["node_no"] == 0)
+        total = model["base_margins"][class_no] + sum(
+            worth(row, node) for node in nodes.values() if node["node_no"] == 0
+        )
         without = [subsets[subsets >> feature & 1 == 0] for feature in range(width)]
-        gains = (weights[np.bitwise_count(rest)] @ (total[rest | 1 << own] - total[rest]) for own, rest in enumerate(without))
+        gains = (
+            weights[np.bitwise_count(rest)] @ (total[rest | 1 << own] - total[rest]) for own, rest in enumerate(without)
+        )
         yield total[0], list(gains)
 
 
@@ -96,19 +106,26 @@ def odd_rows(small_data_dir):
     return sorted(single, key=lambda row: sum(math.isfinite(row[f"f{n}"] or math.nan) for n in range(1, 13)))[:12]
 
 
-@pytest.mark.parametrize(("query", "model_ref"), [(scoring.shap_exact, "spend-v2"), (scoring.shap_predicted_class, "tier-v2")])
+@pytest.mark.parametrize(
+    ("query", "model_ref"), [(scoring.shap_exact, "spend-v2"), (scoring.shap_predicted_class, "tier-v2")]
+)
 def test_exact_explanations_are_shapley_values(spark, small_data_dir, odd_rows, query, model_ref):
-    names, by_row = header(small_data_dir, model_ref)["feature_names"], defaultdict(dict)
+    names = header(small_data_dir, model_ref)["feature_names"]
+    by_row = defaultdict(dict)
     for row in records(query(spark, small_data_dir)):
         by_row[row["row_id"]][row["feature_name"]] = row
-    sql = f"WITH RECURSIVE {scored(f'model_ref = {model_ref!r}')} SELECT row_id, list_max(margins) AS margin FROM scored"
+    sql = f"""WITH RECURSIVE {scored(f"model_ref = '{model_ref}'")}
+        SELECT row_id, list_max(margins) AS margin FROM scored"""
     for expected in run_sql(sql, small_data_dir):
         found = list(by_row[expected["row_id"]].values())
         assert found[0]["base_value"] + sum(row["shap_value"] for row in found) == pytest.approx(expected["margin"])
     for row in odd_rows:
         found = [by_row[row["row_id"]][name] for name in names]
         ((base, values),) = shapley_values(small_data_dir, model_ref, found[0].get("class_code", 0), [row])
-        assert [found[0]["base_value"], *(entry["shap_value"] for entry in found)] == pytest.approx([base, *values], abs=1e-9)
+        assert [
+            found[0]["base_value"],
+            *(entry["shap_value"] for entry in found),
+        ] == pytest.approx([base, *values], abs=1e-9)
 
 
 def test_stored_explanations_are_negated_for_positive_code_zero(spark, small_data_dir, odd_rows):
@@ -117,7 +134,9 @@ def test_stored_explanations_are_negated_for_positive_code_zero(spark, small_dat
         explanation = json.loads(row["pred_extra"])["explanation"]
         assert [explanation[name] for name in ("explained_class_index", "explained_class_label")] == [0, "stay"]
         assert [explanation[name] for name in ("exactness", "approximate")] == ["exact", False]
-        assert 1 / (1 + math.exp(-row["base_value"] - sum(row["shap_values"]))) == pytest.approx(row["pred_probability"])
+        assert 1 / (
+            1 + math.exp(-row["base_value"] - sum(row["shap_values"]))
+        ) == pytest.approx(row["pred_probability"])
     for row, (base, values) in zip(odd_rows, shapley_values(small_data_dir, "loyal-v2", 0, odd_rows)):
         found = stored[str(row["entity_id"])]
         assert [found["base_value"], *found["shap_values"]] == pytest.approx(-np.array([base, *values]), abs=1e-9)
@@ -153,7 +172,9 @@ def test_resumed_runs_pass_the_audits_and_a_restart_adds_nothing(spark, data_dir
     assert table.read().count() == len(read_rows(data_dir, RESULT_TABLE)) + added
     assert events.count() == events.select("op_id").distinct().count() > 0
 
-    table.read([batch for batch in table.batches() if batch != "stored"]).write.parquet(str(audited / "predictions.parquet"))
+    table.read(
+        [batch for batch in table.batches() if batch != "stored"]
+    ).write.parquet(str(audited / "predictions.parquet"))
     for name in ("runs", "feature_rows", "model_versions", "model_nodes"):
         (audited / f"{name}.parquet").symlink_to(f"{data_dir}/{name}.parquet")
     for audit in (audits.audit_feature_echo, audits.audit_explanations, audits.audit_row_shape):
@@ -162,7 +183,9 @@ def test_resumed_runs_pass_the_audits_and_a_restart_adds_nothing(spark, data_dir
 
 
 def test_the_compact_curve_is_a_close_subset_of_the_full_one(spark, data_dir):
-    full, compact = (sorted(query(spark, data_dir).collect()) for query in (evaluation.roc_curve, evaluation.roc_curve_compact))
+    full, compact = (
+        sorted(query(spark, data_dir).collect()) for query in (evaluation.roc_curve, evaluation.roc_curve_compact)
+    )
     assert [point.point_no for point in compact] == list(range(len(compact))) and len(compact) <= 500
     assert {point[1:] for point in compact} < {point[1:] for point in full}
     assert (compact[0], compact[-1][1:]) == (full[0], full[-1][1:])

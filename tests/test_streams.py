@@ -40,7 +40,9 @@ def deliveries(table, count=3):
     """The rows in a few files that mostly follow each run's order, with some rows moved to a random file."""
     rows, source = table.to_pandas(), random.Random(11)
     share = rows.groupby(rows.get("op_id", rows.index * 0), dropna=False)[table.column_names[0]].rank(pct=True)
-    numbers = [source.randrange(count) if source.random() < 0.05 else min(int(part * count), count - 1) for part in share]
+    numbers = [
+        source.randrange(count) if source.random() < 0.05 else min(int(part * count), count - 1) for part in share
+    ]
     return [table.filter(pa.array([number == delivery for number in numbers])) for delivery in range(count)]
 
 
@@ -52,7 +54,8 @@ def forget_last_commit(output):
 
 @pytest.mark.parametrize("query", STREAMED_TABLES, ids=lambda query: query.__name__)
 def test_a_stream_survives_disorder_and_restarts(spark, data_dir, tmp_path, query):
-    streamed, output = tmp_path / f"{STREAMED_TABLES[query]}.parquet", tmp_path / "output"
+    streamed = tmp_path / f"{STREAMED_TABLES[query]}.parquet"
+    output = tmp_path / "output"
     streamed.mkdir()
     (tmp_path / "runs.parquet").mkdir()
     for name in ("model_versions", "model_nodes"):
@@ -104,7 +107,9 @@ def test_envelopes_carry_public_phases_codes_and_the_last_progress(spark, folder
 def test_reports_of_a_run_over_many_slices_are_those_of_a_plain_walk(spark, as_on_a_cluster, largest_batch):
     source = random.Random(largest_batch)
     sizes = [source.randint(-1, largest_batch) for _ in range(2_000)]
-    rows = [(number, "long", "batch_inference", 0, "BATCH", None, f'{{"rows":{size}}}') for number, size in enumerate(sizes)]
+    rows = [
+        (number, "long", "batch_inference", 0, "BATCH", None, f'{{"rows":{size}}}') for number, size in enumerate(sizes)
+    ]
     expected, processed, reported = {}, 0, 0
     for number, size in enumerate(sizes):
         processed += max(size, 0)
@@ -116,7 +121,8 @@ def test_reports_of_a_run_over_many_slices_are_those_of_a_plain_walk(spark, as_o
 
 def test_intake_keeps_requests_unchanged_and_quarantines_without_values(spark, data_dir, folder):
     outcomes = dict(requests.request_intake_stream(spark, data_dir, folder.path).groupBy("outcome").count().collect())
-    intake, queue = Intake(folder), spark.read.parquet(f"{data_dir}/task_requests.parquet")
+    intake = Intake(folder)
+    queue = spark.read.parquet(f"{data_dir}/task_requests.parquet")
     assert intake.admitted.read().intersect(queue).count() == intake.admitted.read().count() == outcomes["ADMITTED"]
     refused = intake.quarantine.read()
     assert "payload" not in refused.columns and refused.where(F.col("field").isNull()).isEmpty()
@@ -132,7 +138,8 @@ def test_a_scoring_stream_without_the_models_features_does_not_start(spark, data
 
 def test_an_upsert_table_merges_deletes_and_snapshots(spark, folder):
     schema = "run int, no int, value int"
-    table, expected = UpsertTable(folder, schema, ["run", "no"], snapshot_every=2), {}
+    table = UpsertTable(folder, schema, ["run", "no"], snapshot_every=2)
+    expected = {}
     for batch in range(6):
         rows = {(batch % 3, number): batch for number in range(6 - batch)}
         expected = {key: value for key, value in expected.items() if key[0] != batch % 3} | rows

@@ -135,8 +135,14 @@ def test_resumed_boosting_improves_on_its_checkpoint(spark, data_dir):
 
 def test_grid_search(spark, data_dir):
     trials = frame(modelling.tune_grid(spark, data_dir), "trial_no")
-    assert list(zip(trials.max_depth, trials.learning_rate)) == [(depth, rate) for depth in (1, 2, 3) for rate in (0.1, 0.5)]
-    assert trials[trials.is_best].validation_loss.item() == trials.validation_loss.min() < min(0.56, trials.validation_loss[0])
+    assert list(zip(trials.max_depth, trials.learning_rate)) == [
+        (depth, rate) for depth in (1, 2, 3) for rate in (0.1, 0.5)
+    ]
+    assert (
+        trials[trials.is_best].validation_loss.item()
+        == trials.validation_loss.min()
+        < min(0.56, trials.validation_loss[0])
+    )
 
 
 def test_random_search(spark, data_dir):

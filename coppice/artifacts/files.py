@@ -25,9 +25,7 @@ def folder_store(folder: Location, with_empty_files: bool = True) -> DataFrame:
     As everywhere in Spark, names that start with ``_`` or ``.`` are hidden.
     """
     spark = folder.spark
-    files = (
-        spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder.path).select("path", "content")
-    )
+    files = spark.read.load(folder.path, "binaryFile", recursiveFileLookup=True).select("path", "content")
     if with_empty_files:
         # A scan gives no row for an empty file, so these are taken from the listing that the scan was planned with.
         urls = spark.createDataFrame(pa.table({"url": pa.array(files.inputFiles(), pa.string())}))
@@ -87,7 +85,6 @@ def export_manifests(files: DataFrame) -> DataFrame:
 def failed_exports(files: DataFrame, store: DataFrame) -> DataFrame:
     """The staged exports that lack a required format, including those without a file of any."""
     staged = store.select(F.regexp_extract("file_path", r"\Astaging/([^/]+)/", 1).alias("export_id"))
-    failed = (
-        staged.where("export_id != ''").distinct().subtract(files.where("publishable").select("export_id").distinct())
-    )
+    whole = files.where("publishable").select("export_id").distinct()
+    failed = staged.where(F.col("export_id") != "").distinct().subtract(whole)
     return failed.withColumn("error_code", F.lit("MODEL_EXPORT_FAILED"))

@@ -5,36 +5,18 @@ text of null ids, never pairs them all.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coppice.audits.stored_rows import (
-    PROBABILITY_TOLERANCE,
-    VALUE_TOLERANCE,
-    is_task,
-    model_names_digest,
-    names_digest,
-    stored_rows,
-    with_stored_probabilities,
-)
+from coppice.audits.stored_rows import RUN_ENTITY, model_names_digest, names_digest, stored_rows
 from coppice.events.lifecycle import COMPLETED, FAILED, endings, is_type
 from coppice.functions.columns import feature_vector, finite, holds, total
 from coppice.functions.json_values import Json, with_document
 from coppice.models.model import Model
 from coppice.models.registry import Registry
-from coppice.models.results import due_rows
 from coppice.models.runs import INPUT_KEY, model_inputs, run_inputs, with_input_counts
 from coppice.models.scoring import per_model
-from coppice.models.tasks import BINARY, MULTICLASS, REGRESSION
-from coppice.session import checkpoint
-
-_ENTITY = ["op_id", "entity_id"]
-
-
-def _stacked(*tables: DataFrame) -> DataFrame:
-    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
 
 
 def count_reconciliation(runs: DataFrame, events: DataFrame, predictions: DataFrame, source: DataFrame) -> DataFrame:
@@ -70,142 +52,63 @@ def count_reconciliation(runs: DataFrame, events: DataFrame, predictions: DataFr
 
 
 def entity_differences(runs: DataFrame, predictions: DataFrame, source: DataFrame) -> DataFrame:
-    """The entities that unfiltered runs stored less often ('missing') or more often than they were in the input."""
+    """The entities that unfiltered runs stored less or more often than they were in the input."""
     runs = runs.where(F.col("filter_mode").isNull()).select("op_id", *INPUT_KEY)
-    read = run_inputs(runs, source).select(*_ENTITY, F.lit(True).alias("is_input"))
-    written = stored_rows(predictions, runs).select(*_ENTITY, F.lit(False))
-    counted = read.union(written).groupBy(*_ENTITY)
-    counted = counted.agg(
-        F.count_if("is_input").alias("input_rows"), F.count_if(~F.col("is_input")).alias("stored_rows")
-    )
-    kind = F.expr(
-        "CASE WHEN input_rows = 0 THEN 'unexpected' WHEN stored_rows < input_rows THEN 'missing' ELSE 'duplicate' END"
+    read = run_inputs(runs, source).select(*RUN_ENTITY, F.lit(True).alias("is_input"))
+    written = stored_rows(predictions, runs).select(*RUN_ENTITY, F.lit(False).alias("is_input"))
+    inputs, stored = F.count_if("is_input"), F.count_if(~F.col("is_input"))
+    kind = F.when(inputs == 0, "unexpected").when(stored < inputs, "missing").otherwise("duplicate")
+    return (
+        read.union(written)
+        .groupBy(*RUN_ENTITY)
+        .agg(kind.alias("kind"), inputs.alias("input_rows"), stored.alias("stored_rows"))
+        .where("input_rows != stored_rows")
     )
-    return counted.where("input_rows != stored_rows").select(*_ENTITY, kind.alias("kind"), "input_rows", "stored_rows")
 
 
-def echo_faults(runs: DataFrame, predictions: DataFrame, source: DataFrame, registry: Registry) -> DataFrame:
-    """Per run: stored rows whose echo is unreadable, names other features, or has the values of no source row."""
-    echo = Json()["inference_feature_values"]
+def _echoed_values(runs: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Per stored row, the ``values`` that it echoes, and its ``fault`` if the echo is unreadable or misnamed."""
 
-    def echoed(entry: Json) -> Column:
+    def value(entry: Json) -> Column:
         # NaN stands for anything that is no number; the source side never holds it.
         return F.when(~entry["value"].absent, F.coalesce(entry["value"].number, F.lit(float("nan")))).cast("float")
 
+    echo = Json()["inference_feature_values"]
+    runs = runs.withColumn("due_names", model_names_digest())
+    parsed = {"names": names_digest(echo), "values": echo.each(value)}
+    return stored_rows(predictions, runs, "due_names", from_extra=parsed).selectExpr(
+        *RUN_ENTITY,
+        "values",
+        "CASE WHEN names IS NULL THEN 'unreadable' WHEN names != due_names THEN 'misnamed' END AS fault",
+        "1 AS rows",
+    )
+
+
+def echo_faults(runs: DataFrame, predictions: DataFrame, source: DataFrame, registry: Registry) -> DataFrame:
+    """Per run: stored rows whose echo is unreadable, names other features, or has the values of no source row."""
+
     def source_values(models: Sequence[Model]) -> DataFrame:
         values = per_model(models, lambda model: feature_vector(model.input_names), "array<float>")
-        rows = model_inputs(runs, source, models).withColumnRenamed("execution_id", "op_id")
-        return rows.select(*_ENTITY, F.transform(values, finite).alias("values"), F.lit(True).alias("in_source"))
+        inputs = model_inputs(runs, source, models).withColumnRenamed("execution_id", "op_id")
+        return inputs.select(*RUN_ENTITY, F.transform(values, finite).alias("values"), F.lit(True).alias("in_source"))
 
-    parsed = {"names": names_digest(echo), "values": echo.each(echoed)}
-    stored = stored_rows(
-        predictions, runs.withColumn("due_names", model_names_digest()), "due_names", from_extra=parsed
-    )
-    fault = F.expr("CASE WHEN names IS NULL THEN 'unreadable' WHEN names != due_names THEN 'misnamed' END")
-    stored = stored.select(*_ENTITY, fault.alias("fault"), "values", F.lit(1).alias("rows"))
+    sources = registry.in_passes(runs, source_values)
     rows = total("rows").alias("rows")
     in_source = holds(F.bool_or("in_source")).alias("in_source")
-    by_values = _stacked(stored, registry.in_passes(runs, source_values)).groupBy(*_ENTITY, "fault", "values")
-    by_entity = by_values.agg(rows, in_source).groupBy(*_ENTITY, "fault")
-    by_entity = by_entity.agg(rows, in_source, total(F.when(F.col("in_source"), F.col("rows"))).alias("agreeing"))
-    counts = {
-        "unreadable_rows": "IF(fault = 'unreadable', rows, 0)",
-        "misnamed_rows": "IF(fault = 'misnamed', rows, 0)",
-        "unmatched_rows": "IF(fault IS NULL AND NOT in_source, rows, 0)",
-        "differing_rows": "IF(in_source, rows - agreeing, 0)",
-        "good_rows": "agreeing",
-    }
     return (
-        by_entity.where("rows > 0")
+        _echoed_values(runs, predictions)
+        .unionByName(sources, allowMissingColumns=True)
+        .groupBy(*RUN_ENTITY, "fault", "values")
+        .agg(rows, in_source)
+        .groupBy(*RUN_ENTITY, "fault")
+        .agg(rows, in_source, F.expr("sum(IF(in_source, rows, 0)) AS agreeing"))
+        .where("rows > 0")
         .groupBy("op_id")
-        .agg(*(total(F.expr(sql)).alias(name) for name, sql in counts.items()))
-    )
-
-
-def _numbers(probabilities: str) -> Column:
-    """The numbers that a row predicts, as an array; null if one is missing or not finite."""
-    single = finite(F.when(is_task(BINARY), F.col("pred_probability")).otherwise(F.col("pred_value")))
-    return F.when(is_task(MULTICLASS), F.col(probabilities)).when(single.isNotNull(), F.array(single))
-
-
-def _tolerance() -> Column:
-    return F.when(is_task(REGRESSION), VALUE_TOLERANCE).otherwise(PROBABILITY_TOLERANCE)
-
-
-def _distance(first: Column | str, second: Column | str) -> Column:
-    return F.array_max(F.zip_with(first, second, lambda one, other: F.abs(one - other)))
-
-
-def _distinct_predictions(rows: DataFrame, probabilities: str, count: str) -> DataFrame:
-    predicted = rows.groupBy(*_ENTITY, "task_type", "pred_label", _numbers(probabilities).alias("numbers"))
-    return checkpoint(predicted.agg(F.count("*").alias(count)))
-
-
-def _with_nearest_error(stored: DataFrame, due: DataFrame) -> DataFrame:
-    """Add ``error``, the distance to the closest due row of the same entity and label, if any is within tolerance.
-
-    Rows meet only in neighbouring cells of a grid as wide as the tolerance, laid over their first two numbers. Of due
-    rows that differ in the first number alone, only a cell's lowest and highest can decide a match.
-    """
-
-    def cell(position: int) -> Column:
-        return F.coalesce(F.rint(F.get("numbers", position) / _tolerance()), F.lit(0.0))
-
-    def around(position: int) -> Column:
-        return F.explode(F.when(F.array_size("numbers") > position, F.lit([-1, 0, 1])).otherwise(F.lit([0])))
-
-    others = F.slice("numbers", 2, F.array_size("numbers"))
-    thinned = due.groupBy(*_ENTITY, "task_type", "pred_label", cell(0), others)
-    thinned = thinned.agg(F.explode(F.array_distinct(F.array(F.min("numbers"), F.max("numbers")))).alias("numbers"))
-    candidates = thinned.withColumn("step_0", around(0)).withColumn("step_1", around(1))
-    place = F.struct("pred_label", *((cell(axis) + F.col(f"step_{axis}")).alias(f"cell_{axis}") for axis in (0, 1)))
-    candidates = candidates.select(*_ENTITY, place.alias("place"), F.col("numbers").alias("due_numbers"))
-    placed = stored.withColumns({"step_0": F.lit(0), "step_1": F.lit(0)}).withColumn("place", place)
-    nearest = F.min(_distance("numbers", "due_numbers"))
-    compared = placed.join(candidates, [*_ENTITY, "place"], "left").groupBy(*stored.columns, "place")
-    return compared.agg(F.when(nearest <= _tolerance(), nearest).alias("error"))
-
-
-def result_verdicts(runs: DataFrame, predictions: DataFrame, source: DataFrame, registry: Registry) -> DataFrame:
-    """Score every run's input again and count its missing, surplus and wrong stored rows.
-
-    ``largest_error`` is the largest distance between a stored row's numbers and a due row's of its entity. Wrong rows
-    are measured against the nearer of the entity's lowest and highest due numbers.
-    """
-
-    def scored(models: Sequence[Model]) -> DataFrame:
-        rows = due_rows(model_inputs(runs, source, models), models).withColumnRenamed("execution_id", "op_id")
-        return rows.select(*_ENTITY, "task_type", "pred_label", "pred_probability", "pred_value", "probabilities")
-
-    due = _distinct_predictions(registry.in_passes(runs, scored), "probabilities", "due_rows")
-    stored = with_stored_probabilities(stored_rows(predictions, runs, "task_type", "labels"))
-    stored = _with_nearest_error(_distinct_predictions(stored, "stored_probabilities", "stored_rows"), due)
-
-    is_due = F.col("due_rows").isNotNull()
-    is_wrong = F.col("stored_rows").isNotNull() & F.col("error").isNull()
-
-    def extremes(condition: Column) -> Column:
-        return F.array(*(pick(F.when(condition, F.col("numbers"))) for pick in (F.min, F.max)))
-
-    entities = _stacked(stored, due).groupBy(*_ENTITY)
-    entities = entities.agg(
-        total("due_rows").alias("due"),
-        total("stored_rows").alias("stored"),
-        total(F.when(is_wrong, F.col("stored_rows"))).alias("wrong"),
-        F.max("error").alias("error"),
-        extremes(is_wrong).alias("wrong_ends"),
-        extremes(is_due).alias("due_ends"),
-    )
-    misses = F.transform(
-        "wrong_ends", lambda end: F.array_min(F.transform("due_ends", lambda due: _distance(end, due)))
-    )
-    verdicts = _stacked(entities, runs.select("op_id")).groupBy("op_id")
-    verdicts = verdicts.agg(
-        total("due").alias("due_rows"),
-        total("stored").alias("stored_rows"),
-        total(F.expr("greatest(due - stored, 0)")).alias("missing_rows"),
-        total(F.expr("greatest(stored - due, 0)")).alias("surplus_rows"),
-        total(F.when(F.col("due") > 0, F.col("wrong"))).alias("wrong_rows"),
-        F.max(F.greatest("error", F.array_max(misses))).alias("largest_error"),
+        .agg(
+            F.expr("sum(IF(fault = 'unreadable', rows, 0)) AS unreadable_rows"),
+            F.expr("sum(IF(fault = 'misnamed', rows, 0)) AS misnamed_rows"),
+            F.expr("sum(IF(fault IS NULL AND NOT in_source, rows, 0)) AS unmatched_rows"),
+            F.expr("sum(IF(in_source, rows - agreeing, 0)) AS differing_rows"),
+            F.expr("sum(agreeing) AS good_rows"),
+        )
     )
-    return verdicts.withColumn("passed", F.expr("missing_rows + surplus_rows + wrong_rows = 0"))

@@ -95,9 +95,8 @@ def judge_runs(runs: DataFrame, events: DataFrame) -> DataFrame:
         "secret_in_log": F.col("log_leaks"),
         "secret_in_events": F.col("events_leak"),
     }
-    judged = (
-        _with_endings(logged, events).join(leaking.distinct(), "op_id", "left").withColumn("reasons", flagged(reasons))
-    )
+    judged = _with_endings(logged, events).join(leaking.distinct(), "op_id", "left")
+    judged = judged.withColumn("reasons", flagged(reasons))
     counts = {"trained_rows": "sample_rows.total", "processed_rows": "processed_rows", "written_rows": "result_rows"}
     passed = F.array_size("reasons") == 0
     return with_document(judged, "payload").select(

@@ -16,6 +16,7 @@ from coppice.operators.ordered import Running, range_slices, running
 from coppice.operators.skew import salted_join, spread
 from coppice.session import checkpoint
 
+RUN_ENTITY = ("op_id", "entity_id")
 PROBABILITY_TOLERANCE = 1e-5
 VALUE_TOLERANCE = 1e-4
 _EXPLAINED_CLASS = ("explained_class_index", "explained_class_label")
@@ -50,9 +51,7 @@ def model_names_digest() -> Column:
 def with_stored_probabilities(stored: DataFrame) -> DataFrame:
     """Add ``stored_probabilities``, null unless ``pred_probabilities`` is a JSON array of one number per label."""
     numbers = Json().each(lambda item: item.number)
-    is_readable = (
-        F.array_size(numbers) == F.array_size("labels")
-    ) & F.forall(numbers, lambda number: number.isNotNull())
+    is_readable = (F.array_size(numbers) == F.array_size("labels")) & F.forall(numbers, F.isnotnull)
     return with_document(stored, "pred_probabilities").withColumn("stored_probabilities", F.when(is_readable, numbers))
 
 

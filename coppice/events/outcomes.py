@@ -35,9 +35,8 @@ UNREACHABLE_KINDS = ("connection", "timeout")
 
 def _failures(events: DataFrame, phase: Column) -> DataFrame:
     """The FAILED endings with their parsed payloads and ``last_phase``, the last ``phase`` of their live events."""
-    phases = (
-        live_events(typed_events(events)).groupBy("op_id").agg(latest(phase, F.col("event_id")).alias("last_phase"))
-    )
+    last_phase = latest(phase, F.col("event_id")).alias("last_phase")
+    phases = live_events(typed_events(events)).groupBy("op_id").agg(last_phase)
     return with_document(endings(events).where(is_type(FAILED)).join(phases, "op_id"), "payload")
 
 

@@ -35,9 +35,8 @@ def latest_round_metrics(live: DataFrame) -> DataFrame:
     """One row per run, boosting round and metric, with the values of the entry that reported it last."""
     entries = live.where(F.col("round_no").isNotNull()).select("*", F.posexplode("metrics").alias("entry_no", "entry"))
     named = entries.where(F.col("entry.metric_name").isNotNull()).groupBy("op_id", "round_no", "entry.metric_name")
-    return named.agg(
-        F.max_by("entry", F.struct("event_id", "entry_no")).alias("last")
-    ).select("op_id", "round_no", "last.*")
+    last = F.max_by("entry", F.struct("event_id", "entry_no")).alias("last")
+    return named.agg(last).select("op_id", "round_no", "last.*")
 
 
 def counter_fields(payload: Json) -> dict[str, Column]:

@@ -1,29 +1,51 @@
-"""Raw events for many runs at once."""
+"""Raw events for many runs at once. ``runs`` is any table with ``op_id`` and ``op_type``."""
 
 import time
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coppice.events.lifecycle import COMPLETED, FAILED
 
-def event_rows(runs: DataFrame, event_type: Column, phase: Column, payload: Column, event_id: Column | None = None):
-    """One event per row of ``runs``, in the schema of the raw event table. Ids default to the time in nanoseconds."""
+
+def payload_of(**members: Column) -> Column:
+    """A JSON object of the members that aren't null."""
+    return F.to_json(F.struct(*(value.alias(name) for name, value in members.items())), {"ignoreNullFields": "true"})
+
+
+def event_rows(
+    runs: DataFrame, event_type: Column | str, phase: Column | str, payload: Column, event_id: Column | None = None
+) -> DataFrame:
+    """One event per run, in the schema of the raw event table. Ids default to the time in nanoseconds."""
     now_ns = time.time_ns()
     return runs.select(
         (F.lit(now_ns) if event_id is None else event_id).alias("event_id"),
         "op_id",
         "op_type",
         F.lit(now_ns // 1_000_000).alias("ts_ms"),
-        event_type.alias("event_type"),
-        phase.alias("phase"),
+        F.lit(event_type).alias("event_type"),
+        F.lit(phase).alias("phase"),
         payload.alias("payload"),
     )
 
 
-def payload_of(**members: Column) -> Column:
-    """A JSON object of the members that aren't null."""
-    return F.to_json(F.struct(*(value.alias(name) for name, value in members.items())), {"ignoreNullFields": "true"})
-
-
-def failure_payload(code: Column, message: Column) -> Column:
-    return payload_of(error_code=code, sanitized_message=message)
+def failure_events(
+    runs: DataFrame,
+    phase: str,
+    code: Column | str,
+    message: Column | str,
+    event_id: Column | None = None,
+    **members: Column,
+) -> DataFrame:
+    """One FAILED event per run; ``members`` are added to its payload."""
+    payload = payload_of(error_code=F.lit(code), sanitized_message=F.lit(message), **members)
+    return event_rows(runs, FAILED, phase, payload, event_id)
+
+
+def scoring_endings(runs: DataFrame, **members: Column) -> DataFrame:
+    """COMPLETED with each run's ``total_rows`` and ``result_rows``, or FAILED with EMPTY_INPUT if it had no input."""
+    total, written = F.col("total_rows"), F.col("result_rows")
+    counts = payload_of(processed_rows=total, result_rows=written, total_rows=total, percent=F.lit(100.0), **members)
+    completed = event_rows(runs.where(total > 0), COMPLETED, "WRITE_RESULT", counts)
+    empty = failure_events(runs.where(total == 0), "READ_INPUT", "EMPTY_INPUT", "the query returns no rows", **members)
+    return completed.union(empty)

@@ -52,9 +52,23 @@ def finite(value: Column) -> Column:
     return F.when(is_finite(value), value)
 
 
+def sql_text(text: str) -> str:
+    """Any text as an SQL literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
+
+
+def text_array(texts: Iterable[str]) -> Column:
+    """A literal array of strings, built with one call to the JVM rather than several per element."""
+    return F.expr(f"CAST(array({', '.join(map(sql_text, texts))}) AS array<string>)")
+
+
 def translate(value: Column, mapping: Mapping) -> Column:
     """What a small literal mapping gives for ``value``, or null."""
-    return F.try_element_at(F.map_from_arrays(F.lit(list(mapping)), F.lit(list(mapping.values()))), value)
+    keys, values = (
+        text_array(items) if all(isinstance(item, str) for item in items) else F.lit(list(items))
+        for items in (mapping.keys(), mapping.values())
+    )
+    return F.try_element_at(F.map_from_arrays(keys, values), value)
 
 
 def is_distinct(items: Column) -> Column:

@@ -10,11 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from coppice.functions.columns import quoted
-
-
-def _sql_text(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+from coppice.functions.columns import quoted, sql_text
 
 
 def _safe_sql(value: str, data_type: T.DataType) -> str:
@@ -47,7 +43,7 @@ def json_safe(field: T.StructField) -> Column:
 
 def _entries_json(fields: Iterable[T.StructField]) -> Column:
     entries = (
-        f"struct({_sql_text(field.name)} AS feature_name, {_safe_sql(quoted(field.name), field.dataType)} AS value)"
+        f"struct({sql_text(field.name)} AS feature_name, {_safe_sql(quoted(field.name), field.dataType)} AS value)"
         for field in fields
     )
     return F.to_json(F.expr(f"array({', '.join(entries)})"), {"ignoreNullFields": "false"})

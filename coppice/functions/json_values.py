@@ -75,6 +75,10 @@ class Json:
         """An object's members, as a map of variants."""
         return self._get("map<string,variant>")
 
+    @cached_property
+    def member_count(self) -> Column:
+        return F.array_size(F.map_keys(self.members))
+
     @cached_property
     def is_object(self) -> Column:
         return self._get("struct<>").isNotNull()

@@ -24,7 +24,9 @@ PART = "part"
 BLOCKS = "bins binary, labels binary, parts binary, draws binary, margins binary"
 
 _EDGE_SAMPLE_ROWS = 100_000
-_VALUES_PER_PARTITION = (500_000, 128_000_000)
+# A partition's share of rows times features: enough to be worth a task in each pass, and little enough to cache.
+_FEWEST_VALUES = 500_000
+_MOST_VALUES = 128_000_000
 
 
 class Block(NamedTuple):
@@ -70,6 +72,10 @@ class Bins:
         """Each feature's first slot, followed by the number of slots."""
         return np.cumsum([0, *(len(edges) + 1 for edges in self.edges)])
 
+    @property
+    def slot_count(self) -> int:
+        return int(self.first_slots[-1])
+
     def assign(self, columns: np.ndarray) -> np.ndarray:
         found = (edges.searchsorted(values, "right") * ~np.isnan(values) for edges, values in zip(self.edges, columns))
         return np.array(list(found), np.uint8)
@@ -113,8 +119,7 @@ class LabelSummary(NamedTuple):
     part: int
     rows: int
     mean: float
-    lowest: float
-    highest: float
+    deviation: float
 
 
 @dataclass(frozen=True)
@@ -131,6 +136,22 @@ class TrainingSet:
         return sum(summary.rows for summary in self.labels if parts is None or summary.part in parts)
 
 
+def _summarise_labels(rows: DataFrame, task: Task) -> tuple[LabelSummary, ...]:
+    groups = rows.groupBy(PART, "label") if task.classifies else rows.groupBy(PART)
+    summaries = groups.agg(F.count("*"), F.avg("label"), F.stddev_pop("label")).drop("label")
+    return tuple(sorted(LabelSummary(*row) for row in summaries.collect()))
+
+
+def _partitioned(rows: DataFrame, values: int) -> tuple[DataFrame, int]:
+    """A set that fills the cluster keeps its layout; only a smaller one is shuffled, evenly over the cores it needs."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if values > cores * _MOST_VALUES:
+        partitions = math.ceil(values / _MOST_VALUES)
+        return rows.coalesce(partitions), partitions
+    partitions = max(2, min(cores, values // _FEWEST_VALUES))
+    return rows.repartition(partitions, "draw"), partitions
+
+
 def build_training_set(
     rows: DataFrame, key: str, task: Task, width: int, bins: Bins | int = 256, bin_parts: Sequence[int] = (0,)
 ) -> TrainingSet:
@@ -138,12 +159,8 @@ def build_training_set(
 
     ``bins`` is either the bins to use or the number of bins to fit, on the rows of ``bin_parts`` alone.
     """
-    spark = rows.sparkSession
-    ship_package(spark)
-    label = F.col("label").cast("double")
-    summaries = rows.groupBy(PART, F.when(F.lit(task.classifies), label).alias("code"))
-    summaries = summaries.agg(F.count("*"), F.avg(label), F.min(label), F.max(label)).drop("code")
-    labels = tuple(sorted(LabelSummary(*row) for row in summaries.collect()))
+    ship_package(rows.sparkSession)
+    labels = _summarise_labels(rows, task)
     if not isinstance(bins, Bins):
         sampled_from = sum(summary.rows for summary in labels if summary.part in bin_parts)
         bins = fit_bins(rows.where(F.col(PART).isin(*bin_parts)), key, sampled_from, width, bins)
@@ -153,8 +170,7 @@ def build_training_set(
             binned = bins.assign(to_columns(vectors, width))
             yield Block(binned, targets.to_numpy(), parts.to_numpy(), draws.to_numpy(), np.empty(0)).encode()
 
-    values, (fewest, most) = width * sum(summary.rows for summary in labels), _VALUES_PER_PARTITION
-    partitions = max(2, math.ceil(values / most), min(spark.sparkContext.defaultParallelism, values // fewest))
-    selected = rows.select(FEATURES, label, F.col(PART).cast("tinyint"), draw("rows", 0, named(key)).alias("draw"))
-    blocks = checkpoint(selected.repartition(partitions, "draw").mapInArrow(to_blocks, BLOCKS))
-    return TrainingSet(task, bins, blocks, partitions, labels)
+    row_draw = draw("rows", 0, named(key)).alias("draw")
+    selected = rows.select(FEATURES, F.col("label").cast("double"), F.col(PART).cast("tinyint"), row_draw)
+    partitioned, partitions = _partitioned(selected, width * sum(summary.rows for summary in labels))
+    return TrainingSet(task, bins, checkpoint(partitioned.mapInArrow(to_blocks, BLOCKS)), partitions, labels)

@@ -5,11 +5,8 @@ on nodes and bins, never on rows. Several models, such as the trials of a search
 advance in the same passes. The blocks are checkpointed, so a lost executor costs a re-read of its partitions.
 """
 
-from __future__ import annotations
-
-import math
 import pickle
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,157 +15,31 @@ from pyspark.sql import functions as F
 
 from coppice.errors import require
 from coppice.models.binning import BLOCKS, Bins, Block, LabelSummary, TrainingSet
-from coppice.models.growth import GrowingTree
-from coppice.models.params import BoostingParams
-from coppice.models.passes import NodeRequest, Pass, Step
-from coppice.models.tasks import BINARY, Task
-from coppice.models.trees import Ensemble
+from coppice.models.booster import Boosted, Booster, Fit, RoundListener
+from coppice.models.passes import Pass
+from coppice.models.tasks import Task
 from coppice.operators.vector_sum import sum_over_partitions
 from coppice.session import checkpoint
 
-# A pass asks for at most this many bytes of histograms; wider tree levels take several passes.
+# A pass asks for about this many bytes of histograms at most; wider tree levels take several passes.
 HISTOGRAM_BYTES_PER_PASS = 64 << 20
 # Passes evaluate the trees of at most this many boosting rounds before the margins are stored with the blocks.
 ROUNDS_PER_CHECKPOINT = 25
 
 
-@dataclass(frozen=True)
-class RoundMetrics:
-    """The metrics by name after a boosting round; ``validation`` is empty without validation rows."""
-
-    round_no: int
-    train: dict[str, float]
-    validation: dict[str, float]
-
-
-@dataclass(frozen=True)
-class Boosted:
-    """All trees grown so far, and the metrics after each boosting round."""
-
-    ensemble: Ensemble
-    history: tuple[RoundMetrics, ...] = ()
-
-    @property
-    def best(self) -> RoundMetrics:
-        """The earliest boosting round of lowest validation loss."""
-        return min(self.history, key=lambda metrics: metrics.validation["loss"])
-
-    def as_of_best_round(self) -> Boosted:
-        return Boosted(self.ensemble.after_rounds(self.best.round_no), self.history[: self.best.round_no])
-
-
-@dataclass(frozen=True)
-class Fit:
-    """A model to fit on some parts of a training set, from scratch or continuing ``start``."""
-
-    params: BoostingParams
-    train_parts: tuple[int, ...] = (0,)
-    validation_parts: tuple[int, ...] = (1,)
-    start: Boosted | None = None
-
-
-RoundListener = Callable[[int, Boosted], None]
-
-
-def _base_margins(task: Task, labels: Sequence[LabelSummary]) -> tuple[float, ...]:
-    """The margins that predict the mean label or the class shares."""
-    if not task.classifies:
-        margins = [np.average([summary.mean for summary in labels], weights=[summary.rows for summary in labels])]
-    else:
-        sizes = np.bincount(
-            [int(summary.lowest) for summary in labels], [summary.rows for summary in labels], task.classes
-        )
-        margins = np.log(np.maximum(sizes, 0.5) / sizes.sum())
-        margins = np.diff(margins) if task.kind == BINARY else margins
-    return tuple(np.float32(margins).tolist())
-
-
-class _Progress:
-    """One model's way through its boosting rounds."""
-
-    def __init__(self, model_no: int, fit: Fit, task: Task, bins: Bins, labels: Sequence[LabelSummary]):
-        self.model_no = model_no
-        self._fit = fit
-        self._params = fit.params
-        self._task = task
-        self._bins = bins
-        labels = [summary for summary in labels if summary.part in fit.train_parts]
-        self.result = fit.start or Boosted(Ensemble(_base_margins(task, labels)))
-        self.stored_rounds = 0
-        spread = max(summary.highest for summary in labels) - min(summary.lowest for summary in labels)
-        weight = sum(summary.rows for summary in labels) * max(self._params.scale_pos_weight, 1)
-        bounds = (weight * (1 if task.classifies else spread or 1), weight)
-        self._grid = tuple(2.0 ** (math.ceil(math.log2(bound)) - 51) for bound in bounds)
-        self._growing = self._next_trees()
-
-    @property
-    def rounds(self) -> int:
-        return len(self.result.ensemble.trees) // self._task.outputs
-
-    @property
-    def is_done(self) -> bool:
-        return not self._growing and len(self.result.history) == self.rounds
-
-    def _has_stalled(self) -> bool:
-        patience, history = self._params.early_stopping_rounds, self.result.history
-        return bool(patience and history) and len(history) - self.result.best.round_no >= patience
-
-    def _next_trees(self) -> list[GrowingTree]:
-        if self.rounds >= self._params.n_estimators or self._has_stalled():
-            return []
-        random = np.random.default_rng([self._params.seed, self.rounds, 1])
-        width = len(self._bins.edges)
-        sampled = max(1, int(width * self._params.colsample_bytree))
-        return [
-            GrowingTree(output, self._bins, self._params, np.sort(random.choice(width, sampled, replace=False)))
-            for output in range(self._task.outputs)
-        ]
-
-    def step(self, node_limit: int) -> Step:
-        """The next histograms, and the last round's metrics if they are due; both come from the same margins."""
-        limit = node_limit and max(node_limit // self._task.outputs, 1)
-        requests = [NodeRequest(tree.tree, tree.wanted_nodes(limit), tree.features) for tree in self._growing]
-        is_measured = len(self.result.history) == self.rounds
-        return Step(
-            self.model_no,
-            self._params,
-            self._fit.train_parts,
-            () if is_measured else tuple(filter(None, (self._fit.train_parts, self._fit.validation_parts))),
-            self.result.ensemble.base_margins,
-            self.result.ensemble.trees[self.stored_rounds * self._task.outputs :],
-            self.rounds,
-            self._grid,
-            tuple(request for request in requests if request.nodes),
-        )
-
-    def absorb(self, step: Step, metrics: np.ndarray, histograms: list[np.ndarray], on_round: RoundListener) -> None:
-        ensemble, history = self.result.ensemble, self.result.history
-        if len(metrics):
-            train, validation, *_ = *map(self._task.metrics, metrics), {}
-            self.result = Boosted(ensemble, history := (*history, RoundMetrics(self.rounds, train, validation)))
-            on_round(self.model_no, self.result)
-            if self._has_stalled():
-                self._growing = []
-                return
-        for request, by_node in zip(step.requests, histograms):
-            self._growing[request.tree.output].split(by_node)
-        if self._growing and all(tree.is_done for tree in self._growing):
-            trees = (*ensemble.trees, *(tree.finished() for tree in self._growing))
-            self.result = Boosted(Ensemble(ensemble.base_margins, trees), history)
-            self._growing = self._next_trees()
-
-
 class _ClusterBlocks:
     """Blocks cached across the executors, each pass being one Spark job."""
 
     def __init__(self, data: TrainingSet):
         self.rounds_per_store = ROUNDS_PER_CHECKPOINT
-        self._blocks, self._partitions = data.blocks.persist(), data.partitions
+        self._blocks = data.blocks.persist()
+        self._partitions = data.partitions
 
     def sum(self, work: Pass) -> np.ndarray:
-        return sum_over_partitions(
-            self._blocks, self._partitions, lambda batches: work.summarise(Block.decode(batches)), work.length
-        )
+        def summarise(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+            return work.summarise(Block.decode(batches))
+
+        return sum_over_partitions(self._blocks, self._partitions, summarise, work.length)
 
     def store_margins(self, work: Pass) -> None:
         def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,10 +56,9 @@ class _ClusterBlocks:
 class _TaskBlocks:
     """The blocks of a small training set inside the task that fits one model on it."""
 
-    rounds_per_store = 1
-
     def __init__(self, blocks: pa.Table):
-        self._blocks = [Block(*(np.concatenate(pieces, axis=-1) for pieces in zip(*Block.decode([blocks]))))]
+        self.rounds_per_store = 1
+        self._blocks = list(Block.decode([blocks]))
 
     def sum(self, work: Pass) -> np.ndarray:
         return work.summarise(self._blocks)
@@ -199,25 +69,30 @@ class _TaskBlocks:
 
 @dataclass(frozen=True)
 class _Loop:
+    """Passes over some blocks until all models are finished."""
+
     task: Task
     bins: Bins
     labels: tuple[LabelSummary, ...]
     with_auc: bool
 
     def run(self, blocks: _ClusterBlocks | _TaskBlocks, fits: Sequence[Fit], on_round: RoundListener) -> list[Boosted]:
-        models = [_Progress(number, fit, self.task, self.bins, self.labels) for number, fit in enumerate(fits)]
-        nodes_per_pass = max(HISTOGRAM_BYTES_PER_PASS // (16 * int(self.bins.first_slots[-1])), 1)
-        while active := [model for model in models if not model.is_done][: max(nodes_per_pass // self.task.outputs, 1)]:
+        models = [Booster(number, fit, self.task, self.bins, self.labels) for number, fit in enumerate(fits)]
+        bytes_per_node = np.dtype(np.complex128).itemsize * self.bins.slot_count * self.task.outputs
+        node_budget = max(HISTOGRAM_BYTES_PER_PASS // bytes_per_node, 1)
+        while active := [model for model in models if not model.is_done][:node_budget]:
             if any(model.rounds - model.stored_rounds >= blocks.rounds_per_store for model in active):
-                blocks.store_margins(Pass(self.task, self.bins, False, tuple(model.step(0) for model in models)))
+                blocks.store_margins(self._pass(models, nodes_per_tree=0))
                 for model in models:
                     model.stored_rounds = model.rounds
-            steps = tuple(model.step(nodes_per_pass // len(active)) for model in active)
-            work = Pass(self.task, self.bins, self.with_auc, steps)
-            for model, step, sums in zip(active, steps, work.unpack(blocks.sum(work))):
-                model.absorb(step, *sums, on_round)
+            work = self._pass(active, node_budget // len(active))
+            for model, step, (metrics, histograms) in zip(active, work.steps, work.unpack(blocks.sum(work))):
+                model.absorb(step, metrics, histograms, on_round)
         return [model.result for model in models]
 
+    def _pass(self, models: Sequence[Booster], nodes_per_tree: int) -> Pass:
+        return Pass(self.task, self.bins, self.with_auc, tuple(model.step(nodes_per_tree) for model in models))
+
 
 def _ignore_round(model_no: int, progress: Boosted) -> None:
     pass
@@ -229,13 +104,12 @@ def _one_model_per_task(loop: _Loop, data: TrainingSet, fits: Sequence[Fit], on_
         return pa.table({"fit_no": blocks["fit_no"][:1], "result": [pickle.dumps(result)]})
 
     copies = data.blocks.withColumn("fit_no", F.explode(F.sequence(F.lit(0), F.lit(len(fits) - 1))))
-    fitted = (
-        copies.repartition(len(fits), "fit_no").groupBy("fit_no").applyInArrow(fit_one, "fit_no int, result binary")
-    )
-    results = [pickle.loads(result) for _, result in sorted(fitted.collect())]
-    for model_no, result in enumerate(results):
-        for rounds in range(1, len(result.history) + 1):
-            on_round(model_no, Boosted(result.ensemble.after_rounds(rounds), result.history[:rounds]))
+    by_fit = copies.repartition(len(fits), "fit_no").groupBy("fit_no")
+    fitted = by_fit.applyInArrow(fit_one, "fit_no int, result binary").collect()
+    results = [pickle.loads(result) for _, result in sorted(fitted)]
+    for model_no, (fit, result) in enumerate(zip(fits, results)):
+        for metrics in result.history[len(fit.start.history) if fit.start else 0 :]:
+            on_round(model_no, result.as_of(metrics.round_no))
     return results
 
 

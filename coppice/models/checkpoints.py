@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 
 from coppice.errors import require
 from coppice.models.binning import Bins
-from coppice.models.boosting import Boosted, RoundMetrics
+from coppice.models.booster import Boosted, RoundMetrics
 from coppice.models.trees import Ensemble
 from coppice.sources.location import Location
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coppice.models.binning import PART, TrainingSet, build_training_set
-from coppice.models.boosting import Boosted, Fit, boost
+from coppice.models.booster import Boosted, Fit
+from coppice.models.boosting import boost
 from coppice.models.params import BoostingParams
 from coppice.models.tasks import Task
 

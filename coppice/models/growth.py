@@ -31,13 +31,13 @@ class GrowingTree:
         self._nodes = [self._leaf(0j)]
         self._pending = [_Pending(0, 0)]
 
-    @property
-    def tree(self) -> Tree:
+    def so_far(self) -> Tree:
+        """The tree as it is now, in which the nodes that are still to be split are leaves."""
         return Tree(self._output, np.array(self._nodes, NODE))
 
     def finished(self) -> Tree:
         """The tree with node numbers that don't depend on the order in which it grew."""
-        nodes = self.tree.nodes
+        nodes = self.so_far().nodes
         return Tree.breadth_first(self._output, nodes, nodes["left_node"], nodes["left_node"] + 1)
 
     @property

@@ -1,23 +1,30 @@
-"""Random forests, logistic regression and k-means, fitted by MLlib on features without missing values."""
+"""Random forests, logistic regression and k-means, fitted by MLlib on features whose missing values are filled."""
 
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
+from pyspark import inheritable_thread_target
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coppice.errors import require
+from coppice.functions.draws import DEFAULT_SEED
 from coppice.models.model import FEATURES, Model
-from coppice.models.tasks import REGRESSION, Task
+from coppice.models.tasks import CLUSTERING, REGRESSION, Task
 from coppice.operators.skew import task_count
 from coppice.session import checkpoint
 
-_VECTOR, _OUTPUT, _CHANCES = "_vector", "_output", "_chances"
+_VECTOR = "_vector"
+_OUTPUT = "_output"
+_CHANCES = "_chances"
+_RAW_OUTPUT = "_raw_output"
+_STARTS_AT_ONCE = 8
 
 # Per algorithm key, the MLlib parameter behind each hyper-parameter of a request, and its default.
 _FOREST = {
@@ -35,11 +42,24 @@ HYPER_PARAMETERS = {
 }
 
 
-def mllib_settings(algorithm: str, hyper_parameters: Mapping[str, object]) -> dict[str, object]:
-    """A request's hyper-parameters under MLlib's names. Unknown ones are refused rather than ignored."""
-    known = HYPER_PARAMETERS[algorithm]
-    require(hyper_parameters.keys() <= known.keys(), "algorithm.hyper_params: unknown parameter")
-    return {setting: hyper_parameters.get(name, default) for name, (setting, default) in known.items()}
+@dataclass(frozen=True)
+class MllibParams:
+    """An algorithm key and its hyper-parameters. Unknown ones are refused rather than ignored."""
+
+    algorithm: str
+    values: Mapping[str, object]
+    seed: int = DEFAULT_SEED
+
+    def __post_init__(self):
+        known = HYPER_PARAMETERS[self.algorithm]
+        require(self.values.keys() <= known.keys(), "algorithm.hyper_params: unknown parameter")
+
+    @property
+    def settings(self) -> dict[str, object]:
+        """The estimator's arguments under MLlib's names."""
+        known = HYPER_PARAMETERS[self.algorithm].items()
+        chosen = {setting: self.values.get(name, default) for name, (setting, default) in known}
+        return chosen | {"featuresCol": _VECTOR, "predictionCol": _OUTPUT}
 
 
 def _dense_vector() -> Column:
@@ -47,35 +67,37 @@ def _dense_vector() -> Column:
     return array_to_vector(F.transform(FEATURES, lambda value: F.coalesce(value, F.lit(0.0))))
 
 
-def _best_clustering(examples: DataFrame, seed: int, starts: int, **settings):
+def _best_clustering(examples: DataFrame, seed: int, starts: int, **settings) -> KMeansModel:
     """The cheapest of several k-means runs, since a single one can settle in a poor local optimum."""
     estimators = [KMeans(seed=seed + start, initSteps=3, **settings) for start in range(starts)]
-    with ThreadPoolExecutor(min(starts, 8)) as pool:
-        fitted = list(pool.map(lambda estimator: estimator.fit(examples), estimators))
-    return min(fitted, key=lambda model: model.summary.trainingCost)
+    fits = [inheritable_thread_target(examples.sparkSession)(estimator.fit) for estimator in estimators]
+    with ThreadPoolExecutor(_STARTS_AT_ONCE) as pool:
+        runs = [pool.submit(fit, examples) for fit in fits]
+    return min((run.result() for run in runs), key=lambda model: model.summary.trainingCost)
 
 
-def fit_with_mllib(
-    rows: DataFrame, key: str, task: Task, width: int, algorithm: str, hyper_parameters: Mapping[str, object], seed: int
-) -> PipelineModel:
-    """Fit ``algorithm`` to the feature vectors of ``rows`` and, unless it clusters, to their ``label``."""
-    settings = mllib_settings(algorithm, hyper_parameters) | {"featuresCol": _VECTOR, "predictionCol": _OUTPUT}
-    needed = [FEATURES] if algorithm == "kmeans" else [FEATURES, "label"]
+def _supervised_estimator(params: MllibParams) -> Estimator:
+    if params.algorithm == "random_forest_reg":
+        return RandomForestRegressor(seed=params.seed, **params.settings)
+    settings = params.settings | {"probabilityCol": _CHANCES, "rawPredictionCol": _RAW_OUTPUT}
+    if params.algorithm == "random_forest":
+        return RandomForestClassifier(seed=params.seed, **settings)
+    return LogisticRegression(standardization=False, tol=1e-7, **settings)
+
+
+def fit_with_mllib(rows: DataFrame, key: str, task: Task, width: int, params: MllibParams) -> PipelineModel:
+    """Fit an algorithm to the feature vectors of ``rows`` and, unless it clusters, to their ``label``."""
+    needed = [FEATURES] if task.kind == CLUSTERING else [FEATURES, "label"]
     # MLlib draws its samples by position, so the keys must decide the positions.
     rows = checkpoint(rows.repartition(task_count(rows.sparkSession), key).sortWithinPartitions(key).select(*needed))
+
     # Declaring the width and the classes saves MLlib two passes, and keeps classes that the rows happen to lack.
     vector = _dense_vector().alias(_VECTOR, metadata={"ml_attr": {"num_attrs": width}})
-    if algorithm == "kmeans":
-        return PipelineModel([_best_clustering(rows.select(vector), seed, **settings)])
-    if not task.classifies:
-        return PipelineModel([RandomForestRegressor(seed=seed, **settings).fit(rows.select(vector, "label"))])
-    label = F.col("label").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": task.classes}})
-    settings |= {"probabilityCol": _CHANCES, "rawPredictionCol": "_raw"}
-    if algorithm == "logistic_regression":
-        estimator = LogisticRegression(standardization=False, tol=1e-7, **settings)
-    else:
-        estimator = RandomForestClassifier(seed=seed, **settings)
-    return PipelineModel([estimator.fit(rows.select(vector, label))])
+    if task.kind == CLUSTERING:
+        return PipelineModel([_best_clustering(rows.select(vector), params.seed, **params.settings)])
+    classes = {"ml_attr": {"type": "nominal", "num_vals": task.classes}} if task.classifies else {}
+    examples = rows.select(vector, F.col("label").alias("label", metadata=classes))
+    return PipelineModel([_supervised_estimator(params).fit(examples)])
 
 
 def predict_with_mllib(rows: DataFrame, model: Model) -> DataFrame:
@@ -87,4 +109,4 @@ def predict_with_mllib(rows: DataFrame, model: Model) -> DataFrame:
         "probabilities": vector_to_array(_CHANCES) if model.task.classifies else F.array().cast("array<double>"),
         "pred_code": F.when(~is_value, F.col(_OUTPUT).cast("int")),
     }
-    return transformed.withColumns(added).drop(_VECTOR, _OUTPUT, _CHANCES, "_raw")
+    return transformed.withColumns(added).drop(_VECTOR, _OUTPUT, _CHANCES, _RAW_OUTPUT)

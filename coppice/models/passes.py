@@ -13,7 +13,7 @@ import numpy as np
 from coppice.models.binning import Bins, Block
 from coppice.models.params import BoostingParams
 from coppice.models.tasks import BINARY, Task
-from coppice.models.trees import Tree
+from coppice.models.trees import Ensemble, Tree
 
 
 class NodeRequest(NamedTuple):
@@ -39,9 +39,10 @@ class Step:
     requests: tuple[NodeRequest, ...]
 
     def margins(self, block: Block, columns: np.ndarray) -> np.ndarray:
+        """What all the model's finished trees predict for a block's rows."""
         outputs = len(self.base_margins)
         stored = block.margins[self.model_no * outputs : (self.model_no + 1) * outputs]
-        margins = stored.copy() if len(stored) else np.repeat(np.c_[list(self.base_margins)], len(block.labels), axis=1)
+        margins = stored.copy() if len(stored) else Ensemble(self.base_margins).margins(columns)
         for tree in self.recent:
             margins[tree.output] += tree.values(columns)
         return margins
@@ -56,7 +57,9 @@ class Step:
 
 
 def _in_parts(block: Block, parts: tuple[int, ...]) -> np.ndarray:
-    return np.bincount(parts, minlength=256).astype(bool).take(block.parts)
+    is_wanted = np.zeros(256, bool)
+    is_wanted[list(parts)] = True
+    return is_wanted.take(block.parts)
 
 
 @dataclass(frozen=True)
@@ -70,7 +73,7 @@ class Pass:
 
     def _sizes(self, step: Step) -> list[int]:
         metrics = len(step.measured_parts) * self.task.metric_length(self.with_auc)
-        return [metrics, *(2 * len(request.nodes) * int(self.bins.first_slots[-1]) for request in step.requests)]
+        return [metrics, *(2 * len(request.nodes) * self.bins.slot_count for request in step.requests)]
 
     @property
     def length(self) -> int:
@@ -80,7 +83,7 @@ class Pass:
         """Per step, views of its metric sums by measured part and of its histograms by request and node."""
         for step in self.steps:
             metrics, *histograms, sums = np.split(sums, np.cumsum(self._sizes(step)))
-            by_node = [flat.view(np.complex128).reshape(-1, self.bins.first_slots[-1]) for flat in histograms]
+            by_node = [flat.view(np.complex128).reshape(-1, self.bins.slot_count) for flat in histograms]
             yield metrics.reshape(-1, self.task.metric_length(self.with_auc)), by_node
 
     def _columns(self, block: Block) -> np.ndarray:
@@ -101,7 +104,10 @@ class Pass:
                     self._add_histograms(step, block, columns, margins, histograms)
         return sums
 
-    def _add_histograms(self, step: Step, block: Block, columns: np.ndarray, margins: np.ndarray, histograms: list):
+    def _add_histograms(
+        self, step: Step, block: Block, columns: np.ndarray, margins: np.ndarray, histograms: list[np.ndarray]
+    ) -> None:
+        """Add each sampled row's gradient and curvature to its bins in the wanted node that it falls into."""
         gradients, curvatures = self.task.gradients(margins, block.labels)
         weights = np.where(block.labels == 1, step.params.scale_pos_weight, 1) if self.task.kind == BINARY else 1
         gradients = np.rint(gradients * weights / step.grid[0]) * step.grid[0]
@@ -109,7 +115,7 @@ class Pass:
         sampled, first_slots = step.sampled_rows(block), self.bins.first_slots
         for (tree, nodes, features), histogram in zip(step.requests, histograms):
             start_of_node = np.full(len(tree.nodes), -1)
-            start_of_node[nodes] = np.arange(len(nodes)) * first_slots[-1]
+            start_of_node[nodes] = np.arange(len(nodes)) * self.bins.slot_count
             starts = start_of_node.take(tree.leaves(columns))
             rows = np.flatnonzero(sampled & (starts >= 0))
             starts = starts[rows]

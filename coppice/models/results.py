@@ -11,7 +11,7 @@ from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coppice.functions.columns import holds
+from coppice.functions.columns import holds, text_array
 from coppice.functions.echo import echo_json
 from coppice.models.model import Model
 from coppice.models.scoring import (
@@ -41,7 +41,7 @@ class RunOptions:
         return {
             "threshold": F.lit(self.threshold).cast("double"),
             "filter_mode": F.lit(self.filter_mode).cast("string"),
-            "filter_labels": F.lit(list(self.filter_labels)).cast("array<string>"),
+            "filter_labels": text_array(self.filter_labels),
             "explain_mode": F.lit(self.explain_mode).cast("string"),
         }
 
@@ -82,7 +82,7 @@ def due_rows(rows: DataFrame, models: Sequence[Model], counter: Accumulator | No
 
 
 def _explanation(models: Sequence[Model]) -> Column:
-    names = per_model(models, lambda model: F.lit(list(model.feature_names)), "array<string>")
+    names = per_model(models, lambda model: text_array(model.feature_names), "array<string>")
     found = F.col("explanation")
     return F.struct(
         F.lit("TREE_SHAP").alias("method"),

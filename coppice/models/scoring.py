@@ -4,6 +4,8 @@ Every function takes a sequence of models. With more than one, each row names it
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 
 from coppice.errors import require
 from coppice.functions.arrow import from_columns, to_columns
-from coppice.functions.columns import feature_vector
+from coppice.functions.columns import feature_vector, text_array
 from coppice.models.contributions import contributions
 from coppice.models.mllib import predict_with_mllib
 from coppice.models.model import FEATURES, Model, with_features
@@ -27,7 +29,49 @@ PREDICTION = "struct<margin:double,probabilities:array<double>,pred_code:int>"
 EXPLANATION = "struct<class_code:int,base_value:double,shap_values:array<double>>"
 EXPLAIN_MODES = EXACT, APPROXIMATE = ("exact", "approximate")
 
-Kernel = Callable[[Ensemble, Task, int, np.ndarray, int], dict[str, np.ndarray | pa.Array]]
+
+class _Trees(NamedTuple):
+    """What tasks need of a boosted model. Its methods turn a batch of rows into the fields of a struct."""
+
+    ensemble: Ensemble
+    task: Task
+    positive_code: int
+    width: int
+
+    def predict(self, columns: np.ndarray) -> dict:
+        margins = self.ensemble.margins(columns)
+        probabilities = self.task.probabilities(margins)
+        codes = probabilities.argmax(axis=0) if self.task.classifies else None
+        return {
+            "margin": margins.max(axis=0),
+            "probabilities": from_columns(probabilities),
+            "pred_code": _class_codes(codes, columns.shape[1]),
+        }
+
+    def explain(self, columns: np.ndarray, mode: str | None) -> dict:
+        rows = columns.shape[1]
+        codes = None
+        outputs = np.zeros(rows, int)
+        if self.task.kind == BINARY:
+            codes = np.full(rows, self.positive_code)
+        elif self.task.kind == MULTICLASS and mode:
+            codes = outputs = self.task.probabilities(self.ensemble.margins(columns)).argmax(axis=0)
+
+        base_values = np.zeros(rows)
+        values = np.zeros((self.width if mode else 0, rows))
+        for output in np.unique(outputs) if mode else ():
+            own = outputs == output
+            base_values[own], values[:, own] = contributions(
+                self.ensemble, output, columns.compress(own, axis=1), exact=mode == EXACT
+            )
+        if self.task.kind == BINARY and self.positive_code == 0:
+            # Subtracting from zero, unlike negating, gives no -0.0.
+            base_values, values = 0 - base_values, 0 - values
+        return {"class_code": _class_codes(codes, rows), "base_value": base_values, "shap_values": from_columns(values)}
+
+
+def _class_codes(codes: np.ndarray | None, rows: int) -> pa.Array:
+    return pa.nulls(rows, pa.int32()) if codes is None else pa.array(codes, pa.int32())
 
 
 def per_model(models: Sequence[Model], value: Callable[[Model], Column], data_type: str) -> Column:
@@ -40,35 +84,6 @@ def per_model(models: Sequence[Model], value: Callable[[Model], Column], data_ty
     return chosen.cast(data_type)
 
 
-def _predict(ensemble: Ensemble, task: Task, positive_code: int, columns: np.ndarray, option: int) -> dict:
-    margins = ensemble.margins(columns)
-    probabilities = task.probabilities(margins)
-    codes = (
-        pa.array(probabilities.argmax(axis=0), pa.int32()) if task.classifies else pa.nulls(margins.size, pa.int32())
-    )
-    return {"margin": margins.max(axis=0), "probabilities": from_columns(probabilities), "pred_code": codes}
-
-
-def _explain(ensemble: Ensemble, task: Task, positive_code: int, columns: np.ndarray, option: int) -> dict:
-    rows = columns.shape[1]
-    codes = pa.nulls(rows, pa.int32())
-    base_values = np.zeros(rows)
-    values = np.zeros(columns.shape)
-    if not option:
-        return {"class_code": codes, "base_value": base_values, "shap_values": from_columns(values[:0])}
-    outputs = np.zeros(rows, np.int32)
-    if task.kind == MULTICLASS:
-        codes = outputs = task.probabilities(ensemble.margins(columns)).argmax(axis=0).astype(np.int32)
-    for output in np.unique(outputs):
-        mine, is_exact = outputs == output, EXPLAIN_MODES[option - 1] == EXACT
-        base_values[mine], values[:, mine] = contributions(ensemble, output, columns.compress(mine, axis=1), is_exact)
-    if task.kind == BINARY:
-        codes = np.full(rows, positive_code, np.int32)
-        if positive_code == 0:
-            base_values, values = 0 - base_values, 0 - values
-    return {"class_code": codes, "base_value": base_values, "shap_values": from_columns(values)}
-
-
 def for_each_model(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
     """Every row once per model, with that model's ``model_ref`` and feature vector, so one scan serves them all."""
     require_columns(rows, (name for model in models for name in model.input_names))
@@ -89,34 +104,36 @@ def _with_model_features(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
 def _tree_function(
     spark: SparkSession,
     models: Sequence[Model],
-    kernel: Kernel,
-    option: Column,
+    methods: Sequence[Callable[[_Trees, np.ndarray], dict]],
+    method_no: Column,
     data_type: str,
     counter: Accumulator | None = None,
 ) -> Column:
-    """The struct that ``kernel`` gives for each group of a batch's rows that share a model and an option."""
+    """For each row, the struct that its own one of ``methods`` gives with its own model."""
     nodes = sum(len(tree.nodes) for model in models for tree in model.learner.trees)
     require(nodes <= NODES_PER_PASS, "model: has too many nodes to broadcast", "MODEL_LOAD_FAILED")
     ship_package(spark)
     shared = spark.sparkContext.broadcast(
-        [(model.learner, model.task, model.positive_code, len(model.feature_names)) for model in models]
+        [_Trees(model.learner, model.task, model.positive_code, len(model.feature_names)) for model in models]
     )
 
     def evaluate(groups: pa.Array, vectors: pa.Array) -> pa.Array:
-        groups, pieces = groups.to_numpy(), []
+        groups = groups.to_numpy()
+        results = []
         for group in np.unique(groups).tolist():
-            chosen_option, model_no = divmod(group, len(shared.value))
-            *model, width = shared.value[model_no]
-            fields = kernel(*model, to_columns(vectors.filter(groups == group), width), chosen_option)
-            pieces.append(pa.StructArray.from_arrays(list(fields.values()), list(fields)))
+            trees = shared.value[group // len(methods)]
+            method = methods[group % len(methods)]
+            fields = method(trees, to_columns(vectors.filter(groups == group), trees.width))
+            results.append(pa.StructArray.from_arrays(list(fields.values()), list(fields)))
         if counter is not None:
             counter.add(len(groups))
-        return pa.concat_arrays(pieces).take(np.argsort(np.argsort(groups, kind="stable")))
+        back_in_row_order = np.argsort(np.argsort(groups, kind="stable"))
+        return pa.concat_arrays(results).take(back_in_row_order)
 
-    numbers = {model.ref: number for number, model in enumerate(models)}
-    group = option * len(models) + per_model(models, lambda model: F.lit(numbers[model.ref]), "int")
+    refs = [model.ref for model in models]
+    model_no = per_model(models, lambda model: F.lit(refs.index(model.ref)), "int")
     # Marked so that a later filter on the result isn't pushed below it, which would evaluate the trees twice.
-    return F.arrow_udf(evaluate, data_type).asNondeterministic()(group, FEATURES)
+    return F.arrow_udf(evaluate, data_type).asNondeterministic()(model_no * len(methods) + method_no, FEATURES)
 
 
 def predict(rows: DataFrame, models: Sequence[Model], counter: Accumulator | None = None) -> DataFrame:
@@ -128,7 +145,7 @@ def predict(rows: DataFrame, models: Sequence[Model], counter: Accumulator | Non
     rows = _with_model_features(rows, models)
     if len(models) == 1 and not models[0].is_boosted:
         return predict_with_mllib(rows, models[0]).drop(FEATURES)
-    prediction = _tree_function(rows.sparkSession, models, _predict, F.lit(0), PREDICTION, counter)
+    prediction = _tree_function(rows.sparkSession, models, [_Trees.predict], F.lit(0), PREDICTION, counter)
     return rows.withColumn("_prediction", prediction).select("*", "_prediction.*").drop("_prediction", FEATURES)
 
 
@@ -138,8 +155,9 @@ def explain(rows: DataFrame, models: Sequence[Model], mode: Column) -> DataFrame
     Its ``base_value`` and its ``shap_values``, in model order, add up to the margin of ``class_code``: the positive
     class of a binary model, the predicted class of a multiclass model, and null for regression.
     """
-    option = F.coalesce(F.array_position(F.lit(list(EXPLAIN_MODES)), mode.cast("string")), F.lit(0))
-    explanation = F.when(option > 0, _tree_function(rows.sparkSession, models, _explain, option, EXPLANATION))
+    methods = [partial(_Trees.explain, mode=choice) for choice in (None, *EXPLAIN_MODES)]
+    method_no = F.coalesce(F.array_position(text_array(EXPLAIN_MODES), mode.cast("string")), F.lit(0))
+    explanation = F.when(method_no > 0, _tree_function(rows.sparkSession, models, methods, method_no, EXPLANATION))
     return _with_model_features(rows, models).withColumn("explanation", explanation).drop(FEATURES)
 
 
@@ -154,7 +172,7 @@ def positive_probability(models: Sequence[Model]) -> Column:
 
 def label_of(code: Column, models: Sequence[Model]) -> Column:
     """The label of a class code; a code without one is shown as its digits."""
-    labels = per_model(models, lambda model: F.lit(list(model.class_labels)), "array<string>")
+    labels = per_model(models, lambda model: text_array(model.class_labels), "array<string>")
     return F.coalesce(F.get(labels, code), code.cast("string"))
 
 

@@ -11,6 +11,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
+from coppice.errors import require
+
 # Children follow their parent, and the right child follows the left. A leaf has -1 as its feature.
 NODE = np.dtype(
     [
@@ -42,8 +44,7 @@ class Tree:
             position = order[len(first_children)]
             first_children.append(len(order) if is_inner[position] else -1)
             order.extend(children[position] if is_inner[position] else ())
-        if sorted(order) != list(range(len(nodes))):
-            raise ValueError("the nodes don't form a tree")
+        require(sorted(order) == list(range(len(nodes))), "model: some nodes don't form a tree", "MODEL_LOAD_FAILED")
         ordered = nodes[order]
         ordered["left_node"] = first_children
         return cls(output, ordered)

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 from coppice.errors import require
-from coppice.models.boosting import Boosted, Fit
+from coppice.models.booster import Boosted, Fit
 from coppice.models.params import SEARCH_CATALOGUE, BoostingParams
 
 TRIALS_AT_ONCE = 8

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coppice.functions.columns import quoted
+from coppice.functions.columns import quoted, text_array
 from coppice.session import ship_package
 
 # Sums of squares that cancel to below this share of their size are worked out again around the pair's own rows.
@@ -95,7 +95,7 @@ def pairwise_correlation(rows: DataFrame, features: Sequence[str]) -> DataFrame:
         centred("bb", "mean_b", "mean_b"),
         centred("ab", "mean_a", "mean_b"),
     )
-    names = F.lit(list(features))
+    names = text_array(features)
     coefficient = F.expr("IF(aa > 0 AND bb > 0, IF(a = b, 1, greatest(-1, least(1, ab / sqrt(aa) / sqrt(bb)))), NULL)")
     return merged.select(
         names[F.col("a")].alias("feature_a"),

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coppice.functions.columns import finite, total
+from coppice.functions.columns import finite, text_array, total
 from coppice.operators.ordered import Running, range_slices, running
 
 LOWEST_PROBABILITY = 1e-15
@@ -117,7 +117,7 @@ def confusion_counts(scored: DataFrame, labels: Sequence[str]) -> DataFrame:
         f"int(id DIV {classes})", f"int(id % {classes})", "0"
     )
     rows = scored.selectExpr("label_code AS true_code", "pred_code", "1 AS row_count").union(empty_cells)
-    texts = F.lit(list(labels))
+    texts = text_array(labels)
     return (
         rows.groupBy("true_code", "pred_code")
         .agg(F.sum("row_count").alias("row_count"))

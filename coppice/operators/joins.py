@@ -15,6 +15,11 @@ from coppice.operators.skew import salted_join
 JOIN_TYPES = ("INNER", "LEFT")
 
 
+def qualified(alias: str, column: str) -> str:
+    """The name that a table's column has after joining."""
+    return f"{alias}__{column}"
+
+
 @dataclass(frozen=True)
 class Relation:
     """One edge of a join tree; ``on`` pairs a column of the left table with one of the right."""
@@ -24,10 +29,13 @@ class Relation:
     join_type: str
     on: tuple[tuple[str, str], ...]
 
+    @property
+    def left_columns(self) -> list[str]:
+        return [qualified(self.left, column) for column, _ in self.on]
 
-def qualified(alias: str, column: str) -> str:
-    """The name that a table's column has after joining."""
-    return f"{alias}__{column}"
+    @property
+    def right_columns(self) -> list[str]:
+        return [qualified(self.right, column) for _, column in self.on]
 
 
 def check_relations(aliases: Collection[str], primary: str, relations: Sequence[Relation]) -> None:
@@ -39,6 +47,11 @@ def check_relations(aliases: Collection[str], primary: str, relations: Sequence[
         require(relation.join_type in JOIN_TYPES and relation.on, "relations: a join needs a known type and columns")
 
 
+def _with_keys(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    require_columns(rows, columns)
+    return rows.withColumns(dict(zip(keys, map(named, columns))))
+
+
 def join_tree(tables: Mapping[str, DataFrame], primary: str, relations: Sequence[Relation]) -> DataFrame:
     """Join ``tables``, given by alias, along ``relations``. Every column is named ``<alias>__<column>``.
 
@@ -49,15 +62,8 @@ def join_tree(tables: Mapping[str, DataFrame], primary: str, relations: Sequence
     joined = renamed[primary]
     row_values = [field.name for field in joined.schema if isinstance(field.dataType, AtomicType)]
     for relation in relations:
-        left_keys = {f"_key{no}": qualified(relation.left, pair[0]) for no, pair in enumerate(relation.on)}
-        right_keys = {f"_key{no}": qualified(relation.right, pair[1]) for no, pair in enumerate(relation.on)}
-        require_columns(joined, left_keys.values())
-        require_columns(renamed[relation.right], right_keys.values())
-        joined = salted_join(
-            joined.withColumns({key: named(name) for key, name in left_keys.items()}),
-            renamed[relation.right].withColumns({key: named(name) for key, name in right_keys.items()}),
-            list(left_keys),
-            relation.join_type.lower(),
-            spread_by=F.hash(*map(named, row_values)),
-        ).drop(*left_keys)
+        keys = [f"_key{number}" for number in range(len(relation.on))]
+        left = _with_keys(joined, keys, relation.left_columns)
+        right = _with_keys(renamed[relation.right], keys, relation.right_columns)
+        joined = salted_join(left, right, keys, relation.join_type.lower(), F.hash(*map(named, row_values))).drop(*keys)
     return joined

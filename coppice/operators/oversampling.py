@@ -1,6 +1,6 @@
 """Grow the smaller classes, with copies or with synthetic points (SMOTE, borderline SMOTE and ADASYN)."""
 
-from collections.abc import Hashable, Mapping
+from collections.abc import Hashable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,12 +26,13 @@ def class_sizes(rows: DataFrame, label: str) -> dict[Hashable, int]:
     return dict(sorted(map(tuple, sizes)))
 
 
-def _apportion(rows: DataFrame, key: str, by: list[str], weight: Column, share: tuple[Column, Column], seed: int):
-    """Repeat rows as ``copy_no`` 1, 2, ... so that ``share = (copies, total weight)`` is met exactly in each group.
+def _apportion(
+    rows: DataFrame, key: str, by: Sequence[str], weight: Column, total_weight: Column, copies: Column, seed: int
+) -> DataFrame:
+    """Exactly ``copies`` rows per group, shared out by ``weight`` and numbered per original in ``copy_no``.
 
     Rounding the running weight, in random order, keeps every row within one copy of its proportional share.
     """
-    copies, total_weight = share
     drawn = draw_slices(rows.withColumn("_draw", draw("oversample", seed, named(key))), "_draw")
     summed = running(drawn, by, ["_draw", key], {"_through": Running("sum", weight)})
 
@@ -58,10 +59,10 @@ def oversample_at_random(
     originals = rows.withColumn("copy_no", F.lit(0))
     if not lacking:
         return originals
-    share = translate(named(label), lacking), translate(named(label), sizes)
-    return originals.unionByName(
-        _apportion(rows.where(named(label).isin(*lacking)), key, [label], F.lit(1), share, seed)
-    )
+    small = rows.where(named(label).isin(*lacking))
+    size = translate(named(label), sizes)
+    shortfall = translate(named(label), lacking)
+    return originals.unionByName(_apportion(small, key, [label], F.lit(1), size, shortfall, seed))
 
 
 def _weighted_bases(points: DataFrame, minority: DataFrame, method: str, width: int) -> DataFrame:
@@ -91,7 +92,7 @@ def synthesize(
     total_weight = max(bases.agg(total("weight")).first()[0], 1)
     bases = nearest_neighbours(bases.drop("label"), minority.drop("label"), NEIGHBOURS, width)
     bases = checkpoint(bases.where(F.array_size("neighbours") > 0))
-    copies = _apportion(bases, "id", [], F.col("weight"), (F.lit(amount), F.lit(total_weight)), seed)
+    copies = _apportion(bases, "id", [], F.col("weight"), F.lit(total_weight), F.lit(amount), seed)
     choice = F.pmod(draw("neighbour", seed, "id", "copy_no"), F.array_size("neighbours"))
     placed = copies.withColumns({"other": F.col("neighbours")[choice], "gap": uniform("gap", seed, "id", "copy_no")})
     return placed.select(

@@ -73,11 +73,16 @@ class Filter:
         return passes & ~F.isnan(column) if isinstance(data_type, T.FloatType | T.DoubleType) else passes
 
 
-def apply_filters(rows: DataFrame, filters: Sequence[Filter]) -> DataFrame:
-    """Keep the rows that pass all filters."""
+def check_filters(rows: DataFrame, filters: Sequence[Filter]) -> None:
+    """Refuse filters on missing columns, and values that don't fit their column's type."""
     require_columns(rows, (test.column for test in filters))
     for test in filters:
         test.check(rows.schema[test.column].dataType)
+
+
+def apply_filters(rows: DataFrame, filters: Sequence[Filter]) -> DataFrame:
+    """Keep the rows that pass all filters."""
+    check_filters(rows, filters)
     return rows.where(all_of(test.condition(rows.schema[test.column].dataType) for test in filters))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coppice.errors import require
-from coppice.functions.columns import named
+from coppice.functions.columns import named, text_array
 from coppice.functions.draws import DEFAULT_SEED, draw
 from coppice.operators.ordered import cut_into_parts
 
@@ -42,7 +42,7 @@ class Ratios:
 
 
 def _with_names(parts: DataFrame) -> DataFrame:
-    return parts.withColumn(SPLIT, F.lit(list(SPLIT_NAMES))[F.col(SPLIT)])
+    return parts.withColumn(SPLIT, text_array(SPLIT_NAMES)[F.col(SPLIT)])
 
 
 def split_at_random(
@@ -71,7 +71,7 @@ def assign_folds(rows: DataFrame, key: str, folds: int, seed: int = DEFAULT_SEED
 
 def split_number() -> Column:
     """0 for train, 1 for validation and 2 for test."""
-    return F.array_position(F.lit(list(SPLIT_NAMES)), F.col(SPLIT)) - 1
+    return F.array_position(text_array(SPLIT_NAMES), F.col(SPLIT)) - 1
 
 
 def split_counts() -> list[Column]:

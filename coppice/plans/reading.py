@@ -1,37 +1,21 @@
-"""What a request reads: its tables, joins, declared columns, filters and limit.
-
-A request's SQL is never executed, as it comes from outside. It must have one of a few plain shapes, from which the
-filters and the limit are taken; any other shape is refused rather than partly honoured::
-
-    SELECT <the declared columns> FROM <the declared tables> [WHERE <test> AND ...] [LIMIT n]
-    SELECT * FROM (<such a query>) alias
-    (<such a query for one class>) UNION ALL ...
-"""
+"""What a request reads: its tables, joins, declared columns, filters and limit."""
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coppice.errors import require
-from coppice.functions.columns import named
-from coppice.functions.parameters import PLACEHOLDER
 from coppice.operators.joins import Relation, check_relations, join_tree, qualified
-from coppice.operators.selection import COMPARISONS, Filter, apply_filters, first_rows, project
+from coppice.operators.selection import Filter, apply_filters, first_rows, project
 from coppice.protocol.source_rules import PRIMARY
-from coppice.protocol.triage import Parameters
 from coppice.sources.catalog import Catalog
 
 LOAD_ORDER, EVENT_TIME = "load_order", "event_time"
 
-_UNSUPPORTED = "query.sql: has an unsupported shape"
-_COLUMN = r"(?:(?P<alias>\w+)\.)?(?P<column>\w+)"
-_TABLE = r"(?:(?P<database>\w+)\.)?(?P<name>\w+)(?: (?:AS )?(?P<alias>\w+))?"
-
 
 @dataclass(frozen=True)
 class SourceTable:
@@ -39,15 +23,10 @@ class SourceTable:
     database: str
     name: str
 
-    def is_named_by(self, text: str) -> bool:
-        """Whether ``[database.]name [[AS] alias]`` means this table."""
-        parts = re.fullmatch(_TABLE, text, re.IGNORECASE)
-        return bool(parts) and all(part in (None, getattr(self, field)) for field, part in parts.groupdict().items())
-
 
 @dataclass(frozen=True, order=True)
 class DeclaredColumn:
-    """A source column, as ``<alias>__<column>``, and the name that the request gives it."""
+    """The name that a request gives a column, and that column as ``<alias>__<column>``."""
 
     result: str
     source: str
@@ -57,45 +36,9 @@ class DeclaredColumn:
         return cls(column["result_column"], qualified(column["origin"]["table_alias"], column["origin"]["column_name"]))
 
 
-def _clauses(select: str) -> dict[str, str]:
-    """The text after each of SELECT, FROM, WHERE and LIMIT, which must come in that order."""
-    _, *pieces = re.split(r"(?i)(?:^| )(SELECT|FROM|WHERE|LIMIT) ", select)
-    keywords = [keyword.upper() for keyword in pieces[::2]]
-    require(
-        select.upper().startswith("SELECT ") and re.fullmatch("SELECT FROM( WHERE)?( LIMIT)?", " ".join(keywords)),
-        _UNSUPPORTED,
-    )
-    return dict(zip(keywords, pieces[1::2]))
-
-
-def conjunction_filters(where: str, parameters: Parameters, default_alias: str | None = None) -> tuple[Filter, ...]:
-    """The filters of ``column <comparison> {name:Type} AND ...``; ``IN (...)`` and ``IS NOT NULL`` are tests too."""
-    filters = []
-    for term in re.split(r"(?i)\s+AND\s+", where.strip()):
-        values = tuple(parameters[placeholder] for placeholder in re.findall(PLACEHOLDER, term))
-        shape = re.fullmatch(
-            rf"[( ]*{_COLUMN}\b ?(?P<test>[^?(]+?)[( ]*(?:\?(?: ?, ?\?)*)?[ )]*", re.sub(PLACEHOLDER, "?", term)
-        )
-        test = shape["test"].upper() if shape else None
-        is_known = {"IS NOT NULL": not values, "IN": values}.get(test, test in COMPARISONS and len(values) == 1)
-        require(is_known, _UNSUPPORTED)
-        column = qualified(shape["alias"] or default_alias, shape["column"]) if default_alias else shape["column"]
-        filters.append(Filter(column, test, values))
-    return tuple(filters)
-
-
-def check_projection(select_list: str, declared: Sequence[DeclaredColumn], default_alias: str) -> None:
-    """Refuse a select list that doesn't give exactly the declared columns their declared names, in any order."""
-    items = [
-        re.fullmatch(rf"(?i){_COLUMN}(?: (?:AS )?(?P<result>\w+))?", item.strip()) for item in select_list.split(",")
-    ]
-    require(all(items), _UNSUPPORTED)
-    selected = [
-        DeclaredColumn(item["result"] or item["column"], qualified(item["alias"] or default_alias, item["column"]))
-        for item in items
-    ]
-    is_unambiguous = len({column.result for column in selected}) == len(selected)
-    require(is_unambiguous and set(selected) == set(declared), "query.sql: its columns differ from the declared ones")
+def _relation(declared: Mapping) -> Relation:
+    pairs = tuple((pair["left_column"], pair["right_column"]) for pair in declared["on"])
+    return Relation(declared["left_alias"], declared["right_alias"], declared["join_type"], pairs)
 
 
 @dataclass(frozen=True)
@@ -110,79 +53,41 @@ class Read:
     @classmethod
     def of_tables(cls, scope: Mapping) -> Read:
         """All rows of the join tree that the ``tables`` and ``relations`` of a request declare."""
-        declared = sorted(scope["tables"], key=lambda table: table["role"] != PRIMARY)
-        tables = tuple(SourceTable(t["table_alias"], t["database_name"], t["table_name"]) for t in declared)
-        relations = tuple(
-            Relation(
-                relation["left_alias"],
-                relation["right_alias"],
-                relation["join_type"],
-                tuple((pair["left_column"], pair["right_column"]) for pair in relation["on"]),
-            )
-            for relation in (scope["relations"] if isinstance(scope.get("relations"), list) else ())
+        tables = tuple(
+            SourceTable(table["table_alias"], table["database_name"], table["table_name"])
+            for table in sorted(scope["tables"], key=lambda table: table["role"] != PRIMARY)
         )
+        relations = tuple(map(_relation, scope["relations"])) if isinstance(scope.get("relations"), list) else ()
         check_relations([table.alias for table in tables], tables[0].alias, relations)
         return cls(tables, relations)
 
-    def branches(self, sql: str, columns: Sequence[DeclaredColumn], parameters: Parameters) -> list[Read]:
-        """This read with the filters and the limit of each SELECT in ``sql``."""
-        text = " ".join(sql.replace("`", "").split()).removesuffix(";").strip()
-        parameters = {(name, " ".join(kind.split())): value for (name, kind), value in parameters.items()}
-        return [self._branch(select, columns, parameters) for select in re.split(r"(?i) UNION ALL ", text)]
-
-    def _branch(self, select: str, columns: Sequence[DeclaredColumn], parameters: Parameters) -> Read:
-        wrapped = re.fullmatch(r"(?i)(?:SELECT \* FROM )?\( ?(.+?) ?\)(?: (?:AS )?\w+)?", select)
-        clauses = _clauses(wrapped[1] if wrapped else select)
-        primary = self.tables[0]
-        require(re.fullmatch("[0-9]+", clauses.get("LIMIT", "1")), _UNSUPPORTED)
-        require(self._is_described_by(clauses["FROM"]), "query.sql: its tables or joins differ from the declared ones")
-        check_projection(clauses["SELECT"], columns, primary.alias)
-        filters = conjunction_filters(clauses["WHERE"], parameters, primary.alias) if "WHERE" in clauses else ()
-        return replace(self, filters=filters, limit=int(clauses["LIMIT"]) if "LIMIT" in clauses else None)
-
-    def _is_described_by(self, from_clause: str) -> bool:
-        """Whether the clause names the primary table, alone or joined exactly as the relations say."""
-        primary, *joins = re.split(r"(?i) (INNER |LEFT |)JOIN ", from_clause)
-        by_alias = {table.alias: table for table in self.tables}
-
-        def agrees(kind: str, join: str, relation: Relation) -> bool:
-            table, *conditions = re.split(r"(?i) (?:ON|AND) ", join)
-            written = {frozenset(condition.replace(" ", "").split("=")) for condition in conditions}
-            declared = {frozenset((f"{relation.left}.{a}", f"{relation.right}.{b}")) for a, b in relation.on}
-            is_same_kind = (kind.strip().upper() or "INNER") == relation.join_type
-            return is_same_kind and by_alias[relation.right].is_named_by(table) and written == declared
-
-        is_complete = len(joins) in (0, 2 * len(self.relations))
-        return (
-            is_complete
-            and self.tables[0].is_named_by(primary)
-            and all(map(agrees, joins[::2], joins[1::2], self.relations))
-        )
-
     def joined(self, catalog: Catalog, wanted: Sequence[str]) -> DataFrame:
         """The unfiltered join of the tables, of which only the ``wanted``, filtered and joining columns are read."""
         needed = {*wanted, *(test.column for test in self.filters)}
         for relation in self.relations:
-            needed |= {qualified(*side) for pair in relation.on for side in zip((relation.left, relation.right), pair)}
+            needed.update(relation.left_columns, relation.right_columns)
         tables = {}
         for table in self.tables:
             rows = catalog.table(table.database, table.name)
-            tables[table.alias] = project(
-                rows, {name: name for name in rows.columns if qualified(table.alias, name) in needed}
-            )
+            kept = [name for name in rows.columns if qualified(table.alias, name) in needed]
+            tables[table.alias] = project(rows, dict(zip(kept, kept)))
         return join_tree(tables, self.tables[0].alias, self.relations)
 
     def rows(self, catalog: Catalog, sources: Mapping[str, str], with_time: bool = False) -> DataFrame:
         """Filter, project and limit. ``sources`` maps result names to source columns.
 
-        The result also has ``load_order``, which is a hash of the row if the catalog knows no such column, and on
-        request ``event_time``.
+        The result also has ``load_order``, in which only copies of a row tie, and on request ``event_time``.
         """
-        primary, order = self.tables[0], catalog.order(self.tables[0].name)
-        require(order.event_time or not with_time, "data_split.strategy: the source has no known time column")
-        ordering = {LOAD_ORDER: order.load_order, EVENT_TIME: order.event_time if with_time else None}
-        sources = {**sources, **{name: qualified(primary.alias, column) for name, column in ordering.items() if column}}
+        primary = self.tables[0]
+        order, sources = catalog.order(primary.name), dict(sources)
+        if order.load_order:
+            sources[LOAD_ORDER] = qualified(primary.alias, order.load_order)
+        if with_time:
+            require(order.event_time, "data_split.strategy: the source has no known time column")
+            sources[EVENT_TIME] = qualified(primary.alias, order.event_time)
         rows = project(apply_filters(self.joined(catalog, list(sources.values())), self.filters), sources)
-        if not order.load_order:
-            rows = rows.withColumn(LOAD_ORDER, F.md5(F.to_json(F.struct(*map(named, rows.columns)))))
+        if self.relations or not order.load_order:
+            # Rows that the primary table doesn't order are ordered by their content, which keeps reads reproducible.
+            content = F.xxhash64(F.to_json(F.struct("*")))
+            rows = rows.withColumn(LOAD_ORDER, F.struct(LOAD_ORDER, content) if order.load_order else content)
         return rows if self.limit is None else first_rows(rows, self.limit, LOAD_ORDER)

@@ -13,19 +13,17 @@ from coppice.events.lifecycle import (
     FAILED,
     PROGRESS_FIELDS,
     condense,
-    endings,
     live_events,
     progress_fields,
     progress_members,
     typed_events,
 )
-from coppice.events.writing import event_rows, payload_of
+from coppice.events.writing import event_rows, payload_of, scoring_endings
 from coppice.functions.columns import translate
 from coppice.models.model import Model
 from coppice.models.results import due_rows, result_rows
-from coppice.models.runs import INPUT_KEY, local_runs, model_inputs, with_input_counts
+from coppice.models.runs import INPUT_KEY, local_runs, model_inputs, with_input_counts, with_row_counts
 from coppice.operators.skew import salted_join
-from coppice.plans.queue import end_runs, scoring_endings
 from coppice.plans.service import Service
 from coppice.session import checkpoint
 from coppice.sources.sinks import AppendTable
@@ -34,37 +32,35 @@ from coppice.sources.sinks import AppendTable
 _CODE_BY_STATUS = {"FAILED": "JOB_FAILED", "STOPPED": "JOB_STOPPED", "SUCCEEDED": "TERMINAL_EVENT_MISSING"}
 
 
-def _not_ended_here(service: Service, runs: DataFrame) -> DataFrame:
-    return runs.join(endings(service.events.read()).select("op_id"), "op_id", "left_anti")
-
-
 def follow_ups(service: Service) -> AppendTable:
     """The runs to submit or to watch, in one batch per recovery, named by its clock."""
     return AppendTable(service.workspace / "follow_ups", "op_id string, op_type string, action string")
 
 
+def _closing_events(stopped: DataFrame) -> DataFrame:
+    """A terminal event for each run to cancel, time out or fail, after its last event and with its last progress."""
+    action = F.col("action")
+    by_status = translate(F.col("job_status"), _CODE_BY_STATUS)
+    code = F.when(action == "TIMEOUT", "EXECUTION_TIMEOUT").when(action == "FAIL", by_status)
+    return event_rows(
+        stopped,
+        F.when(action == "CANCEL", CANCELLED).otherwise(FAILED),
+        F.col("phase"),
+        payload_of(error_code=code, **progress_members()),
+        event_id=F.greatest(F.col("event_id") + 1, F.lit(time.time_ns())),
+    )
+
+
 def recover_runs(service: Service, runs: DataFrame, events: DataFrame) -> DataFrame:
     """Decide what to do with each run that has no ending in ``events``, by the clock of those events.
 
-    Runs to cancel, time out or fail get a terminal event with their last progress; the others are listed to follow up.
+    Runs to cancel, time out or fail are ended; the others are listed to follow up.
     """
     now_ms = events.agg(F.max("ts_ms")).first()[0]
     condensed = condense(live_events(typed_events(events, progress_fields), headers=events), PROGRESS_FIELDS)
     actions = checkpoint(recovery_actions(runs, condensed, now_ms))
-
-    action = F.col("action")
-    goes_on = action.isin("SUBMIT", "WATCH")
-    code = F.when(action == "TIMEOUT", "EXECUTION_TIMEOUT").when(
-        action == "FAIL", translate(F.col("job_status"), _CODE_BY_STATUS)
-    )
-    terminal = event_rows(
-        _not_ended_here(service, actions.where(~goes_on)),
-        F.when(action == "CANCEL", CANCELLED).otherwise(FAILED),
-        F.col("phase"),
-        payload_of(error_code=code, **progress_members()),
-        event_id=F.greatest(F.col("event_id") + 1, F.lit(time.time_ns())),
-    )
-    end_runs(service, terminal)
+    goes_on = F.col("action").isin("SUBMIT", "WATCH")
+    service.end_runs(_closing_events(service.unended(actions.where(~goes_on))))
     follow_ups(service).append(actions.where(goes_on), now_ms or 0)
     return actions
 
@@ -76,19 +72,17 @@ def resume_scoring_runs(service: Service, runs: DataFrame, source: DataFrame, ta
     a stop between the two loses nothing.
     """
     is_open = F.col("job_status").isin("PENDING", "RUNNING") & F.col("cancel_ms").isNull()
-    waiting = local_runs(runs.where(is_open), service.registry.versions).drop("driver_log")
-    waiting = checkpoint(_not_ended_here(service, waiting))
+    waiting = local_runs(runs.where(is_open).drop("driver_log"), service.registry.versions)
+    waiting = checkpoint(service.unended(waiting))
     stored = table.read().select("execution_id", "entity_id").distinct()
 
     def remaining(models: Sequence[Model]) -> DataFrame:
-        rows = salted_join(
-            model_inputs(waiting, source, models), stored, stored.columns, "left_anti", spread_by="row_id"
-        )
-        return result_rows(due_rows(rows, models), models, F.col("entity_id"), explained=True)
+        inputs = model_inputs(waiting, source, models)
+        unscored = salted_join(inputs, stored, stored.columns, "left_anti", spread_by="row_id")
+        return result_rows(due_rows(unscored, models), models, F.col("entity_id"), explained=True)
 
     appended = table.append(service.registry.in_passes(waiting, remaining), uuid.uuid4().hex)
-    written = table.read().groupBy(F.col("execution_id").alias("op_id")).agg(F.count("*").alias("result_rows"))
-    counted = with_input_counts(waiting.select("op_id", "op_type", *INPUT_KEY), source).join(written, "op_id", "left")
-    counted = counted.fillna(0, ["result_rows"]).withColumnRenamed("input_rows", "total_rows")
-    end_runs(service, scoring_endings(counted.withColumns(dict.fromkeys(["digest", "result_id"], F.lit(None)))))
+    counted = with_input_counts(waiting.select("op_id", "op_type", *INPUT_KEY), source)
+    counted = with_row_counts(counted.withColumnRenamed("input_rows", "total_rows"), table.read(), "result_rows")
+    service.end_runs(scoring_endings(counted))
     return appended

@@ -13,11 +13,9 @@ from pyspark.sql import functions as F
 from coppice.errors import JobError, require
 from coppice.events.lifecycle import CANCELLED, COMPLETED, FAILED, TRAINING
 from coppice.events.vocabulary import SCORING_NAMES, TRAINING_NAMES
-from coppice.plans.service import Service, folder_name
+from coppice.plans.service import SHARED_BATCH, Service, folder_name
 from coppice.protocol.triage import Request
 
-# Batches of the event table with this prefix hold the endings of runs that were executed together.
-SHARED_BATCH = "shared."
 WATCH_INTERVAL_SECONDS = 5.0
 
 # The code of an unexpected failure, by the phase in which it happens.

@@ -14,34 +14,38 @@ from coppice.models.results import due_rows, result_rows
 from coppice.models.tasks import BINARY
 from coppice.operators.skew import spread
 from coppice.plans.run import Run, periodically
+from coppice.plans.scoring_spec import ModelChoice, ScoringSpec
 from coppice.plans.service import Service
-from coppice.plans.specs import ENTITY, ScoringSpec, positive_code_of
+from coppice.plans.settings import ENTITY, positive_code_of
 
 UNKNOWN_FILTER_LABELS = "output.result_filter: needs a classifier and some of its labels"
 
 
-def chosen_model(service: Service, spec: ScoringSpec) -> Model:
-    """The request's model, from its storage folder if there is one, else from the registry, checked against it."""
-    asked, code = spec.model, "MODEL_SCHEMA_MISMATCH"
+def _published_model(service: Service, asked: ModelChoice) -> Model:
+    """The model in the request's storage folder if there is one, else the registry's."""
     if asked.storage and (folder := service.model_folder(*asked.storage)).exists():
-        model = load_model(folder)
-    else:
-        require(service.registry, "model: nothing is published under its storage prefix", "MODEL_ARTIFACT_NOT_FOUND")
-        model = service.registry.load(asked.model_id, asked.version_id)
-    require((model.model_id, model.version_id) == (asked.model_id, asked.version_id), "model: is another version", code)
-    require(model.task.kind == asked.task_type, "model.task_type: isn't the model's", code)
+        return load_model(folder)
+    require(service.registry, "model: nothing is published under its storage prefix", "MODEL_ARTIFACT_NOT_FOUND")
+    return service.registry.load(asked.model_id, asked.version_id)
+
+
+def chosen_model(service: Service, spec: ScoringSpec) -> Model:
+    """The request's model, checked against it. A request may rename the classes and choose the positive one."""
+    asked = spec.model
+    model = _published_model(service, asked)
     labels = asked.class_labels or model.class_labels
-    require(len(labels) == model.task.classes, "model.label_mapping: has another number of classes", code)
-    require(
-        labels == model.class_labels or set(labels) != set(model.class_labels), "model.label_mapping: swaps codes", code
-    )
-    require(
-        {feature.result for feature in spec.features} == set(model.input_names),
-        "input.features: aren't the model's",
-        code,
-    )
-    positive = positive_code_of(labels, asked.positive_label, model.positive_code) if model.task.kind == BINARY else 1
-    return replace(model, class_labels=labels, positive_code=positive)
+    agreements = {
+        "model.version_id": (asked.model_id, asked.version_id) == (model.model_id, model.version_id),
+        "model.task_type": asked.task_type == model.task.kind,
+        "model.label_mapping": len(labels) == model.task.classes
+        and all(label == own or label not in model.class_labels for label, own in zip(labels, model.class_labels)),
+        "input.features": {feature.result for feature in spec.features} == set(model.input_names),
+    }
+    for field, agrees in agreements.items():
+        require(agrees, f"{field}: doesn't match the published model", "MODEL_SCHEMA_MISMATCH")
+    if model.task.kind == BINARY:
+        model = replace(model, positive_code=positive_code_of(labels, asked.positive_label, model.positive_code))
+    return replace(model, class_labels=labels)
 
 
 class _Progress:

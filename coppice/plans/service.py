@@ -2,17 +2,24 @@
 
 import re
 import time
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from hashlib import sha256
 
+from pyspark.sql import DataFrame
+
 from coppice.errors import require
+from coppice.events.lifecycle import TERMINAL_TYPES, is_type
 from coppice.models.registry import Registry
 from coppice.sources import schemas
 from coppice.sources.catalog import Catalog
 from coppice.sources.location import Location
 from coppice.sources.sinks import AppendTable
 
+# Batches of the event table with this prefix hold the endings of runs that were executed together.
+SHARED_BATCH = "shared."
+
 
 def folder_name(text: str) -> str:
     """A readable file name that is safe, and differs, for any text from a request."""
@@ -52,6 +59,14 @@ class Service:
             {"op_id": op_id, "cancel_ms": time.time_ns() // 1_000_000}, folder_name(op_id)
         )
 
+    def unended(self, runs: DataFrame) -> DataFrame:
+        """The rows of ``runs`` whose ``op_id`` has no terminal event here."""
+        return runs.join(self.events.read().where(is_type(*TERMINAL_TYPES)), "op_id", "left_anti")
+
+    def end_runs(self, events: DataFrame) -> None:
+        """Write the terminal events of many runs at once."""
+        self.events.append(events, f"{SHARED_BATCH}{uuid.uuid4().hex}")
+
     def results(self, table: str) -> AppendTable:
         require(re.fullmatch(r"[A-Za-z]\w*", table), "output.table_name: must be an identifier")
         return AppendTable(self.workspace / "results" / table, schemas.RESULTS)

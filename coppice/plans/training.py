@@ -1,30 +1,19 @@
 """The training job: from a request's source tables to a published model, its report and its events."""
 
-import math
-from collections.abc import Sequence
-from dataclasses import asdict, replace
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coppice.models.binning import PART, TrainingSet, build_training_set
-from coppice.models.boosting import ROUNDS_PER_CHECKPOINT, Boosted, Fit, RoundMetrics, boost
 from coppice.models.bundle import publish_model
-from coppice.models.checkpoints import load_checkpoint, save_checkpoint
-from coppice.models.folds import fit_folds
-from coppice.models.mllib import fit_with_mllib
-from coppice.models.model import FEATURES, Model, with_features
+from coppice.models.model import Model
 from coppice.models.scoring import predict
-from coppice.models.tuning import grid_points, random_points, search
-from coppice.operators.splitting import SPLIT, SPLIT_NAMES, assign_folds, split_number
+from coppice.operators.splitting import SPLIT, SPLIT_NAMES
 from coppice.plans import training_data, training_report
+from coppice.plans.fitting import Fitter
 from coppice.plans.run import Run
 from coppice.plans.service import Service
-from coppice.plans.specs import ENTITY, LABEL, TrainingSpec
-from coppice.session import checkpoint, scratch_folder
-
-MAX_ROUND_EVENTS = 100
+from coppice.plans.settings import ENTITY, LABEL
+from coppice.plans.training_spec import TrainingSpec
+from coppice.session import scratch_folder
 
 
 def scored_entities(service: Service, job_id: str) -> DataFrame:
@@ -32,99 +21,19 @@ def scored_entities(service: Service, job_id: str) -> DataFrame:
     return service.workspace.spark.read.parquet((service.run_folder(job_id) / "scored").path)
 
 
-def _report_round(run: Run, spec: TrainingSpec, metrics: RoundMetrics, total: int) -> None:
-    """Report the first and the last boosting round, and evenly spaced ones between them."""
-    if metrics.round_no in (1, total) or metrics.round_no % math.ceil(total / MAX_ROUND_EVENTS) == 0:
-        run.report(
-            "METRICS",
-            current_round=metrics.round_no,
-            total_rounds=total,
-            progress_percent=round(100 * metrics.round_no / total, 1),
-            metrics=[
-                {"metric_name": name, "train": value, "eval": metrics.validation.get(name)}
-                for name, value in metrics.train.items()
-                if name in spec.evaluation.metrics
-            ],
-        )
-
-
-def _boost(run: Run, spec: TrainingSpec, data: TrainingSet, fits: Sequence[Fit], on_round=None) -> list[Boosted]:
-    def after_round(model_no: int, progress: Boosted) -> None:
-        if on_round:
-            on_round(progress)
-        run.stop_if_due()
-
-    limited = [replace(fit, params=fit.params.limited_to(spec.max_rounds)) for fit in fits]
-    return boost(data, limited, after_round, "auc" in spec.evaluation.metrics, run.service.small_set_values)
-
-
-def _fit_once(run: Run, spec: TrainingSpec, examples: DataFrame, names: Sequence[str]) -> Boosted:
-    """Boost with the request's own parameters, continuing from a checkpoint if an earlier attempt left one."""
-    folder = run.folder / "checkpoints" / run.request.digest
-    bins, start = load_checkpoint(folder, names) or (spec.params.max_bin, None)
-    data = build_training_set(examples, ENTITY, spec.task, len(names), bins)
-
-    def on_round(progress: Boosted) -> None:
-        _report_round(run, spec, progress.history[-1], spec.params.limited_to(spec.max_rounds).n_estimators)
-        if len(progress.history) % ROUNDS_PER_CHECKPOINT == 0:
-            save_checkpoint(folder, names, data.bins, progress)
-
-    (fitted,) = _boost(run, spec, data, [Fit(spec.params, start=start)], on_round)
-    return fitted.as_of_best_round() if spec.params.early_stopping_rounds else fitted
-
-
-def _fit_best_trial(run: Run, spec: TrainingSpec, examples: DataFrame, width: int) -> tuple[Boosted, dict]:
-    tuning = spec.tuning
-    if tuning.scheduler != "NONE":
-        run.warn("tuning: no trial is cut short by a scheduler; each runs to its end")
-    data = build_training_set(examples, ENTITY, spec.task, width, spec.params.max_bin)
-    points = (
-        grid_points(tuning.domains) if tuning.sampler == "GRID" else random_points(tuning.domains, spec.params.seed)
-    )
-    found = search(partial(_boost, run, spec, data), spec.params, points, tuning.budget)
-    for metrics in found.model.history:
-        _report_round(run, spec, metrics, len(found.model.history))
-    return found.model, {"best_trial": found.best.trial_no, "trials": [asdict(trial) for trial in found.trials]}
-
-
-def _cross_validate(run: Run, spec: TrainingSpec, train: DataFrame, width: int) -> list[dict[str, float]]:
-    folds = spec.splitting.folds
-    folded = assign_folds(train, ENTITY, folds, spec.splitting.seed)
-    fitted = fit_folds(folded, ENTITY, spec.task, width, folds, spec.params, partial(_boost, run, spec))
-    return [model.history[-1].validation for model in fitted]
-
-
-def _fit(run: Run, spec: TrainingSpec, split: DataFrame) -> tuple[Model, dict]:
-    """The model, learnt from the train split and steered by the validation split, and what the search found."""
-    run.enter("FEATURE_ENGINEERING")
-    preprocessor = training_data.fit_treatments(split, spec)
-    names = preprocessor.output_names if preprocessor else spec.features
-    part = split_number().alias(PART)
-    vectors = with_features(split, spec.features, preprocessor)
-    examples = vectors.select(F.xxhash64(ENTITY).alias(ENTITY), LABEL, FEATURES, part).where(F.col(PART) <= 1)
-    train = examples.where(F.col(PART) == 0)
-    if spec.sampling.oversample_method:
-        added = checkpoint(training_data.oversampled_examples(train, spec, len(names)))
-        examples = examples.unionByName(added.withColumn(PART, F.lit(0)))
-
-    run.enter("TRAINING")
-    findings = {"tuning_result": None, "cross_validation": None}
-    if spec.tuning and not spec.tuning.domains:
-        run.warn("tuning: this search isn't offered; the given hyper-parameters are used as they are")
-    if spec.splitting.folds:
-        findings["cross_validation"] = _cross_validate(run, spec, train, len(names))
-    if not spec.is_boosted:
-        train = examples.where(F.col(PART) == 0)
-        learner = fit_with_mllib(train, ENTITY, spec.task, len(names), spec.algorithm, spec.params, spec.splitting.seed)
-    elif spec.tuning and spec.tuning.domains:
-        best, findings["tuning_result"] = _fit_best_trial(run, spec, examples, len(names))
-        learner = best.ensemble
-    else:
-        learner = _fit_once(run, spec, examples, names).ensemble
-    model = Model(
-        spec.task, spec.features, learner, spec.class_labels, spec.positive_code, preprocessor, **spec.identity
-    )
-    return model, findings
+def _evaluate(run: Run, spec: TrainingSpec, split: DataFrame, counts: dict[str, int], model: Model) -> dict:
+    """Score all entities, and evaluate the test split, or if there is none, the last split that there is."""
+    predicted = predict(split, [model]).select(ENTITY, SPLIT, LABEL, "margin", "probabilities", "pred_code")
+    (run.folder / "scored").publish(lambda draft: draft.save(predicted))
+    held_out = next(name for name in reversed(SPLIT_NAMES) if counts[name])
+    scored = scored_entities(run.service, run.request.op_id).where(F.col(SPLIT) == held_out)
+    metrics, details = training_report.evaluate(scored, model, spec.evaluation.parts)
+    return {
+        "split_name": held_out,
+        "sample_rows": counts[held_out],
+        "metrics": [{"metric_name": name, "value": value} for name, value in metrics.items()],
+        "details": details,
+    }
 
 
 def train(run: Run) -> dict:
@@ -134,42 +43,39 @@ def train(run: Run) -> dict:
     with scratch_folder(run.folder.spark) as scratch:
         run.enter("LOADING_DATA")
         entities = training_data.load_entities(run, spec, scratch)
+
         run.enter("DATA_SPLITTING")
         split, counts = training_data.split_entities(entities, spec)
-        model, findings = _fit(run, spec, split)
 
-        run.enter("EVALUATING")
-        predicted = predict(split, [model]).select(ENTITY, SPLIT, LABEL, "margin", "probabilities", "pred_code")
-        (run.folder / "scored").publish(lambda draft: draft.save(predicted))
-        held_out = next(name for name in reversed(SPLIT_NAMES) if counts[name])
-        scored = scored_entities(run.service, run.request.op_id).where(F.col(SPLIT) == held_out)
-        metrics, details = training_report.evaluate(scored, model, spec.evaluation.parts)
-        analysis = training_report.feature_analysis(split, spec, model)
+        run.enter("FEATURE_ENGINEERING")
+        preprocessor = training_data.fit_treatments(split, spec)
+        examples = training_data.learning_examples(split, spec, preprocessor)
+
+        run.enter("TRAINING")
+        fitted = Fitter(run, spec, examples).fit()
+        model = Model(
+            spec.task,
+            spec.features,
+            fitted.learner,
+            spec.class_labels,
+            spec.positive_code,
+            preprocessor,
+            **spec.identity,
+        )
 
-    run.enter("EXPORTING")
-    primary = spec.evaluation.primary_metric
-    report = {
-        "sample_rows": counts,
-        "evaluation": metrics,
-        "primary_metric": primary,
-        "result_summary": {
-            "primary_metric": {"name": primary, "value": metrics[primary]} if primary in metrics else None,
-            "sample_rows": counts,
-        },
-        "training_result": {
+        run.enter("EVALUATING")
+        result = {
             "algorithm_key": spec.algorithm,
             "task_type": spec.task.kind,
             "model_features": training_report.model_features(spec, model),
-            "evaluation": {
-                "split_name": held_out,
-                "sample_rows": counts[held_out],
-                "metrics": [{"metric_name": name, "value": value} for name, value in metrics.items()],
-                "details": details,
-            },
-            "feature_analysis": analysis,
-            **findings,
-        },
-        "artifact_manifest": publish_model(model, run.service.model_folder(*spec.storage), run.request.op_id),
-    }
+            "evaluation": _evaluate(run, spec, split, counts, model),
+            "feature_analysis": training_report.feature_analysis(split, spec, model),
+            "tuning_result": fitted.tuning_result,
+            "cross_validation": fitted.fold_metrics,
+        }
+
+    run.enter("EXPORTING")
+    manifest = publish_model(model, run.service.model_folder(*spec.storage), run.request.op_id)
+    report = training_report.assemble(counts, spec.evaluation.primary_metric, result, manifest)
     (run.folder / "report.json").create_json(report)
     return report

@@ -1,38 +1,75 @@
 """The data steps of a training job: one labelled row per entity, its split, its treatments and its class balance."""
 
-from dataclasses import replace
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from coppice.errors import require
 from coppice.functions.columns import finite, holds, is_finite
-from coppice.models.model import FEATURES
+from coppice.models.binning import PART
+from coppice.models.model import FEATURES, with_features
 from coppice.operators import oversampling, sampling
 from coppice.operators.entities import REPEATED_ENTITIES_WARNING, SOURCE_ROWS, first_per_entity, label_code
-from coppice.operators.splitting import SPLIT, SPLIT_NAMES, TRAIN, split_at_random, split_by_time, split_counts
+from coppice.operators.splitting import (
+    SPLIT,
+    SPLIT_NAMES,
+    TRAIN,
+    VALIDATION,
+    split_at_random,
+    split_by_time,
+    split_counts,
+    split_number,
+)
 from coppice.operators.treatments import Preprocessor, Treatment, fit_preprocessor
 from coppice.plans.reading import EVENT_TIME, LOAD_ORDER
 from coppice.plans.run import Run
-from coppice.plans.specs import ENTITY, LABEL, TrainingSpec
+from coppice.plans.settings import ENTITY, LABEL
+from coppice.plans.training_spec import TrainingSpec
+from coppice.session import checkpoint
 from coppice.sources.location import Location
 
+# Vectors are dense and reports list every feature, so one-hot encoding may not widen a model without bound.
+MAX_MODEL_FEATURES = 4_096
 
-def _sampled(entities: DataFrame, spec: TrainingSpec) -> DataFrame:
+
+def _smallest_class_quotas(entities: DataFrame, spec: TrainingSpec) -> Mapping[str, int]:
+    known = entities.where(label_code(entities.schema[LABEL], spec.class_labels).isNotNull())
+    sizes = oversampling.class_sizes(known.select(F.col(LABEL).cast("string")), LABEL)
+    require(sizes, "the query returns no labelled rows", "EMPTY_DATASET")
+    return dict.fromkeys(sizes, min(sizes.values()))
+
+
+def _within_limits(entities: DataFrame, spec: TrainingSpec) -> DataFrame:
     asked, seed = spec.sampling, spec.splitting.seed
     if asked.limit:
         entities = sampling.sample_at_most(entities, ENTITY, asked.limit, seed)
-    if not asked.undersample:
-        return entities
-    quotas = asked.quotas
-    if not quotas:
-        known = entities.where(label_code(entities.schema[LABEL], spec.class_labels).isNotNull())
-        sizes = oversampling.class_sizes(known.select(F.col(LABEL).cast("string")), LABEL)
-        require(sizes, "the query returns no labelled rows", "EMPTY_DATASET")
-        quotas = dict.fromkeys(sizes, min(sizes.values()))
-    return sampling.apply_class_quotas(entities, ENTITY, LABEL, quotas, seed)
+    if asked.undersample:
+        quotas = asked.quotas or _smallest_class_quotas(entities, spec)
+        entities = sampling.apply_class_quotas(entities, ENTITY, LABEL, quotas, seed)
+    return entities
+
+
+def _encoded_label(entities: DataFrame, spec: TrainingSpec) -> Column:
+    """A class code or a finite number, and null for a label that is neither. Clustering has no use for one."""
+    if spec.task.classifies:
+        return label_code(entities.schema[LABEL], spec.class_labels)
+    return finite(F.col(LABEL).try_cast("double")) if LABEL in spec.sources else F.lit(0.0)
+
+
+def _with_checked_labels(run: Run, spec: TrainingSpec, entities: DataFrame) -> DataFrame:
+    label, quotas = _encoded_label(entities, spec), spec.sampling.quotas or {}
+    class_sizes = (F.count_if(F.col(LABEL).cast("string") == name) for name in quotas)
+    count, labelled, *sizes = entities.agg(F.count("*"), F.count(label), *class_sizes).first()
+    require(count, "the query returns no rows", "EMPTY_DATASET")
+    require(labelled == count, "target: some labels are null or unknown", "DATA_QUERY_FAILED")
+    for position, (quota, size) in enumerate(zip(quotas.values(), sizes), start=1):
+        if sampling.misses_quota(quota, size):
+            run.warn(f"class_amounts: entry {position} asks for {quota} rows, but its class has {size}")
+    return entities.withColumn(LABEL, label)
 
 
 def load_entities(run: Run, spec: TrainingSpec, scratch: Location) -> DataFrame:
@@ -45,23 +82,12 @@ def load_entities(run: Run, spec: TrainingSpec, scratch: Location) -> DataFrame:
     if spec.sampling.percent:
         # This tests only the entity key, so Spark applies it before the shuffle.
         rows = sampling.sample_percent(rows, ENTITY, spec.sampling.percent, spec.splitting.seed)
-    stored = (scratch / "entities").save(rows.drop(LOAD_ORDER))
-    if not stored.where(F.col(SOURCE_ROWS) > 1).isEmpty():
-        run.warn(REPEATED_ENTITIES_WARNING)
 
-    entities, quotas = _sampled(stored, spec), spec.sampling.quotas or {}
-    if spec.task.classifies:
-        label = label_code(entities.schema[LABEL], spec.class_labels)
-    else:
-        label = finite(F.col(LABEL).try_cast("double")) if LABEL in spec.sources else F.lit(0.0)
-    class_sizes = (F.count_if(F.col(LABEL).cast("string") == name) for name in quotas)
-    count, labelled, *sizes = entities.agg(F.count("*"), F.count(label), *class_sizes).first()
-    require(count, "the query returns no rows", "EMPTY_DATASET")
-    require(labelled == count, "target: some labels are null or unknown", "DATA_QUERY_FAILED")
-    for position, (quota, size) in enumerate(zip(quotas.values(), sizes), start=1):
-        if sampling.misses_quota(quota, size):
-            run.warn(f"class_amounts: entry {position} asks for {quota} rows, but its class has {size}")
-    return entities.withColumn(LABEL, label)
+    # As Parquet, the later steps that need only keys or labels don't read the features.
+    entities = (scratch / "entities").save(rows.drop(LOAD_ORDER))
+    if not entities.where(F.col(SOURCE_ROWS) > 1).isEmpty():
+        run.warn(REPEATED_ENTITIES_WARNING)
+    return _with_checked_labels(run, spec, _within_limits(entities, spec))
 
 
 def split_entities(entities: DataFrame, spec: TrainingSpec) -> tuple[DataFrame, dict[str, int]]:
@@ -79,30 +105,30 @@ def split_entities(entities: DataFrame, spec: TrainingSpec) -> tuple[DataFrame,
 
 def fit_treatments(split: DataFrame, spec: TrainingSpec) -> Preprocessor | None:
     """The features' treatments, fitted on the train split alone; None if all features pass through."""
-    treatments = dict(spec.treatments)
+    code, treatments = "FEATURE_ENGINEERING_FAILED", dict(spec.treatments)
     for name, treatment in treatments.items():
         is_numeric = isinstance(split.schema[name].dataType, T.NumericType | T.BooleanType)
-        require(
-            is_numeric or treatment.one_hot,
-            "features: one that isn't numeric needs ONE_HOT",
-            "FEATURE_ENGINEERING_FAILED",
-        )
+        require(is_numeric or treatment.one_hot, "features: one that isn't numeric needs ONE_HOT", code)
         if not spec.is_boosted and not treatment.one_hot:
             # Only boosted trees handle missing values, and a penalty on weights needs features of one scale.
-            treatments[name] = replace(
-                treatment, fill=True, scale=treatment.scale or spec.algorithm == "logistic_regression"
-            )
+            scale = treatment.scale or spec.algorithm == "logistic_regression"
+            treatments[name] = replace(treatment, fill=True, scale=scale)
     if set(treatments.values()) == {Treatment()}:
         return None
-    return fit_preprocessor(split.where(F.col(SPLIT) == TRAIN), treatments)
+    preprocessor = fit_preprocessor(split.where(F.col(SPLIT) == TRAIN), treatments)
+    width = sum(feature.category_count or 1 for feature in preprocessor.features)
+    require(width <= MAX_MODEL_FEATURES, f"features: encode to more than {MAX_MODEL_FEATURES} values", code)
+    return preprocessor
 
 
-def oversampled_examples(train: DataFrame, spec: TrainingSpec, width: int) -> DataFrame:
+def _oversampled(train: DataFrame, spec: TrainingSpec, width: int) -> DataFrame:
     """The copies or synthetic rows that balance the train split, each with an ``entity`` key of its own."""
-    asked, seed = spec.sampling, spec.splitting.seed
-    require((asked.targets or {}).keys() <= set(spec.class_labels), "class_amounts: names an unknown class")
-    targets = {spec.class_labels.index(label): amount for label, amount in (asked.targets or {}).items()}
-    if asked.oversample_method not in oversampling.SYNTHETIC_METHODS:
+    method = spec.sampling.oversample_method
+    amounts = spec.sampling.targets or {}
+    seed = spec.splitting.seed
+    require(amounts.keys() <= set(spec.class_labels), "class_amounts: names an unknown class")
+    targets = {spec.class_labels.index(label): amount for label, amount in amounts.items()}
+    if method not in oversampling.SYNTHETIC_METHODS:
         copies = oversampling.oversample_at_random(train, ENTITY, LABEL, targets, seed).where("copy_no > 0")
         return copies.select(F.xxhash64(ENTITY, "copy_no").alias(ENTITY), LABEL, FEATURES)
 
@@ -110,8 +136,42 @@ def oversampled_examples(train: DataFrame, spec: TrainingSpec, width: int) -> Da
     points = complete.select(F.col(ENTITY).alias("id"), LABEL, F.col(FEATURES).cast("array<double>").alias("vector"))
     added = [train.select(ENTITY, LABEL, FEATURES).limit(0)]
     for code, amount in oversampling.shortfalls(oversampling.class_sizes(train, LABEL), targets).items():
-        synthetic = oversampling.synthesize(points, code, amount, asked.oversample_method, width, seed)
-        added.append(
-            synthetic.select(F.xxhash64("base_id", "copy_no"), F.lit(code), F.col("features").cast("array<float>"))
-        )
+        made = oversampling.synthesize(points, code, amount, method, width, seed)
+        added.append(made.select(F.xxhash64("base_id", "copy_no"), F.lit(code), F.col("features").cast("array<float>")))
     return reduce(DataFrame.union, added)
+
+
+@dataclass(frozen=True)
+class Examples:
+    """Labelled feature vectors: the ``real`` train and validation rows as parts 0 and 1, and any ``added`` to train."""
+
+    feature_names: tuple[str, ...]
+    real: DataFrame
+    added: DataFrame | None = None
+
+    @property
+    def width(self) -> int:
+        return len(self.feature_names)
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.real if self.added is None else self.real.unionByName(self.added.withColumn(PART, F.lit(0)))
+
+    @property
+    def train(self) -> DataFrame:
+        return self.rows.where(F.col(PART) == 0)
+
+    @property
+    def real_train(self) -> DataFrame:
+        return self.real.where(F.col(PART) == 0)
+
+
+def learning_examples(split: DataFrame, spec: TrainingSpec, preprocessor: Preprocessor | None) -> Examples:
+    """What a learner gets. Oversampling comes after the split, so no made-up row is ever evaluated."""
+    vectors = with_features(split.where(F.col(SPLIT).isin(TRAIN, VALIDATION)), spec.features, preprocessor)
+    # Keys of any type become hashes, like those that added rows get.
+    real = vectors.select(F.xxhash64(ENTITY).alias(ENTITY), LABEL, FEATURES, split_number().alias(PART))
+    examples = Examples(preprocessor.output_names if preprocessor else spec.features, real)
+    if not spec.sampling.oversample_method:
+        return examples
+    return replace(examples, added=checkpoint(_oversampled(examples.real_train, spec, examples.width)))

@@ -10,7 +10,8 @@ from coppice.models.tasks import CLUSTERING, MULTICLASS
 from coppice.operators import evaluation
 from coppice.operators.correlation import pairwise_correlation
 from coppice.operators.treatments import Treatment
-from coppice.plans.specs import LABEL, TrainingSpec
+from coppice.plans.settings import LABEL
+from coppice.plans.training_spec import TrainingSpec
 
 # The names under which requests ask for metrics, where they differ from the evaluation tables' columns.
 _METRIC_NAMES = {
@@ -116,3 +117,17 @@ def feature_analysis(entities: DataFrame, spec: TrainingSpec, model: Model) -> d
             matrix[int(first)][int(second)] = matrix[int(second)][int(first)] = correlation
         analysis["correlation_matrix"] = {"features": model.feature_names, "matrix": matrix}
     return analysis
+
+
+def assemble(counts: dict[str, int], primary_name: str | None, result: dict, manifest: dict) -> dict:
+    """The whole report. The primary metric has a value only if it was really computed."""
+    metrics = {entry["metric_name"]: entry["value"] for entry in result["evaluation"]["metrics"]}
+    primary = {"name": primary_name, "value": metrics[primary_name]} if primary_name in metrics else None
+    return {
+        "sample_rows": counts,
+        "evaluation": metrics,
+        "primary_metric": primary_name,
+        "result_summary": {"primary_metric": primary, "sample_rows": counts},
+        "training_result": result,
+        "artifact_manifest": manifest,
+    }

@@ -7,14 +7,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coppice.errors import INVALID_PAYLOAD, UNSUPPORTED_PROTOCOL_VERSION
-from coppice.events.lifecycle import FAILED, is_training
-from coppice.events.writing import event_rows, failure_payload
+from coppice.events.lifecycle import is_training
+from coppice.events.writing import failure_events
 from coppice.functions.json_values import DOCUMENT, Json, with_document
 from coppice.operators.skew import salted_join
 from coppice.protocol.rules import Rule, first_broken, parsed_requests
 from coppice.session import checkpoint
 
-RUN_KEY = ["op_type", "op_id"]
+RUN_KEY = ("op_type", "op_id")
+BREAKS_PROTOCOL = ": breaks the protocol"
 
 # The identity fields of each kind of request; the first is the run's id.
 TRAINING_IDENTITY = ("job_id", "tenant_id", "model_id", "version_id")
@@ -51,15 +52,18 @@ def with_envelope_refusal(entries: DataFrame) -> DataFrame:
     return checked.withColumn("code", refusal_code())
 
 
+def refusal_message() -> Column:
+    return F.concat("field", F.lit(BREAKS_PROTOCOL))
+
+
 def refusal_events(refused: DataFrame) -> DataFrame:
     """A FAILED event for each refused entry that names a run."""
-    payload = failure_payload(F.col("code"), F.concat("field", F.lit(": breaks the protocol")))
     named = refused.where(F.col("op_id").isNotNull())
-    return event_rows(named, F.lit(FAILED), F.lit("ADMISSION"), payload, event_id=F.col("entry_id"))
+    return failure_events(named, "ADMISSION", F.col("code"), refusal_message(), event_id=F.col("entry_id"))
 
 
 def first_entries(
-    entries: DataFrame, key: Sequence[str] = tuple(RUN_KEY), order: Column | str = "entry_id"
+    entries: DataFrame, key: Sequence[str] = RUN_KEY, order: Column | str = "entry_id"
 ) -> DataFrame:
     """The whole first entry of each run."""
     return entries.groupBy(*key).agg(F.min_by(F.struct(*entries.columns), order).alias("first")).select("first.*")

@@ -44,7 +44,7 @@ def model_fit_verdicts(requests: DataFrame, versions: DataFrame, source_columns:
         model["model_id"].string.alias("model_id"),
         model["version_id"].string.alias("version_id"),
         model["task_type"].string.alias("asked_task"),
-        F.array_size(F.map_keys(model["label_mapping"].members)).alias("asked_classes"),
+        model["label_mapping"].member_count.alias("asked_classes"),
         is_label_mapping(model["label_mapping"]).alias("has_codes"),
         result_columns(features).alias("results"),
         features.each(lambda feature: feature["origin.column_name"].string).alias("origins"),

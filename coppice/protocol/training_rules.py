@@ -63,7 +63,7 @@ def target_rules(request: Json) -> list[Rule]:
     mapping, positive = target["label_mapping"], target["positive_label_value"]
     is_feature = F.array_contains(result_columns(request["features"]), target["result_column"].string)
     is_label = F.map_contains_key(mapping.members, F.coalesce(positive.string, positive.integer.cast("string")))
-    has_labels = F.array_size(F.map_keys(mapping.members)) > 0
+    has_labels = mapping.member_count > 0
     rules = [
         Rule("target", target.field, is_column(target, table_aliases(request))),
         Rule("target", target["result_column"].field, ~is_feature),
@@ -78,9 +78,7 @@ def _balance_rules(balance: Json, classifies: Column) -> list[Rule]:
     strategy = balance["strategy"]
     amounts = balance["class_amounts"]
     config = balance["oversample_config"]
-    has_amounts = (
-        F.array_size(F.map_keys(amounts.members)) > 0
-    ) & amounts.all_members(lambda _, amount: amount.integer >= 1)
+    has_amounts = (amounts.member_count > 0) & amounts.all_members(lambda _, amount: amount.integer >= 1)
     has_method = config["method"].is_one_of(OVERSAMPLE_METHODS)
     return [
         Rule("balance", balance.field, classifies),
@@ -145,7 +143,7 @@ def tuning_rules(request: Json) -> list[Rule]:
         Rule("sampler", sampler.field, sampler.is_one_of(SAMPLERS)),
         Rule("budget", budget["max_trials"].field, budget["max_trials"].integer >= 1),
         *(optional_count("budget", budget[name]) for name in ("patience", "parallelism")),
-        Rule("space", space.field, F.array_size(F.map_keys(space.members)) > 0),
+        Rule("space", space.field, space.member_count > 0),
         *only_if(request["algorithm.algorithm_key"].is_one_of(BOOSTED_ALGORITHMS), boosted),
     ]
     return [
@@ -177,7 +175,7 @@ def quota_rules(request: Json) -> list[Rule]:
     names = branch_parts(request)
     params = query["params"].members
     classes = F.transform(names, lambda name: Json(F.try_element_at(params, name)).string)
-    all_bound = F.forall(classes, lambda label: label.isNotNull())
+    all_bound = F.forall(classes, F.isnotnull)
     agreements = F.zip_with(
         classes,
         branch_parts(request, group=3),

@@ -16,7 +16,14 @@ from coppice.functions.parameters import decoded_parameters
 from coppice.operators.selection import Value
 from coppice.protocol import source_rules as sources
 from coppice.protocol import training_rules as training
-from coppice.protocol.admission import SCORING_IDENTITY, TRAINING_IDENTITY, digest, envelope_rules, refusal_code
+from coppice.protocol.admission import (
+    BREAKS_PROTOCOL,
+    SCORING_IDENTITY,
+    TRAINING_IDENTITY,
+    digest,
+    envelope_rules,
+    refusal_code,
+)
 from coppice.protocol.rules import Rule, first_broken, only_if, optional_count
 
 Parameters = Mapping[tuple[str, str], Value]
@@ -49,7 +56,7 @@ def _data_query_rules(request: Json) -> list[Rule]:
     return [
         Rule("query", mode.field, is_direct | (mode.string == "TIMESERIES_PIVOT")),
         *only_if(is_direct, [*sources.query_rules(query), sources.parameter_rule(query, F.col("parameters"))]),
-        *only_if(~is_direct, [*pivoted, Rule("query", pivot.field, F.array_size(F.map_keys(pivot.members)) > 0)]),
+        *only_if(~is_direct, [*pivoted, Rule("query", pivot.field, pivot.member_count > 0)]),
         Rule("entity", entity.field, needs_no_entity | sources.is_column(entity, sources.table_aliases(request))),
     ]
 
@@ -108,7 +115,7 @@ def _scoring_rules(request: Json) -> list[Rule]:
         Rule("model", "model.task_type", training.fits_category(model["task_type"], model["algorithm_category"])),
         Rule("model", "model.label_mapping", training.is_label_mapping(model["label_mapping"])),
         Rule("model", "model.storage", model["storage"].is_object & (prefix.absent | sources.is_safe_folder(prefix))),
-        Rule("model", "model.model_artifacts", F.array_size(F.map_keys(model["model_artifacts"].members)) > 0),
+        Rule("model", "model.model_artifacts", model["model_artifacts"].member_count > 0),
         *_optional_objects(request, "execution", "output.result_filter"),
         *sources.scoring_source_rules(request),
         *_login_rules(scope["datasource"]),
@@ -168,7 +175,7 @@ class Request:
     def from_triage(cls, row: Mapping | Row) -> "Request":
         identity = row["op_type"], row["op_id"], row["digest"]
         if row["code"]:
-            return cls(*identity, {}, {}, JobError(row["code"], f"{row['field']}: breaks the protocol"))
+            return cls(*identity, {}, {}, JobError(row["code"], row["field"] + BREAKS_PROTOCOL))
         return cls(*identity, json.loads(row["payload"]), parameter_values(row["parameters"] or ()))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coppice.audits import against_source, models, run_records, stored_rows
+from coppice.audits import against_source, models, rescoring, run_records, stored_rows
 from coppice.models.registry import Registry
 from coppice.models.runs import local_runs
 from coppice.queries.tables import RESULT_TABLE, source_rows
@@ -25,7 +25,7 @@ def _results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_results_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score every successful run again and compare its stored rows; ``audit_report`` adds each run's largest error."""
-    verdicts = against_source.result_verdicts(
+    verdicts = rescoring.result_verdicts(
         _successful_runs(spark, data_dir),
         _results(spark, data_dir),
         source_rows(spark, data_dir),

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from coppice.functions.columns import is_finite
 from coppice.functions.draws import DEFAULT_SEED
 from coppice.models.binning import PART, TrainingSet, build_training_set
-from coppice.models.boosting import Boosted, Fit, boost
+from coppice.models.booster import Boosted, Fit
+from coppice.models.boosting import boost
 from coppice.models.bundle import publish_model
 from coppice.models.checkpoints import load_checkpoint, save_checkpoint
 from coppice.models.folds import fit_folds
-from coppice.models.mllib import fit_with_mllib
+from coppice.models.mllib import MllibParams, fit_with_mllib
 from coppice.models.model import FEATURES, Model, with_features
 from coppice.models.params import BoostingParams
 from coppice.models.scoring import against_positive_class, predict
@@ -157,7 +158,7 @@ def _fit_mllib(
 ) -> Model:
     preprocessor = treatment and fit_preprocessor(train, dict.fromkeys(features, treatment))
     examples = with_features(train, features, preprocessor)
-    learner = fit_with_mllib(examples, "entity_id", task, len(features), algorithm, settings, DEFAULT_SEED)
+    learner = fit_with_mllib(examples, "entity_id", task, len(features), MllibParams(algorithm, settings))
     labels = CHURN_LABELS if task == _CHURN else ()
     return Model(task, tuple(features), learner, labels, preprocessor=preprocessor, model_id=algorithm, version_id="v1")
 

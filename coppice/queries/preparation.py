@@ -12,6 +12,7 @@ from coppice.operators.entities import REPEATED_ENTITIES_WARNING, SOURCE_ROWS, e
 from coppice.operators.joins import Relation
 from coppice.operators.skew import spread
 from coppice.operators.timeseries import forecast_next, pivot_series
+from coppice.plans.query_text import reads_of
 from coppice.plans.reading import LOAD_ORDER, DeclaredColumn, Read
 from coppice.protocol.composing import Source
 from coppice.protocol.triage import bind_parameters
@@ -41,7 +42,7 @@ def _extract(
     """The source rows that a request's query selects. Its select list must give the ``declared`` result names."""
     columns = [DeclaredColumn(*names) for names in declared.items()]
     whole = Read.of_tables(Source([SOURCE], "entity_id").scope())
-    (read,) = whole.branches(sql, columns, bind_parameters(spark, sql, params))
+    (read,) = reads_of(sql, whole, columns, bind_parameters(spark, sql, params))
     return read.rows(FolderCatalog(spark, data_dir, TABLE_ORDERS), declared)
 
 

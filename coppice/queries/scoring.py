@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.events.lifecycle import SCORING
+from coppice.functions.columns import text_array
 from coppice.models.registry import Registry, gain_importance
 from coppice.models.results import RunOptions
 from coppice.models.runs import INPUT_KEY, local_runs, with_input_counts
@@ -126,7 +127,7 @@ def _contributions(spark: SparkSession, data_dir: str, version: tuple[str, str],
     )
     return per_row.select("*", F.posexplode("shap_values").alias("position", "shap_value")).select(
         "row_id",
-        F.lit(list(model.feature_names))[F.col("position")].alias("feature_name"),
+        text_array(model.feature_names)[F.col("position")].alias("feature_name"),
         "class_code",
         "class_label",
         "shap_value",

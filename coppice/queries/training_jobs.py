@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.events.lifecycle import TRAINING
+from coppice.functions.columns import text_array
 from coppice.models.tasks import BINARY, MULTICLASS, REGRESSION
 from coppice.operators.entities import first_per_entity
 from coppice.operators.selection import Filter
@@ -74,7 +75,7 @@ def train_multiclass_job(spark: SparkSession, data_dir: str, output_dir: str | N
     request = training_request(
         "train-multiclass", ("tier", "v3"), source, MEASURES, target, _shallow_trees(10), evaluation=report
     )
-    label = F.lit(list(TIER_LABELS))[F.col("pred_code")].alias("pred_label")
+    label = text_array(TIER_LABELS)[F.col("pred_code")].alias("pred_label")
     scored = _train(local_service(spark, data_dir, output_dir), request)
     return scored.select("entity_id", SPLIT, F.col("label").alias("label_code"), "probabilities", label)
 

@@ -7,9 +7,10 @@ import numpy as np
 import pytest
 
 from coppice.errors import JobError
-from coppice.models import boosting
+from coppice.models import binning, boosting
 from coppice.models.binning import build_training_set
-from coppice.models.boosting import Boosted, Fit, RoundMetrics, boost
+from coppice.models.booster import Boosted, Fit, RoundMetrics
+from coppice.models.boosting import boost
 from coppice.models.checkpoints import load_checkpoint, save_checkpoint
 from coppice.models.params import BoostingParams
 from coppice.models.tasks import BINARY, MULTICLASS, REGRESSION, Task
@@ -99,12 +100,21 @@ def test_validation_labels_do_not_influence_the_trees(spark, values, classes, fi
 
 
 def test_narrow_passes_stored_margins_and_company_change_nothing(data, fitted, monkeypatch):
-    monkeypatch.setattr(boosting, "HISTOGRAM_BYTES_PER_PASS", 6 * 16 * int(data.bins.first_slots[-1]))
+    monkeypatch.setattr(boosting, "HISTOGRAM_BYTES_PER_PASS", 6 * 16 * data.bins.slot_count)
     monkeypatch.setattr(boosting, "ROUNDS_PER_CHECKPOINT", 2)
     _, together = boost(data, [Fit(BoostingParams(2, max_depth=1)), Fit(PARAMS)])
     assert same_trees(together, fitted)
 
 
+def test_losing_the_cached_blocks_changes_nothing(spark, data, fitted):
+    assert same_trees(boost(data, [Fit(PARAMS)], lambda *_: spark.catalog.clearCache())[0], fitted)
+
+
+def test_a_set_that_fills_the_cluster_is_binned_in_place(spark, values, classes, fitted, monkeypatch):
+    monkeypatch.setattr(binning, "_MOST_VALUES", 10)
+    assert same_trees(boost(training_set(spark, values, classes, THREE_CLASSES), [Fit(PARAMS)])[0], fitted)
+
+
 def test_a_small_set_fitted_in_one_task_gives_the_same_trees(data, fitted):
     reported = []
     (alone,) = boost(

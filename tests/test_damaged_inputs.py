@@ -14,7 +14,8 @@ import pytest
 
 from coppice.errors import JobError
 from coppice.events.lifecycle import TRAINING
-from coppice.plans.specs import ScoringSpec, TrainingSpec
+from coppice.plans.scoring_spec import ScoringSpec
+from coppice.plans.training_spec import TrainingSpec
 from coppice.protocol.triage import Request, triage
 from coppice.queries import artifacts, audits, events, requests
 from coppice.sources.catalog import read_table

@@ -9,6 +9,7 @@ from coppice.errors import JobError
 from coppice.operators.entities import encode_labels, first_per_entity
 from coppice.operators.joins import Relation, check_relations
 from coppice.operators.selection import Filter, apply_filters
+from coppice.plans.query_text import reads_of
 from coppice.plans.reading import DeclaredColumn, Read, SourceTable
 from coppice.queries.preparation import filter_limit_extract, prepare_training_set
 from coppice.sources.catalog import FolderCatalog, SessionCatalog
@@ -33,7 +34,7 @@ PARAMETERS = {("p", "Int8"): 1, ("q", "Decimal(18, 4)"): 2.5}
     ],
 )
 def test_supported_query_shapes_give_filters_and_a_limit(sql, filters, limit):
-    assert WHOLE.branches(sql, COLUMNS, PARAMETERS) == [Read(WHOLE.tables, (), filters, limit)]
+    assert reads_of(sql, WHOLE, COLUMNS, PARAMETERS) == [Read(WHOLE.tables, (), filters, limit)]
 
 
 @pytest.mark.parametrize(
@@ -59,7 +60,16 @@ def test_supported_query_shapes_give_filters_and_a_limit(sql, filters, limit):
 )
 def test_other_query_shapes_are_refused_rather_than_partly_honoured(sql):
     with pytest.raises(JobError):
-        WHOLE.branches(sql, COLUMNS, PARAMETERS)
+        reads_of(sql, WHOLE, COLUMNS, PARAMETERS)
+
+
+def test_joins_in_the_sql_must_be_the_declared_ones():
+    both = Read((*WHOLE.tables, SourceTable("t1", "mart", "more")), (Relation("t0", "t1", "LEFT", (("id", "key"),)),))
+    sql = "SELECT a AS x, id FROM rows t0 LEFT JOIN mart.more AS t1 ON t1.key = t0.id"
+    assert reads_of(sql, both, COLUMNS, {}) == [both]
+    for other in (sql.replace("LEFT ", ""), sql.replace("t0.id", "t0.a"), f"{sql} AND t0.a = t1.a"):
+        with pytest.raises(JobError, match="joins differ"):
+            reads_of(other, both, COLUMNS, {})
 
 
 def test_null_and_nan_fail_every_comparison(spark):

@@ -19,10 +19,12 @@ from coppice.plans.queue import SMALL_SET_VALUES, execute_queue
 from coppice.plans.service import Service
 from coppice.protocol.composing import Source, Target, scoring_request, training_request
 from coppice.protocol.triage import Request
+from coppice.queries.requests import request_execution_job
+from coppice.queries.shared_sql import DUE_ROWS
 from coppice.sources import schemas
 from coppice.sources.catalog import FolderCatalog, TableOrder
 from coppice.sources.location import Location
-from tests.helpers import assert_same_rows, records
+from tests.helpers import assert_same_rows, read_rows, records, run_sql
 
 ALL_ROWS = Source(["members"], "id")
 ANSWER = Target("answer", BINARY, ("否", "是"), "是")
@@ -139,6 +141,42 @@ def test_a_resent_request_adds_no_rows_and_feature_order_changes_nothing(service
     assert service.receipts.read().where("op_id = 'plain'").count() == 1
 
 
+def test_scoring_reports_rising_progress_that_reaches_100_only_in_its_ending(service, monkeypatch):
+    monkeypatch.setattr(run_module, "WATCH_INTERVAL_SECONDS", 0.01)
+    submit(service, scoring("watched") | {"execution": {"progress_report_interval_rows": 10}}).result()
+    events = events_of(service, "watched")
+    percents = [json.loads(event.payload)["percent"] for event in events if event.event_type == "PROGRESS"]
+    assert len(percents) > 2 and percents == sorted(percents) and (percents[0], percents[-1]) == (0, 99.9)
+    assert json.loads(events[-1].payload)["percent"] == 100
+
+
+def test_an_interrupted_training_run_continues_from_its_checkpoint(service, monkeypatch):
+    def die(*arguments):
+        raise KeyboardInterrupt
+
+    asked = training("interrupted", settings={"n_estimators": 27, "max_depth": 2})
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr("coppice.plans.training.publish_model", die)
+        submit(service, asked)
+    submit(service, asked).result()
+    reports = [event for event in events_of(service, "interrupted") if event.event_type == "METRICS"]
+    assert [json.loads(event.payload)["current_round"] for event in reports] == [*range(1, 28), 26, 27]
+    assert reports[26].payload == reports[28].payload
+
+
+def test_every_run_in_the_real_queue_ends_once(spark, small_data_dir):
+    outcomes = records(request_execution_job(spark, small_data_dir))
+    run_ids = {row["op_id"] for row in read_rows(small_data_dir, "task_requests")} - {None}
+    assert sorted(row["op_id"] for row in outcomes) == sorted(run_ids)
+    assert {row["terminal_count"] for row in outcomes} == {1}
+    assert not any("unexpected" in (row["message"] or "") for row in outcomes)
+
+    sql = f"WITH RECURSIVE {DUE_ROWS} SELECT op_id, count(*) AS n FROM due GROUP BY op_id"
+    due = {row["op_id"]: row["n"] for row in run_sql(sql, small_data_dir)}
+    scored = {row["op_id"]: row["result_rows"] for row in outcomes if row["result_rows"] and row["op_id"] in due}
+    assert scored and scored.items() <= due.items()
+
+
 def test_an_output_filtered_to_nothing_is_a_success(service):
     asked = scoring("nothing", decision_threshold=0, result_filter={"mode": "EXCLUDE", "labels": ["是"]})
     result = submit(service, asked).result()

@@ -58,6 +58,16 @@ def test_a_time_split_cuts_through_ties_and_puts_null_times_first(spark, as_on_a
     assert [split[key] for key in [*range(20, 100), *range(20)]] == ["train"] * 70 + ["validation"] * 15 + ["test"] * 15
 
 
+def test_a_split_is_exact_in_more_classes_than_fit_into_a_plan(spark, as_on_a_cluster):
+    rows = spark.range(6_000).withColumn("kind", F.expr("IF(id % 2 = 0, NULL, id % 197)"))
+    by_kind = defaultdict(list)
+    for row in split_at_random(rows, "id", stratify_by="kind").collect():
+        by_kind[row.kind].append(row.split_name)
+    assert len(by_kind) == 198 and len(by_kind[None]) == 3_000
+    for names in by_kind.values():
+        assert_split_sizes(names)
+
+
 @pytest.mark.parametrize("size", [3, 103])
 def test_fold_sizes_differ_by_at_most_one(spark, size):
     counts = Counter(row.fold_no for row in assign_folds(spark.range(size), "id", 5).collect())

@@ -97,6 +97,14 @@ def test_balanced_job_reports_on_class_zero(spark, data_dir, tmp_path):
     assert auc(test.label_code == 0, test.probability) >= 0.75
 
 
+def test_oversampled_job_finds_most_of_the_rare_class(spark, data_dir):
+    rows = frame(training_jobs.train_oversampled_job(spark, data_dir))
+    assert rows.label_code.tolist() == entities(data_dir, "fraud IN (0, 1)").fraud.tolist()
+    unseen = rows[rows.split_name != "train"]
+    assert auc(unseen.label_code, unseen.probability) >= 0.75
+    assert (unseen[unseen.label_code == 1].probability >= 0.5).mean() > 0.5
+
+
 def test_joined_job_splits_each_class_and_publishes_its_preprocessor(spark, data_dir, tmp_path):
     rows = frame(training_jobs.train_joined_tables(spark, data_dir, str(tmp_path)))
     assert_churn_entities(rows, entities(data_dir, f"{HAS_CHURN} AND account_id IN (SELECT account_id FROM accounts)"))

@@ -15,6 +15,7 @@ from coppice.events.lifecycle import CANCELLED, COMPLETED, FAILED, TRAINING
 from coppice.events.vocabulary import SCORING_NAMES, TRAINING_NAMES
 from coppice.plans.service import SHARED_BATCH, Service, folder_name
 from coppice.protocol.triage import Request
+from coppice.sources.location import strict_json
 
 WATCH_INTERVAL_SECONDS = 5.0
 
@@ -135,7 +136,7 @@ class Run:
             "ts_ms": event_id // 1_000_000,
             "event_type": event_type,
             "phase": self._phase,
-            "payload": json.dumps(payload, allow_nan=False),
+            "payload": strict_json(payload),
         }
         self.service.events.append_record(event, self._batch, name or str(event_id))
 

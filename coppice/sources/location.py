@@ -17,6 +17,11 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 
+def strict_json(value: Any) -> str:
+    """``value`` as JSON on one line, with null in place of NaN and infinities."""
+    return json.dumps(json.loads(json.dumps(value), parse_constant=lambda name: None))
+
+
 @dataclass(frozen=True)
 class Location:
     """A path together with the session whose Hadoop configuration resolves it."""
@@ -87,7 +92,7 @@ class Location:
 
     def create_json(self, value: Any) -> bool:
         """Publish ``value`` as one line of strict JSON. False if the file already exists."""
-        return self.create(json.dumps(value, allow_nan=False).encode() + b"\n")
+        return self.create(strict_json(value).encode() + b"\n")
 
     @contextmanager
     def temporary_folder(self) -> Iterator[Location]:

@@ -76,6 +76,7 @@ class Service:
 
     def model_folder(self, bucket: str, prefix: str) -> Location:
         """A request names a bucket, never a path: only the service decides where that bucket lies."""
+        require(not re.search(r"[*?\[\]{}:\\]", prefix), "prefix: has characters that file systems read as a pattern")
         if bucket in self.buckets:
             return Location(self.workspace.spark, self.buckets[bucket]) / prefix.rstrip("/")
         return self.workspace / "storage" / folder_name(bucket) / prefix.rstrip("/")

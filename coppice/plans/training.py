@@ -40,6 +40,7 @@ def train(run: Run) -> dict:
     """Do a training request's work, and return its report, which is also the payload of its COMPLETED event."""
     spec = TrainingSpec.from_request(run.request)
     run.limit_time(spec.time_limit_seconds)
+    destination = run.service.model_folder(*spec.storage)
     with scratch_folder(run.folder.spark) as scratch:
         run.enter("LOADING_DATA")
         entities = training_data.load_entities(run, spec, scratch)
@@ -75,7 +76,7 @@ def train(run: Run) -> dict:
         }
 
     run.enter("EXPORTING")
-    manifest = publish_model(model, run.service.model_folder(*spec.storage), run.request.op_id)
+    manifest = publish_model(model, destination, run.request.op_id)
     report = training_report.assemble(counts, spec.evaluation.primary_metric, result, manifest)
     (run.folder / "report.json").create_json(report)
     return report

@@ -28,21 +28,24 @@ from coppice.protocol.rules import Rule, first_broken, only_if, optional_count
 
 Parameters = Mapping[tuple[str, str], Value]
 
+# Names that the protocol gives to members of a request.
+_OPTIONAL_TRAINING_SECTIONS = ("data_sampling", "data_split", "resource_limits", "feature_engineering", "evaluation")
+_MODEL_NAMES = ("model_id", "version_id", "algorithm_key")
 _PIVOT_QUERIES = ("entity_sampling_query", "feature_query", "target_query")
 _LOGIN_FIELDS = ("username", "password", "credential_ref", "connection_string")
 _FIDELITY_DIMENSIONS = ("n_estimators", "data_fraction")
 
 
-def _optional_objects(request: Json, *fields: str) -> list[Rule]:
-    return [Rule("shape", field, request[field].absent | request[field].is_object) for field in fields]
+def _optional_objects(scope: Json, *names: str) -> list[Rule]:
+    return [Rule("shape", scope[name].field, scope[name].absent | scope[name].is_object) for name in names]
 
 
 def _login_rules(source: Json) -> list[Rule]:
-    has_text_logins = source.all_members(
-        lambda name, value: ~name.isin(*_LOGIN_FIELDS) | value.absent | value.string.isNotNull()
-    )
-    properties = source["properties"]
-    return [Rule("datasource", source.field, has_text_logins & (properties.absent | properties.is_object))]
+    def is_text_if_login(name: Column, value: Json) -> Column:
+        return ~name.isin(*_LOGIN_FIELDS) | value.absent | value.string.isNotNull()
+
+    logins = Rule("datasource", source.field, source.all_members(is_text_if_login))
+    return [logins, *_optional_objects(source, "properties")]
 
 
 def _data_query_rules(request: Json) -> list[Rule]:
@@ -67,10 +70,9 @@ def _search_detail_rules(auto: Json) -> list[Rule]:
 
     def is_domain(name: Column, domain: Json) -> Column:
         has_scale = domain["scale"].absent | domain["scale"].is_one_of(["LINEAR", "LOG"])
-        is_range = (
-            domain["type"].is_one_of(["INT", "FLOAT"]) & (domain["min"].number <= domain["max"].number) & has_scale
-        )
-        return is_range | (domain["type"].is_one_of(["ENUM", "BOOL"]) & (F.array_size(domain["choices"].items) > 0))
+        is_range = domain["type"].is_one_of(["INT", "FLOAT"]) & (domain["min"].number <= domain["max"].number)
+        is_choice = domain["type"].is_one_of(["ENUM", "BOOL"]) & (F.array_size(domain["choices"].items) > 0)
+        return (is_range & has_scale) | is_choice
 
     dimension, least = scheduler["resource_param"], scheduler["min_resource"].number
     is_free = dimension.is_one_of(_FIDELITY_DIMENSIONS) & ~F.map_contains_key(space.members, dimension.string)
@@ -86,9 +88,7 @@ def _training_rules(request: Json) -> list[Rule]:
     return [
         *envelope_rules(TRAINING_IDENTITY),
         *training.algorithm_rules(request),
-        *_optional_objects(
-            request, "data_sampling", "data_split", "resource_limits", "feature_engineering", "evaluation"
-        ),
+        *_optional_objects(request, *_OPTIONAL_TRAINING_SECTIONS),
         *sources.training_source_rules(request),
         *_login_rules(request["datasource"]),
         *sources.topology_rules(request),
@@ -108,10 +108,7 @@ def _scoring_rules(request: Json) -> list[Rule]:
     prefix = model["storage.prefix"]
     return [
         *envelope_rules(SCORING_IDENTITY),
-        *(
-            Rule("model", model[name].field, model[name].is_text)
-            for name in ("model_id", "version_id", "algorithm_key")
-        ),
+        *(Rule("model", model[name].field, model[name].is_text) for name in _MODEL_NAMES),
         Rule("model", "model.task_type", training.fits_category(model["task_type"], model["algorithm_category"])),
         Rule("model", "model.label_mapping", training.is_label_mapping(model["label_mapping"])),
         Rule("model", "model.storage", model["storage"].is_object & (prefix.absent | sources.is_safe_folder(prefix))),

@@ -7,9 +7,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from coppice.functions.columns import same_keys
+from coppice.functions.columns import quoted, same_keys
 from coppice.sources.location import Location
 
 BATCH = "batch"
@@ -20,18 +20,18 @@ def _struct(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
-def conform(rows: DataFrame, schema: StructType | str) -> DataFrame:
+def _as_field(value: str, field: StructField) -> str:
+    return f"CAST({value} AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
+
+
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the declared columns with their declared types, so that all-null columns don't drift."""
-    return rows.select(*(F.col(field.name).cast(field.dataType.simpleString()) for field in _struct(schema)))
+    return rows.selectExpr(*(_as_field(quoted(field.name), field) for field in schema))
 
 
-def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+def _empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimizer knows to be empty."""
-    return (
-        spark.range(1)
-        .select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in _struct(schema)))
-        .limit(0)
-    )
+    return spark.range(1).selectExpr(*(_as_field("NULL", field) for field in schema)).limit(0)
 
 
 class AppendTable:
@@ -73,7 +73,7 @@ class AppendTable:
         """The rows of some batches, with the name of each row's batch in the column ``batch``."""
         schema = StructType(list(self.schema)).add(BATCH, "string")
         if not batches:
-            return empty_table(self.location.spark, schema)
+            return _empty_table(self.location.spark, schema)
         reader = self.location.spark.read.schema(schema).option("basePath", self.location.path)
         return reader.load([self.folder(batch).path for batch in batches], self._format)
 
@@ -88,6 +88,7 @@ class UpsertTable:
     """A table with one row per key, kept as numbered batches of changes that are merged when it is read.
 
     Every ``snapshot_every``-th batch holds the whole table, which bounds the number of batches that a read merges.
+    Once a later batch is committed, the batches before such a snapshot are no longer needed.
     """
 
     def __init__(self, location: Location, schema: StructType | str, key: Sequence[str], snapshot_every: int = 32):
@@ -99,8 +100,8 @@ class UpsertTable:
     def _current_batches(self, before: int | None) -> list[int]:
         """The newest snapshot and the batches of changes after it."""
         numbers = self._changes.batches_before(before)
-        snapshots_before = max(len(numbers) - 1, 0) // self._snapshot_every
-        return numbers[snapshots_before * self._snapshot_every :]
+        snapshot = max((number for number in numbers if number % self._snapshot_every == 0), default=0)
+        return [number for number in numbers if number >= snapshot]
 
     def _merge(self, changes: DataFrame) -> DataFrame:
         values = [name for name in self._changes.schema.names if name not in self.key]
@@ -132,7 +133,7 @@ class UpsertTable:
         if deleted is not None:
             changes = changes.unionByName(deleted.withColumn(_DELETED, F.lit(True)))
         earlier = self._current_batches(batch)
-        if len(earlier) == self._snapshot_every:
+        if earlier and batch % self._snapshot_every == 0:
             newest = changes.withColumn(BATCH, F.lit(str(batch)))
             changes = self._merge(self._changes.read_batches(earlier).unionByName(newest))
         self._changes.append(changes, batch)

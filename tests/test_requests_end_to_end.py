@@ -83,6 +83,7 @@ def events_of(service, op_id):
         (training("bad-treatment", feature_engineering={"default_scaling_method": "ROBUST"}), "INVALID_PAYLOAD"),
         (training("no-time", data_split={"strategy": "TIME_ORDERED"}), "INVALID_PAYLOAD"),
         (training("old") | {"protocol_version": "1.0"}, "UNSUPPORTED_PROTOCOL_VERSION"),
+        (training("{../..,pattern}"), "INVALID_PAYLOAD"),
         (training("answers"), "MODEL_EXPORT_FAILED"),
         (scoring("no_input", Filter("month", "=", ("1999",))), "EMPTY_INPUT"),
         (scoring("mistyped", Filter("month", "=", (202601,))), "INVALID_PAYLOAD"),

@@ -64,9 +64,8 @@ def log_evidence(runs: DataFrame) -> DataFrame:
         F.regexp_extract_all(log, F.lit(_INPUT_BYTES)).cast("array<bigint>").alias("input_bytes"),
     )
     lacks_evidence = any_of(F.array_size(name) == 0 for name in list(LOG_MARKERS)[:3])
-    return found.withColumn(
-        "evidence_missing", holds(F.col("job_status") != "PENDING") & lacks_evidence
-    ).drop("job_status")
+    has_started = holds(F.col("job_status") != "PENDING")
+    return found.withColumn("evidence_missing", has_started & lacks_evidence).drop("job_status")
 
 
 def secret_leaks(runs: DataFrame, events: DataFrame, markers: Sequence[str] = SECRET_MARKERS) -> DataFrame:

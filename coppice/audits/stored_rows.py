@@ -146,18 +146,20 @@ def explanation_faults(predictions: DataFrame, runs: DataFrame) -> DataFrame:
     return _count_first_faults(rows, "op_id", faults)
 
 
+def _positives_per_run(predictions: DataFrame, runs: DataFrame, *columns: str) -> DataFrame:
+    """Each binary run with ``positive_rows``, its stored rows that have the positive class's label."""
+    positive = runs.select("op_id", *columns, F.get("labels", "positive_code").alias("pred_label"))
+    labelled = predictions.groupBy(F.col("execution_id").alias("op_id"), "pred_label").count()
+    counted = positive.join(labelled, ["op_id", "pred_label"], "left")
+    return counted.select("op_id", *columns, F.coalesce("count", F.lit(0)).alias("positive_rows"))
+
+
 def threshold_monotony(predictions: DataFrame, runs: DataFrame) -> DataFrame:
     """Compare unfiltered binary runs over the same input and model: a higher threshold can't give more positives."""
     group = ["model_ref", *INPUT_KEY]
-    comparable = runs.where(
-        F.col("filter_mode").isNull()
-        & F.col("stat_month").isNotNull()
-        & usable_threshold(F.col("task_type")).isNotNull()
-    ).select("op_id", *group, "threshold", F.get("labels", "positive_code").alias("pred_label"))
-    labelled = predictions.groupBy(
-        F.col("execution_id").alias("op_id"), "pred_label"
-    ).agg(F.count("*").alias("positive_rows"))
-    counted = checkpoint(comparable.join(labelled, ["op_id", "pred_label"], "left").fillna(0, ["positive_rows"]))
+    unfiltered = runs.where(F.col("filter_mode").isNull() & F.col("stat_month").isNotNull())
+    comparable = unfiltered.where(usable_threshold(F.col("task_type")).isNotNull())
+    counted = checkpoint(_positives_per_run(predictions, comparable, *group, "threshold"))
 
     levels = counted.groupBy(*group, "threshold").agg(F.min("positive_rows").alias("fewest"))
     below = Running("min", F.col("fewest"), include_current=False)

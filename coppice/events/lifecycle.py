@@ -61,12 +61,12 @@ def ending(*columns: str) -> Column:
 def endings(events: DataFrame) -> DataFrame:
     """Each run's ending with all its columns, and ``terminal_count``, the number of its distinct terminal events."""
     others = [name for name in events.columns if name != "op_id"]
-    terminal = events.where(is_type(*TERMINAL_TYPES)).groupBy("op_id")
-    first = F.min_by(F.struct(*others), "event_id")
-    count = F.count_distinct("event_id")
-    return terminal.agg(
-        first.alias("first"), count.alias("terminal_count")
-    ).select("op_id", "first.*", "terminal_count")
+    return (
+        events.where(is_type(*TERMINAL_TYPES))
+        .groupBy("op_id")
+        .agg(F.min_by(F.struct(*others), "event_id").alias("first"), F.count_distinct("event_id").alias("count"))
+        .select("op_id", "first.*", F.col("count").alias("terminal_count"))
+    )
 
 
 def live_events(events: DataFrame, headers: DataFrame | None = None) -> DataFrame:

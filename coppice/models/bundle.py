@@ -1,5 +1,9 @@
 """Publish a model as a folder of files with a manifest, and load it from that manifest alone."""
 
+import json
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
@@ -17,6 +21,35 @@ _HEADER = "model.json"
 _TREES = "trees.parquet"
 _MLLIB = "mllib"
 _PREPROCESSOR = "preprocessor"
+_IDENTITY = ("model_id", "version_id", "tenant_id")
+
+
+class FileClaim(NamedTuple):
+    """What a manifest or a request says about one of a model's files."""
+
+    path: str
+    size: int
+    hash: str
+
+
+def _write_files(model: Model, folder: Location) -> None:
+    header = {
+        **{name: getattr(model, name) for name in _IDENTITY},
+        "task_type": model.task.kind,
+        "classes": model.task.classes,
+        "input_names": model.input_names,
+        "class_labels": model.class_labels,
+        "positive_code": model.positive_code,
+        "base_margins": model.learner.base_margins if model.is_boosted else None,
+        "has_preprocessor": model.preprocessor is not None,
+    }
+    (folder / _HEADER).create_json(header)
+    if model.is_boosted:
+        write_trees(model.learner, folder / _TREES)
+    else:
+        model.learner.save((folder / _MLLIB).path)
+    if model.preprocessor:
+        model.preprocessor.save(folder / _PREPROCESSOR)
 
 
 def publish_model(model: Model, folder: Location, job_id: str = "") -> dict:
@@ -26,49 +59,37 @@ def publish_model(model: Model, folder: Location, job_id: str = "") -> dict:
     """
 
     def write(draft: Location) -> None:
-        identity = {"model_id": model.model_id, "version_id": model.version_id, "tenant_id": model.tenant_id}
-        header = {
-            **identity,
-            "task_type": model.task.kind,
-            "classes": model.task.classes,
-            "input_names": model.input_names,
-            "class_labels": model.class_labels,
-            "positive_code": model.positive_code,
-            "base_margins": model.learner.base_margins if model.is_boosted else None,
-            "has_preprocessor": model.preprocessor is not None,
-        }
-        (draft / _HEADER).create_json(header)
-        if model.is_boosted:
-            write_trees(model.learner, draft / _TREES)
-        else:
-            model.learner.save((draft / _MLLIB).path)
-        if model.preprocessor:
-            model.preprocessor.save(draft / _PREPROCESSOR)
+        _write_files(model, draft)
         digests = sorted(file_digests(folder_store(draft, with_empty_files=False)).collect())
-        files = [{"path": path, "size": size, "hash": digest} for path, size, digest in digests]
-        total_size = sum(file["size"] for file in files)
-        (draft / MANIFEST).create_json({**identity, "job_id": job_id, "total_size_bytes": total_size, "files": files})
+        manifest = {
+            **{name: getattr(model, name) for name in _IDENTITY},
+            "job_id": job_id,
+            "total_size_bytes": sum(file.size_bytes for file in digests),
+            "files": [{"path": path, "size": size, "hash": digest} for path, size, digest in digests],
+        }
+        (draft / MANIFEST).create_json(manifest)
 
     folder.publish(write)
-    manifest = (folder / MANIFEST).read_json() if (folder / MANIFEST).exists() else {}
-    require(manifest.get("job_id") == job_id, "storage_context.prefix: the folder is taken", "MODEL_EXPORT_FAILED")
-    return manifest
+    published = (folder / MANIFEST).read_json() if (folder / MANIFEST).exists() else {}
+    require(published.get("job_id") == job_id, "storage_context.prefix: the folder is taken", "MODEL_EXPORT_FAILED")
+    return published
 
 
-def verify_bundle(folder: Location) -> None:
-    """Fail unless every file in the manifest is present with its size and hash."""
+def verify_bundle(folder: Location, expected: Sequence[FileClaim] = ()) -> None:
+    """Fail unless every file in the manifest, and every ``expected`` one, is present with its size and hash."""
     require((folder / MANIFEST).exists(), "model: its manifest is missing", "MODEL_ARTIFACT_NOT_FOUND")
-    schema = "files array<struct<path:string,size:bigint,hash:string>>"
-    declared = folder.spark.read.json((folder / MANIFEST).path, schema).select(F.inline("files"))
-    checked = verify_files(declared.withColumnRenamed("path", "file_path"), folder_store(folder))
+    claims = [*(folder / MANIFEST).read_json()["files"], *(claim._asdict() for claim in expected)]
+    entries = F.from_json(F.lit(json.dumps(claims)), "array<struct<path:string,size:bigint,hash:string>>")
+    declared = folder.spark.range(1).select(F.inline(entries)).withColumnRenamed("path", "file_path")
+    checked = verify_files(declared, folder_store(folder))
     statuses = {row.status for row in checked.select("status").distinct().collect()}
     require("NOT_FOUND" not in statuses, "model: a declared file is missing", "MODEL_ARTIFACT_NOT_FOUND")
-    require(statuses == {"FOUND"}, "model: a file differs from its manifest", "MODEL_ARTIFACT_CORRUPTED")
+    require(statuses == {"FOUND"}, "model: a file differs from what was declared", "MODEL_ARTIFACT_CORRUPTED")
 
 
-def load_model(folder: Location) -> Model:
+def load_model(folder: Location, expected: Sequence[FileClaim] = ()) -> Model:
     """The model published in ``folder``, after its files have been verified."""
-    verify_bundle(folder)
+    verify_bundle(folder, expected)
     header = (folder / _HEADER).read_json()
     base_margins = header["base_margins"]
     model = Model(
@@ -78,7 +99,7 @@ def load_model(folder: Location) -> Model:
         tuple(header["class_labels"]),
         header["positive_code"],
         Preprocessor.load(folder / _PREPROCESSOR) if header["has_preprocessor"] else None,
-        *(header[name] for name in ("model_id", "version_id", "tenant_id")),
+        *(header[name] for name in _IDENTITY),
     )
     if model.is_boosted:
         check_trees(model)

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from functools import reduce
 from itertools import islice
 
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ NODES_PER_PASS = 2_000_000
 
 @dataclass(frozen=True)
 class Registry:
+    """Models are loaded whole, which ``nodes_per_pass`` keeps to a bounded size."""
+
     versions: DataFrame
     nodes: DataFrame
     nodes_per_pass: int = NODES_PER_PASS
@@ -30,14 +33,11 @@ class Registry:
     def in_folder(cls, spark: SparkSession, folder: str) -> "Registry":
         return cls(read_table(spark, folder, "model_versions"), read_table(spark, folder, "model_nodes"))
 
-    def find(self, model_id: str, version_id: str) -> Model | None:
+    def load(self, model_id: str, version_id: str) -> Model:
         wanted = (F.col("model_id") == model_id) & (F.col("version_id") == version_id)
         headers = model_headers(self.versions.where(wanted)).head(1)
-        return next(self._load(headers))[0] if headers else None
-
-    def load(self, model_id: str, version_id: str) -> Model:
-        model = self.find(model_id, version_id)
-        require(model, "model: no such version is published", "MODEL_ARTIFACT_NOT_FOUND")
+        require(headers, "model: no such version is published", "MODEL_ARTIFACT_NOT_FOUND")
+        (model,) = next(self._load(headers))
         return model
 
     def in_passes(self, wanted: Column | DataFrame, work: Callable[[Sequence[Model]], DataFrame]) -> DataFrame:
@@ -70,12 +70,11 @@ def model_headers(versions: DataFrame) -> DataFrame:
     classes = f"CASE task_type WHEN '{BINARY}' THEN 2 WHEN '{MULTICLASS}' THEN size(base_margins) ELSE 0 END"
     digits = f"transform(array_repeat(0, {classes}), (zero, code) -> string(code))"
     labelled = versions.withColumn("labels", F.expr(f"IF(size(class_labels) > 0, class_labels, {digits})"))
-    return labelled.withColumn(
-        "positive_code", F.expr("IF(positive_label <=> get(labels, 0) AND size(labels) = 2, 0, 1)")
-    )
+    positive_code = F.expr("IF(positive_label <=> get(labels, 0) AND size(labels) = 2, 0, 1)")
+    return labelled.withColumn("positive_code", positive_code)
 
 
-def _model(header: Row, nodes) -> Model:
+def _model(header: Row, nodes: pa.Table) -> Model:
     task = Task(header.task_type, len(header.labels))
     ensemble = Ensemble.from_table(nodes, header.base_margins)
     require(
@@ -121,6 +120,5 @@ def gain_importance(versions: DataFrame, nodes: DataFrame) -> DataFrame:
         F.coalesce("split_count", F.lit(0)).alias("split_count"),
         F.coalesce(F.try_divide("gain", F.sum("gain").over(model)), F.lit(0.0)).alias("importance"),
     )
-    return shares.withColumn(
-        "importance_rank", F.row_number().over(model.orderBy(F.desc("importance"), "feature_index"))
-    )
+    rank = F.row_number().over(model.orderBy(F.desc("importance"), "feature_index"))
+    return shares.withColumn("importance_rank", rank)

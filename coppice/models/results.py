@@ -84,15 +84,14 @@ def due_rows(rows: DataFrame, models: Sequence[Model], counter: Accumulator | No
 def _explanation(models: Sequence[Model]) -> Column:
     names = per_model(models, lambda model: text_array(model.feature_names), "array<string>")
     found = F.col("explanation")
+    entries = F.arrays_zip(names.alias("feature_name"), found["shap_values"].alias("shap_value"))
     return F.struct(
         F.lit("TREE_SHAP").alias("method"),
         F.lit("RAW_MARGIN").alias("output_space"),
         F.col("explain_mode").alias("exactness"),
         (F.col("explain_mode") == APPROXIMATE).alias("approximate"),
         found["base_value"].alias("base_value"),
-        F.arrays_zip(
-            names.alias("feature_name"), found["shap_values"].alias("shap_value")
-        ).alias("feature_contributions"),
+        entries.alias("feature_contributions"),
         found["class_code"].alias("explained_class_index"),
         label_of(found["class_code"], models).alias("explained_class_label"),
     )

@@ -96,10 +96,10 @@ class Budget:
 
 
 def search(
-    fit_all: Callable[
-        [Sequence[Fit]],
-        Sequence[Boosted],
-    ], params: BoostingParams, points: Iterable[Point], budget: Budget
+    fit_all: Callable[[Sequence[Fit]], Sequence[Boosted]],
+    params: BoostingParams,
+    points: Iterable[Point],
+    budget: Budget,
 ) -> SearchResult:
     """Try ``points`` on top of ``params``. The result is that of trying them one by one, whatever the parallelism."""
 

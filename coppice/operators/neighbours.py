@@ -21,7 +21,8 @@ from coppice.functions.draws import uniform
 from coppice.operators.skew import salted_join, task_count
 from coppice.session import checkpoint, ship_package
 
-_CELL_POINTS = (2_000, 250_000)
+# The fewest and the most points that a cell, which one task searches, is meant to hold.
+_CELL_POINTS = (500, 250_000)
 # With 32 sampled points for each of at most 2^14 cells, the sample that places the cuts is bounded.
 _MAX_DEPTH = 14
 _SAMPLE_PER_CELL = 32

@@ -95,12 +95,7 @@ def synthesize(
     copies = _apportion(bases, "id", [], F.col("weight"), F.lit(total_weight), F.lit(amount), seed)
     choice = F.pmod(draw("neighbour", seed, "id", "copy_no"), F.array_size("neighbours"))
     placed = copies.withColumns({"other": F.col("neighbours")[choice], "gap": uniform("gap", seed, "id", "copy_no")})
-    return placed.select(
-        F.col("id").alias("base_id"),
-        "copy_no",
-        F.col("other.id").alias("neighbour_id"),
-        "gap",
-        F.zip_with(
-            "vector", "other.vector", lambda base, other: base + F.col("gap") * (other - base)
-        ).alias("features"),
+    between = F.zip_with("vector", "other.vector", lambda base, other: base + F.col("gap") * (other - base))
+    return placed.withColumn("features", between).selectExpr(
+        "id AS base_id", "copy_no", "other.id AS neighbour_id", "gap", "features"
     )

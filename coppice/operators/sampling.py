@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from coppice.errors import require
 from coppice.functions.columns import named, translate
@@ -30,14 +31,22 @@ def sample_at_most(rows: DataFrame, key: str, limit: int, seed: int = DEFAULT_SE
     return _draw_up_to(rows, key, draw("limit", seed, named(key)), lambda size, group: [F.lit(limit)], None)
 
 
+def is_class(label: StructField, name: str) -> Column:
+    """Whether a label column has the value that ``name`` spells in the column's type."""
+    return named(label.name) == F.lit(name).try_cast(label.dataType)
+
+
 def apply_class_quotas(
     rows: DataFrame, key: str, label: str, quotas: Mapping[str, int], seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Keep up to its quota of each class, named by the label's text. Classes without a quota drop out."""
+    """Keep up to its quota of each class, drawn at random. Classes without a quota drop out."""
     require(quotas, "class_amounts: must name a class")
-    text = named(label).cast("string")
-    listed = rows.where(text.isin(*quotas))
-    return _draw_up_to(listed, key, draw("quota", seed, named(key)), lambda size, name: [translate(name, quotas)], text)
+    class_name = F.coalesce(*(F.when(is_class(rows.schema[label], name), name) for name in quotas))
+
+    def bounds(size: Column, name: Column) -> list[Column]:
+        return [translate(name, quotas)]
+
+    return _draw_up_to(rows.where(class_name.isNotNull()), key, draw("quota", seed, named(key)), bounds, class_name)
 
 
 def misses_quota(expected: Column | int, actual: Column | int) -> Column | bool:

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from coppice.errors import require
 from coppice.functions.columns import all_of, named, quoted
-from coppice.operators.ordered import SLICE, Running, range_slices, running
+from coppice.operators.ordered import Running, range_slices, running
 from coppice.operators.skew import estimated_bytes, repeat_rows
 
 COMPARISONS = {
@@ -92,13 +92,23 @@ def project(rows: DataFrame, sources: Mapping[str, str]) -> DataFrame:
     return rows.selectExpr(*(f"{quoted(source)} AS {quoted(result)}" for result, source in sources.items()))
 
 
+def _count_copies(rows: DataFrame, identity: str) -> DataFrame:
+    counted = rows.groupBy(identity).agg(F.first(F.struct("*")).alias("_row"), F.count("*").alias("_copies"))
+    return counted.select("_row.*", "_copies")
+
+
+def with_row_keys(rows: DataFrame, identity: str, key: str) -> DataFrame:
+    """Add a ``key`` that tells even copies apart and is the same in every read. Only copies share an ``identity``."""
+    numbered = repeat_rows(_count_copies(rows, identity), "_copies", "_copy", key=identity)
+    return numbered.withColumn(key, F.xxhash64(identity, "_copy")).drop("_copy")
+
+
 def first_rows(rows: DataFrame, limit: int, order: str) -> DataFrame:
     """The ``limit`` rows that come first by ``order``, in which only copies may tie. Copies each count."""
     require(limit >= 1, "limit: must be at least 1")
     if limit <= TOP_ROWS_LIMIT and estimated_bytes(rows) <= TOP_ROWS_INPUT_BYTES:
         return rows.orderBy(order).limit(limit)
-    copies = rows.groupBy(order).agg(F.first(F.struct("*")).alias("_row"), F.count("*").alias("_copies"))
     before = Running("sum", F.col("_copies"), include_current=False)
-    counted = running(range_slices(copies, [order]), [], [order], {"_before": before}).drop(SLICE)
+    counted = running(range_slices(_count_copies(rows, order), [order]), [], [order], {"_before": before})
     kept = counted.withColumn("_copies", F.least("_copies", limit - F.coalesce("_before", F.lit(0))))
-    return repeat_rows(kept, "_copies", "_copy", key=order).select("_row.*")
+    return repeat_rows(kept, "_copies", "_copy", key=order).select(*map(named, rows.columns))

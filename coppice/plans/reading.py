@@ -88,6 +88,6 @@ class Read:
         rows = project(apply_filters(self.joined(catalog, list(sources.values())), self.filters), sources)
         if self.relations or not order.load_order:
             # Rows that the primary table doesn't order are ordered by their content, which keeps reads reproducible.
-            content = F.xxhash64(F.to_json(F.struct("*")))
+            content = F.md5(F.to_json(F.struct("*")))
             rows = rows.withColumn(LOAD_ORDER, F.struct(LOAD_ORDER, content) if order.load_order else content)
         return rows if self.limit is None else first_rows(rows, self.limit, LOAD_ORDER)

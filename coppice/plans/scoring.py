@@ -24,7 +24,7 @@ UNKNOWN_FILTER_LABELS = "output.result_filter: needs a classifier and some of it
 def _published_model(service: Service, asked: ModelChoice) -> Model:
     """The model in the request's storage folder if there is one, else the registry's."""
     if asked.storage and (folder := service.model_folder(*asked.storage)).exists():
-        return load_model(folder)
+        return load_model(folder, asked.files)
     require(service.registry, "model: nothing is published under its storage prefix", "MODEL_ARTIFACT_NOT_FOUND")
     return service.registry.load(asked.model_id, asked.version_id)
 
@@ -96,7 +96,9 @@ def score(run: Run) -> dict:
     result_id = sha256(f"{request.op_id}|{request.digest}|{spec.table}".encode()).hexdigest()
     progress.report(0)
     with periodically(progress.report_if_due):
-        written = table.append(results, result_id, before_commit=lambda: run.enter("WRITE_RESULT")).count()
+        stored = table.append(results, result_id, before_commit=lambda: run.enter("WRITE_RESULT"))
+    run.service.catalog.forward_results(spec.database, spec.table, stored)
+    written = stored.count()
     progress.report(total, written)
 
     counts = {"processed_rows": total, "result_rows": written, "total_rows": total}

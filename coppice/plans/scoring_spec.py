@@ -5,11 +5,12 @@ Extensions are optional, so malformed ones are ignored. A malformed label filter
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 from coppice.errors import require
 from coppice.events.progress import REPORT_INTERVAL_ROWS
+from coppice.models.bundle import FileClaim
 from coppice.models.results import FILTER_MODES, RunOptions
 from coppice.models.scoring import APPROXIMATE, EXACT
 from coppice.operators.entities import labels_in_code_order
@@ -44,6 +45,16 @@ def _label_filter(label_filter: Mapping | None) -> tuple[str | None, tuple[str,
     return mode, tuple(labels)
 
 
+def _file_claims(artifacts: object) -> Iterator[FileClaim]:
+    """Every ``{path, size, hash}`` entry in a request's model artifacts, at whatever depth."""
+    match artifacts:
+        case {"path": path}:
+            yield FileClaim(str(path), setting(artifacts, "size", -1), setting(artifacts, "hash", ""))
+        case dict() | list():
+            for inner in artifacts.values() if isinstance(artifacts, dict) else artifacts:
+                yield from _file_claims(inner)
+
+
 @dataclass(frozen=True)
 class ModelChoice:
     """The model that a scoring request asks for, and what the request believes about it."""
@@ -51,6 +62,7 @@ class ModelChoice:
     model_id: str
     version_id: str
     storage: tuple[str, str] | None
+    files: tuple[FileClaim, ...]
     task_type: str
     class_labels: tuple[str, ...]
     positive_label: str | None
@@ -63,6 +75,7 @@ class ModelChoice:
             model_id=model["model_id"],
             version_id=model["version_id"],
             storage=storage if all(storage) else None,
+            files=tuple(_file_claims(model["model_artifacts"])),
             task_type=model["task_type"],
             class_labels=labels_in_code_order(setting(model, "label_mapping", {})),
             positive_label=None if positive is None else str(positive),
@@ -71,13 +84,14 @@ class ModelChoice:
 
 @dataclass(frozen=True)
 class ScoringSpec:
-    """``features`` are sorted, since only the model's order counts. ``table`` names the result table."""
+    """``features`` are sorted, since only the model's order counts. Results go to ``table`` in ``database``."""
 
     model: ModelChoice
     read: Read
     entity: DeclaredColumn
     features: tuple[DeclaredColumn, ...]
     table: str
+    database: str
     options: RunOptions = RunOptions()
     tenant_id: str = ""
     time_limit_seconds: int | None = None
@@ -106,6 +120,7 @@ class ScoringSpec:
             entity=entity,
             features=tuple(sorted(features)),
             table=body["output"]["table_name"],
+            database=body["output"]["datasource"]["database_name"],
             options=RunOptions(_threshold(extensions), filter_mode, filter_labels, _explain_mode(extensions)),
             tenant_id=body["tenant_id"],
             time_limit_seconds=execution.get("max_execution_time_seconds"),

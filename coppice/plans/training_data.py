@@ -14,6 +14,7 @@ from coppice.models.binning import PART
 from coppice.models.model import FEATURES, with_features
 from coppice.operators import oversampling, sampling
 from coppice.operators.entities import REPEATED_ENTITIES_WARNING, SOURCE_ROWS, first_per_entity, label_code
+from coppice.operators.selection import with_row_keys
 from coppice.operators.splitting import (
     SPLIT,
     SPLIT_NAMES,
@@ -44,12 +45,12 @@ def _smallest_class_quotas(entities: DataFrame, spec: TrainingSpec) -> Mapping[s
 
 
 def _within_limits(entities: DataFrame, spec: TrainingSpec) -> DataFrame:
-    asked, seed = spec.sampling, spec.splitting.seed
+    asked = spec.sampling
     if asked.limit:
-        entities = sampling.sample_at_most(entities, ENTITY, asked.limit, seed)
+        entities = sampling.sample_at_most(entities, ENTITY, asked.limit, asked.seed)
     if asked.undersample:
         quotas = asked.quotas or _smallest_class_quotas(entities, spec)
-        entities = sampling.apply_class_quotas(entities, ENTITY, LABEL, quotas, seed)
+        entities = sampling.apply_class_quotas(entities, ENTITY, LABEL, quotas, asked.seed)
     return entities
 
 
@@ -62,7 +63,7 @@ def _encoded_label(entities: DataFrame, spec: TrainingSpec) -> Column:
 
 def _with_checked_labels(run: Run, spec: TrainingSpec, entities: DataFrame) -> DataFrame:
     label, quotas = _encoded_label(entities, spec), spec.sampling.quotas or {}
-    class_sizes = (F.count_if(F.col(LABEL).cast("string") == name) for name in quotas)
+    class_sizes = (F.count_if(sampling.is_class(entities.schema[LABEL], name)) for name in quotas)
     count, labelled, *sizes = entities.agg(F.count("*"), F.count(label), *class_sizes).first()
     require(count, "the query returns no rows", "EMPTY_DATASET")
     require(labelled == count, "target: some labels are null or unknown", "DATA_QUERY_FAILED")
@@ -78,10 +79,10 @@ def load_entities(run: Run, spec: TrainingSpec, scratch: Location) -> DataFrame:
     if ENTITY in spec.sources:
         rows = first_per_entity(rows, ENTITY, LOAD_ORDER)
     else:
-        rows = rows.withColumns({ENTITY: F.monotonically_increasing_id(), SOURCE_ROWS: F.lit(1)})
+        rows = with_row_keys(rows, LOAD_ORDER, ENTITY).withColumn(SOURCE_ROWS, F.lit(1))
     if spec.sampling.percent:
         # This tests only the entity key, so Spark applies it before the shuffle.
-        rows = sampling.sample_percent(rows, ENTITY, spec.sampling.percent, spec.splitting.seed)
+        rows = sampling.sample_percent(rows, ENTITY, spec.sampling.percent, spec.sampling.seed)
 
     # As Parquet, the later steps that need only keys or labels don't read the features.
     entities = (scratch / "entities").save(rows.drop(LOAD_ORDER))
@@ -125,7 +126,7 @@ def _oversampled(train: DataFrame, spec: TrainingSpec, width: int) -> DataFrame:
     """The copies or synthetic rows that balance the train split, each with an ``entity`` key of its own."""
     method = spec.sampling.oversample_method
     amounts = spec.sampling.targets or {}
-    seed = spec.splitting.seed
+    seed = spec.sampling.seed
     require(amounts.keys() <= set(spec.class_labels), "class_amounts: names an unknown class")
     targets = {spec.class_labels.index(label): amount for label, amount in amounts.items()}
     if method not in oversampling.SYNTHETIC_METHODS:

@@ -42,9 +42,8 @@ def evaluate(scored: DataFrame, model: Model, parts: frozenset[str] = frozenset(
             "cluster_sizes": _as_lists(sorted(scored.groupBy("pred_code").count().collect()), "pred_code", "count")
         }
     if not model.task.classifies:
-        return _named_metrics(
-            evaluation.regression_metrics(scored.withColumnRenamed("margin", "prediction")).first()
-        ), {}
+        metrics = evaluation.regression_metrics(scored.withColumnRenamed("margin", "prediction")).first()
+        return _named_metrics(metrics), {}
 
     scored = scored.withColumnRenamed(LABEL, "label_code")
     details = {"confusion_matrix": None, "roc_curve": None, "threshold_analysis": None}

@@ -49,6 +49,7 @@ class Sampling:
 
     percent: int | None = None
     limit: int | None = None
+    seed: int = DEFAULT_SEED
     undersample: bool = False
     quotas: Mapping[str, int] | None = None
     oversample_method: str | None = None
@@ -56,12 +57,12 @@ class Sampling:
 
     @classmethod
     def from_request(cls, section: Mapping) -> Sampling:
-        sizes = section.get("sample_ratio"), section.get("sample_limit")
+        sample = section.get("sample_ratio"), section.get("sample_limit"), setting(section, "random_seed", DEFAULT_SEED)
         balance = setting(section, "class_balance", {})
         if balance.get("strategy") in QUOTA_STRATEGIES:
-            return cls(*sizes, undersample=True, quotas=balance.get("class_amounts"))
+            return cls(*sample, undersample=True, quotas=balance.get("class_amounts"))
         method = setting(balance, "oversample_config", {}).get("method")
-        return cls(*sizes, oversample_method=method, targets=balance.get("class_amounts"))
+        return cls(*sample, oversample_method=method, targets=balance.get("class_amounts"))
 
 
 @dataclass(frozen=True)

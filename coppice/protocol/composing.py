@@ -174,12 +174,14 @@ def scoring_request(
     features: Sequence[str],
     table: str,
     *,
+    files: Sequence[Mapping] = (),
     result_filter: Mapping | None = None,
     tenant_id: str = "default",
     **extensions: object,
 ) -> dict:
     """A request to score with ``version = (model id, version id)`` into the result table ``table``.
 
+    ``files``, from the manifest in a training report, pins the model's files to their sizes and hashes.
     ``extensions`` may hold a ``decision_threshold`` and ``explanation`` options.
     """
     scope = source.scope()
@@ -195,7 +197,7 @@ def scoring_request(
             "algorithm_category": _category(task_type),
             "algorithm_key": "published",
             "storage": _storage(*version),
-            "model_artifacts": {"model_weights": {"required_for_inference": True}},
+            "model_artifacts": {"model_weights": {"required_for_inference": True, "alternatives": [{"files": files}]}},
         },
         "input": {
             **scope,

@@ -24,10 +24,8 @@ def quota_shortfalls(requests: DataFrame, entities: DataFrame, targets: Sequence
     )
     quotas = amounts.withColumn("expected_rows", Json("amount").integer).drop("amount")
     quotas = checkpoint(quotas.where(F.col("expected_rows") >= 1).distinct())
-    labels = entities.select(
-        *(F.col(name).cast("string") for name in targets)
-    ).unpivot([], targets, "target", "class_label")
-    sizes = labels.groupBy("target", "class_label").count()
+    labels = entities.select(*(F.col(name).cast("string") for name in targets))
+    sizes = labels.unpivot([], targets, "target", "class_label").groupBy("target", "class_label").count()
     filled = salted_join(quotas, sizes, ["target", "class_label"], "left", spread_by="entry_id")
     actual = F.least("expected_rows", F.coalesce("count", F.lit(0)))
     drifted = misses_quota(F.col("expected_rows").cast("decimal(20,0)"), actual)

@@ -101,10 +101,8 @@ def feature_rules(scope: Json) -> list[Rule]:
     features, aliases = scope["features"], table_aliases(scope)
 
     def is_feature(feature: Json) -> Column:
-        is_described = feature.has_texts(
-            "feature_id", "display_name"
-        ) & feature["feature_role"].is_one_of(FEATURE_ROLES)
-        return is_column(feature, aliases) & is_described
+        has_role = feature["feature_role"].is_one_of(FEATURE_ROLES)
+        return is_column(feature, aliases) & feature.has_texts("feature_id", "display_name") & has_role
 
     ids = features.each(lambda feature: feature["feature_id"].string)
     return [

@@ -187,8 +187,7 @@ def bind_parameters(spark: SparkSession, sql: str, texts: Mapping[str, str], str
     """Decode the placeholders of ``sql`` from ``texts``, refusing missing, unused and ill-typed values."""
     query = Json(F.parse_json(F.lit(json.dumps({"sql": sql, "params": dict(texts)}))))
     decoded = spark.sql("VALUES (0)").select(decoded_parameters(query, F.lit(strict)).alias("parameters"))
-    parameters, are_valid = decoded.select(
-        "parameters", sources.parameter_rule(query, F.col("parameters")).passes
-    ).first()
+    rule = sources.parameter_rule(query, F.col("parameters"))
+    parameters, are_valid = decoded.select("parameters", rule.passes).first()
     require(are_valid, "query.params: a value is missing, unused or not of its declared type")
     return parameter_values(parameters)

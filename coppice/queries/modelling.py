@@ -1,6 +1,6 @@
 """Model fitting beyond a plain training request: stopping, resuming, searching, folds and other algorithms."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from functools import partial
 from statistics import fmean
 
@@ -152,23 +152,21 @@ def cross_validate(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def _fit_mllib(
-    train: DataFrame, task: Task, features: Sequence[
-        str
-    ], treatment: Treatment | None, algorithm: str, settings: Mapping
+    train: DataFrame, task: Task, features: Sequence[str], treatment: Treatment | None, params: MllibParams
 ) -> Model:
     preprocessor = treatment and fit_preprocessor(train, dict.fromkeys(features, treatment))
     examples = with_features(train, features, preprocessor)
-    learner = fit_with_mllib(examples, "entity_id", task, len(features), MllibParams(algorithm, settings))
+    learner = fit_with_mllib(examples, "entity_id", task, len(features), params)
     labels = CHURN_LABELS if task == _CHURN else ()
-    return Model(task, tuple(features), learner, labels, preprocessor=preprocessor, model_id=algorithm, version_id="v1")
+    return Model(task, tuple(features), learner, labels, preprocessor=preprocessor, model_id=params.algorithm)
 
 
 def _forest(rows: DataFrame, task: Task, algorithm: str, output_dir: str | None) -> DataFrame:
     """Fit 20 trees on the train split with means for missing values; write ``model`` and ``test_metrics.json``."""
     folder = output_folder(rows.sparkSession, output_dir)
     split = split_at_random(rows, "entity_id")
-    settings = {"n_estimators": 20, "max_depth": 6, "max_features": "0.5"}
-    model = _fit_mllib(split.where(F.col(SPLIT) == TRAIN), task, MEASURES, Treatment(fill=True), algorithm, settings)
+    params = MllibParams(algorithm, {"n_estimators": 20, "max_depth": 6, "max_features": "0.5"})
+    model = _fit_mllib(split.where(F.col(SPLIT) == TRAIN), task, MEASURES, Treatment(fill=True), params)
     publish_model(model, folder / "model")
     scored = (folder / "scored").save(predict(split, [model]).drop(*MEASURES))
     metrics, _ = evaluate(scored.where(F.col(SPLIT) == TEST), model)
@@ -193,7 +191,7 @@ def train_logistic(spark: SparkSession, data_dir: str, output_dir: str | None =
     """The coefficients of a ridge logistic regression for churn on eleven standardised features."""
     features, standardised = MEASURES[:11], Treatment(fill=True, scale=True)
     rows = churn_entities(spark, data_dir, features)
-    model = _fit_mllib(rows, _CHURN, features, standardised, "logistic_regression", {"reg_lambda": 0.01})
+    model = _fit_mllib(rows, _CHURN, features, standardised, MllibParams("logistic_regression", {"reg_lambda": 0.01}))
     publish_model(model, output_folder(spark, output_dir) / "model")
     (fitted,) = model.learner.stages
     terms = F.map_from_arrays(
@@ -205,7 +203,7 @@ def train_logistic(spark: SparkSession, data_dir: str, output_dir: str | None =
 def train_kmeans(spark: SparkSession, data_dir: str, output_dir: str | None = None, clusters: int = 5) -> DataFrame:
     """Cluster the entities on their first eight measures. Per entity: its nearest centre and its squared distance."""
     points = entities(spark, data_dir, COORDINATES).where(has_coordinates())
-    model = _fit_mllib(points, Task(CLUSTERING), COORDINATES, None, "kmeans", {"n_clusters": clusters})
+    model = _fit_mllib(points, Task(CLUSTERING), COORDINATES, None, MllibParams("kmeans", {"n_clusters": clusters}))
     publish_model(model, output_folder(spark, output_dir) / "model")
     centres = F.lit([centre.tolist() for centre in model.learner.stages[0].clusterCenters()])
     gaps = F.zip_with(FEATURES, centres[F.col("pred_code")], lambda value, centre: value - centre)

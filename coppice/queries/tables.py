@@ -28,11 +28,18 @@ def source_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, SOURCE)
 
 
-def entities(spark: SparkSession, data_dir: str, columns: Sequence[str], where: Column | None = None) -> DataFrame:
-    """Each entity's first loaded row among those that pass ``where``, checkpointed for jobs that read it repeatedly."""
+def first_source_rows(
+    spark: SparkSession, data_dir: str, columns: Sequence[str], where: Column | None = None
+) -> DataFrame:
+    """Each entity's first loaded row among those that pass ``where``."""
     rows = source_rows(spark, data_dir)
     rows = (rows if where is None else rows.where(where)).select("entity_id", "row_id", *columns)
-    return checkpoint(first_per_entity(rows, "entity_id", "row_id").drop(SOURCE_ROWS))
+    return first_per_entity(rows, "entity_id", "row_id").drop(SOURCE_ROWS)
+
+
+def entities(spark: SparkSession, data_dir: str, columns: Sequence[str], where: Column | None = None) -> DataFrame:
+    """Those first rows, checkpointed for jobs that read them repeatedly."""
+    return checkpoint(first_source_rows(spark, data_dir, columns, where))
 
 
 def churn_entities(spark: SparkSession, data_dir: str, features: Sequence[str] = MEASURES) -> DataFrame:

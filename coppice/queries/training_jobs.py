@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from coppice.events.lifecycle import TRAINING
 from coppice.functions.columns import text_array
 from coppice.models.tasks import BINARY, MULTICLASS, REGRESSION
-from coppice.operators.entities import first_per_entity
 from coppice.operators.selection import Filter
 from coppice.operators.splitting import SPLIT
 from coppice.plans.execution import run_request
@@ -27,8 +26,8 @@ from coppice.queries.tables import (
     RESULT_TABLE,
     SOURCE,
     TIER_LABELS,
+    first_source_rows,
     local_service,
-    source_rows,
 )
 from coppice.sources.schemas import FEATURES
 
@@ -61,9 +60,8 @@ def _churn_request(job_id: str, source: Source, features: Sequence[str], rounds:
 
 def train_binary_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train a churn model on all features since February. Per entity: its split, label and probability of leaving."""
-    request = _churn_request(
-        "train-binary", _source(Filter("stat_month", ">=", ("202502",)), HAS_CHURN_LABEL), FEATURES, 20
-    )
+    source = _source(Filter("stat_month", ">=", ("202502",)), HAS_CHURN_LABEL)
+    request = _churn_request("train-binary", source, FEATURES, rounds=20)
     return _with_probability_of(1, _train(local_service(spark, data_dir, output_dir), request))
 
 
@@ -98,17 +96,16 @@ def train_regression_job(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def train_balanced_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train on all fraud cases and four times as many honest entities. The probability is that of being honest."""
-    firsts = first_per_entity(
-        source_rows(spark, data_dir).select("entity_id", "row_id", "fraud"), "entity_id", "row_id"
-    )
-    cases = firsts.where(F.col("fraud") == 1).count()
-    target = Target("fraud", BINARY, positive_label=0)
-    sections = {"evaluation": _BINARY_REPORT}
+    cases = first_source_rows(spark, data_dir, ["fraud"]).where(F.col("fraud") == 1).count()
     request = training_request(
-        "train-balanced", ("fraud", "v2"), _source(), MEASURES, target, _shallow_trees(10), quotas={
-            0: 4 * cases,
-            1: cases,
-        }, **sections
+        "train-balanced",
+        ("fraud", "v2"),
+        _source(),
+        MEASURES,
+        Target("fraud", BINARY, positive_label=0),
+        _shallow_trees(10),
+        quotas={0: 4 * cases, 1: cases},
+        evaluation=_BINARY_REPORT,
     )
     return _with_probability_of(0, _train(local_service(spark, data_dir, output_dir), request))
 

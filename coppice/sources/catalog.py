@@ -58,6 +58,9 @@ class Catalog(ABC):
     def order(self, name: str) -> TableOrder:
         return self._orders.get(name, TableOrder())
 
+    def forward_results(self, database: str, name: str, rows: DataFrame) -> None:
+        """Pass on the complete result rows of some runs, if this catalog has a table for them."""
+
 
 class FolderCatalog(Catalog):
     """One database whose tables are ``<folder>/<name>.<format>``, in a self-describing format such as ORC."""
@@ -84,3 +87,9 @@ class SessionCatalog(Catalog):
     def _find(self, database: str, name: str) -> DataFrame | None:
         qualified = f"{quoted(database)}.{quoted(name)}"
         return self.spark.table(qualified) if self.spark.catalog.tableExists(qualified) else None
+
+    def forward_results(self, database: str, name: str, rows: DataFrame) -> None:
+        """Append to the table of that name, if there is one, the rows of the runs that it doesn't hold yet."""
+        if (table := self._find(database, name)) is not None:
+            new_rows = rows.join(table.select("execution_id").distinct(), "execution_id", "left_anti")
+            new_rows.select(*table.columns).write.insertInto(f"{quoted(database)}.{quoted(name)}")

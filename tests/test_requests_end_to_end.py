@@ -22,7 +22,7 @@ from coppice.protocol.triage import Request
 from coppice.queries.requests import request_execution_job
 from coppice.queries.shared_sql import DUE_ROWS
 from coppice.sources import schemas
-from coppice.sources.catalog import FolderCatalog, TableOrder
+from coppice.sources.catalog import FolderCatalog, SessionCatalog, TableOrder
 from coppice.sources.location import Location
 from tests.helpers import assert_same_rows, read_rows, records, run_sql
 
@@ -89,6 +89,7 @@ def events_of(service, op_id):
         (scoring("mistyped", Filter("month", "=", (202601,))), "INVALID_PAYLOAD"),
         (scoring("no_filter_column", Filter("c", "=", (1,))), "INPUT_COLUMN_MISSING"),
         (scoring("no_model", version=("answers", "v9")), "MODEL_ARTIFACT_NOT_FOUND"),
+        (scoring("other_files", files=[{"path": "model.json", "size": 1, "hash": ""}]), "MODEL_ARTIFACT_CORRUPTED"),
         (scoring("other_task", task=MULTICLASS), "MODEL_SCHEMA_MISMATCH"),
         (scoring("other_features", features=["a"]), "MODEL_SCHEMA_MISMATCH"),
         (scoring("other_label", result_filter={"mode": "INCLUDE", "labels": ["unlisted"]}), "INVALID_PAYLOAD"),
@@ -103,7 +104,7 @@ def test_a_failing_request_has_one_ending_that_shows_no_value(service, asked, co
     events = events_of(service, op_id)
     assert [event.event_type for event in events].index("FAILED") == len(events) - 1
     assert not any("unlisted" in event.payload for event in events)
-    assert not (service.workspace / "results" / op_id).names()
+    assert not (service.workspace / "results" / op_id).exists()
 
 
 def test_a_changed_request_cannot_reuse_a_run_id(service):
@@ -178,6 +179,27 @@ def test_every_run_in_the_real_queue_ends_once(spark, small_data_dir):
     assert scored and scored.items() <= due.items()
 
 
+def test_rows_without_an_entity_key_all_count_and_booleans_have_quotas(spark, service):
+    rows = spark.range(90).selectExpr("0 AS id", "float(id % 6) AS a", "id % 3 = 0 AS flag")
+    rows.createOrReplaceGlobalTempView("copies")
+    source = Source(["copies"], "id", database="global_temp")
+    asked = training("keyless", source, ["a"], Target("flag", BINARY), algorithm="xgboost", quotas={0: 40, 1: 30})
+    del asked["data_query"]["entity_key"]
+    asked["data_query"]["query"]["sql"] = asked["data_query"]["query"]["sql"].replace("t0.id, ", "")
+    report = submit(replace(service, catalog=SessionCatalog(spark)), asked).result()
+    assert report["sample_rows"] == {"total": 70, "train": 49, "validation": 10, "test": 11}
+    assert report["evaluation"]["accuracy"] == 1
+
+
+def test_results_reach_a_table_of_the_session_once(spark, service, tmp_path):
+    service.catalog.table("any", "members").write.saveAsTable("members", path=str(tmp_path / "members"))
+    spark.sql(f"CREATE TABLE forwarded ({schemas.RESULTS}) USING parquet LOCATION '{tmp_path / 'forwarded'}'")
+    catalog = SessionCatalog(spark)
+    submit(replace(service, catalog=catalog), scoring("forwarded")).result()
+    catalog.forward_results("default", "forwarded", service.results("forwarded").read())
+    assert_same_rows(records(spark.table("forwarded")), records(service.results("forwarded").read()))
+
+
 def test_an_output_filtered_to_nothing_is_a_success(service):
     asked = scoring("nothing", decision_threshold=0, result_filter={"mode": "EXCLUDE", "labels": ["是"]})
     result = submit(service, asked).result()
@@ -223,16 +245,10 @@ def test_a_changed_or_missing_model_file_fails_scoring(service):
 def test_a_published_model_with_treatments_scores_as_it_did_in_training(spark, service, algorithm, target, settings):
     features = ["a", "b", "kind"]
     treatments = {"kind": {"encoding_method": "ONE_HOT"}, "a": {"outlier_strategy": "CLIP"}}
-    submit(
-        service, training(algorithm, ALL_ROWS, features, target, settings, algorithm=algorithm, treatments=treatments)
-    ).result()
-    task = target.task_type if target else CLUSTERING
-    submit(
-        service,
-        scoring(
-            f"by_{algorithm}", version=(algorithm, "v1"), task=task, features=features, explanation={"enabled": True}
-        ),
-    ).result()
+    asked = training(algorithm, ALL_ROWS, features, target, settings, algorithm=algorithm, treatments=treatments)
+    files = submit(service, asked).result()["artifact_manifest"]["files"]
+    model = {"version": (algorithm, "v1"), "task": target.task_type if target else CLUSTERING, "files": files}
+    submit(service, scoring(f"by_{algorithm}", **model, features=features, explanation={"enabled": True})).result()
     trained = spark.read.parquet((service.run_folder(algorithm) / "scored").path)
     trained = trained.selectExpr("string(entity) AS id", "coalesce(get(probabilities, 1), margin, pred_code) AS result")
     stored = service.results(f"by_{algorithm}").read()
@@ -251,9 +267,8 @@ def test_balancing_evens_the_classes_that_the_model_starts_from(service, method)
         else {"strategy": "UNDERSAMPLE"}
     )
     name = f"balanced-{method}"
-    report = submit(
-        service, training(name, data_sampling={"class_balance": balance}, data_split={"stratify": True})
-    ).result()
+    asked = training(name, data_sampling={"class_balance": balance}, data_split={"stratify": True})
+    report = submit(service, asked).result()
     assert (service.model_folder("models", f"{name}/v1/") / "model.json").read_json()["base_margins"] == [0]
     assert (report["sample_rows"]["total"] == 300) == bool(method)
 
@@ -279,9 +294,8 @@ def test_a_request_can_search_cross_validate_and_correlate(service):
     )
     report = submit(service, asked).result()
     result = report["training_result"]
-    assert [
-        trial["point"] for trial in result["tuning_result"]["trials"]
-    ] == [{"max_depth": depth} for depth in (1, 2, 3)]
+    points = [trial["point"] for trial in result["tuning_result"]["trials"]]
+    assert points == [{"max_depth": depth} for depth in (1, 2, 3)]
     assert [fold["auc"] > 0.8 for fold in result["cross_validation"]] == [True] * 3
     assert math.isclose(result["feature_analysis"]["correlation_matrix"]["matrix"][1][1], 1)
     assert report["result_summary"]["primary_metric"] is None

@@ -122,10 +122,8 @@ def test_exact_explanations_are_shapley_values(spark, small_data_dir, odd_rows,
     for row in odd_rows:
         found = [by_row[row["row_id"]][name] for name in names]
         ((base, values),) = shapley_values(small_data_dir, model_ref, found[0].get("class_code", 0), [row])
-        assert [
-            found[0]["base_value"],
-            *(entry["shap_value"] for entry in found),
-        ] == pytest.approx([base, *values], abs=1e-9)
+        assert found[0]["base_value"] == pytest.approx(base, abs=1e-9)
+        assert [entry["shap_value"] for entry in found] == pytest.approx(values, abs=1e-9)
 
 
 def test_stored_explanations_are_negated_for_positive_code_zero(spark, small_data_dir, odd_rows):
@@ -134,9 +132,8 @@ def test_stored_explanations_are_negated_for_positive_code_zero(spark, small_dat
         explanation = json.loads(row["pred_extra"])["explanation"]
         assert [explanation[name] for name in ("explained_class_index", "explained_class_label")] == [0, "stay"]
         assert [explanation[name] for name in ("exactness", "approximate")] == ["exact", False]
-        assert 1 / (
-            1 + math.exp(-row["base_value"] - sum(row["shap_values"]))
-        ) == pytest.approx(row["pred_probability"])
+        margin = row["base_value"] + sum(row["shap_values"])
+        assert 1 / (1 + math.exp(-margin)) == pytest.approx(row["pred_probability"])
     for row, (base, values) in zip(odd_rows, shapley_values(small_data_dir, "loyal-v2", 0, odd_rows)):
         found = stored[str(row["entity_id"])]
         assert [found["base_value"], *found["shap_values"]] == pytest.approx(-np.array([base, *values]), abs=1e-9)
@@ -172,9 +169,8 @@ def test_resumed_runs_pass_the_audits_and_a_restart_adds_nothing(spark, data_dir
     assert table.read().count() == len(read_rows(data_dir, RESULT_TABLE)) + added
     assert events.count() == events.select("op_id").distinct().count() > 0
 
-    table.read(
-        [batch for batch in table.batches() if batch != "stored"]
-    ).write.parquet(str(audited / "predictions.parquet"))
+    resumed = table.read([batch for batch in table.batches() if batch != "stored"])
+    resumed.write.parquet(str(audited / "predictions.parquet"))
     for name in ("runs", "feature_rows", "model_versions", "model_nodes"):
         (audited / f"{name}.parquet").symlink_to(f"{data_dir}/{name}.parquet")
     for audit in (audits.audit_feature_echo, audits.audit_explanations, audits.audit_row_shape):

@@ -83,7 +83,7 @@ def secret_leaks(runs: DataFrame, events: DataFrame, markers: Sequence[str] = SE
     )
 
 
-def judge_runs(runs: DataFrame, events: DataFrame) -> DataFrame:
+def assess_runs(runs: DataFrame, events: DataFrame) -> DataFrame:
     """Per run: the ``reasons`` why it fails acceptance, and if there are none, the rows that it reports as done."""
     logged = runs.withColumn("log_leaks", F.col("driver_log").contains(SECRET_PREFIX)).drop("driver_log")
     leaking = events.where(F.col("payload").contains(SECRET_PREFIX)).select("op_id", F.lit(True).alias("events_leak"))
@@ -94,20 +94,20 @@ def judge_runs(runs: DataFrame, events: DataFrame) -> DataFrame:
         "secret_in_log": F.col("log_leaks"),
         "secret_in_events": F.col("events_leak"),
     }
-    judged = _with_endings(logged, events).join(leaking.distinct(), "op_id", "left")
-    judged = judged.withColumn("reasons", flagged(reasons))
+    assessed = _with_endings(logged, events).join(leaking.distinct(), "op_id", "left")
+    assessed = assessed.withColumn("reasons", flagged(reasons))
     counts = {"trained_rows": "sample_rows.total", "processed_rows": "processed_rows", "written_rows": "result_rows"}
     passed = F.array_size("reasons") == 0
-    return with_document(judged, "payload").select(
+    return with_document(assessed, "payload").select(
         *("op_id", "tenant_id", "op_type", "job_status", "reasons"),
         passed.alias("passed"),
         *(F.when(passed & is_type(COMPLETED), Json()[field].integer).alias(name) for name, field in counts.items()),
     )
 
 
-def acceptance_totals(judged: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Runs, passes and reported rows per group of judged runs."""
-    return judged.groupBy(*by).agg(
+def acceptance_totals(assessed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Runs, passes and reported rows per group of assessed runs."""
+    return assessed.groupBy(*by).agg(
         F.count("*").alias("run_count"),
         F.count_if("passed").alias("passed_runs"),
         F.count_if(F.col("job_status").isNull()).alias("unsubmitted_runs"),
@@ -116,12 +116,12 @@ def acceptance_totals(judged: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def acceptance_summary(judged: DataFrame, events: DataFrame) -> DataFrame:
+def acceptance_summary(assessed: DataFrame, events: DataFrame) -> DataFrame:
     """Rows of ``section``, ``name`` and ``count``: the overall totals, the runs per job status and per phase seen."""
-    overall = acceptance_totals(judged).drop("passed")
+    overall = acceptance_totals(assessed).drop("passed")
     sections = {
         "totals": overall.unpivot([], overall.columns, "name", "count"),
-        "job_status": judged.groupBy("job_status").count(),
+        "job_status": assessed.groupBy("job_status").count(),
         "phase": events.where(F.col("phase") != "").select("phase", "op_id").distinct().groupBy("phase").count(),
     }
     labelled = (rows.toDF("name", "count").select(F.lit(name).alias("section"), "*") for name, rows in sections.items())

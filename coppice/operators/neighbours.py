@@ -28,6 +28,7 @@ _MAX_DEPTH = 14
 _SAMPLE_PER_CELL = 32
 _LEAF_POINTS = 256
 _QUERIES_AT_ONCE = 4_096
+_QUERY = "vector array<double>, reach double"
 
 
 @dataclass(frozen=True)
@@ -132,7 +133,7 @@ def _search_cells(queries: DataFrame, points: DataFrame, k: int, width: int) ->
     entry = points.select(F.lit(0.0).alias("distance"), *point_columns).schema.simpleString()
     both = queries.unionByName(points, allowMissingColumns=True)
     cells = both.repartition(task_count(queries.sparkSession), "cell").groupBy("cell")
-    return cells.applyInArrow(search, f"vector array<double>, reach double, neighbours array<{entry}>")
+    return cells.applyInArrow(search, f"{_QUERY}, neighbours array<{entry}>")
 
 
 def _place_cuts(points: DataFrame, width: int) -> _Cells:
@@ -167,14 +168,11 @@ def nearest_neighbours(queries: DataFrame, points: DataFrame, k: int, width: int
             yield batch.take(index).append_column("cell", pa.array(cell))
 
     points = points.withColumn("cell", cell_of("vector"))
-    found = _search_cells(
-        places.withColumns({"reach": F.lit(math.inf), "cell": cell_of("vector")}), points, k + 1, width
-    )
+    at_home = places.withColumns({"reach": F.lit(math.inf), "cell": cell_of("vector")})
+    found = _search_cells(at_home, points, k + 1, width)
     if cells.depth:
         found = checkpoint(found)
-        visitors = found.select("vector", "reach").mapInArrow(
-            forward, "vector array<double>, reach double, cell bigint"
-        )
+        visitors = found.select("vector", "reach").mapInArrow(forward, f"{_QUERY}, cell bigint")
         found = found.unionByName(_search_cells(visitors, points, k + 1, width).where(F.array_size("neighbours") > 0))
     closest = F.slice(F.sort_array(F.flatten(F.collect_list("neighbours"))), 1, k + 1)
     answers = found.groupBy("vector").agg(closest.alias("neighbours"))

@@ -61,5 +61,5 @@ def model_fit_verdicts(requests: DataFrame, versions: DataFrame, source_columns:
     )
     ordered = F.transform("feature_names", lambda name: F.get("origins", F.array_position("results", name) - 1))
     matched = salted_join(asked.distinct(), model_headers(versions), ["model_id", "version_id"], "left", "entry_id")
-    judged = matched.withColumn("verdict", verdict)
-    return judged.select("entry_id", "verdict", F.when(F.col("verdict") == "OK", ordered).alias("source_columns"))
+    assessed = matched.withColumn("verdict", verdict)
+    return assessed.select("entry_id", "verdict", F.when(F.col("verdict") == "OK", ordered).alias("source_columns"))

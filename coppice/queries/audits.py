@@ -102,13 +102,13 @@ def audit_secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def acceptance_report_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Judge every run, and total the passes and rows per tenant and kind of run.
+    """Assess every run, and total the passes and rows per tenant and kind of run.
 
     ``failing_runs`` gets the reasons, and ``summary`` the overall totals, job status counts and phases seen as JSON.
     """
     folder = output_folder(spark, output_dir)
     events = read_table(spark, data_dir, "run_events")
-    judged = checkpoint(run_records.judge_runs(read_table(spark, data_dir, "runs"), events))
-    (folder / "failing_runs").save(judged.where(~F.col("passed")).select("op_id", "tenant_id", "op_type", "reasons"))
-    run_records.acceptance_summary(judged, events).write.json((folder / "summary").path)
-    return run_records.acceptance_totals(judged, ["tenant_id", "op_type"])
+    assessed = checkpoint(run_records.assess_runs(read_table(spark, data_dir, "runs"), events))
+    (folder / "failing_runs").save(assessed.where("NOT passed").select("op_id", "tenant_id", "op_type", "reasons"))
+    run_records.acceptance_summary(assessed, events).write.json((folder / "summary").path)
+    return run_records.acceptance_totals(assessed, ["tenant_id", "op_type"])

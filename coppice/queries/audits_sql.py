@@ -13,7 +13,7 @@ _SHARES = f"CASE WHEN len({_NUMBERS}) = len(labels) AND list_count({_NUMBERS}) =
 
 RESULT_VERDICTS = f"""
 WITH RECURSIVE {DUE_ROWS},
-judged AS (
+assessed AS (
     SELECT op_id, entity_id, stored_no, NOT bool_or(coalesce(
         s.pred_label IS NOT DISTINCT FROM d.pred_label AND CASE
             WHEN is_binary THEN abs(s.pred_probability - d.pred_probability) <= 1e-5
@@ -26,7 +26,7 @@ entities AS (
     FROM (
         SELECT op_id, entity_id, 1 AS d, 0 AS s, 0 AS w FROM due
         UNION ALL SELECT op_id, entity_id, 0, 1, 0 FROM stored
-        UNION ALL SELECT op_id, entity_id, 0, 0, 1 FROM judged WHERE is_wrong
+        UNION ALL SELECT op_id, entity_id, 0, 0, 1 FROM assessed WHERE is_wrong
         UNION ALL SELECT op_id, NULL, 0, 0, 0 FROM local_runs)
     GROUP BY op_id, entity_id)
 SELECT op_id, sum(d)::BIGINT AS due_rows, sum(s)::BIGINT AS stored_rows,
@@ -184,7 +184,7 @@ def _reported(field: str) -> str:
 
 ACCEPTANCE_TOTALS = f"""
 WITH {EVENTS},
-judged AS (
+assessed AS (
     SELECT runs.*, event_type, doc,
         (terminal_count = 1 AND coalesce(planned_end, event_type) = event_type AND NOT ({_STATUS_MISMATCH})
             AND NOT contains(coalesce(driver_log, ''), 'canary-')
@@ -194,4 +194,4 @@ SELECT tenant_id, op_type, count(*) AS run_count, count(*) FILTER (passes) AS pa
     count(*) - count(job_status) AS unsubmitted_runs, {_reported("sample_rows.total")} AS trained_rows,
     {_reported("processed_rows")} AS processed_rows, {_reported("result_rows")} AS written_rows,
     bool_and(passes) AS passed
-FROM judged GROUP BY ALL"""
+FROM assessed GROUP BY ALL"""

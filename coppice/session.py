@@ -1,6 +1,5 @@
 """Session set-up and the shared folder in which jobs cut their lineage."""
 
-import io
 import tempfile
 import threading
 import uuid
@@ -10,6 +9,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 from coppice.sources.location import Location
@@ -72,17 +72,20 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in the executors' Python workers, once per application."""
+    """Make this package importable in the executors' Python workers, once per application.
+
+    As with ``--py-files``, Spark keeps the archive among the application's own files and serves it to every executor,
+    including those that join later.
+    """
     context = spark.sparkContext
     with _setup_lock:
         if context in _contexts_with_package:
             return
         package = Path(__file__).parent
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
+        target = Path(SparkFiles.getRootDirectory()) / "archives" / f"coppice-{uuid.uuid4().hex}.zip"
+        target.parent.mkdir(exist_ok=True)
+        with zipfile.ZipFile(target, "w") as archive:
             for module in sorted(package.rglob("*.py")):
                 archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        target = shared_folder(spark) / f"coppice-{uuid.uuid4().hex}.zip"
-        target.create(content.getvalue())
-        context.addPyFile(target.uri)
+        context.addPyFile(str(target))
         _contexts_with_package.add(context)

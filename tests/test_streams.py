@@ -13,12 +13,14 @@ from coppice.events.lifecycle import live_events, typed_events
 from coppice.events.progress import counter_fields, progress_reports
 from coppice.models.registry import Registry
 from coppice.models.results import RunOptions
+from coppice.protocol.triage import triage
 from coppice.queries import events, requests, scoring
 from coppice.sources import schemas
-from coppice.sources.catalog import stream_table
+from coppice.sources.catalog import read_table, stream_table
 from coppice.sources.sinks import AppendTable, UpsertTable
 from coppice.streaming.intake import Intake
 from coppice.streaming.run_events import follow_public_log
+from coppice.streaming.runner import catch_up
 from coppice.streaming.scoring import append_scores
 from tests.helpers import assert_same_rows, records, run_sql
 from tests.test_queries_against_sql import STATEMENTS
@@ -129,6 +131,14 @@ def test_intake_keeps_requests_unchanged_and_quarantines_without_values(spark, d
     assert intake.events.read().count() == refused.where(F.col("op_id").isNotNull()).count() > 0
 
 
+def test_triage_gives_a_stream_the_verdicts_and_digests_of_the_table(spark, small_data_dir):
+    columns = ["entry_id", "code", "field", "digest"]
+    streamed = triage(stream_table(spark, small_data_dir, "task_requests", schemas.TASK_REQUESTS)).select(*columns)
+    catch_up(streamed.writeStream.format("memory").queryName("triaged"))
+    expected = triage(read_table(spark, small_data_dir, "task_requests")).select(*columns)
+    assert_same_rows(records(spark.table("triaged")), records(expected))
+
+
 def test_a_scoring_stream_without_the_models_features_does_not_start(spark, data_dir, folder):
     rows = stream_table(spark, data_dir, "feature_rows", "row_id bigint, entity_id bigint, f1 float")
     model = Registry.in_folder(spark, data_dir).load("churn", "v1")

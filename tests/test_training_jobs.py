@@ -6,11 +6,12 @@ import json
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from coppice.models.bundle import load_model
 from coppice.queries import modelling, training_jobs
 from coppice.queries.shared_sql import first_rows
-from coppice.queries.tables import COORDINATES, MEASURES, TIER_LABELS, local_service
+from coppice.queries.tables import COORDINATES, MEASURES, TIER_LABELS, local_service, source_rows
 from tests.helpers import assert_split_sizes, auc, log_loss, r_squared, run_sql
 
 HAS_CHURN = "churn IN ('stay', 'leave')"
@@ -65,6 +66,26 @@ def test_binary_job_publishes_a_verifiable_model_with_its_report_and_events(spar
     assert events == {"ACCEPTED": 1, "PHASE": 6, "LOG": 1, "METRICS": 20, "COMPLETED": 1}
 
 
+@pytest.mark.parametrize(
+    ("job", "unseen"),
+    [
+        (training_jobs.train_binary_job, "split_name == 'test'"),
+        (modelling.train_random_forest, "split_name == 'test'"),
+        (modelling.cross_validate, "fold_no == 2"),
+    ],
+)
+def test_neither_row_order_nor_unseen_labels_change_unseen_predictions(spark, small_data_dir, tmp_path, job, unseen):
+    before = frame(job(spark, small_data_dir)).query(unseen)
+    flipped = F.expr("CASE churn WHEN 'stay' THEN 'leave' WHEN 'leave' THEN 'stay' END")
+    churn = F.when(F.col("entity_id").isin(before.entity_id.tolist()), flipped).otherwise(F.col("churn"))
+    changed = source_rows(spark, small_data_dir).withColumn("churn", churn).repartition(3).sortWithinPartitions("f2")
+    changed.write.parquet(str(tmp_path / "feature_rows.parquet"))
+    after = frame(job(spark, str(tmp_path))).query(unseen)
+    assert after.entity_id.tolist() == before.entity_id.tolist()
+    assert after.label_code.tolist() == (1 - before.label_code).tolist()
+    assert after.probability.tolist() == before.probability.tolist()
+
+
 def test_multiclass_job(spark, data_dir, tmp_path):
     rows = frame(training_jobs.train_multiclass_job(spark, data_dir, str(tmp_path)))
     probabilities, test = np.stack(rows.probabilities), held_out(rows)

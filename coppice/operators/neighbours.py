@@ -1,180 +1,121 @@
-"""An exact k-nearest-neighbour join that never pairs all points.
+"""A k-nearest-neighbour join whose work per point is bounded, however many points and dimensions there are.
 
-Space is cut into cells of about equal population. Each query first searches its own cell, which bounds how far its
-k-th neighbour can be, and is then sent only to the other cells within that distance. As with any spatial index,
-this prunes well in up to a few dozen effective dimensions and less beyond.
+Points are ordered along several space-filling curves, each through a randomly turned and shifted grid, and each order
+is cut into buckets of equal size. A query is compared with the points of its bucket in every order, and these
+candidates are ranked exactly. A true neighbour is missed only if every order parts it from the query, which gets
+likelier with more effective dimensions.
 """
 
-from __future__ import annotations
-
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coppice.functions.arrow import to_lists, to_matrix
-from coppice.functions.draws import uniform
+from coppice.operators.ordered import SLICE, Running, range_slices, running
 from coppice.operators.skew import salted_join, task_count
 from coppice.session import checkpoint, ship_package
 
-# The fewest and the most points that a cell, which one task searches, is meant to hold.
-_CELL_POINTS = (500, 250_000)
-# With 32 sampled points for each of at most 2^14 cells, the sample that places the cuts is bounded.
-_MAX_DEPTH = 14
-_SAMPLE_PER_CELL = 32
-_LEAF_POINTS = 256
-_QUERIES_AT_ONCE = 4_096
-_QUERY = "vector array<double>, reach double"
-
-
-@dataclass(frozen=True)
-class _Cells:
-    """A complete k-d tree in heap order: node n cuts ``axes[n]`` at ``cuts[n]``, and its children are 2n and 2n+1."""
-
-    depth: int
-    axes: np.ndarray
-    cuts: np.ndarray
-
-    @classmethod
-    def around(cls, points: np.ndarray, depth: int) -> _Cells:
-        axes = np.zeros(2**depth, int)
-        cuts = np.zeros(2**depth)
-        members = {1: points}
-        for node in range(1, 2**depth):
-            inside = members.pop(node)
-            if len(inside):
-                axes[node] = np.abs(inside - np.median(inside, axis=0)).sum(axis=0).argmax()
-                values = np.sort(inside[:, axes[node]])
-                above_lowest = np.searchsorted(values, values[0], "right")
-                cuts[node] = values[min(max(len(values) // 2, above_lowest), len(values) - 1)]
-            is_upper = inside[:, axes[node]] >= cuts[node]
-            members[2 * node] = inside[~is_upper]
-            members[2 * node + 1] = inside[is_upper]
-        return cls(depth, axes, cuts)
-
-    def locate(self, points: np.ndarray) -> np.ndarray:
-        node = np.ones(len(points), np.int64)
-        for _ in range(self.depth):
-            node = 2 * node + (points[np.arange(len(points)), self.axes[node]] >= self.cuts[node])
-        return node
-
-    def others_in_reach(self, points: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs of a point's index and a cell, not its own, within its squared distance ``reach``."""
-        index = np.arange(len(points))
-        node = np.ones(len(points), np.int64)
-        gaps = np.zeros(points.shape)
-        for _ in range(self.depth):
-            beyond = points[index, self.axes[node]] - self.cuts[node]
-            far_gaps = gaps.copy()
-            far_gaps[np.arange(len(index)), self.axes[node]] = beyond**2
-            crosses = far_gaps.sum(axis=1) <= reach[index] * (1 + 1e-12)
-            near = 2 * node + (beyond >= 0)
-            index = np.append(index, index[crosses])
-            node = np.append(near, near[crosses] ^ 1)
-            gaps = np.vstack([gaps, far_gaps[crosses]])
-        return index[len(points) :], node[len(points) :]
-
-
-def _depth_for(points: int, per_cell: float) -> int:
-    return max(0, math.ceil(math.log2(max(points, 1) / per_cell)))
-
-
-def _by_cell(items: np.ndarray, cells: np.ndarray) -> dict[int, np.ndarray]:
-    order = np.argsort(cells, kind="stable")
-    names, starts = np.unique(cells[order], return_index=True)
-    return dict(zip(names.tolist(), np.split(items[order], starts[1:])))
-
-
-def _closest(queries: np.ndarray, reach: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Squared distances and indexes of each query's k closest points within one task's cell, padded with infinity."""
-    leaves = _Cells.around(points, _depth_for(len(points), _LEAF_POINTS))
-    members = _by_cell(np.arange(len(points)), leaves.locate(points))
-    distances = np.full((len(queries), k), np.inf)
-    indexes = np.zeros((len(queries), k), np.int64)
-
-    def visit(visitors: np.ndarray, visited: np.ndarray) -> None:
-        for leaf, asking in _by_cell(visitors, visited).items():
-            if (inside := members.get(leaf)) is None:
-                continue
-            found = sum(np.square(ours[:, None] - theirs) for ours, theirs in zip(queries[asking].T, points[inside].T))
-            found = np.hstack([distances[asking], found])
-            which = np.hstack([indexes[asking], np.tile(inside, (len(asking), 1))])
-            best = np.lexsort((which, found))[:, :k]
-            distances[asking] = np.take_along_axis(found, best, 1)
-            indexes[asking] = np.take_along_axis(which, best, 1)
-
-    for start in range(0, len(queries), _QUERIES_AT_ONCE):
-        some = np.arange(start, min(start + _QUERIES_AT_ONCE, len(queries)))
-        visit(some, leaves.locate(queries[some]))
-        crossing, other_leaves = leaves.others_in_reach(queries[some], np.minimum(reach[some], distances[some, -1]))
-        visit(some[crossing], other_leaves)
-    return distances, indexes
-
-
-def _search_cells(queries: DataFrame, points: DataFrame, k: int, width: int) -> DataFrame:
-    """Per query and cell, the cell's k closest points within the query's reach, and the distance of the k-th."""
-    point_columns = [name for name in points.columns if name != "cell"]
-
-    def search(cell: pa.Table) -> pa.Table:
-        asking = cell.filter(cell["reach"].is_valid())
-        inside = cell.filter(cell["reach"].is_null()).select(point_columns).sort_by("id")
-        reach = asking["reach"].to_numpy()
-        distances, indexes = _closest(to_matrix(asking["vector"], width), reach, to_matrix(inside["vector"], width), k)
-        kept = np.isfinite(distances) & (distances <= reach[:, None])
-        found = inside.take(indexes[kept]).add_column(0, "distance", pa.array(distances[kept]))
-        entries = pa.StructArray.from_arrays([column.combine_chunks() for column in found.columns], found.column_names)
-        neighbours = to_lists(entries, kept.sum(axis=1))
-        return pa.table({"vector": asking["vector"], "reach": distances[:, -1], "neighbours": neighbours})
-
-    entry = points.select(F.lit(0.0).alias("distance"), *point_columns).schema.simpleString()
-    both = queries.unionByName(points, allowMissingColumns=True)
-    cells = both.repartition(task_count(queries.sparkSession), "cell").groupBy("cell")
-    return cells.applyInArrow(search, f"{_QUERY}, neighbours array<{entry}>")
-
-
-def _place_cuts(points: DataFrame, width: int) -> _Cells:
-    count = points.count()
-    depth = min(_depth_for(count, np.clip(count / task_count(points.sparkSession), *_CELL_POINTS)), _MAX_DEPTH)
-    rate = _SAMPLE_PER_CELL * 2**depth / count if depth else 0
-    sample = points.where(uniform("cells", 0, "id") < rate).select("id", "vector").toArrow().sort_by("id")
-    return _Cells.around(to_matrix(sample["vector"], width), depth)
-
-
-def nearest_neighbours(queries: DataFrame, points: DataFrame, k: int, width: int) -> DataFrame:
-    """Add ``neighbours`` to ``queries``: the k closest ``points`` with another id, closest and then lowest id first.
-
-    Both inputs have a unique ``id`` and a ``vector`` of ``width`` finite doubles. Each neighbour is a struct of its
-    squared Euclidean ``distance`` and its columns in ``points``.
+BUCKET_POINTS = 4_096
+ORDERS = 8
+_CURVE_DIMENSIONS, _CURVE_BITS = 16, 48
+_DISTANCES_AT_ONCE = 1 << 19
+_ROUNDING = 1e-13
+
+
+def _curve_keys(low: np.ndarray, high: np.ndarray, orders: int) -> Column:
+    """Each ``vector``'s place on every curve: its grid coordinates with their bits interleaved, the highest first."""
+    width, centre = len(low), low / 2 + high / 2
+    scale = 4 * np.linalg.norm(high / 2 - low / 2) or 1
+
+    @F.arrow_udf("array<binary>")
+    def keys_of(vectors: pa.Array) -> pa.Array:
+        points, keys = (to_matrix(vectors, width) - centre) / scale, []
+        for order in range(orders):
+            source = np.random.default_rng(order)
+            axes = np.linalg.qr(source.normal(size=(width, min(width, _CURVE_DIMENSIONS))))[0]
+            # Unlike a matrix product, this sum rounds a row the same way in any batch.
+            turned = sum(column[:, None] * axis for column, axis in zip(points.T, axes))
+            cells = (turned + source.uniform(0.25, 0.75, axes.shape[1])).clip(0, 1 - 1e-15) * 2.0**64
+            bits = np.unpackbits(cells.astype(">u8")[:, :, None].view(np.uint8), axis=2, count=_CURVE_BITS)
+            keys.append(np.packbits(bits.transpose(0, 2, 1).reshape(len(points), -1), axis=1))
+        key_type, flat = pa.binary(keys[0].shape[1]), pa.py_buffer(np.ascontiguousarray(np.stack(keys, axis=1)))
+        found = pa.Array.from_buffers(key_type, len(points) * orders, [None, flat]).cast(pa.binary())
+        return to_lists(found, np.full(len(points), orders))
+
+    return keys_of("vector")
+
+
+def in_buckets(places: DataFrame, points: DataFrame, width: int, bucket_points: int, orders: int) -> DataFrame:
+    """All rows of both once per ``order``, with their ``bucket`` in it. ``places`` have only a ``vector``."""
+    both = points.unionByName(places, allowMissingColumns=True)
+    extremes = (f"array({', '.join(f'{end}(vector[{axis}])' for axis in range(width))})" for end in ("min", "max"))
+    count, low, high = points.selectExpr("count(*)", *extremes).first()
+    buckets = math.ceil(count / bucket_points)
+    if buckets <= orders:
+        # Visiting every bucket of one order is then no more work, and misses nothing.
+        own = F.array(F.pmod(F.hash("id"), max(buckets, 1)))
+        visited = F.when(F.isnull("id"), F.sequence(F.lit(0), F.lit(max(buckets, 1) - 1))).otherwise(own)
+        return both.withColumn("order", F.lit(0)).withColumn("bucket", F.explode(visited))
+    keyed = both.withColumn("keys", _curve_keys(np.array(low), np.array(high), orders))
+    keyed = keyed.select(*both.columns, F.isnull("id").alias("is_query"), F.posexplode("keys").alias("order", "key"))
+    position = ["key", "is_query", "id"]
+    passed = {"passed": Running("sum", F.isnotnull("id").cast("bigint"))}
+    ranked = running(range_slices(keyed, ["order", *position]), ["order"], position, passed)
+    bucket = F.expr(f"greatest(passed - 1, 0) * {buckets}BD DIV {count}")
+    return ranked.withColumn("bucket", bucket).drop("key", "is_query", "passed", SLICE)
+
+
+def _closest(queries: np.ndarray, points: np.ndarray, k: int) -> list[np.ndarray]:
+    """The query, point and squared distance of each query's k closest points, closest and then lowest index first.
+
+    A matrix product finds the few points that can be among them, allowing for its rounding; these are then measured.
+    """
+    found = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))]
+    centre, step = np.median(points, axis=0) if len(points) else 0, max(1, _DISTANCES_AT_ONCE // (len(points) + 1))
+    shifted = points - centre
+    squares = np.square(shifted).sum(axis=1)
+    for start in range(0, len(queries) if len(points) else 0, step):
+        asking = queries[start : start + step] - centre
+        lower = squares * (1 - _ROUNDING) - (2 * asking) @ shifted.T
+        upper = np.partition(lower + 2 * _ROUNDING * squares, min(k, len(points)) - 1)[:, min(k, len(points)) - 1]
+        rows, columns = np.nonzero(lower <= (upper + 2 * _ROUNDING * np.square(asking).sum(axis=1))[:, None])
+        distances = np.square(queries[start + rows] - points[columns]).sum(axis=1)
+        best = np.lexsort((distances, rows))[np.arange(len(rows)) - rows.searchsorted(rows) < k]
+        found.append((start + rows[best], columns[best], distances[best]))
+    return list(map(np.concatenate, zip(*found)))
+
+
+def nearest_neighbours(
+    queries: DataFrame, points: DataFrame, k: int, width: int, bucket_points: int = BUCKET_POINTS, orders: int = ORDERS
+) -> DataFrame:
+    """Add ``neighbours`` to ``queries``: the k closest candidates with another id, closest and then lowest id first.
+
+    Both inputs have a unique ``id`` and a ``vector`` of ``width`` finite doubles, and the queries are some of the
+    points. A query has at most ``orders * bucket_points`` candidates, and up to that many points the result is exact.
+    Each neighbour is a struct of its squared Euclidean ``distance`` and its columns in ``points``.
     """
     ship_package(queries.sparkSession)
     # Of the points in one place only the lowest ids can be anyone's neighbours, and equal queries share an answer.
     place_rank = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
-    points = points.select("id", *(name for name in points.columns if name != "id"))
-    points = checkpoint(points.withColumn("_rank", place_rank).where(F.col("_rank") <= k + 1).drop("_rank"))
-    places = queries.select("vector").distinct()
-    cells = _place_cuts(points, width)
-
-    @F.arrow_udf("bigint")
-    def cell_of(vectors: pa.Array) -> pa.Array:
-        return pa.array(cells.locate(to_matrix(vectors, width)))
-
-    def forward(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            index, cell = cells.others_in_reach(to_matrix(batch["vector"], width), batch["reach"].to_numpy())
-            yield batch.take(index).append_column("cell", pa.array(cell))
-
-    points = points.withColumn("cell", cell_of("vector"))
-    at_home = places.withColumns({"reach": F.lit(math.inf), "cell": cell_of("vector")})
-    found = _search_cells(at_home, points, k + 1, width)
-    if cells.depth:
-        found = checkpoint(found)
-        visitors = found.select("vector", "reach").mapInArrow(forward, f"{_QUERY}, cell bigint")
-        found = found.unionByName(_search_cells(visitors, points, k + 1, width).where(F.array_size("neighbours") > 0))
-    closest = F.slice(F.sort_array(F.flatten(F.collect_list("neighbours"))), 1, k + 1)
+    columns = ["id", *(name for name in points.columns if name != "id")]
+    points = checkpoint(points.withColumn("_rank", place_rank).where(F.col("_rank") <= k + 1).select(*columns))
+
+    def search(bucket: pa.Table) -> pa.Table:
+        asking = bucket.filter(bucket["id"].is_null())["vector"]
+        inside = bucket.filter(bucket["id"].is_valid()).select(columns).sort_by("id")
+        rows, indexes, distances = _closest(to_matrix(asking, width), to_matrix(inside["vector"], width), k + 1)
+        found = inside.take(indexes).add_column(0, "distance", pa.array(distances))
+        entries = pa.StructArray.from_arrays([column.combine_chunks() for column in found.columns], found.column_names)
+        return pa.table({"vector": asking, "neighbours": to_lists(entries, np.bincount(rows, minlength=len(asking)))})
+
+    entry = points.select(F.lit(0.0).alias("distance"), *columns).schema.simpleString()
+    dealt = in_buckets(queries.select("vector").distinct(), points, width, bucket_points, orders)
+    buckets = dealt.repartition(task_count(queries.sparkSession), "order", "bucket").groupBy("order", "bucket")
+    found = buckets.applyInArrow(search, f"vector array<double>, neighbours array<{entry}>")
+    closest = F.slice(F.array_distinct(F.sort_array(F.flatten(F.collect_list("neighbours")))), 1, k + 1)
     answers = found.groupBy("vector").agg(closest.alias("neighbours"))
     others = F.filter("neighbours", lambda neighbour: neighbour["id"] != F.col("id"))
     return salted_join(queries, answers, ["vector"], "inner", "id").withColumn("neighbours", F.slice(others, 1, k))

@@ -3,12 +3,16 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from coppice.operators.neighbours import nearest_neighbours
+from coppice.functions.arrow import from_columns
+from coppice.operators.neighbours import BUCKET_POINTS, ORDERS, in_buckets, nearest_neighbours
 from coppice.operators.oversampling import SYNTHETIC_METHODS, synthesize
 from coppice.queries import sampling
 from coppice.queries.shared_sql import first_rows
+from coppice.session import ship_package
 from tests.helpers import records, run_sql
 
 POINTS = "id bigint, label int, vector array<double>"
@@ -29,6 +33,27 @@ def test_neighbours_are_exact_across_cells_with_ties_and_a_crowded_spot(spark):
     assert dict(found) == {own: closest(vectors, own, 4).tolist() for own in range(1, 9_000, 7)}
 
 
+def gaussian_points(spark, count, width):
+    vectors = np.random.default_rng(width).normal(size=(count, width))
+    return vectors, spark.createDataFrame(pa.table({"id": np.arange(count), "vector": from_columns(vectors.T)}))
+
+
+@pytest.mark.parametrize("width", [8, 32])
+def test_candidates_per_point_do_not_grow_with_the_points(spark, width):
+    ship_package(spark)
+    for count in (2_000, 20_000):
+        _, points = gaussian_points(spark, count, width)
+        dealt = in_buckets(points.select("vector"), points, width, bucket_points=200, orders=4)
+        sizes = np.array(dealt.groupBy("order", "bucket").agg(F.count("id"), F.count_if(F.isnull("id"))).collect())
+        assert sizes[:, 2].max() == 200 and sizes[:, 2] @ sizes[:, 3] / count == 4 * 200
+
+
+def test_most_true_neighbours_are_found_beyond_the_exact_size(spark):
+    vectors, points = gaussian_points(spark, 4 * ORDERS * BUCKET_POINTS, 8)
+    found = nearest_neighbours(points.where("id % 400 = 0"), points, 5, 8).select("id", "neighbours.id").collect()
+    assert np.mean([np.isin(closest(vectors, own, 5), ids) for own, ids in found]) >= 0.97
+
+
 @pytest.mark.parametrize("method", SYNTHETIC_METHODS)
 @pytest.mark.parametrize("minority", [0, 1])
 def test_nothing_is_made_from_fewer_than_two_points(spark, method, minority):

@@ -31,7 +31,7 @@ def _queue(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 
 def _cancel(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    local_service(spark, arguments.data, arguments.output).cancel(arguments.op_id)
+    local_service(spark, arguments.data, arguments.output).cancel(arguments.op_type, arguments.op_id)
     return 0
 
 
@@ -60,11 +60,11 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     request = command("request", _request, "run one JSON request and print its ending")
-    request.add_argument("op_type", choices=[TRAINING, SCORING])
-    request.add_argument("op_id")
+    for about_a_run in (request, command("cancel", _cancel, "set a run's cancel marker")):
+        about_a_run.add_argument("op_type", choices=[TRAINING, SCORING])
+        about_a_run.add_argument("op_id")
     request.add_argument("file", type=Path)
     command("queue", _queue, "run every request in a Parquet table of queue entries").add_argument("entries")
-    command("cancel", _cancel, "set a run's cancel marker").add_argument("op_id")
     job = command("job", _job, "write the result of a ready-made job as Parquet")
     job.add_argument("job", type=_ready_made_job, help="<module>.<function>, such as audits.audit_counts")
     return parser

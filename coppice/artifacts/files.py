@@ -1,54 +1,25 @@
-"""Sizes and hashes of model files, and their comparison with what manifests claim.
+"""Compare the files of a store with what manifests claim, and list those of staged exports."""
 
-A file store is any DataFrame of ``file_path`` and ``content``. Contents are hashed where they are read and never
-shuffled.
-"""
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coppice.artifacts.stores import HASH_PREFIX, Store
 from coppice.functions.columns import all_of, holds
 from coppice.operators.skew import salted_join
 from coppice.session import checkpoint
-from coppice.sources.location import Location
 
-HASH_PREFIX = "sha256:"
+STAGING = "staging"
 EXPORT_FORMATS = ("onnx", "ubj")
 # A nested manifest lists at most this many files per format in one row; longer lists continue in further pages.
 FILES_PER_PAGE = 10_000
 
 
-def folder_store(folder: Location, with_empty_files: bool = True) -> DataFrame:
-    """The files below ``folder`` as a store, with paths relative to it. Nothing outside it can be reached.
-
-    As everywhere in Spark, names that start with ``_`` or ``.`` are hidden.
-    """
-    spark = folder.spark
-    files = spark.read.load(folder.path, "binaryFile", recursiveFileLookup=True).select("path", "content")
-    if with_empty_files:
-        # A scan gives no row for an empty file, so these are taken from the listing that the scan was planned with.
-        urls = spark.createDataFrame(pa.table({"url": pa.array(files.inputFiles(), pa.string())}))
-        paths = urls.selectExpr("url_decode(replace(replace(url, ':///', ':/'), '+', '%2B')) AS path")
-        files = files.union(paths.join(files.select("path"), "path", "left_anti").withColumn("content", F.lit(b"")))
-    return files.select(F.substr("path", F.lit(len(folder.uri.rstrip("/")) + 2)).alias("file_path"), "content")
-
-
-def file_digests(store: DataFrame) -> DataFrame:
-    """``file_path``, ``size_bytes`` and ``file_hash`` of every file."""
-    return store.select(
-        "file_path",
-        F.octet_length("content").cast("bigint").alias("size_bytes"),
-        F.concat(F.lit(HASH_PREFIX), F.sha2("content", 256)).alias("file_hash"),
-    )
-
-
-def verify_files(declared: DataFrame, store: DataFrame) -> DataFrame:
+def verify_files(declared: DataFrame, store: Store) -> DataFrame:
     """Add ``actual_size`` and ``status`` (FOUND, NOT_FOUND or CORRUPTED) to rows of ``file_path``, ``size``, ``hash``.
 
-    Declared paths are only ever compared with the store's, never opened, so ``..`` in one leads nowhere.
+    Paths aren't normalised, so ``..`` in one leads nowhere.
     """
-    found = declared.join(file_digests(store), "file_path", "left")
+    found = salted_join(declared, store.digests(declared), ["file_path"], "left", spread_by=F.hash(*declared.columns))
     same_hash = F.col("hash").startswith(HASH_PREFIX) & (F.lower("hash") == F.col("file_hash"))
     is_intact = holds((F.col("size") == F.col("size_bytes")) & same_hash)
     status = F.when(F.col("size_bytes").isNull(), "NOT_FOUND").when(is_intact, "FOUND").otherwise("CORRUPTED")
@@ -56,14 +27,17 @@ def verify_files(declared: DataFrame, store: DataFrame) -> DataFrame:
 
 
 def _staged(part: int) -> Column:
-    return F.regexp_extract("file_path", rf"(?s)\Astaging/([^/]+)/(({'|'.join(EXPORT_FORMATS)})/.+)", part)
+    return F.regexp_extract("file_path", rf"(?s)\A{STAGING}/([^/]+)/(({'|'.join(EXPORT_FORMATS)})/.+)", part)
 
 
-def export_files(store: DataFrame) -> DataFrame:
-    """One row per file under ``staging/<export>/<format>/``, with its export's total size and whether it is whole."""
-    staged = store.where(F.col("file_path").startswith("staging/") & (_staged(0) != ""))
+def export_files(staged: DataFrame, store: Store) -> DataFrame:
+    """One row per file under ``staging/<export>/<format>/``, with its export's total size and whether it is whole.
+
+    ``staged`` is the store's listing of ``staging``.
+    """
+    digests = store.digests(staged, F.col("file_path").startswith(f"{STAGING}/") & (_staged(0) != ""))
     parts = (_staged(number).alias(name) for number, name in enumerate(["export_id", "path", "format"], start=1))
-    files = checkpoint(file_digests(staged).select(*parts, "size_bytes", "file_hash"))
+    files = checkpoint(digests.select(*parts, "size_bytes", "file_hash"))
     exports = files.groupBy("export_id").agg(
         F.sum("size_bytes").alias("total_size_bytes"),
         all_of(F.bool_or(F.col("format") == name) for name in EXPORT_FORMATS).alias("publishable"),
@@ -82,9 +56,9 @@ def export_manifests(files: DataFrame) -> DataFrame:
     return by_format.groupBy(*page).agg(F.sort_array(F.collect_list(F.struct("format", "files"))).alias("alternatives"))
 
 
-def failed_exports(files: DataFrame, store: DataFrame) -> DataFrame:
+def failed_exports(files: DataFrame, staged: DataFrame) -> DataFrame:
     """The staged exports that lack a required format, including those without a file of any."""
-    staged = store.select(F.regexp_extract("file_path", r"\Astaging/([^/]+)/", 1).alias("export_id"))
+    exports = staged.select(F.regexp_extract("file_path", rf"\A{STAGING}/([^/]+)/", 1).alias("export_id"))
     whole = files.where("publishable").select("export_id").distinct()
-    failed = staged.where(F.col("export_id") != "").distinct().subtract(whole)
+    failed = exports.where(F.col("export_id") != "").distinct().subtract(whole)
     return failed.withColumn("error_code", F.lit("MODEL_EXPORT_FAILED"))

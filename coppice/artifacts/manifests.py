@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coppice.artifacts.files import EXPORT_FORMATS, HASH_PREFIX
+from coppice.artifacts.files import EXPORT_FORMATS
+from coppice.artifacts.stores import BAD_SEGMENT, HASH_PREFIX
 from coppice.errors import INVALID_PAYLOAD
 from coppice.functions.columns import flagged, holds, is_distinct
 from coppice.functions.json_values import Json, evaluated_once, member_entries
@@ -17,7 +18,7 @@ FORMATS = ("onnx", "ubj", "pickle", "checkpoint")
 SECRET_WORDS = ("access", "credential", "key", "password", "secret", "token")
 RUNTIME_PATH_PROPERTY = "runtime_storage_path"
 
-BAD_SEGMENT = r"(\A|/)\.{0,2}(/|\z)"
+UNSUPPORTED = "MODEL_FORMAT_UNSUPPORTED"
 
 
 def _joined(lists: Column) -> Column:
@@ -28,11 +29,12 @@ def _fails(values: Column, test) -> Column:
     return F.exists(values, lambda value: ~holds(test(value)))
 
 
-def check_manifests(bundles: DataFrame) -> DataFrame:
-    """Per bundle, the sorted ``problems`` of its manifest and a ``verdict`` on whether scoring can use it."""
+def manifest_problems(prefix: Column) -> Column:
+    """The sorted names of what is malformed in ``artifacts``. Paths are judged with ``prefix`` before them."""
     artifacts = F.col("artifacts")
     alternatives = _joined(artifacts["alternatives"])
     files = _joined(alternatives["files"])
+    paths = F.transform(files["path"], lambda path: F.concat(prefix, path))
 
     def is_filled(items: Column) -> Column:
         return holds(F.array_size(items) > 0)
@@ -45,17 +47,26 @@ def check_manifests(bundles: DataFrame) -> DataFrame:
         "required": _fails(artifacts["required"], lambda flag: flag.isNotNull()),
         "format": F.exists(artifacts["alternatives"], lambda choices: ~is_distinct(choices["format"]))
         | _fails(alternatives["format"], lambda name: name.isin(*FORMATS)),
-        "path": ~is_distinct(files["path"]) | _fails(files["path"], lambda path: ~path.rlike(rf"[:\\]|{BAD_SEGMENT}")),
+        "path": ~is_distinct(paths) | _fails(paths, lambda path: ~path.rlike(rf"[:\\]|{BAD_SEGMENT}")),
         "size": _fails(files["size"], lambda size: size >= 0),
         "hash": _fails(files["hash"], lambda digest: digest.rlike(rf"\A{HASH_PREFIX}[0-9a-fA-F]{{64}}\z")),
     }
-    needs_more = F.exists(artifacts, lambda artifact: (artifact["name"] != WEIGHTS) & artifact["required"])
+    return flagged(problems)
+
+
+def requires_other_parts() -> Column:
+    return F.exists("artifacts", lambda artifact: (artifact["name"] != WEIGHTS) & artifact["required"])
+
+
+def check_manifests(bundles: DataFrame) -> DataFrame:
+    """Per bundle, the sorted ``problems`` of its manifest and a ``verdict`` on whether scoring can use it."""
     verdict = (
         F.when(F.array_size("problems") > 0, INVALID_PAYLOAD)
-        .when(needs_more | ~F.array_contains(artifacts["name"], WEIGHTS), "MODEL_FORMAT_UNSUPPORTED")
+        .when(requires_other_parts() | ~F.array_contains("artifacts.name", WEIGHTS), UNSUPPORTED)
         .otherwise("OK")
     )
-    return bundles.withColumn("problems", flagged(problems)).select("bundle_id", "problems", verdict.alias("verdict"))
+    checked = bundles.withColumn("problems", manifest_problems(F.lit("")))
+    return checked.select("bundle_id", "problems", verdict.alias("verdict"))
 
 
 def choose_weight_files(bundles: DataFrame, predict_format: str = "onnx", explain_format: str = "ubj") -> DataFrame:

@@ -41,7 +41,7 @@ def model_problems(versions: DataFrame, nodes: DataFrame) -> DataFrame:
         .otherwise((outputs == 1) & (classes == 0))
     )
     problems = {
-        "objective": ~holds(translate(F.col("task_type"), OBJECTIVES) == F.col("objective")),
+        "objective": ~holds(F.array_contains(translate(F.col("task_type"), OBJECTIVES), F.col("objective"))),
         "classes": ~fits_task | (F.col("highest_class") >= outputs) | ~is_distinct(F.col("labels")),
         "positive_label": ~F.array_contains("labels", F.col("positive_label")),
         "features": (width == 0) | ~is_distinct(F.col("feature_names")) | (F.col("highest_feature") >= width),

@@ -17,10 +17,9 @@ def due_ms() -> Column:
 
 
 def timed_out_runs(runs: DataFrame, end_times: DataFrame, clock_ms: int | None) -> DataFrame:
-    """The runs that ended at or after their deadline, or haven't ended although the clock has reached it."""
+    """The runs that ended at or after their ``due_ms``, or haven't ended although the clock has reached it."""
     return (
-        runs.withColumn("due_ms", due_ms())
-        .join(end_times.select("op_id", "ended_ms"), "op_id", "left")
+        runs.join(end_times.select("op_id", "ended_ms"), "op_id", "left")
         .where(F.coalesce("ended_ms", F.lit(clock_ms)) >= F.col("due_ms"))
         .select("op_id", "due_ms", "ended_ms", by_kind(lambda names: names.timeout_code).alias("error_code"))
     )

@@ -5,7 +5,7 @@ ending, without an ACCEPTED that isn't its first event. One run may hold a large
 from aggregates and a salted join rather than from a window over the run.
 """
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from coppice.operators.skew import salted_join
 
 TRAINING, SCORING = "training", "batch_inference"
 TERMINAL_TYPES = COMPLETED, FAILED, CANCELLED = ("COMPLETED", "FAILED", "CANCELLED")
+RUN_KEY = ("op_type", "op_id")
 EVENT_KEY = ("event_id", "op_id")
 HEADER = (*EVENT_KEY, "op_type", "ts_ms", "event_type", "phase")
 
@@ -58,14 +59,14 @@ def ending(*columns: str) -> Column:
     return F.min(F.when(is_type(*TERMINAL_TYPES), F.struct("event_id", *columns)))
 
 
-def endings(events: DataFrame) -> DataFrame:
+def endings(events: DataFrame, key: Sequence[str] = ("op_id",)) -> DataFrame:
     """Each run's ending with all its columns, and ``terminal_count``, the number of its distinct terminal events."""
-    others = [name for name in events.columns if name != "op_id"]
+    others = [name for name in events.columns if name not in key]
     return (
         events.where(is_type(*TERMINAL_TYPES))
-        .groupBy("op_id")
+        .groupBy(*key)
         .agg(F.min_by(F.struct(*others), "event_id").alias("first"), F.count_distinct("event_id").alias("count"))
-        .select("op_id", "first.*", F.col("count").alias("terminal_count"))
+        .select(*key, "first.*", F.col("count").alias("terminal_count"))
     )
 
 

@@ -55,6 +55,12 @@ def open_percent(processed: Column, total: Column) -> Column:
     return F.least(F.bround(exact, 1).cast("double"), F.lit(HIGHEST_OPEN_PERCENT))
 
 
+def open_progress(processed: int, total: int) -> dict:
+    """The payload of a PROGRESS event before any row is appended."""
+    percent = min(round(100 * processed / total, 1), HIGHEST_OPEN_PERCENT)
+    return {"processed_rows": processed, "result_rows": 0, "total_rows": total, "percent": percent}
+
+
 def _report_positions(sums: np.ndarray, reported: int, interval: int) -> Iterator[int]:
     while (position := sums.searchsorted(reported + interval)) < len(sums):
         yield position

@@ -6,6 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coppice.events.lifecycle import COMPLETED, FAILED
+from coppice.sources.location import strict_json
+
+
+def event_record(event_id: int, op_type: str, op_id: str, event_type: str, phase: str, payload: dict) -> dict:
+    """One row of the raw event table. Its id is the time in nanoseconds."""
+    header = {"event_id": event_id, "op_id": op_id, "op_type": op_type, "ts_ms": event_id // 1_000_000}
+    return header | {"event_type": event_type, "phase": phase, "payload": strict_json(payload)}
 
 
 def payload_of(**members: Column) -> Column:
@@ -29,6 +36,10 @@ def event_rows(
     )
 
 
+def accepted_events(runs: DataFrame) -> DataFrame:
+    return event_rows(runs, "ACCEPTED", "ADMITTED", F.lit("{}"))
+
+
 def failure_events(
     runs: DataFrame,
     phase: str,
@@ -45,7 +56,8 @@ def failure_events(
 def scoring_endings(runs: DataFrame, **members: Column) -> DataFrame:
     """COMPLETED with each run's ``total_rows`` and ``result_rows``, or FAILED with EMPTY_INPUT if it had no input."""
     total, written = F.col("total_rows"), F.col("result_rows")
-    counts = payload_of(processed_rows=total, result_rows=written, total_rows=total, percent=F.lit(100.0), **members)
-    completed = event_rows(runs.where(total > 0), COMPLETED, "WRITE_RESULT", counts)
+    members = {"processed_rows": total, "result_rows": written, "total_rows": total, **members}
+    finished = payload_of(**members, percent=F.lit(100.0))
+    completed = event_rows(runs.where(total > 0), COMPLETED, "WRITE_RESULT", finished)
     empty = failure_events(runs.where(total == 0), "READ_INPUT", "EMPTY_INPUT", "the query returns no rows", **members)
     return completed.union(empty)

@@ -13,9 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coppice.functions.arrow import from_columns, to_columns, to_matrix
+from coppice.functions.arrow import to_columns
 from coppice.functions.columns import named
-from coppice.functions.draws import draw, uniform
+from coppice.functions.draws import draw
+from coppice.models.edges import fit_cuts
 from coppice.models.model import FEATURES
 from coppice.models.tasks import Task
 from coppice.session import checkpoint, ship_package
@@ -23,7 +24,6 @@ from coppice.session import checkpoint, ship_package
 PART = "part"
 BLOCKS = "bins binary, labels binary, parts binary, draws binary, margins binary"
 
-_EDGE_SAMPLE_ROWS = 100_000
 # A partition's share of rows times features: enough to be worth a task in each pass, and little enough to cache.
 _FEWEST_VALUES = 500_000
 _MOST_VALUES = 128_000_000
@@ -72,6 +72,14 @@ class Bins:
         """Each feature's first slot, followed by the number of slots."""
         return np.cumsum([0, *(len(edges) + 1 for edges in self.edges)])
 
+    @cached_property
+    def feature_of_slot(self) -> np.ndarray:
+        return np.repeat(np.arange(len(self.edges), dtype=np.int32), np.diff(self.first_slots))
+
+    def __reduce__(self):
+        """Every pass sends the bins to its tasks, which should get the edges alone."""
+        return Bins, (self.edges,)
+
     @property
     def slot_count(self) -> int:
         return int(self.first_slots[-1])
@@ -88,31 +96,6 @@ class Bins:
         return columns
 
 
-def _quantile_cuts(values: np.ndarray, max_bin: int) -> np.ndarray:
-    values = np.sort(values[np.isfinite(values)])
-    distinct = np.unique(values)
-    if len(distinct) >= max_bin:
-        distinct = np.unique(values[np.arange(max_bin - 1) * len(values) // (max_bin - 1)])
-    return distinct[1:]
-
-
-def fit_bins(rows: DataFrame, key: str, row_count: int, width: int, max_bin: int) -> Bins:
-    """Quantile bins from a sample of bounded size. Keys decide the sample, so row order can't move an edge."""
-
-    def by_feature(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch({"feature": np.arange(width), "values": from_columns(to_matrix(batch[0], width))})
-
-    def cut(sample: pa.Table) -> pa.Table:
-        cuts = _quantile_cuts(sample["values"].combine_chunks().flatten().to_numpy(), max_bin)
-        return pa.table({"feature": sample["feature"][:1], "values": pa.array([cuts], pa.list_(pa.float32()))})
-
-    schema = "feature bigint, values array<float>"
-    sample = rows.where(uniform("bins", 0, named(key)) * row_count < _EDGE_SAMPLE_ROWS).select(FEATURES)
-    cuts = dict(sample.mapInArrow(by_feature, schema).groupBy("feature").applyInArrow(cut, schema).collect())
-    return Bins.from_cuts(cuts.get(feature, []) for feature in range(width))
-
-
 class LabelSummary(NamedTuple):
     """The labels of one part; for classifiers, of one class in it."""
 
@@ -120,6 +103,8 @@ class LabelSummary(NamedTuple):
     rows: int
     mean: float
     deviation: float
+    lowest: float
+    highest: float
 
 
 @dataclass(frozen=True)
@@ -138,8 +123,8 @@ class TrainingSet:
 
 def _summarise_labels(rows: DataFrame, task: Task) -> tuple[LabelSummary, ...]:
     groups = rows.groupBy(PART, "label") if task.classifies else rows.groupBy(PART)
-    summaries = groups.agg(F.count("*"), F.avg("label"), F.stddev_pop("label")).drop("label")
-    return tuple(sorted(LabelSummary(*row) for row in summaries.collect()))
+    summaries = groups.agg(F.count("*"), F.avg("label"), F.stddev_pop("label"), F.min("label"), F.max("label"))
+    return tuple(sorted(LabelSummary(*row) for row in summaries.drop("label").collect()))
 
 
 def _partitioned(rows: DataFrame, values: int) -> tuple[DataFrame, int]:
@@ -157,13 +142,12 @@ def build_training_set(
 ) -> TrainingSet:
     """Bin ``rows``, which have a feature vector, a numeric ``label`` and a ``part`` number, and checkpoint them.
 
-    ``bins`` is either the bins to use or the number of bins to fit, on the rows of ``bin_parts`` alone.
+    ``bins`` is either the bins to use or the number of bins to fit, on all rows of ``bin_parts`` and no others.
     """
     ship_package(rows.sparkSession)
     labels = _summarise_labels(rows, task)
     if not isinstance(bins, Bins):
-        sampled_from = sum(summary.rows for summary in labels if summary.part in bin_parts)
-        bins = fit_bins(rows.where(F.col(PART).isin(*bin_parts)), key, sampled_from, width, bins)
+        bins = Bins.from_cuts(fit_cuts(rows.where(F.col(PART).isin(*bin_parts)), width, bins - 1))
 
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for vectors, targets, parts, draws in (batch.columns for batch in batches):

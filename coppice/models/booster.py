@@ -8,8 +8,9 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
-from coppice.models.binning import Bins, LabelSummary
-from coppice.models.growth import GrowingTree
+from coppice.errors import require
+from coppice.models.binning import LabelSummary, TrainingSet
+from coppice.models.growth import RESIDUAL_BITS, GrowingTree, RefittedTree
 from coppice.models.params import BoostingParams
 from coppice.models.passes import NodeRequest, Step
 from coppice.models.tasks import BINARY, Task
@@ -17,6 +18,8 @@ from coppice.models.trees import Ensemble
 
 # Doubles add integers exactly up to 2^53; two bits are kept in reserve.
 _EXACT_BITS = 51
+# Each pass over the residuals finds four more bits of the labels' quantile, and a 32-bit float has 24.
+_START_PASSES = 6
 
 
 @dataclass(frozen=True)
@@ -60,40 +63,54 @@ class Fit:
 RoundListener = Callable[[int, Boosted], None]
 
 
-def _base_margins(task: Task, labels: Sequence[LabelSummary]) -> tuple[float, ...]:
-    """The margins that predict the mean label or the class shares. A class without rows counts as half a row."""
-    means = [summary.mean for summary in labels]
-    sizes = [summary.rows for summary in labels]
-    if task.classifies:
-        class_sizes = np.bincount(np.rint(means).astype(int), sizes, minlength=task.classes)
+def _mean(labels: Sequence[LabelSummary]) -> float:
+    return float(np.average([summary.mean for summary in labels], weights=[summary.rows for summary in labels]))
+
+
+def _base_margins(task: Task, labels: Sequence[LabelSummary], base_score: float | None) -> tuple[float, ...]:
+    """The margins of ``base_score``, or of the mean label or the class shares. An absent class counts as half a row."""
+    if not task.classifies:
+        margins = [task.loss.margin(_mean(labels) if base_score is None else base_score)]
+    elif base_score is None:
+        codes = np.rint([summary.mean for summary in labels]).astype(int)
+        class_sizes = np.bincount(codes, [summary.rows for summary in labels], minlength=task.classes)
         log_shares = np.log(np.maximum(class_sizes, 0.5) / class_sizes.sum())
         margins = np.diff(log_shares) if task.kind == BINARY else log_shares
+    elif task.kind == BINARY:
+        require(0 < base_score < 1, "algorithm.hyper_params.base_score: must lie in (0, 1)")
+        margins = [math.log(base_score / (1 - base_score))]
     else:
-        margins = [np.average(means, weights=sizes)]
+        margins = np.zeros(task.outputs)
     return tuple(np.float32(margins).tolist())
 
 
 def _gradient_grid(task: Task, labels: Sequence[LabelSummary], params: BoostingParams) -> tuple[float, float]:
     """The finest steps for gradients and for curvatures at which their sums over all train rows stay exact."""
-    curvature_bound = sum(summary.rows for summary in labels) * max(params.scale_pos_weight, 1)
-    # Boosting only lowers the squared error, so the labels' own deviation bounds the mean size of the residuals.
+    weight = sum(summary.rows for summary in labels) * max(params.scale_pos_weight, 1)
     deviation = max(summary.deviation for summary in labels) + np.ptp([summary.mean for summary in labels])
-    gradient_bound = curvature_bound * (1 if task.classifies else deviation or 1)
-    return tuple(2.0 ** (math.ceil(math.log2(bound)) - _EXACT_BITS) for bound in (gradient_bound, curvature_bound))
+    bounds = (1, 1) if task.classifies else task.loss.gradient_bounds(_mean(labels), deviation)
+    return tuple(2.0 ** (math.ceil(math.log2(weight * bound)) - _EXACT_BITS) for bound in bounds)
 
 
 class Booster:
     """``stored_rounds`` is how many of the model's boosting rounds the blocks' margins already hold."""
 
-    def __init__(self, model_no: int, fit: Fit, task: Task, bins: Bins, labels: Sequence[LabelSummary]):
-        train_labels = [summary for summary in labels if summary.part in fit.train_parts]
-        self.result = fit.start or Boosted(Ensemble(_base_margins(task, train_labels)))
+    def __init__(self, model_no: int, fit: Fit, data: TrainingSet):
+        task, params = data.task, fit.params
+        labels = [summary for summary in data.labels if summary.part in fit.train_parts]
+        label_range = min(summary.lowest for summary in labels), max(summary.highest for summary in labels)
+        require(task.loss.accepts(*label_range), "target: some labels don't fit the objective", "DATA_QUERY_FAILED")
+        self.result = fit.start or Boosted(Ensemble(_base_margins(task, labels, params.base_score)))
         self.stored_rounds = 0
+        doubles_per_node = max(2 * data.bins.slot_count, 1 << RESIDUAL_BITS if task.loss.quantile else 0)
+        self.bytes_per_node = 8 * doubles_per_node * task.outputs
         self._model_no = model_no
         self._fit = fit
         self._task = task
-        self._bins = bins
-        self._grid = _gradient_grid(task, train_labels, fit.params)
+        self._bins = data.bins
+        self._grid = _gradient_grid(task, labels, params)
+        starts_at_quantile = task.loss.quantile and fit.start is None and params.base_score is None
+        self._start_passes = _START_PASSES if starts_at_quantile else 0
         self._growing = self._next_trees()
 
     @property
@@ -114,17 +131,14 @@ class Booster:
         history = self.result.history
         return bool(patience and history) and len(history) - self.result.best.round_no >= patience
 
-    def _next_trees(self) -> list[GrowingTree]:
-        """One tree per output, each with its own sample of the features; none if boosting is over."""
-        params, width = self._fit.params, len(self._bins.edges)
+    def _next_trees(self) -> list[GrowingTree | RefittedTree]:
+        """One tree per output, or a leaf that moves the start to the labels' quantile; none if boosting is over."""
+        params = self._fit.params
+        if self._start_passes:
+            return [RefittedTree.single_leaf(self._task.loss.quantile)]
         if self.rounds >= params.n_estimators or self._has_stalled:
             return []
-        source = np.random.default_rng([params.seed, self.rounds, width])
-        sampled = max(1, int(width * params.colsample_bytree))
-        return [
-            GrowingTree(output, self._bins, params, np.sort(source.choice(width, sampled, replace=False)))
-            for output in range(self._task.outputs)
-        ]
+        return [GrowingTree(output, self._bins, params, self.rounds) for output in range(self._task.outputs)]
 
     def step(self, nodes_per_tree: int) -> Step:
         """The next histograms, and the last finished trees' metrics if they are due; both need the same margins."""
@@ -144,19 +158,31 @@ class Booster:
             requests=tuple(request for request in requests if request.nodes),
         )
 
-    def absorb(self, step: Step, metrics: np.ndarray, histograms: list[np.ndarray], on_round: RoundListener) -> None:
-        """Take the sums that a pass gave for ``step``."""
+    def absorb(
+        self, step: Step, metrics: Sequence[dict[str, float]], histograms: list[np.ndarray], on_round: RoundListener
+    ) -> None:
+        """Take what a pass gave for ``step``: the metrics by measured part and the histograms by request."""
         if step.measured_parts:
-            measured = RoundMetrics(self.rounds, *map(self._task.metrics, metrics))
-            self.result = replace(self.result, history=(*self.result.history, measured))
+            self.result = replace(self.result, history=(*self.result.history, RoundMetrics(self.rounds, *metrics)))
             on_round(self._model_no, self.result)
             if self._has_stalled:
                 self._growing = []
                 return
         for request, by_node in zip(step.requests, histograms):
-            self._growing[request.tree.output].split(by_node)
+            self._growing[request.tree.output].absorb(by_node)
         if self._growing and all(tree.is_done for tree in self._growing):
-            ensemble = self.result.ensemble
-            trees = (*ensemble.trees, *(tree.finished() for tree in self._growing))
-            self.result = replace(self.result, ensemble=replace(ensemble, trees=trees))
-            self._growing = self._next_trees()
+            self._take_finished_trees()
+
+    def _take_finished_trees(self) -> None:
+        trees, ensemble = [tree.finished() for tree in self._growing], self.result.ensemble
+        if (quantile := self._task.loss.quantile) and isinstance(self._growing[0], GrowingTree):
+            self._growing = [RefittedTree(tree, quantile, self._fit.params.learning_rate) for tree in trees]
+            return
+        if self._start_passes:
+            self._start_passes -= 1
+            start = np.float32(ensemble.base_margins[0]) + trees[0].nodes["leaf_value"][0]
+            ensemble = Ensemble((float(start),))
+        else:
+            ensemble = replace(ensemble, trees=(*ensemble.trees, *trees))
+        self.result = replace(self.result, ensemble=ensemble)
+        self._growing = self._next_trees()

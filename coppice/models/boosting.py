@@ -1,140 +1,218 @@
 """Data-parallel gradient boosting.
 
 Each pass over the cached blocks adds one level to the current trees. Executors return histograms whose size depends
-on nodes and bins, never on rows. Several models, such as the trials of a search or the folds of a cross-validation,
-advance in the same passes. The blocks are checkpointed, so a lost executor costs a re-read of its partitions.
+on nodes and bins, never on rows. Several models, such as the trials of a search, the folds of a cross-validation or
+the requests of a queue, advance in the same passes. The blocks are checkpointed, so a lost executor costs a re-read of
+its partitions.
 """
 
-import pickle
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coppice.errors import require
-from coppice.models.binning import BLOCKS, Bins, Block, LabelSummary, TrainingSet
+from coppice.models.binning import BLOCKS, Block, TrainingSet
 from coppice.models.booster import Boosted, Booster, Fit, RoundListener
 from coppice.models.passes import Pass
-from coppice.models.tasks import Task
+from coppice.operators.evaluation import mean_auc
 from coppice.operators.vector_sum import sum_over_partitions
 from coppice.session import checkpoint
 
 # A pass asks for about this many bytes of histograms at most; wider tree levels take several passes.
 HISTOGRAM_BYTES_PER_PASS = 64 << 20
-# Passes evaluate the trees of at most this many boosting rounds before the margins are stored with the blocks.
+# A pass evaluates the trees of fewer boosting rounds than this; earlier ones are in the blocks' cached margins.
+ROUNDS_PER_STORE = 5
+# After so many boosting rounds the margins are also written to the shared folder.
 ROUNDS_PER_CHECKPOINT = 25
 
+Outcome = list[Boosted] | Exception
 
-class _ClusterBlocks:
-    """Blocks cached across the executors, each pass being one Spark job."""
+_COURSE = "course"
+_SCORES = "course bigint, model_no bigint, part_no bigint, code bigint, score double, is_positive boolean"
 
-    def __init__(self, data: TrainingSet):
-        self.rounds_per_store = ROUNDS_PER_CHECKPOINT
-        self._blocks = data.blocks.persist()
-        self._partitions = data.partitions
 
-    def sum(self, work: Pass) -> np.ndarray:
-        def summarise(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-            return work.summarise(Block.decode(batches))
+def _ignore_round(model_no: int, progress: Boosted) -> None:
+    pass
 
-        return sum_over_partitions(self._blocks, self._partitions, summarise, work.length)
 
-    def store_margins(self, work: Pass) -> None:
-        def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return map(Block.encode, work.with_margins(Block.decode(batches)))
+@dataclass(frozen=True)
+class Course:
+    """Models to fit on one training set. ``on_round(fit number, progress)`` is called as each round is measured.
 
-        advanced = checkpoint(self._blocks.mapInArrow(advance, BLOCKS))
-        self.release()
-        self._blocks = advanced.persist()
+    ``with_auc`` adds the exact AUC to each round's metrics, at the price of ranking all rows' scores every time.
+    """
 
-    def release(self) -> None:
-        self._blocks.unpersist()
+    data: TrainingSet
+    fits: Sequence[Fit]
+    on_round: RoundListener = _ignore_round
+    with_auc: bool = False
 
+    def __post_init__(self):
+        for fit in self.fits:
+            require(self.data.rows_in(fit.train_parts), "the train split is empty", "EMPTY_DATASET")
+            can_stop = not fit.params.early_stopping_rounds or self.data.rows_in(fit.validation_parts)
+            require(can_stop, "early stopping needs validation rows")
 
-class _TaskBlocks:
-    """The blocks of a small training set inside the task that fits one model on it."""
 
-    def __init__(self, blocks: pa.Table):
-        self.rounds_per_store = 1
-        self._blocks = list(Block.decode([blocks]))
+def _decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Block]]:
+    for batch in batches:
+        yield from zip(batch[_COURSE].to_pylist(), Block.decode([batch]))
 
-    def sum(self, work: Pass) -> np.ndarray:
-        return work.summarise(self._blocks)
 
-    def store_margins(self, work: Pass) -> None:
-        self._blocks = list(work.with_margins(self._blocks))
+class _CachedBlocks:
+    """The blocks of all courses, cached across the executors. Each method takes the courses' passes by number."""
 
+    def __init__(self, sets: Sequence[TrainingSet]):
+        numbered = (data.blocks.withColumn(_COURSE, F.lit(number).cast("bigint")) for number, data in enumerate(sets))
+        cores = sets[0].blocks.sparkSession.sparkContext.defaultParallelism
+        self._partitions = [data.partitions for data in sets]
+        large = sum(count for count in self._partitions if count >= cores)
+        self._tasks = min(sum(self._partitions), large + cores)
+        self._cached = [reduce(DataFrame.union, numbered).coalesce(self._tasks).persist()]
+        self._stores = 0
 
-@dataclass(frozen=True)
-class _Loop:
-    """Passes over some blocks until all models are finished."""
-
-    task: Task
-    bins: Bins
-    labels: tuple[LabelSummary, ...]
-    with_auc: bool
-
-    def run(self, blocks: _ClusterBlocks | _TaskBlocks, fits: Sequence[Fit], on_round: RoundListener) -> list[Boosted]:
-        models = [Booster(number, fit, self.task, self.bins, self.labels) for number, fit in enumerate(fits)]
-        bytes_per_node = np.dtype(np.complex128).itemsize * self.bins.slot_count * self.task.outputs
-        node_budget = max(HISTOGRAM_BYTES_PER_PASS // bytes_per_node, 1)
-        while active := [model for model in models if not model.is_done][:node_budget]:
-            if any(model.rounds - model.stored_rounds >= blocks.rounds_per_store for model in active):
-                blocks.store_margins(self._pass(models, nodes_per_tree=0))
-                for model in models:
-                    model.stored_rounds = model.rounds
-            work = self._pass(active, node_budget // len(active))
-            for model, step, (metrics, histograms) in zip(active, work.steps, work.unpack(blocks.sum(work))):
-                model.absorb(step, metrics, histograms, on_round)
-        return [model.result for model in models]
-
-    def _pass(self, models: Sequence[Booster], nodes_per_tree: int) -> Pass:
-        return Pass(self.task, self.bins, self.with_auc, tuple(model.step(nodes_per_tree) for model in models))
+    def _of(self, passes: Mapping[int, Pass]) -> DataFrame:
+        if len(passes) == len(self._partitions):
+            return self._cached[-1]
+        return self._cached[-1].where(f"{_COURSE} IN ({', '.join(map(str, passes))})")
 
+    def sums(self, passes: Mapping[int, Pass]) -> list[np.ndarray]:
+        *starts, length = accumulate((work.length for work in passes.values()), initial=0)
 
-def _ignore_round(model_no: int, progress: Boosted) -> None:
-    pass
+        def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+            found = {}
+            for number, block in _decoded(batches):
+                if number not in found:
+                    found[number] = np.zeros(passes[number].length)
+                passes[number].add(block, found[number])
+            return ((start, found[number]) for number, start in zip(passes, starts) if number in found)
 
+        overlap = max(self._partitions[number] for number in passes)
+        sums = sum_over_partitions(self._of(passes), self._tasks, summarise, length, overlap)
+        self._release_all_but(1)
+        return np.split(sums, starts[1:])
 
-def _one_model_per_task(loop: _Loop, data: TrainingSet, fits: Sequence[Fit], on_round: RoundListener) -> list[Boosted]:
-    def fit_one(blocks: pa.Table) -> pa.Table:
-        (result,) = loop.run(_TaskBlocks(blocks), [fits[blocks["fit_no"][0].as_py()]], _ignore_round)
-        return pa.table({"fit_no": blocks["fit_no"][:1], "result": [pickle.dumps(result)]})
+    def areas(self, passes: Mapping[int, Pass]) -> dict[tuple[int, int, int], float]:
+        """The AUC by course, model and measured part, wherever rows define it."""
 
-    copies = data.blocks.withColumn("fit_no", F.explode(F.sequence(F.lit(0), F.lit(len(fits) - 1))))
-    by_fit = copies.repartition(len(fits), "fit_no").groupBy("fit_no")
-    fitted = by_fit.applyInArrow(fit_one, "fit_no int, result binary").collect()
-    results = [pickle.loads(result) for _, result in sorted(fitted)]
-    for model_no, (fit, result) in enumerate(zip(fits, results)):
-        for metrics in result.history[len(fit.start.history) if fit.start else 0 :]:
-            on_round(model_no, result.as_of(metrics.round_no))
-    return results
+        def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for number, block in _decoded(batches):
+                for *place, score, is_positive in passes[number].scores(block):
+                    constants = (np.full(len(score), value) for value in (number, *place))
+                    yield pa.record_batch([*constants, score, is_positive], names)
 
+        names = [field.split()[0] for field in _SCORES.split(",")]
+        found = mean_auc(self._of(passes).mapInArrow(scores, _SCORES), names[:3], "code").dropna().collect()
+        return {tuple(place): area for *place, area in found}
 
-def boost(
-    data: TrainingSet,
-    fits: Sequence[Fit],
-    on_round: RoundListener = _ignore_round,
-    with_auc: bool = False,
-    small_set_values: int = 0,
-) -> list[Boosted]:
-    """Fit all ``fits`` on ``data``, calling ``on_round(fit number, progress)`` as each boosting round is measured.
+    def store_margins(self, passes: Mapping[int, Pass]) -> None:
+        """Add the recent trees to the margins as the next pass reads the blocks. Other courses' blocks are dropped."""
 
-    A caller with many small training sets gains more from fitting models side by side than from spreading each over
-    the cluster. It passes ``small_set_values``: on a set with at most that many rows times features, each fit runs in
-    a task of its own, and its rounds are reported when it ends. The trees are the same either way.
+        def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for number, block in _decoded(batches):
+                yield passes[number].with_margins(block).encode().append_column(_COURSE, pa.array([number]))
+
+        advanced = self._of(passes).mapInArrow(advance, f"{BLOCKS}, {_COURSE} bigint")
+        self._stores += 1
+        if self._stores % (ROUNDS_PER_CHECKPOINT // ROUNDS_PER_STORE) == 0:
+            advanced = checkpoint(advanced)
+        self._cached.append(advanced.persist())
+
+    def _release_all_but(self, count: int) -> None:
+        while len(self._cached) > count:
+            self._cached.pop(0).unpersist()
+
+    def release(self) -> None:
+        self._release_all_but(0)
+
+
+def _pass(course: Course, models: Sequence[Booster], bytes_per_model: int | None) -> Pass:
+    """The models' next steps; without ``bytes_per_model``, steps that only bring their margins up to date."""
+    limits = (max(1, bytes_per_model // model.bytes_per_node) if bytes_per_model else 0 for model in models)
+    return Pass(course.data.task, course.data.bins, tuple(map(Booster.step, models, limits)))
+
+
+def _next_models(running: Mapping[int, list[Booster]]) -> dict[int, list[Booster]]:
+    """By course, as many unfinished models as get at least one node per tree into a pass."""
+    chosen, room = {}, HISTOGRAM_BYTES_PER_PASS
+    for number, models in running.items():
+        for model in models:
+            if not model.is_done and (model.bytes_per_node <= room or not chosen):
+                chosen.setdefault(number, []).append(model)
+                room -= model.bytes_per_node
+    return chosen
+
+
+def _advance(
+    courses: Sequence[Course], running: Mapping[int, list[Booster]], blocks: _CachedBlocks
+) -> Iterator[tuple[int, Exception]]:
+    """Make one pass, and give the number and the error of each course that fails in it."""
+    chosen = _next_models(running)
+    if any(model.rounds - model.stored_rounds >= ROUNDS_PER_STORE for models in chosen.values() for model in models):
+        blocks.store_margins({number: _pass(courses[number], models, None) for number, models in running.items()})
+        for models in running.values():
+            for model in models:
+                model.stored_rounds = model.rounds
+    bytes_per_model = max(1, HISTOGRAM_BYTES_PER_PASS // sum(map(len, chosen.values())))
+    passes = {number: _pass(courses[number], models, bytes_per_model) for number, models in chosen.items()}
+    all_sums = blocks.sums(passes)
+    ranked = {number: work for number, work in passes.items() if courses[number].with_auc and work.has_scores}
+    areas = blocks.areas(ranked) if ranked else {}
+    for (number, work), sums in zip(passes.items(), all_sums):
+        try:
+            for model, step, (metric_sums, histograms) in zip(chosen[number], work.steps, work.unpack(sums)):
+                metrics = [work.task.metrics(of_part) for of_part in metric_sums]
+                for part_no, of_part in enumerate(metrics):
+                    if (area := areas.get((number, step.model_no, part_no))) is not None:
+                        of_part["auc"] = area
+                model.absorb(step, metrics, histograms, courses[number].on_round)
+        except Exception as error:
+            yield number, error
+
+
+def boost_together(courses: Sequence[Course]) -> Iterator[tuple[int, Outcome]]:
+    """Fit the models of all courses in shared passes, and give each course's position and outcome as it ends.
+
+    An error ends only the courses that it concerns, such as the one whose listener raised it.
     """
-    for fit in fits:
-        require(data.rows_in(fit.train_parts), "the train split is empty", "EMPTY_DATASET")
-        can_stop = not fit.params.early_stopping_rounds or data.rows_in(fit.validation_parts)
-        require(can_stop, "early stopping needs validation rows")
-    loop = _Loop(data.task, data.bins, data.labels, with_auc)
-    if data.rows_in() * len(data.bins.edges) <= small_set_values:
-        return _one_model_per_task(loop, data, fits, on_round)
-    blocks = _ClusterBlocks(data)
+    running = {}
+    for number, course in enumerate(courses):
+        try:
+            running[number] = [Booster(model_no, fit, course.data) for model_no, fit in enumerate(course.fits)]
+        except Exception as error:
+            yield number, error
+    if not running:
+        return
+    blocks = _CachedBlocks([course.data for course in courses])
     try:
-        return loop.run(blocks, fits, on_round)
+        while running:
+            finished = (number for number, models in running.items() if all(model.is_done for model in models))
+            ended = {number: [model.result for model in running[number]] for number in finished}
+            try:
+                ended = ended or dict(_advance(courses, running, blocks))
+            except Exception as error:
+                ended = dict.fromkeys(running, error)
+            running = {number: models for number, models in running.items() if number not in ended}
+            yield from ended.items()
     finally:
         blocks.release()
+
+
+def unwrapped(outcome: Outcome) -> list[Boosted]:
+    if isinstance(outcome, Exception):
+        raise outcome
+    return outcome
+
+
+def boost(
+    data: TrainingSet, fits: Sequence[Fit], on_round: RoundListener = _ignore_round, with_auc: bool = False
+) -> list[Boosted]:
+    """Fit all ``fits`` on ``data``; see ``Course``."""
+    ((_, outcome),) = boost_together([Course(data, fits, on_round, with_auc)])
+    return unwrapped(outcome)

@@ -1,73 +1,92 @@
-"""Publish a model as a folder of files with a manifest, and load it from that manifest alone."""
+"""Publish a model as a folder of files with the protocol's manifest, and load it from that manifest alone."""
 
-import json
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict
+from datetime import UTC, datetime
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import functions as F
 
-from coppice.artifacts.files import file_digests, folder_store, verify_files
+from coppice.artifacts.admission import HEADER_FILE, OWN_FORMAT, FileClaim, Weights
+from coppice.artifacts.manifests import UNSUPPORTED, WEIGHTS
+from coppice.artifacts.stores import HASH_PREFIX
 from coppice.errors import require
 from coppice.models.checkpoints import read_trees, write_trees
 from coppice.models.model import Model
 from coppice.models.registry import check_trees
 from coppice.models.tasks import Task
+from coppice.operators.timeseries import PivotLayout
 from coppice.operators.treatments import Preprocessor
 from coppice.sources.location import Location
 
 MANIFEST = "manifest.json"
-_HEADER = "model.json"
-_TREES = "trees.parquet"
+TREES = "trees.parquet"
 _MLLIB = "mllib"
 _PREPROCESSOR = "preprocessor"
-_IDENTITY = ("model_id", "version_id", "tenant_id")
+_IDENTITY = ("model_id", "version_id", "tenant_id", "algorithm_key")
 
 
-class FileClaim(NamedTuple):
-    """What a manifest or a request says about one of a model's files."""
-
-    path: str
-    size: int
-    hash: str
+def _description(model: Model) -> dict:
+    """What both the manifest and the model's header say about it."""
+    return {
+        **{name: getattr(model, name) for name in (*_IDENTITY, "input_names", "class_labels", "positive_code")},
+        "task_type": model.task.kind,
+        "objective": model.task.objective if model.is_boosted else None,
+        "pivot_layout": model.pivot and asdict(model.pivot),
+    }
 
 
 def _write_files(model: Model, folder: Location) -> None:
-    header = {
-        **{name: getattr(model, name) for name in _IDENTITY},
-        "task_type": model.task.kind,
-        "classes": model.task.classes,
-        "input_names": model.input_names,
-        "class_labels": model.class_labels,
-        "positive_code": model.positive_code,
-        "base_margins": model.learner.base_margins if model.is_boosted else None,
-        "has_preprocessor": model.preprocessor is not None,
-    }
-    (folder / _HEADER).create_json(header)
     if model.is_boosted:
-        write_trees(model.learner, folder / _TREES)
+        write_trees(model.learner, folder / TREES)
     else:
         model.learner.save((folder / _MLLIB).path)
     if model.preprocessor:
         model.preprocessor.save(folder / _PREPROCESSOR)
+    header = {
+        **_description(model),
+        "classes": model.task.classes,
+        "objective_settings": asdict(model.task.loss),
+        "base_margins": model.learner.base_margins if model.is_boosted else None,
+        "has_preprocessor": model.preprocessor is not None,
+        "other_files": folder.files(),
+    }
+    (folder / HEADER_FILE).create_json(header)
+
 
+def _claim(folder: Location, path: str) -> FileClaim:
+    return FileClaim(path, (folder / path).size(), HASH_PREFIX + (folder / path).sha256())
 
-def publish_model(model: Model, folder: Location, job_id: str = "") -> dict:
+
+def publish_model(
+    model: Model,
+    folder: Location,
+    job_id: str = "",
+    prefix: str | None = None,
+    before_commit: Callable[[], None] = lambda: None,
+) -> dict:
     """Write the model's files and their manifest, which appear together or not at all, and return the manifest.
 
-    A folder that holds a model already is left as it is, and that model must come from the same job.
+    ``prefix`` is the end of the folder's path below its bucket, by default the last name. Nothing appears if
+    ``before_commit`` raises. A folder that holds a model already is left as it is, and that model must come from the
+    same job.
     """
+    prefix = prefix or f"{folder.address.rpartition('/')[2]}/"
+    bucket = f"{folder.address}/".removesuffix(f"/{prefix}")
 
     def write(draft: Location) -> None:
         _write_files(model, draft)
-        digests = sorted(file_digests(folder_store(draft, with_empty_files=False)).collect())
+        files = [_claim(draft, path)._asdict() for path in draft.files()]
+        weights = {"required_for_inference": True, "alternatives": [{"format": OWN_FORMAT, "files": files}]}
         manifest = {
-            **{name: getattr(model, name) for name in _IDENTITY},
+            **_description(model),
             "job_id": job_id,
-            "total_size_bytes": sum(file.size_bytes for file in digests),
-            "files": [{"path": path, "size": size, "hash": digest} for path, size, digest in digests],
+            "created_at": datetime.now(UTC).isoformat(),
+            "storage": {"type": "nas", "bucket": bucket, "prefix": prefix, "properties": {}},
+            "model_artifacts": {WEIGHTS: weights},
+            "total_size_bytes": sum(file["size"] for file in files),
         }
         (draft / MANIFEST).create_json(manifest)
+        before_commit()
 
     folder.publish(write)
     published = (folder / MANIFEST).read_json() if (folder / MANIFEST).exists() else {}
@@ -75,31 +94,40 @@ def publish_model(model: Model, folder: Location, job_id: str = "") -> dict:
     return published
 
 
-def verify_bundle(folder: Location, expected: Sequence[FileClaim] = ()) -> None:
-    """Fail unless every file in the manifest, and every ``expected`` one, is present with its size and hash."""
-    require((folder / MANIFEST).exists(), "model: its manifest is missing", "MODEL_ARTIFACT_NOT_FOUND")
-    claims = [*(folder / MANIFEST).read_json()["files"], *(claim._asdict() for claim in expected)]
-    entries = F.from_json(F.lit(json.dumps(claims)), "array<struct<path:string,size:bigint,hash:string>>")
-    declared = folder.spark.range(1).select(F.inline(entries)).withColumnRenamed("path", "file_path")
-    checked = verify_files(declared, folder_store(folder))
-    statuses = {row.status for row in checked.select("status").distinct().collect()}
-    require("NOT_FOUND" not in statuses, "model: a declared file is missing", "MODEL_ARTIFACT_NOT_FOUND")
-    require(statuses == {"FOUND"}, "model: a file differs from what was declared", "MODEL_ARTIFACT_CORRUPTED")
+def published_files(manifest: Mapping) -> tuple[FileClaim, ...]:
+    """The files in a manifest that ``publish_model`` wrote."""
+    return tuple(FileClaim(**file) for file in manifest["model_artifacts"][WEIGHTS]["alternatives"][0]["files"])
+
+
+def verify_bundle(folder: Location, files: Sequence[FileClaim]) -> None:
+    """Fail at the first of ``files`` that is absent, or has another size or hash. No other file is opened."""
+    for claim in files:
+        require((folder / claim.path).is_file(), "model: a declared file is missing", "MODEL_ARTIFACT_NOT_FOUND")
+        is_intact = _claim(folder, claim.path) == claim._replace(hash=claim.hash.lower())
+        require(is_intact, "model: a file differs from what was declared", "MODEL_ARTIFACT_CORRUPTED")
+
 
+def load_model(folder: Location, weights: Weights | None = None) -> Model:
+    """The model in ``folder``, after the files of ``weights``, or else of its own manifest, have been verified."""
+    if weights is None:
+        require((folder / MANIFEST).exists(), "model: its manifest is missing", "MODEL_ARTIFACT_NOT_FOUND")
+        weights = Weights(OWN_FORMAT, published_files((folder / MANIFEST).read_json()))
+    verify_bundle(folder, weights.files)
+    declared = {claim.path for claim in weights.files}
+    require(weights.format == OWN_FORMAT and HEADER_FILE in declared, "model: its format can't be loaded", UNSUPPORTED)
+    header = (folder / HEADER_FILE).read_json()
+    require(declared.issuperset(header["other_files"]), "model: needs an undeclared file", "MODEL_ARTIFACT_NOT_FOUND")
 
-def load_model(folder: Location, expected: Sequence[FileClaim] = ()) -> Model:
-    """The model published in ``folder``, after its files have been verified."""
-    verify_bundle(folder, expected)
-    header = (folder / _HEADER).read_json()
-    base_margins = header["base_margins"]
+    task, base_margins = Task(header["task_type"], header["classes"]), header["base_margins"]
     model = Model(
-        Task(header["task_type"], header["classes"]),
+        task.with_objective(header["objective"], header["objective_settings"]) if base_margins else task,
         tuple(header["input_names"]),
-        read_trees(folder / _TREES, base_margins) if base_margins else PipelineModel.load((folder / _MLLIB).path),
+        read_trees(folder / TREES, base_margins) if base_margins else PipelineModel.load((folder / _MLLIB).path),
         tuple(header["class_labels"]),
         header["positive_code"],
         Preprocessor.load(folder / _PREPROCESSOR) if header["has_preprocessor"] else None,
-        *(header[name] for name in _IDENTITY),
+        pivot=header["pivot_layout"] and PivotLayout.from_json(header["pivot_layout"]),
+        **{name: header[name] for name in _IDENTITY},
     )
     if model.is_boosted:
         check_trees(model)

@@ -1,27 +1,18 @@
 """Cross-validation of boosted trees. All folds' models are fitted in the same passes over one copy of the data."""
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coppice.models.binning import PART, TrainingSet, build_training_set
-from coppice.models.booster import Boosted, Fit
-from coppice.models.boosting import boost
+from coppice.models.booster import Fit
 from coppice.models.params import BoostingParams
 from coppice.models.tasks import Task
 
 
-def fit_folds(
-    folded: DataFrame,
-    key: str,
-    task: Task,
-    width: int,
-    folds: int,
-    params: BoostingParams,
-    fit_all: Callable[[TrainingSet, Sequence[Fit]], list[Boosted]] = boost,
-) -> list[Boosted]:
-    """For each ``fold_no``, a model fitted on the other folds and validated on that one. Bins never see labels."""
+def fold_fits(
+    folded: DataFrame, key: str, task: Task, width: int, folds: int, params: BoostingParams
+) -> tuple[TrainingSet, list[Fit]]:
+    """For each ``fold_no``, a model to fit on the other folds and to validate on that one. Bins never see labels."""
     numbers = range(folds)
     data = build_training_set(folded.withColumn(PART, F.col("fold_no")), key, task, width, params.max_bin, numbers)
-    return fit_all(data, [Fit(params, tuple(other for other in numbers if other != fold), (fold,)) for fold in numbers])
+    return data, [Fit(params, tuple(other for other in numbers if other != fold), (fold,)) for fold in numbers]

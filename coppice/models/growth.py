@@ -1,44 +1,77 @@
-"""Grow one tree from histograms of gradient sums, which is all that leaves the executors."""
+"""Grow one tree from histograms of gradient sums or of residuals, which is all that leaves the executors."""
 
+import heapq
 from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 
+from coppice.functions.float_keys import KEY_BITS, from_keys
 from coppice.models.binning import Bins
-from coppice.models.params import BoostingParams
+from coppice.models.params import LOSS_GUIDED, BoostingParams
 from coppice.models.trees import NODE, Tree
 
+# Residuals are counted by their sign, their exponent and four more bits.
+RESIDUAL_BITS = 13
 _LEAST_GAIN = 1e-6
 
 
+class _Node(NamedTuple):
+    """The fields of ``NODE``. Until its tree is finished, an inner node keeps the value it would have as a leaf."""
+
+    feature_index: int
+    split_value: float
+    default_left: bool
+    left_node: int
+    leaf_value: float
+    cover: float
+    gain: float
+
+
 class _Pending(NamedTuple):
     """A node whose histogram is needed. Its larger sibling's is then the parent's minus this one."""
 
     node: int
-    depth: int
     sibling: int | None = None
+    parent: int | None = None
     parent_histogram: np.ndarray | None = None
 
 
+def sampled_features(features: np.ndarray, share: float, seed: Sequence[int]) -> np.ndarray:
+    if share == 1:
+        return features
+    return np.sort(np.random.default_rng(seed).choice(features, max(1, int(len(features) * share)), replace=False))
+
+
 class GrowingTree:
-    """A histogram has one complex number per slot: the sum of gradients plus i times the sum of curvatures."""
+    """A histogram has one complex number per slot: the sum of gradients plus i times the sum of curvatures.
+
+    Draws and ties depend on a node's path from the root, never on the order in which nodes are split.
+    """
 
-    def __init__(self, output: int, bins: Bins, params: BoostingParams, features: np.ndarray):
-        self.features = features
+    def __init__(self, output: int, bins: Bins, params: BoostingParams, round_no: int):
         self._output, self._bins, self._params = output, bins, params
-        self._feature_of_slot = np.repeat(np.arange(len(bins.edges)), np.diff(bins.first_slots))
-        self._nodes = [self._leaf(0j)]
-        self._pending = [_Pending(0, 0)]
+        self._seed = params.seed, round_no, output
+        self.features = sampled_features(np.arange(len(bins.edges)), params.colsample_bytree, (*self._seed, 1))
+        self._nodes, self._paths = [self._leaf(0j)], [1]
+        self._pending = [_Pending(0)]
 
     def so_far(self) -> Tree:
         """The tree as it is now, in which the nodes that are still to be split are leaves."""
         return Tree(self._output, np.array(self._nodes, NODE))
 
     def finished(self) -> Tree:
-        """The tree with node numbers that don't depend on the order in which it grew."""
-        nodes = self.so_far().nodes
-        return Tree.breadth_first(self._output, nodes, nodes["left_node"], nodes["left_node"] + 1)
+        """The tree within its leaf limit, with node numbers that don't depend on the order in which it grew."""
+        nodes, kept = self.so_far().nodes, sorted(self._kept_splits())
+        is_leaf = np.ones(len(nodes), bool)
+        is_leaf[kept] = False
+        for name, value in self._leaf(0j)._asdict().items():
+            if name not in ("leaf_value", "cover"):
+                nodes[name][is_leaf] = value
+        nodes["leaf_value"][kept] = 0
+        reached = np.sort(np.concatenate([[0], nodes["left_node"][kept], nodes["left_node"][kept] + 1]))
+        left = reached.searchsorted(nodes["left_node"][reached])
+        return Tree.breadth_first(self._output, nodes[reached], left, left + 1)
 
     @property
     def is_done(self) -> bool:
@@ -48,32 +81,71 @@ class GrowingTree:
         """Up to ``limit`` nodes whose histograms come next. The deepest go first, which frees parents' histograms."""
         return [pending.node for pending in self._pending[max(len(self._pending) - limit, 0) :]]
 
-    def split(self, histograms: Sequence[np.ndarray]) -> None:
+    def absorb(self, histograms: Sequence[np.ndarray]) -> None:
         """Split the nodes that were last wanted, and their siblings, wherever that gains enough."""
         ready = []
         for histogram in reversed(histograms):
-            node, depth, sibling, parent_histogram = self._pending.pop()
-            ready.append((node, depth, histogram))
-            if sibling is not None:
-                ready.append((sibling, depth, parent_histogram - histogram))
-        for node, depth, histogram in ready:
-            self._split_node(node, depth, histogram)
+            pending = self._pending.pop()
+            ready.append((pending.node, histogram))
+            if pending.sibling is not None:
+                ready.append((pending.sibling, pending.parent_histogram - histogram))
+        for node, histogram in ready:
+            self._split_node(node, histogram)
+        if self._params.max_leaves:
+            # Splits found later can only push a split further back, so nothing below a dropped one is needed.
+            kept = self._kept_splits()
+            self._pending = [pending for pending in self._pending if pending.parent in kept]
+
+    def _kept_splits(self) -> set[int]:
+        """The splits that the leaf limit allows: the best first, within each level unless growth is loss-guided."""
+        if not self._params.max_leaves:
+            return {number for number, node in enumerate(self._nodes) if node.feature_index >= 0}
+
+        def turn(node: int) -> tuple:
+            level = 0 if self._params.grow_policy == LOSS_GUIDED else self._paths[node].bit_length()
+            return level, -self._nodes[node].gain, self._paths[node], node
+
+        kept, waiting = set(), [turn(0)]
+        while waiting and len(kept) + 1 < self._params.max_leaves:
+            node = heapq.heappop(waiting)[-1]
+            if (left := self._nodes[node].left_node) >= 0:
+                kept.add(node)
+                for child in (left, left + 1):
+                    heapq.heappush(waiting, turn(child))
+        return kept
 
     def _shrunk(self, gradient):
         alpha = self._params.reg_alpha
         return gradient - np.clip(gradient, -alpha, alpha) if alpha else gradient
 
-    def _merit(self, sums):
-        return self._shrunk(sums.real) ** 2 / (sums.imag + self._params.reg_lambda)
-
-    def _leaf(self, sums: complex) -> tuple:
-        step = -self._shrunk(sums.real) / (sums.imag + self._params.reg_lambda) if sums.imag else 0.0
-        return -1, 0.0, False, -1, self._params.learning_rate * step, sums.imag, 0.0
+    def _step(self, sums):
+        step, limit = -self._shrunk(sums.real) / (sums.imag + self._params.reg_lambda), self._params.max_delta_step
+        return np.clip(step, -limit, limit) if limit else step
 
-    def _candidates(self, histogram: np.ndarray, whole: complex) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _merit(self, sums):
+        """Twice the loss that a leaf's step saves."""
+        gradient, curvature = self._shrunk(sums.real), sums.imag + self._params.reg_lambda
+        if not self._params.max_delta_step:
+            return gradient**2 / curvature
+        step = self._step(sums)
+        return -step * (2 * gradient + curvature * step)
+
+    def _leaf(self, sums: complex) -> _Node:
+        value = self._params.learning_rate * self._step(sums) if sums.imag else 0.0
+        return _Node(-1, 0.0, False, -1, value, sums.imag, 0.0)
+
+    def _node_features(self, path: int) -> np.ndarray:
+        of_level = sampled_features(self.features, self._params.colsample_bylevel, (*self._seed, 2, path.bit_length()))
+        return sampled_features(of_level, self._params.colsample_bynode, (*self._seed, 3, path))
+
+    def _candidates(
+        self, histogram: np.ndarray, whole: complex, features: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The last slot on the left, the default direction and the left sums of every split that is allowed."""
         slots = np.flatnonzero(histogram.imag)
-        feature, sums = self._feature_of_slot[slots], histogram[slots]
+        if len(features) < len(self.features):
+            slots = slots[np.isin(self._bins.feature_of_slot[slots], features)]
+        feature, sums = self._bins.feature_of_slot[slots], histogram[slots]
         # Each feature's slots add up to the whole; taking it off at the last one restarts the running sum.
         is_last = np.append(feature[1:] != feature[:-1], True)
         missing_left = np.cumsum(sums - whole * is_last)
@@ -82,22 +154,70 @@ class GrowingTree:
         which, default_left = np.nonzero((lighter > 0) & (lighter >= self._params.min_child_weight) & ~is_last[:, None])
         return slots[which], default_left, left[which, default_left]
 
-    def _split_node(self, node: int, depth: int, histogram: np.ndarray) -> None:
-        first_slots = self._bins.first_slots
+    def _split_node(self, node: int, histogram: np.ndarray) -> None:
+        first_slots, path = self._bins.first_slots, self._paths[node]
         whole = histogram[first_slots[self.features[0]] : first_slots[self.features[0] + 1]].sum()
-        self._nodes[node] = self._leaf(whole)
+        as_leaf = self._nodes[node] = self._leaf(whole)
         if not whole.imag:
             return
-        slots, default_left, left = self._candidates(histogram, whole)
+        slots, default_left, left = self._candidates(histogram, whole, self._node_features(path))
         gains = self._merit(left) + self._merit(whole - left) - self._merit(whole)
         if not len(gains) or gains.max() <= max(self._params.gamma, _LEAST_GAIN):
             return
         best, child = gains.argmax(), len(self._nodes)
-        feature = self._feature_of_slot[slots[best]]
+        feature = self._bins.feature_of_slot[slots[best]]
         threshold = self._bins.edges[feature][slots[best] - first_slots[feature]]
-        self._nodes[node] = (feature, threshold, default_left[best], child, 0.0, whole.imag, gains[best])
+        self._nodes[node] = _Node(
+            feature, threshold, default_left[best], child, as_leaf.leaf_value, whole.imag, gains[best]
+        )
         self._nodes += [self._leaf(left[best]), self._leaf(whole - left[best])]
+        self._paths += [2 * path, 2 * path + 1]
         heavier = max(left[best].imag, whole.imag - left[best].imag)
-        if depth + 1 < self._params.max_depth and heavier >= 2 * self._params.min_child_weight:
+        if path.bit_length() < self._params.max_depth and heavier >= 2 * self._params.min_child_weight:
             smaller, larger = (child + 1, child) if left[best].imag == heavier else (child, child + 1)
-            self._pending.append(_Pending(smaller, depth + 1, larger, histogram))
+            self._pending.append(_Pending(smaller, larger, node, histogram))
+
+
+def _residual_quantile(counts: np.ndarray, share: float) -> float:
+    """The quantile of residuals that were counted by their leading bits, interpolated within their range."""
+    through = np.cumsum(counts)
+    if not through[-1]:
+        return 0.0
+    rank = share * through[-1]
+    slot = int(through.searchsorted(rank))
+    position = slot + min((rank - through[slot] + counts[slot]) / counts[slot], 0.999)
+    return float(from_keys(np.array([position * 2 ** (KEY_BITS - RESIDUAL_BITS)]))[0])
+
+
+class RefittedTree:
+    """A grown tree whose leaves are being set to ``rate`` times a quantile of their rows' residuals.
+
+    For a loss without curvature, gradients tell in which direction a leaf should move but not how far.
+    """
+
+    features = None
+
+    def __init__(self, tree: Tree, quantile: float, rate: float):
+        self._tree, self._quantile, self._rate = Tree(tree.output, tree.nodes.copy()), quantile, rate
+        self._pending = np.flatnonzero(tree.nodes["feature_index"] < 0).tolist()
+
+    @classmethod
+    def single_leaf(cls, quantile: float) -> "RefittedTree":
+        return cls(Tree(0, np.array([_Node(-1, 0.0, False, -1, 0.0, 0.0, 0.0)], NODE)), quantile, rate=1)
+
+    def so_far(self) -> Tree:
+        return self._tree
+
+    finished = so_far
+
+    @property
+    def is_done(self) -> bool:
+        return not self._pending
+
+    def wanted_nodes(self, limit: int) -> list[int]:
+        return self._pending[:limit]
+
+    def absorb(self, histograms: Sequence[np.ndarray]) -> None:
+        for leaf, counts in zip(self._pending, histograms):
+            self._tree.nodes["leaf_value"][leaf] = self._rate * _residual_quantile(counts, self._quantile)
+        del self._pending[: len(histograms)]

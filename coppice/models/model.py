@@ -10,6 +10,7 @@ from coppice.functions.columns import feature_vector
 from coppice.models.tasks import Task
 from coppice.models.trees import Ensemble
 from coppice.operators.selection import require_columns
+from coppice.operators.timeseries import PivotLayout
 from coppice.operators.treatments import Preprocessor
 
 FEATURES = "feature_vector"
@@ -17,7 +18,10 @@ FEATURES = "feature_vector"
 
 @dataclass(frozen=True)
 class Model:
-    """``input_names`` are the columns that it reads, in model order; ``class_labels`` are in code order."""
+    """``input_names`` are the columns that it reads, in model order; ``class_labels`` are in code order.
+
+    A model of a time series has the ``pivot`` that makes these columns.
+    """
 
     task: Task
     input_names: tuple[str, ...]
@@ -28,6 +32,8 @@ class Model:
     model_id: str = ""
     version_id: str = ""
     tenant_id: str = ""
+    algorithm_key: str = "boosted_trees"
+    pivot: PivotLayout | None = None
 
     @property
     def ref(self) -> str:

@@ -35,16 +35,29 @@ ALIASES = {
 # Customary settings that only steer how other boosting libraries use a machine, and so have nothing to change here.
 EXECUTION_HINTS = ("device", "n_jobs", "nthread", "tree_method", "verbosity")
 
+GROW_POLICIES = DEPTH_WISE, LOSS_GUIDED = ("depthwise", "lossguide")
+
 
 @dataclass(frozen=True)
 class BoostingParams:
-    """The parameters of Chen and Guestrin's regularised boosting (arXiv:1603.02754), under their usual names."""
+    """The parameters of Chen and Guestrin's regularised boosting (arXiv:1603.02754), under their usual names.
+
+    0 means no limit for ``max_leaves`` and ``max_delta_step``. ``base_score`` is what the model predicts before its
+    first tree: the probability of code 1, or the value of a regression. A multiclass model with one starts from equal
+    probabilities. Without it, the start is fitted to the train labels.
+    """
 
     n_estimators: int = 100
     max_depth: int = 6
     learning_rate: float = 0.3
     subsample: float = 1.0
     colsample_bytree: float = 1.0
+    colsample_bylevel: float = 1.0
+    colsample_bynode: float = 1.0
+    max_leaves: int = 0
+    grow_policy: str = DEPTH_WISE
+    max_delta_step: float = 0.0
+    base_score: float | None = None
     min_child_weight: float = 1.0
     gamma: float = 0.0
     reg_alpha: float = 0.0
@@ -55,14 +68,17 @@ class BoostingParams:
     seed: int = DEFAULT_SEED
 
     def __post_init__(self):
-        for field in fields(self):
+        require(self.grow_policy in GROW_POLICIES, "algorithm.hyper_params.grow_policy: unsupported")
+        has_start = self.base_score is None or (type(self.base_score) in (int, float) and abs(self.base_score) < 1e38)
+        require(has_start, "algorithm.hyper_params.base_score: must be a finite number")
+        for field in (field for field in fields(self) if field.name not in ("grow_policy", "base_score")):
             value = getattr(self, field.name)
             is_number = type(value) is int or (field.type == "float" and type(value) is float)
             is_valid = value is field.default or (is_number and 0 <= value < math.inf)
             require(is_valid, f"algorithm.hyper_params.{field.name}: must be a non-negative number of its type")
         counts = (self.n_estimators, self.max_depth, self.learning_rate, self.scale_pos_weight)
         require(all(counts) and self.early_stopping_rounds != 0, "algorithm.hyper_params: a value must be positive")
-        shares = (self.subsample, self.colsample_bytree)
+        shares = (self.subsample, self.colsample_bytree, self.colsample_bylevel, self.colsample_bynode)
         require(all(0 < share <= 1 for share in shares), "algorithm.hyper_params: a share must lie in (0, 1]")
         require(self.max_depth <= 30 and 3 <= self.max_bin <= 256, "algorithm.hyper_params: a size is out of range")
 

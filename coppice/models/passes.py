@@ -4,24 +4,36 @@ Gradients are rounded to a grid on which every sum over the training rows is exa
 and so the trees, are therefore the same however the rows are ordered, partitioned or recomputed.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 
+from coppice.functions.float_keys import KEY_BITS, to_keys
 from coppice.models.binning import Bins, Block
+from coppice.models.growth import RESIDUAL_BITS
 from coppice.models.params import BoostingParams
-from coppice.models.tasks import BINARY, Task
+from coppice.models.tasks import BINARY, METRIC_SUMS, Task
 from coppice.models.trees import Ensemble, Tree
 
+_LARGEST_RESIDUAL = float(np.finfo(np.float32).max)
+
 
 class NodeRequest(NamedTuple):
-    """The nodes of an unfinished tree whose histograms over ``features`` are wanted."""
+    """The nodes of an unfinished tree whose histograms are wanted: over ``features``, or else of residuals."""
 
     tree: Tree
     nodes: list[int]
-    features: np.ndarray
+    features: np.ndarray | None
+
+    def rows_and_numbers(self, columns: np.ndarray, is_sampled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The sampled rows that fall into a wanted node, and that node's position among the wanted ones."""
+        positions = np.full(len(self.tree.nodes), -1)
+        positions[self.nodes] = np.arange(len(self.nodes))
+        numbers = positions.take(self.tree.leaves(columns))
+        rows = np.flatnonzero(is_sampled & (numbers >= 0))
+        return rows, numbers[rows]
 
 
 @dataclass(frozen=True)
@@ -64,45 +76,72 @@ def _in_parts(block: Block, parts: tuple[int, ...]) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Pass:
-    """The steps of all models that are fitted together. Its result is one flat vector of sums."""
+    """The steps of all models that are fitted on one training set. Its result is one flat vector of sums."""
 
     task: Task
     bins: Bins
-    with_auc: bool
     steps: tuple[Step, ...]
 
     def _sizes(self, step: Step) -> list[int]:
-        metrics = len(step.measured_parts) * self.task.metric_length(self.with_auc)
-        return [metrics, *(2 * len(request.nodes) * self.bins.slot_count for request in step.requests)]
+        def per_node(request: NodeRequest) -> int:
+            return 1 << RESIDUAL_BITS if request.features is None else 2 * self.bins.slot_count
+
+        metrics = len(step.measured_parts) * METRIC_SUMS
+        return [metrics, *(len(request.nodes) * per_node(request) for request in step.requests)]
 
     @property
     def length(self) -> int:
         return sum(sum(self._sizes(step)) for step in self.steps)
 
+    @property
+    def has_scores(self) -> bool:
+        return self.task.classifies and any(step.measured_parts for step in self.steps)
+
     def unpack(self, sums: np.ndarray) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
         """Per step, views of its metric sums by measured part and of its histograms by request and node."""
         for step in self.steps:
             metrics, *histograms, sums = np.split(sums, np.cumsum(self._sizes(step)))
-            by_node = [flat.view(np.complex128).reshape(-1, self.bins.slot_count) for flat in histograms]
-            yield metrics.reshape(-1, self.task.metric_length(self.with_auc)), by_node
+            by_node = [
+                (flat if request.features is None else flat.view(np.complex128)).reshape(len(request.nodes), -1)
+                for request, flat in zip(step.requests, histograms)
+            ]
+            yield metrics.reshape(-1, METRIC_SUMS), by_node
 
     def _columns(self, block: Block) -> np.ndarray:
         trees = [tree for step in self.steps for tree in (*step.recent, *(request.tree for request in step.requests))]
         tested = {feature for tree in trees for feature in tree.nodes["feature_index"].tolist()}
         return self.bins.lower_edges(block.bins, tested - {-1})
 
-    def summarise(self, blocks: Iterable[Block]) -> np.ndarray:
-        sums = np.zeros(self.length)
-        for block in blocks:
-            columns = self._columns(block)
-            for step, (metrics, histograms) in zip(self.steps, self.unpack(sums)):
-                margins = step.margins(block, columns)
-                for into, parts in zip(metrics, step.measured_parts):
-                    rows = _in_parts(block, parts)
-                    into += self.task.metric_sums(margins.compress(rows, axis=1), block.labels[rows], self.with_auc)
-                if step.requests:
-                    self._add_histograms(step, block, columns, margins, histograms)
-        return sums
+    def add(self, block: Block, sums: np.ndarray) -> None:
+        """Add a block's share to the result."""
+        columns = self._columns(block)
+        for step, (metrics, histograms) in zip(self.steps, self.unpack(sums)):
+            margins = step.margins(block, columns)
+            for into, parts in zip(metrics, step.measured_parts):
+                rows = _in_parts(block, parts)
+                into += self.task.metric_sums(margins.compress(rows, axis=1), block.labels[rows])
+            if step.requests:
+                add = self._add_residuals if step.requests[0].features is None else self._add_histograms
+                add(step, block, columns, margins, histograms)
+
+    def scores(self, block: Block) -> Iterator[tuple[int, int, int, np.ndarray, np.ndarray]]:
+        """Per model, measured part and class with a margin: its rows' probabilities, and which rows are of it."""
+        columns = self._columns(block)
+        for step in (step for step in self.steps if step.measured_parts):
+            probabilities = self.task.probabilities(step.margins(block, columns))
+            for part_no, parts in enumerate(step.measured_parts):
+                rows = _in_parts(block, parts)
+                for code in range(self.task.classes)[-self.task.outputs :]:
+                    yield step.model_no, part_no, code, probabilities[code, rows], block.labels[rows] == code
+
+    def _add_residuals(
+        self, step: Step, block: Block, columns: np.ndarray, margins: np.ndarray, histograms: list[np.ndarray]
+    ) -> None:
+        """Count each sampled row's residual, by its leading bits, in the wanted leaf that it falls into."""
+        for request, counts in zip(step.requests, histograms):
+            rows, numbers = request.rows_and_numbers(columns, step.sampled_rows(block))
+            residuals = (block.labels[rows] - margins[0, rows]).clip(-_LARGEST_RESIDUAL, _LARGEST_RESIDUAL)
+            np.add.at(counts.ravel(), numbers << RESIDUAL_BITS | to_keys(residuals) >> KEY_BITS - RESIDUAL_BITS, 1.0)
 
     def _add_histograms(
         self, step: Step, block: Block, columns: np.ndarray, margins: np.ndarray, histograms: list[np.ndarray]
@@ -113,18 +152,14 @@ class Pass:
         gradients = np.rint(gradients * weights / step.grid[0]) * step.grid[0]
         curvatures = np.maximum(np.rint(curvatures * weights / step.grid[1]), 1) * step.grid[1]
         sampled, first_slots = step.sampled_rows(block), self.bins.first_slots
-        for (tree, nodes, features), histogram in zip(step.requests, histograms):
-            start_of_node = np.full(len(tree.nodes), -1)
-            start_of_node[nodes] = np.arange(len(nodes)) * self.bins.slot_count
-            starts = start_of_node.take(tree.leaves(columns))
-            rows = np.flatnonzero(sampled & (starts >= 0))
-            starts = starts[rows]
-            values = gradients[tree.output, rows] + 1j * curvatures[tree.output, rows]
-            for feature in features.tolist():
+        for request, histogram in zip(step.requests, histograms):
+            rows, numbers = request.rows_and_numbers(columns, sampled)
+            starts, output = numbers * self.bins.slot_count, request.tree.output
+            values = gradients[output, rows] + 1j * curvatures[output, rows]
+            for feature in request.features.tolist():
                 np.add.at(histogram.ravel()[first_slots[feature] :], block.bins[feature].take(rows) + starts, values)
 
-    def with_margins(self, blocks: Iterable[Block]) -> Iterator[Block]:
-        """The blocks with every model's recent trees added to their stored margins."""
-        for block in blocks:
-            columns = self._columns(block)
-            yield block._replace(margins=np.vstack([step.margins(block, columns) for step in self.steps]))
+    def with_margins(self, block: Block) -> Block:
+        """The block with every model's recent trees added to its stored margins."""
+        columns = self._columns(block)
+        return block._replace(margins=np.vstack([step.margins(block, columns) for step in self.steps]))

@@ -1,9 +1,10 @@
 """Published boosted-tree models, kept as a table of versions and a table of tree nodes."""
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import islice
+from itertools import batched, chain
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -20,10 +21,13 @@ from coppice.sources.catalog import read_table
 MODELS_PER_PASS = 32
 NODES_PER_PASS = 2_000_000
 
+# The bucket and prefix under which requests name the registry, unless a service sets others.
+REGISTRY_STORAGE = ("/vault", "registry/")
+
 
 @dataclass(frozen=True)
 class Registry:
-    """Models are loaded whole, which ``nodes_per_pass`` keeps to a bounded size."""
+    """Models are loaded in groups of at most ``nodes_per_pass`` nodes. A larger one is fetched alone, in parts."""
 
     versions: DataFrame
     nodes: DataFrame
@@ -49,20 +53,28 @@ class Registry:
             versions = self.versions.join(wanted.select("model_ref").distinct(), "model_ref", "left_semi")
         else:
             versions = self.versions.where(wanted)
-        headers, results = model_headers(versions).toLocalIterator(), []
-        while group := list(islice(headers, MODELS_PER_PASS)):
-            results.extend(work(models) for models in self._load(group))
-        return reduce(DataFrame.unionByName, results or [work([])])
+        return reduce(DataFrame.unionByName, list(map(work, self._groups(versions))) or [work([])])
+
+    def __iter__(self) -> Iterator[Model]:
+        """All models, loaded a group at a time."""
+        return chain.from_iterable(self._groups(self.versions))
+
+    def _groups(self, versions: DataFrame) -> Iterator[list[Model]]:
+        for headers in batched(model_headers(versions).toLocalIterator(), MODELS_PER_PASS):
+            yield from self._load(headers)
 
     def _load(self, headers: Sequence[Row]) -> Iterator[list[Model]]:
         wanted = self.nodes.where(F.col("model_ref").isin([header.model_ref for header in headers]))
         nodes = wanted.limit(self.nodes_per_pass + 1).toArrow()
         if len(nodes) <= self.nodes_per_pass:
             yield [_model(header, nodes.filter(pc.field("model_ref") == header.model_ref)) for header in headers]
-            return
-        require(len(headers) > 1, "model: has too many nodes to broadcast", "MODEL_LOAD_FAILED")
-        yield from self._load(headers[: len(headers) // 2])
-        yield from self._load(headers[len(headers) // 2 :])
+        elif len(headers) > 1:
+            yield from self._load(headers[: len(headers) // 2])
+            yield from self._load(headers[len(headers) // 2 :])
+        else:
+            fetches = math.ceil(wanted.count() / self.nodes_per_pass)
+            parts = (wanted.where(F.pmod("tree_no", fetches) == part).toArrow() for part in range(fetches))
+            yield [_model(headers[0], pa.concat_tables(parts))]
 
 
 def model_headers(versions: DataFrame) -> DataFrame:
@@ -75,20 +87,18 @@ def model_headers(versions: DataFrame) -> DataFrame:
 
 
 def _model(header: Row, nodes: pa.Table) -> Model:
-    task = Task(header.task_type, len(header.labels))
-    ensemble = Ensemble.from_table(nodes, header.base_margins)
-    require(
-        header.objective == OBJECTIVES.get(task.kind), "model: objective doesn't fit its task", "MODEL_SCHEMA_MISMATCH"
-    )
+    fits_task = header.objective in OBJECTIVES.get(header.task_type, ())
+    require(fits_task, "model: objective doesn't fit its task", "MODEL_SCHEMA_MISMATCH")
     model = Model(
-        task,
+        Task(header.task_type, len(header.labels)).with_objective(header.objective, {}),
         tuple(header.feature_names),
-        ensemble,
+        Ensemble.from_table(nodes, header.base_margins),
         tuple(header.labels),
         header.positive_code,
         model_id=header.model_id,
         version_id=header.version_id,
         tenant_id=header.tenant_id,
+        algorithm_key="boosted_trees" if header.labels else "boosted_trees_reg",
     )
     check_trees(model)
     return model

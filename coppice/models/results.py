@@ -7,7 +7,6 @@ A run's options are columns, so one pass serves one run (with literals) or many
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +15,7 @@ from coppice.functions.echo import echo_json
 from coppice.models.model import Model
 from coppice.models.scoring import (
     APPROXIMATE,
+    RowCounter,
     explain,
     label_of,
     per_model,
@@ -63,7 +63,7 @@ def passes_label_filter(label: Column) -> Column:
     return F.when(mode == INCLUDE, is_listed).when(mode == EXCLUDE, ~is_listed).otherwise(True)
 
 
-def due_rows(rows: DataFrame, models: Sequence[Model], counter: Accumulator | None = None) -> DataFrame:
+def due_rows(rows: DataFrame, models: Sequence[Model], counter: RowCounter | None = None) -> DataFrame:
     """Score ``rows``, add ``pred_label``, ``pred_probability`` and ``pred_value``, and apply the label filter."""
     task_type = per_model(models, lambda model: F.lit(model.task.kind), "string")
     probability = F.when(task_type == BINARY, positive_probability(models))

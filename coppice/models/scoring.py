@@ -1,15 +1,17 @@
 """Apply and explain models without a shuffle. Trees are broadcast once and evaluated on Arrow batches.
 
 Every function takes a sequence of models. With more than one, each row names its own in the column ``model_ref``.
+A model with too many nodes for one broadcast is applied in groups of trees, with a checkpoint after each.
 """
 
+from collections import Counter
 from collections.abc import Callable, Sequence
-from functools import partial
+from dataclasses import replace
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Accumulator
+from pyspark.accumulators import AccumulatorParam
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,39 +25,71 @@ from coppice.models.registry import NODES_PER_PASS
 from coppice.models.tasks import BINARY, MULTICLASS, Task
 from coppice.models.trees import Ensemble
 from coppice.operators.selection import require_columns
-from coppice.session import ship_package
+from coppice.session import checkpoint, ship_package
 
 PREDICTION = "struct<margin:double,probabilities:array<double>,pred_code:int>"
 EXPLANATION = "struct<class_code:int,base_value:double,shap_values:array<double>>"
 EXPLAIN_MODES = EXACT, APPROXIMATE = ("exact", "approximate")
+_EARLIER = "_earlier_sums"
+
+
+class _Counting(AccumulatorParam):
+    def zero(self, value: Counter) -> Counter:
+        return Counter()
+
+    def addInPlace(self, first: Counter, second: Counter) -> Counter:
+        first.update(second)
+        return first
+
+
+class RowCounter:
+    """The rows scored so far per non-null value of ``key``. As a task may run twice, that only suits progress."""
+
+    def __init__(self, spark: SparkSession, key: Column):
+        self.key = key
+        self.counts = spark.sparkContext.accumulator(Counter(), _Counting())
 
 
 class _Trees(NamedTuple):
-    """What tasks need of a boosted model. Its methods turn a batch of rows into the fields of a struct."""
+    """What tasks need of a boosted model. Its methods turn a batch of rows into the fields of a struct.
+
+    ``earlier`` holds the sums of the model's earlier groups of trees, if it has any. Its axes are the output, then the
+    margin, the base value and each feature's contribution, then the row.
+    """
 
     ensemble: Ensemble
     task: Task
     positive_code: int
     width: int
 
-    def predict(self, columns: np.ndarray) -> dict:
-        margins = self.ensemble.margins(columns)
+    def _margins(self, columns: np.ndarray, earlier: np.ndarray) -> np.ndarray:
+        return self.ensemble.margins(columns) + (earlier[:, 0] if earlier.size else 0)
+
+    def carry(self, columns: np.ndarray, earlier: np.ndarray, mode: str | None) -> dict:
+        sums = np.zeros((self.task.outputs, 2 + self.width if mode else 1, columns.shape[1]))
+        sums[:, 0] = self.ensemble.margins(columns)
+        for output in range(self.task.outputs) if mode else ():
+            sums[output, 1], sums[output, 2:] = contributions(self.ensemble, output, columns, exact=mode == EXACT)
+        return {"sums": from_columns((sums + (earlier if earlier.size else 0)).reshape(-1, columns.shape[1]))}
+
+    def predict(self, columns: np.ndarray, earlier: np.ndarray, mode: None) -> dict:
+        margins = self._margins(columns, earlier)
         probabilities = self.task.probabilities(margins)
         codes = probabilities.argmax(axis=0) if self.task.classifies else None
         return {
-            "margin": margins.max(axis=0),
+            "margin": self.task.loss.value(margins.max(axis=0)),
             "probabilities": from_columns(probabilities),
             "pred_code": _class_codes(codes, columns.shape[1]),
         }
 
-    def explain(self, columns: np.ndarray, mode: str | None) -> dict:
+    def explain(self, columns: np.ndarray, earlier: np.ndarray, mode: str | None) -> dict:
         rows = columns.shape[1]
         codes = None
         outputs = np.zeros(rows, int)
         if self.task.kind == BINARY:
             codes = np.full(rows, self.positive_code)
         elif self.task.kind == MULTICLASS and mode:
-            codes = outputs = self.task.probabilities(self.ensemble.margins(columns)).argmax(axis=0)
+            codes = outputs = self.task.probabilities(self._margins(columns, earlier)).argmax(axis=0)
 
         base_values = np.zeros(rows)
         values = np.zeros((self.width if mode else 0, rows))
@@ -64,6 +98,9 @@ class _Trees(NamedTuple):
             base_values[own], values[:, own] = contributions(
                 self.ensemble, output, columns.compress(own, axis=1), exact=mode == EXACT
             )
+            if earlier.size:
+                base_values[own] += earlier[output, 1, own]
+                values[:, own] += earlier[output, 2:][:, own]
         if self.task.kind == BINARY and self.positive_code == 0:
             # Subtracting from zero, unlike negating, gives no -0.0.
             base_values, values = 0 - base_values, 0 - values
@@ -104,61 +141,88 @@ def _with_model_features(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
 def _tree_function(
     spark: SparkSession,
     models: Sequence[Model],
-    methods: Sequence[Callable[[_Trees, np.ndarray], dict]],
-    method_no: Column,
+    method: Callable[..., dict],
+    mode_no: Column,
+    earlier: Column,
     data_type: str,
-    counter: Accumulator | None = None,
+    counter: RowCounter | None = None,
 ) -> Column:
-    """For each row, the struct that its own one of ``methods`` gives with its own model."""
+    """For each row, the struct that ``method`` of ``_Trees`` gives with its own model and way of explaining."""
     nodes = sum(len(tree.nodes) for model in models for tree in model.learner.trees)
-    require(nodes <= NODES_PER_PASS, "model: has too many nodes to broadcast", "MODEL_LOAD_FAILED")
+    require(len(models) == 1 or nodes <= NODES_PER_PASS, "models: too many nodes to broadcast", "MODEL_LOAD_FAILED")
     ship_package(spark)
     shared = spark.sparkContext.broadcast(
         [_Trees(model.learner, model.task, model.positive_code, len(model.feature_names)) for model in models]
     )
+    modes, counts = (None, *EXPLAIN_MODES), counter and counter.counts
 
-    def evaluate(groups: pa.Array, vectors: pa.Array) -> pa.Array:
+    def evaluate(groups: pa.Array, vectors: pa.Array, sums: pa.Array, counted: pa.Array) -> pa.Array:
         groups = groups.to_numpy()
         results = []
         for group in np.unique(groups).tolist():
-            trees = shared.value[group // len(methods)]
-            method = methods[group % len(methods)]
-            fields = method(trees, to_columns(vectors.filter(groups == group), trees.width))
+            trees, is_own = shared.value[group // len(modes)], groups == group
+            columns, own_sums = to_columns(vectors.filter(is_own), trees.width), sums.filter(is_own)
+            by_output = to_columns(own_sums, len(own_sums[0])).reshape(trees.task.outputs, -1, len(own_sums))
+            fields = method(trees, columns, by_output, modes[group % len(modes)])
             results.append(pa.StructArray.from_arrays(list(fields.values()), list(fields)))
-        if counter is not None:
-            counter.add(len(groups))
+        if counts is not None:
+            counts.add(Counter(dict(map(dict.values, counted.drop_null().value_counts().to_pylist()))))
         back_in_row_order = np.argsort(np.argsort(groups, kind="stable"))
         return pa.concat_arrays(results).take(back_in_row_order)
 
     refs = [model.ref for model in models]
-    model_no = per_model(models, lambda model: F.lit(refs.index(model.ref)), "int")
+    group_no = per_model(models, lambda model: F.lit(refs.index(model.ref)), "int") * len(modes) + mode_no
+    key = counter.key if counter else F.lit(None)
     # Marked so that a later filter on the result isn't pushed below it, which would evaluate the trees twice.
-    return F.arrow_udf(evaluate, data_type).asNondeterministic()(model_no * len(methods) + method_no, FEATURES)
+    return F.arrow_udf(evaluate, data_type).asNondeterministic()(group_no, FEATURES, earlier, key.cast("string"))
 
 
-def predict(rows: DataFrame, models: Sequence[Model], counter: Accumulator | None = None) -> DataFrame:
+def _with_tree_results(
+    rows: DataFrame,
+    name: str,
+    models: Sequence[Model],
+    method: Callable[..., dict],
+    mode_no: Column,
+    data_type: str,
+    counter: RowCounter | None = None,
+) -> DataFrame:
+    """Add the struct of ``_tree_function`` in place of the feature vector."""
+    spark, earlier = rows.sparkSession, F.array().cast("array<double>")
+    if len(models) == 1:
+        *first_groups, last_group = models[0].learner.in_groups(NODES_PER_PASS)
+        for group in first_groups:
+            part = [replace(models[0], learner=group)]
+            sums = _tree_function(spark, part, _Trees.carry, mode_no, earlier, "struct<sums:array<double>>")["sums"]
+            rows, earlier = rows.withColumn(_EARLIER, sums), F.col(_EARLIER)
+            rows = rows if rows.isStreaming else checkpoint(rows)
+        models = [replace(models[0], learner=last_group)]
+    results = _tree_function(spark, models, method, mode_no, earlier, data_type, counter)
+    return rows.withColumn(name, results).drop(FEATURES, _EARLIER)
+
+
+def predict(rows: DataFrame, models: Sequence[Model], counter: RowCounter | None = None) -> DataFrame:
     """Add ``margin``, ``probabilities`` in code order, and ``pred_code``, the most probable class, lowest on ties.
 
-    A regression model's value is its margin; it has no probabilities and a null code. Tasks add the rows that they
-    score with trees to ``counter``; as a task may run twice, that is fit only for showing progress.
+    A regression model's ``margin`` is its predicted value, on the label's scale; it has no probabilities and a null
+    code. Tasks add the rows that they score with trees to ``counter``.
     """
     rows = _with_model_features(rows, models)
     if len(models) == 1 and not models[0].is_boosted:
         return predict_with_mllib(rows, models[0]).drop(FEATURES)
-    prediction = _tree_function(rows.sparkSession, models, [_Trees.predict], F.lit(0), PREDICTION, counter)
-    return rows.withColumn("_prediction", prediction).select("*", "_prediction.*").drop("_prediction", FEATURES)
+    predicted = _with_tree_results(rows, "_prediction", models, _Trees.predict, F.lit(0), PREDICTION, counter)
+    return predicted.select("*", "_prediction.*").drop("_prediction")
 
 
 def explain(rows: DataFrame, models: Sequence[Model], mode: Column) -> DataFrame:
     """Add the struct ``explanation`` where ``mode`` is 'exact' or 'approximate'; elsewhere it is null.
 
-    Its ``base_value`` and its ``shap_values``, in model order, add up to the margin of ``class_code``: the positive
+    Its ``base_value`` and its ``shap_values``, in model order, add up to the raw margin of ``class_code``: the positive
     class of a binary model, the predicted class of a multiclass model, and null for regression.
     """
-    methods = [partial(_Trees.explain, mode=choice) for choice in (None, *EXPLAIN_MODES)]
-    method_no = F.coalesce(F.array_position(text_array(EXPLAIN_MODES), mode.cast("string")), F.lit(0))
-    explanation = F.when(method_no > 0, _tree_function(rows.sparkSession, models, methods, method_no, EXPLANATION))
-    return _with_model_features(rows, models).withColumn("explanation", explanation).drop(FEATURES)
+    mode_no = F.coalesce(F.array_position(text_array(EXPLAIN_MODES), mode.cast("string")), F.lit(0))
+    rows = _with_model_features(rows, models)
+    explained = _with_tree_results(rows, "explanation", models, _Trees.explain, mode_no, EXPLANATION)
+    return explained.withColumn("explanation", F.when(mode_no > 0, F.col("explanation")))
 
 
 def positive_code(models: Sequence[Model]) -> Column:

@@ -1,9 +1,12 @@
 """What differs between binary, multiclass and regression models: link function, gradients and progress metrics."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 
 import numpy as np
 
+from coppice.errors import require
+from coppice.models.losses import LOSSES, Loss, loss_named
 from coppice.operators.evaluation import LOWEST_PROBABILITY
 
 BINARY = "BINARY_CLASSIFICATION"
@@ -11,21 +14,27 @@ MULTICLASS = "MULTICLASS_CLASSIFICATION"
 REGRESSION = "REGRESSION"
 CLUSTERING = "CLUSTERING"
 
-# The objective that a published boosted-tree model of each task must have.
-OBJECTIVES = {BINARY: "binary:logistic", MULTICLASS: "multi:softprob", REGRESSION: "reg:squarederror"}
+# The objectives that a boosted-tree model of each task may have, the default first. Those of one kind of classifier
+# minimise the same loss, and results always hold both the label and the probabilities.
+OBJECTIVES = {
+    BINARY: ["binary:logistic", "binary:logitraw"],
+    MULTICLASS: ["multi:softprob", "multi:softmax"],
+    REGRESSION: list(LOSSES),
+}
 
-# The AUC reported while boosting counts rows in bins of log odds; rows that share a bin count as tied.
-_AUC_BINS = 8_192
-_AUC_LOG_ODDS = 12.0
-_SCALAR_SUMS = 5
+METRIC_SUMS = 6
 
 
 @dataclass(frozen=True)
 class Task:
-    """A task type with its number of classes or clusters. Margins and probabilities have one row per output."""
+    """A task type with its number of classes or clusters, or for regression its loss.
+
+    Margins and probabilities have one row per output.
+    """
 
     kind: str
     classes: int = 0
+    loss: Loss = Loss()
 
     @property
     def classifies(self) -> bool:
@@ -35,6 +44,15 @@ class Task:
     def outputs(self) -> int:
         return self.classes if self.kind == MULTICLASS else 1
 
+    @property
+    def objective(self) -> str:
+        return OBJECTIVES[self.kind][0] if self.classifies else self.loss.name
+
+    def with_objective(self, name: object, settings: Mapping[str, object]) -> "Task":
+        """This task under an objective of its own family, or under the default one for None."""
+        require(name is None or name in OBJECTIVES[self.kind], "algorithm.hyper_params.objective: doesn't fit the task")
+        return replace(self, loss=loss_named(Loss.name if self.classifies else name or Loss.name, settings))
+
     def probabilities(self, margins: np.ndarray) -> np.ndarray:
         """One row per class; none for regression."""
         if self.kind == BINARY:
@@ -49,43 +67,29 @@ class Task:
     def gradients(self, margins: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The first and second derivatives of the loss by each margin."""
         if not self.classifies:
-            return margins - labels, np.ones_like(margins)
+            return self.loss.gradients(margins, labels)
         probabilities = self.probabilities(margins)[-self.outputs :]
         is_true = labels == np.arange(self.classes)[-self.outputs :, None]
         # Twice the diagonal bounds the softmax loss's curvature, so all classes can step at once.
         curvature = probabilities * (1 - probabilities) * (2 if self.kind == MULTICLASS else 1)
         return probabilities - is_true, curvature
 
-    def metric_length(self, with_auc: bool) -> int:
-        return _SCALAR_SUMS + (2 * _AUC_BINS * self.outputs if with_auc and self.classifies else 0)
-
-    def metric_sums(self, margins: np.ndarray, labels: np.ndarray, with_auc: bool) -> np.ndarray:
+    def metric_sums(self, margins: np.ndarray, labels: np.ndarray) -> list[float]:
         """Sums over rows that can be added across partitions and then turned into ``metrics``."""
         if not self.classifies:
-            errors, usable = np.abs(margins[0] - labels), labels != 0
-            relative = errors[usable] / np.abs(labels[usable])
-            return np.array([len(labels), np.square(errors).sum(), errors.sum(), relative.sum(), len(relative)])
+            errors, usable = np.abs(self.loss.value(margins[0]) - labels), labels != 0
+            loss, relative = self.loss.of_rows(margins[0], labels).sum(), errors[usable] / np.abs(labels[usable])
+            return [len(labels), loss, errors.sum(), np.square(errors).sum(), relative.sum(), len(relative)]
         probabilities, codes = self.probabilities(margins), labels.astype(np.intp)
         of_truth = np.maximum(probabilities[codes, np.arange(len(codes))], LOWEST_PROBABILITY)
-        sums = [[len(labels), -np.log(of_truth).sum(), (probabilities.argmax(axis=0) == codes).sum(), 0, 0]]
-        for code in range(self.classes)[-self.outputs :] if with_auc else ():
-            chance = np.clip(probabilities[code], LOWEST_PROBABILITY, 1 - LOWEST_PROBABILITY)
-            position = (np.log(chance / (1 - chance)) / _AUC_LOG_ODDS + 1) / 2 * _AUC_BINS
-            bins = np.clip(position, 0, _AUC_BINS - 1).astype(np.intp) + _AUC_BINS * (codes == code)
-            sums.append(np.bincount(bins, minlength=2 * _AUC_BINS))
-        return np.concatenate(sums)
+        return [len(labels), -np.log(of_truth).sum(), (probabilities.argmax(axis=0) != codes).sum(), 0, 0, 0]
 
     def metrics(self, sums: np.ndarray) -> dict[str, float]:
         """``loss`` and the task's other metrics; those that no row defines are left out."""
-        rows, loss, second, relative, relative_rows = sums[:_SCALAR_SUMS].tolist()
+        rows, loss, errors, squares, relative, relative_rows = sums.tolist()
         if not rows:
             return {}
-        if not self.classifies:
-            metrics = {"loss": (loss / rows) ** 0.5, "rmse": (loss / rows) ** 0.5, "mae": second / rows}
-            return metrics | ({"mape": relative / relative_rows} if relative_rows else {})
-        areas = [
-            (inside * (np.cumsum(outside) - outside / 2)).sum() / (inside.sum() * outside.sum())
-            for outside, inside in sums[_SCALAR_SUMS:].reshape(-1, 2, _AUC_BINS)
-            if inside.any() and outside.any()
-        ]
-        return {"loss": loss / rows, "accuracy": second / rows} | ({"auc": float(np.mean(areas))} if areas else {})
+        if self.classifies:
+            return {"loss": loss / rows, "accuracy": (rows - errors) / rows}
+        metrics = {"loss": self.loss.reported(loss / rows), "rmse": (squares / rows) ** 0.5, "mae": errors / rows}
+        return metrics | ({"mape": relative / relative_rows} if relative_rows else {})

@@ -102,6 +102,18 @@ class Ensemble:
         """The ensemble as it was after its first boosting rounds, each of which added one tree per output."""
         return Ensemble(self.base_margins, self.trees[: rounds * len(self.base_margins)])
 
+    def in_groups(self, max_nodes: int) -> list[Ensemble]:
+        """Ensembles of at most ``max_nodes`` nodes, or of one tree, whose margins add up to this one's."""
+        groups, room = [[]], max_nodes
+        for tree in self.trees:
+            if len(tree.nodes) > room and groups[-1]:
+                groups.append([])
+                room = max_nodes
+            groups[-1].append(tree)
+            room -= len(tree.nodes)
+        bases = [self.base_margins] + [(0.0,) * len(self.base_margins)] * (len(groups) - 1)
+        return [Ensemble(base, tuple(trees)) for base, trees in zip(bases, groups)]
+
     def gain_shares(self, width: int) -> np.ndarray:
         """Each feature's share of the gain of all splits."""
         gains = np.zeros(width + 1)

@@ -11,6 +11,7 @@ from coppice.models.booster import Boosted, Fit
 from coppice.models.params import SEARCH_CATALOGUE, BoostingParams
 
 TRIALS_AT_ONCE = 8
+_MOST_TRIALS_AT_ONCE = 32
 _REDRAWS = 1_000
 
 Point = dict[str, int | float]
@@ -95,6 +96,12 @@ class Budget:
     parallelism: int = TRIALS_AT_ONCE
 
 
+def trial_batches(points: Iterable[Point], budget: Budget) -> Iterator[tuple[Point, ...]]:
+    """The points that are tried together. Without patience every trial is needed, so more of them share the passes."""
+    size = budget.parallelism if budget.patience else _MOST_TRIALS_AT_ONCE
+    return itertools.batched(itertools.islice(points, budget.max_trials), min(size, _MOST_TRIALS_AT_ONCE))
+
+
 def search(
     fit_all: Callable[[Sequence[Fit]], Sequence[Boosted]],
     params: BoostingParams,
@@ -104,8 +111,7 @@ def search(
     """Try ``points`` on top of ``params``. The result is that of trying them one by one, whatever the parallelism."""
 
     def fitted() -> Iterator[tuple[Point, Boosted]]:
-        allowed = itertools.islice(points, budget.max_trials)
-        while together := list(itertools.islice(allowed, budget.parallelism)):
+        for together in trial_batches(points, budget):
             yield from zip(together, fit_all([Fit(params.updated(point)) for point in together]))
 
     trials, best, best_model = [], None, None

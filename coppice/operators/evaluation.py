@@ -73,6 +73,12 @@ def binary_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def mean_auc(scored: DataFrame, by: Sequence[str], over: str) -> DataFrame:
+    """Per group, the plain mean of the AUCs of its subgroups ``over``. No ``predicted_positive`` is needed."""
+    areas = _binary_sums(scored.withColumn("predicted_positive", F.lit(False)), [*by, over])
+    return areas.groupBy(*by).agg(F.avg("auc").alias("auc"))
+
+
 def multiclass_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per group: accuracy, log loss, and the plain means over classes of F1 and of one-against-rest AUC."""
     one_against_rest = scored.select(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coppice.errors import require
-from coppice.functions.columns import named, total, translate
+from coppice.functions.columns import finite, named, total, translate
 from coppice.functions.draws import DEFAULT_SEED, draw, uniform
 from coppice.operators.neighbours import nearest_neighbours
 from coppice.operators.ordered import SLICE, Running, draw_slices, running
@@ -19,10 +19,10 @@ NEIGHBOURS = 5
 BORDER_NEIGHBOURS = 10
 
 
-def class_sizes(rows: DataFrame, label: str) -> dict[Hashable, int]:
+def class_sizes(rows: DataFrame, label: str, max_classes: int = MAX_CLASSES) -> dict[Hashable, int]:
     """The number of rows per non-null label."""
-    sizes = rows.where(named(label).isNotNull()).groupBy(named(label)).count().head(MAX_CLASSES + 1)
-    require(len(sizes) <= MAX_CLASSES, f"target: has more than {MAX_CLASSES} classes")
+    sizes = rows.where(named(label).isNotNull()).groupBy(named(label)).count().head(max_classes + 1)
+    require(len(sizes) <= max_classes, f"target: has more than {max_classes} classes")
     return dict(sorted(map(tuple, sizes)))
 
 
@@ -51,10 +51,15 @@ def shortfalls(sizes: Mapping[Hashable, int], targets: Mapping[Hashable, int] |
 
 
 def oversample_at_random(
-    rows: DataFrame, key: str, label: str, targets: Mapping[Hashable, int] | None = None, seed: int = DEFAULT_SEED
+    rows: DataFrame,
+    key: str,
+    label: str,
+    targets: Mapping[Hashable, int] | None = None,
+    seed: int = DEFAULT_SEED,
+    max_classes: int = MAX_CLASSES,
 ) -> DataFrame:
     """Add copies of each class's own rows until it reaches its target. ``copy_no`` is 0 for the originals."""
-    sizes = class_sizes(rows, label)
+    sizes = class_sizes(rows, label, max_classes)
     lacking = shortfalls(sizes, targets)
     originals = rows.withColumn("copy_no", F.lit(0))
     if not lacking:
@@ -85,6 +90,9 @@ def synthesize(
     ``points`` has ``id``, ``label`` and a ``vector`` of ``width`` finite doubles. SMOTE uses all bases alike,
     BORDERLINE_SMOTE only those mostly surrounded by other classes, and ADASYN each in proportion to how much it is.
     The result has ``base_id``, ``copy_no``, ``neighbour_id``, ``gap`` and ``features``; it is empty without a base.
+
+    If ``points`` also has ``values``, these are interpolated instead of the vectors. They needn't be finite: where the
+    base's or the neighbour's isn't, the base's stays.
     """
     require(method in SYNTHETIC_METHODS, "oversample_config.method: unknown method")
     minority = points.where(F.col("label") == label)
@@ -95,7 +103,11 @@ def synthesize(
     copies = _apportion(bases, "id", [], F.col("weight"), F.lit(total_weight), F.lit(amount), seed)
     choice = F.pmod(draw("neighbour", seed, "id", "copy_no"), F.array_size("neighbours"))
     placed = copies.withColumns({"other": F.col("neighbours")[choice], "gap": uniform("gap", seed, "id", "copy_no")})
-    between = F.zip_with("vector", "other.vector", lambda base, other: base + F.col("gap") * (other - base))
-    return placed.withColumn("features", between).selectExpr(
+    source = "values" if "values" in points.columns else "vector"
+
+    def between(base: Column, other: Column) -> Column:
+        return F.coalesce(finite(base + F.col("gap") * (other - base)), base)
+
+    return placed.withColumn("features", F.zip_with(source, f"other.{source}", between)).selectExpr(
         "id AS base_id", "copy_no", "other.id AS neighbour_id", "gap", "features"
     )

@@ -19,10 +19,14 @@ def _draw_up_to(rows: DataFrame, key: str, order_draw: Column, bounds: Bounds, g
     return parts.where(F.col("_part") == 0).drop("_part")
 
 
-def sample_percent(rows: DataFrame, key: str, percent: int, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Keep each key with a chance of ``percent`` in 100."""
+def is_in_sample(key: str, percent: int, seed: int = DEFAULT_SEED) -> Column:
+    """True for each key with a chance of ``percent`` in 100."""
     require(1 <= percent <= 99, "data_sampling.sample_ratio: must lie between 1 and 99")
-    return rows.where(uniform("sample", seed, named(key)) < percent / 100)
+    return uniform("sample", seed, named(key)) < percent / 100
+
+
+def sample_percent(rows: DataFrame, key: str, percent: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    return rows.where(is_in_sample(key, percent, seed))
 
 
 def sample_at_most(rows: DataFrame, key: str, limit: int, seed: int = DEFAULT_SEED) -> DataFrame:

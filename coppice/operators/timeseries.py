@@ -1,7 +1,10 @@
 """Turn long time series into one wide row per entity, and forecast the next period from such rows."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from datetime import date, timedelta
 from functools import reduce
+from itertools import product
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
@@ -11,7 +14,93 @@ from pyspark.sql import functions as F
 from coppice.errors import require
 from coppice.functions.columns import named
 
+TIME, SERIES = "reading_time", "series_name"
+MAX_CELLS = 65_536
 _RIDGE = 1e-4
+_DAYS = {"DAY": 1, "WEEK": 7}
+
+# How a cell's readings are aggregated, and the value of a cell without any.
+_AGGREGATIONS = {
+    "SUM": (F.sum, 0.0),
+    "COUNT": (F.count, 0.0),
+    "ANY": (lambda value: F.signum(F.count(value)), 0.0),
+    "AVG": (F.avg, None),
+    "MIN": (F.min, None),
+    "MAX": (F.max, None),
+}
+
+
+@dataclass(frozen=True)
+class PivotLayout:
+    """The cells of a window: each of ``values`` by each of ``series``, if there are several, by each period.
+
+    Periods are numbered from the window's start, so one layout serves any window. Each is ``period_length`` days,
+    weeks or calendar months long.
+    """
+
+    values: tuple[str, ...]
+    series: tuple[str, ...]
+    granularity: str
+    periods: int
+    aggregation: str = "SUM"
+    period_length: int = 1
+
+    def __post_init__(self):
+        is_known = self.granularity in (*_DAYS, "MONTH") and self.aggregation in _AGGREGATIONS
+        require(is_known, "timeseries_pivot: unknown granularity or aggregation")
+        require(all(isinstance(name, str) for name in self.series), "timeseries_pivot.series_values: must be text")
+        count = len(self.values) * max(len(self.series), 1) * self.periods
+        require(0 < count <= MAX_CELLS and self.period_length > 0, f"timeseries_pivot: needs 1 to {MAX_CELLS} cells")
+        require(len({name.lower() for name in self.cells}) == count, "timeseries_pivot: two cells have one name")
+
+    @classmethod
+    def from_json(cls, saved: Mapping) -> "PivotLayout":
+        return cls(**{name: tuple(value) if isinstance(value, list) else value for name, value in saved.items()})
+
+    @property
+    def cells(self) -> dict[str, tuple[str, str | None, int]]:
+        """The value, series and period, from 1, behind each column name."""
+        cells = product(self.values, self.series or [None], range(1, self.periods + 1))
+        return {"_".join(str(part) for part in cell if part is not None): cell for cell in cells}
+
+    @property
+    def names(self) -> tuple[str, ...]:
+        return tuple(self.cells)
+
+    def end(self, start: date) -> date:
+        """The first day after the window."""
+        units = self.periods * self.period_length
+        if self.granularity in _DAYS:
+            return start + timedelta(units * _DAYS[self.granularity])
+        require(start.day == 1, "timeseries_pivot.start: must be the first day of a month")
+        years, month = divmod(start.month - 1 + units, 12)
+        return date(start.year + years, month + 1, 1)
+
+    def period_of(self, time: Column, start: date) -> Column:
+        if self.granularity in _DAYS:
+            units = F.datediff(time, F.lit(start)) / _DAYS[self.granularity]
+        else:
+            units = 12 * (F.year(time) - start.year) + F.month(time) - start.month
+        return 1 + F.floor(units / self.period_length)
+
+
+def pivot_window(entities: DataFrame, readings: DataFrame, key: str, layout: PivotLayout, start: date) -> DataFrame:
+    """One row per distinct key of ``entities`` with the layout's cells, for the window that begins at ``start``.
+
+    ``readings`` has the key, ``reading_time``, the layout's values and, if it has series, ``series_name``.
+    """
+    aggregate, empty = _AGGREGATIONS[layout.aggregation]
+    time = F.col(TIME)
+    inside = readings.where((time >= start) & (time < layout.end(start)))
+    inside = inside.withColumn(TIME, layout.period_of(time, start))
+
+    def cell(value: str, series: str | None, period: int) -> Column:
+        is_own = (time == period) if series is None else (time == period) & (F.col(SERIES) == series)
+        return aggregate(F.when(is_own, named(value).cast("double"))).cast("double")
+
+    cells = inside.groupBy(key).agg(*(cell(*place).alias(name) for name, place in layout.cells.items()))
+    wide = entities.select(key).distinct().join(cells, key, "left")
+    return wide.withColumns({name: F.coalesce(named(name), F.lit(empty)) for name in layout.names})
 
 
 def pivot_series(

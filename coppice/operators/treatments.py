@@ -13,7 +13,7 @@ from coppice.functions.columns import finite, named
 from coppice.operators.ordered import SLICE, Running, range_slices, running
 from coppice.operators.selection import require_columns
 from coppice.operators.skew import salted_join
-from coppice.session import output_folder
+from coppice.session import checkpoint
 from coppice.sources.location import Location
 
 # The four steps of a treatment and the one method that each offers besides NONE. AUTO stands for NONE.
@@ -183,12 +183,16 @@ def _fit_categories(rows: DataFrame, features: list[FittedFeature]) -> DataFrame
     numbered = running(
         range_slices(found, found.columns), ["feature"], ["category"], {"rank": Running("sum", F.lit(1))}
     )
-    categories = numbered.withColumn("category_index", (F.col("rank") - 1).cast("int")).drop("rank", SLICE)
-    return output_folder(rows.sparkSession).save(categories)
+    return numbered.withColumn("category_index", (F.col("rank") - 1).cast("int")).drop("rank", SLICE)
 
 
-def fit_preprocessor(rows: DataFrame, treatments: Mapping[str, Treatment]) -> Preprocessor:
-    """Learn bounds, means, deviations and categories from ``rows``, in one pass per kind for all features."""
+def fit_preprocessor(
+    rows: DataFrame, treatments: Mapping[str, Treatment], scratch: Location | None = None
+) -> Preprocessor:
+    """Learn bounds, means, deviations and categories from ``rows``, in one pass per kind for all features.
+
+    Categories are kept in the new folder ``scratch``, or else in a checkpoint, which Spark's cleaner can remove.
+    """
     require_columns(rows, treatments)
     fitted = {name: FittedFeature(name, treatment) for name, treatment in treatments.items()}
     if clipped := [feature for feature in fitted.values() if feature.treatment.clip]:
@@ -197,7 +201,7 @@ def fit_preprocessor(rows: DataFrame, treatments: Mapping[str, Treatment]) -> Pr
         fitted |= {feature.name: feature for feature in _fit_moments(rows, centred)}
     categories = None
     if encoded := [feature for feature in fitted.values() if feature.treatment.one_hot]:
-        categories = _fit_categories(rows, encoded)
+        categories = (scratch.save if scratch else checkpoint)(_fit_categories(rows, encoded))
         sizes = categories.groupBy("feature").count().collect()
         fitted |= {name: replace(fitted[name], category_count=count) for name, count in sizes}
     return Preprocessor(tuple(fitted.values()), categories)

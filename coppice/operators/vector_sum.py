@@ -1,7 +1,7 @@
 """Add up one numeric vector per partition, in a tree of shuffles when there are many partitions."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,28 +23,33 @@ def _add_chunks(chunks: pa.Table) -> pa.Table:
 def sum_over_partitions(
     rows: DataFrame,
     partitions: int,
-    summarise: Callable[[Iterator[pa.RecordBatch]], np.ndarray],
+    summarise: Callable[[Iterator[pa.RecordBatch]], Iterable[tuple[int, np.ndarray]]],
     length: int,
+    overlap: int | None = None,
     max_collected_bytes: int = MAX_COLLECTED_BYTES,
 ) -> np.ndarray:
-    """The sum of the vectors of ``length`` doubles that ``summarise`` gives for each partition of ``rows``.
+    """A vector of ``length`` doubles: the sum of the stretches that ``summarise`` gives for each partition of ``rows``.
 
-    Vectors are cut into chunks and merged on the executors until what remains fits ``max_collected_bytes``.
+    A stretch is its offset and its values. Stretches are equal in extent or disjoint, and at most ``overlap``
+    partitions give the same one. They are cut into chunks and merged on the executors until what remains fits
+    ``max_collected_bytes``.
     """
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums, lane = summarise(batches), TaskContext.get().partitionId()
-        for start in range(0, length, _CHUNK_VALUES):
-            chunk = sums[start : start + _CHUNK_VALUES].tobytes()
-            yield pa.record_batch({"start": [start], "lane": [lane], "sums": [chunk]})
+        lane = TaskContext.get().partitionId()
+        for offset, sums in summarise(batches):
+            for start in range(0, len(sums), _CHUNK_VALUES):
+                chunk = sums[start : start + _CHUNK_VALUES].tobytes()
+                yield pa.record_batch({"start": [offset + start], "lane": [lane], "sums": [chunk]})
 
     partial, lanes = rows.mapInArrow(chunks, _SCHEMA), partitions
-    while lanes > 1 and lanes * length * 8 > max_collected_bytes:
+    while lanes > 1 and min(lanes, overlap or lanes) * length * 8 > max_collected_bytes:
         merged_lanes = partial.withColumn("lane", F.expr(f"lane DIV {_FAN_IN}"))
         partial = merged_lanes.groupBy("start", "lane").applyInArrow(_add_chunks, _SCHEMA)
         lanes = math.ceil(lanes / _FAN_IN)
     result = np.zeros(length)
     collected = partial.toArrow()
     for start, chunk in zip(collected["start"].to_pylist(), collected["sums"]):
-        result[start : start + _CHUNK_VALUES] += np.frombuffer(chunk.as_buffer())
+        values = np.frombuffer(chunk.as_buffer())
+        result[start : start + len(values)] += values
     return result

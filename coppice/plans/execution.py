@@ -5,12 +5,7 @@ from coppice.plans.run import Ending, Run
 from coppice.plans.scoring import score
 from coppice.plans.service import Service
 from coppice.plans.training import train
-from coppice.protocol.triage import Request, check_request
-
-
-def run_checked(service: Service, request: Request, received_ms: int | None = None) -> Ending:
-    """Run a request that has been through triage and hasn't ended."""
-    return Run(service, request, received_ms).execute(train if request.op_type == TRAINING else score)
+from coppice.protocol.triage import check_request
 
 
 def run_request(service: Service, op_type: str, op_id: str, payload: str, received_ms: int | None = None) -> Ending:
@@ -19,5 +14,5 @@ def run_request(service: Service, op_type: str, op_id: str, payload: str, receiv
     A request that has already ended returns that ending and does nothing again. Its time limit counts from
     ``received_ms``, or from now.
     """
-    request = check_request(service.workspace.spark, op_type, op_id, payload)
-    return Run(service, request).earlier_ending() or run_checked(service, request, received_ms)
+    run = Run(service, check_request(service.workspace.spark, op_type, op_id, payload), received_ms)
+    return run.earlier_ending() or run.execute(train if op_type == TRAINING else score)

@@ -1,20 +1,19 @@
 """The learning step of a training job: one fit or a search, with its events, checkpoints and cross-validation."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
-from functools import partial
 
 from pyspark.ml import PipelineModel
 
 from coppice.models.binning import Bins, TrainingSet, build_training_set
 from coppice.models.booster import Boosted, Fit, RoundMetrics
-from coppice.models.boosting import ROUNDS_PER_CHECKPOINT, boost
+from coppice.models.boosting import ROUNDS_PER_CHECKPOINT, Course, Outcome, boost, unwrapped
 from coppice.models.checkpoints import load_checkpoint, save_checkpoint
-from coppice.models.folds import fit_folds
+from coppice.models.folds import fold_fits
 from coppice.models.mllib import fit_with_mllib
 from coppice.models.trees import Ensemble
-from coppice.models.tuning import grid_points, random_points, search
+from coppice.models.tuning import Point, grid_points, random_points, search, trial_batches
 from coppice.operators.splitting import assign_folds
 from coppice.plans.run import Run
 from coppice.plans.settings import ENTITY
@@ -33,78 +32,98 @@ class Fitted:
     fold_metrics: list[dict[str, float]] | None = None
 
 
-@dataclass(frozen=True)
 class Fitter:
-    """Learns from the train split, steered by the validation split. It never sees the test split."""
-
-    run: Run
-    spec: TrainingSpec
-    examples: Examples
-
-    def fit(self) -> Fitted:
-        spec = self.spec
-        searches = spec.tuning and spec.tuning.domains
-        if spec.tuning and not searches:
-            self.run.warn("tuning: this search isn't offered; the given hyper-parameters are used as they are")
+    """Learns from the train split, steered by the validation split. It never sees the test split.
+
+    ``courses`` is the boosting that it needs first: the single fit or a search's first trials, then any folds.
+    """
+
+    def __init__(self, run: Run, spec: TrainingSpec, examples: Examples):
+        self._run, self._spec, self._examples = run, spec, examples
+        self._searches = bool(spec.tuning and spec.tuning.domains)
+        self._last_reported = 0
+        if spec.tuning and not self._searches:
+            run.warn("tuning: this search isn't offered; the given hyper-parameters are used as they are")
+        if self._searches and spec.tuning.scheduler != "NONE":
+            run.warn("tuning: no trial is cut short by a scheduler; each runs to its end")
+        self.courses: list[Course] = []
+        if spec.is_boosted:
+            self.courses.append(self._first_trials() if self._searches else self._single_fit())
+        if spec.splitting.folds:
+            self.courses.append(self._folds())
+
+    def fitted(self, outcomes: Mapping[int, Outcome]) -> Fitted:
+        """Go on from the outcomes of ``courses``, by position."""
+        spec = self._spec
         if not spec.is_boosted:
-            return Fitted(fit_with_mllib(self.examples.train, ENTITY, spec.task, self.examples.width, spec.params))
-        fitted = self._best_trial() if searches else self._single_fit()
-        return replace(fitted, fold_metrics=self._cross_validate()) if spec.splitting.folds else fitted
+            return Fitted(fit_with_mllib(self._examples.train, ENTITY, spec.task, self._examples.width, spec.params))
+        fitted = self._best_trial(unwrapped(outcomes[0])) if self._searches else self._only_fit(*unwrapped(outcomes[0]))
+        if not spec.splitting.folds:
+            return fitted
+        return replace(fitted, fold_metrics=[model.history[-1].validation for model in unwrapped(outcomes[1])])
 
-    def _single_fit(self) -> Fitted:
+    def _single_fit(self) -> Course:
         """Boost with the request's own parameters, continuing from a checkpoint if an earlier attempt left one."""
-        params = self.spec.params.limited_to(self.spec.max_rounds)
-        names = self.examples.feature_names
-        folder = self.run.folder / "checkpoints" / self.run.request.digest
+        params, names = self._spec.params.limited_to(self._spec.max_rounds), self._examples.feature_names
+        folder = self._run.folder / "checkpoints" / self._run.request.digest
         bins, start = load_checkpoint(folder, names) or (params.max_bin, None)
         data = self._training_set(bins)
 
-        def on_round(progress: Boosted) -> None:
+        def on_round(model_no: int, progress: Boosted) -> None:
             self._report_round(progress.history[-1], params.n_estimators)
             if len(progress.history) % ROUNDS_PER_CHECKPOINT == 0:
                 save_checkpoint(folder, names, data.bins, progress)
+            self._run.stop_if_due()
 
-        (boosted,) = self._boost(data, [Fit(params, start=start)], on_round)
+        return replace(self._course(data, [Fit(params, start=start)]), on_round=on_round)
+
+    def _only_fit(self, boosted: Boosted) -> Fitted:
+        params = self.courses[0].fits[0].params
+        self._report_round(boosted.history[-1], params.n_estimators, is_last=True)
         return Fitted((boosted.as_of_best_round() if params.early_stopping_rounds else boosted).ensemble)
 
-    def _best_trial(self) -> Fitted:
-        tuning, params = self.spec.tuning, self.spec.params
-        if tuning.scheduler != "NONE":
-            self.run.warn("tuning: no trial is cut short by a scheduler; each runs to its end")
-        points = grid_points(tuning.domains) if tuning.sampler == "GRID" else random_points(tuning.domains, params.seed)
-        found = search(partial(self._boost, self._training_set(params.max_bin)), params, points, tuning.budget)
+    def _points(self) -> Iterator[Point]:
+        tuning, seed = self._spec.tuning, self._spec.params.seed
+        return grid_points(tuning.domains) if tuning.sampler == "GRID" else random_points(tuning.domains, seed)
+
+    def _first_trials(self) -> Course:
+        params, points = self._spec.params, next(trial_batches(self._points(), self._spec.tuning.budget))
+        return self._course(self._training_set(params.max_bin), [Fit(params.updated(point)) for point in points])
+
+    def _best_trial(self, first_trials: list[Boosted]) -> Fitted:
+        waiting = [first_trials]
+
+        def fit_all(fits: Sequence[Fit]) -> list[Boosted]:
+            course = self._course(self.courses[0].data, fits)
+            return waiting.pop() if waiting else boost(course.data, course.fits, course.on_round, course.with_auc)
+
+        found = search(fit_all, self._spec.params, self._points(), self._spec.tuning.budget)
         for metrics in found.model.history:
             self._report_round(metrics, len(found.model.history))
         trials = [asdict(trial) for trial in found.trials]
         return Fitted(found.model.ensemble, {"best_trial": found.best.trial_no, "trials": trials})
 
-    def _cross_validate(self) -> list[dict[str, float]]:
+    def _folds(self) -> Course:
         """Only real train rows are dealt into folds, as a copy in another fold would give its original away."""
-        spec, folds = self.spec, self.spec.splitting.folds
-        folded = assign_folds(self.examples.real_train, ENTITY, folds, spec.splitting.seed)
-        models = fit_folds(folded, ENTITY, spec.task, self.examples.width, folds, spec.params, self._boost)
-        return [model.history[-1].validation for model in models]
+        spec, folds = self._spec, self._spec.splitting.folds
+        folded = assign_folds(self._examples.real_train, ENTITY, folds, spec.splitting.seed)
+        return self._course(*fold_fits(folded, ENTITY, spec.task, self._examples.width, folds, spec.params))
 
     def _training_set(self, bins: Bins | int) -> TrainingSet:
-        return build_training_set(self.examples.rows, ENTITY, self.spec.task, self.examples.width, bins)
-
-    def _boost(
-        self, data: TrainingSet, fits: Sequence[Fit], on_round: Callable[[Boosted], None] | None = None
-    ) -> list[Boosted]:
-        def after_round(model_no: int, progress: Boosted) -> None:
-            if on_round:
-                on_round(progress)
-            self.run.stop_if_due()
-
-        limited = [replace(fit, params=fit.params.limited_to(self.spec.max_rounds)) for fit in fits]
-        with_auc = "auc" in self.spec.evaluation.metrics
-        return boost(data, limited, after_round, with_auc, self.run.service.small_set_values)
-
-    def _report_round(self, metrics: RoundMetrics, total: int) -> None:
-        """Report the first and the last boosting round, and evenly spaced ones between them."""
-        if metrics.round_no not in (1, total) and metrics.round_no % math.ceil(total / MAX_ROUND_EVENTS):
+        return build_training_set(self._examples.rows, ENTITY, self._spec.task, self._examples.width, bins)
+
+    def _course(self, data: TrainingSet, fits: Sequence[Fit]) -> Course:
+        limited = [replace(fit, params=fit.params.limited_to(self._spec.max_rounds)) for fit in fits]
+        return Course(data, limited, lambda *_: self._run.stop_if_due(), "auc" in self._spec.evaluation.round_metrics)
+
+    def _report_round(self, metrics: RoundMetrics, total: int, is_last: bool = False) -> None:
+        """Report the first and the last boosting round, and evenly spaced ones between them, each once."""
+        spacing = math.ceil(total / MAX_ROUND_EVENTS)
+        is_due = is_last or metrics.round_no in (1, total) or metrics.round_no % spacing == 0
+        if not is_due or metrics.round_no == self._last_reported:
             return
-        self.run.report(
+        self._last_reported = metrics.round_no
+        self._run.report(
             "METRICS",
             current_round=metrics.round_no,
             total_rounds=total,
@@ -112,6 +131,6 @@ class Fitter:
             metrics=[
                 {"metric_name": name, "train": value, "eval": metrics.validation.get(name)}
                 for name, value in metrics.train.items()
-                if name in self.spec.evaluation.metrics
+                if name in self._spec.evaluation.round_metrics
             ],
         )

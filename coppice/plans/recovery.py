@@ -74,7 +74,10 @@ def resume_scoring_runs(service: Service, runs: DataFrame, source: DataFrame, ta
     is_open = F.col("job_status").isin("PENDING", "RUNNING") & F.col("cancel_ms").isNull()
     waiting = local_runs(runs.where(is_open).drop("driver_log"), service.registry.versions)
     waiting = checkpoint(service.unended(waiting))
-    stored = table.read().select("execution_id", "entity_id").distinct()
+    run_ids = waiting.selectExpr("op_id AS execution_id")
+    pairs = table.read().select("execution_id", "entity_id")
+    earlier = checkpoint(salted_join(pairs, run_ids, ["execution_id"], "left_semi", spread_by="entity_id"))
+    stored = earlier.distinct()
 
     def remaining(models: Sequence[Model]) -> DataFrame:
         inputs = model_inputs(waiting, source, models)
@@ -83,6 +86,7 @@ def resume_scoring_runs(service: Service, runs: DataFrame, source: DataFrame, ta
 
     appended = table.append(service.registry.in_passes(waiting, remaining), uuid.uuid4().hex)
     counted = with_input_counts(waiting.select("op_id", "op_type", *INPUT_KEY), source)
-    counted = with_row_counts(counted.withColumnRenamed("input_rows", "total_rows"), table.read(), "result_rows")
+    written = earlier.union(appended.select(*earlier.columns))
+    counted = with_row_counts(counted.withColumnRenamed("input_rows", "total_rows"), written, "result_rows")
     service.end_runs(scoring_endings(counted))
     return appended

@@ -7,17 +7,23 @@ import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
+from typing import TypeVar
 
 from pyspark.sql import functions as F
 
 from coppice.errors import JobError, require
 from coppice.events.lifecycle import CANCELLED, COMPLETED, FAILED, TRAINING
 from coppice.events.vocabulary import SCORING_NAMES, TRAINING_NAMES
-from coppice.plans.service import SHARED_BATCH, Service, folder_name
+from coppice.events.writing import event_record
+from coppice.plans.service import SHARED_ENDINGS, Service, folder_name
 from coppice.protocol.triage import Request
-from coppice.sources.location import strict_json
 
 WATCH_INTERVAL_SECONDS = 5.0
+CANCEL_MESSAGE, TIMEOUT_MESSAGE = "stopped at its cancel marker", "the time limit was reached"
+_ROW_COUNTS = ("processed_rows", "result_rows", "total_rows")
+
+Result = TypeVar("Result")
 
 # The code of an unexpected failure, by the phase in which it happens.
 _FAILURE_CODES = {
@@ -80,14 +86,19 @@ class Run:
     def __init__(self, service: Service, request: Request, received_ms: int | None = None):
         self.service = service
         self.request = request
-        self.folder = service.run_folder(request.op_id)
-        self._batch = folder_name(request.op_id)
+        self.folder = service.run_folder(request.op_type, request.op_id)
+        self._batch = folder_name(request.op_type, request.op_id)
+        self._events = service.events
+        self._cancel_marker = service.cancel_markers.folder(self._batch)
         self._names = TRAINING_NAMES if request.op_type == TRAINING else SCORING_NAMES
         self._received = time.time() if received_ms is None else received_ms / 1000
         self._deadline = float("inf")
         self._phase, self._last_event_id = "ADMITTED", 0
+        self.row_counts: dict[str, int] = {}
 
     def report(self, event_type: str, **payload) -> None:
+        """Write an event. The last row counts reported are repeated in the run's ending."""
+        self.row_counts |= {name: payload[name] for name in _ROW_COUNTS if name in payload}
         self._write(event_type, payload)
 
     def warn(self, message: str) -> None:
@@ -99,6 +110,10 @@ class Run:
         self._phase = phase
         self.report("PHASE")
 
+    def restart_clock(self) -> None:
+        """Count time limits from now, for a run that has only waited for its turn so far."""
+        self._received = time.time()
+
     def limit_time(self, seconds: int | None) -> None:
         """Set the deadline, counted from when the request was received. An earlier one stays."""
         self._deadline = min(self._deadline, self._received + (seconds or float("inf")))
@@ -115,51 +130,57 @@ class Run:
         return ended
 
     def execute(self, work: Callable[["Run"], dict]) -> Ending:
-        """Do ``work`` and end the run with its result, or with what stopped it."""
+        """Accept the request, do ``work``, and end the run with its result or with what stopped it."""
+        if self.request.refusal:
+            self._end(*self._failure(self.request.refusal))
+            return self._ending()
+        self.report("ACCEPTED")
+        return self.complete(partial(work, self))
+
+    def attempt(self, step: Callable[[], Result]) -> Result | None:
+        """Do part of the work. If it fails, or the run is to stop by its end, end the run and return None."""
         try:
-            if self.request.refusal:
-                raise self.request.refusal
-            self.report("ACCEPTED")
             with self._watched():
-                event_type, payload = COMPLETED, work(self)
+                result = step()
+            self.stop_if_due()
+            return result
         except Exception as error:
-            event_type, payload = self._failure(self._reason_to_stop() or error)
-        self._write(event_type, {**payload, "request_digest": self.request.digest}, name="ending")
+            self._end(*self._failure(self._reason_to_stop() or error))
+            return None
+
+    def complete(self, last_step: Callable[[], dict]) -> Ending:
+        """Like ``attempt``, and end the run with the step's result if it has one."""
+        if (payload := self.attempt(last_step)) is not None:
+            self._end(COMPLETED, payload)
         return self._ending()
 
+    def _end(self, event_type: str, payload: dict) -> None:
+        self._write(event_type, {**self.row_counts, **payload, "request_digest": self.request.digest}, name="ending")
+
     def _write(self, event_type: str, payload: dict, name: str | None = None) -> None:
         event_id = self._last_event_id = max(time.time_ns(), self._last_event_id + 1)
-        event = {
-            "event_id": event_id,
-            "op_id": self.request.op_id,
-            "op_type": self.request.op_type,
-            "ts_ms": event_id // 1_000_000,
-            "event_type": event_type,
-            "phase": self._phase,
-            "payload": strict_json(payload),
-        }
-        self.service.events.append_record(event, self._batch, name or str(event_id))
+        event = event_record(event_id, self.request.op_type, self.request.op_id, event_type, self._phase, payload)
+        self._events.append_record(event, self._batch, name or str(event_id))
 
     def _ending(self) -> Ending | None:
-        file = self.service.events.folder(self._batch) / "ending.json"
+        file = self._events.folder(self._batch) / "ending.json"
         event = file.read_json() if file.exists() else None
         return event and Ending(event["event_type"], json.loads(event["payload"]))
 
     def _shared_ending(self) -> Ending | None:
-        batches = self.service.events.batches(SHARED_BATCH)
-        event = batches and self.service.events.read(batches).where(F.col("op_id") == self.request.op_id).first()
+        batches = self._events.batches(SHARED_ENDINGS)
+        is_own = (F.col("op_id") == self.request.op_id) & (F.col("op_type") == self.request.op_type)
+        event = batches and self._events.read(batches).where(is_own).first()
         return Ending(event.event_type, json.loads(event.payload)) if event else None
 
     def _reason_to_stop(self) -> Exception | None:
-        if self.service.cancel_markers.folder(self._batch).exists():
+        if self._cancel_marker.exists():
             return _Cancelled()
-        return (
-            JobError(self._names.timeout_code, "the time limit was reached") if time.time() >= self._deadline else None
-        )
+        return JobError(self._names.timeout_code, TIMEOUT_MESSAGE) if time.time() >= self._deadline else None
 
     def _failure(self, error: Exception) -> tuple[str, dict]:
         if isinstance(error, _Cancelled):
-            return CANCELLED, {"message": "stopped at its cancel marker"}
+            return CANCELLED, {"message": CANCEL_MESSAGE}
         code_of_phase = _FAILURE_CODES.get(self._phase, self._names.other_failure)
         if not isinstance(error, JobError):
             error = unexpected_failure(error, code_of_phase)

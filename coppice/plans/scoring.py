@@ -5,14 +5,17 @@ from hashlib import sha256
 
 from pyspark.sql import functions as F
 
+from coppice.artifacts.admission import NO_FILES, admitted_weights, artifacts_json
 from coppice.errors import require
-from coppice.events.progress import HIGHEST_OPEN_PERCENT
+from coppice.events.progress import open_progress
 from coppice.functions.columns import entity_text
 from coppice.models.bundle import load_model
 from coppice.models.model import Model
 from coppice.models.results import due_rows, result_rows
+from coppice.models.scoring import RowCounter
 from coppice.models.tasks import BINARY
 from coppice.operators.skew import spread
+from coppice.plans.pivot import PivotRead
 from coppice.plans.run import Run, periodically
 from coppice.plans.scoring_spec import ModelChoice, ScoringSpec
 from coppice.plans.service import Service
@@ -22,11 +25,13 @@ UNKNOWN_FILTER_LABELS = "output.result_filter: needs a classifier and some of it
 
 
 def _published_model(service: Service, asked: ModelChoice) -> Model:
-    """The model in the request's storage folder if there is one, else the registry's."""
-    if asked.storage and (folder := service.model_folder(*asked.storage)).exists():
-        return load_model(folder, asked.files)
-    require(service.registry, "model: nothing is published under its storage prefix", "MODEL_ARTIFACT_NOT_FOUND")
-    return service.registry.load(asked.model_id, asked.version_id)
+    """The model in the storage that the request names: its verified files, or the registry's entry, which has none."""
+    spark, is_registered = service.workspace.spark, service.is_in_registry(asked.storage)
+    claims_nothing = is_registered and asked.artifacts == artifacts_json(NO_FILES)
+    weights = None if claims_nothing else admitted_weights(spark, asked.artifacts, asked.storage.prefix)
+    if is_registered:
+        return service.registry.load(asked.model_id, asked.version_id)
+    return load_model(service.published_folder(asked.storage), weights)
 
 
 def chosen_model(service: Service, spec: ScoringSpec) -> Model:
@@ -39,6 +44,7 @@ def chosen_model(service: Service, spec: ScoringSpec) -> Model:
         "model.task_type": asked.task_type == model.task.kind,
         "model.label_mapping": len(labels) == model.task.classes
         and all(label == own or label not in model.class_labels for label, own in zip(labels, model.class_labels)),
+        "input.timeseries_pivot": not isinstance(spec.read, PivotRead) or spec.read.layout == model.pivot,
         "input.features": {feature.result for feature in spec.features} == set(model.input_names),
     }
     for field, agrees in agreements.items():
@@ -49,26 +55,19 @@ def chosen_model(service: Service, spec: ScoringSpec) -> Model:
 
 
 class _Progress:
-    """PROGRESS events from the rows that finished tasks have scored. The percentage reaches 100 only in the ending."""
+    """PROGRESS events from the rows that finished tasks have scored."""
 
     def __init__(self, run: Run, total: int, interval: int):
         self._run = run
         self._total = total
         self._interval = interval
-        self._reported = 0
-        self.scored_rows = run.folder.spark.sparkContext.accumulator(0)
-
-    def report(self, processed: int, written: int = 0) -> None:
-        self._reported = processed
-        percent = min(round(100 * processed / self._total, 1), HIGHEST_OPEN_PERCENT)
-        self._run.report(
-            "PROGRESS", processed_rows=processed, result_rows=written, total_rows=self._total, percent=percent
-        )
+        self.counter = RowCounter(run.folder.spark, F.lit(""))
+        run.report("PROGRESS", **open_progress(0, total))
 
     def report_if_due(self) -> None:
-        processed = min(self.scored_rows.value, self._total)
-        if processed - self._reported >= self._interval:
-            self.report(processed)
+        processed = min(self.counter.counts.value[""], self._total)
+        if processed - self._run.row_counts["processed_rows"] >= self._interval:
+            self._run.report("PROGRESS", **open_progress(processed, self._total))
 
 
 def score(run: Run) -> dict:
@@ -85,23 +84,28 @@ def score(run: Run) -> dict:
     run.enter("READ_INPUT")
     rows = spec.read.rows(run.service.catalog, spec.sources)
     total = rows.count()
+    run.row_counts = {"processed_rows": 0, "result_rows": 0, "total_rows": total}
     require(total, "the query returns no rows", "EMPTY_INPUT")
     run.report("STARTED", total_rows=total)
 
     run.enter("PREDICT")
     progress = _Progress(run, total, spec.progress_interval_rows)
     of_run = {**options.columns(), "execution_id": F.lit(request.op_id), "tenant_id": F.lit(spec.tenant_id)}
-    due = due_rows(spread(rows).withColumns(of_run), [model], progress.scored_rows)
+    due = due_rows(spread(rows).withColumns(of_run), [model], progress.counter)
     results = result_rows(due, [model], entity_text(F.col(ENTITY)), bool(options.explain_mode) and model.is_boosted)
     result_id = sha256(f"{request.op_id}|{request.digest}|{spec.table}".encode()).hexdigest()
-    progress.report(0)
+
+    def before_commit() -> None:
+        progress.report_if_due()
+        run.enter("WRITE_RESULT")
+
     with periodically(progress.report_if_due):
-        stored = table.append(results, result_id, before_commit=lambda: run.enter("WRITE_RESULT"))
+        stored = table.append(results, result_id, before_commit)
     run.service.catalog.forward_results(spec.database, spec.table, stored)
     written = stored.count()
-    progress.report(total, written)
+    finished = {"processed_rows": total, "result_rows": written, "total_rows": total, "percent": 100.0}
+    run.report("PROGRESS", **finished)
 
-    counts = {"processed_rows": total, "result_rows": written, "total_rows": total}
     receipt = {"result_id": result_id, "op_id": request.op_id, "digest": request.digest, "target": spec.table}
     run.service.receipts.append_record({**receipt, "result_rows": written}, result_id)
-    return {**counts, "percent": 100.0, "result_id": result_id}
+    return {**finished, "result_id": result_id}

@@ -5,18 +5,19 @@ Extensions are optional, so malformed ones are ignored. A malformed label filter
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 
+from coppice.artifacts.admission import artifacts_json
 from coppice.errors import require
 from coppice.events.progress import REPORT_INTERVAL_ROWS
-from coppice.models.bundle import FileClaim
 from coppice.models.results import FILTER_MODES, RunOptions
 from coppice.models.scoring import APPROXIMATE, EXACT
 from coppice.operators.entities import labels_in_code_order
+from coppice.plans.pivot import PivotRead
 from coppice.plans.query_text import reads_of
 from coppice.plans.reading import DeclaredColumn, Read
-from coppice.plans.settings import ENTITY, declared_features, setting
+from coppice.plans.settings import ENTITY, Storage, declared_features, setting
 from coppice.protocol.triage import Request
 
 
@@ -45,49 +46,50 @@ def _label_filter(label_filter: Mapping | None) -> tuple[str | None, tuple[str,
     return mode, tuple(labels)
 
 
-def _file_claims(artifacts: object) -> Iterator[FileClaim]:
-    """Every ``{path, size, hash}`` entry in a request's model artifacts, at whatever depth."""
-    match artifacts:
-        case {"path": path}:
-            yield FileClaim(str(path), setting(artifacts, "size", -1), setting(artifacts, "hash", ""))
-        case dict() | list():
-            for inner in artifacts.values() if isinstance(artifacts, dict) else artifacts:
-                yield from _file_claims(inner)
-
-
 @dataclass(frozen=True)
 class ModelChoice:
     """The model that a scoring request asks for, and what the request believes about it."""
 
     model_id: str
     version_id: str
-    storage: tuple[str, str] | None
-    files: tuple[FileClaim, ...]
+    storage: Storage
+    artifacts: str
     task_type: str
     class_labels: tuple[str, ...]
     positive_label: str | None
 
     @classmethod
     def from_request(cls, model: Mapping) -> ModelChoice:
-        storage = setting(model["storage"], "bucket", ""), setting(model["storage"], "prefix", "")
         positive = model.get("positive_label_value")
         return cls(
             model_id=model["model_id"],
             version_id=model["version_id"],
-            storage=storage if all(storage) else None,
-            files=tuple(_file_claims(model["model_artifacts"])),
+            storage=Storage(setting(model["storage"], "bucket", ""), setting(model["storage"], "prefix", "")),
+            artifacts=artifacts_json(model["model_artifacts"]),
             task_type=model["task_type"],
             class_labels=labels_in_code_order(setting(model, "label_mapping", {})),
             positive_label=None if positive is None else str(positive),
         )
 
 
+def _input(request: Request) -> tuple[Read | PivotRead, DeclaredColumn, tuple[DeclaredColumn, ...]]:
+    """What the request reads, with its entity key and its features."""
+    scope = request.body["input"]
+    if scope.get("timeseries_pivot") is not None:
+        pivot = PivotRead.from_request(scope, scope, "query")
+        return pivot, DeclaredColumn(ENTITY, ENTITY), tuple(DeclaredColumn(name, name) for name in pivot.layout.names)
+    entity, features = DeclaredColumn.from_request(scope["entity_key"]), declared_features(scope["features"])
+    read, *others = reads_of(scope["query"]["sql"], Read.of_tables(scope), [entity, *features], request.parameters)
+    require(not others, "query.sql: a scoring query is a single SELECT")
+    return read, entity, features
+
+
 @dataclass(frozen=True)
 class ScoringSpec:
     """``features`` are sorted, since only the model's order counts. Results go to ``table`` in ``database``."""
 
     model: ModelChoice
-    read: Read
+    read: Read | PivotRead
     entity: DeclaredColumn
     features: tuple[DeclaredColumn, ...]
     table: str
@@ -104,13 +106,8 @@ class ScoringSpec:
 
     @classmethod
     def from_request(cls, request: Request) -> ScoringSpec:
-        body, scope = request.body, request.body["input"]
-        require(scope.get("timeseries_pivot") is None, "input.timeseries_pivot: pivot the series into a table first")
-        entity = DeclaredColumn.from_request(scope["entity_key"])
-        features = declared_features(scope["features"])
-        read, *others = reads_of(scope["query"]["sql"], Read.of_tables(scope), [entity, *features], request.parameters)
-        require(not others, "query.sql: a scoring query is a single SELECT")
-
+        body = request.body
+        read, entity, features = _input(request)
         extensions = body.get("extensions")
         execution = setting(body, "execution", {})
         filter_mode, filter_labels = _label_filter(body["output"].get("result_filter"))

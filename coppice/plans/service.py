@@ -3,41 +3,46 @@
 import re
 import time
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from hashlib import sha256
 
 from pyspark.sql import DataFrame
 
 from coppice.errors import require
-from coppice.events.lifecycle import TERMINAL_TYPES, is_type
-from coppice.models.registry import Registry
+from coppice.events.lifecycle import RUN_KEY, TERMINAL_TYPES, is_type
+from coppice.models.registry import REGISTRY_STORAGE, Registry
+from coppice.plans.settings import Limits, Storage
 from coppice.sources import schemas
 from coppice.sources.catalog import Catalog
 from coppice.sources.location import Location
 from coppice.sources.sinks import AppendTable
 
-# Batches of the event table with this prefix hold the endings of runs that were executed together.
-SHARED_BATCH = "shared."
+# Batches of the event table with these prefixes hold the endings, and the other events, of runs executed together.
+SHARED_ENDINGS, SHARED_REPORTS = "shared.", "reports."
 
 
-def folder_name(text: str) -> str:
-    """A readable file name that is safe, and differs, for any text from a request."""
-    return f"{re.sub('[^A-Za-z0-9]+', '-', text)[:64].strip('-')}-{sha256(text.encode()).hexdigest()[:16]}".lstrip("-")
+def folder_name(*texts: str) -> str:
+    """A readable file name that is safe, and differs, for any texts from a request."""
+    readable = re.sub("[^A-Za-z0-9]+", "-", texts[-1])[:64].strip("-")
+    return f"{readable}-{sha256(ascii(texts).encode()).hexdigest()[:16]}".lstrip("-")
 
 
 @dataclass(frozen=True)
 class Service:
     """Everything is written below ``workspace``, except models whose bucket ``buckets`` maps to another folder.
 
-    ``small_set_values`` is passed on to boosting; a service that runs many small requests side by side sets it.
+    A scoring request is served from ``registry`` if its storage lies within ``registry_storage``, and never otherwise.
+    Its bucket may also be an absolute path, as in a manifest, within this service's storage or one of ``model_roots``.
     """
 
     catalog: Catalog
     workspace: Location
     registry: Registry | None = None
+    registry_storage: Storage = Storage(*REGISTRY_STORAGE)
     buckets: Mapping[str, str] = field(default_factory=dict)
-    small_set_values: int = 0
+    model_roots: Sequence[str] = ()
+    limits: Limits = Limits()
 
     @property
     def events(self) -> AppendTable:
@@ -51,32 +56,48 @@ class Service:
 
     @property
     def cancel_markers(self) -> AppendTable:
-        return AppendTable(self.workspace / "cancel_markers", "op_id string, cancel_ms bigint", "json")
+        return AppendTable(self.workspace / "cancel_markers", "op_type string, op_id string, cancel_ms bigint", "json")
 
-    def cancel(self, op_id: str) -> None:
+    def cancel(self, op_type: str, op_id: str) -> None:
         """Set a run's cancel marker. The run stops at its next check, whether it has started or not."""
-        self.cancel_markers.append_record(
-            {"op_id": op_id, "cancel_ms": time.time_ns() // 1_000_000}, folder_name(op_id)
-        )
+        marker = {"op_type": op_type, "op_id": op_id, "cancel_ms": time.time_ns() // 1_000_000}
+        self.cancel_markers.append_record(marker, folder_name(op_type, op_id))
 
     def unended(self, runs: DataFrame) -> DataFrame:
-        """The rows of ``runs`` whose ``op_id`` has no terminal event here."""
-        return runs.join(self.events.read().where(is_type(*TERMINAL_TYPES)), "op_id", "left_anti")
+        """The rows of ``runs`` that have no terminal event here."""
+        ended = self.events.read().where(is_type(*TERMINAL_TYPES))
+        return runs.join(ended, list(RUN_KEY), "left_anti").select(*runs.columns)
+
+    def report(self, events: DataFrame) -> None:
+        """Write events of many runs at once, none of which is terminal."""
+        self.events.append(events, f"{SHARED_REPORTS}{uuid.uuid4().hex}")
 
     def end_runs(self, events: DataFrame) -> None:
         """Write the terminal events of many runs at once."""
-        self.events.append(events, f"{SHARED_BATCH}{uuid.uuid4().hex}")
+        self.events.append(events, f"{SHARED_ENDINGS}{uuid.uuid4().hex}")
 
     def results(self, table: str) -> AppendTable:
         require(re.fullmatch(r"[A-Za-z]\w*", table), "output.table_name: must be an identifier")
         return AppendTable(self.workspace / "results" / table, schemas.RESULTS)
 
-    def run_folder(self, op_id: str) -> Location:
-        return self.workspace / "runs" / folder_name(op_id)
+    def run_folder(self, op_type: str, op_id: str) -> Location:
+        return self.workspace / "runs" / folder_name(op_type, op_id)
 
     def model_folder(self, bucket: str, prefix: str) -> Location:
-        """A request names a bucket, never a path: only the service decides where that bucket lies."""
-        require(not re.search(r"[*?\[\]{}:\\]", prefix), "prefix: has characters that file systems read as a pattern")
+        """Where a model is written. A request names a bucket, and only the service decides where that lies."""
         if bucket in self.buckets:
             return Location(self.workspace.spark, self.buckets[bucket]) / prefix.rstrip("/")
         return self.workspace / "storage" / folder_name(bucket) / prefix.rstrip("/")
+
+    def published_folder(self, storage: Storage) -> Location:
+        """Where a model is read: in the bucket of that name, or else at that path if the service may read it."""
+        named, spark = self.model_folder(storage.bucket, storage.prefix), self.workspace.spark
+        if named.exists() or re.search(r"^//|(^|/)\.\.(/|$)|[*?\[\]{}\\]", storage.bucket):
+            return named
+        roots = ((self.workspace / "storage").path, *self.buckets.values(), *self.model_roots)
+        is_allowed = f"{storage.bucket}/".startswith(tuple(f"{Location(spark, r).address.rstrip('/')}/" for r in roots))
+        return Location(spark, storage.bucket) / storage.prefix.rstrip("/") if is_allowed else named
+
+    def is_in_registry(self, storage: Storage) -> bool:
+        own = self.registry_storage
+        return self.registry is not None and storage.bucket == own.bucket and storage.prefix.startswith(own.prefix)

@@ -1,9 +1,12 @@
 """What training and scoring specifications share when they read a checked request."""
 
+import re
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from typing import TypeVar
 
 from coppice.errors import require
+from coppice.operators.oversampling import MAX_CLASSES
 from coppice.plans.reading import DeclaredColumn
 
 ENTITY, LABEL = "entity", "label"
@@ -12,12 +15,32 @@ ENTITY, LABEL = "entity", "label"
 RESERVED_NAMES = frozenset(
     """entity label load_order event_time source_rows split_name fold_no copy_no part feature_vector margin
     probabilities pred_code pred_label pred_probability pred_value task_type threshold filter_mode filter_labels
-    explain_mode explanation execution_id tenant_id model_ref""".split()
+    explain_mode explanation execution_id tenant_id model_ref progress_key""".split()
 )
 
 Setting = TypeVar("Setting")
 
 
+@dataclass(frozen=True)
+class Limits:
+    """The largest model that a service trains. Vectors are dense, and reports list every feature and class."""
+
+    max_features: int = 4_096
+    max_classes: int = MAX_CLASSES
+
+
+@dataclass(frozen=True)
+class Storage:
+    """Where a request says that a model lies."""
+
+    bucket: str
+    prefix: str
+
+    def __post_init__(self):
+        is_plain = not re.search(r"[*?\[\]{}:\\]", self.prefix)
+        require(is_plain, "prefix: has characters that file systems read as a pattern")
+
+
 def setting(section: Mapping | None, name: str, default: Setting) -> Setting:
     """A member of the same JSON type as its default, which stands in if it is absent or null."""
     value = (section or {}).get(name)

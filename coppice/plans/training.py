@@ -1,66 +1,65 @@
 """The training job: from a request's source tables to a published model, its report and its events."""
 
+from collections.abc import Callable, Iterator, Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coppice.events.lifecycle import TRAINING
+from coppice.models.boosting import Outcome, boost_together
 from coppice.models.bundle import publish_model
 from coppice.models.model import Model
 from coppice.models.scoring import predict
 from coppice.operators.splitting import SPLIT, SPLIT_NAMES
 from coppice.plans import training_data, training_report
 from coppice.plans.fitting import Fitter
+from coppice.plans.pivot import PivotRead
 from coppice.plans.run import Run
 from coppice.plans.service import Service
 from coppice.plans.settings import ENTITY, LABEL
+from coppice.plans.side_by_side import side_by_side
+from coppice.plans.training_data import EntityTables
 from coppice.plans.training_spec import TrainingSpec
 from coppice.session import scratch_folder
 
 
 def scored_entities(service: Service, job_id: str) -> DataFrame:
     """Every entity of a finished job with its ``split_name``, its ``label`` and the published model's prediction."""
-    return service.workspace.spark.read.parquet((service.run_folder(job_id) / "scored").path)
-
+    return service.workspace.spark.read.parquet((service.run_folder(TRAINING, job_id) / "scored").path)
 
-def _evaluate(run: Run, spec: TrainingSpec, split: DataFrame, counts: dict[str, int], model: Model) -> dict:
-    """Score all entities, and evaluate the test split, or if there is none, the last split that there is."""
-    predicted = predict(split, [model]).select(ENTITY, SPLIT, LABEL, "margin", "probabilities", "pred_code")
-    (run.folder / "scored").publish(lambda draft: draft.save(predicted))
-    held_out = next(name for name in reversed(SPLIT_NAMES) if counts[name])
-    scored = scored_entities(run.service, run.request.op_id).where(F.col(SPLIT) == held_out)
-    metrics, details = training_report.evaluate(scored, model, spec.evaluation.parts)
-    return {
-        "split_name": held_out,
-        "sample_rows": counts[held_out],
-        "metrics": [{"metric_name": name, "value": value} for name, value in metrics.items()],
-        "details": details,
-    }
 
+class _Training:
+    """One request's work. It pauses between making this object and ``finish``, so that several can boost together."""
 
-def train(run: Run) -> dict:
-    """Do a training request's work, and return its report, which is also the payload of its COMPLETED event."""
-    spec = TrainingSpec.from_request(run.request)
-    run.limit_time(spec.time_limit_seconds)
-    destination = run.service.model_folder(*spec.storage)
-    with scratch_folder(run.folder.spark) as scratch:
+    def __init__(self, run: Run, spec: TrainingSpec, tables: EntityTables):
+        self._run, self._spec = run, spec
+        run.limit_time(spec.time_limit_seconds)
         run.enter("LOADING_DATA")
-        entities = training_data.load_entities(run, spec, scratch)
+        entities = training_data.load_entities(run, spec, tables)
 
         run.enter("DATA_SPLITTING")
-        split, counts = training_data.split_entities(entities, spec)
+        self._split, self._counts = training_data.split_entities(entities, spec)
 
         run.enter("FEATURE_ENGINEERING")
-        preprocessor = training_data.fit_treatments(split, spec)
-        examples = training_data.learning_examples(split, spec, preprocessor)
+        self._preprocessor = training_data.fit_treatments(self._split, spec, tables.new_folder())
+        examples = training_data.learning_examples(run, self._split, spec, self._preprocessor)
 
         run.enter("TRAINING")
-        fitted = Fitter(run, spec, examples).fit()
+        self.fitter = Fitter(run, spec, examples)
+
+    def finish(self, outcomes: Mapping[int, Outcome]) -> dict:
+        """Take the outcomes of the fitter's courses by position, and return the report."""
+        run, spec, fitted = self._run, self._spec, self.fitter.fitted(outcomes)
         model = Model(
             spec.task,
             spec.features,
             fitted.learner,
             spec.class_labels,
             spec.positive_code,
-            preprocessor,
+            self._preprocessor,
+            algorithm_key=spec.algorithm,
+            pivot=spec.read.layout if isinstance(spec.read, PivotRead) else None,
             **spec.identity,
         )
 
@@ -69,14 +68,71 @@ def train(run: Run) -> dict:
             "algorithm_key": spec.algorithm,
             "task_type": spec.task.kind,
             "model_features": training_report.model_features(spec, model),
-            "evaluation": _evaluate(run, spec, split, counts, model),
-            "feature_analysis": training_report.feature_analysis(split, spec, model),
+            "evaluation": self._evaluate(model),
+            "feature_analysis": training_report.feature_analysis(self._split, spec, model),
             "tuning_result": fitted.tuning_result,
             "cross_validation": fitted.fold_metrics,
         }
 
-    run.enter("EXPORTING")
-    manifest = publish_model(model, destination, run.request.op_id)
-    report = training_report.assemble(counts, spec.evaluation.primary_metric, result, manifest)
-    (run.folder / "report.json").create_json(report)
-    return report
+        run.enter("EXPORTING")
+        destination = run.service.model_folder(spec.storage.bucket, spec.storage.prefix)
+        manifest = publish_model(model, destination, run.request.op_id, spec.storage.prefix, run.stop_if_due)
+        report = training_report.assemble(self._counts, spec.evaluation.primary_metric, result, manifest)
+        (run.folder / "report.json").create_json(report)
+        return report
+
+    def _evaluate(self, model: Model) -> dict:
+        """Score all entities, and evaluate the test split, or if there is none, the last split that there is."""
+        run = self._run
+        predicted = predict(self._split, [model]).select(ENTITY, SPLIT, LABEL, "margin", "probabilities", "pred_code")
+        (run.folder / "scored").publish(lambda draft: draft.save(predicted))
+        held_out = next(name for name in reversed(SPLIT_NAMES) if self._counts[name])
+        scored = scored_entities(run.service, run.request.op_id).where(F.col(SPLIT) == held_out)
+        metrics, details = training_report.evaluate(scored, model, self._spec.evaluation.parts)
+        return {
+            "eval_type": model.task.kind,
+            "split_name": held_out,
+            "sample_rows": self._counts[held_out],
+            "metrics": [{"metric_name": name, "value": value} for name, value in metrics.items()],
+            "details": details,
+        }
+
+
+def train(run: Run) -> dict:
+    """Do a training request's work, and return its report, which is also the payload of its COMPLETED event."""
+    spec = TrainingSpec.from_request(run.request, run.service.limits)
+    with scratch_folder(run.folder.spark) as scratch:
+        training = _Training(run, spec, EntityTables(run.service.catalog, [spec], scratch))
+        return training.finish(dict(boost_together(training.fitter.courses)))
+
+
+def _finishing_jobs(prepared: Mapping[Run, _Training]) -> Iterator[Callable[[], object]]:
+    """Boost for all, and give each run's remaining work as soon as its own models are there."""
+    places = [(run, position) for run, training in prepared.items() for position in range(len(training.fitter.courses))]
+    outcomes: dict[Run, dict[int, Outcome]] = {run: {} for run in prepared}
+
+    def if_ready(run: Run) -> list[Callable[[], object]]:
+        is_ready = len(outcomes[run]) == len(prepared[run].fitter.courses)
+        return [partial(run.complete, partial(prepared[run].finish, outcomes[run]))] if is_ready else []
+
+    for run in prepared:
+        yield from if_ready(run)
+    for number, outcome in boost_together([prepared[run].fitter.courses[position] for run, position in places]):
+        run, position = places[number]
+        outcomes[run][position] = outcome
+        yield from if_ready(run)
+
+
+def train_together(service: Service, specs: Mapping[Run, TrainingSpec], at_once: int) -> None:
+    """Take accepted runs to their endings. Equal reads are done once, and all models share their boosting passes."""
+    spark, prepared = service.workspace.spark, {}
+
+    def prepare(run: Run) -> None:
+        run.restart_clock()
+        if training := run.attempt(partial(_Training, run, specs[run], tables)):
+            prepared[run] = training
+
+    with scratch_folder(spark) as scratch:
+        tables = EntityTables(service.catalog, specs.values(), scratch)
+        side_by_side(spark, (partial(prepare, run) for run in specs), at_once)
+        side_by_side(spark, _finishing_jobs(prepared), at_once)

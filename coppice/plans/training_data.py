@@ -1,6 +1,9 @@
 """The data steps of a training job: one labelled row per entity, its split, its treatments and its class balance."""
 
-from collections.abc import Mapping
+import threading
+import uuid
+from collections import defaultdict
+from collections.abc import Hashable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -8,13 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from coppice.errors import require
-from coppice.functions.columns import finite, holds, is_finite
+from coppice.errors import JobError, require
+from coppice.functions.columns import finite, named
 from coppice.models.binning import PART
 from coppice.models.model import FEATURES, with_features
 from coppice.operators import oversampling, sampling
 from coppice.operators.entities import REPEATED_ENTITIES_WARNING, SOURCE_ROWS, first_per_entity, label_code
-from coppice.operators.selection import with_row_keys
+from coppice.operators.selection import project, with_row_keys
 from coppice.operators.splitting import (
     SPLIT,
     SPLIT_NAMES,
@@ -26,69 +29,105 @@ from coppice.operators.splitting import (
     split_number,
 )
 from coppice.operators.treatments import Preprocessor, Treatment, fit_preprocessor
-from coppice.plans.reading import EVENT_TIME, LOAD_ORDER
+from coppice.plans.reading import EVENT_TIME, LOAD_ORDER, Read
 from coppice.plans.run import Run
 from coppice.plans.settings import ENTITY, LABEL
 from coppice.plans.training_spec import TrainingSpec
 from coppice.session import checkpoint
+from coppice.sources.catalog import Catalog
 from coppice.sources.location import Location
 
-# Vectors are dense and reports list every feature, so one-hot encoding may not widen a model without bound.
-MAX_MODEL_FEATURES = 4_096
+BAD_LABELS = "DATA_QUERY_FAILED", "target: some labels are null or unknown"
+
+
+class EntityTables:
+    """One row per entity for some requests. Those that take the same rows share one scan, for all their columns.
+
+    The rows are kept as Parquet, so that the later steps that need only keys or labels don't read the features.
+    """
+
+    def __init__(self, catalog: Catalog, specs: Iterable[TrainingSpec], scratch: Location):
+        self._catalog, self._scratch = catalog, scratch
+        self._wanted: dict[Hashable, set[str]] = defaultdict(set)
+        for spec in specs:
+            self._wanted[self._key(spec)].update(spec.sources.values())
+        self._locks = {key: threading.Lock() for key in self._wanted}
+        self._tables: dict[Hashable, DataFrame] = {}
+
+    def new_folder(self) -> Location:
+        return self._scratch / uuid.uuid4().hex
+
+    def of(self, spec: TrainingSpec) -> DataFrame:
+        """The request's columns, ``source_rows``, and ``event_time`` if it splits by time."""
+        key = self._key(spec)
+        with self._locks[key]:
+            if key not in self._tables:
+                self._tables[key] = self.new_folder().save(self._read(spec, self._wanted[key]))
+        added = [ENTITY, SOURCE_ROWS, *([EVENT_TIME] if spec.splitting.by_time else [])]
+        return project(self._tables[key], {**spec.sources, **dict(zip(added, added))})
+
+    def _can_share(self, spec: TrainingSpec) -> bool:
+        """Whether an entity's first row is the same whichever columns are read."""
+        is_one_table = isinstance(spec.read, Read) and not spec.read.relations
+        return is_one_table and self._catalog.order(spec.read.tables[0].name).load_order is not None
+
+    def _key(self, spec: TrainingSpec) -> Hashable:
+        sample = spec.sampling.percent and (spec.sampling.percent, spec.sampling.seed)
+        columns = None if self._can_share(spec) else frozenset(spec.sources.values())
+        return spec.read, spec.sources.get(ENTITY), spec.splitting.by_time, sample, columns
+
+    def _read(self, spec: TrainingSpec, wanted: set[str]) -> DataFrame:
+        if self._can_share(spec):
+            # A column that doesn't exist must fail only the requests that name it.
+            wanted = wanted.intersection(spec.read.joined(self._catalog, list(wanted)).columns)
+        sources = {name: name for name in sorted(wanted)}
+        if ENTITY in spec.sources:
+            rows = spec.read.rows(self._catalog, sources | {ENTITY: spec.sources[ENTITY]}, spec.splitting.by_time)
+            rows = first_per_entity(rows, ENTITY, LOAD_ORDER)
+        else:
+            rows = spec.read.rows(self._catalog, sources, spec.splitting.by_time)
+            rows = with_row_keys(rows, LOAD_ORDER, ENTITY).withColumn(SOURCE_ROWS, F.lit(1))
+        if spec.sampling.percent:
+            # This tests only the entity key, so Spark applies it before the shuffle.
+            rows = sampling.sample_percent(rows, ENTITY, spec.sampling.percent, spec.sampling.seed)
+        return rows.drop(LOAD_ORDER)
 
 
 def _smallest_class_quotas(entities: DataFrame, spec: TrainingSpec) -> Mapping[str, int]:
     known = entities.where(label_code(entities.schema[LABEL], spec.class_labels).isNotNull())
-    sizes = oversampling.class_sizes(known.select(F.col(LABEL).cast("string")), LABEL)
+    sizes = oversampling.class_sizes(known.select(F.col(LABEL).cast("string")), LABEL, spec.limits.max_classes)
     require(sizes, "the query returns no labelled rows", "EMPTY_DATASET")
     return dict.fromkeys(sizes, min(sizes.values()))
 
 
-def _within_limits(entities: DataFrame, spec: TrainingSpec) -> DataFrame:
-    asked = spec.sampling
-    if asked.limit:
-        entities = sampling.sample_at_most(entities, ENTITY, asked.limit, asked.seed)
+def encoded_label(label: T.StructField, class_labels: Sequence[str]) -> Column:
+    """A class code or, without classes, a finite number; null for a label that is neither."""
+    return label_code(label, class_labels) if class_labels else finite(named(label.name).try_cast("double"))
+
+
+def load_entities(run: Run, spec: TrainingSpec, tables: EntityTables) -> DataFrame:
+    """The request's entities within its quotas and limit, with encoded labels. A single bad label fails the job."""
+    asked, entities = spec.sampling, tables.of(spec)
     if asked.undersample:
         quotas = asked.quotas or _smallest_class_quotas(entities, spec)
         entities = sampling.apply_class_quotas(entities, ENTITY, LABEL, quotas, asked.seed)
-    return entities
-
 
-def _encoded_label(entities: DataFrame, spec: TrainingSpec) -> Column:
-    """A class code or a finite number, and null for a label that is neither. Clustering has no use for one."""
-    if spec.task.classifies:
-        return label_code(entities.schema[LABEL], spec.class_labels)
-    return finite(F.col(LABEL).try_cast("double")) if LABEL in spec.sources else F.lit(0.0)
-
-
-def _with_checked_labels(run: Run, spec: TrainingSpec, entities: DataFrame) -> DataFrame:
-    label, quotas = _encoded_label(entities, spec), spec.sampling.quotas or {}
-    class_sizes = (F.count_if(sampling.is_class(entities.schema[LABEL], name)) for name in quotas)
-    count, labelled, *sizes = entities.agg(F.count("*"), F.count(label), *class_sizes).first()
+    label = encoded_label(entities.schema[LABEL], spec.class_labels) if LABEL in spec.sources else F.lit(0.0)
+    class_sizes = (F.count_if(sampling.is_class(entities.schema[LABEL], name)) for name in asked.quotas or ())
+    summary = entities.agg(F.count("*"), F.count(label), F.bool_or(F.col(SOURCE_ROWS) > 1), *class_sizes)
+    count, labelled, has_repeats, *sizes = summary.first()
     require(count, "the query returns no rows", "EMPTY_DATASET")
-    require(labelled == count, "target: some labels are null or unknown", "DATA_QUERY_FAILED")
-    for position, (quota, size) in enumerate(zip(quotas.values(), sizes), start=1):
+    if labelled < count:
+        raise JobError(*BAD_LABELS)
+    if has_repeats:
+        run.warn(REPEATED_ENTITIES_WARNING)
+    for position, (quota, size) in enumerate(zip((asked.quotas or {}).values(), sizes), start=1):
         if sampling.misses_quota(quota, size):
             run.warn(f"class_amounts: entry {position} asks for {quota} rows, but its class has {size}")
-    return entities.withColumn(LABEL, label)
 
-
-def load_entities(run: Run, spec: TrainingSpec, scratch: Location) -> DataFrame:
-    """Read the source once, keep one row per entity, sample, and encode the label. A single bad label fails the job."""
-    rows = spec.read.rows(run.service.catalog, spec.sources, with_time=spec.splitting.by_time)
-    if ENTITY in spec.sources:
-        rows = first_per_entity(rows, ENTITY, LOAD_ORDER)
-    else:
-        rows = with_row_keys(rows, LOAD_ORDER, ENTITY).withColumn(SOURCE_ROWS, F.lit(1))
-    if spec.sampling.percent:
-        # This tests only the entity key, so Spark applies it before the shuffle.
-        rows = sampling.sample_percent(rows, ENTITY, spec.sampling.percent, spec.sampling.seed)
-
-    # As Parquet, the later steps that need only keys or labels don't read the features.
-    entities = (scratch / "entities").save(rows.drop(LOAD_ORDER))
-    if not entities.where(F.col(SOURCE_ROWS) > 1).isEmpty():
-        run.warn(REPEATED_ENTITIES_WARNING)
-    return _with_checked_labels(run, spec, _within_limits(entities, spec))
+    if asked.limit and asked.limit < count:
+        entities = sampling.sample_at_most(entities, ENTITY, asked.limit, asked.seed)
+    return entities.withColumn(LABEL, label)
 
 
 def split_entities(entities: DataFrame, spec: TrainingSpec) -> tuple[DataFrame, dict[str, int]]:
@@ -104,7 +143,7 @@ def split_entities(entities: DataFrame, spec: TrainingSpec) -> tuple[DataFrame,
     return split, counts
 
 
-def fit_treatments(split: DataFrame, spec: TrainingSpec) -> Preprocessor | None:
+def fit_treatments(split: DataFrame, spec: TrainingSpec, scratch: Location) -> Preprocessor | None:
     """The features' treatments, fitted on the train split alone; None if all features pass through."""
     code, treatments = "FEATURE_ENGINEERING_FAILED", dict(spec.treatments)
     for name, treatment in treatments.items():
@@ -116,30 +155,39 @@ def fit_treatments(split: DataFrame, spec: TrainingSpec) -> Preprocessor | None:
             treatments[name] = replace(treatment, fill=True, scale=scale)
     if set(treatments.values()) == {Treatment()}:
         return None
-    preprocessor = fit_preprocessor(split.where(F.col(SPLIT) == TRAIN), treatments)
+    preprocessor = fit_preprocessor(split.where(F.col(SPLIT) == TRAIN), treatments, scratch)
     width = sum(feature.category_count or 1 for feature in preprocessor.features)
-    require(width <= MAX_MODEL_FEATURES, f"features: encode to more than {MAX_MODEL_FEATURES} values", code)
+    require(width <= spec.limits.max_features, f"features: encode to more than {spec.limits.max_features} values", code)
     return preprocessor
 
 
-def _oversampled(train: DataFrame, spec: TrainingSpec, width: int) -> DataFrame:
+def _as_points(train: DataFrame, width: int) -> DataFrame:
+    """Each row's ``values``, and as the ``vector`` to search by the same with means where they aren't finite."""
+    means = train.agg(*(F.avg(finite(F.col(FEATURES)[position])) for position in range(width))).first()
+    fills = F.lit([mean or 0.0 for mean in means]).cast("array<float>")
+    filled = F.zip_with(FEATURES, fills, lambda value, mean: F.coalesce(finite(value), mean))
+    vectors = filled.cast("array<double>").alias("vector"), F.col(FEATURES).cast("array<double>").alias("values")
+    return train.select(F.col(ENTITY).alias("id"), LABEL, *vectors)
+
+
+def _oversampled(run: Run, train: DataFrame, spec: TrainingSpec, width: int) -> DataFrame:
     """The copies or synthetic rows that balance the train split, each with an ``entity`` key of its own."""
-    method = spec.sampling.oversample_method
-    amounts = spec.sampling.targets or {}
-    seed = spec.sampling.seed
+    method, amounts, seed = spec.sampling.oversample_method, spec.sampling.targets or {}, spec.sampling.seed
     require(amounts.keys() <= set(spec.class_labels), "class_amounts: names an unknown class")
     targets = {spec.class_labels.index(label): amount for label, amount in amounts.items()}
     if method not in oversampling.SYNTHETIC_METHODS:
-        copies = oversampling.oversample_at_random(train, ENTITY, LABEL, targets, seed).where("copy_no > 0")
-        return copies.select(F.xxhash64(ENTITY, "copy_no").alias(ENTITY), LABEL, FEATURES)
+        copies = oversampling.oversample_at_random(train, ENTITY, LABEL, targets, seed, spec.limits.max_classes)
+        return checkpoint(copies.where("copy_no > 0").select(F.xxhash64(ENTITY, "copy_no"), LABEL, FEATURES))
 
-    complete = train.where(F.forall(FEATURES, lambda value: holds(is_finite(value))))
-    points = complete.select(F.col(ENTITY).alias("id"), LABEL, F.col(FEATURES).cast("array<double>").alias("vector"))
-    added = [train.select(ENTITY, LABEL, FEATURES).limit(0)]
-    for code, amount in oversampling.shortfalls(oversampling.class_sizes(train, LABEL), targets).items():
+    lacking = oversampling.shortfalls(oversampling.class_sizes(train, LABEL, spec.limits.max_classes), targets)
+    points, parts = checkpoint(_as_points(train, width)), [train.select(ENTITY, LABEL, FEATURES).limit(0)]
+    for code, amount in lacking.items():
         made = oversampling.synthesize(points, code, amount, method, width, seed)
-        added.append(made.select(F.xxhash64("base_id", "copy_no"), F.lit(code), F.col("features").cast("array<float>")))
-    return reduce(DataFrame.union, added)
+        parts.append(made.select(F.xxhash64("base_id", "copy_no"), F.lit(code), F.col("features").cast("array<float>")))
+    added = checkpoint(reduce(DataFrame.union, parts))
+    if (count := added.count()) < sum(lacking.values()):
+        run.warn(f"class_balance: made {count} of {sum(lacking.values())} rows, as a class has no usable neighbours")
+    return added
 
 
 @dataclass(frozen=True)
@@ -167,7 +215,7 @@ class Examples:
         return self.real.where(F.col(PART) == 0)
 
 
-def learning_examples(split: DataFrame, spec: TrainingSpec, preprocessor: Preprocessor | None) -> Examples:
+def learning_examples(run: Run, split: DataFrame, spec: TrainingSpec, preprocessor: Preprocessor | None) -> Examples:
     """What a learner gets. Oversampling comes after the split, so no made-up row is ever evaluated."""
     vectors = with_features(split.where(F.col(SPLIT).isin(TRAIN, VALIDATION)), spec.features, preprocessor)
     # Keys of any type become hashes, like those that added rows get.
@@ -175,4 +223,5 @@ def learning_examples(split: DataFrame, spec: TrainingSpec, preprocessor: Prepro
     examples = Examples(preprocessor.output_names if preprocessor else spec.features, real)
     if not spec.sampling.oversample_method:
         return examples
-    return replace(examples, added=checkpoint(_oversampled(examples.real_train, spec, examples.width)))
+    added = _oversampled(run, examples.real_train, spec, examples.width)
+    return replace(examples, added=added.toDF(ENTITY, LABEL, FEATURES))

@@ -3,30 +3,34 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from coppice.errors import require
 from coppice.functions.draws import DEFAULT_SEED
+from coppice.models.losses import LOSS_SETTINGS
 from coppice.models.mllib import MllibParams
 from coppice.models.params import BoostingParams
-from coppice.models.tasks import BINARY, CLUSTERING, MULTICLASS, OBJECTIVES, Task
+from coppice.models.tasks import BINARY, CLUSTERING, MULTICLASS, Task
 from coppice.models.tuning import TRIALS_AT_ONCE, Budget, Domain
 from coppice.operators.entities import labels_in_code_order
-from coppice.operators.oversampling import MAX_CLASSES
 from coppice.operators.splitting import Ratios
 from coppice.operators.treatments import Treatment
+from coppice.plans.pivot import PivotRead
 from coppice.plans.query_text import reads_of
 from coppice.plans.reading import DeclaredColumn, Read
-from coppice.plans.settings import ENTITY, LABEL, declared_features, positive_code_of, setting
-from coppice.protocol.training_rules import ALGORITHM_CATEGORIES, BOOSTED_ALGORITHMS, DEFAULT_RATIOS, QUOTA_STRATEGIES
+from coppice.plans.settings import ENTITY, LABEL, Limits, Storage, declared_features, positive_code_of, setting
+from coppice.protocol.training_rules import (
+    ALGORITHM_ALIASES,
+    ALGORITHM_CATEGORIES,
+    BOOSTED_ALGORITHMS,
+    DEFAULT_RATIOS,
+    QUOTA_STRATEGIES,
+)
 from coppice.protocol.triage import Request
 
 DEFAULT_MAX_ROUNDS = 1000
 DEFAULT_FOLDS = 5
 
-# Other names under which requests ask for boosted trees.
-ALGORITHM_ALIASES = {"xgboost": "boosted_trees", "xgboost_reg": "boosted_trees_reg"}
-
 # The optional parts of a training report, and whether each is included unless the request says otherwise.
 REPORT_PARTS = {
     "roc_curve": False,
@@ -36,12 +40,12 @@ REPORT_PARTS = {
 }
 
 # Hyper-parameters that describe the task or the report rather than the learner.
-_TASK_SETTINGS = ("objective", "num_class", "eval_metric")
+_TASK_SETTINGS = ("objective", "num_class", "eval_metric", *LOSS_SETTINGS)
 
 
 @dataclass(frozen=True)
 class Sampling:
-    """Which entities are used, and how their classes are balanced.
+    """Which of the query's entities are used: ``percent`` of them, then any quotas, then at most ``limit``.
 
     ``quotas`` cap classes by their raw label, and undersampling without them evens all classes to the smallest.
     ``targets`` are the sizes that oversampling grows classes to, by default that of the largest.
@@ -114,21 +118,26 @@ class Tuning:
 
 @dataclass(frozen=True)
 class Evaluation:
-    """The ``metrics`` to report after each boosting round, and the optional ``parts`` of the final report."""
+    """The metrics to report after each boosting round, and the optional ``parts`` of the final report.
+
+    The AUC takes a ranking of all rows, so each round gets it only if ``realtime_metrics`` asks for it.
+    """
 
     primary_metric: str | None
-    metrics: frozenset[str]
+    round_metrics: frozenset[str]
     parts: frozenset[str]
 
     @classmethod
     def from_request(cls, section: Mapping) -> Evaluation:
         primary = setting(section, "primary_metric", "").strip().lower()
-        others = setting(section, "additional_metrics", []) + setting(section, "realtime_metrics", [])
-        require(all(isinstance(name, str) and name.strip() for name in others), "evaluation: metric names must be text")
+        additional, realtime = setting(section, "additional_metrics", []), setting(section, "realtime_metrics", [])
+        are_text = all(isinstance(name, str) and name.strip() for name in additional + realtime)
+        require(are_text, "evaluation: metric names must be text")
+        additional, realtime = ({name.strip().lower() for name in names} for names in (additional, realtime))
         switches = setting(section, "artifacts", {})
         return cls(
             primary_metric=primary or None,
-            metrics=frozenset(["loss", primary, *(name.strip().lower() for name in others)]),
+            round_metrics=frozenset(({"loss", primary, *additional} - {"auc"}) | realtime),
             parts=frozenset(name for name, default in REPORT_PARTS.items() if setting(switches, name, default)),
         )
 
@@ -140,24 +149,23 @@ def _algorithm_key(algorithm: Mapping) -> str:
     return key
 
 
-def _class_labels(target: Mapping, hyper_params: Mapping) -> tuple[str, ...]:
+def _class_labels(target: Mapping, hyper_params: Mapping, max_classes: int) -> tuple[str, ...]:
     """The class labels in code order; without a mapping the labels are the codes themselves."""
     if target.get("task_type") not in (BINARY, MULTICLASS):
         return ()
     labels = labels_in_code_order(setting(target, "label_mapping", {}))
     count = 2 if target["task_type"] == BINARY else setting(hyper_params, "num_class", len(labels))
-    require(2 <= count <= MAX_CLASSES, f"target: must have 2 to {MAX_CLASSES} classes")
+    require(2 <= count <= max_classes, f"target: must have 2 to {max_classes} classes")
     require(len(labels) in (0, count), "target.label_mapping: doesn't fit the class count")
     return labels or tuple(str(code) for code in range(count))
 
 
-def _learner_params(body: Mapping, algorithm: str, task: Task, splitting: Splitting) -> BoostingParams | MllibParams:
+def _learner_params(body: Mapping, algorithm: str, splitting: Splitting) -> BoostingParams | MllibParams:
     given = body["algorithm"]["hyper_params"]
     own = {name: value for name, value in given.items() if name not in _TASK_SETTINGS}
     if algorithm not in BOOSTED_ALGORITHMS:
         require(not splitting.folds, "data_split.cross_validation: is offered for boosted trees")
         return MllibParams(algorithm, own, splitting.seed)
-    require(given.get("objective") in (None, OBJECTIVES[task.kind]), "algorithm.hyper_params.objective: unsupported")
     patience = setting(body, "resource_limits", {}).get("early_stopping_patience")
     params = BoostingParams(seed=splitting.seed).updated(own).updated({"early_stopping_rounds": patience})
     require(not params.early_stopping_rounds or splitting.ratios.validation, "early stopping needs a validation split")
@@ -171,32 +179,41 @@ def _declared_columns(body: Mapping, target: Mapping) -> dict[str, DeclaredColum
     return columns | {role: DeclaredColumn.from_request(column) for role, column in roles.items() if column}
 
 
-def _read_and_sampling(request: Request, columns: Mapping[str, DeclaredColumn]) -> tuple[Read, Sampling]:
-    query = request.body["data_query"]
-    require(query["mode"] == "DIRECT_QUERY", "data_query.mode: pivot the series into a table first")
+def _direct_read(request: Request, columns: Mapping[str, DeclaredColumn], sampling: Sampling) -> Read:
     whole = Read.of_tables(request.body)
-    branches = reads_of(query["query"]["sql"], whole, list(columns.values()), request.parameters)
-    sampling = Sampling.from_request(setting(request.body, "data_sampling", {}))
-    if branches[0].limit is not None:
-        # A caller who limits the query has applied the sample's size there already.
-        sampling = replace(sampling, percent=None, limit=None)
+    branches = reads_of(request.body["data_query"]["query"]["sql"], whole, list(columns.values()), request.parameters)
     if not sampling.quotas:
         require(len(branches) == 1, "query.sql: UNION ALL needs class amounts")
-        return branches[0], sampling
+        return branches[0]
 
     # The per-class branches say the same as the quotas, so one scan with those quotas stands for them all.
     for branch in branches:
         selects_class = [(test.column, test.operator) for test in branch.filters] == [(columns[LABEL].source, "=")]
         require(selects_class and branch.limit, "query.sql: each branch must select and limit exactly one class")
-    return whole, sampling
+    return whole
+
+
+def _input(
+    request: Request, target: Mapping, sampling: Sampling
+) -> tuple[Read | PivotRead, dict[str, str], dict[str, Mapping]]:
+    """What the request reads, the source of each of the job's columns, and the declaration behind each feature."""
+    body = request.body
+    features = {feature["result_column"]: feature for feature in body["features"]}
+    if body["data_query"]["mode"] == "DIRECT_QUERY":
+        columns = _declared_columns(body, target)
+        sources = {name: column.source for name, column in columns.items()}
+        return _direct_read(request, columns, sampling), sources, features
+    pivot = PivotRead.from_request(body, body["data_query"], "feature_query", target)
+    names = [*pivot.layout.names, ENTITY, *([LABEL] if target else [])]
+    return pivot, dict(zip(names, names)), {name: features[cell[0]] for name, cell in pivot.layout.cells.items()}
 
 
 @dataclass(frozen=True)
 class TrainingSpec:
-    """``sources`` maps the job's column names to source columns; ``storage`` is a bucket and a prefix in it."""
+    """``sources`` maps the job's column names to source columns."""
 
     identity: Mapping[str, str]
-    read: Read
+    read: Read | PivotRead
     sources: Mapping[str, str]
     feature_ids: Mapping[str, str]
     treatments: Mapping[str, Treatment]
@@ -210,7 +227,8 @@ class TrainingSpec:
     splitting: Splitting
     tuning: Tuning | None
     evaluation: Evaluation
-    storage: tuple[str, str]
+    storage: Storage
+    limits: Limits
     time_limit_seconds: int | None
 
     @property
@@ -222,24 +240,26 @@ class TrainingSpec:
         return isinstance(self.params, BoostingParams)
 
     @classmethod
-    def from_request(cls, request: Request) -> TrainingSpec:
-        body = request.body
+    def from_request(cls, request: Request, limits: Limits = Limits()) -> TrainingSpec:
+        body, hyper_params = request.body, request.body["algorithm"]["hyper_params"]
         algorithm = _algorithm_key(body["algorithm"])
         target = {} if algorithm == "kmeans" else body["target"]
-        labels = _class_labels(target, body["algorithm"]["hyper_params"])
+        labels = _class_labels(target, hyper_params, limits.max_classes)
         task = Task(target.get("task_type", CLUSTERING), len(labels))
-        columns = _declared_columns(body, target)
-        read, sampling = _read_and_sampling(request, columns)
+        if algorithm in BOOSTED_ALGORITHMS:
+            task = task.with_objective(hyper_params.get("objective"), hyper_params)
+        sampling = Sampling.from_request(setting(body, "data_sampling", {}))
+        read, sources, features = _input(request, target, sampling)
+        require(len(features) <= limits.max_features, f"features: must be at most {limits.max_features}")
         splitting = Splitting.from_request(setting(body, "data_split", {}))
 
-        features = {feature["result_column"]: feature for feature in body["features"]}
         default_treatment = setting(body, "feature_engineering", {})
-        limits = setting(body, "resource_limits", {})
+        resources = setting(body, "resource_limits", {})
         search = setting(body, "tuning", {}).get("auto_config")
         return cls(
             identity={name: body[name] for name in ("model_id", "version_id", "tenant_id")},
             read=read,
-            sources={name: column.source for name, column in columns.items()},
+            sources=sources,
             feature_ids={name: feature["feature_id"] for name, feature in features.items()},
             treatments={
                 name: Treatment.resolve(default_treatment, setting(feature, "treatment", {}))
@@ -249,12 +269,13 @@ class TrainingSpec:
             class_labels=labels,
             positive_code=positive_code_of(labels, target.get("positive_label_value")) if task.kind == BINARY else 1,
             algorithm=algorithm,
-            params=_learner_params(body, algorithm, task, splitting),
-            max_rounds=setting(limits, "max_epochs", DEFAULT_MAX_ROUNDS),
+            params=_learner_params(body, algorithm, splitting),
+            max_rounds=setting(resources, "max_epochs", DEFAULT_MAX_ROUNDS),
             sampling=sampling,
             splitting=splitting,
             tuning=Tuning.from_request(search, algorithm in BOOSTED_ALGORITHMS) if search else None,
             evaluation=Evaluation.from_request(setting(body, "evaluation", {})),
-            storage=(body["storage_context"]["bucket"], body["storage_context"]["prefix"]),
-            time_limit_seconds=limits.get("max_training_time_seconds"),
+            storage=Storage(body["storage_context"]["bucket"], body["storage_context"]["prefix"]),
+            limits=limits,
+            time_limit_seconds=resources.get("max_training_time_seconds"),
         )

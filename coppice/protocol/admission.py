@@ -7,14 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coppice.errors import INVALID_PAYLOAD, UNSUPPORTED_PROTOCOL_VERSION
-from coppice.events.lifecycle import is_training
+from coppice.events.lifecycle import RUN_KEY, is_training
 from coppice.events.writing import failure_events
 from coppice.functions.json_values import DOCUMENT, Json, with_document
 from coppice.operators.skew import salted_join
 from coppice.protocol.rules import Rule, first_broken, parsed_requests
 from coppice.session import checkpoint
 
-RUN_KEY = ("op_type", "op_id")
 BREAKS_PROTOCOL = ": breaks the protocol"
 
 # The identity fields of each kind of request; the first is the run's id.

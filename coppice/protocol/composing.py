@@ -1,14 +1,18 @@
-"""Write protocol requests from Python. Columns are given as ``name`` or ``alias.name`` and keep their names."""
+"""Write protocol requests from Python. Columns are given as ``name`` or ``alias.name``, with an optional ``AS``."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 
+from coppice.artifacts.admission import NO_FILES
 from coppice.events.public_log import PROTOCOL_VERSION
+from coppice.models.registry import REGISTRY_STORAGE
 from coppice.operators.joins import Relation
 from coppice.operators.selection import Filter, Value
 from coppice.protocol.training_rules import TASKS_BY_CATEGORY
 
 _PRIMARY_ALIAS = "t0"
+_MANIFEST_MEMBERS = ("model_id", "version_id", "algorithm_key", "storage", "model_artifacts")
 _PARAMETER_TYPES = {str: "String", int: "Int64", float: "Float64"}
 
 
@@ -17,8 +21,10 @@ def _with_alias(column: str) -> str:
 
 
 def _column(column: str) -> dict:
-    alias, name = _with_alias(column).split(".")
-    return {"origin": {"table_alias": alias, "column_name": name, "column_type": "Auto"}, "result_column": name}
+    source, _, result = _with_alias(column).partition(" AS ")
+    alias, name = source.split(".")
+    origin = {"table_alias": alias, "column_name": name, "column_type": "Auto"}
+    return {"origin": origin, "result_column": result or name}
 
 
 def _features(columns: Sequence[str], treatments: Mapping[str, Mapping] | None = None) -> list[dict]:
@@ -33,8 +39,16 @@ def _category(task_type: str) -> str:
     return next(category for category, tasks in TASKS_BY_CATEGORY.items() if task_type in tasks)
 
 
-def _storage(model_id: str, version_id: str) -> dict:
-    return {"type": "shared_fs", "bucket": "models", "prefix": f"{model_id}/{version_id}/"}
+def registered(model_id: str, version_id: str, storage: tuple[str, str] = REGISTRY_STORAGE) -> dict:
+    """What stands in for a manifest when a request scores with a model of the registry."""
+    bucket, prefix = storage
+    return {
+        "model_id": model_id,
+        "version_id": version_id,
+        "algorithm_key": "boosted_trees",
+        "storage": {"type": "registry", "bucket": bucket, "prefix": prefix},
+        "model_artifacts": NO_FILES,
+    }
 
 
 @dataclass(frozen=True)
@@ -71,7 +85,9 @@ class Source:
         datasource = {"type": "HIVE", "host": "catalog.invalid", "port": 9083, "database_name": self.database}
         return {"datasource": datasource, "tables": tables, "relations": relations}
 
-    def _select(self, columns: Sequence[str], filters: Sequence[Filter], limit: int | None, params: dict) -> str:
+    def _select(
+        self, columns: Sequence[str], filters: Sequence[Filter], limit: int | None, params: dict, table_no: int = 0
+    ) -> str:
         def bind(value: Value) -> str:
             params[name := f"p{len(params)}"] = str(value)
             return f"{{{name}:{_PARAMETER_TYPES[type(value)]}}}"
@@ -81,8 +97,8 @@ class Source:
             return f"{_with_alias(test.column)} {test.operator} {f'({values})' if test.operator == 'IN' else values}"
 
         clauses = {
-            "SELECT": ", ".join(_with_alias(column) for column in (self.entity, *columns)),
-            "FROM": f"{self.database}.{self.tables[0]} {_PRIMARY_ALIAS}",
+            "SELECT": ", ".join(_with_alias(column) for column in columns),
+            "FROM": f"{self.database}.{self.tables[table_no]} t{table_no}",
             "WHERE": " AND ".join(map(term, filters)),
             "LIMIT": limit,
         }
@@ -90,12 +106,18 @@ class Source:
 
     def query(self, columns: Sequence[str]) -> dict:
         params = {}
-        return {"sql": self._select(columns, self.filters, self.limit, params), "params": params}
+        return {"sql": self._select([self.entity, *columns], self.filters, self.limit, params), "params": params}
+
+    def series_query(self, columns: Sequence[str], filters: Sequence[Filter]) -> dict:
+        """A query of the last table alone, whose key has the entity's name."""
+        params, table_no = {}, len(self.tables) - 1
+        key = f"t{table_no}.{self.entity.rpartition('.')[2]}"
+        return {"sql": self._select([key, *columns], filters, None, params, table_no), "params": params}
 
     def quota_query(self, columns: Sequence[str], target: str, quotas: Mapping[Value, int]) -> dict:
         params = {}
         branches = [
-            self._select(columns, [*self.filters, Filter(target, "=", (label,))], amount, params)
+            self._select([self.entity, *columns], [*self.filters, Filter(target, "=", (label,))], amount, params)
             for label, amount in quotas.items()
         ]
         return {"sql": " UNION ALL ".join(f"({branch})" for branch in branches), "params": params}
@@ -111,6 +133,41 @@ class Target:
     positive_label: str | int | None = None
 
 
+@dataclass(frozen=True)
+class Pivot:
+    """Makes a request read a window of the time series in its source's last table; see ``coppice.plans.pivot``.
+
+    ``filters`` choose the readings of the features, and ``target_filters`` those of the target.
+    """
+
+    time: str
+    start: date
+    granularity: str
+    periods: int
+    series: str | None = None
+    series_values: Sequence[str] = ()
+    aggregation: str = "SUM"
+    filters: Sequence[Filter] = ()
+    target_filters: Sequence[Filter] = ()
+    target_aggregation: str = "SUM"
+    target_periods: int = 1
+
+    def members(self, source: Source, features: Sequence[str], feature_query: str) -> dict:
+        copied = ("granularity", "periods", "aggregation", "target_aggregation", "target_periods")
+        keys = [self.time, self.series] if self.series else [self.time]
+        return {
+            "entity_sampling_query": source.query([]),
+            feature_query: source.series_query([*keys, *features], self.filters),
+            "timeseries_pivot": {
+                "time_column": _column(self.time),
+                "series_column": self.series and _column(self.series),
+                "series_values": list(self.series_values),
+                "start": self.start.isoformat(),
+                **{name: getattr(self, name) for name in copied},
+            },
+        }
+
+
 def training_request(
     job_id: str,
     version: tuple[str, str],
@@ -122,6 +179,7 @@ def training_request(
     algorithm: str | None = None,
     quotas: Mapping[Value, int] | None = None,
     treatments: Mapping[str, Mapping] | None = None,
+    pivot: Pivot | None = None,
     tenant_id: str = "default",
     **sections: Mapping,
 ) -> dict:
@@ -150,8 +208,15 @@ def training_request(
             "entity_key": _column(source.entity),
             "query": source.quota_query(columns, target.column, quotas) if quotas else source.query(columns),
         },
-        "storage_context": _storage(*version),
+        "storage_context": {"type": "nas", "bucket": "models", "prefix": f"{'/'.join(version)}/"},
     }
+    if pivot:
+        request["data_query"] = {
+            "mode": "TIMESERIES_PIVOT",
+            "entity_key": _column(source.entity),
+            "target_query": source.series_query([pivot.time, *columns[len(features) :]], pivot.target_filters),
+            **pivot.members(source, features, "feature_query"),
+        }
     if target:
         request["target"] = {
             **_column(target.column),
@@ -168,20 +233,20 @@ def training_request(
 
 def scoring_request(
     execution_id: str,
-    version: tuple[str, str],
+    manifest: Mapping,
     task_type: str,
     source: Source,
     features: Sequence[str],
     table: str,
     *,
-    files: Sequence[Mapping] = (),
+    pivot: Pivot | None = None,
     result_filter: Mapping | None = None,
     tenant_id: str = "default",
     **extensions: object,
 ) -> dict:
-    """A request to score with ``version = (model id, version id)`` into the result table ``table``.
+    """A request to score into the result table ``table``.
 
-    ``files``, from the manifest in a training report, pins the model's files to their sizes and hashes.
+    ``manifest`` is the ``artifact_manifest`` of a training report, which pins the model's files, or ``registered()``.
     ``extensions`` may hold a ``decision_threshold`` and ``explanation`` options.
     """
     scope = source.scope()
@@ -191,19 +256,15 @@ def scoring_request(
         "task_id": execution_id,
         "tenant_id": tenant_id,
         "model": {
-            "model_id": version[0],
-            "version_id": version[1],
+            **{name: manifest[name] for name in _MANIFEST_MEMBERS},
             "task_type": task_type,
             "algorithm_category": _category(task_type),
-            "algorithm_key": "published",
-            "storage": _storage(*version),
-            "model_artifacts": {"model_weights": {"required_for_inference": True, "alternatives": [{"files": files}]}},
         },
         "input": {
             **scope,
             "features": _features(features),
             "entity_key": _column(source.entity),
-            "query": source.query(features),
+            **(pivot.members(source, features, "query") if pivot else {"query": source.query(features)}),
         },
         "output": {"datasource": scope["datasource"], "table_name": table, "result_filter": result_filter},
         "extensions": extensions,

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from coppice.artifacts.manifests import BAD_SEGMENT
+from coppice.artifacts.stores import BAD_SEGMENT
 from coppice.functions.columns import holds, is_distinct
 from coppice.functions.json_values import Json
 from coppice.operators.joins import JOIN_TYPES

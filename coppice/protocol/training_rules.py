@@ -26,6 +26,8 @@ ALGORITHM_CATEGORIES = {
     "kmeans": "CLUSTERING",
 }
 BOOSTED_ALGORITHMS = ("boosted_trees", "boosted_trees_reg")
+# Other names under which requests ask for boosted trees.
+ALGORITHM_ALIASES = {"xgboost": "boosted_trees", "xgboost_reg": "boosted_trees_reg"}
 
 # The values that the protocol allows for class balancing, splitting and tuning.
 QUOTA_STRATEGIES = ("UNDERSAMPLE", "CUSTOM_AMOUNT")
@@ -115,7 +117,14 @@ def sampling_rules(request: Json) -> list[Rule]:
     ]
 
 
-def tuning_rules(request: Json) -> list[Rule]:
+def runs_as_boosted(request: Json) -> Column:
+    """Whether a job would take the algorithm key for boosted trees, in any case and under any alias."""
+    return F.lower(request["algorithm.algorithm_key"].string).isin(*BOOSTED_ALGORITHMS, *ALGORITHM_ALIASES)
+
+
+def tuning_rules(request: Json, is_boosted: Column | None = None) -> list[Rule]:
+    """The catalogue's rules apply where ``is_boosted`` holds, by default to the protocol's own keys for boosting."""
+    is_boosted = request["algorithm.algorithm_key"].is_one_of(BOOSTED_ALGORITHMS) if is_boosted is None else is_boosted
     mode, auto = request["tuning.mode"], request["tuning.auto_config"]
     sampler = auto["sampler.type"]
     budget = auto["budget"]
@@ -144,7 +153,7 @@ def tuning_rules(request: Json) -> list[Rule]:
         Rule("budget", budget["max_trials"].field, budget["max_trials"].integer >= 1),
         *(optional_count("budget", budget[name]) for name in ("patience", "parallelism")),
         Rule("space", space.field, space.member_count > 0),
-        *only_if(request["algorithm.algorithm_key"].is_one_of(BOOSTED_ALGORITHMS), boosted),
+        *only_if(is_boosted, boosted),
     ]
     return [
         Rule(

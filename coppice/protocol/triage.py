@@ -98,7 +98,7 @@ def _training_rules(request: Json) -> list[Rule]:
         *only_if(has_target, [Rule("target", "target.display_name", request["target.display_name"].is_text)]),
         *training.sampling_rules(request),
         *only_if(training.has_quotas(request), training.quota_rules(request)),
-        *only_if(~request["tuning"].absent, training.tuning_rules(request)),
+        *only_if(~request["tuning"].absent, training.tuning_rules(request, training.runs_as_boosted(request))),
         *only_if(request["tuning.mode"].string == "AUTO", _search_detail_rules(request["tuning.auto_config"])),
     ]
 
@@ -164,15 +164,15 @@ class Request:
     op_type: str
     op_id: str
     digest: str | None
-    body: dict
-    parameters: Parameters
+    body: dict | None = None
+    parameters: Parameters | None = None
     refusal: JobError | None = None
 
     @classmethod
     def from_triage(cls, row: Mapping | Row) -> "Request":
         identity = row["op_type"], row["op_id"], row["digest"]
         if row["code"]:
-            return cls(*identity, {}, {}, JobError(row["code"], row["field"] + BREAKS_PROTOCOL))
+            return cls(*identity, refusal=JobError(row["code"], row["field"] + BREAKS_PROTOCOL))
         return cls(*identity, json.loads(row["payload"]), parameter_values(row["parameters"] or ()))
 
 

@@ -2,15 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coppice.artifacts import files, manifests
+from coppice.artifacts import admission, files, manifests
+from coppice.artifacts.stores import FolderStore, Store, TableStore
 from coppice.session import output_folder
 from coppice.sources.catalog import read_table
 from coppice.sources.location import Location
 
 
-def _store(spark: SparkSession, data_dir: str, store_dir: str | None) -> DataFrame:
+def _store(spark: SparkSession, data_dir: str, store_dir: str | None) -> Store:
     """The file store: a folder of files if one is given, else the table of stored files."""
-    return files.folder_store(Location(spark, store_dir)) if store_dir else read_table(spark, data_dir, "stored_files")
+    if store_dir:
+        return FolderStore(Location(spark, store_dir))
+    return TableStore(read_table(spark, data_dir, "stored_files"))
+
+
+def admit_models_job(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Whether a scoring run may load each bundle: READY with its weight file, or the error code that would end it."""
+    return admission.admit_models(read_table(spark, data_dir, "bundles"), _store(spark, data_dir, store_dir))
 
 
 def verify_artifacts(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -26,10 +34,11 @@ def build_manifest(
     """The files of every staged export. Whole exports get one of the ``manifests``, the others a row in ``failed``."""
     folder = output_folder(spark, output_dir)
     store = _store(spark, data_dir, store_dir)
-    staged = files.export_files(store)
-    (folder / "manifests").save(files.export_manifests(staged))
-    (folder / "failed").save(files.failed_exports(staged, store))
-    return staged.drop("file_count")
+    staged = store.listing(files.STAGING)
+    exported = files.export_files(staged, store)
+    (folder / "manifests").save(files.export_manifests(exported))
+    (folder / "failed").save(files.failed_exports(exported, staged))
+    return exported.drop("file_count")
 
 
 def check_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

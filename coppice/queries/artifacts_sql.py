@@ -79,3 +79,29 @@ SELECT bundle_id, property_name, last({string("", "member")} ORDER BY position)
 FROM members
 WHERE NOT regexp_matches(lower(property_name), '^runtime_storage_path$|access|credential|key|password|secret|token')
 GROUP BY bundle_id, property_name HAVING property_value IS NOT NULL"""
+
+ADMISSIONS = rf"""
+WITH {_NESTING},
+malformed AS (
+    SELECT bundle_id FROM ({MANIFEST_VERDICTS}) WHERE len([name FOR name IN problems IF name != 'path']) > 0
+    UNION SELECT bundle_id FROM (SELECT bundle_id, storage_prefix || file.path AS location FROM files)
+        QUALIFY count(*) OVER (PARTITION BY bundle_id, location) > 1 OR location IS NULL
+            OR regexp_matches(location, '[:\\]') OR list_has_any(string_split(location, '/'), ['', '.', '..'])),
+chosen AS (
+    SELECT bundle_id, artifact_no, alternative_no,
+        [f.path FOR f IN choice.files IF ends_with(lower(f.path), '.' || choice.format)] AS mains
+    FROM choices WHERE part.name = 'model_weights' AND choice.format IN ('onnx', 'ubj') AND len(mains) = 1
+    QUALIFY row_number() OVER (PARTITION BY bundle_id ORDER BY choice.format) = 1),
+faults AS (
+    SELECT bundle_id, file.path AS faulty, if(content IS NULL, 'NOT_FOUND', 'CORRUPTED') AS fault
+    FROM files JOIN chosen USING (bundle_id, artifact_no, alternative_no)
+    LEFT JOIN stored_files ON file_path = storage_prefix || file.path
+    WHERE (octet_length(content) = file.size AND 'sha256:' || sha256(content) = lower(file.hash)) IS NOT TRUE
+    QUALIFY row_number() OVER (PARTITION BY bundle_id ORDER BY file_no) = 1)
+SELECT bundle_id, CASE
+        WHEN bundle_id IN (FROM malformed) THEN 'INVALID_PAYLOAD'
+        WHEN mains IS NULL OR len([a FOR a IN artifacts IF a.required AND a.name != 'model_weights']) > 0
+            THEN 'MODEL_FORMAT_UNSUPPORTED'
+        ELSE coalesce('MODEL_ARTIFACT_' || fault, 'READY') END AS outcome,
+    if(outcome IN ('INVALID_PAYLOAD', 'MODEL_FORMAT_UNSUPPORTED'), NULL, coalesce(faulty, mains[1])) AS path
+FROM bundles LEFT JOIN chosen USING (bundle_id) LEFT JOIN faults USING (bundle_id)"""

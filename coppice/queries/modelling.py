@@ -14,7 +14,7 @@ from coppice.models.booster import Boosted, Fit
 from coppice.models.boosting import boost
 from coppice.models.bundle import publish_model
 from coppice.models.checkpoints import load_checkpoint, save_checkpoint
-from coppice.models.folds import fit_folds
+from coppice.models.folds import fold_fits
 from coppice.models.mllib import MllibParams, fit_with_mllib
 from coppice.models.model import FEATURES, Model, with_features
 from coppice.models.params import BoostingParams
@@ -137,7 +137,7 @@ def cross_validate(spark: SparkSession, data_dir: str, output_dir: str | None =
     folder = output_folder(spark, output_dir)
     folded = assign_folds(churn_entities(spark, data_dir), "entity_id", folds)
     params = BoostingParams(5, max_depth=3, learning_rate=0.3)
-    fitted = fit_folds(with_features(folded, MEASURES), "entity_id", _CHURN, len(MEASURES), folds, params)
+    fitted = boost(*fold_fits(with_features(folded, MEASURES), "entity_id", _CHURN, len(MEASURES), folds, params))
     models = [_churn_model(boosted, f"fold-{fold}") for fold, boosted in enumerate(fitted)]
     own_model = F.lit([model.ref for model in models])[F.col("fold_no")]
     predicted = predict(folded.withColumns({"model_ref": own_model, "label_code": F.col("label")}), models)
@@ -158,7 +158,8 @@ def _fit_mllib(
     examples = with_features(train, features, preprocessor)
     learner = fit_with_mllib(examples, "entity_id", task, len(features), params)
     labels = CHURN_LABELS if task == _CHURN else ()
-    return Model(task, tuple(features), learner, labels, preprocessor=preprocessor, model_id=params.algorithm)
+    names = {"model_id": params.algorithm, "algorithm_key": params.algorithm}
+    return Model(task, tuple(features), learner, labels, preprocessor=preprocessor, **names)
 
 
 def _forest(rows: DataFrame, task: Task, algorithm: str, output_dir: str | None) -> DataFrame:

@@ -1,29 +1,41 @@
 """Score and explain source rows with published models."""
 
 import json
+from dataclasses import replace
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coppice.events.lifecycle import SCORING
+from coppice.events.lifecycle import SCORING, ending
 from coppice.functions.columns import text_array
+from coppice.functions.json_values import Json, with_document
+from coppice.models.bundle import publish_model
+from coppice.models.model import Model
 from coppice.models.registry import Registry, gain_importance
 from coppice.models.results import RunOptions
-from coppice.models.runs import INPUT_KEY, local_runs, with_input_counts
+from coppice.models.runs import INPUT_KEY, local_runs, with_input_counts, with_row_counts
 from coppice.models.scoring import APPROXIMATE, EXACT, explain, label_of
 from coppice.operators.selection import Filter
 from coppice.operators.skew import spread
+from coppice.plans.current_scores import CurrentScores
 from coppice.plans.execution import run_request
 from coppice.plans.recovery import resume_scoring_runs
-from coppice.plans.service import Service
-from coppice.protocol.composing import Source, scoring_request
+from coppice.plans.run_queue import work_off_runs
+from coppice.plans.scoring_sets import APPEND, START
+from coppice.plans.service import Service, folder_name
+from coppice.plans.side_by_side import side_by_side
+from coppice.protocol.composing import Source, registered, scoring_request
 from coppice.queries.tables import RESULT_TABLE, SOURCE, local_service, source_rows
 from coppice.session import output_folder
 from coppice.sources import schemas
 from coppice.sources.catalog import read_table, stream_table
+from coppice.sources.sinks import AppendTable
 from coppice.streaming.runner import catch_up
 from coppice.streaming.scoring import append_scores
 
+_PUBLISHED = "execution_id string, model_ref string, manifest string, positive_code int"
+
 
 def run_scoring_request(service: Service, request: dict) -> DataFrame:
     """Run a scoring request and return the rows that it appended to its result table."""
@@ -34,11 +46,10 @@ def run_scoring_request(service: Service, request: dict) -> DataFrame:
 def _score(service: Service, execution_id: str, model_ref: str, *filters: Filter, **options) -> DataFrame:
     """Score the filtered source with a registered model, on behalf of the model's tenant."""
     model = service.registry.versions.where(F.col("model_ref") == model_ref).first()
-    version = (model.model_id, model.version_id)
     source = Source([SOURCE], "entity_id", filters)
     request = scoring_request(
         execution_id,
-        version,
+        registered(model.model_id, model.version_id),
         model.task_type,
         source,
         model.feature_names,
@@ -112,6 +123,77 @@ def resume_scoring_runs_job(spark: SparkSession, data_dir: str, output_dir: str
     return added.select("execution_id", "entity_id", model_ref, "pred_label", "pred_probability", "pred_value")
 
 
+def _after_receipt(moment: str) -> Column:
+    return F.col("received_ms") + {START: 300_000, APPEND: 600_000}[moment]
+
+
+def scoring_queue_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run all local runs anew, as if each started five minutes after its receipt and were scored five minutes later.
+
+    Per run: the types of its events in order, its error code, and the rows that it counted and appended.
+    """
+    service, read_runs = local_service(spark, data_dir, output_dir), partial(read_table, spark, data_dir, "runs")
+    work_off_runs(service, read_runs, source_rows(spark, data_dir), RESULT_TABLE, clock=_after_receipt)
+    per_type = service.events.read().groupBy("op_id", "event_type")
+    firsts = per_type.agg(F.min("event_id").alias("event_id"), F.min_by("payload", "event_id").alias("payload"))
+    runs = firsts.groupBy("op_id").agg(
+        F.sort_array(F.collect_list(F.struct("event_id", "event_type")))["event_type"].alias("event_types"),
+        ending("payload")["payload"].alias("payload"),
+    )
+    reported = Json()["error_code"].string.alias("error_code"), Json()["total_rows"].integer.alias("total_rows")
+    outcomes = with_document(runs, "payload").select("op_id", "event_types", *reported)
+    return with_row_counts(outcomes, service.results(RESULT_TABLE).read(), "result_rows")
+
+
+def publish_models_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish each registered model as files, and score the whole source by a request that has only its manifest.
+
+    Per model: the manifest, the rows scored, and the mean probability of each class or the mean value.
+    """
+    with_registry = local_service(spark, data_dir, output_dir)
+    service = replace(with_registry, registry=None)
+    published = AppendTable(service.workspace / "published", _PUBLISHED, "json")
+
+    def publish_and_score(model: Model) -> None:
+        run_id = folder_name(model.ref)
+        manifest = publish_model(model, service.model_folder("models", run_id), run_id)
+        inputs = manifest["task_type"], Source([SOURCE], "entity_id"), manifest["input_names"]
+        request = scoring_request(run_id, manifest, *inputs, RESULT_TABLE, tenant_id=manifest["tenant_id"])
+        run_scoring_request(service, request)
+        values = run_id, model.ref, json.dumps(manifest), manifest["positive_code"]
+        published.append_record(dict(zip(published.schema.names, values)), run_id)
+
+    side_by_side(spark, (partial(publish_and_score, model) for model in with_registry.registry))
+    scores = F.expr(
+        """CASE WHEN pred_probability IS NOT NULL THEN array(1 - pred_probability, pred_probability)
+                ELSE coalesce(from_json(pred_probabilities, 'array<double>'), array(pred_value)) END"""
+    )
+    means = (
+        service.results(RESULT_TABLE)
+        .read()
+        .select("execution_id", F.posexplode(scores).alias("position", "score"))
+        .groupBy("execution_id", "position")
+        .agg(F.count("*").alias("rows"), F.avg("score").alias("mean"))
+        .groupBy("execution_id")
+        .agg(F.max("rows").alias("rows"), F.sort_array(F.collect_list(F.struct("position", "mean"))).alias("means"))
+    )
+    return published.read().join(means, "execution_id").selectExpr(
+        "model_ref",
+        "manifest",
+        "rows AS scored_rows",
+        "IF(positive_code = 0, reverse(means.mean), means.mean) AS mean_scores",
+    )
+
+
+def current_scores_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each entity's newest score per tenant and model, from completed runs only.
+
+    With the same ``output_dir``, a later call takes in just the runs that have completed since.
+    """
+    results, events = (read_table(spark, data_dir, name) for name in (RESULT_TABLE, "run_events"))
+    return CurrentScores(output_folder(spark, output_dir)).update(results, events)
+
+
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of every published model, ranked by their share of its split gain."""
     registry = Registry.in_folder(spark, data_dir)

@@ -1,6 +1,6 @@
 """DuckDB statements of the scoring jobs' results."""
 
-from coppice.queries.shared_sql import DUE_ROWS, LOCAL_RUNS, MODELS, scored
+from coppice.queries.shared_sql import DUE_ROWS, EVENTS, LOCAL_RUNS, MODELS, scored
 
 CHURN_SCORES = f"""
 WITH RECURSIVE {scored("model_ref = 'churn-v3'")}
@@ -50,3 +50,32 @@ FROM (
     SELECT row_id, unnest(feature_names) AS feature_name, 2 * positive_code - 1 AS sign, base_margins[1] AS base
     FROM feature_rows JOIN scored USING (row_id))
 LEFT JOIN credits USING (row_id, feature_name)"""
+
+QUEUED_RUN_OUTCOMES = f"""
+WITH RECURSIVE {DUE_ROWS},
+judged AS (
+    SELECT op_id, least(deadline_ms, received_ms + 1000::BIGINT * limit_seconds) - received_ms AS due_after,
+        (SELECT count(*) FROM inputs WHERE inputs.op_id = r.op_id) AS counted,
+        CASE WHEN cancel_ms - received_ms <= 300000 THEN 'cancelled early' WHEN due_after <= 300000 THEN 'late early'
+            WHEN counted = 0 THEN 'empty' WHEN cancel_ms - received_ms <= 600000 THEN 'cancelled'
+            WHEN due_after <= 600000 THEN 'late' ELSE 'done' END AS fate
+    FROM local_runs r)
+SELECT op_id,
+    ['ACCEPTED'] || if(fate IN ('cancelled', 'late', 'done'), ['STARTED', 'PROGRESS'], [])
+        || [CASE WHEN fate = 'done' THEN 'COMPLETED' WHEN fate LIKE 'cancelled%' THEN 'CANCELLED' ELSE 'FAILED' END]
+        AS event_types,
+    CASE WHEN fate = 'empty' THEN 'EMPTY_INPUT' WHEN fate LIKE 'late%' THEN 'EXECUTION_TIMEOUT' END AS error_code,
+    if(fate LIKE '%early', NULL, counted) AS total_rows,
+    (SELECT count(*) FROM due WHERE due.op_id = judged.op_id AND fate = 'done') AS result_rows
+FROM judged"""
+
+NEWEST_SCORES = f"""
+WITH {EVENTS}
+SELECT tenant_id, model_id, entity_id, version_id, execution_id, inferred_at, pred_label, pred_probability,
+    pred_probabilities, pred_value
+FROM predictions
+WHERE entity_id != '' AND execution_id IN (SELECT op_id FROM endings WHERE event_type = 'COMPLETED')
+QUALIFY row_number() OVER (
+    PARTITION BY tenant_id, model_id, entity_id
+    ORDER BY inferred_at DESC, execution_id DESC, version_id DESC, pred_label DESC, pred_probability DESC,
+        pred_probabilities DESC, pred_value DESC) = 1"""

@@ -16,7 +16,7 @@ from coppice.sources.schemas import FEATURES
 
 SOURCE = "feature_rows"
 RESULT_TABLE = "predictions"
-TABLE_ORDERS = {SOURCE: TableOrder(load_order="row_id", event_time="observed_at")}
+TABLE_ORDERS = {SOURCE: TableOrder("row_id", event_time="observed_at"), "meter_readings": TableOrder("reading_id")}
 
 MEASURES = FEATURES[:16]
 COORDINATES = FEATURES[:8]
@@ -53,7 +53,8 @@ def has_coordinates() -> Column:
 
 
 def local_service(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> Service:
-    """A service whose requests read the tables in ``data_dir``, and the model registry if there is one."""
+    """A service whose requests read the tables in ``data_dir``, its registry if it has one, and models at any path."""
     has_models = (Location(spark, data_dir) / "model_nodes.parquet").exists()
     registry = Registry.in_folder(spark, data_dir) if has_models else None
-    return Service(FolderCatalog(spark, data_dir, TABLE_ORDERS), output_folder(spark, output_dir), registry)
+    catalog = FolderCatalog(spark, data_dir, TABLE_ORDERS)
+    return Service(catalog, output_folder(spark, output_dir), registry, model_roots=["/"])

@@ -4,24 +4,30 @@ import json
 import sys
 from collections.abc import Sequence
 from dataclasses import replace
+from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.events.lifecycle import TRAINING
-from coppice.functions.columns import text_array
+from coppice.functions.columns import feature_vector, text_array
+from coppice.models.bundle import TREES
 from coppice.models.tasks import BINARY, MULTICLASS, REGRESSION
+from coppice.operators.joins import Relation
 from coppice.operators.selection import Filter
 from coppice.operators.splitting import SPLIT
 from coppice.plans.execution import run_request
+from coppice.plans.pivot import PivotRead
 from coppice.plans.service import Service
+from coppice.plans.settings import ENTITY
+from coppice.plans.side_by_side import side_by_side
 from coppice.plans.training import scored_entities
-from coppice.protocol.composing import Source, Target, scoring_request, training_request
+from coppice.protocol.composing import Pivot, Source, Target, scoring_request, training_request
 from coppice.queries.preparation import WITH_ACCOUNTS_AND_PRICES
 from coppice.queries.scoring import run_scoring_request
 from coppice.queries.tables import (
     CHURN_LABELS,
-    COORDINATES,
     MEASURES,
     RESULT_TABLE,
     SOURCE,
@@ -44,9 +50,14 @@ def _shallow_trees(rounds: int) -> dict:
     return {"n_estimators": rounds, "max_depth": 3, "learning_rate": 0.3}
 
 
+def _publish(service: Service, request: dict) -> dict:
+    """Run a training request, and return its model's manifest."""
+    return run_request(service, TRAINING, request["job_id"], json.dumps(request)).result()["artifact_manifest"]
+
+
 def _train(service: Service, request: dict) -> DataFrame:
-    run_request(service, TRAINING, request["job_id"], json.dumps(request)).result()
-    return scored_entities(service, request["job_id"]).withColumnRenamed("entity", "entity_id")
+    _publish(service, request)
+    return scored_entities(service, request["job_id"]).withColumnRenamed(ENTITY, "entity_id")
 
 
 def _with_probability_of(code: int, scored: DataFrame) -> DataFrame:
@@ -116,7 +127,7 @@ def train_oversampled_job(spark: SparkSession, data_dir: str, output_dir: str |
         "train-oversampled",
         ("fraud", "v3"),
         _source(Filter("fraud", "IN", (0, 1))),
-        COORDINATES,
+        MEASURES,
         Target("fraud", BINARY),
         _shallow_trees(10),
         data_sampling={"class_balance": {"strategy": "OVERSAMPLE_SMOTE", "oversample_config": {"method": "SMOTE"}}},
@@ -146,13 +157,102 @@ def train_publish_score_job(
 ) -> DataFrame:
     """Train and publish a churn model on earlier months, then score ``month`` from the published files alone."""
     service = local_service(spark, data_dir, output_dir)
-    _train(
-        service,
-        _churn_request("train-past", _source(Filter("stat_month", "<", (month,)), HAS_CHURN_LABEL), MEASURES, 10),
-    )
+    past = _source(Filter("stat_month", "<", (month,)), HAS_CHURN_LABEL)
+    manifest = _publish(service, _churn_request("train-past", past, MEASURES, 10))
     newest = _source(Filter("stat_month", "=", (month,)))
     request = scoring_request(
-        "train-then-score", ("churn", "v4"), BINARY, newest, MEASURES, RESULT_TABLE, decision_threshold=0.5
+        "train-then-score", manifest, BINARY, newest, MEASURES, RESULT_TABLE, decision_threshold=0.5
     )
     results = run_scoring_request(service, request)
     return results.select("entity_id", "pred_label", "pred_probability", "execution_id", "model_id", "version_id")
+
+
+def train_pivot_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Learn from five months of usage whether an account has a large data reading in June, then score a month later.
+
+    Per account: its split and label, and for both windows its monthly totals and the published model's probability.
+    """
+    service, amount = local_service(spark, data_dir, output_dir), "t1.amount"
+    with_readings = [Relation("t0", "t1", "LEFT", (("account_id", "account_id"),))]
+    source = Source(["accounts", "meter_readings"], "account_id", relations=with_readings)
+    is_finite = Filter(amount, "<=", (sys.float_info.max,))
+    window = Pivot(
+        "t1.read_at",
+        date(2025, 1, 1),
+        "MONTH",
+        periods=5,
+        series="t1.metric",
+        series_values=["data", "calls", "texts"],
+        filters=[Filter(amount, ">=", (0.0,)), is_finite],
+        target_filters=[Filter("t1.metric", "=", ("data",)), Filter(amount, ">=", (20.0,)), is_finite],
+        target_aggregation="ANY",
+    )
+    target, trees = Target(f"{amount} AS large_reading", BINARY), _shallow_trees(10)
+    training = training_request(
+        "train-pivot", ("usage", "v1"), source, [amount], target, trees, pivot=window, evaluation=_BINARY_REPORT
+    )
+    manifest, later = _publish(service, training), replace(window, start=date(2025, 2, 1))
+    scoring = scoring_request("score-pivot", manifest, BINARY, source, [amount], RESULT_TABLE, pivot=later)
+    next_scores = run_scoring_request(service, scoring).selectExpr(f"bigint(entity_id) AS {ENTITY}", "pred_probability")
+
+    def totals(start: date, name: str) -> DataFrame:
+        read = replace(PivotRead.from_request(scoring["input"], scoring["input"], "query"), start=start)
+        rows = read.rows(service.catalog, {column: column for column in (ENTITY, *read.layout.names)})
+        return rows.select(ENTITY, feature_vector(read.layout.names, "double").alias(name))
+
+    parts = totals(window.start, "features"), totals(later.start, "next_features"), next_scores
+    joined = reduce(lambda rows, part: rows.join(part, ENTITY), parts, scored_entities(service, "train-pivot"))
+    return joined.selectExpr(
+        f"{ENTITY} AS account_id",
+        SPLIT,
+        "label AS label_code",
+        "features",
+        "next_features",
+        "probabilities[1] AS probability",
+        "pred_probability AS next_probability",
+    )
+
+
+def boosting_parameters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The nodes of a churn model boosted from a given start, with limits on leaves and steps, and sampled features."""
+    settings = {
+        "n_estimators": 10,
+        "max_depth": 6,
+        "max_leaves": 24,
+        "grow_policy": "lossguide",
+        "base_score": 0.2,
+        "max_delta_step": 0.7,
+        "colsample_bylevel": 0.25,
+        "colsample_bynode": 0.75,
+    }
+    unsplit = {"train_ratio": 1, "validation_ratio": 0, "test_ratio": 0}
+    request = training_request(
+        "train-limited", ("churn", "limited"), _source(HAS_CHURN_LABEL), MEASURES, CHURN, settings, data_split=unsplit
+    )
+    storage = _publish(local_service(spark, data_dir, output_dir), request)["storage"]
+    split = ["feature_index", "split_value", "default_left", "left_node", "right_node"]
+    nodes = spark.read.parquet(f"{storage['bucket']}/{storage['prefix']}{TREES}")
+    return nodes.select("tree_no", "node_no", *split, "leaf_value", "cover")
+
+
+def boosting_objectives(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Train spend models for the median, the 0.9 quantile and Tweedie loss, and predict every entity with each."""
+    service, target = local_service(spark, data_dir, output_dir), Target("next_spend", REGRESSION)
+    source = _source(Filter("next_spend", ">=", (0.0,)), Filter("next_spend", "<=", (sys.float_info.max,)))
+    objectives = {
+        "median": {"objective": "reg:absoluteerror"},
+        "upper": {"objective": "reg:quantileerror", "quantile_alpha": 0.9},
+        "tweedie": {"objective": "reg:tweedie", "tweedie_variance_power": 1.5},
+    }
+    requests = (
+        training_request(name, ("spend", name), source, MEASURES, target, _shallow_trees(20) | settings)
+        for name, settings in objectives.items()
+    )
+    side_by_side(spark, (partial(_publish, service, request) for request in requests))
+    scored = (
+        scored_entities(service, name).withColumn("objective", F.lit(settings["objective"]))
+        for name, settings in objectives.items()
+    )
+    return reduce(DataFrame.union, scored).selectExpr(
+        "objective", f"{ENTITY} AS entity_id", SPLIT, "label AS next_spend", "margin AS prediction"
+    )

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coppice.errors import require
 from coppice.functions.columns import quoted
@@ -91,5 +92,10 @@ class SessionCatalog(Catalog):
     def forward_results(self, database: str, name: str, rows: DataFrame) -> None:
         """Append to the table of that name, if there is one, the rows of the runs that it doesn't hold yet."""
         if (table := self._find(database, name)) is not None:
-            new_rows = rows.join(table.select("execution_id").distinct(), "execution_id", "left_anti")
+            runs = rows.select("execution_id").distinct()
+            # The range of ids reaches the table's scan, and the join leaves only these runs for the shuffle.
+            lowest, highest = runs.agg(F.min("execution_id"), F.max("execution_id")).first()
+            near = table.where(F.col("execution_id").between(F.lit(lowest), F.lit(highest)))
+            held = near.join(runs, "execution_id", "left_semi").select("execution_id").distinct()
+            new_rows = rows if held.isEmpty() else rows.join(held, "execution_id", "left_anti")
             new_rows.select(*table.columns).write.insertInto(f"{quoted(database)}.{quoted(name)}")

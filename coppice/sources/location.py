@@ -9,11 +9,13 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
+from urllib.parse import quote
 
+import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -22,6 +24,13 @@ def strict_json(value: Any) -> str:
     return json.dumps(json.loads(json.dumps(value), parse_constant=lambda name: None))
 
 
+def task_file_system(uri: str) -> pafs.FileSystem:
+    """The folder at a ``Location``'s URI, for code in a task, where Hadoop's file systems are out of reach."""
+    scheme, _, rest = uri.partition(":")
+    system, path = pafs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
+    return pafs.SubTreeFileSystem(path, system)
+
+
 @dataclass(frozen=True)
 class Location:
     """A path together with the session whose Hadoop configuration resolves it."""
@@ -47,9 +56,32 @@ class Location:
         """The absolute path with its scheme."""
         return self._file_system.makeQualified(self._hadoop_path).toString()
 
+    @property
+    def address(self) -> str:
+        """The absolute path, with its scheme only if it isn't on the session's default file system."""
+        bare = Location(self.spark, self._file_system.makeQualified(self._hadoop_path).toUri().getPath())
+        return bare.path if bare.uri == self.uri else self.uri
+
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
+    def is_file(self) -> bool:
+        return self.exists() and self._file_system.getFileStatus(self._hadoop_path).isFile()
+
+    def size(self) -> int:
+        return self._file_system.getFileStatus(self._hadoop_path).getLen()
+
+    def sha256(self) -> str:
+        with closing(self._file_system.open(self._hadoop_path)) as stream:
+            return getattr(self.spark._jvm, "org.apache.commons.codec.digest.DigestUtils").sha256Hex(stream)
+
+    def files(self) -> list[str]:
+        """The relative paths of the files in this small folder and below, without the hidden ones."""
+        paths = []
+        for name in self.names():
+            paths += [name] if (self / name).is_file() else [f"{name}/{path}" for path in (self / name).files()]
+        return paths
+
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names in this folder that match a glob pattern, without the hidden ones."""
         matches = self._file_system.globStatus((self / pattern)._hadoop_path)
@@ -57,36 +89,40 @@ class Location:
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
     def read_bytes(self) -> bytes:
-        stream = self._file_system.open(self._hadoop_path)
-        try:
+        with closing(self._file_system.open(self._hadoop_path)) as stream:
             return bytes(stream.readAllBytes())
-        finally:
-            stream.close()
 
     def read_json(self) -> Any:
         return json.loads(self.read_bytes())
 
     def publish(self, write: Callable[[Location], object]) -> bool:
-        """Let ``write`` fill a hidden draft and rename it to this path. False if the path was already taken."""
+        """Let ``write`` fill a new hidden draft and rename it to this path. False if the path was already taken.
+
+        A draft that isn't published is removed.
+        """
         if self.exists():
             return False
         draft = Location(self.spark, self.uri.rpartition("/")[0]) / f"_draft-{uuid.uuid4().hex}"
-        write(draft)
-        if self.exists():
-            return False
-        if not self._file_system.rename(draft._hadoop_path, self._hadoop_path):
-            raise OSError(f"could not publish {self.path}")
-        return True
+        try:
+            write(draft)
+            if is_free := not self.exists():
+                draft.move_to(self)
+            return is_free
+        finally:
+            self._file_system.delete(draft._hadoop_path, True)
+
+    def move_to(self, target: Location) -> None:
+        """Publish this file or folder under a path that is still free."""
+        self._file_system.mkdirs(target._hadoop_path.getParent())
+        if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
+            raise OSError(f"could not publish {target.path}")
 
     def create(self, content: bytes) -> bool:
         """Publish a small file. False if it already exists."""
 
         def write(draft: Location) -> None:
-            stream = self._file_system.create(draft._hadoop_path, False)
-            try:
+            with closing(self._file_system.create(draft._hadoop_path, False)) as stream:
                 stream.write(content)
-            finally:
-                stream.close()
 
         return self.publish(write)
 

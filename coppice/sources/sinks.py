@@ -3,14 +3,14 @@
 Every write becomes one folder ``batch=<name>`` that appears atomically. A batch whose folder exists is skipped.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from coppice.functions.columns import quoted, same_keys
-from coppice.sources.location import Location
+from coppice.sources.location import Location, strict_json
 
 BATCH = "batch"
 _DELETED = "is_deleted"
@@ -48,10 +48,6 @@ class AppendTable:
     def batches(self, prefix: str = "") -> list[str]:
         return [name.removeprefix(f"{BATCH}=") for name in self.location.names(f"{BATCH}={prefix}*")]
 
-    def batches_before(self, batch: int | None) -> list[int]:
-        """The numbers of a stream's batches before the given one, or of all, in rising order."""
-        return sorted(number for number in map(int, self.batches()) if batch is None or number < batch)
-
     def append(self, rows: DataFrame, batch: int | str, before_commit: Callable[[], None] = lambda: None) -> DataFrame:
         """Add ``rows`` unless ``batch`` is there already, and return the rows that the table holds for it.
 
@@ -67,7 +63,12 @@ class AppendTable:
 
     def append_record(self, record: dict, batch: str, name: str = "record") -> bool:
         """Add one named row to a batch of a JSON table without a Spark job. False if it is there already."""
-        return (self.folder(batch) / f"{name}.json").create_json(record)
+        return self.append_records([record], batch, name)
+
+    def append_records(self, records: Iterable[dict], batch: str, name: str = "records") -> bool:
+        """Like ``append_record``, for a few rows in one file."""
+        lines = "".join(f"{strict_json(record)}\n" for record in records)
+        return (self.folder(batch) / f"{name}.json").create(lines.encode())
 
     def read_batches(self, batches: Sequence[int | str]) -> DataFrame:
         """The rows of some batches, with the name of each row's batch in the column ``batch``."""
@@ -87,8 +88,8 @@ class AppendTable:
 class UpsertTable:
     """A table with one row per key, kept as numbered batches of changes that are merged when it is read.
 
-    Every ``snapshot_every``-th batch holds the whole table, which bounds the number of batches that a read merges.
-    Once a later batch is committed, the batches before such a snapshot are no longer needed.
+    Batches are numbered from 0 without gaps. Every ``snapshot_every``-th holds the whole table, which bounds the number
+    that a read merges. Once a later batch is committed, the batches before such a snapshot are no longer needed.
     """
 
     def __init__(self, location: Location, schema: StructType | str, key: Sequence[str], snapshot_every: int = 32):
@@ -97,11 +98,14 @@ class UpsertTable:
         self._snapshot_every = snapshot_every
         self._changes = AppendTable(location, StructType(list(self.schema)).add(_DELETED, "boolean"))
 
+    def next_batch(self) -> int:
+        """The number after the last batch's, for a writer that isn't a stream."""
+        return max(map(int, self._changes.batches()), default=-1) + 1
+
     def _current_batches(self, before: int | None) -> list[int]:
-        """The newest snapshot and the batches of changes after it."""
-        numbers = self._changes.batches_before(before)
-        snapshot = max((number for number in numbers if number % self._snapshot_every == 0), default=0)
-        return [number for number in numbers if number >= snapshot]
+        """The newest snapshot and the batches of changes after it. Only without ``before`` is the table listed."""
+        last = (self.next_batch() if before is None else before) - 1
+        return list(range(last - last % self._snapshot_every, last + 1)) if last >= 0 else []
 
     def _merge(self, changes: DataFrame) -> DataFrame:
         values = [name for name in self._changes.schema.names if name not in self.key]
@@ -125,6 +129,13 @@ class UpsertTable:
         old, rows = self.read(batch), conform(rows, self.schema)
         self._write(rows.subtract(old), self._without(old, rows), batch)
 
+    def keys_changed_by(self, batch: int) -> DataFrame:
+        """The keys that a batch written by ``mirror`` added, changed or deleted."""
+        if batch % self._snapshot_every or not batch:
+            return self._changes.read([batch]).select(*self.key)
+        old, new = self.read(batch), self.read(batch + 1)
+        return old.subtract(new).union(new.subtract(old)).select(*self.key).distinct()
+
     def _without(self, old: DataFrame, new: DataFrame) -> DataFrame:
         return old.alias("old").join(new.alias("new"), same_keys("old", "new", self.key), "left_anti")
 

@@ -3,7 +3,8 @@
 Events may arrive arbitrarily late, and a late ending undoes what followed it, so no watermark can bound this state,
 and one run's share may be too large for one key of the state store. It is kept in two tables instead: a journal of
 the distinct typed events, and per run one *carried* event that stands for all its live events so far. Events that
-arrive in order continue from the carried event. Only a run that gets an earlier event is replayed from the journal.
+arrive in order continue from the carried event. Only a run that gets an earlier event is replayed, from just those
+batches of the journal that an index lists for it.
 """
 
 from collections.abc import Sequence
@@ -40,25 +41,30 @@ class RunHistory:
     def __init__(self, state: Location, events: DataFrame, newest: Sequence[str] = (), summed: Sequence[str] = ()):
         self._newest, self._summed = newest, summed
         self._journal = AppendTable(state / "journal", events.schema)
+        self._index = UpsertTable(state / "index", "op_id string, journal_batch bigint", ["op_id", "journal_batch"])
         self._carried = UpsertTable(state / "carried", events.select(*HEADER, *newest, *summed).schema, ["op_id"])
 
     def receive(self, events: DataFrame, batch: int, also_replay: DataFrame | None = None) -> Changes:
         """Record a micro-batch. ``also_replay`` names further runs, by ``op_id``, to go through from their start."""
         fresh = self._journal.append(unseen_rows(events, self._journal, batch, EVENT_KEY), batch)
-        earlier = self._journal.batches_before(batch)
-        if not earlier:
+        arrivals = fresh.groupBy("op_id").agg(F.min("event_id").alias("arrived_id"))
+        self._index.upsert(arrivals.withColumn("journal_batch", F.lit(batch)), batch)
+        if not batch:
             return Changes(live_events(fresh.withColumn(IS_CARRIED, F.lit(False))), None)
 
-        arrivals = fresh.groupBy("op_id").agg(F.min("event_id").alias("arrived_id"))
         carried = checkpoint(self._carried.read(batch, within=arrivals.select("op_id")).join(arrivals, "op_id"))
         replayed = carried.where(F.col("arrived_id") < F.col("event_id")).select("op_id")
         replayed = checkpoint(replayed if also_replay is None else replayed.union(also_replay).distinct())
-        if not replayed.isEmpty():
-            recorded = salted_join(self._journal.read(earlier), replayed, ["op_id"], "left_semi", spread_by="event_id")
-            fresh = fresh.unionByName(recorded)
+        if replays := not replayed.isEmpty():
+            fresh = fresh.unionByName(self._recorded(replayed, batch))
         resumed = carried.join(replayed, "op_id", "left_anti").drop("arrived_id").withColumn(IS_CARRIED, F.lit(True))
         both = fresh.withColumn(IS_CARRIED, F.lit(False)).unionByName(resumed, allowMissingColumns=True)
-        return Changes(live_events(checkpoint(both)), replayed)
+        return Changes(live_events(checkpoint(both)), replayed if replays else None)
+
+    def _recorded(self, runs: DataFrame, before: int) -> DataFrame:
+        holding = self._index.read(before, within=runs).select("journal_batch").distinct().collect()
+        events = self._journal.read(sorted(batch for (batch,) in holding))
+        return salted_join(events, runs, ["op_id"], "left_semi", spread_by="event_id")
 
     def carry(self, live: DataFrame, batch: int) -> DataFrame:
         """Condense the touched runs' live events, keep the result for later batches, and return it."""

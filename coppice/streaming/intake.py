@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from coppice.events.lifecycle import RUN_KEY
 from coppice.operators.skew import salted_join
-from coppice.protocol.admission import RUN_KEY, first_entries, refusal_events, with_envelope_refusal
+from coppice.protocol.admission import first_entries, refusal_events, with_envelope_refusal
 from coppice.session import checkpoint
 from coppice.sources import schemas
 from coppice.sources.location import Location

@@ -9,12 +9,21 @@ from pyspark.sql import functions as F
 
 from coppice.events import control, progress, public_log
 from coppice.events.lifecycle import EVENT_KEY, PROGRESS_FIELDS, ending, progress_fields, run_status, typed_events
+from coppice.functions.columns import holds
 from coppice.operators.skew import salted_join
 from coppice.session import checkpoint
 from coppice.sources.location import Location
 from coppice.sources.sinks import AppendTable, UpsertTable
 from coppice.streaming.history import IS_CARRIED, RunHistory
-from coppice.streaming.runner import FollowedTable, TableReader, for_each_batch, unseen_rows
+from coppice.streaming.runner import (
+    FollowedTable,
+    HighWater,
+    TableReader,
+    WatchedTable,
+    for_each_batch,
+    for_each_trigger,
+    unseen_rows,
+)
 
 PUBLIC_LOG = "event_id bigint, op_id string, seq_no bigint, ts_ms bigint, public_type string, envelope string"
 RUN_STATUS = (
@@ -98,36 +107,53 @@ def follow_progress(
 
 
 def follow_cancellations(events: DataFrame, read_runs: TableReader, folder: Location, state: Location) -> FollowedTable:
-    """Where each cancel marker takes effect. Runs are read anew per batch, and a new marker replays its run."""
+    """Where each cancel marker takes effect. Runs are read anew at every trigger; a changed marker replays its run."""
     table = UpsertTable(folder, CANCELLATIONS, ["op_id"])
     unknown = F.lit(None).cast("bigint")
     typed = typed_events(events).withColumn("stop_event_id", unknown)
     history = RunHistory(state, typed, ["stop_event_id"])
-    known_markers = UpsertTable(state / "markers", "op_id string, cancel_ms bigint", ["op_id"])
+    watched = WatchedTable(state / "markers", lambda: read_runs().select("op_id", "cancel_ms").dropna(), ["op_id"])
 
     def step(arrived: DataFrame, batch: int) -> None:
-        known_markers.mirror(read_runs().select("op_id", "cancel_ms").dropna(), batch)
-        markers = known_markers.read(batch + 1)
-        newly_marked = markers.subtract(known_markers.read(batch)).select("op_id")
+        changed, markers = watched.changed_keys(batch), watched.copy.read(batch + 1)
+        newly_marked = changed.join(markers, "op_id", "left_semi")
         changes = history.receive(arrived, batch, also_replay=newly_marked)
         marked = salted_join(changes.live, markers, ["op_id"], "inner", spread_by="event_id")
         condensed = history.carry(control.stop_at_cancel_marker(checkpoint(marked)), batch)
         affected = newly_marked.union(condensed.select("op_id")).distinct()
-        table.upsert(control.cancel_outcomes(affected, condensed), batch)
+        table.upsert(control.cancel_outcomes(affected, condensed), batch, replacing=changed)
 
-    return FollowedTable(table, for_each_batch(typed, state, step))
+    return FollowedTable(table, for_each_trigger(typed, state, step))
 
 
 def follow_timeouts(events: DataFrame, read_runs: TableReader, folder: Location, state: Location) -> FollowedTable:
-    """The runs that missed their deadline by the events' own clock. A timely ending clears a run, however late."""
-    table = UpsertTable(folder, TIMEOUTS, ["op_id"])
-    times = events.groupBy("op_id").agg(ending("ts_ms")["ts_ms"].alias("ended_ms"), F.max("ts_ms").alias("latest_ms"))
-    known_times = UpsertTable(state / "times", times.schema, ["op_id"])
+    """The runs that missed their deadline by the events' own clock. A timely ending clears a run, however late.
+
+    Runs are read anew at every trigger. A batch judges only those that have changed, those that get a terminal event,
+    and those whose deadline the clock has just passed.
+    """
 
-    def step(changed: DataFrame, batch: int) -> None:
-        # The state store commits only if the batch is read, even when an earlier attempt has written its rows.
-        known_times.upsert(checkpoint(changed), batch)
-        known = known_times.read(batch + 1)
-        table.mirror(control.timed_out_runs(read_runs(), known, known.agg(F.max("latest_ms")).first()[0]), batch)
+    def read_deadlines() -> DataFrame:
+        return read_runs().select("op_id", "op_type", control.due_ms().alias("due_ms")).dropna(subset=["due_ms"])
 
-    return FollowedTable(table, for_each_batch(times, state, step).outputMode("update"))
+    table = UpsertTable(folder, TIMEOUTS, ["op_id"])
+    deadlines = WatchedTable(state / "deadlines", read_deadlines, ["op_id"])
+    known_endings = UpsertTable(state / "endings", "op_id string, event_id bigint, ended_ms bigint", ["op_id"])
+    clock = HighWater(state / "clock")
+
+    def step(arrived: DataFrame, batch: int) -> None:
+        per_run = checkpoint(arrived.groupBy("op_id").agg(ending("ts_ms").alias("end"), F.max("ts_ms").alias("last")))
+        before, now = clock.after(batch - 1), clock.record(batch, per_run.agg(F.max("last")).first()[0])
+        ended = per_run.where("end IS NOT NULL").selectExpr("op_id", "end.event_id", "end.ts_ms AS ended_ms")
+        rivals = ended.union(known_endings.read(batch, within=ended.select("op_id")))
+        first = F.min(F.struct("event_id", "ended_ms")).alias("first")
+        known_endings.upsert(rivals.groupBy("op_id").agg(first).select("op_id", "first.*"), batch)
+
+        changed, due = deadlines.changed_keys(batch), F.col("due_ms")
+        passed = deadlines.copy.read(batch + 1).where((due <= F.lit(now)) & ~holds(due <= F.lit(before)))
+        affected = checkpoint(changed.union(ended.select("op_id")).union(passed.select("op_id")).distinct())
+        runs, end_times = (known.read(batch + 1, within=affected) for known in (deadlines.copy, known_endings))
+        table.upsert(control.timed_out_runs(runs, end_times, now), batch, replacing=affected)
+
+    headers = events.select(*EVENT_KEY, "ts_ms", "event_type")
+    return FollowedTable(table, for_each_trigger(headers, state, step))

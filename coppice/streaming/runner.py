@@ -1,5 +1,6 @@
 """What all streams share: saved progress, removal of repeats, and running until they have caught up."""
 
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -11,28 +12,95 @@ from coppice.session import checkpoint
 from coppice.sources.location import Location
 from coppice.sources.sinks import AppendTable, UpsertTable
 
+IDLE_INTERVAL = "30 seconds"
+
 TableReader = Callable[[], DataFrame]
+Step = Callable[[DataFrame, int], None]
 
 
-def for_each_batch(rows: DataFrame, state: Location, step: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+def for_each_batch(rows: DataFrame, state: Location, step: Step) -> DataStreamWriter:
     """A writer that saves its progress under ``state``. After a failure ``step`` gets the same batch again."""
     return rows.writeStream.foreachBatch(step).option("checkpointLocation", (state / "progress").path)
 
 
+def for_each_trigger(rows: DataFrame, state: Location, step: Step) -> DataStreamWriter:
+    """Like ``for_each_batch``, for a step that also reads a table: every trigger and catch-up runs it, rows or not.
+
+    Spark skips a trigger without new data, so a second source adds one row to each, which ``step`` doesn't get.
+    """
+    pulses = rows.sparkSession.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    both = rows.unionByName(pulses.selectExpr("value AS _pulse"), allowMissingColumns=True)
+    writer = for_each_batch(both, state, lambda found, batch: step(found.where("_pulse IS NULL").drop("_pulse"), batch))
+    return writer.trigger(processingTime=IDLE_INTERVAL)
+
+
+@dataclass(frozen=True)
+class HighWater:
+    """The greatest value of something up to each batch, in one small file per batch."""
+
+    folder: Location
+
+    def after(self, batch: int) -> int | None:
+        return (self.folder / f"{batch}.json").read_json() if batch >= 0 else None
+
+    def record(self, batch: int, value: int | None) -> int | None:
+        known = (found for found in (self.after(batch - 1), value) if found is not None)
+        (self.folder / f"{batch}.json").create_json(max(known, default=None))
+        return self.after(batch)
+
+    def batches_reaching(self, value: int, before: int) -> range:
+        """The earlier batches from the first that had ``value`` or more."""
+
+        def has_reached(batch: int) -> bool:
+            return (mark := self.after(batch)) is not None and mark >= value
+
+        return range(bisect_left(range(before), True, key=has_reached), before)
+
+
 def unseen_rows(arrived: DataFrame, table: AppendTable, batch: int, key: Sequence[str]) -> DataFrame:
     """The distinct rows of a micro-batch whose key is in no earlier batch of ``table``, however long ago that was.
 
     Unlike the stream operator ``dropDuplicates`` this merges copies before the shuffle and keeps no ever-growing state
-    on the executors. The first key column should rise over time, which lets the scan skip the table's older files.
+    on the executors. The first key column is an integer that should rise over time: batches from before the least one
+    that arrived are neither listed nor read.
     """
-    earlier = table.batches_before(batch)
-    if not earlier:
+    if not batch:
         return arrived.distinct()
-    distinct = checkpoint(arrived.distinct())
-    recent = table.read(earlier).where(F.col(key[0]) >= F.lit(distinct.agg(F.min(key[0])).first()[0]))
+    marks, distinct = HighWater(table.location / "_high_water"), checkpoint(arrived.distinct())
+    marks.record(batch - 1, table.read([batch - 1]).agg(F.max(key[0])).first()[0])
+    if (least := distinct.agg(F.min(key[0])).first()[0]) is None:
+        return distinct
+    recent = table.read(marks.batches_reaching(least, batch)).where(F.col(key[0]) >= least)
     return distinct.join(recent, list(key), "left_anti")
 
 
+class WatchedTable:
+    """A stream's copy of a table that others change, from which each batch learns which keys have changed."""
+
+    def __init__(self, folder: Location, read: TableReader, key: Sequence[str]):
+        self._read = read
+        self._sums = folder / "checksums"
+        self.copy = UpsertTable(folder / "copy", read().schema, key)
+
+    def changed_keys(self, batch: int) -> DataFrame:
+        """Bring the copy up to date. While a checksum of the rows stays the same, they aren't compared."""
+        rows, earlier = self._read(), self._sums / f"{batch - 1}.json"
+        if earlier.exists() and earlier.read_json() == (checksum := self._checksum(rows)):
+            self.copy.upsert(rows.limit(0), batch)
+        else:
+            checksum = None
+            self.copy.mirror(rows, batch)
+        changed = self.copy.keys_changed_by(batch)
+        if checksum is None or not changed.isEmpty():
+            checksum = self._checksum(self.copy.read(batch + 1))
+        (self._sums / f"{batch}.json").create_json(checksum)
+        return changed
+
+    @staticmethod
+    def _checksum(rows: DataFrame) -> str:
+        return str(rows.agg(F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(28,0)"))).first()[0])
+
+
 def catch_up(writer: DataStreamWriter) -> None:
     """Process everything that has arrived since the stream last ran, then stop."""
     writer.trigger(availableNow=True).start().awaitTermination()

@@ -10,12 +10,15 @@ from coppice.errors import JobError
 from coppice.models import binning, boosting
 from coppice.models.binning import build_training_set
 from coppice.models.booster import Boosted, Fit, RoundMetrics
-from coppice.models.boosting import boost
+from coppice.models.boosting import Course, boost, boost_together
 from coppice.models.checkpoints import load_checkpoint, save_checkpoint
+from coppice.models.edges import fit_cuts
+from coppice.models.losses import Gamma, Loss, QuantileError, Tweedie
 from coppice.models.params import BoostingParams
 from coppice.models.tasks import BINARY, MULTICLASS, REGRESSION, Task
 from coppice.models.trees import Ensemble
 from coppice.models.tuning import Budget, Domain, grid_points, random_points, search
+from coppice.session import ship_package
 from tests.helpers import auc, log_loss
 
 THREE_CLASSES = Task(MULTICLASS, 3)
@@ -101,12 +104,14 @@ def test_validation_labels_do_not_influence_the_trees(spark, values, classes, fi
 
 def test_narrow_passes_stored_margins_and_company_change_nothing(data, fitted, monkeypatch):
     monkeypatch.setattr(boosting, "HISTOGRAM_BYTES_PER_PASS", 6 * 16 * data.bins.slot_count)
+    monkeypatch.setattr(boosting, "ROUNDS_PER_STORE", 1)
     monkeypatch.setattr(boosting, "ROUNDS_PER_CHECKPOINT", 2)
     _, together = boost(data, [Fit(BoostingParams(2, max_depth=1)), Fit(PARAMS)])
     assert same_trees(together, fitted)
 
 
-def test_losing_the_cached_blocks_changes_nothing(spark, data, fitted):
+def test_losing_the_cached_blocks_changes_nothing(spark, data, fitted, monkeypatch):
+    monkeypatch.setattr(boosting, "ROUNDS_PER_STORE", 1)
     assert same_trees(boost(data, [Fit(PARAMS)], lambda *_: spark.catalog.clearCache())[0], fitted)
 
 
@@ -115,12 +120,119 @@ def test_a_set_that_fills_the_cluster_is_binned_in_place(spark, values, classes,
     assert same_trees(boost(training_set(spark, values, classes, THREE_CLASSES), [Fit(PARAMS)])[0], fitted)
 
 
-def test_a_small_set_fitted_in_one_task_gives_the_same_trees(data, fitted):
-    reported = []
-    (alone,) = boost(
-        data, [Fit(PARAMS)], lambda _, progress: reported.append(len(progress.history)), small_set_values=10**6
-    )
-    assert same_trees(alone, fitted) and reported == [1, 2, 3]
+def test_sets_that_share_their_passes_get_their_own_trees_and_errors(spark, values, classes, data, fitted):
+    def fail(model_no, progress):
+        raise KeyError(len(progress.history))
+
+    other, fits = training_set(spark, values[:, :3], classes, Task(REGRESSION)), [Fit(BoostingParams(7, max_depth=1))]
+    outcomes = dict(boost_together([Course(other, fits), Course(data, fits, fail), Course(data, [Fit(PARAMS)])]))
+    assert same_trees(*outcomes[0], *boost(other, fits)) and same_trees(*outcomes[2], fitted)
+    assert isinstance(outcomes[1], KeyError) and outcomes[1].args == (1,)
+
+
+def test_a_pass_walks_few_trees_however_many_are_grown(data, monkeypatch):
+    walked, sums = [], boosting._CachedBlocks.sums
+
+    def counting(blocks, passes):
+        walked.extend(len(step.recent) for work in passes.values() for step in work.steps)
+        return sums(blocks, passes)
+
+    monkeypatch.setattr(boosting._CachedBlocks, "sums", counting)
+    boost(data, [Fit(BoostingParams(16, max_depth=1))])
+    assert len(walked) == 17 and max(walked) < boosting.ROUNDS_PER_STORE * THREE_CLASSES.outputs
+
+
+def test_edges_come_from_all_rows_and_give_a_heavy_value_one_bin(spark):
+    features = [
+        "IF(id % 150000 = 7, 1, 0)",
+        "IF(id % 333 = 0, id / 333 - 4000.5, 0)",
+        "4000000 + id % 40 / 4",
+        "pow(id / 3000000, 4)",
+        "element_at(array(double('NaN'), double('inf'), NULL), int(id % 3) + 1)",
+        "IF(id % 2 = 0, 0D, -0D)",
+    ]
+    vector = f"CAST(array({', '.join(features)}) AS array<float>) AS feature_vector"
+    ship_package(spark)
+    rare, sparse, narrow, skewed, *empty = fit_cuts(spark.range(3_000_000).selectExpr(vector), len(features), 255)
+    assert rare.tolist() == [1] and narrow.tolist() == [4_000_000 + step / 4 for step in range(1, 40)]
+    assert len(sparse) > 240 and {0, 0.5} < set(sparse.tolist())
+    assert 240 < len(skewed) < 255 and np.diff(skewed.astype(float) ** 0.25, prepend=0, append=1).max() < 3 / 255
+    assert [cuts.tolist() for cuts in empty] == [[], []]
+
+
+@pytest.fixture(scope="module")
+def steps(spark):
+    """The train rows hold each of the values 0 to 3 four times, with the labels 0, 2, 20 and 30."""
+    values = np.arange(20, dtype=np.float32)[:, None] % 4
+    return training_set(spark, values, np.array([0, 2, 20, 30])[values[:, 0].astype(int)], Task(REGRESSION))
+
+
+@pytest.mark.parametrize(
+    ("settings", "expected"),
+    [
+        ({}, [0, 2, 20, 30]),
+        ({"max_leaves": 3}, [1, 1, 20, 30]),
+        ({"max_leaves": 1}, [13, 13, 13, 13]),
+        ({"max_delta_step": 12}, [1, 2, 20, 25]),
+        ({"base_score": -10, "learning_rate": 0.5}, [-5, -4, 5, 10]),
+        ({"max_depth": 1, "reg_lambda": 8}, [7, 7, 19, 19]),
+        ({"max_depth": 1, "reg_alpha": 16}, [3, 3, 23, 23]),
+        ({"gamma": 9}, [1, 1, 20, 30]),
+    ],
+)
+def test_parameters_worked_by_hand(steps, settings, expected):
+    params = BoostingParams(1, max_depth=2, learning_rate=1, reg_lambda=0).updated(settings)
+    margins = boost(steps, [Fit(params)])[0].ensemble.margins(np.float32([[0, 1, 2, 3]]))
+    assert margins[0] == pytest.approx(expected)
+
+
+def test_loss_guided_growth_spends_its_leaves_on_the_best_splits_of_any_level(spark):
+    values = np.arange(30, dtype=np.float32)[:, None] % 6
+    data = training_set(spark, values, np.array([0, 2, 100, 110, 130, 130])[values[:, 0].astype(int)], Task(REGRESSION))
+    params = BoostingParams(1, max_depth=3, learning_rate=1, reg_lambda=0, max_leaves=4)
+    by_level, by_gain = boost(data, [Fit(params), Fit(replace(params, grow_policy="lossguide"))])
+    assert by_level.ensemble.margins(values[:6].T)[0] == pytest.approx([0, 2, 105, 105, 130, 130], abs=1e-4)
+    assert by_gain.ensemble.margins(values[:6].T)[0] == pytest.approx([1, 1, 100, 110, 130, 130], abs=1e-4)
+
+
+def test_features_are_drawn_per_level_and_per_node(spark):
+    values = np.random.default_rng(8).normal(size=(400, 4)).astype(np.float32)
+    params = BoostingParams(1, max_depth=3)
+    fits = [Fit(params.updated({name: 0.25})) for name in ("colsample_bytree", "colsample_bylevel", "colsample_bynode")]
+    fitted = boost(training_set(spark, values, values.sum(axis=1), Task(REGRESSION)), fits)
+    by_tree, by_level, by_node = (model.ensemble.trees[0].nodes["feature_index"][:7].tolist() for model in fitted)
+    assert len(set(by_tree)) == 1 < len(set(by_level))
+    assert len(set(by_level[1:3])) == len(set(by_level[3:])) == 1 < len(set(by_node[3:]))
+
+
+def test_a_quantile_model_starts_at_its_quantile_and_moves_each_leaf_to_its_own(spark):
+    values = np.arange(1000, dtype=np.float32)[:, None] % 2
+    labels = 4_000_000 + 100 * values[:, 0] + np.arange(1000) // 10
+    data = training_set(spark, values, labels, Task(REGRESSION, loss=QuantileError(0.905)))
+    (result,) = boost(data, [Fit(BoostingParams(3, max_depth=1, learning_rate=1))])
+    assert result.ensemble.base_margins[0] == pytest.approx(4_000_180.5, abs=0.5)
+    assert result.ensemble.margins(values[:2].T)[0] == pytest.approx([4_000_090, 4_000_190], abs=0.5)
+
+
+@pytest.mark.parametrize("loss", [QuantileError(0.9), Gamma(), Tweedie(1), Tweedie(1.5)])
+def test_gradients_are_the_derivatives_of_their_loss(loss):
+    margins, labels, step = np.array([-1.0, 0.5, 2.0]), np.array([3.0, 0.2, 9.0]), 1e-4
+    below, at, above = (loss.of_rows(margins + shift, labels) for shift in (-step, 0, step))
+    gradients, curvatures = loss.gradients(margins, labels)
+    assert gradients == pytest.approx((above - below) / (2 * step), rel=1e-5)
+    assert loss.quantile or curvatures == pytest.approx((above - 2 * at + below) / step**2, rel=1e-4)
+
+
+def test_objectives_and_their_settings_must_fit():
+    assert Task(REGRESSION).with_objective(None, {}).loss == Loss()
+    for kind, name, settings in [
+        (BINARY, "reg:tweedie", {}),
+        (REGRESSION, "binary:logistic", {}),
+        (REGRESSION, "reg:tweedie", {"quantile_alpha": 0.5}),
+        (REGRESSION, "reg:quantileerror", {"quantile_alpha": 1}),
+    ]:
+        with pytest.raises(JobError):
+            Task(kind).with_objective(name, settings)
 
 
 def test_a_resumed_run_reaches_the_same_trees(data, fitted, folder):
@@ -141,7 +253,7 @@ def test_early_stopping_and_the_metrics_of_each_round(spark, values, classes):
     assert len(result.history) == len(result.ensemble.trees) == result.best.round_no + 2 < 50
     chances = 1 / (1 + np.exp(-result.as_of_best_round().ensemble.margins(values[held_out].T)[0]))
     assert result.best.validation["loss"] == pytest.approx(log_loss(labels[held_out], chances))
-    assert result.best.validation["auc"] == pytest.approx(auc(labels[held_out], chances), abs=1e-3)
+    assert result.best.validation["auc"] == pytest.approx(auc(labels[held_out], chances), abs=1e-12)
     with pytest.raises(JobError, match="validation rows"):
         boost(data, [Fit(params, validation_parts=())])
 
@@ -155,9 +267,7 @@ def test_constant_features_predict_the_class_share(spark):
 def test_large_trees_are_walked_like_small_ones_and_survive_their_table(spark):
     values = np.random.default_rng(7).permutation(np.arange(250, dtype=np.float32))[:, None]
     params = BoostingParams(1, max_depth=30, learning_rate=1, reg_lambda=0)
-    (result,) = boost(
-        training_set(spark, values, values[:, 0], Task(REGRESSION)), [Fit(params)], small_set_values=10**6
-    )
+    (result,) = boost(training_set(spark, values, values[:, 0], Task(REGRESSION)), [Fit(params)])
     restored = Ensemble.from_table(result.ensemble.to_table(), result.ensemble.base_margins)
     train = values[np.arange(250) % 5 != 0]
     assert len(restored.trees[0].nodes) > 256

@@ -8,7 +8,7 @@ import pytest
 
 from coppice.__main__ import main
 from coppice.models.tasks import REGRESSION
-from coppice.protocol.composing import Source, scoring_request
+from coppice.protocol.composing import Source, registered, scoring_request
 from coppice.session import scratch_folder, shared_folder
 
 
@@ -16,10 +16,11 @@ def test_a_request_prints_its_ending_and_a_cancelled_one_fails(spark, small_data
     folders = ["--data", small_data_dir, "--output", str(tmp_path / "workspace")]
     source = Source(["feature_rows"], "entity_id", limit=9)
     features = ["f1", "f2", "f3", "f6", "f9", "f17"]
-    assert main(["cancel", *folders, "second"]) == 0
+    assert main(["cancel", *folders, "batch_inference", "second"]) == 0
     for op_id, status, event_type in (("first", 0, "COMPLETED"), ("second", 1, "CANCELLED")):
         file = tmp_path / f"{op_id}.json"
-        file.write_text(json.dumps(scoring_request(op_id, ("spend", "v1"), REGRESSION, source, features, "spend")))
+        request = scoring_request(op_id, registered("spend", "v1"), REGRESSION, source, features, "spend")
+        file.write_text(json.dumps(request))
         assert main(["request", *folders, "batch_inference", op_id, str(file)]) == status
         assert json.loads(capsys.readouterr().out)["event_type"] == event_type
     assert spark.read.parquet(str(tmp_path / "workspace" / "results" / "spend")).count() == 9

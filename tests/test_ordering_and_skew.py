@@ -70,8 +70,9 @@ def test_a_large_limit_counts_copies_and_can_cut_between_them(spark):
 @pytest.mark.parametrize("max_collected_bytes", [1, 1 << 30])
 def test_vectors_add_up_with_and_without_merging_on_executors(spark, max_collected_bytes):
     def summarise(batches):
-        return np.arange(70_000.0) * sum(len(batch) for batch in batches)
+        sums = np.arange(70_000.0) * sum(len(batch) for batch in batches)
+        return [(0, sums[:1_000]), (1_000, sums[1_000:])]
 
     ship_package(spark)
-    summed = sum_over_partitions(spark.range(100, numPartitions=6), 6, summarise, 70_000, max_collected_bytes)
+    summed = sum_over_partitions(spark.range(100, numPartitions=6), 6, summarise, 70_000, 6, max_collected_bytes)
     assert np.array_equal(summed, np.arange(70_000.0) * 100)

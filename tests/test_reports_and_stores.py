@@ -2,6 +2,8 @@
 
 import json
 
+from coppice.artifacts.files import STAGING, export_files, verify_files
+from coppice.artifacts.stores import FolderStore, TableStore
 from coppice.plans.recovery import follow_ups
 from coppice.queries import artifacts, audits, events
 from coppice.queries.tables import local_service
@@ -13,10 +15,27 @@ def test_a_folder_of_files_is_the_same_store_as_their_table(spark, data_dir, tmp
     for row in read_rows(data_dir, "stored_files"):
         (store / row["file_path"]).parent.mkdir(parents=True, exist_ok=True)
         (store / row["file_path"]).write_bytes(row["content"])
-    for query in (artifacts.verify_artifacts, artifacts.build_manifest):
+    for query in (artifacts.verify_artifacts, artifacts.build_manifest, artifacts.admit_models_job):
         assert_same_rows(records(query(spark, data_dir, store_dir=str(store))), records(query(spark, data_dir)))
 
 
+def test_a_folder_shows_hidden_names_and_reads_only_declared_files_inside_it(spark, folder, tmp_path):
+    paths = ["staging/x/onnx/m.onnx", "staging/x/onnx/.meta", "staging/x/ubj/_m.ubj", "models/a/w.gz", "models/b/w"]
+    for path in paths:
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path).write_text(path)
+    table = spark.createDataFrame([(path, path.encode()) for path in paths], "file_path string, content binary")
+    stores = FolderStore(folder), TableStore(table)
+    exported = [records(export_files(store.listing(STAGING), store)) for store in stores]
+    assert_same_rows(*exported)
+    assert [row["publishable"] for row in exported[0]] == [True] * 3
+
+    asked = ["models/a/w.gz", "models/a/../b/w", "models/a", "models/a/w.gz/x", f"models/{'x' * 300}", None]
+    declared = spark.createDataFrame([(path, 0, "") for path in asked], "file_path string, size bigint, hash string")
+    assert [row.file_path for row in stores[0].digests(declared).collect()] == ["models/a/w.gz"]
+    assert_same_rows(*(records(verify_files(declared, store)) for store in stores))
+
+
 def test_every_export_gets_a_manifest_or_a_failure(spark, data_dir, tmp_path):
     staged = records(artifacts.build_manifest(spark, data_dir, str(tmp_path)))
     manifests, failed = (records(spark.read.parquet(str(tmp_path / name))) for name in ("manifests", "failed"))

@@ -2,7 +2,10 @@
 
 import json
 import math
+import subprocess
+import sys
 import time
+from collections import Counter
 from dataclasses import replace
 from pathlib import Path
 
@@ -11,16 +14,20 @@ from pyspark.sql import functions as F
 
 from coppice.errors import JobError
 from coppice.events.lifecycle import SCORING, TRAINING
+from coppice.models.bundle import MANIFEST
 from coppice.models.tasks import BINARY, CLUSTERING, MULTICLASS, REGRESSION
 from coppice.operators.selection import Filter
 from coppice.plans import run as run_module
 from coppice.plans.execution import run_request
-from coppice.plans.queue import SMALL_SET_VALUES, execute_queue
+from coppice.plans.queue import execute_queue
+from coppice.plans.scoring_sets import APPEND, wall_clock
 from coppice.plans.service import Service
-from coppice.protocol.composing import Source, Target, scoring_request, training_request
+from coppice.plans.training_data import EntityTables
+from coppice.protocol.composing import Source, Target, registered, scoring_request, training_request
 from coppice.protocol.triage import Request
 from coppice.queries.requests import request_execution_job
 from coppice.queries.shared_sql import DUE_ROWS
+from coppice.queries.tables import local_service
 from coppice.sources import schemas
 from coppice.sources.catalog import FolderCatalog, SessionCatalog, TableOrder
 from coppice.sources.location import Location
@@ -45,14 +52,41 @@ def service(spark, tmp_path_factory):
         "string(202601 + id % 2) AS month",
     ).write.parquet(str(root / "members.parquet"))
     catalog = FolderCatalog(spark, str(root), {"members": TableOrder("id")})
-    service = Service(catalog, Location(spark, str(root / "workspace")), small_set_values=SMALL_SET_VALUES)
+    service = Service(catalog, Location(spark, str(root / "workspace")))
     submit(service, training_request("first", PUBLISHED, ALL_ROWS, ["a", "b"], ANSWER, {"n_estimators": 5})).result()
     return service
 
 
+def as_entry(service, request):
+    """Type, id and payload. A scoring request without artifacts of its own gets those that its model published."""
+    if "job_id" in request:
+        return TRAINING, request["job_id"], json.dumps(request)
+    if (model := request["model"])["model_artifacts"] is None:
+        published = (service.model_folder("models", model["storage"]["prefix"]) / MANIFEST).read_json()
+        request = request | {"model": model | {"model_artifacts": published["model_artifacts"]}}
+    return SCORING, request["execution_id"], json.dumps(request)
+
+
 def submit(service, request, **arguments):
-    op_type, op_id = (TRAINING, request["job_id"]) if "job_id" in request else (SCORING, request["execution_id"])
-    return run_request(service, op_type, op_id, json.dumps(request), **arguments)
+    return run_request(service, *as_entry(service, request), **arguments)
+
+
+def queue_of(service, requests):
+    entries = (as_entry(service, request) for request in requests)
+    rows = [(number, op_type, op_id, 0, payload) for number, (op_type, op_id, payload) in enumerate(entries, 1)]
+    return service.workspace.spark.createDataFrame(rows, schemas.TASK_REQUESTS)
+
+
+def elsewhere(service, folder):
+    """A service with a workspace of its own that shares the published models."""
+    buckets = {"models": service.model_folder("models", "").path}
+    return replace(service, workspace=Location(service.workspace.spark, str(folder)), buckets=buckets)
+
+
+def part(path, file_format="checkpoint", required=True):
+    """An artifact of one file, with a made-up size and hash."""
+    files = [{"path": path, "size": 1, "hash": "sha256:" + 64 * "0"}]
+    return {"required_for_inference": required, "alternatives": [{"format": file_format, "files": files}]}
 
 
 def training(name, source=ALL_ROWS, features=("a", "b"), target=ANSWER, settings=None, **more):
@@ -62,15 +96,27 @@ def training(name, source=ALL_ROWS, features=("a", "b"), target=ANSWER, settings
 
 
 def scoring(name, *filters, version=PUBLISHED, task=BINARY, features=("a", "b"), table=None, limit=None, **more):
-    return scoring_request(
-        name, version, task, Source(["members"], "id", filters, limit=limit), features, table or name, **more
-    )
+    storage = {"bucket": "models", "prefix": f"{'/'.join(version)}/"}
+    manifest = registered(*version) | {"storage": storage, "model_artifacts": more.pop("artifacts", None)}
+    source = Source(["members"], "id", filters, limit=limit)
+    return scoring_request(name, more.pop("manifest", manifest), task, source, features, table or name, **more)
 
 
 def events_of(service, op_id):
     return service.events.read().where(F.col("op_id") == op_id).orderBy("event_id").collect()
 
 
+OTHER_FILES = {"model_weights": part("model.json")}
+CHOICE_SEARCH = {
+    "mode": "AUTO",
+    "auto_config": {
+        "sampler": {"type": "RANDOM"},
+        "budget": {"max_trials": 2},
+        "search_space": {"max_depth": {"type": "ENUM", "choices": [2, 3]}},
+    },
+}
+
+
 @pytest.mark.parametrize(
     ("asked", "code"),
     [
@@ -88,8 +134,14 @@ def events_of(service, op_id):
         (scoring("no_input", Filter("month", "=", ("1999",))), "EMPTY_INPUT"),
         (scoring("mistyped", Filter("month", "=", (202601,))), "INVALID_PAYLOAD"),
         (scoring("no_filter_column", Filter("c", "=", (1,))), "INPUT_COLUMN_MISSING"),
-        (scoring("no_model", version=("answers", "v9")), "MODEL_ARTIFACT_NOT_FOUND"),
-        (scoring("other_files", files=[{"path": "model.json", "size": 1, "hash": ""}]), "MODEL_ARTIFACT_CORRUPTED"),
+        (training("other-family", settings={"objective": "reg:tweedie"}), "INVALID_PAYLOAD"),
+        (training("aliased", algorithm="XGBoost", tuning=CHOICE_SEARCH), "INVALID_PAYLOAD"),
+        (scoring("no_model", version=("answers", "v9"), artifacts=OTHER_FILES), "MODEL_ARTIFACT_NOT_FOUND"),
+        (scoring("other_files", artifacts=OTHER_FILES), "MODEL_ARTIFACT_CORRUPTED"),
+        (scoring("unsafe_path", artifacts={"model_weights": part("../model.json")}), "INVALID_PAYLOAD"),
+        (scoring("no_files", artifacts=registered("", "")["model_artifacts"]), "INVALID_PAYLOAD"),
+        (scoring("pickled", artifacts={"model_weights": part("m.pickle", "pickle")}), "MODEL_FORMAT_UNSUPPORTED"),
+        (scoring("needs_more", artifacts=OTHER_FILES | {"preprocessor": part("p")}), "MODEL_FORMAT_UNSUPPORTED"),
         (scoring("other_task", task=MULTICLASS), "MODEL_SCHEMA_MISMATCH"),
         (scoring("other_features", features=["a"]), "MODEL_SCHEMA_MISMATCH"),
         (scoring("other_label", result_filter={"mode": "INCLUDE", "labels": ["unlisted"]}), "INVALID_PAYLOAD"),
@@ -103,7 +155,7 @@ def test_a_failing_request_has_one_ending_that_shows_no_value(service, asked, co
     assert submit(service, asked) == ending
     events = events_of(service, op_id)
     assert [event.event_type for event in events].index("FAILED") == len(events) - 1
-    assert not any("unlisted" in event.payload for event in events)
+    assert not any("unlisted" in event.payload or "unexpected" in event.payload for event in events)
     assert not (service.workspace / "results" / op_id).exists()
 
 
@@ -113,12 +165,58 @@ def test_a_changed_request_cannot_reuse_a_run_id(service):
 
 
 def test_cancel_markers_and_deadlines_stop_a_run(service):
-    service.cancel("cancelled")
+    service.cancel(TRAINING, "cancelled")
     assert submit(service, training("cancelled")).event_type == "CANCELLED"
     late = submit(service, training("late", resource_limits={"max_training_time_seconds": 60}), received_ms=0)
     assert late.payload["error_code"] == "TRAINING_TIMEOUT"
 
 
+def test_a_run_that_expires_in_its_last_phase_neither_completes_nor_publishes(service, monkeypatch):
+    def slow(run):
+        run.limit_time(1)
+        time.sleep(1.1)
+        return {}
+
+    ending = run_module.Run(service, Request(SCORING, "slow", "digest")).execute(slow)
+    assert ending.payload["error_code"] == "EXECUTION_TIMEOUT"
+    monkeypatch.setattr("coppice.models.bundle.write_trees", lambda *_: service.cancel(TRAINING, "withheld"))
+    assert submit(service, training("withheld")).event_type == "CANCELLED"
+    assert not service.model_folder("models", "withheld/v1/").exists()
+
+
+def test_a_missing_model_folder_never_falls_back_to_the_registry(spark, small_data_dir):
+    manifest = registered("spend", "v1", ("models", "spend/v1/")) | {"model_artifacts": OTHER_FILES}
+    asked = scoring_request("lost", manifest, REGRESSION, Source(["feature_rows"], "entity_id"), ["f1"], "lost")
+    assert submit(local_service(spark, small_data_dir), asked).payload["error_code"] == "MODEL_ARTIFACT_NOT_FOUND"
+
+
+def test_a_reports_manifest_scores_in_a_new_session_that_may_read_its_folder(service, tmp_path):
+    manifest = (service.run_folder(TRAINING, "first") / "report.json").read_json()["artifact_manifest"]
+    asked = scoring("anew", manifest=manifest)
+    stranger = replace(service, workspace=Location(service.workspace.spark, str(tmp_path / "stranger")))
+    assert submit(stranger, asked).payload["error_code"] == "MODEL_ARTIFACT_NOT_FOUND"
+    (tmp_path / "request.json").write_text(json.dumps(asked))
+    folders = ["--data", Path(service.workspace.path).parent, "--output", tmp_path / "workspace"]
+    command = [sys.executable, "-m", "coppice", "request", *folders, SCORING, "anew", tmp_path / "request.json"]
+    printed = subprocess.run(command, cwd=Path(__file__).parents[1], capture_output=True, check=True, timeout=300)
+    assert json.loads(printed.stdout.splitlines()[-1])["result_rows"] == 300
+
+
+@pytest.mark.parametrize("query", [{"source": replace(ALL_ROWS, limit=200)}, {"quotas": {"否": 40, "是": 40}}])
+def test_a_sample_limit_holds_beside_the_querys_own_limits(service, query):
+    asked = training(f"sampled-{next(iter(query))}", **query)
+    asked["data_sampling"] = asked.get("data_sampling", {}) | {"sample_limit": 50}
+    assert submit(service, asked).result()["sample_rows"]["total"] == 50
+
+
+def test_the_last_round_of_a_long_run_that_stops_early_is_reported(service):
+    asked = training("stopped", settings={"n_estimators": 1000, "eta": 1, "early_stopping_rounds": 2}, features=["b"])
+    submit(service, asked).result()
+    reports = [event for event in events_of(service, "stopped") if event.event_type == "METRICS"]
+    first, *_, last = (json.loads(event.payload)["current_round"] for event in reports)
+    assert first == 1 and last % 10
+
+
 def test_a_deadline_interrupts_a_running_spark_job(spark, service, monkeypatch):
     def endless(run):
         run.limit_time(1)
@@ -143,12 +241,13 @@ def test_a_resent_request_adds_no_rows_and_feature_order_changes_nothing(service
     assert service.receipts.read().where("op_id = 'plain'").count() == 1
 
 
-def test_scoring_reports_rising_progress_that_reaches_100_only_in_its_ending(service, monkeypatch):
+def test_scoring_reports_rising_progress_that_reaches_100_only_after_the_append(service, monkeypatch):
     monkeypatch.setattr(run_module, "WATCH_INTERVAL_SECONDS", 0.01)
     submit(service, scoring("watched") | {"execution": {"progress_report_interval_rows": 10}}).result()
     events = events_of(service, "watched")
     percents = [json.loads(event.payload)["percent"] for event in events if event.event_type == "PROGRESS"]
-    assert len(percents) > 2 and percents == sorted(percents) and (percents[0], percents[-1]) == (0, 99.9)
+    assert len(percents) > 2 and percents == sorted(percents) and (percents[0], *percents[-2:]) == (0, 99.9, 100)
+    assert [event.phase for event in events[-4:]] == ["PREDICT", "WRITE_RESULT", "WRITE_RESULT", "WRITE_RESULT"]
     assert json.loads(events[-1].payload)["percent"] == 100
 
 
@@ -168,8 +267,8 @@ def test_an_interrupted_training_run_continues_from_its_checkpoint(service, monk
 
 def test_every_run_in_the_real_queue_ends_once(spark, small_data_dir):
     outcomes = records(request_execution_job(spark, small_data_dir))
-    run_ids = {row["op_id"] for row in read_rows(small_data_dir, "task_requests")} - {None}
-    assert sorted(row["op_id"] for row in outcomes) == sorted(run_ids)
+    runs = {(row["op_type"], row["op_id"]) for row in read_rows(small_data_dir, "task_requests") if row["op_id"]}
+    assert sorted((row["op_type"], row["op_id"]) for row in outcomes) == sorted(runs)
     assert {row["terminal_count"] for row in outcomes} == {1}
     assert not any("unexpected" in (row["message"] or "") for row in outcomes)
 
@@ -237,6 +336,7 @@ def test_a_changed_or_missing_model_file_fails_scoring(service):
     ("algorithm", "target", "settings"),
     [
         ("boosted_trees", ANSWER, {"n_estimators": 3}),
+        ("boosted_trees_reg", Target("amount", REGRESSION), {"n_estimators": 3, "objective": "reg:tweedie"}),
         ("logistic_regression", ANSWER, {}),
         ("random_forest_reg", Target("amount", REGRESSION), {"n_estimators": 3}),
         ("kmeans", None, {"n_clusters": 3, "n_init": 1}),
@@ -246,17 +346,17 @@ def test_a_published_model_with_treatments_scores_as_it_did_in_training(spark, s
     features = ["a", "b", "kind"]
     treatments = {"kind": {"encoding_method": "ONE_HOT"}, "a": {"outlier_strategy": "CLIP"}}
     asked = training(algorithm, ALL_ROWS, features, target, settings, algorithm=algorithm, treatments=treatments)
-    files = submit(service, asked).result()["artifact_manifest"]["files"]
-    model = {"version": (algorithm, "v1"), "task": target.task_type if target else CLUSTERING, "files": files}
+    manifest = submit(service, asked).result()["artifact_manifest"]
+    model = {"manifest": manifest, "task": target.task_type if target else CLUSTERING}
     submit(service, scoring(f"by_{algorithm}", **model, features=features, explanation={"enabled": True})).result()
-    trained = spark.read.parquet((service.run_folder(algorithm) / "scored").path)
+    trained = spark.read.parquet((service.run_folder(TRAINING, algorithm) / "scored").path)
     trained = trained.selectExpr("string(entity) AS id", "coalesce(get(probabilities, 1), margin, pred_code) AS result")
     stored = service.results(f"by_{algorithm}").read()
     scored = stored.selectExpr(
         "entity_id AS id", "coalesce(pred_probability, pred_value, double(pred_label)) AS result"
     )
     assert_same_rows(records(scored), records(trained))
-    assert ("explanation" in stored.first().pred_extra) == (algorithm == "boosted_trees")
+    assert ("explanation" in stored.first().pred_extra) == algorithm.startswith("boosted_trees")
 
 
 @pytest.mark.parametrize("method", ["RANDOM_OVERSAMPLE", "SMOTE", None])
@@ -312,21 +412,17 @@ def test_a_queue_gives_each_run_the_ending_and_rows_that_it_gets_alone(spark, se
         of_month("february", "202602", 0, explanation={"enabled": True, "approximate": True}, features=["b", "a"]),
         of_month("never", "190001", 0),
         of_month("bad-filter", "202601", 0, result_filter={"mode": "INCLUDE", "labels": ["unlisted"]}),
-        of_month("no-model", "202601", 0, version=("answers", "v9")),
+        of_month("no-model", "202601", 0, version=("answers", "v9"), artifacts=OTHER_FILES),
         of_month("withdrawn", "202601", 0),
         scoring("limited", table="shared", limit=4),
+        scoring("limited-too", table="shared", limit=4, decision_threshold=0),
         scoring("refused", table="shared") | {"task_id": ""},
     ]
-    buckets = {"models": service.model_folder("models", "").path}
-    queued, alone = (
-        replace(service, workspace=Location(spark, str(tmp_path / name)), buckets=buckets) for name in "qa"
-    )
-    entries = [
-        (number, SCORING, asked["execution_id"], 0, json.dumps(asked)) for number, asked in enumerate(requests * 2, 1)
-    ]
-    queue = spark.createDataFrame([(0, SCORING, "january", 0, "{"), *entries], schemas.TASK_REQUESTS)
-    queued.cancel("withdrawn")
-    alone.cancel("withdrawn")
+    queued, alone = (elsewhere(service, tmp_path / name) for name in "qa")
+    broken = spark.createDataFrame([(0, SCORING, "january", 0, "{")], schemas.TASK_REQUESTS)
+    queue = queue_of(service, 2 * requests).union(broken)
+    queued.cancel(SCORING, "withdrawn")
+    alone.cancel(SCORING, "withdrawn")
     expected = {asked["execution_id"]: submit(alone, asked) for asked in requests}
     for _ in range(2):
         outcomes = {
@@ -340,3 +436,76 @@ def test_a_queue_gives_each_run_the_ending_and_rows_that_it_gets_alone(spark, se
     assert submit(queued, requests[0]) == expected["january"]
     assert_same_rows(*(records(side.results("shared").read().drop("inferred_at")) for side in (queued, alone)))
     assert_same_rows(*(records(side.receipts.read()) for side in (queued, alone)))
+    reported = (side.events.read().where("event_type != 'PHASE'") for side in (queued, alone))
+    first, second = (events.orderBy("op_id", "event_id").select("op_id", "event_type").collect() for events in reported)
+    assert first == second
+
+
+def test_queued_scoring_runs_are_stopped_just_before_their_append(service, tmp_path):
+    queued = elsewhere(service, tmp_path)
+
+    def clock(moment):
+        return wall_clock(moment) + (61_000 if moment == APPEND else 0)
+
+    def limited(name, seconds):
+        asked = scoring(name, Filter("month", "=", ("202601",)), table="shared")
+        return asked | {"execution": {"max_execution_time_seconds": seconds}}
+
+    class CancellingCatalog(FolderCatalog):
+        def table(self, database, name):
+            queued.cancel(SCORING, "withdrawn")
+            return service.catalog.table(database, name)
+
+    queue = queue_of(service, [limited("expired", 60), limited("timely", 600), limited("withdrawn", None)])
+    outcomes = execute_queue(replace(queued, catalog=CancellingCatalog(queue.sparkSession, "")), queue, clock=clock)
+    assert sorted(outcomes.select("op_id", "end_type", "error_code", "input_rows", "result_rows").collect()) == [
+        ("expired", "FAILED", "EXECUTION_TIMEOUT", 150, 0),
+        ("timely", "COMPLETED", None, 150, 150),
+        ("withdrawn", "CANCELLED", None, 150, 0),
+    ]
+    assert queued.results("shared").read().groupBy("execution_id").count().collect() == [("timely", 150)]
+
+
+def test_a_queue_that_died_after_an_append_ends_its_runs_without_appending_again(service, tmp_path, monkeypatch):
+    def die(*arguments):
+        raise KeyboardInterrupt
+
+    queued, queue = elsewhere(service, tmp_path), queue_of(service, [scoring("once")])
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(FolderCatalog, "forward_results", die)
+        execute_queue(queued, queue)
+    assert execute_queue(queued, queue).select("end_type", "result_rows").collect() == [("COMPLETED", 300)]
+    assert queued.results("once").read().count() == 300
+
+
+def test_queued_training_runs_end_as_they_do_alone_and_share_their_reads(service, tmp_path, monkeypatch):
+    def dirty(name, *filters, **more):
+        return training(name, Source(["members"], "id", filters), target=replace(ANSWER, column="dirty_answer"), **more)
+
+    requests = [
+        training("both"),
+        training("only-a", features=["a"], settings={"n_estimators": 7, "max_depth": 1}),
+        training("amounts", target=Target("amount", REGRESSION), algorithm="random_forest_reg"),
+        training("no-column", features=["c"]),
+        training("no-table", Source(["strangers"], "id")),
+        dirty("with-quotas", quotas={"否": 40, "是": 40}),
+        dirty("clean-rows", Filter("id", ">", (7,))),
+        dirty("mistyped", Filter("id", ">", ("7",))),
+        *(dirty(f"bad-label-{least}", Filter("id", ">", (least,))) for least in range(3)),
+    ]
+    spark, reads, read = service.workspace.spark, Counter(), EntityTables._read
+    queued, alone = (replace(service, workspace=Location(spark, str(tmp_path / name))) for name in "qa")
+    expected = {asked["job_id"]: submit(alone, asked) for asked in requests}
+
+    def counted(tables, spec, wanted):
+        reads[spec.read] += 1
+        return read(tables, spec, wanted)
+
+    monkeypatch.setattr(EntityTables, "_read", counted)
+    outcomes = execute_queue(queued, queue_of(service, [*requests, scoring("both")])).collect()
+    assert list(reads.values()) == [1, 1]
+    assert sorted(row.op_type for row in outcomes if row.op_id == "both") == [SCORING, TRAINING]
+    for asked in requests:
+        found, wanted = submit(queued, asked).payload, expected[asked["job_id"]].payload
+        assert all(found.get(name) == wanted.get(name) for name in ("error_code", "sample_rows"))
+        assert found.get("evaluation", {}) == pytest.approx(wanted.get("evaluation", {}))

@@ -3,13 +3,19 @@
 import json
 import math
 from collections import Counter, defaultdict
+from datetime import datetime
+from hashlib import sha256
+from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from coppice.errors import JobError
+from coppice.models.bundle import published_files
 from coppice.models.registry import Registry
 from coppice.models.results import RunOptions, due_rows
+from coppice.models.scoring import explain, predict
+from coppice.plans.current_scores import CurrentScores
 from coppice.queries import audits, evaluation, scoring
 from coppice.queries.shared_sql import scored
 from coppice.queries.tables import RESULT_TABLE, local_service, source_rows
@@ -156,8 +162,72 @@ def test_models_that_are_too_large_together_take_several_passes(spark, data_dir)
     found = Registry(full.versions, full.nodes, nodes_per_pass=2_500).in_passes(full.versions, names)
     assert sorted(found.collect()) == sorted(full.versions.select("model_ref").collect())
     assert len(passes) > 1 and max(passes) <= 2_500
-    with pytest.raises(JobError, match="too many nodes"):
-        Registry(full.versions, full.nodes, nodes_per_pass=10).load("churn", "v3")
+
+
+@pytest.mark.parametrize("version", [("tier", "v2"), ("loyal", "v2")])
+def test_a_model_above_the_node_budget_is_scored_in_groups_of_trees(spark, small_data_dir, monkeypatch, version):
+    registry, rows = Registry.in_folder(spark, small_data_dir), source_rows(spark, small_data_dir)
+
+    def results(model):
+        mode = F.expr("element_at(array('exact', 'approximate', NULL), int(row_id % 3) + 1)")
+        explained = explain(predict(rows, [model]), [model], mode)
+        return records(explained.select("row_id", "probabilities", "pred_code", "explanation.*"))
+
+    whole = registry.load(*version)
+    expected, budget = results(whole), sum(len(tree.nodes) for tree in whole.learner.trees) // 3
+    monkeypatch.setattr("coppice.models.scoring.NODES_PER_PASS", budget)
+    groups = whole.learner.in_groups(budget)
+    assert len(groups) >= 3 and all(sum(len(tree.nodes) for tree in group.trees) <= budget for group in groups)
+    assert_same_rows(results(Registry(registry.versions, registry.nodes, budget).load(*version)), expected)
+
+
+def test_published_models_score_from_their_manifests_as_from_the_registry(spark, small_data_dir):
+    sql = f"""WITH RECURSIVE {scored("true")}
+        SELECT model_ref, list(coalesce(probabilities, [margin])) AS scores FROM feature_rows JOIN scored USING (row_id)
+        GROUP BY ALL"""
+    expected = {row["model_ref"]: row["scores"] for row in run_sql(sql, small_data_dir)}
+    published = scoring.publish_models_job(spark, small_data_dir).collect()
+    assert sorted(row.model_ref for row in published) == sorted(expected)
+    for row in published:
+        assert row.scored_rows == len(expected[row.model_ref])
+        assert row.mean_scores == pytest.approx(np.mean(expected[row.model_ref], axis=0))
+        manifest = json.loads(row.manifest)
+        folder, files = Path(manifest["storage"]["bucket"], manifest["storage"]["prefix"]), published_files(manifest)
+        assert folder.is_absolute() and manifest["total_size_bytes"] == sum(file.size for file in files)
+        assert all(file.hash == f"sha256:{sha256((folder / file.path).read_bytes()).hexdigest()}" for file in files)
+
+
+def test_the_queue_of_runs_reports_progress_and_adds_nothing_when_run_again(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("coppice.plans.run_queue.REPORT_INTERVAL_ROWS", 50)
+    first = scoring.scoring_queue_job(spark, data_dir, str(tmp_path)).collect()
+    events = local_service(spark, data_dir, str(tmp_path)).events
+    written = events.read().orderBy("event_id", "op_id").collect()
+    assert sorted(scoring.scoring_queue_job(spark, data_dir, str(tmp_path)).collect()) == sorted(first)
+    assert events.read().orderBy("event_id", "op_id").collect() == written
+
+    percents = defaultdict(list)
+    for event in (event for event in written if event.event_type == "PROGRESS"):
+        percents[event.op_id].append(json.loads(event.payload)["percent"])
+    assert any(len(found) > 2 for found in percents.values())
+    for run in (run for run in first if run.total_rows):
+        found, is_complete = percents[run.op_id], run.event_types[-1] == "COMPLETED"
+        between = found[1 : len(found) - is_complete]
+        assert found[0] == 0 and found == sorted(found) and (found[-1] == 100) == is_complete
+        assert bool(between) == (run.total_rows >= 50) and max(between, default=0) <= 99.9
+
+
+def test_current_scores_follow_later_and_revoked_endings(spark, folder):
+    def result(entity, run, day):
+        return entity, None, None, None, 1.0, "{}", run, "model", "v1", "tenant", datetime(2025, 7, day)
+
+    rows = [("1", "a", 1), ("1", "b", 2), ("2", "b", 2), ("", "b", 2), ("3", "a", 3), ("3", "c", 3)]
+    stored = spark.createDataFrame([result(*row) for row in rows], schemas.RESULTS)
+    endings = [(10, "a", "COMPLETED"), (20, "b", "COMPLETED"), (30, "c", "COMPLETED"), (15, "b", "FAILED")]
+    expected = [["1a", "3a"], ["1b", "2b", "3a"], ["1b", "2b", "3c"], ["1a", "3c"]]
+    for count, wanted in enumerate(expected, start=1):
+        events = [(number, run, "batch_inference", 0, kind, None, None) for number, run, kind in endings[:count]]
+        scores = CurrentScores(folder).update(stored, spark.createDataFrame(events, schemas.RUN_EVENTS))
+        assert sorted(row.entity_id + row.execution_id for row in scores.collect()) == wanted
 
 
 def test_resumed_runs_pass_the_audits_and_a_restart_adds_nothing(spark, data_dir, tmp_path):

@@ -2,6 +2,7 @@
 
 import json
 import random
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -18,6 +19,7 @@ from coppice.queries import events, requests, scoring
 from coppice.sources import schemas
 from coppice.sources.catalog import read_table, stream_table
 from coppice.sources.sinks import AppendTable, UpsertTable
+from coppice.streaming.history import RunHistory
 from coppice.streaming.intake import Intake
 from coppice.streaming.run_events import follow_public_log
 from coppice.streaming.runner import catch_up
@@ -72,6 +74,38 @@ def test_a_stream_survives_disorder_and_restarts(spark, data_dir, tmp_path, quer
     assert_same_rows(records(result), run_sql(STATEMENTS[query], data_dir))
 
 
+@pytest.mark.parametrize("query", [events.run_deadline_stream, events.run_cancel_stream], ids=["deadline", "cancel"])
+def test_changes_to_runs_take_effect_without_new_events(spark, data_dir, tmp_path, query):
+    (tmp_path / "run_events.parquet").symlink_to(f"{data_dir}/run_events.parquet")
+    runs = pq.read_table(f"{data_dir}/runs.parquet")
+    earlier = runs.slice(0, len(runs) // 2)
+    for name in ("cancel_ms", "deadline_ms"):
+        earlier = earlier.set_column(runs.schema.get_field_index(name), name, runs[name].slice(1, len(earlier)))
+    for version in (earlier, runs, runs):
+        pq.write_table(version, tmp_path / "runs.parquet")
+        result = records(query(spark, str(tmp_path), str(tmp_path / "output")))
+        assert_same_rows(result, run_sql(STATEMENTS[query], tmp_path))
+
+
+def test_a_late_event_reads_only_the_batches_that_can_hold_its_run(spark, folder, monkeypatch):
+    def event(event_id, op_id):
+        columns = f"{event_id}L AS event_id, '{op_id}' AS op_id, '' AS op_type, 0L AS ts_ms, 'LOG' AS event_type"
+        return spark.sql(f"SELECT {columns}, '' AS phase")
+
+    history, read, read_batches = RunHistory(folder, event(0, "")), set(), AppendTable.read_batches
+    for batch in range(12):
+        history.carry(history.receive(event(10 * batch, "late" if batch in (2, 10) else batch), batch).live, batch)
+
+    def noting(table, batches):
+        read.update(batches if table.location.path.endswith("journal") else ())
+        return read_batches(table, batches)
+
+    monkeypatch.setattr(AppendTable, "read_batches", noting)
+    monkeypatch.delattr(AppendTable, "batches")
+    assert sorted(row.event_id for row in history.receive(event(95, "late"), 12).live.collect()) == [20, 95, 100]
+    assert read == {2, 10, 11, 12}
+
+
 def test_envelopes_carry_public_phases_codes_and_the_last_progress(spark, folder):
     raw = [
         ("ACCEPTED", "ADMITTED", None),
@@ -166,5 +200,5 @@ def test_a_failed_append_leaves_no_rows(spark, folder):
     table = AppendTable(folder / "table", "id bigint")
     with pytest.raises(OSError):
         table.append(spark.range(5), "first", before_commit=fail)
-    assert table.read().isEmpty()
+    assert table.read().isEmpty() and not any(Path(table.location.path).iterdir())
     assert table.append(spark.range(3), "first").count() == table.append(spark.range(9), "first").count() == 3

@@ -8,11 +8,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from coppice.models.bundle import load_model
+from coppice.models.bundle import load_model, published_files
 from coppice.queries import modelling, training_jobs
 from coppice.queries.shared_sql import first_rows
 from coppice.queries.tables import COORDINATES, MEASURES, TIER_LABELS, local_service, source_rows
-from tests.helpers import assert_split_sizes, auc, log_loss, r_squared, run_sql
+from tests.helpers import assert_same_rows, assert_split_sizes, auc, log_loss, r_squared, records, run_sql
 
 HAS_CHURN = "churn IN ('stay', 'leave')"
 
@@ -55,9 +55,10 @@ def test_binary_job_publishes_a_verifiable_model_with_its_report_and_events(spar
     assert sum(entry["importance_score"] for entry in ranking) == pytest.approx(1)
 
     (manifest,) = tmp_path.glob("storage/*/churn/v4/manifest.json")
-    for file in report["artifact_manifest"]["files"]:
-        content = (manifest.parent / file["path"]).read_bytes()
-        assert (len(content), f"sha256:{hashlib.sha256(content).hexdigest()}") == (file["size"], file["hash"])
+    assert report["training_result"]["evaluation"]["eval_type"] == "BINARY_CLASSIFICATION"
+    for file in published_files(report["artifact_manifest"]):
+        content = (manifest.parent / file.path).read_bytes()
+        assert (len(content), f"sha256:{hashlib.sha256(content).hexdigest()}") == (file.size, file.hash)
 
     written = sorted(tmp_path.rglob("*"))
     training_jobs.train_binary_job(spark, data_dir, str(tmp_path))
@@ -86,6 +87,85 @@ def test_neither_row_order_nor_unseen_labels_change_unseen_predictions(spark, sm
     assert after.probability.tolist() == before.probability.tolist()
 
 
+def test_quality_on_the_largest_tables(spark, large_data_dir):
+    churn = held_out(frame(training_jobs.train_binary_job(spark, large_data_dir)))
+    spend = held_out(frame(training_jobs.train_regression_job(spark, large_data_dir)))
+    assert auc(churn.label_code, churn.probability) >= 0.83
+    assert r_squared(spend.next_spend, spend.prediction) >= 0.6
+
+
+def test_pivot_job_learns_from_one_window_and_scores_the_next(spark, large_data_dir, tmp_path):
+    def totals(first_month):
+        cells = ((metric, first_month + step) for metric in ("data", "calls", "texts") for step in range(5))
+        return ", ".join(f"coalesce(sum(amount) FILTER (metric = '{m}' AND month = {n}), 0)" for m, n in cells)
+
+    sql = f"""SELECT account_id, (count() FILTER (metric = 'data' AND month = 202506 AND amount >= 20) > 0)::INT
+            AS label_code, [{totals(202501)}] AS features, [{totals(202502)}] AS next_features
+        FROM (SELECT DISTINCT account_id FROM accounts) LEFT JOIN (
+            SELECT DISTINCT *, strftime(read_at, '%Y%m')::INT AS month FROM meter_readings
+            WHERE isfinite(amount) AND amount >= 0) USING (account_id)
+        GROUP BY ALL"""
+    result = training_jobs.train_pivot_job(spark, large_data_dir, str(tmp_path))
+    pivoted = records(result.select("account_id", "label_code", "features", "next_features"))
+    assert_same_rows(pivoted, run_sql(sql, large_data_dir))
+    rows = frame(result, "account_id")
+    assert_split_sizes(rows.split_name)
+    unseen = rows[rows.split_name != "train"]
+    assert auc(unseen.label_code, unseen.probability) >= 0.83
+    model = load_model(local_service(spark, large_data_dir, str(tmp_path)).model_folder("models", "usage/v1/"))
+    margins = model.learner.margins(np.stack(rows.next_features).T.astype(np.float32))
+    assert model.pivot.periods == 5 and np.allclose(rows.next_probability, model.task.probabilities(margins)[1])
+
+
+def test_limited_trees_have_the_covers_and_steps_of_their_entities(spark, large_data_dir):
+    nodes = training_jobs.boosting_parameters(spark, large_data_dir).collect()
+    rows = entities(large_data_dir, HAS_CHURN)
+    values, labels = rows[list(MEASURES)].to_numpy(np.float32), (rows.churn == "leave").to_numpy()
+    margins, leaf_counts = np.full(len(rows), np.log(0.2 / 0.8)), []
+    for tree_no in range(10):
+        tree, chances = {node.node_no: node for node in nodes if node.tree_no == tree_no}, 1 / (1 + np.exp(-margins))
+        level = [(tree[0], np.ones(len(rows), bool))]
+        for _ in range(7):
+            assert len({node.feature_index for node, _ in level} - {-1}) <= 4
+            level, parents = [], level
+            for node, reach in parents:
+                assert node.cover == pytest.approx((chances * (1 - chances))[reach].sum(), rel=1e-3)
+                if node.feature_index < 0:
+                    step = np.clip((labels - chances)[reach].sum() / (node.cover + 1), -0.7, 0.7)
+                    assert node.leaf_value == pytest.approx(0.3 * step, abs=1e-4)
+                    margins[reach] += node.leaf_value
+                else:
+                    column = values[:, node.feature_index]
+                    left = np.where(np.isnan(column), node.default_left, column < node.split_value)
+                    level += [(tree[node.left_node], reach & left), (tree[node.right_node], reach & ~left)]
+        assert not level
+        leaf_counts.append((len(tree) + 1) // 2)
+    ranks = pd.Series(margins).rank()[labels]
+    assert max(leaf_counts) == 24 and (ranks.mean() - (len(ranks) + 1) / 2) / (~labels).sum() >= 0.79
+
+
+def test_each_objective_is_good_by_its_own_measure_and_the_median_ignores_outliers(spark, large_data_dir, tmp_path):
+    def pinball(errors, share):
+        return np.maximum(share * errors, (share - 1) * errors).mean()
+
+    rows = frame(training_jobs.boosting_objectives(spark, large_data_dir))
+    median, upper, tweedie = (held_out(part) for _, part in rows.groupby("objective"))
+    train = rows.query("split_name == 'train' and objective == 'reg:tweedie'")
+    naive = (median.next_spend - train.next_spend.median()).abs().mean()
+    assert (median.next_spend - median.prediction).abs().mean() <= 0.72 * naive
+    assert 0.8 <= (upper.prediction >= upper.next_spend).mean() <= 0.96
+    constant = pinball(upper.next_spend - train.next_spend.quantile(0.9), 0.9)
+    assert pinball(upper.next_spend - upper.prediction, 0.9) <= 0.8 * constant
+    assert tweedie.prediction.min() > 0 and r_squared(tweedie.next_spend, tweedie.prediction) >= 0.45
+
+    is_outlier = F.col("entity_id").isin(train.entity_id.sample(frac=0.01, random_state=0).tolist())
+    spoilt = F.col("next_spend") * F.when(is_outlier, 1000).otherwise(1)
+    changed = source_rows(spark, large_data_dir).withColumn("next_spend", spoilt)
+    changed.write.parquet(str(tmp_path / "feature_rows.parquet"))
+    median = held_out(frame(training_jobs.boosting_objectives(spark, str(tmp_path)).where("objective LIKE '%abs%'")))
+    assert (median.next_spend - median.prediction).abs().mean() <= 0.72 * naive
+
+
 def test_multiclass_job(spark, data_dir, tmp_path):
     rows = frame(training_jobs.train_multiclass_job(spark, data_dir, str(tmp_path)))
     probabilities, test = np.stack(rows.probabilities), held_out(rows)
@@ -118,8 +198,10 @@ def test_balanced_job_reports_on_class_zero(spark, data_dir, tmp_path):
     assert auc(test.label_code == 0, test.probability) >= 0.75
 
 
-def test_oversampled_job_finds_most_of_the_rare_class(spark, data_dir):
-    rows = frame(training_jobs.train_oversampled_job(spark, data_dir))
+def test_oversampled_job_balances_despite_missing_values_and_finds_most_of_the_rare_class(spark, data_dir, tmp_path):
+    rows = frame(training_jobs.train_oversampled_job(spark, data_dir, str(tmp_path)))
+    model = load_model(local_service(spark, data_dir, str(tmp_path)).model_folder("models", "fraud/v3/"))
+    assert (model.input_names, model.learner.base_margins) == (MEASURES, (0,))
     assert rows.label_code.tolist() == entities(data_dir, "fraud IN (0, 1)").fraud.tolist()
     unseen = rows[rows.split_name != "train"]
     assert auc(unseen.label_code, unseen.probability) >= 0.75
@@ -132,7 +214,7 @@ def test_joined_job_splits_each_class_and_publishes_its_preprocessor(spark, data
     for _, members in rows.groupby("label_code"):
         assert_split_sizes(members.split_name)
     assert auc(held_out(rows).label_code, held_out(rows).probability) >= 0.74
-    paths = {file["path"] for file in report_in(tmp_path)["artifact_manifest"]["files"]}
+    paths = {file.path for file in published_files(report_in(tmp_path)["artifact_manifest"])}
     assert {"trees.parquet", "preprocessor/features.json"} < paths
 
 

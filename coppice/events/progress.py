@@ -15,6 +15,7 @@ from coppice.session import checkpoint, ship_package
 
 REPORT_INTERVAL_ROWS = 5_000
 HIGHEST_OPEN_PERCENT = 99.9
+EVENTS_PER_SLICE = 100_000
 
 
 def metric_fields(payload: Json) -> dict[str, Column]:
@@ -82,16 +83,18 @@ def _possible_outcomes(sums: np.ndarray, interval: int) -> list[tuple[int, int]]
 
 
 def _sliced_sums(live: DataFrame, interval: int) -> DataFrame:
-    """Per run and slice, the ``steps`` of its running sum at which a report could fall."""
+    """Per run and slice of bounded length, the ``steps`` of its running sum at which a report could fall."""
     counters = ["batch_rows", "total_rows", "reported_rows"]
     values = {
         "processed_rows": Running("sum", F.col("batch_rows")),
+        "events": Running("sum", F.lit(1).cast("bigint")),
         "total_rows": Running("last", F.col("total_rows")),
         "reported_rows": Running("last", F.col("reported_rows")),
     }
     summed = along_runs(live.select("op_id", "event_id", *counters).dropna(how="all", subset=counters), values)
     candidates = summed.where(F.col("batch_rows").isNotNull() & (F.col("processed_rows") >= interval))
-    return candidates.groupBy("op_id", SLICE).agg(
+    bounded = candidates.withColumn(SLICE, F.col(SLICE) + F.expr(f"events DIV {EVENTS_PER_SLICE}"))
+    return bounded.groupBy("op_id", SLICE).agg(
         F.sort_array(F.collect_list(F.struct("event_id", "processed_rows", "total_rows"))).alias("steps"),
         F.coalesce(F.max("reported_rows"), F.lit(0)).alias("resumed_at"),
     )

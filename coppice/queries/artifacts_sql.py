@@ -99,9 +99,10 @@ faults AS (
     WHERE (octet_length(content) = file.size AND 'sha256:' || sha256(content) = lower(file.hash)) IS NOT TRUE
     QUALIFY row_number() OVER (PARTITION BY bundle_id ORDER BY file_no) = 1)
 SELECT bundle_id, CASE
-        WHEN bundle_id IN (FROM malformed) THEN 'INVALID_PAYLOAD'
+        WHEN malformed.bundle_id IS NOT NULL THEN 'INVALID_PAYLOAD'
         WHEN mains IS NULL OR len([a FOR a IN artifacts IF a.required AND a.name != 'model_weights']) > 0
             THEN 'MODEL_FORMAT_UNSUPPORTED'
         ELSE coalesce('MODEL_ARTIFACT_' || fault, 'READY') END AS outcome,
     if(outcome IN ('INVALID_PAYLOAD', 'MODEL_FORMAT_UNSUPPORTED'), NULL, coalesce(faulty, mains[1])) AS path
-FROM bundles LEFT JOIN chosen USING (bundle_id) LEFT JOIN faults USING (bundle_id)"""
+FROM bundles LEFT JOIN chosen USING (bundle_id) LEFT JOIN faults USING (bundle_id)
+    LEFT JOIN malformed USING (bundle_id)"""

@@ -55,11 +55,11 @@ QUEUED_RUN_OUTCOMES = f"""
 WITH RECURSIVE {DUE_ROWS},
 judged AS (
     SELECT op_id, least(deadline_ms, received_ms + 1000::BIGINT * limit_seconds) - received_ms AS due_after,
-        (SELECT count(*) FROM inputs WHERE inputs.op_id = r.op_id) AS counted,
+        coalesce(n, 0) AS counted,
         CASE WHEN cancel_ms - received_ms <= 300000 THEN 'cancelled early' WHEN due_after <= 300000 THEN 'late early'
             WHEN counted = 0 THEN 'empty' WHEN cancel_ms - received_ms <= 600000 THEN 'cancelled'
             WHEN due_after <= 600000 THEN 'late' ELSE 'done' END AS fate
-    FROM local_runs r)
+    FROM local_runs LEFT JOIN (SELECT op_id, count(*) AS n FROM inputs GROUP BY op_id) USING (op_id))
 SELECT op_id,
     ['ACCEPTED'] || if(fate IN ('cancelled', 'late', 'done'), ['STARTED', 'PROGRESS'], [])
         || [CASE WHEN fate = 'done' THEN 'COMPLETED' WHEN fate LIKE 'cancelled%' THEN 'CANCELLED' ELSE 'FAILED' END]

@@ -139,10 +139,11 @@ def test_envelopes_carry_public_phases_codes_and_the_last_progress(spark, folder
     }
 
 
-@pytest.mark.parametrize("largest_batch", [3, 70, 400])
-def test_reports_of_a_run_over_many_slices_are_those_of_a_plain_walk(spark, as_on_a_cluster, largest_batch):
-    source = random.Random(largest_batch)
-    sizes = [source.randint(-1, largest_batch) for _ in range(2_000)]
+@pytest.mark.parametrize("largest", [3, 70, 400])
+def test_reports_of_a_run_over_many_slices_are_those_of_a_plain_walk(spark, as_on_a_cluster, monkeypatch, largest):
+    monkeypatch.setattr("coppice.events.progress.EVENTS_PER_SLICE", 90)
+    source = random.Random(largest)
+    sizes = [source.randint(-1, largest) for _ in range(2_000)]
     rows = [
         (number, "long", "batch_inference", 0, "BATCH", None, f'{{"rows":{size}}}') for number, size in enumerate(sizes)
     ]

@@ -4,6 +4,8 @@ A task encodes each distinct word of a slice of texts once. It finds all pieces
 lattice wherever no piece spans a position, and advances the best paths of all these stretches together.
 """
 
+from collections.abc import Callable
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -14,12 +16,14 @@ from pyspark.sql import functions as F
 
 from coppice.functions.arrow import to_lists
 from coppice.functions.columns import named
-from coppice.llm.arrays import byte_strings, byte_view, offsets_of, ranges, run_offsets, sums
-from coppice.llm.texts import with_computed
+from coppice.llm.arrays import byte_strings, byte_view, offsets_of, ranges, run_offsets
+from coppice.llm.texts import slices_of, with_computed
 from coppice.llm.vocabulary import Vocabulary
 from coppice.operators.skew import spread
 
-_ENCODING_SLICE_BYTES = 2 << 20
+# Words repeat more within a large slice of texts, while a lattice takes some 200 bytes for each byte of its words.
+_TEXT_SLICE_BYTES = 2 << 20
+_LATTICE_BYTES = 32 << 10
 
 
 def _lattice(vocabulary: Vocabulary, data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
@@ -35,8 +39,8 @@ def _lattice(vocabulary: Vocabulary, data: np.ndarray, offsets: np.ndarray) -> l
     return [np.concatenate(parts) for parts in zip((starts, ends, ids, vocabulary.scores[ids]), fallback)]
 
 
-def _best_paths(vocabulary: Vocabulary, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all words' best segmentations, and their offsets. Ties go to the longer last piece."""
+def _best_paths(vocabulary: Vocabulary, words: pa.Array) -> pa.ListArray:
+    """The ids of each word's best segmentation. Ties go to the longer last piece."""
     data, offsets = byte_view(words)
     starts, ends, ids, scores = _lattice(vocabulary, data, offsets)
     size = len(data) + 1
@@ -59,7 +63,7 @@ def _best_paths(vocabulary: Vocabulary, words: pa.Array) -> tuple[np.ndarray, np
         positions = starts[last_edge[positions]]
         positions = positions[~is_cut[positions]]
     piece_ends = np.flatnonzero(ends_piece)
-    return ids[last_edge[piece_ends[1:]]], np.searchsorted(piece_ends, offsets)
+    return to_lists(ids[last_edge[piece_ends[1:]]], np.diff(np.searchsorted(piece_ends, offsets)))
 
 
 def encode_texts(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
@@ -74,10 +78,9 @@ def encode_texts(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
     starts_word[offsets] = True
     word_offsets = np.flatnonzero(starts_word)
     words = byte_strings(data, word_offsets).dictionary_encode()
-    ids, id_offsets = _best_paths(vocabulary, words.dictionary)
-    numbers = words.indices.to_numpy()
-    counts = np.diff(id_offsets)[numbers]
-    encoded = to_lists(ids[ranges(id_offsets[numbers], counts)], sums(counts, np.searchsorted(word_offsets, offsets)))
+    paths = [_best_paths(vocabulary, words.dictionary[part]) for part in slices_of(words.dictionary, _LATTICE_BYTES, 0)]
+    ids = pa.chunked_array(paths, pa.list_(pa.int32())).combine_chunks().take(words.indices)
+    encoded = pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(word_offsets, offsets)), ids.values)
     return pc.if_else(texts.is_valid(), encoded, None) if texts.null_count else encoded
 
 
@@ -94,6 +97,13 @@ def decode_ids(vocabulary: Vocabulary, id_lists: pa.Array) -> pa.Array:
     return pc.if_else(id_lists.is_valid(), texts, None)
 
 
+def _with_encoded(
+    documents: DataFrame, text_column: str, name: str, result_type: str, compute: Callable[[pa.Array], pa.Array]
+) -> DataFrame:
+    text = F.make_valid_utf8(named(text_column).cast("string"))
+    return with_computed(spread(documents), name, result_type, compute, text, slice_size=_TEXT_SLICE_BYTES)
+
+
 def encode(
     documents: DataFrame, vocabulary: Vocabulary, text_column: str = "text", ids_column: str = "token_ids"
 ) -> DataFrame:
@@ -103,14 +113,19 @@ def encode(
     Of segmentations that tie, the one with the longer last piece wins. Texts of any length are encoded whole; an empty
     one has no ids, and null stays null.
     """
-    return with_computed(
-        spread(documents),
-        ids_column,
-        "array<int>",
-        lambda texts: encode_texts(vocabulary, texts),
-        F.make_valid_utf8(named(text_column).cast("string")),
-        slice_size=_ENCODING_SLICE_BYTES,
-    )
+    return _with_encoded(documents, text_column, ids_column, "array<int>", partial(encode_texts, vocabulary))
+
+
+def encode_checked(documents: DataFrame, vocabulary: Vocabulary, text_column: str = "text") -> DataFrame:
+    """Add ``token_ids`` like ``encode``, and ``round_trips``: whether they decode to the text, in the same task."""
+
+    def checked(texts: pa.Array) -> pa.StructArray:
+        ids = encode_texts(vocabulary, texts)
+        is_same = pc.equal(decode_ids(vocabulary, ids), texts.cast(pa.large_binary())).fill_null(True)
+        return pa.StructArray.from_arrays([ids, is_same], ["token_ids", "round_trips"])
+
+    encoded = _with_encoded(documents, text_column, "token_ids", "token_ids array<int>, round_trips boolean", checked)
+    return encoded.withColumns({name: F.col("token_ids")[name] for name in ("token_ids", "round_trips")})
 
 
 def decode(

@@ -54,10 +54,8 @@ def piece_vocabulary(spark: SparkSession, tokenizer_dir: str | None = None) -> V
 
 def tokenized(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each row's ``doc_id``, ``token_ids`` and ``n_tokens``, and whether decoding gives its text back."""
-    encoded = pieces.encode(documents.select("doc_id", "text"), vocabulary)
-    return pieces.decode(encoded, vocabulary, text_column="decoded").selectExpr(
-        "doc_id", "token_ids", "coalesce(array_size(token_ids), 0) AS n_tokens", "decoded <=> text AS round_trips"
-    )
+    encoded = pieces.encode_checked(documents.select("doc_id", "text"), vocabulary)
+    return encoded.selectExpr("doc_id", "token_ids", "coalesce(array_size(token_ids), 0) AS n_tokens", "round_trips")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,10 +26,10 @@ def whole_text(column: str) -> Column:
     return F.make_valid_utf8(F.coalesce(named(column).cast("string"), F.lit("")))
 
 
-def slices_of(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
+def slices_of(values: pa.Array, limit: int = SLICE_BYTES, overhead: int = _ROW_OVERHEAD_BYTES) -> Iterator[slice]:
     """Cut strings or lists into slices of about ``limit`` elements; a longer value is never cut."""
     sizes = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
-    return bounded_slices(sizes.fill_null(0).to_numpy() + _ROW_OVERHEAD_BYTES, limit)
+    return bounded_slices(sizes.fill_null(0).to_numpy() + overhead, limit)
 
 
 def with_computed(

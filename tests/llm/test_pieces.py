@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from coppice.llm import queries
-from coppice.llm.pieces import decode, decode_ids, encode, encode_texts
+from coppice.llm.pieces import decode, decode_ids, encode, encode_checked, encode_texts
 from coppice.llm.trie import DoubleArrayTrie
 from coppice.llm.vocabulary import Kind, Piece, Vocabulary, read_model
 from tests.helpers import read_rows
@@ -119,6 +119,7 @@ def test_odd_long_and_repeated_rows_with_clashing_columns(spark, vocabulary):
     found = decode(encode(rows, vocabulary), vocabulary, text_column="decoded")
     assert found.columns == [*rows.columns, "decoded"]
     assert found.where("decoded <=> text AND input_0 = 'theirs'").count() == len(texts) + 2
+    assert encode_checked(rows, vocabulary).where("round_trips").count() == len(texts) + 2
     without_words = found.where("coalesce(text, '') = ''").orderBy("text")
     assert [row.token_ids for row in without_words.collect()] == [None, []]
 

@@ -16,6 +16,7 @@ from coppice.session import ship_package
 
 SLICE_BYTES = 512 << 10
 _ROW_OVERHEAD_BYTES = 64
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 WHITESPACE = string.whitespace
 WHITESPACE_AND_PUNCTUATION = string.whitespace + string.punctuation
@@ -42,8 +43,9 @@ def with_computed(
 ) -> DataFrame:
     """Add the column ``name``, which ``compute`` makes from one Arrow array per input.
 
-    Each batch is cut by the sizes of the first input, so that a task's working memory depends on its longest value
-    and not on the session's batch size.
+    Each batch is cut by the sizes of the first input, so that a task's working memory depends on its longest value.
+    Unless the session has a limit of its own, this also limits its Arrow batches to 4 MB, as both the executor and its
+    Python workers keep buffers of the largest batch that they have seen.
     """
 
     @F.arrow_udf(result_type)
@@ -52,8 +54,11 @@ def with_computed(
             columns = batch.flatten()
             for part in slices_of(columns[0], slice_size):
                 yield compute(*(column[part] for column in columns))
+        pa.default_memory_pool().release_unused()
 
     ship_package(rows.sparkSession)
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     arguments = F.struct(*(value.alias(f"input_{number}") for number, value in enumerate(inputs)))
     return rows.withColumn(name, in_slices(arguments))
 

@@ -154,7 +154,8 @@ def scan_licenses(
     declared = matched.where("is_license_file").groupBy("repository", "directory").agg(match.alias("declared"))
     listing, place = files.select(*described), ["repository", "directory"]
     inherited = _inherited(listing.select(*place).distinct(), declared)
-    resolved = salted_join(listing, inherited, place, "left", "file").join(own, "file", "left")
+    resolved = salted_join(listing, inherited, place, "left", "file")
+    resolved = salted_join(resolved, own, ["file"], "left", "file", keys_from=listing)
     origin = """CASE WHEN own IS NOT NULL THEN IF(is_license_file, 'license_file', 'header')
                      WHEN inherited IS NOT NULL THEN 'inherited' ELSE 'none' END AS origin"""
     return resolved.withColumn("match", F.coalesce("own", "inherited")).selectExpr(

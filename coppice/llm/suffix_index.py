@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow.fs as pafs
 
 from coppice.llm.arrays import offsets_of
+from coppice.sources.location import task_file_system
 
 CHUNK_ROWS = 1 << 17
 _ALPHABET = np.arange(256, dtype=np.uint8)
@@ -48,8 +49,7 @@ class _Insertion(NamedTuple):
 @contextmanager
 def private_folder(parent_uri: str) -> Iterator[pafs.FileSystem]:
     """A new folder that belongs to one attempt of one task, removed afterwards."""
-    system, parent = pafs.FileSystem.from_uri(parent_uri.replace("s3a://", "s3://", 1))
-    made = f"{parent}/index-{uuid.uuid4().hex}"
+    system, made = task_file_system(parent_uri), f"index-{uuid.uuid4().hex}"
     system.create_dir(made)
     try:
         yield pafs.SubTreeFileSystem(made, system)

@@ -23,10 +23,16 @@ class LinkTally:
         self._links = np.zeros(len(nodes), np.int64)
         self._roots = np.arange(len(nodes))
 
-    def add(self, first: np.ndarray, second: np.ndarray) -> None:
-        """Record links between the nodes at these positions. Each link must be added once only."""
-        np.add.at(self._links, first, self._copies[second])
-        np.add.at(self._links, second, self._copies[first])
+    def add(self, rows: np.ndarray, columns: np.ndarray, is_link: np.ndarray) -> None:
+        """Record a matrix of links between the nodes at these positions. Each link must be added once only."""
+        self._links[rows] += np.einsum("ij,j->i", is_link, self._copies[columns])
+        self._links[columns] += np.einsum("ij,i->j", is_link, self._copies[rows])
+        while (is_open := is_link & (self._roots[rows, None] != self._roots[columns])).any():
+            for own, others, matrix in ((rows, columns, is_open), (columns, rows, is_open.T)):
+                has_link = matrix.any(axis=1)
+                self._unite(own[has_link], others[matrix.argmax(axis=1)[has_link]])
+
+    def _unite(self, first: np.ndarray, second: np.ndarray) -> None:
         while (apart := self._roots[first] != self._roots[second]).any():
             first, second = self._roots[first[apart]], self._roots[second[apart]]
             np.minimum.at(self._roots, np.maximum(first, second), np.minimum(first, second))

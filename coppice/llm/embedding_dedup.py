@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from coppice.functions.arrow import to_lists, to_matrix
 from coppice.functions.columns import holds, is_finite, named
 from coppice.llm.components import TALLY_SCHEMA, LinkTally, with_classes
-from coppice.llm.hnsw import Graph, layer_sizes, paired_products
+from coppice.llm.hnsw import Graph, layer_sizes
 from coppice.operators.skew import salted_join, task_count
 from coppice.session import checkpoint, ship_package
 
@@ -100,9 +100,9 @@ def _search_tile(tile: pa.Table, threshold: float, settings: GraphSettings) -> p
         beam, recall = audited_beam(graph, queries[asking], threshold, settings)
         for batch in np.split(asking, range(_QUERY_BATCH, len(asking), _QUERY_BATCH)):
             is_hit = graph.within(queries[batch], _search_floor(threshold), beam)
-            rows, found = np.nonzero(is_hit & (np.arange(indexed) < batch[:, None]))
-            is_link = paired_products(vectors, batch[rows], vectors, found) >= threshold
-            tally.add(batch[rows[is_link]], found[is_link])
+            found = np.flatnonzero(is_hit.any(axis=0))
+            is_link = is_hit[:, found] & (found < batch[:, None]) & (vectors[batch] @ vectors[found].T >= threshold)
+            tally.add(batch, found, is_link)
     audit = {"beam": np.full(len(tile), beam, np.int32), "recall": np.full(len(tile), recall)}
     return pa.table(tally.columns() | audit)
 

@@ -4,7 +4,7 @@
 2. Nodes are shuffled on their band hashes; those that share a bucket are candidates.
 3. Candidates are put into blocks of bounded size, near copies together. Each travels to one tile for every block that
    it shares a bucket with, so a crowded bucket is spread over many tasks, and a pair that shares many buckets still
-   meets only once.
+   meets only once. Texts travel in compressed parcels, in which a near copy takes little more than its edits.
 4. A tile compares its nodes' full n-gram sets, and reports link counts and a spanning forest, never pairs.
 
 Words are separated by ASCII whitespace and compared in lower case. Only the texts of candidates are shuffled.
@@ -14,20 +14,24 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coppice.functions.columns import named
+from coppice.llm.arrays import run_offsets
 from coppice.llm.bloom import BloomFilter
-from coppice.llm.columns import unused_name
 from coppice.llm.components import TALLY_SCHEMA, LinkTally, with_classes
 from coppice.llm.exact_dedup import first_rows
-from coppice.llm.minhash import SKETCH_TYPE, Banding, ngram_sets, similarities, sketch
+from coppice.llm.minhash import SKETCH_TYPE, Banding, InvertedSets, sketch
 from coppice.llm.texts import whole_text, with_computed
 from coppice.operators.skew import salted_join, spread, task_count
 from coppice.session import checkpoint, scratch_folder
 from coppice.sources.location import Location
 
+_PARCELS_PER_BLOCK = 16
+_ROWS_AT_ONCE = 256
+
 
 @dataclass(frozen=True)
 class JaccardSettings:
@@ -40,8 +44,8 @@ class JaccardSettings:
     threshold: float = 0.8
     recall: float = 0.9999
     max_hashes: int = 128
-    block_nodes: int = 512
-    block_ngrams: int = 1 << 19
+    block_nodes: int = 2048
+    block_ngrams: int = 1 << 20
 
     @property
     def banding(self) -> Banding:
@@ -68,15 +72,16 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
 
 
 def _blocks(members: DataFrame, nodes: DataFrame, settings: JaccardSettings) -> DataFrame:
-    """Each candidate's ``block``: those with the same least leader share one, or are dealt over as many as needed."""
+    """Each candidate's ``block`` and ``parcel``. Those with the same least leader are dealt over as few as needed."""
     leaders = members.groupBy("node").agg(F.min("leader").alias("leader"))
     candidates = leaders.join(nodes.select("node", "text_hash", "size", "copies"), "node")
     share = F.greatest(F.col("size") / settings.block_ngrams, F.lit(1 / settings.block_nodes))
     # Decimals add up the same in any order, so that a retried task deals the same blocks.
-    parts = candidates.groupBy("leader").agg(F.ceil(F.sum(share.cast("decimal(18,9)"))).cast("long").alias("parts"))
-    block = F.xxhash64("leader", F.pmod(F.xxhash64("node"), "parts")).alias("block")
-    dealt = salted_join(candidates, parts, ["leader"], "inner", "node", keys_from=members)
-    return dealt.select("node", "text_hash", "copies", block)
+    parcels = F.ceil(F.sum(share.cast("decimal(18,9)")) * _PARCELS_PER_BLOCK).cast("long").alias("parcels")
+    dealt = salted_join(candidates, candidates.groupBy("leader").agg(parcels), ["leader"], "inner", "node", members)
+    parcel = F.pmod(F.xxhash64("node"), "parcels")
+    block = F.xxhash64("leader", F.floor(parcel / _PARCELS_PER_BLOCK))
+    return dealt.select("node", "text_hash", "copies", block.alias("block"), parcel.alias("parcel"))
 
 
 def _routes(members: DataFrame, blocks: DataFrame) -> DataFrame:
@@ -90,23 +95,45 @@ def _routes(members: DataFrame, blocks: DataFrame) -> DataFrame:
     return blocks.join(partners, "node")
 
 
-def _verify(routes: DataFrame, texts: DataFrame, settings: JaccardSettings) -> DataFrame:
-    def verify_tile(tile: pa.Table) -> pa.Table:
-        grams, offsets = ngram_sets(tile["text"].combine_chunks(), settings.words_per_ngram)
-        first, second = (np.flatnonzero(tile["block"].to_numpy() == tile[side][0].as_py()) for side in ("low", "high"))
-        is_link = similarities(grams, offsets, first, second) >= settings.threshold
-        rows, columns = np.nonzero(np.triu(is_link, 1) if tile["low"][0] == tile["high"][0] else is_link)
-        tally = LinkTally(tile["node"].to_numpy(), tile["copies"].to_numpy())
-        tally.add(first[rows], second[columns])
-        return pa.table(tally.columns())
+def _parcels(nodes: pa.Table) -> pa.Table:
+    """For some nodes of one block, one row per tile with those that travel there."""
+    partners = pc.list_flatten(nodes["partners"]).to_numpy()
+    order = np.argsort(partners, kind="stable")
+    runs, contents = run_offsets(partners[order]), []
+    for travellers in np.split(pc.list_parent_indices(nodes["partners"]).to_numpy()[order], runs[1:-1]):
+        rows, sink = nodes.select(["node", "copies", "text"]).take(travellers), pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+            writer.write_table(rows)
+        contents.append(sink.getvalue().to_pybytes())
+    partners, block = partners[order[runs[:-1]]], np.full(len(contents), nodes["block"][0].as_py())
+    tiles = {"low": np.minimum(block, partners), "high": np.maximum(block, partners)}
+    return pa.table({**tiles, "block": block, "content": contents})
+
+
+def _verify_tile(parcels: pa.Table, settings: JaccardSettings) -> pa.Table:
+    def opened(block: pa.Scalar) -> pa.Table:
+        contents = parcels.filter(pc.equal(parcels["block"], block))["content"]
+        return pa.concat_tables(pa.ipc.open_stream(content.as_buffer()).read_all() for content in contents)
+
+    sides = [opened(block) for block in parcels["block"].unique()]
+    sets = [InvertedSets.of(side["text"].combine_chunks(), settings.words_per_ngram) for side in sides]
+    nodes, overlaps = pa.concat_tables(sides), sets[0].overlaps(sets[-1])
+    tally = LinkTally(nodes["node"].to_numpy(), nodes["copies"].to_numpy())
+    columns = np.arange(len(nodes) - len(sides[-1]), len(nodes))
+    for rows in np.split(np.arange(len(overlaps)), range(_ROWS_AT_ONCE, len(overlaps), _ROWS_AT_ONCE)):
+        similarities = overlaps[rows] / (sets[0].sizes[rows, None] + sets[-1].sizes - overlaps[rows])
+        tally.add(rows, columns, (similarities >= settings.threshold) & (rows[:, None] < columns))
+    return pa.table(tally.columns())
 
+
+def _verify(routes: DataFrame, texts: DataFrame, settings: JaccardSettings) -> DataFrame:
     wanted, _ = BloomFilter.of_all(routes, F.xxhash64("node")).split(texts, F.xxhash64("id"))
-    key = ["node", "text_hash"]
+    key, tasks = ["node", "text_hash"], task_count(texts.sparkSession)
     wanted = wanted.select("id", F.xxhash64("text"), "text").toDF(*key, "text").dropDuplicates(key)
-    sent = wanted.join(routes, key).select("node", "copies", "block", "text", F.explode("partners").alias("partner"))
-    tiles = sent.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-    tiles = tiles.drop("partner").repartition(task_count(texts.sparkSession), "low", "high")
-    return tiles.groupBy("low", "high").applyInArrow(verify_tile, TALLY_SCHEMA)
+    by_parcel = wanted.join(routes, key).repartition(tasks, "block", "parcel").groupBy("block", "parcel")
+    parcels = by_parcel.applyInArrow(_parcels, "low long, high long, block long, content binary")
+    by_tile = parcels.repartition(tasks, "low", "high").groupBy("low", "high")
+    return by_tile.applyInArrow(lambda tile: _verify_tile(tile, settings), TALLY_SCHEMA)
 
 
 def _classes(texts: DataFrame, settings: JaccardSettings, folder: Location) -> DataFrame:
@@ -156,9 +183,9 @@ def drop_near_duplicates(
     A Bloom filter of the linked ids lets nearly all other rows pass without a shuffle.
     """
     linked = jaccard_join(documents, settings, id_column, text_column).where(F.col("n_links") > 0)
-    document_id, other = named(id_column).cast("long"), unused_name(documents, "linked")
+    document_id = named(id_column).cast("long")
     suspects, alone = BloomFilter.of_all(linked, F.xxhash64("doc_id")).split(documents, F.xxhash64(document_id))
-    verdicts = linked.select(F.struct("doc_id", "kept").alias(other)).distinct()
-    judged = suspects.join(verdicts, document_id == F.col(other)["doc_id"], "left")
-    keepers = first_rows(judged.where(F.col(other)["kept"]).drop(other), document_id, id_column)
-    return alone.union(judged.where(F.col(other).isNull()).drop(other)).union(keepers)
+    packed = suspects.select(document_id.alias("doc_id"), F.struct(*map(named, documents.columns)).alias("row"))
+    judged = salted_join(packed, linked.select("doc_id", "kept").distinct(), ["doc_id"], "left", "doc_id")
+    keepers = first_rows(judged.where("kept").select("row.*"), document_id, id_column)
+    return alone.union(judged.where("kept IS NULL").select("row.*")).union(keepers)

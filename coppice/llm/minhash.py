@@ -3,16 +3,20 @@
 import math
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 from coppice.functions.arrow import from_columns
-from coppice.llm.arrays import offsets_of, owners_of, ranges, run_offsets, scramble, sums
-from coppice.llm.texts import Words
+from coppice.llm.arrays import bounded_slices, offsets_of, ranges, run_offsets, scramble, sums
+from coppice.llm.texts import Words, slices_of
 
 SKETCH_TYPE = "struct<set_key: struct<high: long, low: long>, size: long, bands: array<long>>"
-_GRAMS_PER_PRODUCT = 4096
+_GRAMS_PER_PRODUCT = 1024
+_PAIRS_AT_ONCE = 1 << 19
+# About how many cells of a matrix product cost as much as counting one pair.
+_PRODUCT_SPEED_UP = 1024
 
 
 @dataclass(frozen=True)
@@ -73,20 +77,56 @@ def sketch(texts: pa.Array, n: int, banding: Banding) -> pa.StructArray:
     )
 
 
-def similarities(grams: np.ndarray, offsets: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """The Jaccard similarity of each set numbered in ``first`` with each other set numbered in ``second``.
-
-    Overlaps are products of 0/1 matrices over the n-grams that several sets have, taken a few columns at a time.
-    """
-    order = np.argsort(grams)
-    holders = np.diff(run_offsets(grams[order]))
-    sets = owners_of(offsets)[order[np.repeat(holders > 1, holders)]]
-    gram_offsets = offsets_of(holders[holders > 1])
-    overlaps = np.zeros((len(first), len(second)))
-    for start in range(0, len(gram_offsets) - 1, _GRAMS_PER_PRODUCT):
-        part = gram_offsets[start : start + _GRAMS_PER_PRODUCT + 1]
-        incidence = np.zeros((len(offsets) - 1, len(part) - 1), np.float32)
-        incidence[sets[part[0] : part[-1]], owners_of(part)] = 1
-        overlaps += incidence[first] @ incidence[second].T
-    sizes = np.diff(offsets)
-    return overlaps / (sizes[first, None] + sizes[second] - overlaps)
+class _Holders(NamedTuple):
+    """For each of some n-grams, the ``counts`` sets from ``starts`` on in ``sets`` that hold it."""
+
+    sets: np.ndarray
+    starts: np.ndarray
+    counts: np.ndarray
+
+    def incidence(self, grams: np.ndarray, set_count: int) -> np.ndarray:
+        matrix, counts = np.zeros((set_count, len(grams)), np.float32), self.counts[grams]
+        matrix[self.sets[ranges(self.starts[grams], counts)], np.repeat(np.arange(len(grams)), counts)] = 1
+        return matrix
+
+
+@dataclass(frozen=True)
+class InvertedSets:
+    """The n-gram sets of some texts, as their sizes and the holders of each distinct n-gram."""
+
+    sizes: np.ndarray
+    grams: np.ndarray
+    holders: _Holders
+
+    @classmethod
+    def of(cls, texts: pa.Array, n: int) -> "InvertedSets":
+        parts = [ngram_sets(texts[part], n) for part in slices_of(texts)]
+        sizes = np.concatenate([np.diff(offsets) for _, offsets in parts])
+        grams = np.concatenate([grams for grams, _ in parts])
+        order = np.argsort(grams)
+        runs, sets = run_offsets(grams[order]), np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)[order]
+        return cls(sizes, grams[order[runs[:-1]]], _Holders(sets, runs[:-1], np.diff(runs)))
+
+    def overlaps(self, other: "InvertedSets") -> np.ndarray:
+        """The exact size of the intersection of each of these sets with each of the ``other`` ones.
+
+        An n-gram that few pairs share is counted pair by pair, and the others by products of 0/1 matrices.
+        """
+        places = other.grams.searchsorted(self.grams).clip(max=len(other.grams) - 1)
+        shared = np.flatnonzero(other.grams[places] == self.grams)
+        ours, theirs = (
+            holders._replace(starts=holders.starts[which], counts=holders.counts[which])
+            for holders, which in ((self.holders, shared), (other.holders, places[shared]))
+        )
+        overlaps, pairs = np.zeros((len(self.sizes), len(other.sizes)), np.int32), ours.counts * theirs.counts
+        is_common = pairs * _PRODUCT_SPEED_UP > overlaps.size
+        common, rare = np.flatnonzero(is_common), np.flatnonzero(~is_common)
+        for start in range(0, len(common), _GRAMS_PER_PRODUCT):
+            grams = common[start : start + _GRAMS_PER_PRODUCT]
+            product = ours.incidence(grams, len(self.sizes)) @ theirs.incidence(grams, len(other.sizes)).T
+            overlaps += product.astype(np.int32)
+        for grams in (rare[part] for part in bounded_slices(pairs[rare], _PAIRS_AT_ONCE)):
+            rows, grams = ours.sets[ranges(ours.starts[grams], ours.counts[grams])], grams.repeat(ours.counts[grams])
+            columns = theirs.sets[ranges(theirs.starts[grams], theirs.counts[grams])]
+            np.add.at(overlaps, (rows.repeat(theirs.counts[grams]), columns), np.int32(1))
+        return overlaps

@@ -9,7 +9,7 @@ import pytest
 from coppice.llm import queries
 from coppice.llm.components import connected_components
 from coppice.llm.jaccard_join import JaccardSettings, drop_near_duplicates, jaccard_join
-from coppice.llm.minhash import Banding, sketch
+from coppice.llm.minhash import Banding, InvertedSets, sketch
 from tests.helpers import read_rows
 from tests.llm.helpers import components, table, with_clashing_columns, words
 
@@ -99,6 +99,12 @@ def test_bands_are_chosen_for_the_recall_and_reach_it():
     assert (bands[::2] == bands[1::2]).any(axis=1).mean() == pytest.approx(banding.recall(0.8), abs=0.02)
 
 
+def test_overlaps_of_common_and_rare_ngrams_are_exact():
+    texts = [" ".join(edited(words(40, seed % 3), 2, seed) + words(9, 10 + seed % 60)) for seed in range(150)]
+    first, second = (InvertedSets.of(pa.array(part), 5) for part in (texts[:80], texts[80:]))
+    assert first.overlaps(second).tolist() == [[len(ngrams(a) & ngrams(b)) for b in texts[80:]] for a in texts[:80]]
+
+
 def test_components_of_long_paths_and_a_large_star(spark, as_on_a_cluster):
     path = random.Random(1).sample(range(300), 300)
     links = [*zip(path[:199], path[1:200]), *zip(path[200:], path[201:]), *((5000, leaf) for leaf in range(1000, 4000))]

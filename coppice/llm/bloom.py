@@ -1,7 +1,8 @@
 """Blocked Bloom filters as DataFrames of ``(block, cells)``, built and probed with SQL functions alone.
 
-A 64-bit hash marks three of the 32 cells of one block. Empty blocks have no row. The number of blocks is a power of
-two, so a filter can be folded onto fewer blocks; that adds false alarms and never loses a member.
+A 64-bit hash marks one cell in each of the four 8-cell sectors of one block. A block with an empty sector holds no
+hash and has no row. The number of blocks is a power of two, so a filter can be folded onto fewer blocks; that adds
+false alarms and never loses a member.
 """
 
 import operator
@@ -11,11 +12,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coppice.functions.columns import all_of
 from coppice.llm.columns import unused_name
 from coppice.session import checkpoint
 
 MAX_BLOCKS = 1 << 23
-_CELLS, _CELLS_PER_HASH, _HASHES_PER_BLOCK = 32, 3, 2
+_SECTORS, _HASHES_PER_BLOCK = range(4), 2
 
 
 def _blocks_for(hash_count: int) -> int:
@@ -24,10 +26,9 @@ def _blocks_for(hash_count: int) -> int:
 
 def _cells(hashed: Column) -> Column:
     """The hash's cells as a bit mask. They come from its top bits, and its block from the lowest."""
-    numbers = (F.shiftrightunsigned(hashed, 59 - 5 * probe).bitwiseAND(_CELLS - 1) for probe in range(_CELLS_PER_HASH))
-    one = F.lit(1).cast("long")
-    masks = (F.call_function("shiftleft", one, number.cast("int")) for number in numbers)
-    return reduce(lambda first, second: first.bitwiseOR(second), masks)
+    numbers = (8 * sector + F.shiftrightunsigned(hashed, 61 - 3 * sector).bitwiseAND(7) for sector in _SECTORS)
+    masks = (F.call_function("shiftleft", F.lit(1).cast("long"), number.cast("int")) for number in numbers)
+    return reduce(operator.add, masks)
 
 
 def _marks(rows: DataFrame, hashed: Column, blocks: int) -> DataFrame:
@@ -62,9 +63,10 @@ class BloomFilter:
         rows and stays distributed. Only the cells marked twice are kept.
         """
         blocks = _blocks_for(rows.count())
-        twice = (F.expr(f"IF(sum(getbit(cells, {cell})) > 1, {1 << cell}L, 0L)") for cell in range(_CELLS))
+        twice = (F.expr(f"IF(sum(getbit(cells, {cell})) > 1, {1 << cell}L, 0L)") for cell in range(8 * len(_SECTORS)))
         counted = _marks(rows, hashed, blocks).groupBy("block").agg(reduce(operator.add, twice).alias("cells"))
-        return cls._folded(counted.where(F.col("cells") != 0), blocks, max_blocks)
+        holds_a_hash = all_of(F.col("cells").bitwiseAND(0xFF << 8 * sector) != 0 for sector in _SECTORS)
+        return cls._folded(counted.where(holds_a_hash), blocks, max_blocks)
 
     def split(self, rows: DataFrame, hashed: Column) -> tuple[DataFrame, DataFrame]:
         """The rows whose hash may be in the filter, and those whose hash certainly isn't. Nothing is shuffled."""

@@ -18,7 +18,7 @@ _VALUES_PER_GATHER = 1 << 18
 _EDGES_PER_STEP = 1 << 19
 
 
-def paired_products(first: np.ndarray, rows: np.ndarray, second: np.ndarray, other_rows: np.ndarray) -> np.ndarray:
+def _paired_products(first: np.ndarray, rows: np.ndarray, second: np.ndarray, other_rows: np.ndarray) -> np.ndarray:
     """``first[rows[i]] @ second[other_rows[i]]`` for each ``i``, gathering few rows at a time."""
     products = np.empty(len(rows), first.dtype)
     step = max(1, _VALUES_PER_GATHER // first.shape[1])
@@ -67,7 +67,7 @@ class Graph:
 
     def _similarities(self, queries: np.ndarray, nodes: np.ndarray, is_wanted: np.ndarray) -> np.ndarray:
         similarities = np.full(nodes.shape, -np.inf, np.float32)
-        similarities[is_wanted] = paired_products(queries, np.nonzero(is_wanted)[0], self.vectors, nodes[is_wanted])
+        similarities[is_wanted] = _paired_products(queries, np.nonzero(is_wanted)[0], self.vectors, nodes[is_wanted])
         return similarities
 
     def _search_layer(self, layer: np.ndarray, queries: np.ndarray, nodes: np.ndarray, beam: int) -> list[np.ndarray]:
@@ -150,7 +150,8 @@ class Graph:
     def within(self, queries: np.ndarray, floor: float, beam: int) -> np.ndarray:
         """Which nodes each query reaches with a similarity of ``floor`` or more, however many they are.
 
-        The beam finds the region, and a flood along the edges covers it. A beam as wide as the shard is a full scan.
+        The beam finds the region, and a flood along the edges covers it. A query whose flood would follow more edges
+        than the shard has nodes scans the shard instead, as does a beam as wide as the shard.
         """
         count = len(self.vectors)
         if beam >= count:
@@ -164,12 +165,15 @@ class Graph:
             is_hit[front] = True
             reached, nodes = [], front % count
             degrees = offsets[nodes + 1] - offsets[nodes]
+            is_crowded = np.bincount(front // count, degrees, len(queries)) > count
+            is_hit.reshape(-1, count)[is_crowded] = queries[is_crowded] @ self.vectors.T >= floor
+            degrees[is_crowded[front // count]] = 0
             for part in bounded_slices(degrees, _EDGES_PER_STEP):
-                cells = np.repeat((front - nodes)[part], degrees[part])
+                cells = np.repeat(front[part] - nodes[part], degrees[part])
                 cells += neighbours[ranges(offsets[nodes[part]], degrees[part])]
                 cells = np.sort(cells[~is_seen[cells]])
                 cells = cells[run_offsets(cells)[:-1]]
                 is_seen[cells] = True
-                reached.append(cells[paired_products(queries, cells // count, self.vectors, cells % count) >= floor])
+                reached.append(cells[_paired_products(queries, cells // count, self.vectors, cells % count) >= floor])
             front = np.concatenate(reached)
         return is_hit.reshape(len(queries), count)

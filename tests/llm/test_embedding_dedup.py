@@ -3,10 +3,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from coppice.llm import queries
+from coppice.llm import queries, queries_sql
 from coppice.llm.embedding_dedup import GraphSettings, audited_beam, find_near_vectors
 from coppice.llm.hnsw import NO_NODE, Graph
-from tests.helpers import read_rows
+from tests.helpers import assert_same_rows, read_rows, records, run_sql
 from tests.llm.helpers import components, table, with_clashing_columns
 
 EMBEDDINGS = "vec_id long, embedding array<double>, label int"
@@ -46,6 +46,11 @@ def test_the_job_agrees_with_all_pairs(spark, data_dir):
     assert results(queries.near_duplicate_vectors(spark, data_dir)) == by_all_pairs(rows)
 
 
+def test_the_job_agrees_with_sql(spark, large_data_dir):
+    found = queries.near_duplicate_vectors(spark, large_data_dir).drop("beam", "recall")
+    assert_same_rows(records(found), run_sql(queries_sql.NEAR_DUPLICATE_VECTORS, large_data_dir))
+
+
 def test_unusable_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]]
     rows = [(number, vector, 1) for number, vector in enumerate(2 * unusable)]

@@ -6,11 +6,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from coppice.llm import queries
+from coppice.llm import queries, queries_sql
 from coppice.llm.components import connected_components
 from coppice.llm.jaccard_join import JaccardSettings, drop_near_duplicates, jaccard_join
 from coppice.llm.minhash import Banding, InvertedSets, sketch
-from tests.helpers import read_rows
+from tests.helpers import assert_same_rows, read_rows, records, run_sql
 from tests.llm.helpers import components, table, with_clashing_columns, words
 
 
@@ -62,6 +62,10 @@ def test_the_job_agrees_with_all_pairs(spark, small_data_dir):
     assert sorted(map(tuple, queries.near_duplicates(spark, small_data_dir).collect())) == by_all_pairs(rows)
 
 
+def test_the_job_agrees_with_sql(spark, data_dir):
+    assert_same_rows(records(queries.near_duplicates(spark, data_dir)), run_sql(queries_sql.NEAR_DUPLICATES, data_dir))
+
+
 def test_a_similarity_of_exactly_the_threshold_links(spark):
     first, second = words(104, 1), words(104, 2)
     rows = [(number, " ".join(text)) for number, text in enumerate([first, first[:84], second, second[:83]])]

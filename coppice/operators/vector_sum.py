@@ -8,11 +8,12 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 MAX_COLLECTED_BYTES = 128 << 20
 _CHUNK_VALUES = 1 << 16
 _FAN_IN = 256
-_SCHEMA = "start bigint, lane bigint, sums binary"
+_SCHEMA = StructType().add("start", "long").add("lane", "long").add("sums", "binary")
 
 
 def _add_chunks(chunks: pa.Table) -> pa.Table:

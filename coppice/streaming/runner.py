@@ -84,14 +84,14 @@ class WatchedTable:
 
     def changed_keys(self, batch: int) -> DataFrame:
         """Bring the copy up to date. While a checksum of the rows stays the same, they aren't compared."""
-        rows, earlier = self._read(), self._sums / f"{batch - 1}.json"
-        if earlier.exists() and earlier.read_json() == (checksum := self._checksum(rows)):
+        rows, checksum = self._read(), (self._sums / f"{batch - 1}.json").read_json() if batch else None
+        if batch and checksum == self._checksum(rows):
             self.copy.upsert(rows.limit(0), batch)
         else:
-            checksum = None
             self.copy.mirror(rows, batch)
         changed = self.copy.keys_changed_by(batch)
-        if checksum is None or not changed.isEmpty():
+        # The copy is summed rather than the table, which may have changed again by now.
+        if not changed.isEmpty():
             checksum = self._checksum(self.copy.read(batch + 1))
         (self._sums / f"{batch}.json").create_json(checksum)
         return changed

@@ -1,16 +1,18 @@
 """Labelled examples for the text classifiers."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coppice.functions.columns import named
-from coppice.llm.texts import whole_text
+from coppice.llm.texts import SLICE_BYTES, slices_of, whole_text
 
 _FOLDS = 5
+_SAMPLE_PARTS = 32
 
 
 @dataclass(frozen=True)
@@ -60,5 +62,12 @@ def labelled_sample(
             room -= row.size
     schema = pa.schema({"id": pa.int64(), "text_hash": pa.int64(), "label": pa.float64()})
     wanted = spark.createDataFrame(pa.Table.from_pylist(list(chosen.values()), schema))
-    sample = texts.select("*", text_hash).join(F.broadcast(wanted), ["id", "text_hash"]).dropDuplicates(["text_hash"])
-    return sample.toArrow().sort_by("text_hash").drop_columns(["id", "text_hash"])
+    sample = texts.select("*", text_hash).join(F.broadcast(wanted), ["id", "text_hash"])
+    shuffled = sample.repartition(_SAMPLE_PARTS, "text_hash").dropDuplicates(["text_hash"])
+    return shuffled.sortWithinPartitions("text_hash").drop("id", "text_hash").toArrow()
+
+
+def batches_of(sample: pa.Table, text_bytes: int = SLICE_BYTES) -> Iterator[tuple[pa.Array, np.ndarray, pa.Table]]:
+    """The texts, the labels and all columns of consecutive parts of a sample, which is never copied as a whole."""
+    for part in slices_of(sample["text"], text_bytes):
+        yield sample["text"][part].combine_chunks(), sample["label"][part].to_numpy(), sample[part]

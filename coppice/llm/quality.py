@@ -19,8 +19,8 @@ from coppice.functions.arrow import to_matrix
 from coppice.functions.columns import named
 from coppice.llm.arrays import byte_view, offsets_of, owners_of, run_offsets, sums
 from coppice.llm.columns import unused_name
-from coppice.llm.examples import SampleBound, labelled_sample
-from coppice.llm.texts import Words, is_among, slices_of, whole_text, with_computed
+from coppice.llm.examples import SampleBound, batches_of, labelled_sample
+from coppice.llm.texts import Words, is_among, whole_text, with_computed
 from coppice.operators.skew import spread
 
 _WORD_BITS, _METADATA_SLOTS, _STATISTIC_SLOTS = 16, 4096, 512
@@ -141,13 +141,15 @@ def _metadata_hashes(documents: DataFrame, columns: Sequence[str]) -> Column:
 
 def _fit(sample: pa.Table, metadata_columns: Sequence[str], rank: int, steps: int, penalty: float) -> QualityModel:
     """AdaGrad on small batches, from the labels' prior log odds."""
-    texts, labels = sample["text"].combine_chunks(), sample["label"].to_numpy()
-    metadata = to_matrix(sample["metadata"], len(metadata_columns))
-    batches = [(features_of(texts[part], metadata[part]), labels[part]) for part in slices_of(texts, _BATCH_BYTES)]
+    batches = [
+        (features_of(texts, to_matrix(rows["metadata"], len(metadata_columns))), labels)
+        for texts, labels, rows in batches_of(sample, _BATCH_BYTES)
+    ]
     shape = (1 + rank, _WORD_SLOTS + _METADATA_SLOTS + _STATISTIC_SLOTS)
     parameters = 0.01 * np.random.default_rng(0).standard_normal(shape, np.float32)
     parameters[0] = 0
-    prior = np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))
+    positives = sample["label"].to_numpy().sum()
+    prior = np.log((positives + 1) / (len(sample) - positives + 1))
     model = QualityModel(float(prior), parameters, tuple(metadata_columns))
     squared_gradients = np.full(shape, 1e-3, np.float32)
     for step in range(steps if batches else 0):

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from coppice.functions.arrow import to_lists
 from coppice.llm.arrays import owners_of, sums
-from coppice.llm.examples import SampleBound, labelled_sample
-from coppice.llm.texts import WHITESPACE_AND_PUNCTUATION, Words, is_among, slices_of, whole_text, with_computed
+from coppice.llm.examples import SampleBound, batches_of, labelled_sample
+from coppice.llm.texts import WHITESPACE_AND_PUNCTUATION, Words, is_among, whole_text, with_computed
 from coppice.operators.skew import spread
 
 _HASH_BITS = 21
@@ -49,6 +49,10 @@ class _Bags:
         return sums(weights.take(self.slots).sum(axis=0), self.word_offsets).astype(np.float64)
 
 
+def _words(texts: pa.Array) -> Words:
+    return Words.of(texts, WHITESPACE_AND_PUNCTUATION)
+
+
 def _probability(hazard: np.ndarray) -> np.ndarray:
     return -np.expm1(-hazard)
 
@@ -66,7 +70,7 @@ class ToxicityModel:
         return of_sentences, sums(of_sentences, bags.sentence_offsets) + _LEAK
 
     def assess(self, texts: pa.Array, sentence_threshold: float) -> pa.StructArray:
-        words = Words.of(texts, WHITESPACE_AND_PUNCTUATION)
+        words = _words(texts)
         bags = _Bags.of(words)
         sentence_scores, scores = map(_probability, self.hazards(bags))
         offends = sentence_scores >= sentence_threshold
@@ -99,10 +103,7 @@ def _gradient(model: ToxicityModel, batches: list[tuple[_Bags, np.ndarray]]) ->
 
 def _fit(sample: pa.Table, epochs: int, sparsity: float) -> ToxicityModel:
     """Resilient propagation: each parameter's step grows while its gradient keeps its sign, and shrinks if not."""
-    texts, labels = sample["text"].combine_chunks(), sample["label"].to_numpy()
-    batches = [
-        (_Bags.of(Words.of(texts[part], WHITESPACE_AND_PUNCTUATION)), labels[part]) for part in slices_of(texts)
-    ]
+    batches = [(_Bags.of(_words(texts)), labels) for texts, labels, _ in batches_of(sample)]
     parameters = np.append(np.zeros(1 << _HASH_BITS), _INITIAL_BIAS).astype(np.float32)
     weights = parameters[:-1]
     steps, previous = np.full_like(parameters, 0.2), np.zeros_like(parameters)

@@ -33,12 +33,15 @@ class GraphSettings:
 
     An audit draws ``audit_queries`` of a tile's queries, and as many of the shard's own vectors, which must at least
     find themselves. Recall is the share of its true links that a query finds, averaged over the queries with any.
+    If even ``widest_beam`` fails, as it may around a huge cluster, the beam becomes the whole shard: that is exact, and
+    cheaper than wider searches, whose cost grows with the square of the beam.
     """
 
     shard_size: int = 25_000
     degree: int = 16
     build_beam: int = 48
     first_beam: int = 32
+    widest_beam: int = 128
     recall: float = 0.998
     audit_queries: int = 512
 
@@ -80,7 +83,7 @@ def audited_beam(graph: Graph, queries: np.ndarray, threshold: float, settings:
         recall = float(np.mean(found[due > 0] / due[due > 0]))
         if recall >= settings.recall or beam >= len(graph.vectors):
             return beam, recall
-        beam *= 2
+        beam = 2 * beam if 2 * beam <= settings.widest_beam else len(graph.vectors)
 
 
 def _search_floor(threshold: float) -> float:

@@ -1,4 +1,5 @@
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -87,8 +88,10 @@ def test_a_graph_has_shrinking_layers_and_finds_near_copies():
 def test_the_audit_widens_the_beam_of_a_poor_graph():
     vectors = unit(np.random.default_rng(2).normal(size=(2000, 48))).astype(np.float32)
     graph = Graph.build(vectors, degree=4, beam=8)
-    beam, recall = audited_beam(graph, vectors, 0.98, GraphSettings(first_beam=2, recall=0.95, audit_queries=200))
+    settings = GraphSettings(first_beam=2, widest_beam=2000, recall=0.95, audit_queries=200)
+    beam, recall = audited_beam(graph, vectors, 0.98, settings)
     assert 2 < beam < 2000 and recall >= 0.95
+    assert audited_beam(graph, vectors, 0.98, replace(settings, widest_beam=4)) == (2000, 1)
     unaudited = np.arange(500, 1000)
     narrow, wide = (graph.within(vectors[unaudited], 0.98, width)[np.arange(500), unaudited] for width in (2, beam))
     assert narrow.mean() < 0.9 <= wide.mean()

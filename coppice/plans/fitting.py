@@ -87,6 +87,7 @@ class Fitter:
         return grid_points(tuning.domains) if tuning.sampler == "GRID" else random_points(tuning.domains, seed)
 
     def _first_trials(self) -> Course:
+        require(self._spec.splitting.ratios.validation, "tuning needs validation rows")
         params, points = self._spec.params, next(trial_batches(self._points(), self._spec.tuning.budget))
         return self._course(self._training_set(params.max_bin), [Fit(params.updated(point)) for point in points])
 

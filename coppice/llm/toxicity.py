@@ -1,9 +1,12 @@
 """Toxicity by multiple-instance learning: only documents are labelled, but sentences are scored.
 
-A sentence offends with probability ``sigmoid(bias + the weights of its hashed words and stems)``, and a document is
+A sentence offends with probability ``sigmoid(prior + the weights of its hashed words and stems)``, and a document is
 toxic if any of its sentences offends (noisy-or). With ``hazard = -log(1 - probability)``, a document's hazard is the
 sum of its sentences' hazards and of a leak for toxicity that no sentence explains. Weights are never negative, so
 harmless words can't hide an insult.
+
+A long text holds ambiguous words by chance more often than a short one. So the prior is a bias plus a learnt bonus for
+the sentences of short texts. The bonus fades to nothing, so that no amount of padding hides a plain insult.
 """
 
 from dataclasses import dataclass
@@ -14,22 +17,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coppice.functions.arrow import to_lists
-from coppice.llm.arrays import owners_of, sums
+from coppice.llm.arrays import owners_of, scramble, span_hashes, sums
 from coppice.llm.examples import SampleBound, batches_of, labelled_sample
 from coppice.llm.texts import WHITESPACE_AND_PUNCTUATION, Words, is_among, whole_text, with_computed
 from coppice.operators.skew import spread
 
 _HASH_BITS = 21
-_STEM_BYTES = 4
+_STEM_BYTES = (4, 6, 8)
+_NO_STEM = 0
+_LONG_TEXT_SENTENCES = 256
 _INITIAL_BIAS, _LEAK = -7.0, 0.01
 _ASSESSMENT = "score double, n_sentences long, offending array<struct<start: int, length: int, score: double>>"
 
 
+def _weight_slots(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """One row of slots for the words, and one per length of stem. Shorter words get ``_NO_STEM``, which weighs 0."""
+    hashes = [span_hashes(data, starts, lengths)]
+    for size in _STEM_BYTES:
+        stems = scramble(span_hashes(data, starts, lengths.clip(max=size)))
+        hashes.append(np.where(lengths >= size, stems, _NO_STEM))
+    return (np.stack(hashes) >> 64 - _HASH_BITS).astype(np.int32)
+
+
 @dataclass(frozen=True)
 class _Bags:
-    """Texts as bags of sentences: the weight slots of each word, each sentence's words and each text's sentences."""
+    """Texts as bags of sentences. ``words`` index the columns of ``slots``, of which each distinct word has one."""
 
     slots: np.ndarray
+    words: np.ndarray
     word_offsets: np.ndarray
     sentence_offsets: np.ndarray
 
@@ -40,13 +55,20 @@ class _Bags:
         is_first = np.zeros(len(words.starts) + 1, bool)
         is_first[np.searchsorted(words.starts, breaks)] = is_first[words.offsets] = True
         word_offsets = np.flatnonzero(is_first)
-        hashes = np.stack([words.hashes(), ~words.hashes(_STEM_BYTES)])
-        slots = (hashes >> 64 - _HASH_BITS).astype(np.int32)
-        return cls(slots, word_offsets, np.searchsorted(word_offsets, words.offsets))
+        encoded = pa.array(words.hashes()).dictionary_encode()
+        numbers, examples = encoded.indices.to_numpy(), np.empty(len(encoded.dictionary), np.int64)
+        examples[numbers] = np.arange(len(numbers))
+        slots = _weight_slots(words.data, words.starts[examples], words.lengths[examples])
+        return cls(slots, numbers, word_offsets, np.searchsorted(word_offsets, words.offsets))
 
     def evidence(self, weights: np.ndarray) -> np.ndarray:
         """Each sentence's sum of weights."""
-        return sums(weights.take(self.slots).sum(axis=0), self.word_offsets).astype(np.float64)
+        return sums(weights.take(self.slots).sum(axis=0).take(self.words), self.word_offsets).astype(np.float64)
+
+    def brevity(self) -> np.ndarray:
+        """For each sentence, how short its text is: near 0 in a very long one."""
+        counts = np.diff(self.sentence_offsets)
+        return np.repeat(np.log1p(_LONG_TEXT_SENTENCES / counts.clip(min=1)), counts)
 
 
 def _words(texts: pa.Array) -> Words:
@@ -62,11 +84,13 @@ class ToxicityModel:
     """The sentence scorer. Its size is fixed, 8 MB."""
 
     weights: np.ndarray
+    brevity_weight: float
     bias: float
 
     def hazards(self, bags: _Bags) -> tuple[np.ndarray, np.ndarray]:
         """The hazards of all sentences and of all texts."""
-        of_sentences = np.logaddexp(0, bags.evidence(self.weights) + self.bias)
+        prior = self.bias + self.brevity_weight * bags.brevity()
+        of_sentences = np.logaddexp(0, prior + bags.evidence(self.weights))
         return of_sentences, sums(of_sentences, bags.sentence_offsets) + _LEAK
 
     def assess(self, texts: pa.Array, sentence_threshold: float) -> pa.StructArray:
@@ -88,35 +112,43 @@ class ToxicityModel:
         )
 
 
-def _gradient(model: ToxicityModel, batches: list[tuple[_Bags, np.ndarray]]) -> np.ndarray:
-    """The gradient of the documents' summed log loss by the weights and, last, the bias."""
-    gradient = np.zeros(len(model.weights) + 1, np.float32)
+def _model(parameters: np.ndarray) -> ToxicityModel:
+    return ToxicityModel(parameters[:-2], *parameters[-2:].tolist())
+
+
+def _gradient(parameters: np.ndarray, batches: list[tuple[_Bags, np.ndarray]]) -> np.ndarray:
+    """The gradient of the documents' summed log loss."""
+    model, gradient = _model(parameters), np.zeros_like(parameters)
     for bags, labels in batches:
         sentence_scores, scores = map(_probability, model.hazards(bags))
         by_sentence = np.repeat(1 - labels / scores, np.diff(bags.sentence_offsets)) * sentence_scores
-        by_word = np.repeat(by_sentence.astype(np.float32), np.diff(bags.word_offsets))
+        by_word = np.bincount(bags.words, np.repeat(by_sentence, np.diff(bags.word_offsets))).astype(np.float32)
         for slots in bags.slots:
             np.add.at(gradient, slots, by_word)
-        gradient[-1] += by_sentence.sum()
+        gradient[-2:] += (by_sentence * bags.brevity()).sum(), by_sentence.sum()
     return gradient
 
 
 def _fit(sample: pa.Table, epochs: int, sparsity: float) -> ToxicityModel:
-    """Resilient propagation: each parameter's step grows while its gradient keeps its sign, and shrinks if not."""
+    """Resilient propagation: each parameter's step grows while its gradient keeps its sign, and shrinks if not.
+
+    The penalty rises over the first half of the epochs. At full strength it would keep rare insults from ever starting.
+    """
     batches = [(_Bags.of(_words(texts)), labels) for texts, labels, _ in batches_of(sample)]
-    parameters = np.append(np.zeros(1 << _HASH_BITS), _INITIAL_BIAS).astype(np.float32)
-    weights = parameters[:-1]
+    parameters = np.append(np.zeros(1 << _HASH_BITS), [0, _INITIAL_BIAS]).astype(np.float32)
+    weights, never_negative = parameters[:-2], parameters[:-1]
     steps, previous = np.full_like(parameters, 0.2), np.zeros_like(parameters)
-    for _ in range(epochs):
-        gradient = _gradient(ToxicityModel(weights, float(parameters[-1])), batches)
-        gradient[:-1] += sparsity / (1 + weights)
+    for epoch in range(1, epochs + 1):
+        gradient = _gradient(parameters, batches)
+        gradient[:-2] += sparsity * min(1, 2 * epoch / epochs) / (1 + weights)
         direction = np.sign(gradient)
         turned = direction * previous < 0
         steps = np.where(turned, steps * 0.5, steps * 1.2).clip(0.001, 1.0)
         previous = np.where(turned, 0, direction)
         parameters -= steps * previous
-        weights.clip(min=0, out=weights)
-    return ToxicityModel(weights, float(parameters[-1]))
+        never_negative.clip(min=0, out=never_negative)
+        weights[_NO_STEM] = 0
+    return _model(parameters)
 
 
 def fit_toxicity(
@@ -125,7 +157,7 @@ def fit_toxicity(
     label_column: str = "toxic",
     bound: SampleBound = SampleBound(),
     epochs: int = 60,
-    sparsity: float = 0.3,
+    sparsity: float = 2.0,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> ToxicityModel:

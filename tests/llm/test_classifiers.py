@@ -48,6 +48,28 @@ def test_offending_sentences_are_located_from_document_labels(spark, toxicity_mo
     assert found[0].n_sentences == 14
 
 
+def fitted_on(spark, examples):
+    texts, labels = (list(enumerate(column)) for column in zip(*examples))
+    return fit_toxicity(table(spark, texts), table(spark, labels, LABELS), "label")
+
+
+def test_a_new_form_of_an_insult_is_told_from_harmless_words_that_begin_alike(spark):
+    stems = ("grobalt", "grobnik")
+    model = fitted_on(spark, [(f"{prose(24, n, 300)} You {stems[n % 2]}x{n}.", n % 2) for n in range(300)])
+    harmless, insult = model.assess(pa.array([f"You {stem}ish." for stem in stems]), 0.5).field("score").to_pylist()
+    assert harmless < 0.1 and insult > 10 * harmless
+
+
+def test_an_ambiguous_word_counts_for_more_in_a_short_text(spark):
+    def example(seed):
+        is_short, has_word = seed % 2 == 0, seed % 3 == 0
+        return prose(16 if is_short else 1600, seed, 300) + has_word * " zlorp", int(is_short and has_word)
+
+    texts, labels = zip(*map(example, range(300, 330)))
+    scores = fitted_on(spark, map(example, range(300))).assess(pa.array(texts), 0.5).field("score").to_numpy()
+    assert np.array_equal(scores >= 0.5, labels)
+
+
 def test_a_document_scores_the_noisy_or_of_its_sentences(toxicity_model):
     nothing, text = toxicity_model.assess(pa.array(["", prose(400, 9, 300)]), sentence_threshold=0).to_pylist()
     harmless = np.prod([1 - sentence["score"] for sentence in text["offending"]])

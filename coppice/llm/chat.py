@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from coppice.functions.columns import named
 from coppice.llm.chat_layouts import LAYOUTS, Layout, to_turns
-from coppice.llm.columns import once
+from coppice.llm.columns import once, running_totals
 
 
 @dataclass(frozen=True)
@@ -59,19 +59,17 @@ class ChatTemplate:
             is_trained = turn["role"].isin(*self.trained_roles)
             return F.struct(head.alias("head"), self.escape(turn["text"]).alias("text"), is_trained.alias("is_trained"))
 
-        def state(end: Column, spans: Column) -> Column:
-            return F.struct(end.alias("end"), spans.alias("spans"))
+        def whole(turn: Column) -> Column:
+            return F.concat(turn["head"], turn["text"], F.lit(self.turn_end))
 
-        def advanced(before: Column, turn: Column) -> Column:
-            start, length = before["end"] + F.octet_length(turn["head"]), F.octet_length(turn["text"])
-            longer = F.array_append(before["spans"], F.struct(start.alias("start"), length.alias("length")))
-            end = start + length + len(self.turn_end.encode())
-            return state(end, F.when(turn["is_trained"], longer).otherwise(before["spans"]))
+        def loss_span(turn: Column, end: Column) -> Column:
+            length = F.octet_length(turn["text"])
+            start = end - len(self.turn_end.encode()) - length
+            return F.when(turn["is_trained"], F.struct(start.alias("start"), length.alias("length")))
 
         def rendered(parts: Column) -> Column:
-            texts = F.transform(parts, lambda turn: F.concat(turn["head"], turn["text"], F.lit(self.turn_end)))
-            nothing = state(F.lit(0), F.array().cast("array<struct<start: int, length: int>>"))
-            spans = F.aggregate(parts, nothing, advanced)["spans"]
+            texts = F.transform(parts, whole)
+            spans = F.array_compact(F.zip_with(parts, running_totals(F.transform(texts, F.octet_length)), loss_span))
             return F.struct(F.array_join(texts, "").alias("formatted"), spans.alias("loss_spans"))
 
         return once(F.transform(turns, escaped), rendered)

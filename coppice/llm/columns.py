@@ -17,3 +17,21 @@ def unused_name(rows: DataFrame, name: str) -> str:
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` computed once per row even where ``use`` reads it in a loop over an array."""
     return F.transform(F.array(value), use)[0]
+
+
+def running_totals(values: Column) -> Column:
+    """Each element of an array of ints plus all before it.
+
+    Every pass adds the total from twice as far back, so there are only about ``log2(size)`` of them. Appending to an
+    array element by element would copy it each time.
+    """
+
+    def doubled(totals: Column, level: Column) -> Column:
+        reach = F.call_function("shiftleft", F.lit(1), level)
+        return F.transform(totals, lambda total, index: total + F.coalesce(F.get(totals, index - reach), F.lit(0)))
+
+    def scanned(found: Column) -> Column:
+        last_level = F.log2(F.greatest(F.array_size(found), F.lit(1))).cast("int")
+        return F.aggregate(F.sequence(F.lit(0), last_level), found, doubled)
+
+    return once(values.cast("array<int>"), scanned)

@@ -2,12 +2,14 @@
 
 import json
 import random
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
 from coppice.llm.chat import ChatTemplate, format_chats, gather_turns
 from coppice.llm.chat_layouts import LAYOUTS, Layout, Turn, field_paths, to_turns
+from coppice.llm.columns import running_totals
 from tests.helpers import physical_plan
 from tests.llm.helpers import assert_native, prose, table, with_clashing_columns
 
@@ -85,6 +87,21 @@ def test_no_text_forges_a_marker_and_all_can_be_read_back(spark, template):
         assert [rendered.count(control) for control in controls] == 3 * [len(chat)] + len(template.reserved) * [0]
 
 
+def test_running_totals_at_every_size_around_a_power_of_two(spark):
+    sizes = {0, *((1 << power) + step for power in range(13) for step in (-1, 0, 1))}
+    lists = [random.Random(size).choices(range(100), k=size) for size in sizes]
+    rows = table(spark, list(enumerate([*lists, None])), "id long, values array<int>").orderBy("id")
+    found = [totals for (totals,) in rows.select(running_totals(F.col("values"))).collect()]
+    assert found == [*(list(accumulate(values)) for values in lists), None]
+
+
+def test_the_loss_mask_of_a_conversation_with_very_many_turns(spark):
+    turn = "named_struct('role', IF(n % 2 = 0, 'assistant', 'user'), 'text', string(n))"
+    turns = F.expr(f"transform(sequence(id, 199999), n -> {turn})")
+    formatted, spans = spark.range(1).select(ChatTemplate().render(turns)).first()[0]
+    assert [int(formatted[start : start + length]) for start, length in spans] == list(range(0, 200_000, 2))
+
+
 def test_templates_whose_markers_could_be_forged_are_refused():
     for markers in (("<<s>", "<t>", "<e>"), ("#", "<t>", "<e>"), ("<s>", "<s>x", "<e>")):
         with pytest.raises(ValueError):

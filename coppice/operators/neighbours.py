@@ -1,9 +1,10 @@
-"""A k-nearest-neighbour join whose work per point is bounded, however many points and dimensions there are.
+"""A k-nearest-neighbour join in buckets of bounded size, which measures its own recall.
 
 Points are ordered along several space-filling curves, each through a randomly turned and shifted grid, and each order
 is cut into buckets of equal size. A query is compared with the points of its bucket in every order, and these
 candidates are ranked exactly. A true neighbour is missed only if every order parts it from the query, which gets
-likelier with more effective dimensions.
+likelier with more effective dimensions. So some queries are also compared with all points, and orders are added until
+enough of their true neighbours are found.
 """
 
 import math
@@ -20,6 +21,8 @@ from coppice.session import checkpoint, ship_package
 
 BUCKET_POINTS = 4_096
 ORDERS = 8
+RECALL = 0.95
+_AUDIT_QUERIES = 512
 _CURVE_DIMENSIONS, _CURVE_BITS = 16, 48
 _DISTANCES_AT_ONCE = 1 << 19
 _ROUNDING = 1e-13
@@ -88,34 +91,73 @@ def _closest(queries: np.ndarray, points: np.ndarray, k: int) -> list[np.ndarray
     return list(map(np.concatenate, zip(*found)))
 
 
+def _answers(places: DataFrame, points: DataFrame, k: int, width: int, bucket_points: int, orders: int) -> DataFrame:
+    """Each place's ``vector`` with its ``neighbours``, the k closest of the points that share a bucket with it."""
+    columns = points.columns
+
+    def search(bucket: pa.Table) -> pa.Table:
+        asking = bucket.filter(bucket["id"].is_null())["vector"]
+        inside = bucket.filter(bucket["id"].is_valid()).select(columns).sort_by("id")
+        rows, indexes, distances = _closest(to_matrix(asking, width), to_matrix(inside["vector"], width), k)
+        found = inside.take(indexes).add_column(0, "distance", pa.array(distances))
+        entries = pa.StructArray.from_arrays([column.combine_chunks() for column in found.columns], found.column_names)
+        return pa.table({"vector": asking, "neighbours": to_lists(entries, np.bincount(rows, minlength=len(asking)))})
+
+    entry = points.select(F.lit(0.0).alias("distance"), *columns).schema.simpleString()
+    dealt = in_buckets(places, points, width, bucket_points, orders)
+    buckets = dealt.repartition(task_count(places.sparkSession), "order", "bucket").groupBy("order", "bucket")
+    found = buckets.applyInArrow(search, f"vector array<double>, neighbours array<{entry}>")
+    closest = F.slice(F.array_distinct(F.sort_array(F.flatten(F.collect_list("neighbours")))), 1, k)
+    return found.groupBy("vector").agg(closest.alias("neighbours"))
+
+
+def _recall(answers: DataFrame, exact: DataFrame) -> float:
+    """The share of the audit's true neighbours that ``answers`` match in distance, not counting each query itself."""
+    due = exact.selectExpr("vector", "array_max(neighbours.distance) AS reach", "size(neighbours) - 1 AS due")
+    hits = "size(filter(neighbours, neighbour -> neighbour.distance <= reach)) - 1"
+    return answers.join(F.broadcast(due), "vector").selectExpr(f"nvl(try_divide(sum({hits}), sum(due)), 1)").first()[0]
+
+
+def _audited_answers(
+    places: DataFrame, points: DataFrame, k: int, width: int, bucket_points: int, orders: int, recall: float
+) -> DataFrame:
+    """``_answers`` from as many orders as ``recall`` takes. With as many orders as buckets the search is exact."""
+    buckets = math.ceil(points.count() / bucket_points)
+    if recall and orders < buckets:
+        sample = places.orderBy(F.xxhash64("vector")).limit(_AUDIT_QUERIES)
+        exact = checkpoint(_answers(sample, points, k, width, bucket_points, buckets))
+        while orders < buckets:
+            answers = checkpoint(_answers(places, points, k, width, bucket_points, orders))
+            if (reached := _recall(answers, exact)) >= recall:
+                return answers
+            # Each order misses about the same share. The margin is for the far neighbours, which are missed more often.
+            orders = math.ceil(1.3 * orders * math.log1p(-recall) / math.log1p(-max(reached, recall / 4)))
+    return _answers(places, points, k, width, bucket_points, orders)
+
+
 def nearest_neighbours(
-    queries: DataFrame, points: DataFrame, k: int, width: int, bucket_points: int = BUCKET_POINTS, orders: int = ORDERS
+    queries: DataFrame,
+    points: DataFrame,
+    k: int,
+    width: int,
+    bucket_points: int = BUCKET_POINTS,
+    orders: int = ORDERS,
+    recall: float = RECALL,
 ) -> DataFrame:
     """Add ``neighbours`` to ``queries``: the k closest candidates with another id, closest and then lowest id first.
 
     Both inputs have a unique ``id`` and a ``vector`` of ``width`` finite doubles, and the queries are some of the
-    points. A query has at most ``orders * bucket_points`` candidates, and up to that many points the result is exact.
+    points. A query has ``orders * bucket_points`` candidates, and up to that many points the result is exact. It gets
+    more only if fewer than ``recall`` of the true neighbours are found, so a ``recall`` of 0 fixes the work per point.
     Each neighbour is a struct of its squared Euclidean ``distance`` and its columns in ``points``.
     """
+    if not 0 <= recall < 1:
+        raise ValueError("recall must lie in [0, 1)")
     ship_package(queries.sparkSession)
     # Of the points in one place only the lowest ids can be anyone's neighbours, and equal queries share an answer.
     place_rank = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
     columns = ["id", *(name for name in points.columns if name != "id")]
     points = checkpoint(points.withColumn("_rank", place_rank).where(F.col("_rank") <= k + 1).select(*columns))
-
-    def search(bucket: pa.Table) -> pa.Table:
-        asking = bucket.filter(bucket["id"].is_null())["vector"]
-        inside = bucket.filter(bucket["id"].is_valid()).select(columns).sort_by("id")
-        rows, indexes, distances = _closest(to_matrix(asking, width), to_matrix(inside["vector"], width), k + 1)
-        found = inside.take(indexes).add_column(0, "distance", pa.array(distances))
-        entries = pa.StructArray.from_arrays([column.combine_chunks() for column in found.columns], found.column_names)
-        return pa.table({"vector": asking, "neighbours": to_lists(entries, np.bincount(rows, minlength=len(asking)))})
-
-    entry = points.select(F.lit(0.0).alias("distance"), *columns).schema.simpleString()
-    dealt = in_buckets(queries.select("vector").distinct(), points, width, bucket_points, orders)
-    buckets = dealt.repartition(task_count(queries.sparkSession), "order", "bucket").groupBy("order", "bucket")
-    found = buckets.applyInArrow(search, f"vector array<double>, neighbours array<{entry}>")
-    closest = F.slice(F.array_distinct(F.sort_array(F.flatten(F.collect_list("neighbours")))), 1, k + 1)
-    answers = found.groupBy("vector").agg(closest.alias("neighbours"))
+    answers = _audited_answers(queries.select("vector").distinct(), points, k + 1, width, bucket_points, orders, recall)
     others = F.filter("neighbours", lambda neighbour: neighbour["id"] != F.col("id"))
     return salted_join(queries, answers, ["vector"], "inner", "id").withColumn("neighbours", F.slice(others, 1, k))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from coppice.functions.arrow import from_columns
+from coppice.operators import neighbours
 from coppice.operators.neighbours import BUCKET_POINTS, ORDERS, in_buckets, nearest_neighbours
 from coppice.operators.oversampling import SYNTHETIC_METHODS, synthesize
 from coppice.queries import sampling
@@ -54,6 +55,17 @@ def test_most_true_neighbours_are_found_beyond_the_exact_size(spark):
     assert np.mean([np.isin(closest(vectors, own, 5), ids) for own, ids in found]) >= 0.97
 
 
+@pytest.mark.parametrize("width, needs_more", [(3, False), (32, True)])
+def test_orders_are_added_only_where_the_audit_finds_too_few_neighbours(spark, monkeypatch, width, needs_more):
+    tried = []
+    monkeypatch.setattr(neighbours, "in_buckets", lambda *given: tried.append(given[-1]) or in_buckets(*given))
+    vectors, points = gaussian_points(spark, 6_000, width)
+    found = nearest_neighbours(points, points, 5, width, bucket_points=200, orders=4)
+    found = found.where("id % 10 = 0").select("id", "neighbours.id").collect()
+    assert np.mean([np.isin(closest(vectors, own, 5), ids) for own, ids in found]) >= 0.93
+    assert (tried[-1] > 4) == needs_more
+
+
 @pytest.mark.parametrize("method", SYNTHETIC_METHODS)
 @pytest.mark.parametrize("minority", [0, 1])
 def test_nothing_is_made_from_fewer_than_two_points(spark, method, minority):

@@ -1,5 +1,6 @@
 import random
 import zlib
+from dataclasses import replace
 from itertools import combinations
 
 import numpy as np
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 
 from coppice.llm import queries
 from coppice.llm.examples import SampleBound, is_held_out, labelled_sample
+from coppice.llm.model_files import load_classifier, save_classifier
 from coppice.llm.quality import Features, QualityModel, drop_low_quality, features_of, fit_quality, score_quality
-from coppice.llm.toxicity import fit_toxicity, score_toxicity
+from coppice.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from coppice.sources.catalog import read_table
 from tests.helpers import auc, read_rows
 from tests.llm.helpers import prose, table, with_clashing_columns, words
@@ -121,6 +123,20 @@ def test_odd_rows_get_defined_scores(spark, toxicity_model, quality_model):
         assert score(table(spark, []), model).collect() == []
 
 
+def test_a_saved_classifier_scores_as_before(spark, folder, toxicity_model, quality_model):
+    documents = table(spark, [(1, insulting(4), "web"), (2, prose(60, 2), None)], "id long, text string, site string")
+    with_metadata = replace(quality_model, metadata_columns=("site",))
+    cases = (score_toxicity, toxicity_model), (score_quality, quality_model), (score_quality, with_metadata)
+    for number, (score, model) in enumerate(cases):
+        save_classifier(model, folder / f"{number}.npz")
+        loaded = load_classifier(type(model), folder / f"{number}.npz")
+        assert sorted(score(documents, loaded).collect()) == sorted(score(documents, model).collect())
+    with pytest.raises(FileExistsError):
+        save_classifier(quality_model, folder / "0.npz")
+    with pytest.raises(ValueError):
+        load_classifier(ToxicityModel, folder / "1.npz")
+
+
 def test_dropping_keeps_the_columns_of_good_rows(spark, quality_model):
     rows = with_clashing_columns(table(spark, [(1, prose(60, 999)), (2, " | ".join(words(50, 999)))]), "score")
     assert drop_low_quality(rows, quality_model, 0.3).collect() == rows.where("doc_id = 1").collect()

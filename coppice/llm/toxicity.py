@@ -9,7 +9,7 @@ A long text holds ambiguous words by chance more often than a short one. So the
 the sentences of short texts. The bonus fades to nothing, so that no amount of padding hides a plain insult.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -17,25 +17,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coppice.functions.arrow import to_lists
-from coppice.llm.arrays import owners_of, scramble, span_hashes, sums
+from coppice.llm.arrays import offsets_of, owners_of, scramble, span_hashes, sums
 from coppice.llm.examples import SampleBound, batches_of, labelled_sample
 from coppice.llm.texts import WHITESPACE_AND_PUNCTUATION, Words, is_among, whole_text, with_computed
 from coppice.operators.skew import spread
 
 _HASH_BITS = 21
 _STEM_BYTES = (4, 6, 8)
-_NO_STEM = 0
+_NO_SLOT = 0
 _LONG_TEXT_SENTENCES = 256
+_MIN_LIFT, _MIN_TOXIC_USES = 2, 2
 _INITIAL_BIAS, _LEAK = -7.0, 0.01
 _ASSESSMENT = "score double, n_sentences long, offending array<struct<start: int, length: int, score: double>>"
 
 
 def _weight_slots(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """One row of slots for the words, and one per length of stem. Shorter words get ``_NO_STEM``, which weighs 0."""
+    """One row of slots for the words, and one per length of stem. Shorter words get ``_NO_SLOT``, which weighs 0."""
     hashes = [span_hashes(data, starts, lengths)]
     for size in _STEM_BYTES:
         stems = scramble(span_hashes(data, starts, lengths.clip(max=size)))
-        hashes.append(np.where(lengths >= size, stems, _NO_STEM))
+        hashes.append(np.where(lengths >= size, stems, _NO_SLOT))
     return (np.stack(hashes) >> 64 - _HASH_BITS).astype(np.int32)
 
 
@@ -70,6 +71,14 @@ class _Bags:
         counts = np.diff(self.sentence_offsets)
         return np.repeat(np.log1p(_LONG_TEXT_SENTENCES / counts.clip(min=1)), counts)
 
+    def renumbered(self, new_slots: np.ndarray) -> "_Bags":
+        """The same sentences with other slots, and without the words that are left with ``_NO_SLOT`` alone."""
+        slots = new_slots[self.slots]
+        has_slot = (slots != _NO_SLOT).any(axis=0)
+        stays = has_slot[self.words]
+        words, word_offsets = (np.cumsum(has_slot) - 1)[self.words[stays]], offsets_of(stays)[self.word_offsets]
+        return _Bags(slots.compress(has_slot, axis=1), words, word_offsets, self.sentence_offsets)
+
 
 def _words(texts: pa.Array) -> Words:
     return Words.of(texts, WHITESPACE_AND_PUNCTUATION)
@@ -129,13 +138,26 @@ def _gradient(parameters: np.ndarray, batches: list[tuple[_Bags, np.ndarray]]) -
     return gradient
 
 
-def _fit(sample: pa.Table, epochs: int, sparsity: float) -> ToxicityModel:
+def _suspect_slots(batches: list[tuple[_Bags, np.ndarray]]) -> np.ndarray:
+    """The slots that toxic texts use repeatedly, and clearly more often per word than clean texts do."""
+    uses, totals = np.zeros((2, 1 << _HASH_BITS), np.float32), np.ones(2)
+    for bags, labels in batches:
+        word_labels = np.repeat(labels, np.diff(bags.word_offsets[bags.sentence_offsets]))
+        for label in (0, 1):
+            counts = np.bincount(bags.words[word_labels == label], minlength=bags.slots.shape[1]).astype(np.float32)
+            totals[label] += counts.sum()
+            for slots in bags.slots:
+                np.add.at(uses[label], slots, counts)
+    uses[:, _NO_SLOT] = 0
+    return np.flatnonzero((uses[1] >= _MIN_TOXIC_USES) & (uses[1] / totals[1] >= _MIN_LIFT * uses[0] / totals[0]))
+
+
+def _descend(batches: list[tuple[_Bags, np.ndarray]], slot_count: int, epochs: int, sparsity: float) -> ToxicityModel:
     """Resilient propagation: each parameter's step grows while its gradient keeps its sign, and shrinks if not.
 
     The penalty rises over the first half of the epochs. At full strength it would keep rare insults from ever starting.
     """
-    batches = [(_Bags.of(_words(texts)), labels) for texts, labels, _ in batches_of(sample)]
-    parameters = np.append(np.zeros(1 << _HASH_BITS), [0, _INITIAL_BIAS]).astype(np.float32)
+    parameters = np.append(np.zeros(slot_count), [0, _INITIAL_BIAS]).astype(np.float32)
     weights, never_negative = parameters[:-2], parameters[:-1]
     steps, previous = np.full_like(parameters, 0.2), np.zeros_like(parameters)
     for epoch in range(1, epochs + 1):
@@ -147,10 +169,20 @@ def _fit(sample: pa.Table, epochs: int, sparsity: float) -> ToxicityModel:
         previous = np.where(turned, 0, direction)
         parameters -= steps * previous
         never_negative.clip(min=0, out=never_negative)
-        weights[_NO_STEM] = 0
+        weights[_NO_SLOT] = 0
     return _model(parameters)
 
 
+def _fit(sample: pa.Table, epochs: int, sparsity: float) -> ToxicityModel:
+    """Fit the weights of the suspect slots, so that the epochs skip most words. All other weights are 0."""
+    batches = [(_Bags.of(_words(texts)), labels) for texts, labels, _ in batches_of(sample)]
+    suspects, new_slots = _suspect_slots(batches), np.full(1 << _HASH_BITS, _NO_SLOT, np.int32)
+    new_slots[suspects] = 1 + np.arange(len(suspects))
+    batches = [(bags.renumbered(new_slots), labels) for bags, labels in batches]
+    model = _descend(batches, 1 + len(suspects), epochs, sparsity)
+    return replace(model, weights=model.weights[new_slots])
+
+
 def fit_toxicity(
     documents: DataFrame,
     labels: DataFrame,

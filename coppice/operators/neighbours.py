@@ -8,14 +8,15 @@ enough of their true neighbours are found.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coppice.functions.arrow import to_lists, to_matrix
-from coppice.operators.ordered import SLICE, Running, range_slices, running
+from coppice.functions.arrow import from_columns, to_lists, to_matrix
+from coppice.operators.curves import Curves, bucket_numbers
 from coppice.operators.skew import salted_join, task_count
 from coppice.session import checkpoint, ship_package
 
@@ -23,32 +24,14 @@ BUCKET_POINTS = 4_096
 ORDERS = 8
 RECALL = 0.95
 _AUDIT_QUERIES = 512
-_CURVE_DIMENSIONS, _CURVE_BITS = 16, 48
 _DISTANCES_AT_ONCE = 1 << 19
+_GROUPS_PER_NEIGHBOUR = 32
 _ROUNDING = 1e-13
 
 
-def _curve_keys(low: np.ndarray, high: np.ndarray, orders: int) -> Column:
-    """Each ``vector``'s place on every curve: its grid coordinates with their bits interleaved, the highest first."""
-    width, centre = len(low), low / 2 + high / 2
-    scale = 4 * np.linalg.norm(high / 2 - low / 2) or 1
-
-    @F.arrow_udf("array<binary>")
-    def keys_of(vectors: pa.Array) -> pa.Array:
-        points, keys = (to_matrix(vectors, width) - centre) / scale, []
-        for order in range(orders):
-            source = np.random.default_rng(order)
-            axes = np.linalg.qr(source.normal(size=(width, min(width, _CURVE_DIMENSIONS))))[0]
-            # Unlike a matrix product, this sum rounds a row the same way in any batch.
-            turned = sum(column[:, None] * axis for column, axis in zip(points.T, axes))
-            cells = (turned + source.uniform(0.25, 0.75, axes.shape[1])).clip(0, 1 - 1e-15) * 2.0**64
-            bits = np.unpackbits(cells.astype(">u8")[:, :, None].view(np.uint8), axis=2, count=_CURVE_BITS)
-            keys.append(np.packbits(bits.transpose(0, 2, 1).reshape(len(points), -1), axis=1))
-        key_type, flat = pa.binary(keys[0].shape[1]), pa.py_buffer(np.ascontiguousarray(np.stack(keys, axis=1)))
-        found = pa.Array.from_buffers(key_type, len(points) * orders, [None, flat]).cast(pa.binary())
-        return to_lists(found, np.full(len(points), orders))
-
-    return keys_of("vector")
+def _by_vector() -> list[Column]:
+    """Keys that bring equal vectors together. Spark sorts far faster when a number comes before the array."""
+    return [F.xxhash64("vector"), F.col("vector")]
 
 
 def in_buckets(places: DataFrame, points: DataFrame, width: int, bucket_points: int, orders: int) -> DataFrame:
@@ -62,31 +45,37 @@ def in_buckets(places: DataFrame, points: DataFrame, width: int, bucket_points:
         own = F.array(F.pmod(F.hash("id"), max(buckets, 1)))
         visited = F.when(F.isnull("id"), F.sequence(F.lit(0), F.lit(max(buckets, 1) - 1))).otherwise(own)
         return both.withColumn("order", F.lit(0)).withColumn("bucket", F.explode(visited))
-    keyed = both.withColumn("keys", _curve_keys(np.array(low), np.array(high), orders))
-    keyed = keyed.select(*both.columns, F.isnull("id").alias("is_query"), F.posexplode("keys").alias("order", "key"))
-    position = ["key", "is_query", "id"]
-    passed = {"passed": Running("sum", F.isnotnull("id").cast("bigint"))}
-    ranked = running(range_slices(keyed, ["order", *position]), ["order"], position, passed)
-    bucket = F.expr(f"greatest(passed - 1, 0) * {buckets}BD DIV {count}")
-    return ranked.withColumn("bucket", bucket).drop("key", "is_query", "passed", SLICE)
+    numbers = bucket_numbers(points, Curves(np.array(low), np.array(high), orders), count, buckets)
+    return both.select("*", F.posexplode(numbers).alias("order", "bucket"))
+
+
+def _least(rows: np.ndarray, distances: np.ndarray, k: int) -> np.ndarray:
+    """The positions of each row's k least distances, by row, then distance, then position."""
+    order = np.lexsort((distances, rows))
+    return order[np.arange(len(rows)) - rows[order].searchsorted(rows[order]) < k]
 
 
 def _closest(queries: np.ndarray, points: np.ndarray, k: int) -> list[np.ndarray]:
     """The query, point and squared distance of each query's k closest points, closest and then lowest index first.
 
     A matrix product finds the few points that can be among them, allowing for its rounding; these are then measured.
+    No row of it is sorted: the k closest lie within the k-th least of the minima of any disjoint groups of points.
     """
     found = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))]
     centre, step = np.median(points, axis=0) if len(points) else 0, max(1, _DISTANCES_AT_ONCE // (len(points) + 1))
     shifted = points - centre
     squares = np.square(shifted).sum(axis=1)
+    groups = min(len(points), _GROUPS_PER_NEIGHBOUR * k)
     for start in range(0, len(queries) if len(points) else 0, step):
         asking = queries[start : start + step] - centre
-        lower = squares * (1 - _ROUNDING) - (2 * asking) @ shifted.T
-        upper = np.partition(lower + 2 * _ROUNDING * squares, min(k, len(points)) - 1)[:, min(k, len(points)) - 1]
-        rows, columns = np.nonzero(lower <= (upper + 2 * _ROUNDING * np.square(asking).sum(axis=1))[:, None])
+        bounds = (-2 * asking) @ shifted.T
+        bounds += squares * (1 + _ROUNDING)
+        minima = bounds[:, : len(points) // groups * groups].reshape(len(asking), -1, groups).min(axis=1)
+        reach = np.sort(minima)[:, min(k, groups) - 1] + 2 * _ROUNDING * np.square(asking).sum(axis=1)
+        bounds -= 2 * _ROUNDING * squares
+        rows, columns = np.divmod(np.flatnonzero(bounds <= reach[:, None]), len(points))
         distances = np.square(queries[start + rows] - points[columns]).sum(axis=1)
-        best = np.lexsort((distances, rows))[np.arange(len(rows)) - rows.searchsorted(rows) < k]
+        best = _least(rows, distances, k)
         found.append((start + rows[best], columns[best], distances[best]))
     return list(map(np.concatenate, zip(*found)))
 
@@ -107,13 +96,36 @@ def _answers(places: DataFrame, points: DataFrame, k: int, width: int, bucket_po
     dealt = in_buckets(places, points, width, bucket_points, orders)
     buckets = dealt.repartition(task_count(places.sparkSession), "order", "bucket").groupBy("order", "bucket")
     found = buckets.applyInArrow(search, f"vector array<double>, neighbours array<{entry}>")
-    closest = F.slice(F.array_distinct(F.sort_array(F.flatten(F.collect_list("neighbours")))), 1, k)
-    return found.groupBy("vector").agg(closest.alias("neighbours"))
+    ranked = found.groupBy(_by_vector()).agg(F.sort_array(F.flatten(F.collect_list("neighbours"))).alias("ranked"))
+    # Sorting puts repeats side by side; array_distinct would compare every candidate with every other.
+    distinct = F.filter("ranked", lambda candidate, position: ~candidate.eqNullSafe(F.get("ranked", position - 1)))
+    return ranked.select("vector", F.slice(distinct, 1, k).alias("neighbours"))
+
+
+def _true_reach(sample: DataFrame, points: DataFrame, k: int, width: int) -> DataFrame:
+    """Per ``vector`` of a small sample, the ``reach`` of its k closest of all points and how many others are ``due``.
+
+    The points stay where they are: each partition gives only its k least distances per vector.
+    """
+    asking = to_matrix(sample.toArrow()["vector"], width)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, distances = np.zeros(0, int), np.zeros(0)
+        for batch in batches:
+            more_rows, _, more_distances = _closest(asking, to_matrix(batch["vector"], width), k)
+            rows, distances = np.append(rows, more_rows), np.append(distances, more_distances)
+            best = _least(rows, distances, k)
+            rows, distances = rows[best], distances[best]
+        yield pa.record_batch({"vector": from_columns(asking[rows].T), "distance": distances})
+
+    found = points.select("vector").mapInArrow(measure, "vector array<double>, distance double")
+    rank = F.row_number().over(Window.partitionBy(_by_vector()).orderBy("distance"))
+    closest = found.withColumn("rank", rank).where(F.col("rank") <= k).groupBy("vector")
+    return closest.agg(F.max("distance").alias("reach"), (F.count("*") - 1).alias("due"))
 
 
-def _recall(answers: DataFrame, exact: DataFrame) -> float:
+def _recall(answers: DataFrame, due: DataFrame) -> float:
     """The share of the audit's true neighbours that ``answers`` match in distance, not counting each query itself."""
-    due = exact.selectExpr("vector", "array_max(neighbours.distance) AS reach", "size(neighbours) - 1 AS due")
     hits = "size(filter(neighbours, neighbour -> neighbour.distance <= reach)) - 1"
     return answers.join(F.broadcast(due), "vector").selectExpr(f"nvl(try_divide(sum({hits}), sum(due)), 1)").first()[0]
 
@@ -125,10 +137,10 @@ def _audited_answers(
     buckets = math.ceil(points.count() / bucket_points)
     if recall and orders < buckets:
         sample = places.orderBy(F.xxhash64("vector")).limit(_AUDIT_QUERIES)
-        exact = checkpoint(_answers(sample, points, k, width, bucket_points, buckets))
+        due = checkpoint(_true_reach(sample, points, k, width))
         while orders < buckets:
             answers = checkpoint(_answers(places, points, k, width, bucket_points, orders))
-            if (reached := _recall(answers, exact)) >= recall:
+            if (reached := _recall(answers, due)) >= recall:
                 return answers
             # Each order misses about the same share. The margin is for the far neighbours, which are missed more often.
             orders = math.ceil(1.3 * orders * math.log1p(-recall) / math.log1p(-max(reached, recall / 4)))
@@ -155,7 +167,7 @@ def nearest_neighbours(
         raise ValueError("recall must lie in [0, 1)")
     ship_package(queries.sparkSession)
     # Of the points in one place only the lowest ids can be anyone's neighbours, and equal queries share an answer.
-    place_rank = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+    place_rank = F.row_number().over(Window.partitionBy(_by_vector()).orderBy("id"))
     columns = ["id", *(name for name in points.columns if name != "id")]
     points = checkpoint(points.withColumn("_rank", place_rank).where(F.col("_rank") <= k + 1).select(*columns))
     answers = _audited_answers(queries.select("vector").distinct(), points, k + 1, width, bucket_points, orders, recall)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from coppice.functions.arrow import from_columns
-from coppice.operators import neighbours
+from coppice.operators import curves, neighbours
 from coppice.operators.neighbours import BUCKET_POINTS, ORDERS, in_buckets, nearest_neighbours
 from coppice.operators.oversampling import SYNTHETIC_METHODS, synthesize
 from coppice.queries import sampling
@@ -66,6 +66,43 @@ def test_orders_are_added_only_where_the_audit_finds_too_few_neighbours(spark, m
     assert (tried[-1] > 4) == needs_more
 
 
+def test_the_audit_does_not_gather_candidates_from_every_bucket(spark, monkeypatch):
+    tried = []
+    monkeypatch.setattr(neighbours, "in_buckets", lambda *given: tried.append(given[-1]) or in_buckets(*given))
+    _, points = gaussian_points(spark, 3_000, 2)
+    assert nearest_neighbours(points, points, 5, 2, bucket_points=100, orders=4).count() == 3_000
+    assert tried == [4]
+
+
+def test_the_audit_knows_the_exact_reach_across_partitions(spark):
+    ship_package(spark)
+    vectors, points = gaussian_points(spark, 25_000, 4)
+    sample = points.where("id % 500 = 0").select("vector")
+    found = neighbours._true_reach(sample, points.repartition(5, F.expr("id < 3")), 6, 4).collect()
+    assert {tuple(vector): (reach, due) for vector, reach, due in found} == {
+        tuple(own): (np.sort(np.square(vectors - own).sum(axis=1))[5], 5) for own in vectors[::500]
+    }
+
+
+@pytest.mark.parametrize("id_type", [int, str])
+def test_buckets_follow_exact_ranks_across_slices_and_equal_keys(spark, monkeypatch, id_type):
+    ship_package(spark)
+    monkeypatch.setattr(curves, "SLICE_POINTS", 64)
+    vectors = np.random.default_rng(5).integers(-9, 9, (1_003, 3)).astype(float)
+    vectors[::3] = [1, 2, 3]
+    ids, lists = list(map(id_type, range(len(vectors)))), from_columns(vectors.T)
+    points = spark.createDataFrame(pa.table({"id": ids, "vector": lists})).repartition(3)
+    expected = Counter()
+    for order, keys in enumerate(curves.Curves(vectors.min(axis=0), vectors.max(axis=0), 2).keys(lists)):
+        along = np.lexsort((ids, keys))
+        for rank, own in enumerate(along):
+            last_of_key = keys[along].searchsorted(keys[own], "right") - 1
+            expected[order, ids[own], rank * 21 // len(ids), *vectors[own]] += 1
+            expected[order, None, last_of_key * 21 // len(ids), *vectors[own]] += 1
+    dealt = in_buckets(points.select("vector"), points, 3, bucket_points=50, orders=2).collect()
+    assert Counter((row.order, row.id, row.bucket, *row.vector) for row in dealt) == expected
+
+
 @pytest.mark.parametrize("method", SYNTHETIC_METHODS)
 @pytest.mark.parametrize("minority", [0, 1])
 def test_nothing_is_made_from_fewer_than_two_points(spark, method, minority):

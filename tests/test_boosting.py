@@ -1,13 +1,16 @@
 """The distributed learner: its splits, its independence of the data's layout, and its stopping and resuming."""
 
+import gc
 from dataclasses import replace
 from itertools import islice
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from coppice.errors import JobError
-from coppice.models import binning, boosting
+from coppice.models import binning, boosting, growth
 from coppice.models.binning import build_training_set
 from coppice.models.booster import Boosted, Fit, RoundMetrics
 from coppice.models.boosting import Course, boost, boost_together
@@ -16,7 +19,7 @@ from coppice.models.edges import fit_cuts
 from coppice.models.losses import Gamma, Loss, QuantileError, Tweedie
 from coppice.models.params import BoostingParams
 from coppice.models.tasks import BINARY, MULTICLASS, REGRESSION, Task
-from coppice.models.trees import Ensemble
+from coppice.models.trees import NODE, Ensemble, Tree
 from coppice.models.tuning import Budget, Domain, grid_points, random_points, search
 from coppice.session import ship_package
 from tests.helpers import auc, log_loss
@@ -142,6 +145,48 @@ def test_a_pass_walks_few_trees_however_many_are_grown(data, monkeypatch):
     assert len(walked) == 17 and max(walked) < boosting.ROUNDS_PER_STORE * THREE_CLASSES.outputs
 
 
+def test_a_set_in_company_is_dealt_evenly_over_the_cores(spark, data):
+    cores = spark.sparkContext.defaultParallelism
+    copies = data.blocks.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(4 * cores)))).drop("copy")
+    blocks = boosting._CachedBlocks([replace(data, blocks=copies), *[data] * cores])
+    shares = [count for _, count in blocks._of({0: None}).groupBy(F.spark_partition_id()).count().collect()]
+    blocks.release()
+    assert sum(shares) == copies.count() and max(shares) <= sum(shares) / cores + 2
+
+
+def test_a_worker_that_reads_blocks_stops_scanning_its_modules_for_garbage(data):
+    def scanned(batches):
+        for _ in boosting._decoded(batches):
+            yield pa.record_batch({"is_scanned": [any(tracked is np for tracked in gc.get_objects())]})
+
+    found = data.blocks.withColumn("course", F.lit(0)).mapInArrow(scanned, "is_scanned boolean")
+    assert {row.is_scanned for row in found.collect()} == {False}
+
+
+def test_nodes_searched_together_get_the_splits_that_they_get_alone(data, monkeypatch):
+    fits = [Fit(BoostingParams(1, max_depth=5, colsample_bynode=0.5, min_child_weight=0, reg_lambda=0))]
+    (together,) = boost(data, fits)
+    monkeypatch.setattr(growth, "_SLOTS_PER_SEARCH", 1)
+    assert same_trees(*boost(data, fits), together)
+
+
+@pytest.mark.parametrize("splits", [0, 15, 16, 200])
+def test_a_batch_reaches_the_leaves_that_its_rows_reach_one_by_one(values, splits):
+    random, nodes = np.random.default_rng(splits), np.array([(-1, 0, False, -1, 0, 0, 0)] * (2 * splits + 1), NODE)
+    for left in range(1, len(nodes), 2):
+        leaf = random.choice(np.flatnonzero(nodes["feature_index"][:left] < 0))
+        nodes[leaf] = random.integers(6), random.choice([-np.inf, *range(40)]), random.integers(2), left, 0, 0, 0
+
+    def leaf_of(row, node=0):
+        feature, threshold, default_left, left, *_ = nodes[node]
+        if feature < 0:
+            return node
+        return leaf_of(row, left + (not default_left if np.isnan(row[feature]) else row[feature] >= threshold))
+
+    assert Tree(0, nodes).leaves(values.T).tolist() == [leaf_of(row) for row in values]
+    assert Tree(0, nodes).leaves(values[:0].T).tolist() == []
+
+
 def test_edges_come_from_all_rows_and_give_a_heavy_value_one_bin(spark):
     features = [
         "IF(id % 150000 = 7, 1, 0)",
